@@ -66,7 +66,7 @@ def detect_series(transactions: DataFrame, as_of: date) -> DetectedSeries:
         .where(f"n_dates >= {MIN_PAYMENT_DATES}")
         .selectExpr(
             *group,
-            f"md5(to_json(struct({', '.join(group)}))) AS stream_id",
+            "md5(md5(account_id) || md5(direction) || md5(merchant_key)) AS stream_id",
             f"CASE {frequency} END AS frequency",
             "first_date",
             "last_date",

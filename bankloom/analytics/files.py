@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import FILE_ENDINGS, file_bank, file_kind, file_time
-from bankloom.operators.documents import corruption, with_document
+from bankloom.operators.documents import corruption, document_fault, with_document
 from bankloom.operators.sequences import Sequences
 from bankloom.operators.validation import record_faults
-from bankloom.schema.documents import TRANSACTION
+from bankloom.schema.documents import DOCUMENTS, TRANSACTION
 from bankloom.scratch import materialize
 from bankloom.sources.landing import ARRIVAL_ORDER, files_of_kind
 from bankloom.sources.raw_tables import spread
@@ -41,9 +41,18 @@ def inventory(files: DataFrame) -> DataFrame:
 def unreadable(files: DataFrame) -> DataFrame:
     """The JSON snapshots that are empty, malformed or have the wrong root, with their ``problem``."""
     json_kinds = [kind for kind, ending in FILE_ENDINGS.items() if ending == "json"]
-    # A plain filter would be pushed below the parsing step and parse each body several times.
-    problem = F.explode(F.array_compact(F.array(corruption())))
-    return parsed_files(files, *json_kinds).withColumn("problem", problem).drop("document")
+    return _having(parsed_files(files, *json_kinds), "problem", corruption()).drop("document")
+
+
+def invalid_documents(files: DataFrame) -> DataFrame:
+    """The readable documents of any loadable kind that an import would refuse, with their first ``fault``."""
+    fault = F.when(F.isnull(corruption()), document_fault(DOCUMENTS))
+    return _having(parsed_files(files, *DOCUMENTS), "fault", fault).select("file_path", "kind", "fault")
+
+
+def _having(rows: DataFrame, name: str, finding: Column) -> DataFrame:
+    """The rows with a finding. A filter would be pushed below the parsing and repeat it several times."""
+    return rows.withColumn(name, F.explode(F.array_compact(F.array(finding))))
 
 
 def transaction_faults(files: DataFrame) -> DataFrame:

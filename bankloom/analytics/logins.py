@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.text import folded
 from bankloom.operators.graphs import connected_components
+from bankloom.operators.lookup import lookup
 from bankloom.operators.text_joins import containment_join
 from bankloom.scratch import materialize
 
@@ -25,7 +26,7 @@ def with_institution(logins: DataFrame, institutions: DataFrame, country: str) -
         F.max(F.when(F.col("country_code") == country, F.col("name"))).alias("institution_name"),
         F.expr("true AS is_listed"),
     )
-    return logins.join(listed, "bank_id", "left").selectExpr(
+    return lookup(logins, listed, ["bank_id"], "left").selectExpr(
         "token_id",
         "bank_id",
         "bank_name",
@@ -53,7 +54,7 @@ def best_institution(logins: DataFrame, institutions: DataFrame, country: str) -
             F.expr("count(*) AS n"),
         )
     )
-    return searches.join(best, "search_text", "left").selectExpr(
+    return lookup(searches, best, ["search_text"], "left").selectExpr(
         "token_id",
         "bank_name",
         "best.institution_id",
@@ -99,7 +100,7 @@ def households(accounts: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_accounts"), F.expr("count_if(is_joint) AS n_joint_accounts"))
     )
     sizes = members.groupBy("household_id").agg(F.expr("count(*) AS n_logins")).join(account_counts, "household_id")
-    return members.join(sizes, "household_id").select(
+    return lookup(members, sizes, ["household_id"]).select(
         "token_id", "household_id", "n_logins", "n_accounts", "n_joint_accounts"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankloom.functions.text import folded, letters_only, without_numbers
 from bankloom.operators.graphs import connected_components
 from bankloom.operators.labelling import rule_matches
+from bankloom.operators.lookup import lookup
 from bankloom.operators.text_joins import similarity_join
 from bankloom.operators.versions import earliest
 from bankloom.scratch import materialize
@@ -28,7 +29,7 @@ def renamed_merchants(fetched: DataFrame) -> DataFrame:
         .groupBy("cluster_key")
         .agg(F.expr("count(DISTINCT merchant_key) AS n_names"), F.expr("count(DISTINCT entity) AS n_entities"))
     )
-    return members.join(sizes, "cluster_key").select("merchant_key", "cluster_key", "n_names", "n_entities")
+    return lookup(members, sizes, ["cluster_key"]).select("merchant_key", "cluster_key", "n_names", "n_entities")
 
 
 def similar_payees(statements: DataFrame, fetched: DataFrame, threshold: float = 0.6) -> DataFrame:

@@ -1,8 +1,8 @@
 """Import JSON snapshots into the warehouse: each once, in order, and whole or not at all.
 
 Snapshots that the ledger knows are dropped before they are parsed. The others are parsed and
-checked in one pass whose result is kept as typed Parquet. Deciding what loads then touches one
-narrow row per snapshot, and each table reads only the columns it stores.
+checked in one pass, whose result is kept as typed Parquet with a row per record. Deciding what
+loads then takes one narrow row per snapshot, and each table reads only the columns it stores.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.jobs.loaders import LOADERS, ledger_rows
-from bankloom.operators.documents import corruption, with_document
+from bankloom.operators.documents import corruption, document_fault, with_document
 from bankloom.operators.merge import unseen
-from bankloom.operators.normalize import unnest
 from bankloom.operators.sequences import with_increasing_ids
-from bankloom.operators.validation import first_fault, typed_document
+from bankloom.operators.validation import typed_document
 from bankloom.operators.versions import earliest
 from bankloom.schema import tables
 from bankloom.schema.documents import DOCUMENTS
@@ -30,7 +29,7 @@ from bankloom.sources.warehouse import Run, Warehouse
 
 FILE_KINDS = ("transactions", "liabilities", "recurring_transactions", "asset_report")
 
-_LEDGERS = (tables.IMPORTS, tables.ASSET_IMPORTS)
+_LAST_IMPORT_ID = "last_import_id"
 _SNAPSHOT = ("import_key", "kind", "bank", "file_name", "file_path", "fetched_at", "landed_at")
 _ASSET_TRANSACTIONS = "flatten(flatten(asset_report[0].report_items.accounts).transactions)"
 
@@ -46,9 +45,8 @@ class Admission:
     def records(self, kind: str) -> DataFrame:
         """The admitted records of one kind, tagged with their import as ``fetch_id``."""
         import_ids = self.admitted.selectExpr("file_path", "import_id AS fetch_id")
-        parts = self.checked.where(f"kind = '{kind}'").join(import_ids, "file_path")
-        records = unnest(parts, kind, "_pos", "fetch_id", "fetched_at", "bank", "file_path", "first_pos")
-        return records.withColumn("row_pos", F.expr("first_pos + _pos")).drop("first_pos", "_pos")
+        tagged = self.checked.where(f"kind = '{kind}' AND row_pos IS NOT NULL").join(import_ids, "file_path")
+        return tagged.selectExpr("fetch_id", "row_pos", "fetched_at", "bank", "file_path", f"{kind}.*")
 
     def load(self, run: Run) -> None:
         for kind in self.counts:
@@ -74,6 +72,7 @@ def rebuild_tables(warehouse: Warehouse, files: DataFrame, clock: datetime | Non
         for table in (*tables.FILE_TABLES, tables.ASSET_IMPORTS, tables.REJECTED_FILES):
             run.drop(table)
             run.create(table)
+        run.set_counter(_LAST_IMPORT_ID, 0)
         admit_files(run, files, FILE_KINDS).load(run)
 
 
@@ -99,52 +98,70 @@ def admit(run: Run, snapshots: DataFrame, kinds: Sequence[str], order: Sequence[
     first record (``first_pos``), and the ``problem`` that kept it from parsing, if any.
     """
     identity = list(dict.fromkeys([*_SNAPSHOT, *order]))
-    ledger = run.read(tables.IMPORTS).unionByName(run.read(tables.ASSET_IMPORTS), allowMissingColumns=True)
-    checked = materialize(_check(snapshots.join(ledger, "import_key", "left_anti"), kinds, identity))
+    unknown = snapshots.join(read_ledger(run), "import_key", "left_anti")
+    checked = materialize(_one_row_per_record(_check(unknown, kinds), kinds, identity))
 
-    verdicts = checked.groupBy(*identity).agg(
-        F.expr("every(problem IS NULL) AS is_valid"),
-        F.expr("sum(n_records) AS n_records"),
-        F.expr("max(asset_report_id) AS asset_report_id"),
+    verdicts = (
+        checked.where("n_records IS NOT NULL OR problem IS NOT NULL")
+        .groupBy(*identity, "asset_report_id")
+        .agg(F.expr("every(problem IS NULL) AS is_valid"), F.expr("sum(n_records) AS n_records"))
     )
     first_valid = earliest(verdicts.where("is_valid"), ["import_key"], order)
-    last_id = ledger.agg(F.max("import_id")).first()[0] if any(map(run.has_data, _LEDGERS)) else 0
-    admitted = with_increasing_ids(first_valid, order, "import_id", first=(last_id or 0) + 1)
-    counts = dict(admitted.groupBy("kind").count().collect())
-
-    for table in _LEDGERS:
-        if own_kinds := [kind for kind in counts if LOADERS[kind].ledger is table]:
-            run.append(table, ledger_rows(run, admitted.where(F.col("kind").isin(own_kinds))))
+    first_id = run.counter(_LAST_IMPORT_ID, default=0) + 1
+    admitted = materialize(with_increasing_ids(first_valid, order, "import_id", first_id))
+
+    by_kind = admitted.groupBy("kind").agg(F.expr("count(*) AS n"), F.expr("max(import_id) AS last_id")).collect()
+    counts = {row.kind: row.n for row in by_kind}
+    for ledger in (tables.IMPORTS, tables.ASSET_IMPORTS):
+        if own_kinds := [kind for kind in counts if LOADERS[kind].ledger is ledger]:
+            run.append(ledger, ledger_rows(run, admitted.where(F.col("kind").isin(own_kinds))))
+            run.set_counter(_LAST_IMPORT_ID, max(row.last_id for row in by_kind))
     rejected = _newly_rejected(run, checked, admitted, order)
     if counts or not rejected.isEmpty():
         run.append(tables.REJECTED_FILES, rejected)
     return Admission(checked, admitted, counts)
 
 
-def _check(snapshots: DataFrame, kinds: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """Give each row its ``problem`` or else its typed records, in a column named after its kind."""
-    faults = (F.when(F.expr(f"kind = '{kind}'"), first_fault("document", DOCUMENTS[kind])) for kind in kinds)
+def read_ledger(source: Warehouse | Run) -> DataFrame:
+    """The imports of every kind, asset reports included."""
+    return source.read(tables.IMPORTS).unionByName(source.read(tables.ASSET_IMPORTS), allowMissingColumns=True)
+
+
+def _check(snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Give each row its ``problem`` and ``detail``, or its typed records in a column named after its kind."""
     documents = {
         kind: F.when(F.expr(f"kind = '{kind}' AND problem IS NULL"), typed_document("document", DOCUMENTS[kind]))
         for kind in kinds
     }
-    counted = (_ASSET_TRANSACTIONS if kind == "asset_report" else kind for kind in kinds)
-    report_id = "asset_report[0].asset_report_id" if "asset_report" in kinds else "CAST(NULL AS STRING)"
     return (
-        snapshots.withColumn("detail", F.when(F.isnull("problem"), F.coalesce(*faults)))
+        snapshots.withColumn("detail", F.when(F.isnull("problem"), document_fault(kinds)))
         .withColumn("problem", F.expr("IF(detail IS NULL, problem, 'invalid')"))
         .withColumns(documents)
         .withColumns({kind: F.when(F.isnotnull(kind), LOADERS[kind].records(F.col(kind))) for kind in kinds})
-        .selectExpr(
-            *identity,
-            *kinds,
-            "first_pos",
-            "problem",
-            "detail",
-            "IF(problem IS NULL, NULL, body) AS body",
-            f"coalesce({', '.join(f'array_size({records})' for records in counted)}) AS n_records",
-            f"{report_id} AS asset_report_id",
-        )
+    )
+
+
+def _one_row_per_record(checked: DataFrame, kinds: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """A file or page without records keeps one row. Its first row alone carries ``n_records``."""
+    counted = (_ASSET_TRANSACTIONS if kind == "asset_report" else kind for kind in kinds)
+    rows = checked.selectExpr(
+        *identity,
+        *kinds,
+        "first_pos",
+        "problem",
+        "detail",
+        "IF(problem IS NULL, NULL, body) AS body",
+        f"coalesce({', '.join(f'array_size({records})' for records in counted)}) AS n_records",
+        "CAST(NULL AS INT) AS row_pos",
+    )
+    for kind in kinds:
+        rows = rows.selectExpr(f"* EXCEPT ({kind})", f"posexplode_outer({kind}) AS (pos, {kind})")
+        rows = rows.selectExpr("* EXCEPT (pos, row_pos)", "coalesce(first_pos + pos, row_pos) AS row_pos")
+    report_id = "asset_report.asset_report_id" if "asset_report" in kinds else "CAST(NULL AS STRING)"
+    return rows.selectExpr(
+        "* EXCEPT (n_records)",
+        "IF(row_pos > first_pos, NULL, n_records) AS n_records",
+        f"{report_id} AS asset_report_id",
     )
 
 
@@ -161,13 +178,10 @@ def _newly_rejected(run: Run, checked: DataFrame, admitted: DataFrame, order: Se
 
 def file_statuses(warehouse: Warehouse, files: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """What became of files that were offered for import: imported, rejected or skipped."""
-    ledger = warehouse.read(tables.IMPORTS).unionByName(
-        warehouse.read(tables.ASSET_IMPORTS), allowMissingColumns=True
-    )
     rejected = warehouse.read(tables.REJECTED_FILES).select("file_path", "landed_at", "problem")
     return (
         files_of_kind(files, *kinds)
-        .join(ledger.select("file_path", "import_id", "description"), "file_path", "left")
+        .join(read_ledger(warehouse).select("file_path", "import_id", "description"), "file_path", "left")
         .join(rejected, ["file_path", "landed_at"], "left")
         .selectExpr(
             "file_path",

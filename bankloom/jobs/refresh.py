@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from bankloom.operators.logins import linked, without_token
 from bankloom.functions.file_names import snapshot_name
 from bankloom.functions.times import time_literal
-from bankloom.jobs.imports import admit
+from bankloom.jobs.imports import admit, read_ledger
+from bankloom.jobs.loaders import LOADERS
 from bankloom.operators.documents import with_document
 from bankloom.operators.merge import unseen
 from bankloom.schema import tables
@@ -67,20 +68,25 @@ def refresh_banks(
     logins: DataFrame,
     schedule: DataFrame,
     landing: str,
+    kinds: Sequence[str] = REFRESHED_KINDS,
     clock: datetime | None = None,
 ) -> None:
-    """Fetch, land and load accounts, then transactions and credit, for every scheduled login.
+    """Fetch, land and load the scheduled fetches of those kinds.
 
-    Accounts are committed first. Fetches that were loaded or rejected before are not made again.
+    Accounts are committed before anything else, and kinds without tables, such as investments, are
+    only landed. Fetches that were loaded or rejected before are not made again.
     """
+    later_kinds = [kind for kind in kinds if kind in LOADERS and kind != "accounts"]
     with warehouse.run(clock) as run:
-        due = schedule.where(F.col("kind").isin(*REFRESHED_KINDS)).selectExpr("*", f"{_FETCH_PATH} AS file_path")
-        for done in (tables.IMPORTS, tables.REJECTED_FILES):
-            due = due.join(run.read(done), "file_path", "left_anti")
+        due = schedule.where(F.col("kind").isin(*kinds)).selectExpr("*", f"{_FETCH_PATH} AS file_path")
+        for done in (read_ledger(run), run.read(tables.REJECTED_FILES)):
+            due = due.join(done, "file_path", "left_anti")
         snapshots = as_snapshots(fetch_and_land(run, provider, logins, due, landing).landed)
-        load_snapshots(run, snapshots, ["accounts"])
-    with warehouse.run(clock) as run:
-        load_snapshots(run, snapshots, ["transactions", "liabilities"])
+        if "accounts" in kinds:
+            load_snapshots(run, snapshots, ["accounts"])
+    if later_kinds:
+        with warehouse.run(clock) as run:
+            load_snapshots(run, snapshots, later_kinds)
 
 
 def load_snapshots(run: Run, snapshots: DataFrame, kinds: Sequence[str]) -> None:

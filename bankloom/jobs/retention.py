@@ -1,4 +1,4 @@
-"""Delete imports, reports and the data of unlinked logins."""
+"""Delete imports, reports and the data of unlinked logins, and compact what remains."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from bankloom.schema.tables import Reference, Table
 from bankloom.scratch import materialize
 from bankloom.sources.warehouse import Run, Warehouse
 
+MAX_PARTS = 16
+
 
 def delete_imports(warehouse: Warehouse, imports: DataFrame) -> None:
     """Remove imports (``import_id``), the rows tagged with them, and those rows' children.
@@ -90,3 +92,12 @@ def purge_unlinked(warehouse: Warehouse, contents: Mapping[Table, DataFrame], lo
             "last_fetched_at",
         )
     )
+
+
+def compact(warehouse: Warehouse, max_parts: int = MAX_PARTS) -> list[str]:
+    """Rewrite, in well-sized files, every table that more than ``max_parts`` writes have added to."""
+    crowded = [name for name, parts in warehouse.manifest().tables.items() if len(parts) > max_parts]
+    with warehouse.run() as run:
+        for table in map(warehouse.tables().get, crowded):
+            run.overwrite(table, run.read(table).hint("rebalance"))
+    return crowded

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bankloom.analytics.transactions import merchant_key
 from bankloom.functions.text import folded, without_numbers
+from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
 # A transaction is unusual once it is about e^4.5, or 90, times less likely than the account's usual.
@@ -66,7 +67,7 @@ def _with_amount_score(rows: DataFrame) -> DataFrame:
     spread = f"greatest(squares - size * size - n * mean * mean, 0) + {PRIOR_TRANSACTIONS * PRIOR_VARIANCE}"
     surprise = f"(n + {PRIOR_TRANSACTIONS}) / 2 * ln(1 + pow(greatest(size - mean, 0), 2) * n / (n + 1) / ({spread}))"
     return (
-        rows.join(habits, ["account_id", "flow"])
+        lookup(rows, habits, ["account_id", "flow"])
         .withColumn("mean", F.expr("try_divide(sum - size, n)"))
         .withColumn("amount_score", F.expr(f"IF(mean IS NULL, 0, round({surprise}, 6))"))
         .select(*rows.columns, "amount_score")
@@ -77,7 +78,7 @@ def _with_rarity(scored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """How much rarer a value is on its account than the account's typical value (its entropy)."""
     counts = rows.where(f"{column} IS NOT NULL").groupBy("account_id", column).count()
     typical = counts.groupBy("account_id").agg(F.expr("sum(count * ln(count)) / sum(count) AS typical"))
-    rarity = counts.join(typical, "account_id").selectExpr(
+    rarity = lookup(counts, typical, ["account_id"]).selectExpr(
         "account_id", column, f"round(greatest(typical - ln(count), 0), 6) AS {column}_score"
     )
     return scored.join(rarity, ["account_id", column], "left").fillna(0, f"{column}_score")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankloom.analytics.transactions import PRIMARY_CATEGORY
 from bankloom.functions.text import folded
 from bankloom.learning.voting import VotingModel, description_words, word_pieces
+from bankloom.operators.lookup import lookup
 
 # Every transaction carries this token. Its one faint vote goes to the most frequent category.
 _FALLBACK_TOKEN = "#any"
@@ -70,6 +71,6 @@ def predict_merchants(model: VotingModel, statements: DataFrame) -> DataFrame:
         .withColumn("words", description_words("description"))
     )
     texts = descriptions.select("words").distinct().withColumn("tokens", word_pieces("words", 6))
-    return descriptions.join(model.predict(texts, ["words"]), "words", "left").selectExpr(
+    return lookup(descriptions, model.predict(texts, ["words"]), ["words"], "left").selectExpr(
         "description", "n_rows", "label AS predicted_merchant", "coalesce(confidence, 0) AS confidence"
     )

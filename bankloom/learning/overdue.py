@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,16 +56,18 @@ def predict_overdue(credit: DataFrame, cutoff: date) -> DataFrame:
 
     If the training data lacks one of the two outcomes, every risk is the smoothed base rate.
     """
-    statements = materialize(statement_features(credit)).withColumn("features", array_to_vector("features"))
-    training = statements.where(F.col("next_date") < cutoff).selectExpr("features", "double(next_overdue) AS label")
-    scored = statements.where(F.col("statement_date") >= cutoff)
+    statements = materialize(statement_features(credit))
+    training = statements.where(F.col("next_date") < cutoff).select(
+        array_to_vector("features").alias("features"), F.expr("double(next_overdue) AS label")
+    )
     n_rows, n_overdue = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    risk = F.lit((n_overdue + 1) / (n_rows + 2))
     if 0 < n_overdue < n_rows:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-        scored = model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
-    else:
-        scored = scored.withColumn("risk", F.lit((n_overdue + 1) / (n_rows + 2)))
-    return scored.select("account_id", "statement_date", "next_overdue", "risk")
+        terms = (f"{weight!r}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist()))
+        risk = F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
+    scored = statements.where(F.col("statement_date") >= cutoff)
+    return scored.select("account_id", "statement_date", "next_overdue", risk.alias("risk"))
 
 
 def risk_quality(predictions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import substrings, unaccented
+from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
 # A token is evidence for a label only if at least this share of its examples had that label.
@@ -47,7 +48,7 @@ class VotingModel:
             .agg(F.expr("sum(count) AS n"))
         )
         votes = (
-            counts.join(counts.groupBy("token").agg(F.expr("sum(n) AS n_token")), "token")
+            lookup(counts, counts.groupBy("token").agg(F.expr("sum(n) AS n_token")), ["token"])
             .where(f"n >= {MIN_RELIABILITY} * n_token")
             .selectExpr("token", "label", f"CAST(pow(n / (n_token + {doubt}), 2) AS DECIMAL(10,9)) AS weight")
         )

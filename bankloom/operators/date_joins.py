@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankloom.operators.lookup import lookup
+
 _BUCKET_DAYS = 32
 
 
@@ -52,9 +54,5 @@ def with_nearby(
         .agg(F.collect_list(F.struct(*others.drop(*key).columns)).alias("nearby"))
     )
     near_enough = f"filter(nearby, other -> abs(datediff(other.{other_day}, {day})) <= {max_days})"
-    return (
-        rows.withColumn("_bucket", F.expr(_bucket(day)))
-        .join(buckets, [*key, "_bucket"], "left")
-        .withColumn("nearby", F.expr(f"coalesce({near_enough}, array())"))
-        .drop("_bucket")
-    )
+    joined = lookup(rows.withColumn("_bucket", F.expr(_bucket(day))), buckets, [*key, "_bucket"], "left")
+    return joined.withColumn("nearby", F.expr(f"coalesce({near_enough}, array())")).drop("_bucket")

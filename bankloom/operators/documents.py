@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.operators.validation import first_fault
+from bankloom.schema.documents import DOCUMENTS
+
 ARRAY_ROOTED_KINDS = ("transactions", "accounts", "enriched")
 
+_SEAL = uuid.uuid4().hex
+
 
 def with_document(rows: DataFrame) -> DataFrame:
     """Add ``document``: ``body`` as a variant, or null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. So the body is parsed as
-    the first element of an array whose second element is the body's own hash: any trailing text
-    breaks that array or displaces the hash.
+    the first element of an array whose second element is a random seal: any trailing text breaks
+    that array or displaces the seal.
 
     A key written twice takes its last value. Spark offers that only as a session setting, which
     this function therefore turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    intact = "try_variant_get(_sealed, '$[1]', 'BIGINT') = xxhash64(body)"
+    sealed = f"""try_parse_json(concat('[', body, ',"{_SEAL}"]'))"""
+    intact = f"try_variant_get(_sealed, '$[1]', 'STRING') = '{_SEAL}'"
     return (
         rows.withColumn("_sealed", F.expr(sealed))
         .withColumn("document", F.expr(f"IF({intact}, variant_get(_sealed, '$[0]'), NULL)"))
@@ -42,6 +50,12 @@ def corruption() -> Column:
     )
 
 
+def document_fault(kinds: Iterable[str]) -> Column:
+    """The first way in which ``document`` breaks the shape of its ``kind``, if that is one of these."""
+    faults = (F.when(F.expr(f"kind = '{kind}'"), first_fault("document", DOCUMENTS[kind])) for kind in kinds)
+    return F.coalesce(*faults)
+
+
 def array_elements(rows: DataFrame, path: str = "$") -> DataFrame:
     """One row per ``element`` of the array at ``path`` in ``document``, with its ``pos``.
 

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
 
-def _materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Materialize rows and, in the same pass, count those that meet the condition."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS n")))
-    return saved, observation.get["n"]
-
-
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Give each ``member`` its ``component``: the smallest member linked to it through shared groups.
 
@@ -25,41 +19,46 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     constant factor (Bögeholz et al., "In-database connected component analysis", 2020). Choosing
     that neighbour is a partial aggregate, so hubs cost no more than other nodes.
     """
-    hubs = memberships.groupBy(group).agg(F.min(member).alias("b"))
-    stars = memberships.join(hubs, group).selectExpr(f"{member} AS a", "b").where("a != b").distinct()
-    edges, n_edges = _materialize_counting(stars, "true")
-    merges = []
-    for seed in count():
-        if not n_edges:
-            break
-        both_ways = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
-        rank = f"named_struct('rank', xxhash64({{0}}, {seed}), 'id', {{0}})".format
-        merged = materialize(
-            both_ways.groupBy("node").agg(F.expr(f"least(min({rank('other')}), {rank('node')}).id AS leader"))
-        )
-        merges.append(merged)
-        contracted = (
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("greatest(new_a, new_b) AS a", "least(new_a, new_b) AS b")
-        )
-        edges, n_edges = _materialize_counting(contracted.distinct(), "true")
+    hubs = memberships.groupBy(group).agg(F.expr(f"min({member}) AS b"))
+    stars = lookup(memberships, hubs, [group]).selectExpr(f"{member} AS a", "b").where("a != b")
+    edges = materialize(stars.distinct())
+    passes: list[DataFrame] = []
+    while not edges.isEmpty():
+        passes.append(_leaders(edges, seed=len(passes)))
+        edges = materialize(_contracted(edges, passes[-1]))
 
     members = memberships.select(member).distinct()
-    if not merges:
+    if not passes:
         return members.selectExpr(member, f"{member} AS component")
-    leaders = merges.pop()
-    for merged in reversed(merges):
-        leaders = merged.join(leaders.toDF("leader", "final"), "leader", "left").selectExpr(
-            "node", "coalesce(final, leader) AS leader"
-        )
-    leaders = materialize(leaders)
-    smallest = leaders.groupBy("leader").agg(F.min("node").alias("smallest"))
-    linked = leaders.join(smallest, "leader").selectExpr(f"node AS {member}", "smallest")
+    leaders = materialize(reduce(_through, reversed(passes)))
+    smallest = leaders.groupBy("leader").agg(F.expr("min(node) AS smallest"))
+    linked = lookup(leaders, smallest, ["leader"]).selectExpr(f"node AS {member}", "smallest")
     return members.join(linked, member, "left").selectExpr(member, f"coalesce(smallest, {member}) AS component")
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one of lowest random rank among itself and its neighbours."""
+    both_ways = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
+    other, itself = (f"struct(xxhash64({name}, {seed}) AS rank, {name} AS id)" for name in ("other", "node"))
+    return materialize(both_ways.groupBy("node").agg(F.expr(f"least(min({other}), {itself}).id AS leader")))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    return (
+        edges.join(leaders.toDF("a", "new_a"), "a")
+        .join(leaders.toDF("b", "new_b"), "b")
+        .where("new_a != new_b")
+        .selectExpr("greatest(new_a, new_b) AS a", "least(new_a, new_b) AS b")
+        .distinct()
+    )
+
+
+def _through(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Replace the leaders of an earlier pass by the leaders they later merged into."""
+    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
+    return followed.selectExpr("node", "coalesce(final, leader) AS leader")
+
+
 def chain_roots(links: DataFrame) -> DataFrame:
     """Follow ``links`` (``node``, ``parent``; one per node) to the first id that has no link.
 
@@ -68,17 +67,17 @@ def chain_roots(links: DataFrame) -> DataFrame:
     no node, all that remain are caught in cycles.
     """
     inner_nodes = links.selectExpr("node AS parent", "true AS is_inner")
-    paths = links.join(inner_nodes, "parent", "left").selectExpr(
-        "node", "parent AS reached", "1L AS depth", "is_inner IS NULL AS is_done"
+    paths = materialize(
+        links.join(inner_nodes, "parent", "left").selectExpr(
+            "node", "parent AS reached", "1L AS depth", "is_inner IS NULL AS is_done"
+        )
     )
-    paths, n_open = _materialize_counting(paths, "NOT is_done")
-    while n_open:
-        onward = paths.toDF("reached", "beyond", "further", "ends")
-        extended = paths.where("NOT is_done").join(onward, "reached").selectExpr(
-            "node", "beyond AS reached", "depth + further AS depth", "ends AS is_done"
+    n_before = None
+    while (n_open := paths.where("NOT is_done").count()) not in (0, n_before):
+        extended = (
+            paths.where("NOT is_done")
+            .join(paths.toDF("reached", "beyond", "further", "ends"), "reached")
+            .selectExpr("node", "beyond AS reached", "depth + further AS depth", "ends AS is_done")
         )
-        n_before = n_open
-        paths, n_open = _materialize_counting(paths.where("is_done").unionByName(extended), "NOT is_done")
-        if n_open == n_before:
-            break
+        paths, n_before = materialize(paths.where("is_done").unionByName(extended)), n_open
     return paths.selectExpr("node", "IF(is_done, reached, NULL) AS root", "IF(is_done, depth, NULL) AS depth")

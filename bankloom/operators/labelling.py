@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from bankloom.operators.lookup import lookup
 from bankloom.operators.text_joins import containment_join
 from bankloom.operators.versions import earliest
 from bankloom.session import ship_library
@@ -124,7 +125,7 @@ def label_by_join(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Label with a rule table of any size. Each distinct description is matched once."""
     keyed = requests.withColumn("_text", F.lower("description"))
     winners = earliest(rule_matches(keyed.select("_text").distinct(), "_text", rules), ["_text"], ["precedence"])
-    labelled = keyed.join(winners.select("_text", *Label._fields), "_text", "left")
+    labelled = lookup(keyed, winners.select("_text", *Label._fields), ["_text"], "left")
     return labelled.drop("_text").selectExpr("*", "CAST(NULL AS STRING) AS error")
 
 

@@ -137,9 +137,9 @@ def _slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFr
 def with_increasing_ids(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
     """Add ids from ``first`` that increase along ``order``, with a gap at each partition border.
 
-    The result is materialized, so the ids stay the same however often it is read.
+    The borders come from a sample, so materialize the result before reading it twice.
     """
-    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + first))
+    return rows.orderBy(*order).withColumn(name, F.expr(f"monotonically_increasing_id() + {first}"))
 
 
 def with_positions(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -149,7 +149,7 @@ def with_positions(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
     """
     # The extra sort column lets a large group of equal rows span several partitions.
     untied = rows.withColumn("_tie", F.monotonically_increasing_id())
-    numbered = with_increasing_ids(untied, [*order, "_tie"], "_id")
+    numbered = materialize(with_increasing_ids(untied, [*order, "_tie"], "_id"))
     partition = f"CAST(shiftright(_id, {_ROW_BITS}) AS INT)"
     sizes = dict(numbered.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)

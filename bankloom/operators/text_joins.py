@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import substrings
+from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
 _ANCHOR_LENGTHS = (32, 16, 8, 4, 3, 2, 1)
@@ -49,7 +50,7 @@ def similarity_join(
     )
     grams = texts.distinct().withColumn("gram", F.explode(substrings("text", gram_length)))
     sets = materialize(
-        grams.join(grams.groupBy("gram").count(), "gram")
+        lookup(grams, grams.groupBy("gram").count(), ["gram"])
         .groupBy("text", "is_left")
         .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from bankloom.analytics import merchants
 from bankloom.functions.money import total
 from bankloom.jobs import enrichment
-from bankloom.operators.labelling import Enricher, InBatches, Label, Labeller, rule_labeller
-from bankloom.plans.support import Output
+from bankloom.operators.labelling import Enricher, InBatches, Label, Labeller, label_by_join, rule_labeller
+from bankloom.plans.support import Output, read_current
+from bankloom.scratch import materialize
 from bankloom.sources.raw_tables import read_raw
 
 
@@ -52,6 +53,14 @@ def enrich_failed_batches(
     )
 
 
+def enrich_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the merchant, by the rules, of the current transactions for which the provider named none."""
+    unnamed = read_current(spark, data_dir).where("merchant_name IS NULL AND name IS NOT NULL")
+    requests = materialize(unnamed.selectExpr("transaction_id", "name AS description"))
+    labelled = label_by_join(requests, read_raw(spark, data_dir, "merchant_rules"))
+    return labelled.select("transaction_id", "description", *Label._fields)
+
+
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which merchant rules match, win or are always beaten, and how many lines stay unlabelled."""
     statements, rules = read_raw(spark, data_dir, "card_statements"), read_raw(spark, data_dir, "merchant_rules")

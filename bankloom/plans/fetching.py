@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.analytics.fetches import completeness, page_records
-from bankloom.analytics.quality import with_row_counts
+from bankloom.analytics.quality import table_sizes, with_row_counts
 from bankloom.functions.money import total
 from bankloom.jobs.refresh import Fetched, fetch_and_land, refresh_banks
 from bankloom.plans.support import Output
@@ -50,6 +50,15 @@ def refresh_all_banks(spark: SparkSession, data_dir: str, *, output: str | None
     return with_row_counts(accounts, ["account_id"], n_history=warehouse.read(tables.TRANSACTIONS_HISTORY))
 
 
+def refresh_series_and_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Fetch, land and load recurring series and asset reports; give the sizes of their tables."""
+    provider, target = _provider(spark, data_dir), Output(spark, output)
+    logins, kinds = read_raw(spark, data_dir, "bank_logins"), ["recurring_transactions", "asset_report"]
+    refresh_banks(target.warehouse, provider, logins, provider.schedule(), target.landing, kinds)
+    filled = (tables.RECURRING_STREAMS, tables.STREAM_MEMBERS, *tables.ASSET_TABLES)
+    return table_sizes({table: target.warehouse.read(table) for table in filled})
+
+
 def fetch_transaction_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Page through every login's transactions and land them; list the landed records in order."""
     landed = _fetch(spark, data_dir, f"kind = '{PAGED_KIND}'", output).landed

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bankloom.analytics.history import TRACKED_FIELDS, merge_outcomes
 from bankloom.jobs import fetched
 from bankloom.operators import normalize
+from bankloom.operators.lookup import lookup
 from bankloom.operators.versions import displaced, earliest, latest, with_displacing_fetch
-from bankloom.plans.support import Output
+from bankloom.plans.support import Output, read_current
 from bankloom.schema import documents, tables
 from bankloom.sources.raw_tables import read_raw
 
@@ -61,6 +62,11 @@ def merge_transactions(
     )
 
 
+def flatten_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last version of every fetched transaction with all 43 fields, flat."""
+    return read_current(spark, data_dir).selectExpr(*tables.TRANSACTION_FIELDS, "fetch_id AS file_import_id")
+
+
 def transaction_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Archive every displaced transaction version, flattened, under the fetch that displaced it."""
     versions = normalize.flatten_transactions(read_raw(spark, data_dir, "fetched_transactions"))
@@ -90,6 +96,12 @@ def counterparty_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last fetched record of every credit card."""
+    cards = latest(_credit(spark, data_dir), ["account_id"])
+    return cards.selectExpr(*tables.CREDIT_FIELDS, "fetch_id AS file_import_id")
+
+
 def credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every displaced credit card record, under the fetch that displaced it."""
     history = displaced(_credit(spark, data_dir), ["account_id"])
@@ -110,6 +122,13 @@ def apr_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def insert_new_streams(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store the recurring series that are not stored yet, each in its first version, and list them all."""
+    warehouse = Output(spark, output).warehouse
+    fetched.load_fetched(warehouse, "recurring_transactions", read_raw(spark, data_dir, "fetched_series"))
+    return warehouse.read(tables.RECURRING_STREAMS)
+
+
 def series_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link transactions to series as loading does: from first versions only, and the first link wins."""
     first_versions = earliest(read_raw(spark, data_dir, "fetched_series"), tables.RECURRING_STREAMS.key)
@@ -131,6 +150,14 @@ def asset_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def asset_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account found in asset reports, with the balances of the report that first named it."""
+    nested = normalize.asset_accounts(read_raw(spark, data_dir, "asset_reports"))
+    order = [*_REPORT_ORDER, *normalize.ACCOUNT_POSITION]
+    first_versions = earliest(nested.where("account_id IS NOT NULL"), ["account_id"], order)
+    return first_versions.withColumnRenamed("fetch_id", "file_import_id").select(*tables.ASSET_ACCOUNT.columns)
+
+
 def asset_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first version of every transaction nested in overlapping asset reports."""
     nested = normalize.asset_transactions(read_raw(spark, data_dir, "asset_reports"))
@@ -147,5 +174,5 @@ def asset_balances(spark: SparkSession, data_dir: str, *, output: str | None = N
     )
     table = tables.Table("reported_balances", dict(balances.dtypes))
     with warehouse.run() as run:
-        run.append(table, balances.join(run.read(table).select("fetch_id").distinct(), "fetch_id", "left_anti"))
+        run.append(table, lookup(balances, run.read(table).select("fetch_id").distinct(), ["fetch_id"], "left_anti"))
     return warehouse.read(table)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.analytics.quality import with_row_counts
 from bankloom.functions.file_names import is_of_kind
+from bankloom.jobs.imports import read_ledger
 from bankloom.operators.labelling import rule_labeller
 from bankloom.plans.importing import stored_transactions
 from bankloom.plans.support import Output
 from bankloom.schema import tables
 from bankloom.schema.raw import FETCH_ORDER
-from bankloom.sources.raw_tables import read_raw
+from bankloom.sources.raw_tables import read_raw, spread
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming import balances, replies, statements, transactions
 from bankloom.streaming.backfill import backfill
@@ -23,7 +24,7 @@ from bankloom.streaming.files import start_file_import
 def _stream_files(spark: SparkSession, data_dir: str, kinds: list[str], deliveries: int) -> Warehouse:
     warehouse = Output(spark).warehouse
     files = read_raw(spark, data_dir, "landed_files").where(is_of_kind("file_name", kinds))
-    backfill(files, "landed_at", partial(start_file_import, warehouse=warehouse, kinds=kinds), deliveries)
+    backfill(spread(files), "landed_at", partial(start_file_import, warehouse=warehouse, kinds=kinds), deliveries)
     return warehouse
 
 
@@ -41,9 +42,8 @@ def stream_import_other_kinds(spark: SparkSession, data_dir: str, *, deliveries:
     def tags(table: tables.Table) -> DataFrame:
         return warehouse.read(table).selectExpr("file_import_id AS import_id")
 
-    ledger = warehouse.read(tables.IMPORTS).unionByName(warehouse.read(tables.ASSET_IMPORTS), allowMissingColumns=True)
     return with_row_counts(
-        ledger.select("import_id", "file_path", "kind", "n_records"),
+        read_ledger(warehouse).select("import_id", "file_path", "kind", "n_records"),
         ["import_id"],
         n_kept=tags(tables.CREDIT).union(tags(tables.RECURRING_STREAMS)).union(tags(tables.ASSET_TRANSACTION)),
         n_balances=tags(tables.ASSET_HISTORICAL_BALANCE),

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.analytics import history, matching, spending
+from bankloom.analytics.files import count_metrics
 from bankloom.analytics.transactions import in_window
 from bankloom.functions.times import LOOK_BACK_DAYS, month_ends
 from bankloom.operators.normalize import flatten_categories
@@ -25,6 +26,12 @@ def transactions_in_window(
     )
 
 
+def count_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions and accounts remain once the overlapping fetches are merged."""
+    current = read_current(spark, data_dir)
+    return count_metrics(current.selectExpr("count(*) AS n_transactions", "count(DISTINCT account_id) AS n_accounts"))
+
+
 def compact_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store and list only the real changes of each transaction, with their periods of validity."""
     changes = history.real_changes(read_raw(spark, data_dir, "fetched_transactions"))

@@ -245,6 +245,7 @@ ASSET_HISTORICAL_BALANCE = Table(
     },
     references=_OF_REPORT,
 )
+ASSET_TABLES = (ASSET_REPORT, ASSET_ITEM, ASSET_ACCOUNT, ASSET_TRANSACTION, ASSET_HISTORICAL_BALANCE)
 
 # What was turned away, and why.
 
@@ -310,11 +311,7 @@ FILE_TABLES = (
     CREDIT_APRS_HISTORY,
     RECURRING_STREAMS,
     STREAM_MEMBERS,
-    ASSET_REPORT,
-    ASSET_ITEM,
-    ASSET_ACCOUNT,
-    ASSET_TRANSACTION,
-    ASSET_HISTORICAL_BALANCE,
+    *ASSET_TABLES,
 )
 
 # Every table of loaded bank data, parents before their children.

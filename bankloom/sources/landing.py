@@ -24,7 +24,8 @@ FILE_ORDER = ("fetched_at", "file_name", "landed_at", "file_path")
 ARRIVAL_ORDER = ("landed_at", "file_path")
 
 # Spark would give a task only 32 files, however small they are.
-FILES_PER_TASK = 256
+FILES_PER_TASK = 1_000
+FILES_PER_BATCH = 100_000
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _PORTABLE_STEP = "[A-Za-z0-9][A-Za-z0-9 _.+%()-]{0,200}"
@@ -46,34 +47,33 @@ def files_of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return describe_files(files.where(is_of_kind("file_name", kinds)))
 
 
-def read_landing_folder(spark: SparkSession, folder: str, kinds: Sequence[str]) -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str, kinds: Sequence[str], prefix: str = "") -> DataFrame:
     """The files of those kinds in a folder and its subfolders.
 
-    ``landed_at`` is the modification time. Spark does not list files of zero bytes.
+    ``prefix`` is any text that the names carry before their kind. ``landed_at`` is the modification
+    time. Spark does not list files of zero bytes.
     """
-    files = spark.read.format("binaryFile").options(**_listing(kinds)).load(folder)
+    files = spark.read.format("binaryFile").options(**_listing(kinds, prefix)).load(folder)
     n_tasks = max(spark.sparkContext.defaultParallelism, count_input_files(files) // FILES_PER_TASK)
-    return _as_landed(files.coalesce(n_tasks))
+    return _as_landed(files.coalesce(n_tasks), prefix)
 
 
-def stream_landing_folder(
-    spark: SparkSession, folder: str, kinds: Sequence[str], files_per_batch: int = 100_000
-) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, folder: str, kinds: Sequence[str], prefix: str = "") -> DataFrame:
     """``read_landing_folder`` as a stream, oldest files first. No file is too old to be picked up."""
-    options = {**_listing(kinds), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {**_listing(kinds, prefix), "maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": "36500d"}
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
-    return _as_landed(reader.load(folder))
+    return _as_landed(reader.load(folder), prefix)
 
 
-def _listing(kinds: Sequence[str]) -> dict[str, str]:
-    names = ",".join(f"{kind}_*.{FILE_ENDINGS[kind]}" for kind in kinds)
+def _listing(kinds: Sequence[str], prefix: str) -> dict[str, str]:
+    names = ",".join(f"{prefix}{kind}_*.{FILE_ENDINGS[kind]}" for kind in kinds)
     return {"pathGlobFilter": f"{{{names}}}", "recursiveFileLookup": "true"}
 
 
-def _as_landed(binary_files: DataFrame) -> DataFrame:
+def _as_landed(binary_files: DataFrame, prefix: str) -> DataFrame:
     return binary_files.selectExpr(
         "path AS file_path",
-        "substring_index(path, '/', -1) AS file_name",
+        f"substring(substring_index(path, '/', -1), {len(prefix) + 1}) AS file_name",
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at",
         "CAST(content AS STRING) AS body",
     )

@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bankloom.functions.json_values import json_integer
 from bankloom.functions.times import LOOK_BACK_DAYS
 from bankloom.operators.documents import with_document
+from bankloom.scratch import materialize
 from bankloom.session import ship_library
 from bankloom.sources.raw_tables import spread
 
@@ -207,8 +208,9 @@ class RecordedProvider:
     def answer(self, fetches: DataFrame) -> DataFrame:
         ship_library(fetches.sparkSession)
         reply_key = [*FETCH_KEY, "page_offset", "attempt"]
-        fetches = fetches.select(*FETCH_KEY)
-        replies = self.replies.join(fetches, list(FETCH_KEY), "left_semi")
+        fetches = materialize(fetches.select(*FETCH_KEY))
+        kinds, since = fetches.selectExpr("collect_set(kind)", "string(min(run_at))").first()
+        replies = self.replies.where(F.col("kind").isin(kinds) & (F.col("run_at") >= since))
         calls = (
             fetches.join(_examine_recorded(replies), list(FETCH_KEY), "left")
             .repartition(*FETCH_KEY)

@@ -32,9 +32,13 @@ def land_snapshots(rows: DataFrame, root: str, order: Sequence[str]) -> DataFram
     Nulls and nesting are kept, and within a fetch the lines follow ``order``.
     """
     delivery = f"{root}/delivery={uuid.uuid4().hex}"
+    # Generated columns never count as constants. Spark would drop a constant from the sort, and the
+    # writer would then sort again by the folders alone, losing the order of the lines.
+    folders = F.struct("_kind", F.expr("left(CAST(fetched_at AS STRING), 7)"), _bank_group("bank"))
     (
-        rows.withColumn("month", F.expr("left(CAST(fetched_at AS STRING), 7)"))
-        .withColumn("bank_group", _bank_group("bank"))
+        rows.withColumnRenamed("kind", "_kind")
+        .select("*", F.inline(F.array(folders)).alias(*_FOLDERS))
+        .drop("_kind")
         .hint("rebalance", *_FOLDERS)
         .sortWithinPartitions(*_FOLDERS, "bank", "fetched_at", *order)
         .write.partitionBy(*_FOLDERS)

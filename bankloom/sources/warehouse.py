@@ -47,7 +47,7 @@ class Manifest:
     version: int = 0
     tables: dict[str, list[Part]] = field(default_factory=dict)
     schemas: dict[str, dict[str, str]] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
+    counters: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
@@ -185,9 +185,12 @@ class Run:
             parts = self._parts(target)
             self._set_parts(target, [*parts, Part(written, folder if parts else None, table.key)])
 
-    def mark_batch(self, stream: str, batch_id: int) -> None:
-        """Record, in the same commit as the data, that a stream's batch has been applied."""
-        self._next.last_batches[stream] = batch_id
+    def counter(self, name: str, default: int) -> int:
+        return self._next.counters.get(name, default)
+
+    def set_counter(self, name: str, value: int) -> None:
+        """Keep a number, such as the last id given out, in the same commit as the data."""
+        self._next.counters[name] = value
         self._changed = True
 
     def write(self) -> None:

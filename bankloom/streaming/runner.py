@@ -29,13 +29,13 @@ def start_stream(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.manifest().last_batches.get(name, -1):
-            # The tables are up to date, but Spark only saves its own state for a batch that is read.
-            batch.write.format("noop").mode("append").save()
-            return
         with warehouse.run() as run:
-            apply_batch(run, batch)
-            run.mark_batch(name, batch_id)
+            if batch_id > run.counter(f"last_batch:{name}", default=-1):
+                apply_batch(run, batch)
+                run.set_counter(f"last_batch:{name}", batch_id)
+            else:
+                # The tables are up to date, but Spark only saves its own state for a batch that is read.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

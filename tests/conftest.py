@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
             # A zone with daylight saving time shows up anything that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Toronto",
         },

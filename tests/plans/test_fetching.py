@@ -14,12 +14,17 @@ def pick(fetch, *names):
     return {name: fetch[name] for name in names}
 
 
-def test_refresh(spark, data_dir):
-    database = Database(
+def loaded(data_dir, *kinds):
+    """A failed fetch has no document, unless it is paged: then the pages received count."""
+    return Database(
         {**fetch, "file_name": number, "file_path": number}
         for number, fetch in enumerate(linked_fetches(data_dir))
-        if fetch["kind"] == "transactions" or fetch["kind"] in ("accounts", "liabilities") and fetch["error_code"] is None
+        if fetch["kind"] in kinds and (fetch["error_code"] is None or fetch["pages"])
     )
+
+
+def test_refresh(spark, data_dir):
+    database = loaded(data_dir, "accounts", "transactions", "liabilities")
     accounts, cards = database.current["accounts"], database.current["liabilities"]
     transactions = database.current["transactions"].values()
     expected = []
@@ -41,6 +46,19 @@ def test_refresh(spark, data_dir):
     assert_same_rows(fetching.refresh_all_banks(spark, data_dir), expected)
 
 
+def test_refresh_of_series_and_reports(spark, data_dir):
+    database = loaded(data_dir, "recurring_transactions", "asset_report")
+    assert dict(fetching.refresh_series_and_reports(spark, data_dir).collect()) == {
+        "recurring_streams": len(database.series),
+        "stream_members": len(database.members),
+        "asset_report": len(database.reports),
+        "asset_item": len(database.items),
+        "asset_account": len(database.asset_accounts),
+        "asset_transaction": len(database.asset_transactions),
+        "asset_historical_balance": len(database.balances),
+    }
+
+
 def test_transaction_pages(spark, data_dir):
     expected = [
         {

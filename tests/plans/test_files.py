@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from bankloom.functions.file_names import FILE_ENDINGS
 from bankloom.plans import enriching, files
-from bankloom.schema.documents import MONEY, TRANSACTION
+from bankloom.schema.documents import DOCUMENTS, MONEY, TRANSACTION
 from bankloom.sources.statement_files import STATEMENT_COLUMNS
 from tests.support.frames import assert_same_rows, raw_rows
 from tests.support.model import MALFORMED, convert_field, is_number, landed_files, text_at, try_convert
@@ -29,11 +29,14 @@ def sum_or_none(values):
     return sum(present) if present else None
 
 
+def has_right_root(file):
+    return isinstance(file["document"], list if file["kind"] in ("transactions", "accounts", "enriched") else dict)
+
+
 def test_corrupt_files(spark, data_dir):
     expected = []
     for file in landed_files(data_dir, *(kind for kind in FILE_ENDINGS if kind != "statement")):
-        root = list if file["kind"] in ("transactions", "accounts", "enriched") else dict
-        if not isinstance(file["document"], root):
+        if not has_right_root(file):
             is_empty = not file["body"].strip(" \t\r\n")
             problem = "empty" if is_empty else "malformed" if file["document"] is MALFORMED else "wrong_root"
             expected.append({"file_path": file["file_path"], "kind": file["kind"], "problem": problem})
@@ -61,6 +64,15 @@ def test_record_faults(spark, data_dir):
     assert_same_rows(files.validate_transaction_records(spark, data_dir), expected)
 
 
+def test_invalid_documents_of_every_kind(spark, data_dir):
+    expected = [
+        {"file_path": file["file_path"], "kind": file["kind"]}
+        for file in landed_files(data_dir, *DOCUMENTS)
+        if has_right_root(file) and try_convert(file["document"], DOCUMENTS[file["kind"]]) is None
+    ]
+    assert_same_rows(files.validate_records(spark, data_dir).drop("fault"), expected)
+
+
 def test_key_profile(spark, data_dir):
     weeks = defaultdict(list)
     for file in transaction_arrays(data_dir):

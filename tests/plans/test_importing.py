@@ -18,6 +18,11 @@ def per_file(*record_groups):
     return Counter(record["file"]["file_path"] for records in record_groups for record in records)
 
 
+def lifted_balances(account):
+    names = {"available": "available_balance", "current": "current_balance", "limit": "balance_limit"}
+    return {names.get(name, name): value for name, value in account["balances"].items()}
+
+
 def transactions_of(database):
     n_history = Counter(record["transaction_id"] for record in database.history["transactions"])
     for record in database.current["transactions"].values():
@@ -74,10 +79,7 @@ def test_asset_report_files(spark, data_dir):
     expected = (
         {
             **account,
-            **account["balances"],
-            "available_balance": account["balances"]["available"],
-            "current_balance": account["balances"]["current"],
-            "balance_limit": account["balances"]["limit"],
+            **lifted_balances(account),
             "n_transactions": n_transactions[account_id],
             "n_balances": n_balances[account_id],
         }
@@ -86,6 +88,36 @@ def test_asset_report_files(spark, data_dir):
     assert_matches(importing.import_asset_report_files(spark, data_dir), expected)
 
 
+def test_account_files(spark, data_dir):
+    database = Database(landed_files(data_dir, "accounts"))
+    expected = []
+    for account_id, record in database.current["accounts"].items():
+        first = next((old for old in database.history["accounts"] if old["account_id"] == account_id), record)
+        expected.append(
+            {
+                **record,
+                **lifted_balances(record),
+                **{name: record[name] or "" for name in ("name", "official_name", "type", "subtype")},
+                "bank_name": record["file"]["bank"] if record["file"]["file_name"].count("_") > 1 else None,
+                "created_at": first["file"]["time"],
+                "updated_at": record["file"]["time"],
+            }
+        )
+    assert_matches(importing.import_account_files(spark, data_dir), expected)
+
+
+def test_category_files(spark, data_dir):
+    expected = (
+        {
+            **record,
+            **{f"hierarchy_level{n}": level for n, level in enumerate(record["hierarchy"] + [None] * 3, 1)},
+            "category_group": record["group"],
+        }
+        for record in Database(landed_files(data_dir, "categories")).current["categories"].values()
+    )
+    assert_matches(importing.import_category_files(spark, data_dir), expected)
+
+
 def test_second_run_loads_only_new_files(spark, data_dir):
     files = landed_files(data_dir, "transactions")
     database = Database({**file, "run_no": 1} for file in files if file["landed_at"] < datetime(2025, 6, 1))

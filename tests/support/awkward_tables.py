@@ -216,7 +216,8 @@ class Generator:
 
     def replies(self):
         errors = [None] * 10 + ["RATE_LIMIT_EXCEEDED"] * 3 + ["PRODUCT_NOT_READY", "BANK_DOWN", ""]
-        kinds = ["transactions"] * 4 + ["accounts", "liabilities"] * 2 + ["asset_report", "investments_holdings"]
+        kinds = ["transactions"] * 4 + ["accounts", "liabilities"] * 2
+        kinds += ["asset_report", "recurring_transactions", "investments_holdings"]
         fetches = {(self.random.randint(1, 12), self.choice(kinds), self.choice(TIMES)) for _ in range(110)}
         for token_id, kind, run_at in sorted(fetches):
             for page_offset in range(-1, 7 if kind == "transactions" else 2):

@@ -116,8 +116,8 @@ class Database:
     def __init__(self, files=()):
         self.loaded = {}
         self.statuses = {}
-        self.current = {"transactions": {}, "liabilities": {}, "accounts": {}}
-        self.history = {"transactions": [], "liabilities": [], "accounts": []}
+        self.current = defaultdict(dict)
+        self.history = defaultdict(list)
         self.series, self.members = {}, {}
         self.reports, self.items, self.asset_accounts, self.asset_transactions = {}, {}, {}, {}
         self.balances = []
@@ -140,6 +140,8 @@ class Database:
                 self._replace(file, document, "transaction_id")
             case "accounts":
                 self._replace(file, document, "account_id")
+            case "categories":
+                self._replace(file, document["categories"], "category_id")
             case "liabilities":
                 self._replace(file, document["credit"], "account_id")
             case "recurring_transactions":

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import FILE_ENDINGS, file_bank, file_kind, file_time
 from bankloom.operators.documents import corruption, document_fault, with_document
+from bankloom.operators.input_size import spread
 from bankloom.operators.sequences import Sequences
 from bankloom.operators.validation import record_faults
 from bankloom.schema.documents import DOCUMENTS, TRANSACTION
 from bankloom.scratch import materialize
 from bankloom.sources.landing import ARRIVAL_ORDER, files_of_kind
-from bankloom.sources.raw_tables import spread
 
 # The labels of the count report.
 TRANSACTIONS_METRIC = "Number of Transactions"

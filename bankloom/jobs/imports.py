@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bankloom.jobs.loaders import LOADERS, ledger_rows
 from bankloom.operators.documents import corruption, document_fault, with_document
+from bankloom.operators.input_size import spread
 from bankloom.operators.merge import unseen
 from bankloom.operators.sequences import with_increasing_ids
 from bankloom.operators.validation import typed_document
@@ -24,7 +25,6 @@ from bankloom.schema import tables
 from bankloom.schema.documents import DOCUMENTS
 from bankloom.scratch import materialize
 from bankloom.sources.landing import FILE_ORDER, files_of_kind
-from bankloom.sources.raw_tables import spread
 from bankloom.sources.warehouse import Run, Warehouse
 
 FILE_KINDS = ("transactions", "liabilities", "recurring_transactions", "asset_report")

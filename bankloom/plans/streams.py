@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bankloom.analytics.quality import with_row_counts
 from bankloom.functions.file_names import is_of_kind
 from bankloom.jobs.imports import read_ledger
+from bankloom.operators.input_size import spread
 from bankloom.operators.labelling import rule_labeller
 from bankloom.plans.importing import stored_transactions
 from bankloom.plans.support import Output
 from bankloom.schema import tables
 from bankloom.schema.raw import FETCH_ORDER
-from bankloom.sources.raw_tables import read_raw, spread
+from bankloom.sources.raw_tables import read_raw
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming import balances, replies, statements, transactions
 from bankloom.streaming.backfill import backfill

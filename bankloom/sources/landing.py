@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import FILE_ENDINGS, file_bank, file_kind, file_time, is_of_kind
+from bankloom.operators.input_size import input_files
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
-from bankloom.sources.filesystem import Folder, count_input_files
+from bankloom.sources.filesystem import Folder
 
 FILE_ORDER = ("fetched_at", "file_name", "landed_at", "file_path")
 ARRIVAL_ORDER = ("landed_at", "file_path")
@@ -54,7 +55,7 @@ def read_landing_folder(spark: SparkSession, folder: str, kinds: Sequence[str],
     time. Spark does not list files of zero bytes.
     """
     files = spark.read.format("binaryFile").options(**_listing(kinds, prefix)).load(folder)
-    n_tasks = max(spark.sparkContext.defaultParallelism, count_input_files(files) // FILES_PER_TASK)
+    n_tasks = max(spark.sparkContext.defaultParallelism, input_files(files) // FILES_PER_TASK)
     return _as_landed(files.coalesce(n_tasks), prefix)
 
 

@@ -24,9 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bankloom.functions.json_values import json_integer
 from bankloom.functions.times import LOOK_BACK_DAYS
 from bankloom.operators.documents import with_document
+from bankloom.operators.input_size import spread
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
-from bankloom.sources.raw_tables import spread
 
 FETCH_KEY = ("token_id", "kind", "run_at")
 PAGED_KIND = "transactions"

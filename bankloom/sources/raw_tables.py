@@ -6,20 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.schema.raw import RAW_TABLES
 from bankloom.schema.shapes import ddl_of
-from bankloom.sources.filesystem import count_input_files
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl_of(RAW_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores ahead of costly per-row work, if they come from too few files.
-
-    An input of many files is already read in parallel and is returned without a shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < count_input_files(rows) < cores:
-        return rows
-    return rows.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))

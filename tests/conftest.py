@@ -37,11 +37,6 @@ def data_dirs(spark, tmp_path_factory):
     }
 
 
-@pytest.fixture(params=["sf0.01", "awkward", "empty"])
-def data_dir(request, data_dirs):
-    return data_dirs[request.param]
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -4,6 +4,7 @@ from bankloom.jobs.enrichment import Prepared, enrich, in_statement_order, reque
 from bankloom.operators.labelling import InBatches, Label, rule_labeller
 from bankloom.schema import tables
 from bankloom.sources.raw_tables import read_raw
+from tests.support.data_sets import on_every_data_set
 from tests.support.frames import assert_same_rows, raw_frame, tuples
 
 
@@ -51,6 +52,7 @@ def test_a_short_answer_fails_its_batch_and_nothing_lands(spark, warehouse, tmp_
     assert not (tmp_path / "landing").exists()
 
 
+@on_every_data_set
 def test_a_rule_table_too_large_to_ship_gives_the_same_labels(spark, data_dir):
     requests = requests_from_table(read_raw(spark, data_dir, "card_statements")).requests
     rules = read_raw(spark, data_dir, "merchant_rules")

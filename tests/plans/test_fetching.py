@@ -1,6 +1,7 @@
 """Replayed fetches give what making one call after another would."""
 
 from bankloom.plans import fetching
+from tests.support.data_sets import on_every_data_set
 from tests.support.frames import assert_same_rows, raw_rows
 from tests.support.model import Database, replayed_fetches, text_at
 
@@ -23,6 +24,7 @@ def loaded(data_dir, *kinds):
     )
 
 
+@on_every_data_set
 def test_refresh(spark, data_dir):
     database = loaded(data_dir, "accounts", "transactions", "liabilities")
     accounts, cards = database.current["accounts"], database.current["liabilities"]
@@ -46,6 +48,7 @@ def test_refresh(spark, data_dir):
     assert_same_rows(fetching.refresh_all_banks(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_refresh_of_series_and_reports(spark, data_dir):
     database = loaded(data_dir, "recurring_transactions", "asset_report")
     assert dict(fetching.refresh_series_and_reports(spark, data_dir).collect()) == {
@@ -59,6 +62,7 @@ def test_refresh_of_series_and_reports(spark, data_dir):
     }
 
 
+@on_every_data_set
 def test_transaction_pages(spark, data_dir):
     expected = [
         {
@@ -75,6 +79,7 @@ def test_transaction_pages(spark, data_dir):
     assert_same_rows(fetching.fetch_transaction_pages(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_single_documents(spark, data_dir):
     expected = [
         {
@@ -88,6 +93,7 @@ def test_single_documents(spark, data_dir):
     assert_same_rows(fetching.fetch_snapshots(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_completeness(spark, data_dir):
     expected = []
     for fetch in replayed_fetches(data_dir):

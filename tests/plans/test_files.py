@@ -6,11 +6,13 @@ import re
 from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 from bankloom.functions.file_names import FILE_ENDINGS
 from bankloom.plans import enriching, files
 from bankloom.schema.documents import DOCUMENTS, MONEY, TRANSACTION
 from bankloom.sources.statement_files import STATEMENT_COLUMNS
+from tests.support.data_sets import on_every_data_set
 from tests.support.frames import assert_same_rows, raw_rows
 from tests.support.model import MALFORMED, convert_field, is_number, landed_files, text_at, try_convert
 
@@ -33,6 +35,7 @@ def has_right_root(file):
     return isinstance(file["document"], list if file["kind"] in ("transactions", "accounts", "enriched") else dict)
 
 
+@on_every_data_set
 def test_corrupt_files(spark, data_dir):
     expected = []
     for file in landed_files(data_dir, *(kind for kind in FILE_ENDINGS if kind != "statement")):
@@ -54,6 +57,7 @@ def faults_of(record):
             yield name, "missing" if name not in record else "null" if record[name] is None else "invalid"
 
 
+@on_every_data_set
 def test_record_faults(spark, data_dir):
     expected = [
         {"file_path": file["file_path"], "row_pos": row_pos, "field": field, "reason": reason}
@@ -64,6 +68,7 @@ def test_record_faults(spark, data_dir):
     assert_same_rows(files.validate_transaction_records(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_invalid_documents_of_every_kind(spark, data_dir):
     expected = [
         {"file_path": file["file_path"], "kind": file["kind"]}
@@ -73,6 +78,7 @@ def test_invalid_documents_of_every_kind(spark, data_dir):
     assert_same_rows(files.validate_records(spark, data_dir).drop("fault"), expected)
 
 
+@on_every_data_set
 def test_key_profile(spark, data_dir):
     weeks = defaultdict(list)
     for file in transaction_arrays(data_dir):
@@ -97,6 +103,7 @@ def read_csv_folder(folder):
     return [row for part in folder.glob("*.csv") for row in csv.DictReader(io.StringIO(part.read_text()))]
 
 
+@on_every_data_set
 def test_count_report(spark, data_dir, tmp_path):
     expected = []
     for file in transaction_arrays(data_dir):
@@ -104,15 +111,17 @@ def test_count_report(spark, data_dir, tmp_path):
         if all(isinstance(account_id, str | None) for account_id in ids):
             counts = {"Number of Transactions": len(ids), "Number of Accounts": len(set(ids))}
             expected += [{"file_path": file["file_path"], "metric": name, "count": n} for name, n in counts.items()]
-    assert_same_rows(files.file_count_report(spark, data_dir, output=str(tmp_path)), expected)
+    output = tmp_path / Path(data_dir).name
+    assert_same_rows(files.file_count_report(spark, data_dir, output=str(output)), expected)
 
-    (report,) = (tmp_path / "reports").iterdir()
+    (report,) = (output / "reports").iterdir()
     as_text = [{"File": row["file_path"], "Metric": row["metric"], "Count": str(row["count"])} for row in expected]
     assert_same_rows(read_csv_folder(report / "counts"), as_text)
     all_paths = {file["file_path"] for file in landed_files(data_dir, "transactions")}
     assert {row["File"] for row in read_csv_folder(report / "uncounted")} == all_paths - {row["File"] for row in as_text}
 
 
+@on_every_data_set
 def test_investment_holdings(spark, data_dir):
     last_positions = {}
     for file in landed_files(data_dir, "investments_holdings"):
@@ -135,6 +144,7 @@ def test_investment_holdings(spark, data_dir):
     assert_same_rows(files.investment_holdings(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_investment_activity(spark, data_dir):
     trades = {
         text_at(trade, "investment_transaction_id"): trade
@@ -172,6 +182,7 @@ def statement_requests(file):
             yield {"file_path": file["file_path"], **row}
 
 
+@on_every_data_set
 def test_statement_files(spark, data_dir):
     rules = sorted(
         (rule for rule in raw_rows(data_dir, "merchant_rules") if rule["pattern"]),

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from bankloom.jobs.imports import FILE_KINDS
 from bankloom.plans import importing, streams
+from tests.support.data_sets import on_every_data_set
 from tests.support.frames import assert_same_rows, dicts
 from tests.support.model import Database, by_arrival, landed_files
 
@@ -38,11 +39,13 @@ def transactions_of(database):
         }
 
 
+@on_every_data_set
 def test_transaction_files(spark, data_dir):
     database = Database(landed_files(data_dir, "transactions"))
     assert_matches(importing.import_transaction_files(spark, data_dir), transactions_of(database))
 
 
+@on_every_data_set
 def test_liability_files(spark, data_dir):
     database = Database(landed_files(data_dir, "liabilities"))
     expected = []
@@ -53,6 +56,7 @@ def test_liability_files(spark, data_dir):
     assert_matches(importing.import_liability_files(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_recurring_files(spark, data_dir):
     database = Database(landed_files(data_dir, "recurring_transactions"))
     n_members = Counter(database.members.values())
@@ -72,6 +76,7 @@ def test_recurring_files(spark, data_dir):
     assert_matches(importing.import_recurring_files(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_asset_report_files(spark, data_dir):
     database = Database(landed_files(data_dir, "asset_report"))
     n_transactions = Counter(record["account_id"] for record in database.asset_transactions.values())
@@ -88,6 +93,7 @@ def test_asset_report_files(spark, data_dir):
     assert_matches(importing.import_asset_report_files(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_account_files(spark, data_dir):
     database = Database(landed_files(data_dir, "accounts"))
     expected = []
@@ -106,6 +112,7 @@ def test_account_files(spark, data_dir):
     assert_matches(importing.import_account_files(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_category_files(spark, data_dir):
     expected = (
         {
@@ -118,6 +125,7 @@ def test_category_files(spark, data_dir):
     assert_matches(importing.import_category_files(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_second_run_loads_only_new_files(spark, data_dir):
     files = landed_files(data_dir, "transactions")
     database = Database({**file, "run_no": 1} for file in files if file["landed_at"] < datetime(2025, 6, 1))
@@ -125,6 +133,7 @@ def test_second_run_loads_only_new_files(spark, data_dir):
     assert_matches(importing.import_new_files_only(spark, data_dir), transactions_of(database))
 
 
+@on_every_data_set
 def test_restart_equals_an_uninterrupted_run(spark, data_dir):
     database = Database(landed_files(data_dir, "transactions", "liabilities"))
     n_current = per_file(*(records.values() for records in database.current.values()))
@@ -136,6 +145,7 @@ def test_restart_equals_an_uninterrupted_run(spark, data_dir):
     assert_matches(importing.resume_stopped_import(spark, data_dir), expected)
 
 
+@on_every_data_set
 def test_rebuilt_table_sizes(spark, data_dir):
     database = Database(landed_files(data_dir, *FILE_KINDS))
     sizes = {
@@ -156,6 +166,7 @@ def test_rebuilt_table_sizes(spark, data_dir):
     assert dict(importing.rebuild_all_tables(spark, data_dir).collect()) == sizes
 
 
+@on_every_data_set
 def test_ledger_statuses_ids_and_descriptions(spark, data_dir):
     files = landed_files(data_dir, "transactions", "liabilities", "recurring_transactions")
     statuses = Database(files).statuses
@@ -174,11 +185,13 @@ def test_ledger_statuses_ids_and_descriptions(spark, data_dir):
     assert not any(id_of.values())
 
 
+@on_every_data_set
 def test_streamed_transaction_files(spark, data_dir):
     database = Database(by_arrival(landed_files(data_dir, "transactions")))
     assert_matches(streams.stream_import_files(spark, data_dir), transactions_of(database))
 
 
+@on_every_data_set
 def test_streamed_files_of_other_kinds(spark, data_dir):
     database = Database(by_arrival(landed_files(data_dir, "liabilities", "recurring_transactions", "asset_report")))
     kept = (database.current["liabilities"], database.series, database.asset_transactions)

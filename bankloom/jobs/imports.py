@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bankloom.jobs.loaders import LOADERS, ledger_rows
 from bankloom.operators.documents import corruption, document_fault, with_document
-from bankloom.operators.input_size import spread
+from bankloom.operators.input_size import is_small, spread
 from bankloom.operators.merge import unseen
 from bankloom.operators.sequences import with_increasing_ids
 from bankloom.operators.validation import typed_document
@@ -80,26 +80,34 @@ def admit_files(
     run: Run, files: DataFrame, kinds: Sequence[str], order: Sequence[str] = FILE_ORDER
 ) -> Admission:
     """``admit`` for landed files. Asset reports are known by path, all other kinds by name."""
-    snapshots = with_document(spread(files_of_kind(files, *kinds))).withColumns(
-        {
-            "import_key": F.expr("IF(kind = 'asset_report', file_path, file_name)"),
-            "first_pos": F.lit(0),
-            "problem": corruption(),
-        }
-    )
-    return admit(run, snapshots, kinds, order)
+    import_key = "IF(kind = 'asset_report', file_path, file_name)"
+    snapshots = spread(files_of_kind(files, *kinds)).selectExpr("*", f"{import_key} AS import_key", "0 AS first_pos")
+    documents = with_document(not_imported(run, snapshots)).withColumn("problem", corruption())
+    return admit(run, documents, kinds, order)
+
+
+def not_imported(run: Run, snapshots: DataFrame) -> DataFrame:
+    """The rows whose ``import_key`` is not in the ledger.
+
+    A large ledger is compared with the keys alone, so the bodies of known files are not shuffled.
+    """
+    ledger = read_ledger(run)
+    if is_small(ledger):
+        return snapshots.join(ledger, "import_key", "left_anti")
+    new_keys = unseen(snapshots.select("import_key").distinct(), ledger, ["import_key"])
+    return snapshots.join(materialize(new_keys), "import_key", "left_semi")
 
 
 def admit(run: Run, snapshots: DataFrame, kinds: Sequence[str], order: Sequence[str]) -> Admission:
-    """Enter the first valid snapshot of each new ``import_key`` in the ledger; quarantine bad ones.
+    """Enter the first valid snapshot of each ``import_key`` in the ledger, and quarantine bad ones.
 
-    A snapshot is all rows of one ``file_path``: a whole file, or the pages of a fetch. Each row has
-    the ledger's descriptive columns, its ``body`` and parsed ``document``, the position of its
-    first record (``first_pos``), and the ``problem`` that kept it from parsing, if any.
+    The keys must be ``not_imported``. A snapshot is all rows of one ``file_path``: a whole file, or
+    the pages of a fetch. Each row has the ledger's descriptive columns, its ``body`` and parsed
+    ``document``, the position of its first record (``first_pos``), and the ``problem`` that kept it
+    from parsing, if any.
     """
     identity = list(dict.fromkeys([*_SNAPSHOT, *order]))
-    unknown = snapshots.join(read_ledger(run), "import_key", "left_anti")
-    checked = materialize(_one_row_per_record(_check(unknown, kinds), kinds, identity))
+    checked = materialize(_one_row_per_record(_check(snapshots, kinds), kinds, identity))
 
     verdicts = (
         checked.where("n_records IS NOT NULL OR problem IS NOT NULL")

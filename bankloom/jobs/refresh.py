@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.operators.logins import linked, without_token
 from bankloom.functions.file_names import snapshot_name
 from bankloom.functions.times import time_literal
-from bankloom.jobs.imports import admit, read_ledger
+from bankloom.jobs.imports import admit, not_imported
 from bankloom.jobs.loaders import LOADERS
 from bankloom.operators.documents import with_document
 from bankloom.operators.merge import unseen
@@ -24,9 +24,6 @@ from bankloom.sources.warehouse import Run, Warehouse
 
 REFRESHED_KINDS = ("accounts", "transactions", "liabilities")
 
-# Two logins at one bank can be fetched in the same second, so a name would not tell them apart.
-_FETCH_PATH = "concat_ws('/', 'provider', token_id, kind, run_at)"
-
 
 class Fetched(NamedTuple):
     """Every call that was made, and the successful ones as read back from the landing area."""
@@ -78,31 +75,34 @@ def refresh_banks(
     """
     later_kinds = [kind for kind in kinds if kind in LOADERS and kind != "accounts"]
     with warehouse.run(clock) as run:
-        due = schedule.where(F.col("kind").isin(*kinds)).selectExpr("*", f"{_FETCH_PATH} AS file_path")
-        for done in (read_ledger(run), run.read(tables.REJECTED_FILES)):
-            due = due.join(done, "file_path", "left_anti")
-        snapshots = as_snapshots(fetch_and_land(run, provider, logins, due, landing).landed)
+        wanted = schedule.where(F.col("kind").isin(*kinds)).withColumns(_identity())
+        due = not_imported(run, wanted).join(run.read(tables.REJECTED_FILES), "file_path", "left_anti")
+        snapshots = _as_snapshots(fetch_and_land(run, provider, logins, due, landing).landed)
         if "accounts" in kinds:
-            load_snapshots(run, snapshots, ["accounts"])
+            _load_snapshots(run, snapshots, ["accounts"])
     if later_kinds:
         with warehouse.run(clock) as run:
-            load_snapshots(run, snapshots, later_kinds)
+            _load_snapshots(run, snapshots, later_kinds)
+
+
+def _identity() -> dict[str, Column]:
+    """Two logins at one bank can be fetched in the same second, so a file name would not tell them apart."""
+    return dict.fromkeys(("import_key", "file_path"), F.expr("concat_ws('/', 'provider', token_id, kind, run_at)"))
 
 
-def load_snapshots(run: Run, snapshots: DataFrame, kinds: Sequence[str]) -> None:
+def _load_snapshots(run: Run, snapshots: DataFrame, kinds: Sequence[str]) -> None:
     """Validate and load fetched snapshots of those kinds, by fetch time and then by login."""
     chosen = snapshots.where(F.col("kind").isin(*kinds))
     admit(run, chosen, kinds, ["fetched_at", "token_id", "kind"]).load(run)
 
 
-def as_snapshots(landed: DataFrame) -> DataFrame:
+def _as_snapshots(landed: DataFrame) -> DataFrame:
     """Landed replies in the form that imports take. The pages of a fetch stay separate rows."""
     records = f"IF(kind = '{PAGED_KIND}', variant_get(document, '$.transactions'), document)"
     return with_document(landed.selectExpr("*", "fetched_at AS run_at")).withColumns(
         {
             "document": F.expr(records),
-            "import_key": F.expr(_FETCH_PATH),
-            "file_path": F.expr(_FETCH_PATH),
+            **_identity(),
             "file_name": snapshot_name(F.col("kind"), F.col("bank"), F.col("fetched_at")),
             "landed_at": F.col("fetched_at"),
             "first_pos": F.col("page_offset"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 # About this much compressed JSON keeps a core busy for long enough to be worth a task.
 BYTES_WORTH_A_TASK = 384 * 1024
+# Below this size, looking for hot keys or avoiding a shuffle costs more than it can save.
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 
 def input_files(rows: DataFrame) -> int:
@@ -19,6 +21,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(index).computeStats().sizeInBytes())) for index in range(inputs.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    return input_bytes(rows) < SMALL_INPUT_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share rows among the cores ahead of costly per-row work, if they come from too few files.
 

@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.operators.input_size import is_small
 from bankloom.operators.normalize import unnest
 from bankloom.operators.versions import displaced, earliest, latest
+from bankloom.scratch import materialize
 
 
 class Replacement(NamedTuple):
@@ -25,9 +27,17 @@ class Replacement(NamedTuple):
     children_history: DataFrame
 
 
+def sized_against(keys: DataFrame, table: DataFrame) -> DataFrame:
+    """Write down keys that are about to meet a large table.
+
+    Spark then knows their size before it starts, and broadcasts few keys instead of shuffling the table.
+    """
+    return keys if is_small(table) else materialize(keys)
+
+
 def stored_for(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in ``rows``."""
-    return stored.join(rows.select(*key).distinct(), list(key), "left_semi")
+    return stored.join(sized_against(rows.select(*key).distinct(), stored), list(key), "left_semi")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -78,7 +88,7 @@ def replace_with_history(
     records = records.selectExpr("*", "fetch_id AS source_fetch_id")
     current = latest(records, key, order).selectExpr("*", "fetch_id AS file_import_id")
     history = displaced(records, key, order)
-    displacing = earliest(records, key, order).selectExpr(*key, "fetch_id AS file_import_id")
+    displacing = sized_against(earliest(records, key, order).selectExpr(*key, "fetch_id AS file_import_id"), stored)
 
     def children_of(parents: DataFrame) -> DataFrame:
         return unnest(parents, child_list, "child_pos", *key, "source_fetch_id", "row_pos", "file_import_id")

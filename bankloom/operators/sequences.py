@@ -9,15 +9,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bankloom.operators.input_size import input_bytes
+from bankloom.operators.input_size import is_small
 from bankloom.scratch import materialize
 
 # A key with about this many rows or more is cut into slices.
 HOT_KEY_ROWS = 250_000
 # Only the largest keys are sliced. Any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-# An input smaller than this cannot overload a task, whatever its keys.
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
 _SAMPLE_HITS = 50
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
@@ -125,7 +123,7 @@ class Sequences:
 
 def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of the keys that look hot in a sample. They choose the route, never the result."""
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
+    if is_small(rows):
         return []
     fraction = min(1.0, _SAMPLE_HITS / HOT_KEY_ROWS)
     hits = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()

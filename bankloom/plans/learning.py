@@ -29,7 +29,7 @@ def learn_categories(
 
     model = VotingModel.load(spark, model_folder)
     predictions = materialize(labels.predict_categories(model, transactions.where(f"date >= DATE '{cutoff}'")))
-    target.publish("category_accuracy", labels.category_accuracy(predictions))
+    target.report("category_accuracy", labels.category_accuracy(predictions))
     return predictions
 
 
@@ -44,7 +44,7 @@ def overdue_risk(
 ) -> DataFrame:
     """The probability that each recent statement is followed by an overdue one."""
     predictions = overdue.predict_overdue(read_raw(spark, data_dir, "fetched_credit"), cutoff)
-    Output(spark, output).publish("overdue_risk_quality", overdue.risk_quality(predictions))
+    Output(spark, output).report("overdue_risk_quality", overdue.risk_quality(predictions))
     return predictions
 
 
@@ -62,7 +62,7 @@ def forecast_outflow(
 ) -> DataFrame:
     """Forecast each account's spending in a month, and store the error beside two naive forecasts'."""
     forecasts = forecast.forecast_month(read_current(spark, data_dir), month)
-    Output(spark, output).publish("forecast_errors", forecast.forecast_errors(forecasts))
+    Output(spark, output).report("forecast_errors", forecast.forecast_errors(forecasts))
     return forecasts
 
 

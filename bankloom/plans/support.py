@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import date
 from importlib import resources
@@ -15,6 +16,8 @@ from bankloom.scratch import scratch_folder
 from bankloom.sources.raw_tables import read_raw
 from bankloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The reporting period that plans use unless they are given another.
 PERIOD_START = date(2025, 1, 1)
 PERIOD_END = date(2025, 6, 30)
@@ -40,6 +43,12 @@ class Output:
             run.overwrite(table, rows)
         return self.warehouse.read(table)
 
+    def report(self, name: str, figures: DataFrame) -> None:
+        """Store one row of figures as a table, and log it."""
+        stored = self.publish(name, figures)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s: %s", name, stored.first().asDict())
+
 
 def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last version of every fetched transaction."""

@@ -8,6 +8,7 @@ manifest and never see a run that stopped before publishing. There is one writer
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from bankloom.scratch import temporary_scratch
 from bankloom.session import run_concurrently
 from bankloom.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 # A table is rewritten as one part once it has collected this many upserts.
 MAX_UPSERTS = 8
 
@@ -211,6 +214,7 @@ class Run:
         self.write()
         self._next.version += 1
         self.warehouse.publish(self._next)
+        logger.info("Committed version %d of %s: %s", self._next.version, self.warehouse.root, list(self._touched))
 
     def _parts(self, table: Table) -> list[Part]:
         return self._next.tables.get(table.name, [])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankloom.functions.money import TOTAL
 from bankloom.operators.lookup import lookup
-from bankloom.operators.merge import stored_for, unseen
+from bankloom.operators.merge import sized_against, stored_for, unseen
 from bankloom.operators.versions import latest
 from bankloom.schema.raw import FETCH_ORDER
 from bankloom.schema.shapes import struct_of
@@ -90,7 +90,8 @@ def _pair_sides(run: Run, batch: DataFrame) -> None:
     holds = unseen(sides.where("posted_id IS NULL").select(*_HOLD), old_holds, SEEN_HOLDS.key)
     postings = unseen(sides.where("posted_id IS NOT NULL"), old_postings, SEEN_POSTINGS.key)
     known_holds = stored_for(old_holds, sides, SEEN_HOLDS.key).unionByName(holds)
-    pairs = lookup(postings, known_holds, SEEN_HOLDS.key).unionByName(lookup(old_postings, holds, SEEN_HOLDS.key))
+    newly_posted = lookup(postings, known_holds, SEEN_HOLDS.key)
+    newly_held = lookup(old_postings, sized_against(holds, old_postings), SEEN_HOLDS.key)
     run.append(SEEN_HOLDS, holds)
     run.append(SEEN_POSTINGS, postings)
-    run.append(SETTLEMENTS, pairs)
+    run.append(SETTLEMENTS, newly_posted.unionByName(newly_held))

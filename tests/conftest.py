@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from bankloom.operators import input_size
 from bankloom.session import build_session
 from bankloom.sources.warehouse import Warehouse
 from tests.support.awkward_tables import write_awkward_tables, write_empty_tables
@@ -37,6 +38,12 @@ def data_dirs(spark, tmp_path_factory):
     }
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Take the routes meant for large inputs, however little data a table holds."""
+    monkeypatch.setattr(input_size, "SMALL_INPUT_BYTES", 100)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

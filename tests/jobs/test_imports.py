@@ -21,6 +21,8 @@ def violations(warehouse):
 @pytest.fixture(params=["together", "one by one"])
 def load(request, spark, warehouse):
     """Imports files in one run, or in a run each. The tables must come out the same."""
+    if request.param == "one by one":
+        request.getfixturevalue("as_if_large")
 
     def load_files(*rows):
         kinds = [kind for kind in FILE_KINDS if rows[0]["file_name"].startswith(kind)]

@@ -11,13 +11,8 @@ from bankloom.plans.support import sql_specifications
 from tests.support.frames import assert_same_rows, run_sql, tuples
 
 
-def treat_as_hot(monkeypatch, n_rows):
-    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", n_rows)
-    monkeypatch.setattr(sequences, "SMALL_INPUT_BYTES", 0)
-
-
-def test_sliced_keys_get_the_values_of_a_plain_window(spark, monkeypatch):
-    treat_as_hot(monkeypatch, n_rows=40)
+def test_sliced_keys_get_the_values_of_a_plain_window(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 40)
     pick = random.Random(0).choice
     rows = [(pick(["hot", "hot", None, f"k{place % 20}"]), place, pick([1, 2, None])) for place in range(400)]
     copies = [rows[7]] * 300 + rows[:50]
@@ -53,8 +48,8 @@ def test_sliced_keys_get_the_values_of_a_plain_window(spark, monkeypatch):
         "transaction_history",
     ],
 )
-def test_plans_are_unchanged_when_their_keys_are_sliced(spark, data_dirs, monkeypatch, name):
-    treat_as_hot(monkeypatch, n_rows=3)
+def test_plans_are_unchanged_when_their_keys_are_sliced(spark, data_dirs, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(sequences, "HOT_KEY_ROWS", 3)
     data_dir = data_dirs["awkward"]
     assert_same_rows(all_plans()[name](spark, data_dir), run_sql(data_dir, sql_specifications()[name]))
 

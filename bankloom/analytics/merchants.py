@@ -17,7 +17,8 @@ from bankloom.scratch import materialize
 def renamed_merchants(fetched: DataFrame) -> DataFrame:
     """Cluster merchant names that are connected through the entity ids they were fetched with."""
     names = materialize(
-        fetched.select(folded("merchant_name").alias("merchant_key"), F.expr("nullif(merchant_entity_id, '') AS entity"))
+        fetched.withColumn("merchant_key", folded("merchant_name"))
+        .selectExpr("merchant_key", "nullif(merchant_entity_id, '') AS entity")
         .where("merchant_key != ''")
         .distinct()
     )

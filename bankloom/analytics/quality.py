@@ -34,9 +34,9 @@ def _tally(uses: Iterable[tuple[DataFrame, Sequence[KeyUse]]]) -> DataFrame:
         return f"struct('{use.domain}' AS domain, CAST({use.value} AS STRING) AS key, {relation} AS relation)"
 
     entries = (rows.selectExpr(f"inline(array({', '.join(map(entry, own))}))") for rows, own in uses if own)
-    counts = _stacked(entries).where("key IS NOT NULL").groupBy("domain", "key", "relation").agg(F.expr("count(*) AS n"))
+    counts = _stacked(entries).where("key IS NOT NULL").groupBy("domain", "key", "relation").count()
     owners = F.sum(F.expr("IF(relation IS NULL, n, 0)")).over(Window.partitionBy("domain", "key"))
-    return counts.withColumn("n_owners", owners)
+    return counts.withColumnRenamed("count", "n").withColumn("n_owners", owners)
 
 
 def dangling_references(uses: Iterable[tuple[DataFrame, Sequence[KeyUse]]]) -> DataFrame:

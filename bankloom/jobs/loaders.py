@@ -26,17 +26,22 @@ def stamped(run: Run, rows: DataFrame) -> DataFrame:
 
 
 def _replace(run: Run, target: VersionedTables, records: DataFrame, order: Sequence[str]) -> None:
-    change = merge.replace_with_history(
-        records,
-        run.read(target.current),
-        run.read(target.children),
-        target.current.key,
-        [*order, "row_pos"],
-        target.child_list,
-    )
-    run.upsert(target.current, stamped(run, change.current), {target.children: change.children})
-    run.append(target.history, stamped(run, change.history))
-    run.append(target.children_history, change.children_history)
+    """One shuffle and one write give current rows and history; their children are read off those files.
+
+    Whatever is incoming replaces what is stored, even if it was fetched earlier.
+    """
+    key, order = target.current.key, [*order, "row_pos"]
+    versions = stamped(run, merge.tagged_versions(records, key, order))
+    current, history = run.write_split(target.current, versions, "is_current", target.child_list)
+    run.upsert(target.current, current, {target.children: merge.children_of(current.rows, key, target.child_list)})
+    run.append(target.history, history)
+    run.append(target.children_history, merge.children_of(history.rows, key, target.child_list))
+
+    if run.has_data(target.current):
+        stored = {target.history: run.read(target.current), target.children_history: run.read(target.children)}
+        displacing = merge.sized_against(merge.displacing_imports(records, key, order), stored[target.history])
+        for archive, rows in stored.items():
+            run.append(archive, stamped(run, rows.drop("file_import_id").join(displacing, list(key))))
 
 
 def _keep_first(run: Run, table: Table, records: DataFrame, order: Sequence[str]) -> DataFrame:

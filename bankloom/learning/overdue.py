@@ -64,7 +64,8 @@ def predict_overdue(credit: DataFrame, cutoff: date) -> DataFrame:
     risk = F.lit((n_overdue + 1) / (n_rows + 2))
     if 0 < n_overdue < n_rows:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-        terms = (f"{weight!r}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist()))
+        weights = model.coefficients.toArray().tolist()
+        terms = (f"{weight!r}D * features[{index}]" for index, weight in enumerate(weights))
         risk = F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
     scored = statements.where(F.col("statement_date") >= cutoff)
     return scored.select("account_id", "statement_date", "next_overdue", risk.alias("risk"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.analytics.transactions import PRIMARY_CATEGORY, purchases
@@ -40,6 +40,23 @@ class _Grouping(NamedTuple):
 
 def segment_accounts(transactions: DataFrame, n_segments: int = 6) -> Segmentation:
     """The result is never worse than grouping accounts by their most frequent category."""
+    profiles, categories = _profiles(transactions)
+    best = _fit(profiles, len(categories), n_segments) if categories else _Grouping("0", {0: np.zeros(1)}, 0.0)
+    means = ", ".join(f"{segment}, {_vector(mean)}" for segment, mean in best.means.items())
+    assigned = (
+        profiles.selectExpr("*", f"{best.assignment} AS segment")
+        .selectExpr("*", f"map({means})[segment] AS mean")
+        .selectExpr("*", f"sqrt({_squared_distance('mean')}) AS distance")
+    )
+    mean_profile = F.map_from_arrays(_text_array(categories), F.first("mean")).alias("mean_profile")
+    return Segmentation(
+        assigned.select("account_id", "n_transactions", "segment", "distance"),
+        assigned.groupBy("segment").agg(F.expr("count(*) AS n_accounts"), mean_profile),
+    )
+
+
+def _profiles(transactions: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each account's share of purchases per category, and the categories in that order."""
     counts = materialize(
         purchases(transactions)
         .where(f"{PRIMARY_CATEGORY} IS NOT NULL")
@@ -49,23 +66,17 @@ def segment_accounts(transactions: DataFrame, n_segments: int = 6) -> Segmentati
     categories = sorted(row.category for row in counts.select("category").distinct().take(MAX_CATEGORIES + 1))
     if len(categories) > MAX_CATEGORIES:
         raise ValueError(f"Spending profiles take at most {MAX_CATEGORIES} primary categories.")
-    names = F.lit(categories).cast("ARRAY<STRING>")
-    profiles = materialize(
-        counts.groupBy("account_id")
-        .agg(F.expr("sum(count) AS n_transactions"), F.expr("map_from_entries(collect_list((category, count))) AS mix"))
-        .withColumn("names", names)
-        .selectExpr("account_id", "n_transactions", "transform(names, c -> coalesce(mix[c], 0) / n_transactions) AS profile")
+    mixes = counts.groupBy("account_id").agg(
+        F.expr("sum(count) AS n_transactions"), F.expr("map_from_entries(collect_list((category, count))) AS mix")
     )
-
-    best = _fit(profiles, len(categories), n_segments) if categories else _Grouping("0", {0: np.zeros(1)}, 0.0)
-    means = ", ".join(f"{segment}, {_vector(mean)}" for segment, mean in best.means.items())
-    assigned = profiles.selectExpr("*", f"{best.assignment} AS segment").selectExpr("*", f"map({means})[segment] AS mean")
-    return Segmentation(
-        assigned.selectExpr("account_id", "n_transactions", "segment", f"sqrt({_squared_distance('mean')}) AS distance"),
-        assigned.groupBy("segment").agg(
-            F.expr("count(*) AS n_accounts"), F.map_from_arrays(names, F.first("mean")).alias("mean_profile")
-        ),
+    profiles = mixes.withColumn("categories", _text_array(categories)).selectExpr(
+        "account_id", "n_transactions", "transform(categories, c -> coalesce(mix[c], 0) / n_transactions) AS profile"
     )
+    return materialize(profiles), categories
+
+
+def _text_array(texts: list[str]) -> Column:
+    return F.lit(texts).cast("ARRAY<STRING>")
 
 
 def _fit(profiles: DataFrame, n_categories: int, n_segments: int) -> _Grouping:

@@ -7,26 +7,18 @@ incoming keys, so a small batch scans a large table without shuffling it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.operators.input_size import is_small
 from bankloom.operators.normalize import unnest
-from bankloom.operators.versions import displaced, earliest, latest
+from bankloom.operators.sequences import Sequences
+from bankloom.operators.versions import earliest
+from bankloom.schema.raw import FETCH_ORDER
 from bankloom.scratch import materialize
 
 
-class Replacement(NamedTuple):
-    """New current rows and their children, and the rows and children to archive."""
-
-    current: DataFrame
-    children: DataFrame
-    history: DataFrame
-    children_history: DataFrame
-
-
 def sized_against(keys: DataFrame, table: DataFrame) -> DataFrame:
     """Write down keys that are about to meet a large table.
 
@@ -72,34 +64,29 @@ def overwrite(records: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     )
 
 
-def replace_with_history(
-    records: DataFrame,
-    stored: DataFrame,
-    stored_children: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    child_list: str,
-) -> Replacement:
-    """The last incoming version replaces the stored one, even if it is identical or older.
+def tagged_versions(records: DataFrame, key: Sequence[str], order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+    """Each version once, with ``is_current`` true on the last of its key, even if it is identical.
 
-    Every other version is archived under the import that displaced it. Children stay inside their
-    parent until the parent's fate is known, so an empty list correctly replaces a full one.
+    ``source_fetch_id`` is the version's own fetch. ``file_import_id`` is that too on the current
+    version, and on any other the fetch that displaced it.
     """
-    records = records.selectExpr("*", "fetch_id AS source_fetch_id")
-    current = latest(records, key, order).selectExpr("*", "fetch_id AS file_import_id")
-    history = displaced(records, key, order)
-    displacing = sized_against(earliest(records, key, order).selectExpr(*key, "fetch_id AS file_import_id"), stored)
-
-    def children_of(parents: DataFrame) -> DataFrame:
-        return unnest(parents, child_list, "child_pos", *key, "source_fetch_id", "row_pos", "file_import_id")
-
-    def archive(incoming: DataFrame, previous: DataFrame) -> DataFrame:
-        retagged = previous.drop("file_import_id").join(displacing, list(key))
-        return incoming.to(previous.schema).unionByName(retagged)
-
-    return Replacement(
-        current,
-        children_of(current),
-        archive(history, stored),
-        archive(children_of(history), stored_children),
+    versions = Sequences.of(records, key, order, drop_copies=True).with_next("_next", F.col("fetch_id"))
+    return versions.rows.selectExpr(
+        "* EXCEPT (_next)",
+        "_next IS NULL AS is_current",
+        "fetch_id AS source_fetch_id",
+        "coalesce(_next, fetch_id) AS file_import_id",
     )
+
+
+def children_of(versions: DataFrame, key: Sequence[str], child_list: str, *kept: str) -> DataFrame:
+    """The children of tagged versions, sharing their tags.
+
+    Children stay inside their parent until its fate is known, so an empty list replaces a full one.
+    """
+    return unnest(versions, child_list, "child_pos", *key, "source_fetch_id", "row_pos", "file_import_id", *kept)
+
+
+def displacing_imports(records: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each incoming key, the import that displaces the stored row: that of its first version."""
+    return earliest(records, key, order).selectExpr(*key, "fetch_id AS file_import_id")

@@ -1,4 +1,4 @@
-"""Choose among the versions of a key: the first, the last, the displaced, or the one at a date."""
+"""Choose among the versions of a key: the first, the last, the one at a date, or those that changed."""
 
 from __future__ import annotations
 
@@ -36,20 +36,6 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = FETCH_ORD
     return earliest(rows, key, [F.desc(column) for column in order])
 
 
-def with_displacing_fetch(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = FETCH_ORDER
-) -> DataFrame:
-    """Each version once, with ``displaced_by``: the next version's fetch, null on the current one."""
-    versions = Sequences.of(rows, key, order, drop_copies=True)
-    return versions.with_next("displaced_by", F.col("fetch_id")).rows
-
-
-def displaced(rows: DataFrame, key: Sequence[str], order: Sequence[str] = FETCH_ORDER) -> DataFrame:
-    """Every version but the last, with the fetch that displaced it as ``file_import_id``."""
-    versions = with_displacing_fetch(rows, key, order).where("displaced_by IS NOT NULL")
-    return versions.withColumnRenamed("displaced_by", "file_import_id")
-
-
 def latest_as_of(
     rows: DataFrame, key: Sequence[str], values: Sequence[str], known_at: str, days: Sequence[date]
 ) -> DataFrame:

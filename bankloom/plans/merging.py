@@ -11,13 +11,14 @@ from bankloom.analytics.history import TRACKED_FIELDS, merge_outcomes
 from bankloom.jobs import fetched
 from bankloom.operators import normalize
 from bankloom.operators.lookup import lookup
-from bankloom.operators.versions import displaced, earliest, latest, with_displacing_fetch
+from bankloom.operators.merge import children_of, tagged_versions
+from bankloom.operators.versions import earliest, latest
 from bankloom.plans.support import Output, read_current
 from bankloom.schema import documents, tables
 from bankloom.sources.raw_tables import read_raw
 
 _REPORT_ORDER = ("fetched_at", "fetch_id")
-_SOURCE = ("fetch_id AS source_fetch_id", "row_pos")
+_SOURCE = ("source_fetch_id", "row_pos")
 
 
 def _credit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +71,11 @@ def flatten_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Archive every displaced transaction version, flattened, under the fetch that displaced it."""
     versions = normalize.flatten_transactions(read_raw(spark, data_dir, "fetched_transactions"))
-    history = displaced(versions.drop("counterparties"), ["transaction_id"])
+    history = tagged_versions(versions.drop("counterparties"), ["transaction_id"]).where("NOT is_current")
     stored = Output(spark, output).publish(
-        "displaced_transactions", history.selectExpr(*_SOURCE, *tables.TRANSACTION_FIELDS, "file_import_id")
-    )
-    return stored.select(
-        "source_fetch_id", "row_pos", "transaction_id", *TRACKED_FIELDS, "location_city", "file_import_id"
+        "transaction_history", history.selectExpr(*_SOURCE, *tables.TRANSACTION_FIELDS, "file_import_id")
     )
+    return stored.select(*_SOURCE, "transaction_id", *TRACKED_FIELDS, "location_city", "file_import_id")
 
 
 def current_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +88,8 @@ def current_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counterparty_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counterparties of every displaced version, under the fetch that displaced it."""
-    history = displaced(read_raw(spark, data_dir, "fetched_transactions"), ["transaction_id"])
-    kept = ("fetch_id", "row_pos", "transaction_id", "file_import_id")
-    return normalize.unnest(history, "counterparties", "child_pos", *kept).selectExpr(
+    versions = tagged_versions(read_raw(spark, data_dir, "fetched_transactions"), ["transaction_id"])
+    return children_of(versions.where("NOT is_current"), ["transaction_id"], "counterparties").select(
         *_SOURCE, "child_pos", "transaction_id", *documents.COUNTERPARTY.fields, "file_import_id"
     )
 
@@ -104,21 +102,15 @@ def merge_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every displaced credit card record, under the fetch that displaced it."""
-    history = displaced(_credit(spark, data_dir), ["account_id"])
+    history = tagged_versions(_credit(spark, data_dir), ["account_id"]).where("NOT is_current")
     return history.selectExpr(*_SOURCE, *tables.CREDIT_FIELDS, "file_import_id")
 
 
 def apr_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interest rate ever fetched, marked as current or as archived by a later fetch."""
-    versions = with_displacing_fetch(_credit(spark, data_dir), ["account_id"])
-    kept = ("fetch_id", "row_pos", "account_id", "displaced_by")
-    return normalize.unnest(versions, "aprs", "child_pos", *kept).selectExpr(
-        *_SOURCE,
-        "child_pos",
-        "account_id",
-        *documents.APR.fields,
-        "displaced_by IS NULL AS is_current",
-        "coalesce(displaced_by, fetch_id) AS file_import_id",
+    versions = tagged_versions(_credit(spark, data_dir), ["account_id"])
+    return children_of(versions, ["account_id"], "aprs", "is_current").select(
+        *_SOURCE, "child_pos", "account_id", *documents.APR.fields, "is_current", "file_import_id"
     )
 
 

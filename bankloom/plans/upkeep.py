@@ -107,9 +107,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "fetched_series": "direction || ':' || stream_id",
     }
     # Within a fetch, rows differ exactly if their positions do.
-    scopes = {name: (read_raw(spark, data_dir, name), "fetch_id", key, "row_pos") for name, key in keys.items()}
-    scopes["card_statements"] = (read_raw(spark, data_dir, "card_statements"), "NULL", "transaction_id", "to_json(struct(*))")
-    return quality.repeated_keys({name: rows.selectExpr(*columns) for name, (rows, *columns) in scopes.items()})
+    keyed = {name: read_raw(spark, data_dir, name).selectExpr("fetch_id", key, "row_pos") for name, key in keys.items()}
+    statements = read_raw(spark, data_dir, "card_statements")
+    keyed["card_statements"] = statements.selectExpr("NULL", "transaction_id", "to_json(struct(*))")
+    return quality.repeated_keys(keyed)
 
 
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:

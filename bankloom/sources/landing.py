@@ -30,6 +30,11 @@ FILES_PER_BATCH = 100_000
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _PORTABLE_STEP = "[A-Za-z0-9][A-Za-z0-9 _.+%()-]{0,200}"
+_STORED_AS = rf"""IF(
+    file_path RLIKE r'^({_PORTABLE_STEP}/)+{_PORTABLE_STEP}\z' AND endswith(file_path, '/' || file_name),
+    file_path,
+    concat('renamed/', kind, '_', sha2(file_path, 256), '.', substring_index(file_name, '.', -1))
+)"""
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -89,11 +94,9 @@ def restore_landing_folder(archive: DataFrame, folder: str, kinds: Sequence[str]
     spark = archive.sparkSession
     target = Folder(spark, folder)
     target.create()
-    is_portable = rf"file_path RLIKE r'^({_PORTABLE_STEP}/)*{_PORTABLE_STEP}\z'"
-    hashed = "concat('renamed/', kind, '_', sha2(file_path, 256), '.', substring_index(file_name, '.', -1))"
+    columns = ("file_path", "file_name", "landed_at")
     files = files_of_kind(archive, *kinds).selectExpr(
-        "file_path", "file_name", "landed_at", "body", "body = '' AS is_empty",
-        f"IF({is_portable}, file_path, {hashed}) AS stored_as",
+        *columns, "body", "body = '' AS is_empty", f"{_STORED_AS} AS stored_as"
     )
     ship_library(spark)
     index = materialize(files.mapInArrow(partial(_write_files, target.uri), files.drop("body").schema))
@@ -101,7 +104,6 @@ def restore_landing_folder(archive: DataFrame, folder: str, kinds: Sequence[str]
     contents = read_landing_folder(spark, folder, kinds).selectExpr(
         f"substring(file_path, {len(target.qualified_path) + 2}) AS stored_as", "body"
     )
-    columns = ("file_path", "file_name", "landed_at")
     empty_files = index.where("is_empty").selectExpr(*columns, "'' AS body")
     return contents.join(index, "stored_as").select(*columns, "body").unionByName(empty_files)
 

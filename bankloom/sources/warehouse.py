@@ -45,6 +45,14 @@ class Part:
     key: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Written:
+    """Rows that a run has already written, and can add to a table without writing them again."""
+
+    folder: str
+    rows: DataFrame
+
+
 @dataclass
 class Manifest:
     version: int = 0
@@ -99,7 +107,8 @@ class Warehouse:
         while no run is writing.
         """
         parts = [part for parts in self.manifest().tables.values() for part in parts]
-        used = {part.folder for part in parts} | {part.replaces for part in parts}
+        paths = {part.folder for part in parts} | {part.replaces for part in parts if part.replaces}
+        used = {"/".join(path.split("/")[:2]) for path in paths}
         folders = (
             f"{table}/{name}"
             for table in Folder(self.spark, self.root).names()
@@ -170,14 +179,14 @@ class Run:
             registry.pop(table.name, None)
         self._changed = True
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame | Written) -> None:
         self._set_parts(table, [*self._parts(table), Part(self._plan_write(table, rows))])
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self._set_parts(table, [Part(self._plan_write(table, rows))])
 
     def upsert(
-        self, table: Table, rows: DataFrame, children: Mapping[Table, DataFrame] | None = None
+        self, table: Table, rows: DataFrame | Written, children: Mapping[Table, DataFrame] | None = None
     ) -> None:
         """Replace rows by key. In each child table, those keys' rows are replaced as a set."""
         folder = self._plan_write(table, rows)
@@ -188,6 +197,23 @@ class Run:
             parts = self._parts(target)
             self._set_parts(target, [*parts, Part(written, folder if parts else None, table.key)])
 
+    def write_split(self, table: Table, rows: DataFrame, flag: str, *extra: str) -> tuple[Written, Written]:
+        """Write rows in one pass as two folders: those whose ``flag`` is true, and the others.
+
+        They get the table's columns and the ``extra`` ones, which readers of a table never touch.
+        """
+        folder, root = self._new_folder(table), self.warehouse.root
+        typed = rows.selectExpr(*_declared(table), *extra, flag)
+        typed.write.partitionBy(flag).parquet(f"{root}/{folder}")
+        reader = self.warehouse.spark.read.schema(typed.drop(flag).schema)
+
+        def half(value: str) -> Written:
+            subfolder = f"{folder}/{flag}={value}"
+            Folder(self.warehouse.spark, f"{root}/{subfolder}").create()
+            return Written(subfolder, reader.parquet(f"{root}/{subfolder}"))
+
+        return half("true"), half("false")
+
     def counter(self, name: str, default: int) -> int:
         return self._next.counters.get(name, default)
 
@@ -225,8 +251,16 @@ class Run:
         self._touched[table.name] = table
         self._changed = True
 
-    def _plan_write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self._next.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        declared = (f"CAST(`{name}` AS {sql}) AS `{name}`" for name, sql in table.columns.items())
-        self._unwritten[folder] = rows.selectExpr(*declared)
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self._next.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _plan_write(self, table: Table, rows: DataFrame | Written) -> str:
+        if isinstance(rows, Written):
+            return rows.folder
+        folder = self._new_folder(table)
+        self._unwritten[folder] = rows.selectExpr(*_declared(table))
         return folder
+
+
+def _declared(table: Table) -> list[str]:
+    return [f"CAST(`{name}` AS {sql}) AS `{name}`" for name, sql in table.columns.items()]

@@ -24,13 +24,19 @@ def test_accounts_are_overwritten_by_newer_fetches_only(spark, warehouse, tmp_pa
 
     def sync(*rows):
         sync_accounts(warehouse, raw_frame(spark, "fetched_accounts", list(rows)), logins, str(tmp_path / "landing"))
-        return tuples(warehouse.read(tables.ACCOUNTS).selectExpr("current_balance", "day(created_at)", "day(updated_at)"))
+        return tuples(
+            warehouse.read(tables.ACCOUNTS).selectExpr("current_balance", "day(created_at)", "day(updated_at)")
+        )
 
     assert sync(account(1, day=5, current=10)) == [(10, 5, 5)]
     assert sync(account(2, day=9, current=None)) == [(None, 5, 9)]
     assert sync(account(3, day=7, current=30)) == [(None, 5, 9)]
-    assert sync(account(4, day=10, current=40), account(4, day=10, current=1, row_pos=1, mask="9" * 11)) == [(None, 5, 9)]
-    assert tuples(warehouse.read(tables.REJECTED_FETCHES), "fetch_id", "row_pos", "reason") == [(4, 1, "mask is too long")]
+    assert sync(
+        account(4, day=10, current=40), account(4, day=10, current=1, row_pos=1, mask="9" * 11)
+    ) == [(None, 5, 9)]
+    assert tuples(
+        warehouse.read(tables.REJECTED_FETCHES), "fetch_id", "row_pos", "reason"
+    ) == [(4, 1, "mask is too long")]
 
 
 @pytest.mark.parametrize(
@@ -51,7 +57,9 @@ def test_every_version_is_stored_once_however_often_it_is_offered(spark, data_di
         load_fetched(warehouse, "transactions", batch)
 
     def origins(*stored):
-        current, archived = (warehouse.read(table).selectExpr("source_fetch_id AS fetch_id", "row_pos") for table in stored)
+        current, archived = (
+            warehouse.read(table).selectExpr("source_fetch_id AS fetch_id", "row_pos") for table in stored
+        )
         return current.unionByName(archived)
 
     versions = records.distinct()

@@ -35,7 +35,9 @@ def load(request, spark, warehouse):
 def test_history_is_tagged_with_the_displacing_import(warehouse, load):
     parties = [{"name": "x"}, {"name": "y"}]
     load(
-        landed("transactions", 1, [transaction("t", counterparties=parties), transaction("stays", counterparties=[{}])]),
+        landed(
+            "transactions", 1, [transaction("t", counterparties=parties), transaction("stays", counterparties=[{}])]
+        ),
         landed("transactions", 2, []),
         landed("transactions", 3, [transaction("t", counterparties=parties[:1]), transaction("t", amount=None)]),
     )
@@ -47,7 +49,9 @@ def test_history_is_tagged_with_the_displacing_import(warehouse, load):
     ]
     assert tuples(warehouse.read(tables.TRANSACTIONS_HISTORY), *lineage) == [(1, 3), (3, 3)]
     assert tuples(warehouse.read(tables.COUNTERPARTIES), "transaction_id") == [("stays",)]
-    assert tuples(warehouse.read(tables.COUNTERPARTIES_HISTORY), "name", *lineage) == [("x", 1, 3), ("x", 3, 3), ("y", 1, 3)]
+    assert tuples(
+        warehouse.read(tables.COUNTERPARTIES_HISTORY), "name", *lineage
+    ) == [("x", 1, 3), ("x", 3, 3), ("y", 1, 3)]
 
 
 def test_rates_are_replaced_as_a_set(warehouse, load):
@@ -58,7 +62,9 @@ def test_rates_are_replaced_as_a_set(warehouse, load):
 
 def test_a_known_series_gains_no_members(warehouse, load):
     first = {"inflow_streams": [series("s", "t1")], "outflow_streams": []}
-    second = {"inflow_streams": [series("s", "t1", "t2"), series("new", "t1", "t3")], "outflow_streams": [series("s", "t1")]}
+    second = {
+        "inflow_streams": [series("s", "t1", "t2"), series("new", "t1", "t3")], "outflow_streams": [series("s", "t1")]
+    }
     load(landed("recurring_transactions", 1, first), landed("recurring_transactions", 2, second))
     assert tuples(warehouse.read(tables.STREAM_MEMBERS)) == [
         ("INFLOW", "t1", "s", 1),
@@ -70,7 +76,9 @@ def test_a_known_series_gains_no_members(warehouse, load):
 def test_accounts_keep_their_first_report_but_balances_add_up(warehouse, load):
     load(landed("asset_report", 1, asset_report("r1", "a", 10)), landed("asset_report", 2, asset_report("r2", "a", 20)))
     assert tuples(warehouse.read(tables.ASSET_ACCOUNT), "asset_report_id", "current_balance") == [("r1", 10)]
-    assert tuples(warehouse.read(tables.ASSET_HISTORICAL_BALANCE), "asset_report_id", "balance") == [("r1", 10), ("r2", 20)]
+    assert tuples(
+        warehouse.read(tables.ASSET_HISTORICAL_BALANCE), "asset_report_id", "balance"
+    ) == [("r1", 10), ("r2", 20)]
 
 
 def test_a_rejected_name_can_be_repaired_but_a_loaded_one_is_final(spark, warehouse):

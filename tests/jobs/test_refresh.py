@@ -52,7 +52,9 @@ def test_a_live_refresh_keeps_what_arrived_and_reports_the_rest(spark, warehouse
     assert stored.where("int(split(transaction_id, '-')[1]) != row_pos").isEmpty()
     assert tuples(warehouse.read(tables.ACCOUNTS), "bank_name", "created_at") == [("One Bank", RUN_AT)] * 3
     assert tuples(warehouse.read(tables.CREDIT), "account_id") == [("account 0",), ("account 1",)]
-    assert tuples(warehouse.read(tables.FAILED_FETCHES), "token_id", "kind", "page_offset") == [(1, "transactions", 500)]
+    assert tuples(
+        warehouse.read(tables.FAILED_FETCHES), "token_id", "kind", "page_offset"
+    ) == [(1, "transactions", 500)]
     assert tuples(warehouse.read(tables.REJECTED_FILES), "detail") == [("$.credit[].is_overdue is null",)]
     assert tuples(warehouse.read(tables.SKIPPED_LOGINS), "token_id") == [(3,)]
 

@@ -13,7 +13,9 @@ def test_long_chains_and_large_groups_take_few_passes(spark, monkeypatch):
     saved = []
     monkeypatch.setattr(graphs, "materialize", lambda rows: saved.append(rows) or materialize(rows))
 
-    components = connected_components(spark.createDataFrame(memberships, "member INT, shared STRING"), "member", "shared")
+    components = connected_components(
+        spark.createDataFrame(memberships, "member INT, shared STRING"), "member", "shared"
+    )
 
     expected = dict.fromkeys(chain, 0) | dict.fromkeys(range(1000, 1500), 1000) | {2000: 2000, 2001: 2001, 2002: 2002}
     assert tuples(components) == sorted(expected.items())

@@ -39,7 +39,9 @@ def test_similarity(spark, threshold):
 
 def dated_rows(seed, n, first, last):
     generator = random.Random(seed)
-    return sorted({(generator.choice("xyz"), date(1970, 1, 1) + timedelta(generator.randint(first, last))) for _ in range(n)})
+    return sorted(
+        {(generator.choice("xyz"), date(1970, 1, 1) + timedelta(generator.randint(first, last))) for _ in range(n)}
+    )
 
 
 def test_as_of(spark):

@@ -109,7 +109,9 @@ def test_merchants_of_unseen_descriptions(spark, data_dir, is_large):
     lines = Counter(row["payeee"] for row in raw_rows(data_dir, "card_statements") if row["payeee"] is not None)
     truth = defaultdict(set)
     for row in newer:
-        if row["name"] in lines and row["name"] not in names and (label := row["merchant_name"].lower().strip(" ")) in labels:
+        if row["name"] in lines and row["name"] not in names and (
+            label := row["merchant_name"].lower().strip(" ")
+        ) in labels:
             truth[row["name"]].add(label)
 
     predictions = dicts(learning.learn_statement_merchants(spark, data_dir))
@@ -134,7 +136,9 @@ def test_overdue_risk_ranks_outcomes(spark, data_dir, is_large, warehouse, tmp_p
     predictions = dicts(result)
     assert all(0 <= row["risk"] <= 1 for row in predictions)
     if is_large:
-        overdue, punctual = ([row["risk"] for row in predictions if row["next_overdue"] is flag] for flag in (True, False))
+        overdue, punctual = (
+            [row["risk"] for row in predictions if row["next_overdue"] is flag] for flag in (True, False)
+        )
         area = (np.sign(np.subtract.outer(overdue, punctual)).mean() + 1) / 2
         assert area >= 0.78
         assert stored(warehouse, "overdue_risk_quality")[0]["area_under_roc"] == pytest.approx(area, abs=0.001)
@@ -152,7 +156,9 @@ def distances_to_group_means(profiles, group_of):
     for account_id, profile in profiles.items():
         members[group_of[account_id]].append(profile)
     means = {group: np.mean(group_profiles, axis=0) for group, group_profiles in members.items()}
-    return {account_id: np.linalg.norm(profile - means[group_of[account_id]]) for account_id, profile in profiles.items()}
+    return {
+        account_id: np.linalg.norm(profile - means[group_of[account_id]]) for account_id, profile in profiles.items()
+    }
 
 
 def test_segments_beat_grouping_by_main_category(spark, data_dir, warehouse, tmp_path):
@@ -165,15 +171,23 @@ def test_segments_beat_grouping_by_main_category(spark, data_dir, warehouse, tmp
     main = {account_id: most_frequent(mix) for account_id, mix in mixes.items()}
     sizes = Counter(main.values())
     largest = sorted(sizes, key=lambda category: (-sizes[category], category))[:5]
-    baseline = distances_to_group_means(profiles, {key: value if value in largest else None for key, value in main.items()})
+    baseline = distances_to_group_means(
+        profiles, {key: value if value in largest else None for key, value in main.items()}
+    )
 
     result = dicts(learning.spending_segments(spark, data_dir, output=str(tmp_path)))
     segment_of = {row["account_id"]: row["segment"] for row in result}
     assert set(segment_of.values()) <= set(range(6))
-    assert {row["account_id"]: row["n_transactions"] for row in result} == {key: mix.total() for key, mix in mixes.items()}
-    assert {row["account_id"]: row["distance"] for row in result} == pytest.approx(distances_to_group_means(profiles, segment_of))
+    assert {
+        row["account_id"]: row["n_transactions"] for row in result
+    } == {key: mix.total() for key, mix in mixes.items()}
+    assert {
+        row["account_id"]: row["distance"] for row in result
+    } == pytest.approx(distances_to_group_means(profiles, segment_of))
     assert sum(row["distance"] ** 2 for row in result) <= sum(distance**2 for distance in baseline.values()) + 1e-9
-    assert {row["segment"]: row["n_accounts"] for row in stored(warehouse, "spending_segments")} == Counter(segment_of.values())
+    assert {
+        row["segment"]: row["n_accounts"] for row in stored(warehouse, "spending_segments")
+    } == Counter(segment_of.values())
     assert_same_rows(segment_accounts(read_current(spark, data_dir).repartition(5)).accounts, result)
 
 
@@ -210,7 +224,8 @@ def test_every_transaction_is_scored_and_few_are_unusual(spark, data_dir, is_lar
 
 def test_departures_from_an_accounts_own_habits_stand_out(spark):
     def purchase(transaction_id, account_id, amount, name="Grocer", city="Home"):
-        return {"transaction_id": transaction_id, "account_id": account_id, "amount": amount, "name": name, "location": {"city": city}}
+        ids = {"transaction_id": transaction_id, "account_id": account_id}
+        return {**ids, "amount": amount, "name": name, "location": {"city": city}}
 
     rows = [purchase(f"small {n}", "modest", 20 + n % 9, name=f"Grocer #{n}") for n in range(60)]
     rows += [purchase(f"large {n}", "wealthy", 5000 + n, "Jeweller", "Abroad") for n in range(60)]

@@ -7,8 +7,13 @@ from tests.support.model import Database, replayed_fetches, text_at
 
 
 def linked_fetches(data_dir):
-    banks = {login["token_id"]: login["bank_name"] for login in raw_rows(data_dir, "bank_logins") if login["access_token"]}
-    return [{**fetch, "bank": banks[fetch["token_id"]]} for fetch in replayed_fetches(data_dir) if fetch["token_id"] in banks]
+    banks = {
+        login["token_id"]: login["bank_name"] for login in raw_rows(data_dir, "bank_logins") if login["access_token"]
+    }
+    return [
+        {**fetch, "bank": banks[fetch["token_id"]]}
+        for fetch in replayed_fetches(data_dir) if fetch["token_id"] in banks
+    ]
 
 
 def pick(fetch, *names):

@@ -118,7 +118,9 @@ def test_count_report(spark, data_dir, tmp_path):
     as_text = [{"File": row["file_path"], "Metric": row["metric"], "Count": str(row["count"])} for row in expected]
     assert_same_rows(read_csv_folder(report / "counts"), as_text)
     all_paths = {file["file_path"] for file in landed_files(data_dir, "transactions")}
-    assert {row["File"] for row in read_csv_folder(report / "uncounted")} == all_paths - {row["File"] for row in as_text}
+    assert {
+        row["File"] for row in read_csv_folder(report / "uncounted")
+    } == all_paths - {row["File"] for row in as_text}
 
 
 @on_every_data_set
@@ -136,7 +138,9 @@ def test_investment_holdings(spark, data_dir):
     expected = []
     for account_id, (file, held) in last_positions.items():
         for security_id, lots in held.items():
-            security = next((s for s in objects_at(file, "securities") if text_at(s, "security_id") == security_id), None)
+            security = next(
+                (s for s in objects_at(file, "securities") if text_at(s, "security_id") == security_id), None
+            )
             row = {"account_id": account_id, "security_id": security_id, "file_path": file["file_path"]}
             for column, key in sums.items():
                 row[column] = sum_or_none(float(lot[key]) for lot in lots if is_number(lot.get(key)))

@@ -28,7 +28,9 @@ def transactions_of(database):
     n_history = Counter(record["transaction_id"] for record in database.history["transactions"])
     for record in database.current["transactions"].values():
         finance = record["personal_finance_category"] or dict.fromkeys(("primary", "detailed", "confidence_level"))
-        nested = {"location": record["location"], "payment_meta": record["payment_meta"], "personal_finance_category": finance}
+        nested = {
+            "location": record["location"], "payment_meta": record["payment_meta"], "personal_finance_category": finance
+        }
         yield {
             **record["file"],
             **record,
@@ -158,7 +160,10 @@ def test_rebuilt_table_sizes(spark, data_dir):
         "asset_transaction": len(database.asset_transactions),
         "asset_historical_balance": len(database.balances),
     }
-    families = [("transactions", "transactions", "counterparties", "counterparties"), ("liabilities", "credit", "credit_aprs", "aprs")]
+    families = [
+        ("transactions", "transactions", "counterparties", "counterparties"),
+        ("liabilities", "credit", "credit_aprs", "aprs"),
+    ]
     for kind, table, child_table, child_list in families:
         for suffix, records in (("", database.current[kind].values()), ("_history", database.history[kind])):
             sizes[table + suffix] = len(records)

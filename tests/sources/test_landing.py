@@ -41,7 +41,9 @@ def test_landed_records_come_back_whole_and_in_order(spark, data_dirs, tmp_path)
     for part in tmp_path.rglob("part-*.json"):
         lines = [json.loads(line) for line in part.read_bytes().splitlines()]
         assert all(list(line["record"]) == list(TRANSACTION.fields) for line in lines)
-        places = [(line["bank"], line["fetched_at"], line["token_id"], line["fetch_id"], line["row_pos"]) for line in lines]
+        places = [
+            (line["bank"], line["fetched_at"], line["token_id"], line["fetch_id"], line["row_pos"]) for line in lines
+        ]
         assert places == sorted(places)
 
 

@@ -49,7 +49,9 @@ def test_upserts_replace_rows_and_sets_of_children(spark, warehouse, monkeypatch
     parents, children = {}, {}
     for version, (first, last) in enumerate([(1, 6), (3, 8), (2, 4), (4, 5), (8, 9)]):
         with warehouse.run() as run:
-            run.upsert(PARENTS, versions(spark, first, last, version), {CHILDREN: versions(spark, first + 1, last, version)})
+            run.upsert(
+                PARENTS, versions(spark, first, last, version), {CHILDREN: versions(spark, first + 1, last, version)}
+            )
         parents |= dict.fromkeys(range(first, last + 1), version)
         children |= dict.fromkeys(range(first, last + 1), version)
         del children[first]

@@ -34,7 +34,9 @@ TIMES = [
     datetime(2025, 7, 1),
 ]
 DAYS = [date(2025, 5, 1) + timedelta(days=gap) for gap in (-14, -7, -3, -1, 0, 0, 1, 2, 4, 7, 14)]
-RARE_DAYS = [date(2020, 6, 30), date(2020, 7, 1), date(2024, 2, 29), date(2024, 8, 31), date(2025, 3, 1), date(2025, 7, 1)]
+RARE_DAYS = [
+    date(2020, 6, 30), date(2020, 7, 1), date(2024, 2, 29), date(2024, 8, 31), date(2025, 3, 1), date(2025, 7, 1)
+]
 BANKS = ["Crédit Nord", "CRÉDIT", " nord ", "My_100% Bank+", "Nord", "", "a:b*[c]"]
 DESCRIPTIONS = [
     "Corner Café", " corner café ", "CORNER CAFE #12  TOWN", "Corner Cafe", "100% Fuel_*", 'Say "hi", ok',
@@ -123,10 +125,30 @@ class Generator:
                 rows.append(self.row(schema, (*header, *never_null), null_share, **fixed))
         return self.with_copies(rows)
 
+    def habitual_transactions(self):
+        """Payments at gaps around every frequency's bounds, and a busy fortnight of equal amounts."""
+        payments = []
+        for number, gap in enumerate([5, 6, 7, 8, 11, 12, 16, 26, 27, 33, 349, 380] * 2):
+            day, sign = date(2025, 6, 30) - timedelta(days=self.choice([0, 2 * gap, 2 * gap + 1])), self.choice([1, -1])
+            for _ in range(self.random.randint(2, 6)):
+                amount = sign * abs(Decimal(self.choice(AMOUNTS)))
+                payments.append({"merchant_name": f"Biller {number}", "date": day, "amount": amount})
+                day -= timedelta(days=self.choice([0, gap, gap, gap, gap + 1, gap + 1]))
+        for _ in range(120):
+            payments.append({"account_id": self.choice(POOLS["account_id"]), "name": self.choice(DESCRIPTIONS[:3])})
+        schema, times = arrow_schema("fetched_transactions"), ("fetched_at", "received_at")
+        usual = {"fetch_id": 99, "token_id": 1, "account_id": "a1", "pending": False}
+        return [
+            self.row(schema, times, **usual | payment, row_pos=row_pos, transaction_id=f"h{row_pos}")
+            for row_pos, payment in enumerate(payments)
+        ]
+
     def document(self, shape, name=""):
         match shape:
             case Record():
-                present = {key: field for key, field in shape.fields.items() if not (field.may_be_missing and self.chance(0.3))}
+                present = {
+                    key: field for key, field in shape.fields.items() if not (field.may_be_missing and self.chance(0.3))
+                }
                 return {
                     key: None if field.may_be_null and self.chance(0.2) else self.document(field.shape, key)
                     for key, field in present.items()
@@ -134,7 +156,9 @@ class Generator:
             case ListOf(element=element):
                 return [self.document(element, name) for _ in range(self.random.randint(0, 3))]
             case Text(max_length=limit):
-                pool = TRANSACTION_IDS[:12] if name == "transaction_id" else POOLS.get(name, [*WORDS, "🌿" * (limit or 300)])
+                pool = TRANSACTION_IDS[:12] if name == "transaction_id" else POOLS.get(
+                    name, [*WORDS, "🌿" * (limit or 300)]
+                )
                 return self.choice(pool)
             case Number():
                 return self.choice(JSON_NUMBERS)
@@ -162,29 +186,36 @@ class Generator:
             self.spoil(document)
         text = json.dumps(document, indent=self.choice([None, 2]), ensure_ascii=self.chance(0.5))
         text = re.sub('"@(.*?)@"', r"\1", text).replace('"account_id":', '"account_id": 1, "account_id":', 1)
-        corrupted = ["", " \r\n\t", text[:-1], text + "]", text + " x", text + ",1", "null", "{}", "[]", "[NaN]", "{'a': 1}"]
+        corrupted = [
+            "", " \r\n\t", text[:-1], text + "]", text + " x", text + ",1", "null", "{}", "[]", "[NaN]", "{'a': 1}"
+        ]
         return self.choice(corrupted) if self.chance(0.12) else text + self.choice(["", "\n"])
 
     def loose_records(self, **pools):
         def record():
-            return {key: self.choice([*pool, *pool, None, 1, "1", []]) for key, pool in pools.items() if self.chance(0.9)}
+            return {
+                key: self.choice([*pool, *pool, None, 1, "1", []]) for key, pool in pools.items() if self.chance(0.9)
+            }
 
         return [record() if self.chance(0.9) else self.choice([None, 3]) for _ in range(self.random.randint(0, 6))]
 
     def investments(self):
         ids = {"account_id": ["a1", "a2", "a3", "a4"] * 2, "security_id": ["x1", "x2"] * 4}
-        numbers = dict.fromkeys(("quantity", "institution_value", "cost_basis", "amount", "fees"), [*JSON_NUMBERS[:4], "@1e9@"])
+        numbers = dict.fromkeys(
+            ("quantity", "institution_value", "cost_basis", "amount", "fees"), [*JSON_NUMBERS[:4], "@1e9@"]
+        )
+        trades = {"investment_transaction_id": TRANSACTION_IDS[:12], "type": ["buy"], "iso_currency_code": ["CAD"]}
         return {
             "holdings": self.loose_records(**ids, **numbers),
             "securities": self.loose_records(**ids, name=WORDS, ticker_symbol=WORDS, type=WORDS),
-            "investment_transactions": self.loose_records(
-                **ids, **numbers, investment_transaction_id=TRANSACTION_IDS[:12], type=["buy"], iso_currency_code=["CAD"]
-            ),
+            "investment_transactions": self.loose_records(**ids, **numbers, **trades),
         }
 
     def statement(self):
         pools = {
-            "amount": ["1.005", "-2", "0", ".5", "7.", "99999999.99"] * 3 + ["99999999.995", "1,5", "1e2", " 3", "3\n", ""],
+            "amount": ["1.005", "-2", "0", ".5", "7.", "99999999.99"] * 3 + [
+                "99999999.995", "1,5", "1e2", " 3", "3\n", ""
+            ],
             "description": DESCRIPTIONS,
             "direction": POOLS["direction"],
         }
@@ -201,7 +232,9 @@ class Generator:
     def landed_files(self):
         kinds = ["transactions"] * 4 + ["liabilities", "recurring_transactions", "asset_report", "statement"] * 2
         kinds += ["accounts", "categories", "enriched", "investments_holdings", "investments_transactions", "stray"]
-        stamps = ["20250309023000", "20250501000000", "20250601000000", "20250230000000", "2025050100000", "20250501000060"]
+        stamps = [
+            "20250309023000", "20250501000000", "20250601000000", "20250230000000", "2025050100000", "20250501000060"
+        ]
         for number in range(260):
             kind = self.choice(kinds)
             bank = self.choice(["Crédit_", "My_100% Bank+_", "a:b*[c]_", "Nord_", "_", ""])
@@ -212,10 +245,11 @@ class Generator:
             else:
                 body = self.body(self.document(DOCUMENTS[kind]) if kind in DOCUMENTS else self.investments())
             folder = self.choice(["landing", "landing", "_hidden", "../outside", "/absolute"])
-            yield {"file_path": f"{folder}/{number}/{name}", "file_name": name, "landed_at": self.choice(TIMES), "body": body}
+            path = f"{folder}/{number}/{name}"
+            yield {"file_path": path, "file_name": name, "landed_at": self.choice(TIMES), "body": body}
 
     def replies(self):
-        errors = [None] * 10 + ["RATE_LIMIT_EXCEEDED"] * 3 + ["PRODUCT_NOT_READY", "BANK_DOWN", ""]
+        errors = [None] * 24 + ["RATE_LIMIT_EXCEEDED"] * 5 + ["PRODUCT_NOT_READY", "BANK_DOWN", ""]
         kinds = ["transactions"] * 4 + ["accounts", "liabilities"] * 2
         kinds += ["asset_report", "recurring_transactions", "investments_holdings"]
         fetches = {(self.random.randint(1, 12), self.choice(kinds), self.choice(TIMES)) for _ in range(110)}
@@ -245,6 +279,7 @@ class Generator:
             return [self.row(schema, never_null, **{schema.names[0]: key}) for key in ids]
 
         listings = [("b1", "CA"), ("b1", "US"), ("b2", "US"), ("b3", "CA"), ("b4", "CA"), ("b5", "CA"), ("b6", "CA")]
+        refetched = self.fetched("fetched_transactions", 40, 20, ("transaction_id", "account_id"))
         statement_ids = [self.choice([None, *range(40)]) for _ in range(400)]
         return {
             "bank_logins": rows("bank_logins", range(1, 12), ("access_token", "bank_name")),
@@ -254,7 +289,7 @@ class Generator:
             ],
             "merchant_rules": rows("merchant_rules", range(18)),
             "card_statements": self.with_copies(rows("card_statements", statement_ids)),
-            "fetched_transactions": self.fetched("fetched_transactions", 40, 20, ("transaction_id", "account_id")),
+            "fetched_transactions": refetched + self.habitual_transactions(),
             "fetched_accounts": self.fetched("fetched_accounts", 25, 2, ("account_id",)),
             "fetched_credit": self.fetched("fetched_credit", 25, 3),
             "fetched_series": self.fetched("fetched_series", 25, 4, ("direction", "stream_id")),

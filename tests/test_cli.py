@@ -57,7 +57,9 @@ def test_refresh_with_a_named_client(spark, command, warehouse, tmp_path):
     raw_frame(spark, "bank_logins", rows).write.parquet(str(tmp_path / "logins"))
     paths = (warehouse.root, tmp_path / "logins", tmp_path / "landing")
     kinds = ("--kinds", "transactions", "investments_holdings")
-    command("refresh", *paths, "--client", "tests.support.clients:connect", "--bank", "CREDIT", "--concurrency", 2, *kinds)
+    command(
+        "refresh", *paths, "--client", "tests.support.clients:connect", "--bank", "CREDIT", "--concurrency", 2, *kinds
+    )
     assert warehouse.read(tables.TRANSACTIONS).count() == N_TRANSACTIONS
     assert list(tmp_path.glob("landing/*/kind=investments_holdings"))
 

@@ -115,6 +115,12 @@ def _stored(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(stored[name])
 
 
+def query_tables(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a Spark SQL query over the stored tables."""
+    warehouse.create_views()
+    warehouse.spark.sql(args.query).show(args.rows, truncate=False)
+
+
 def check_tables(warehouse: Warehouse, args: Namespace) -> None:
     """Verify the unique keys and references of the loaded tables."""
     violations = constraint_violations({table: warehouse.read(table) for table in LOADED_TABLES})
@@ -181,6 +187,7 @@ def _parser() -> ArgumentParser:
     count = command("count", count_files, "folder", "report")
     show = command("show", show_tables, "warehouse")
     show.add_argument("table", nargs="?")
+    query = command("sql", query_tables, "warehouse", "query")
     check = command("check", check_tables, "warehouse")
     command("export", export_table, "warehouse", "table", "jdbc_url")
     command("compact", compact_tables, "warehouse").add_argument("--max-parts", type=int, default=retention.MAX_PARTS)
@@ -191,7 +198,7 @@ def _parser() -> ArgumentParser:
 
     for subparser in (load, count):
         subparser.add_argument("--prefix", default="", help="text that file names carry before their kind")
-    for subparser in (run, show, check):
+    for subparser in (run, show, query, check):
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 

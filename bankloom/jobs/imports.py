@@ -10,27 +10,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.jobs.loaders import LOADERS, ledger_rows
+from bankloom.jobs.ledger import enter_snapshots, not_imported, read_ledger, restart_numbering
+from bankloom.jobs.loaders import LOADERS
 from bankloom.operators.documents import corruption, document_fault, with_document
-from bankloom.operators.input_size import is_small, spread
+from bankloom.operators.input_size import spread
 from bankloom.operators.merge import unseen
-from bankloom.operators.sequences import with_increasing_ids
 from bankloom.operators.validation import typed_document
 from bankloom.operators.versions import earliest
 from bankloom.schema import tables
 from bankloom.schema.documents import DOCUMENTS
 from bankloom.scratch import materialize
+from bankloom.session import run_concurrently
 from bankloom.sources.landing import FILE_ORDER, files_of_kind
 from bankloom.sources.warehouse import Run, Warehouse
 
 FILE_KINDS = ("transactions", "liabilities", "recurring_transactions", "asset_report")
 
-_LAST_IMPORT_ID = "last_import_id"
 _SNAPSHOT = ("import_key", "kind", "bank", "file_name", "file_path", "fetched_at", "landed_at")
+# In the ledger, an asset report counts for the transactions nested in it.
 _ASSET_TRANSACTIONS = "flatten(flatten(asset_report[0].report_items.accounts).transactions)"
 
 
@@ -49,8 +51,9 @@ class Admission:
         return tagged.selectExpr("fetch_id", "row_pos", "fetched_at", "bank", "file_path", f"{kind}.*")
 
     def load(self, run: Run) -> None:
-        for kind in self.counts:
-            LOADERS[kind].load(run, self.records(kind), ["fetch_id"])
+        """Merge the records into their tables. Kinds share no table, so they go side by side."""
+        loads = [partial(LOADERS[kind].load, run, self.records(kind), ["fetch_id"]) for kind in self.counts]
+        run_concurrently(run.warehouse.spark, loads)
 
 
 def import_files(
@@ -72,13 +75,11 @@ def rebuild_tables(warehouse: Warehouse, files: DataFrame, clock: datetime | Non
         for table in (*tables.FILE_TABLES, tables.ASSET_IMPORTS, tables.REJECTED_FILES):
             run.drop(table)
             run.create(table)
-        run.set_counter(_LAST_IMPORT_ID, 0)
+        restart_numbering(run)
         admit_files(run, files, FILE_KINDS).load(run)
 
 
-def admit_files(
-    run: Run, files: DataFrame, kinds: Sequence[str], order: Sequence[str] = FILE_ORDER
-) -> Admission:
+def admit_files(run: Run, files: DataFrame, kinds: Sequence[str], order: Sequence[str] = FILE_ORDER) -> Admission:
     """``admit`` for landed files. Asset reports are known by path, all other kinds by name."""
     import_key = "IF(kind = 'asset_report', file_path, file_name)"
     snapshots = spread(files_of_kind(files, *kinds)).selectExpr("*", f"{import_key} AS import_key", "0 AS first_pos")
@@ -86,18 +87,6 @@ def admit_files(
     return admit(run, documents, kinds, order)
 
 
-def not_imported(run: Run, snapshots: DataFrame) -> DataFrame:
-    """The rows whose ``import_key`` is not in the ledger.
-
-    A large ledger is compared with the keys alone, so the bodies of known files are not shuffled.
-    """
-    ledger = read_ledger(run)
-    if is_small(ledger):
-        return snapshots.join(ledger, "import_key", "left_anti")
-    new_keys = unseen(snapshots.select("import_key").distinct(), ledger, ["import_key"])
-    return snapshots.join(materialize(new_keys), "import_key", "left_semi")
-
-
 def admit(run: Run, snapshots: DataFrame, kinds: Sequence[str], order: Sequence[str]) -> Admission:
     """Enter the first valid snapshot of each ``import_key`` in the ledger, and quarantine bad ones.
 
@@ -114,27 +103,14 @@ def admit(run: Run, snapshots: DataFrame, kinds: Sequence[str], order: Sequence[
         .groupBy(*identity, "asset_report_id")
         .agg(F.expr("every(problem IS NULL) AS is_valid"), F.expr("sum(n_records) AS n_records"))
     )
-    first_valid = earliest(verdicts.where("is_valid"), ["import_key"], order)
-    first_id = run.counter(_LAST_IMPORT_ID, default=0) + 1
-    admitted = materialize(with_increasing_ids(first_valid, order, "import_id", first_id))
-
-    by_kind = admitted.groupBy("kind").agg(F.expr("count(*) AS n"), F.expr("max(import_id) AS last_id")).collect()
-    counts = {row.kind: row.n for row in by_kind}
-    for ledger in (tables.IMPORTS, tables.ASSET_IMPORTS):
-        if own_kinds := [kind for kind in counts if LOADERS[kind].ledger is ledger]:
-            run.append(ledger, ledger_rows(run, admitted.where(F.col("kind").isin(own_kinds))))
-            run.set_counter(_LAST_IMPORT_ID, max(row.last_id for row in by_kind))
+    admitted, counts = enter_snapshots(run, earliest(verdicts.where("is_valid"), ["import_key"], order), order)
+
     rejected = _newly_rejected(run, checked, admitted, order)
     if counts or not rejected.isEmpty():
         run.append(tables.REJECTED_FILES, rejected)
     return Admission(checked, admitted, counts)
 
 
-def read_ledger(source: Warehouse | Run) -> DataFrame:
-    """The imports of every kind, asset reports included."""
-    return source.read(tables.IMPORTS).unionByName(source.read(tables.ASSET_IMPORTS), allowMissingColumns=True)
-
-
 def _check(snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Give each row its ``problem`` and ``detail``, or its typed records in a column named after its kind."""
     documents = {

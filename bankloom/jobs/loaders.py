@@ -127,13 +127,3 @@ LOADERS = {
     "recurring_transactions": Loader(_load_series, "Transactions", _series_records),
     "asset_report": Loader(_load_asset_reports, "Asset report", _report_records, tables.ASSET_IMPORTS),
 }
-
-
-def ledger_rows(run: Run, imports: DataFrame) -> DataFrame:
-    """Add the description and creation time to imports that have a ``kind`` and a ``bank``."""
-    labels = ", ".join(f"'{kind}', '{loader.label}'" for kind, loader in LOADERS.items())
-    description = (
-        f"concat(map({labels})[kind], ' data for ', coalesce(bank, ''), "
-        f"' fetched at {run.clock:%Y-%m-%d %H:%M:%S}')"
-    )
-    return stamped(run, imports).withColumn("description", F.expr(description))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import snapshot_name
 from bankloom.functions.times import time_literal
-from bankloom.jobs.imports import admit, not_imported
+from bankloom.jobs.imports import admit
+from bankloom.jobs.ledger import not_imported
 from bankloom.jobs.loaders import LOADERS
 from bankloom.operators.documents import with_document
 from bankloom.operators.logins import linked, without_token
@@ -47,7 +48,7 @@ def fetch_and_land(
     """
     fetches = schedule.select(*FETCH_KEY).join(linked(logins), "token_id")
     banks = logins.selectExpr("token_id", "bank_name AS bank")
-    calls = materialize(provider.answer(fetches).join(banks, "token_id"))
+    calls = materialize(provider.answer(fetches)).join(banks, "token_id")
 
     failed = calls.where("error_code IS NOT NULL")
     run.append(tables.FAILED_FETCHES, unseen(failed, run.read(tables.FAILED_FETCHES), FETCH_KEY))

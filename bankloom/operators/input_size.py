@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 # About this much compressed JSON keeps a core busy for long enough to be worth a task.
 BYTES_WORTH_A_TASK = 384 * 1024
+# Parquet's usual row group, the smallest piece of a file that a task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Below this size, looking for hot keys or avoiding a shuffle costs more than it can save.
 SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
@@ -28,12 +30,11 @@ def is_small(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Share rows among the cores ahead of costly per-row work, if they come from too few files.
 
-    An input of many files is already read in parallel and is returned without a shuffle.
+    Many files, or large ones that Spark splits, are already read in parallel and are not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < input_files(rows) < cores:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = input_bytes(rows)
+    n_tasks = min(cores, n_bytes // BYTES_WORTH_A_TASK)
+    if n_tasks < 2 or n_bytes >= cores * ROW_GROUP_BYTES or not 0 < input_files(rows) < cores:
         return rows
-    most_tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_tasks = min(most_tasks, input_bytes(rows) // BYTES_WORTH_A_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 1 else rows
+    return rows.repartition(n_tasks)

@@ -32,18 +32,19 @@ def stored_for(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFr
     return stored.join(sized_against(rows.select(*key).distinct(), stored), list(key), "left_semi")
 
 
+def narrowed(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Enough of a stored table to look up ``rows`` in it: all of a small one, the matches of a large one."""
+    return stored if is_small(stored) else materialize(stored_for(stored, rows, key))
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet."""
-    return rows.join(stored_for(stored.select(*key), rows, key), list(key), "left_anti")
+    return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
 
 
-def keep_first(
-    records: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def keep_first(records: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first version of every key that is neither null nor stored."""
-    keyed = records.dropna(subset=list(key))
-    known = stored_for(stored.select(*key), keyed, key)
-    return earliest(keyed, key, order).join(known, list(key), "left_anti")
+    return earliest(unseen(records.dropna(subset=list(key)), stored, key), key, order)
 
 
 def overwrite(records: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.analytics.quality import with_row_counts
 from bankloom.functions.file_names import is_of_kind
-from bankloom.jobs.imports import read_ledger
+from bankloom.jobs.ledger import read_ledger
 from bankloom.operators.input_size import spread
 from bankloom.operators.labelling import rule_labeller
 from bankloom.plans.importing import stored_transactions

@@ -110,7 +110,7 @@ def restore_landing_folder(archive: DataFrame, folder: str, kinds: Sequence[str]
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A repeated task writes the same bytes to the same paths."""
-    filesystem, root = FileSystem.from_uri(folder_uri)
+    filesystem, root = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
     for batch in batches:
         paths = [f"{root}/{path}" for path in batch["stored_as"].to_pylist()]
         for parent in set(map(posixpath.dirname, paths)):

@@ -218,7 +218,8 @@ class RecordedProvider:
             .mapInArrow(_replay_all, CALL_SCHEMA)
         )
         bodies = replies.where("error_code IS NULL").select(*reply_key, "body").dropDuplicates(reply_key)
-        answered = calls.drop("body").join(bodies, reply_key, "left")
+        # JSON compresses so well that its file size would tempt Spark to broadcast far too much of it.
+        answered = calls.drop("body").join(bodies.hint("merge"), reply_key, "left")
         return answered.withColumn("body", F.expr("IF(error_code IS NULL, body, NULL)")).to(CALL_SCHEMA)
 
 

@@ -88,6 +88,12 @@ class Warehouse:
         """The committed rows. A table that was never written is empty."""
         return self.read_parts(table, self.manifest().tables.get(table.name, []))
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name, all as of the same commit."""
+        manifest = self.manifest()
+        for name, parts in manifest.tables.items():
+            self.read_parts(Table(name, manifest.schemas[name]), parts).createOrReplaceTempView(name)
+
     def begin(self, clock: datetime | None = None) -> Run:
         """Start a run whose audit time is ``clock``, by default now in UTC."""
         return Run(self, clock or utc_now())

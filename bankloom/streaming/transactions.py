@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankloom.functions.money import TOTAL
 from bankloom.operators.lookup import lookup
-from bankloom.operators.merge import sized_against, stored_for, unseen
+from bankloom.operators.merge import narrowed, sized_against, unseen
 from bankloom.operators.versions import latest
 from bankloom.schema.raw import FETCH_ORDER
 from bankloom.schema.shapes import struct_of
@@ -53,7 +53,7 @@ def start_daily_spend(fetched: DataFrame, warehouse: Warehouse, interval: str |
 
 def _update_spend(run: Run, batch: DataFrame) -> None:
     key = ["transaction_id"]
-    stored = stored_for(run.read(SPEND_CONTRIBUTIONS), batch, key).toDF(*key, "old_version", "withdrawn")
+    stored = narrowed(run.read(SPEND_CONTRIBUTIONS), batch, key).toDF(*key, "old_version", "withdrawn")
     changes = materialize(
         latest(batch, key, ["version"]).join(stored, key, "left").where("old_version IS NULL OR version > old_version")
     )
@@ -89,7 +89,7 @@ def _pair_sides(run: Run, batch: DataFrame) -> None:
     old_holds, old_postings = run.read(SEEN_HOLDS), run.read(SEEN_POSTINGS)
     holds = unseen(sides.where("posted_id IS NULL").select(*_HOLD), old_holds, SEEN_HOLDS.key)
     postings = unseen(sides.where("posted_id IS NOT NULL"), old_postings, SEEN_POSTINGS.key)
-    known_holds = stored_for(old_holds, sides, SEEN_HOLDS.key).unionByName(holds)
+    known_holds = narrowed(old_holds, sides, SEEN_HOLDS.key).unionByName(holds)
     newly_posted = lookup(postings, known_holds, SEEN_HOLDS.key)
     newly_held = lookup(old_postings, sized_against(holds, old_postings), SEEN_HOLDS.key)
     run.append(SEEN_HOLDS, holds)

@@ -63,7 +63,7 @@ def test_a_rule_table_too_large_to_ship_gives_the_same_labels(spark, data_dir):
 
 def test_bad_statement_files_and_rows_have_reasons(spark):
     # The rows are made up, and the faults in them are deliberate.
-    good_header = "﻿region,city,direction,iso_currency_code,amount,description,id\r\n"
+    good_header = "\ufeffregion,city,direction,iso_currency_code,amount,description,id\r\n"
     bodies = {
         "good": good_header + ',Town,INFLOW,CAD,-1.005,"a ""b"",\nc",1\r\n,,INFLOW,CAD,"1,5",x,2\r\n,,out,CAD,1,x,3',
         "narrow": "id,description,amount,iso_currency_code,direction\n1,x,1,CAD,INFLOW\n",

@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 
 from bankloom.jobs.fetched import load_fetched, sync_accounts
+from bankloom.jobs.imports import import_files
 from bankloom.jobs.retention import purge_unlinked
 from bankloom.plans import merging, upkeep
 from bankloom.schema import tables
 from bankloom.sources.raw_tables import read_raw
 from tests.support.frames import assert_same_rows, contents, raw_frame, raw_rows, tuples
+from tests.support.samples import files, landed
 
 
 def account(fetch_id, day, current, row_pos=0, **changes):
@@ -68,6 +70,14 @@ def test_every_version_is_stored_once_however_often_it_is_offered(spark, data_di
     assert_same_rows(origins(tables.COUNTERPARTIES, tables.COUNTERPARTIES_HISTORY), parties.drop("party"))
 
 
+def test_colliding_import_ids_are_refused_rather_than_skipped(spark, warehouse):
+    load_fetched(warehouse, "accounts", raw_frame(spark, "fetched_accounts", [account(1, day=1, current=5)]))
+    with pytest.raises(Exception, match="Fetch id 1 is already used by accounts"):
+        load_fetched(warehouse, "liabilities", raw_frame(spark, "fetched_credit", [account(1, day=1, current=5)]))
+    with pytest.raises(ValueError, match="either JSON snapshots or typed fetches"):
+        import_files(warehouse, files(spark, landed("accounts", 1, [])), ["accounts"])
+
+
 def test_purging_keeps_all_other_rows_and_is_final(spark, data_dirs, warehouse, tmp_path):
     data_dir = data_dirs["awkward"]
     assert not upkeep.purge_unlinked_logins(spark, data_dir, output=str(tmp_path)).isEmpty()

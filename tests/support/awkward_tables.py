@@ -37,12 +37,12 @@ DAYS = [date(2025, 5, 1) + timedelta(days=gap) for gap in (-14, -7, -3, -1, 0, 0
 RARE_DAYS = [
     date(2020, 6, 30), date(2020, 7, 1), date(2024, 2, 29), date(2024, 8, 31), date(2025, 3, 1), date(2025, 7, 1)
 ]
-BANKS = ["Crédit Nord", "CRÉDIT", " nord ", "My_100% Bank+", "Nord", "", "a:b*[c]"]
+BANKS = ["Crédit Nord", "CRE\u0301DIT", " nord ", "My_100% Bank+", "Nord", "", "a:b*[c]"]
 DESCRIPTIONS = [
     "Corner Café", " corner café ", "CORNER CAFE #12  TOWN", "Corner Cafe", "100% Fuel_*", 'Say "hi", ok',
     "line\nbreak", "🌿 shop", "", " ", "42", "x" * 300,
 ]
-TRANSACTION_IDS = [f"t{number}" for number in range(150)] + ["", "T1", "🌿", "￮"]
+TRANSACTION_IDS = [f"t{number}" for number in range(150)] + ["", "T1", "🌿", "\uffee"]
 
 POOLS = {
     "transaction_id": TRANSACTION_IDS + ["t0"] * 60,

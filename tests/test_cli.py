@@ -37,6 +37,8 @@ def test_the_life_of_an_imported_file(spark, command, warehouse, tmp_path):
     assert "none" in command("import", warehouse.root, folder)
     assert "only one" in command("show", warehouse.root, "transactions")
     assert "transactions_history" in command("show", warehouse.root)
+    query = "SELECT description FROM transactions JOIN imports ON import_id = file_import_id"
+    assert "Transactions data for B" in command("sql", warehouse.root, query)
     assert command("check", warehouse.root) == ""
 
     command("count", folder, tmp_path / "report")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bankloom.analytics.transactions import posted
 from bankloom.operators import normalize
 from bankloom.operators.date_joins import as_of_join
+from bankloom.operators.input_size import spread
 from bankloom.operators.versions import latest, latest_as_of
 from bankloom.schema.documents import MONEY
 
@@ -93,7 +94,7 @@ def reported_balances_by_month(reports: DataFrame) -> DataFrame:
     """Monthly figures from overlapping asset reports. For each day the newest report wins."""
     order = ", ".join(("fetched_at", "fetch_id", *normalize.ENTRY_POSITION))
     days = (
-        normalize.asset_balances(reports)
+        normalize.asset_balances(spread(reports))
         .dropna(subset=["account_id", "date", "balance"])
         .groupBy("account_id", "date")
         .agg(

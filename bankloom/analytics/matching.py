@@ -52,7 +52,7 @@ def hold_chains(transactions: DataFrame) -> DataFrame:
         transactions.selectExpr("transaction_id AS node", "pending_transaction_id AS parent", "date", "amount")
     )
     children = nodes.where("parent IS NOT NULL").select("node", "parent")
-    links = children.join(nodes.selectExpr("node AS parent"), "parent", "left_semi")
+    links = materialize(children.join(nodes.selectExpr("node AS parent"), "parent", "left_semi"))
     traced = children.join(chain_roots(links).selectExpr("*", "true AS has_parent"), "node", "left").selectExpr(
         "node AS transaction_id",
         "coalesce(root, node) AS node",

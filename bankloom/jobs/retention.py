@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.operators.logins import linked
+from bankloom.operators.logins import linked, without_token
 from bankloom.schema import tables
 from bankloom.schema.tables import Reference, Table
 from bankloom.scratch import materialize
@@ -75,7 +75,6 @@ def purge_unlinked(warehouse: Warehouse, contents: Mapping[Table, DataFrame], lo
             removed.append(rows.selectExpr(f"'{table.name}' AS table_name", "token_id", "fetch_id", "fetched_at"))
     return (
         reduce(DataFrame.unionByName, removed)
-        .join(kept_logins, "token_id", "left_anti")
         .groupBy("table_name", "token_id")
         .agg(
             F.expr("count(*) AS n_removed"),
@@ -83,6 +82,7 @@ def purge_unlinked(warehouse: Warehouse, contents: Mapping[Table, DataFrame], lo
             F.expr("max(fetched_at) AS last_fetched_at"),
         )
         .join(logins.select("token_id", "access_token"), "token_id", "left")
+        .transform(without_token)
         .selectExpr(
             "table_name",
             "token_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from bankloom.operators.input_size import spread
 from bankloom.operators.lookup import lookup
 from bankloom.operators.text_joins import containment_join
 from bankloom.operators.versions import earliest
@@ -56,9 +57,9 @@ class InBatches:
     account_type: str = ACCOUNT_TYPE
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        """Cut batches wherever the rows happen to lie, which needs no shuffle."""
+        """Cut batches wherever the rows happen to lie, which needs no sort."""
         ship_library(requests.sparkSession)
-        return requests.mapInArrow(self._label_partition, _with_outcome(requests.schema))
+        return spread(requests).mapInArrow(self._label_partition, _with_outcome(requests.schema))
 
     def by_batch(self, requests: DataFrame, batch_no: str) -> DataFrame:
         """Send the batches that the caller has numbered in the column ``batch_no``."""
@@ -135,5 +136,5 @@ def rule_labeller(rules: DataFrame, max_shipped_bytes: int = MAX_SHIPPED_RULE_BY
     n_bytes = usable.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0] or 0
     if n_bytes > max_shipped_bytes:
         return partial(label_by_join, rules=rules)
-    ranked = usable.orderBy("precedence").select("pattern", *Label._fields).collect()
-    return InBatches(RuleEnricher([(pattern, Label(*label)) for pattern, *label in ranked]))
+    ranked = sorted(usable.select("precedence", "pattern", *Label._fields).collect())
+    return InBatches(RuleEnricher([(pattern, Label(*label)) for _, pattern, *label in ranked]))

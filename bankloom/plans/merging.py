@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bankloom.analytics.history import TRACKED_FIELDS, merge_outcomes
 from bankloom.jobs import fetched
 from bankloom.operators import normalize
+from bankloom.operators.input_size import spread
 from bankloom.operators.lookup import lookup
 from bankloom.operators.merge import children_of, tagged_versions
 from bankloom.operators.versions import earliest, latest
@@ -161,9 +162,8 @@ def asset_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_balances(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append every daily balance of the asset reports not stored yet, overlaps included; list them all."""
     warehouse = Output(spark, output).warehouse
-    balances = normalize.asset_balances(read_raw(spark, data_dir, "asset_reports")).drop(
-        "fetched_at", *normalize.ENTRY_POSITION
-    )
+    reports = spread(read_raw(spark, data_dir, "asset_reports"))
+    balances = normalize.asset_balances(reports).drop("fetched_at", *normalize.ENTRY_POSITION)
     table = tables.Table("reported_balances", dict(balances.dtypes))
     with warehouse.run() as run:
         run.append(table, lookup(balances, run.read(table).select("fetch_id").distinct(), ["fetch_id"], "left_anti"))

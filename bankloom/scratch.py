@@ -48,10 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends."""
-    folder = scratch_folder(spark, "work")
-    token = _temporary_root.set(folder)
-    try:
-        yield
-    finally:
-        _temporary_root.reset(token)
-        Folder(spark, folder).remove()
+    parent = Folder(spark, _temporary_root.get() or shared_root(spark))
+    with parent.temporary_subfolder("bankloom-work") as folder:
+        token = _temporary_root.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,5 +56,12 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder inside this one, and remove it when the block ends."""
+        own = self._hadoop_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._files.delete(own, True)

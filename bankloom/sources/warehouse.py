@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.functions.times import utc_now
+from bankloom.operators.input_size import ROW_GROUP_BYTES, input_bytes
 from bankloom.schema.shapes import ddl_of
 from bankloom.schema.tables import Table
 from bankloom.scratch import temporary_scratch
@@ -28,8 +30,11 @@ from bankloom.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
 
-# A table is rewritten as one part once it has collected this many upserts.
+# Replaced rows are removed for good after this many upserts, or once upserts make up this share of a table.
 MAX_UPSERTS = 8
+MAX_UPSERTED_SHARE = 0.1
+
+_DATA_FOLDER = re.compile(r"\d{6,}-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -74,11 +79,17 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
+        self._seen_version = 0
 
     def manifest(self) -> Manifest:
-        """What was last committed."""
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return Manifest.from_json(self._manifests.read_text(max(names))) if names else Manifest()
+        """What was last committed. The folder is listed once; after that only newer versions are looked for."""
+        version = self._seen_version or max(
+            (int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json")), default=0
+        )
+        while self._manifests.has(_manifest_name(version + 1)):
+            version += 1
+        self._seen_version = version
+        return Manifest.from_json(self._manifests.read_text(_manifest_name(version))) if version else Manifest()
 
     def tables(self) -> dict[str, Table]:
         """Every stored table by name, with the columns it was written with."""
@@ -118,37 +129,38 @@ class Warehouse:
         folders = (
             f"{table}/{name}"
             for table in Folder(self.spark, self.root).names()
-            if not table.startswith("_")
             for name in Folder(self.spark, f"{self.root}/{table}").names()
+            if _DATA_FOLDER.fullmatch(name)
         )
         return sorted(f"{self.root}/{folder}" for folder in folders if folder not in used)
 
     def publish(self, manifest: Manifest) -> None:
         """Make a manifest the newest. Fails if another writer has committed in the meantime."""
-        self._manifests.publish(f"{manifest.version:012d}.json", json.dumps(asdict(manifest)).encode())
+        self._manifests.publish(_manifest_name(manifest.version), json.dumps(asdict(manifest)).encode())
 
     def read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
-        upserts = {index: part for index, part in enumerate(parts) if part.replaces}
-        if not upserts:
-            return self._scan(table.columns, [part.folder for part in parts])
-
-        newest = max(upserts)
-        key = {column: table.columns[column] for column in upserts[newest].key}
+        newest = _last_upsert(parts)
+        recent = self.scan(table.columns, [part.folder for part in parts[newest:]])
+        return self.read_survivors(table, parts).unionByName(recent) if newest else recent
+
+    def read_survivors(self, table: Table, parts: list[Part]) -> DataFrame:
+        """The rows from before the last upsert that no upsert has replaced."""
+        newest = _last_upsert(parts)
+        key = {column: table.columns[column] for column in parts[newest].key}
         older = self._numbered(table.columns, {i: part.folder for i, part in enumerate(parts[:newest])})
-        replaced = self._numbered(key, {i: part.replaces for i, part in upserts.items()})
+        replaced = self._numbered(key, {i: part.replaces for i, part in enumerate(parts) if part.replaces})
         is_hidden = " AND ".join(["new._part > old._part", *(f"new.`{c}` <=> old.`{c}`" for c in key)])
-        visible = older.alias("old").join(replaced.alias("new"), F.expr(is_hidden), "left_anti")
-        newer = self._scan(table.columns, [part.folder for part in parts[newest:]])
-        return visible.drop("_part").unionByName(newer)
+        return older.alias("old").join(replaced.alias("new"), F.expr(is_hidden), "left_anti").drop("_part")
 
     def _numbered(self, columns: dict[str, str], folders: dict[int, str]) -> DataFrame:
         scans = (
-            self._scan(columns, [folder]).withColumn("_part", F.lit(number))
+            self.scan(columns, [folder]).withColumn("_part", F.lit(number))
             for number, folder in folders.items()
         )
         return reduce(DataFrame.unionByName, scans)
 
-    def _scan(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
+    def scan(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
+        """Every row in those folders, replaced or not."""
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {sql}) AS `{name}`" for name, sql in columns.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
@@ -240,14 +252,26 @@ class Run:
             return
         self.write()
         for table in list(self._touched.values()):
-            parts = self._parts(table)
-            if sum(1 for part in parts if part.replaces) >= MAX_UPSERTS:
-                self.overwrite(table, self.warehouse.read_parts(table, parts))
+            self._fold_upserts(table)
         self.write()
         self._next.version += 1
         self.warehouse.publish(self._next)
         logger.info("Committed version %d of %s: %s", self._next.version, self.warehouse.root, list(self._touched))
 
+    def _fold_upserts(self, table: Table) -> None:
+        """Once hiding replaced rows gets costly for readers, rewrite the older rows without them."""
+        parts = self._parts(table)
+        upserts = [part for part in parts if part.replaces]
+        if not upserts:
+            return
+        upserted_bytes, all_bytes = (
+            input_bytes(self.warehouse.scan(table.columns, [part.folder for part in some])) for some in (upserts, parts)
+        )
+        if len(upserts) >= MAX_UPSERTS or upserted_bytes >= max(ROW_GROUP_BYTES, MAX_UPSERTED_SHARE * all_bytes):
+            survivors = self._plan_write(table, self.warehouse.read_survivors(table, parts))
+            recent = (part.folder for part in parts[_last_upsert(parts) :])
+            self._set_parts(table, [Part(folder) for folder in (survivors, *recent)])
+
     def _parts(self, table: Table) -> list[Part]:
         return self._next.tables.get(table.name, [])
 
@@ -268,5 +292,14 @@ class Run:
         return folder
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _last_upsert(parts: list[Part]) -> int:
+    """Its index, or 0 if there is none: a first part has nothing to replace."""
+    return max((index for index, part in enumerate(parts) if part.replaces), default=0)
+
+
 def _declared(table: Table) -> list[str]:
     return [f"CAST(`{name}` AS {sql}) AS `{name}`" for name, sql in table.columns.items()]

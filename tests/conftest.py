@@ -12,7 +12,7 @@ from tests.support.awkward_tables import write_awkward_tables, write_empty_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",  # A failed task gets a second attempt, as it would on a cluster.
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

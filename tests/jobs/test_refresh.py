@@ -1,6 +1,7 @@
+from dataclasses import replace
 from datetime import datetime
 
-from bankloom.jobs.refresh import refresh_banks, schedule_all
+from bankloom.jobs.refresh import fetch_and_land, refresh_banks, schedule_all
 from bankloom.schema import tables
 from bankloom.sources.provider import LiveProvider, RecordedProvider
 from bankloom.sources.raw_tables import read_raw
@@ -31,6 +32,14 @@ def test_live_calls_page_wait_and_fail_independently(spark):
     ]
 
 
+def test_a_worker_lost_between_pages_loses_and_doubles_nothing(spark, warehouse, tmp_path):
+    logins = logins_that(spark, "fine", "loses its worker", "fine")
+    schedule = schedule_all(logins, RUN_AT, ["transactions"])
+    fetched = fetch_and_land(warehouse.begin(), replace(LIVE, concurrency=1), logins, schedule, str(tmp_path))
+    pages = [(token_id, offset) for token_id in range(3) for offset in (0, 500, 1000)]
+    assert tuples(fetched.landed, "token_id", "page_offset") == pages
+
+
 def test_only_some_kinds_wait(spark):
     logins = logins_that(spark, "busy")
     calls = LIVE.answer(schedule_all(logins, RUN_AT, ["accounts", "asset_report"]).join(logins, "token_id"))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from bankloom.jobs.retention import compact
@@ -44,8 +46,9 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
     assert tuples(warehouse.read(PARENTS)) == [(1, 1)]
 
 
-def test_upserts_replace_rows_and_sets_of_children(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 3)
+@pytest.mark.parametrize("limit, value, n_unfolded", [("MAX_UPSERTS", 3, 1), ("ROW_GROUP_BYTES", 0, 0)])
+def test_upserts_replace_rows_and_sets_of_children(spark, warehouse, monkeypatch, limit, value, n_unfolded):
+    monkeypatch.setattr(warehouse_module, limit, value)
     parents, children = {}, {}
     for version, (first, last) in enumerate([(1, 6), (3, 8), (2, 4), (4, 5), (8, 9)]):
         with warehouse.run() as run:
@@ -57,7 +60,7 @@ def test_upserts_replace_rows_and_sets_of_children(spark, warehouse, monkeypatch
         del children[first]
         assert tuples(warehouse.read(PARENTS)) == sorted(parents.items())
         assert tuples(warehouse.read(CHILDREN)) == sorted(children.items())
-    assert len(warehouse.manifest().tables["parents"]) == 2
+    assert sum(1 for part in warehouse.manifest().tables["parents"] if part.replaces) == n_unfolded
 
 
 def test_compacting_keeps_the_rows_and_earlier_readers(spark, warehouse):
@@ -70,6 +73,11 @@ def test_compacting_keeps_the_rows_and_earlier_readers(spark, warehouse):
     assert len(warehouse.unused_folders()) == 3
 
 
+def test_other_folders_under_the_root_are_never_offered_for_expiry(warehouse):
+    Path(warehouse.root, "landing", "2025-01-01").mkdir(parents=True)
+    assert warehouse.unused_folders() == []
+
+
 def test_drop_and_create(spark, warehouse):
     with warehouse.run() as run:
         run.append(PARENTS, versions(spark, 1, 2, 1))

@@ -1,8 +1,11 @@
 """A made-up provider client. The access token says how the made-up bank behaves."""
 
 import json
+import os
 from collections import Counter
 
+from pyspark import TaskContext
+
 from bankloom.sources.provider import NOT_READY, RATE_LIMITED, Reply
 from tests.support.samples import asset_report, card, transaction
 
@@ -19,6 +22,8 @@ def connect():
             return Reply(error_code=NOT_READY if request.kind == "asset_report" else RATE_LIMITED)
         if behaviour == "breaks" and request.page_offset:
             raise ConnectionError
+        if behaviour == "loses its worker" and request.page_offset and not TaskContext.get().attemptNumber():
+            os._exit(1)
         if behaviour == "garbles":
             return Reply('{"transactions": [')
 

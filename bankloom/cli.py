@@ -74,7 +74,7 @@ def import_folder(warehouse: Warehouse, args: Namespace) -> None:
         files = stream_landing_folder(warehouse.spark, args.folder, args.kinds, args.prefix)
         start_file_import(files, warehouse, args.kinds, args.every).awaitTermination()
     else:
-        files = read_landing_folder(warehouse.spark, args.folder, args.kinds, args.prefix)
+        files = read_landing_folder(warehouse.spark, args.folder, args.kinds, args.prefix, args.since)
         print("Files imported:", import_files(warehouse, files, args.kinds) or "none")
 
 
@@ -175,7 +175,9 @@ def _parser() -> ArgumentParser:
 
     load = command("import", import_folder, "warehouse", "folder")
     load.add_argument("--kinds", nargs="+", default=FILE_KINDS, choices=DOCUMENTS)
-    load.add_argument("--every", metavar="INTERVAL", help='keep watching the folder, such as "1 minute"')
+    timing = load.add_mutually_exclusive_group()
+    timing.add_argument("--every", metavar="INTERVAL", help='keep watching the folder, such as "1 minute"')
+    timing.add_argument("--since", type=datetime.fromisoformat, help="open only files modified after this UTC time")
 
     enrich = command("enrich", enrich_statements, "warehouse", "source", "landing")
     enrich.add_argument("--table", help="read this table; the source is then a JDBC address")

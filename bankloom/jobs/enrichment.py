@@ -95,7 +95,7 @@ def in_statement_order(batches: InBatches) -> Labeller:
 
 
 def check_descriptions(requests: list[dict[str, Any]], account_type: str) -> list[Label]:
-    """An enricher for dry runs: it labels nothing, but refuses a batch as the provider would."""
+    """An enricher for dry runs: it labels nothing, but refuses a batch with an unusable description."""
     for request in requests:
         if not 0 < len(request["description"]) <= MAX_DESCRIPTION_LENGTH:
             raise ValueError(f"the description of {request['id']} is empty or too long")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
@@ -53,13 +54,19 @@ def files_of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     return describe_files(files.where(is_of_kind("file_name", kinds)))
 
 
-def read_landing_folder(spark: SparkSession, folder: str, kinds: Sequence[str], prefix: str = "") -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, kinds: Sequence[str], prefix: str = "", landed_after: datetime | None = None
+) -> DataFrame:
     """The files of those kinds in a folder and its subfolders.
 
     ``prefix`` is any text that the names carry before their kind. ``landed_at`` is the modification
-    time. Spark does not list files of zero bytes.
+    time in UTC; files from before ``landed_after`` are not even opened. Spark does not list files
+    of zero bytes.
     """
-    files = spark.read.format("binaryFile").options(**_listing(kinds, prefix)).load(folder)
+    options = _listing(kinds, prefix)
+    if landed_after:
+        options |= {"modifiedAfter": landed_after.isoformat(timespec="seconds"), "timeZone": "UTC"}
+    files = spark.read.format("binaryFile").options(**options).load(folder)
     n_tasks = max(spark.sparkContext.defaultParallelism, input_files(files) // FILES_PER_TASK)
     return _as_landed(files.coalesce(n_tasks), prefix)
 

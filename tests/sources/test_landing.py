@@ -22,6 +22,9 @@ def test_a_folder_gives_plain_names_and_utc_times(spark, tmp_path):
 
     files = read_landing_folder(spark, str(tmp_path), ["transactions"], prefix="acme_")
     assert tuples(files, "file_name", "landed_at", "body") == [(name, datetime(2025, 3, 9, 2, 30), "[\n]")]
+    for minute, n_files in ((29, 1), (31, 0)):
+        since = datetime(2025, 3, 9, 2, minute)
+        assert read_landing_folder(spark, str(tmp_path), ["transactions"], "acme_", since).count() == n_files
 
 
 def test_a_restored_folder_equals_its_archive_and_stays_inside(spark, data_dirs, tmp_path):

@@ -14,33 +14,44 @@ from bankloom.scratch import materialize
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Give each ``member`` its ``component``: the smallest member linked to it through shared groups.
 
-    A null group links nothing. Groups are first turned into stars, never into pairs. Each pass
-    then merges every node into its neighbour of lowest random rank, which shrinks any graph by a
-    constant factor (Bögeholz et al., "In-database connected component analysis", 2020). Choosing
-    that neighbour is a partial aggregate, so hubs cost no more than other nodes.
+    A null group links nothing. Groups are turned into stars, never into pairs.
     """
     hubs = memberships.groupBy(group).agg(F.expr(f"min({member}) AS b"))
     stars = lookup(memberships, hubs, [group]).selectExpr(f"{member} AS a", "b").where("a != b")
-    edges = materialize(stars.distinct())
+    leaders = component_leaders(stars.distinct())
+    smallest = leaders.groupBy("leader").agg(F.expr("min(node) AS smallest"))
+    linked = lookup(leaders, smallest, ["leader"]).selectExpr(f"node AS {member}", "smallest")
+    members = memberships.select(member).distinct()
+    return members.join(linked, member, "left").selectExpr(member, f"coalesce(smallest, {member}) AS component")
+
+
+def component_leaders(links: DataFrame) -> DataFrame:
+    """For each ``node`` of two-column ``links``, the ``leader`` that stands for its connected component.
+
+    Each pass merges every node into its neighbour of lowest random rank, which shrinks any graph by a
+    constant factor (Bögeholz et al., "In-database connected component analysis", 2020). Choosing
+    that neighbour is a partial aggregate, so hubs cost no more than other nodes.
+    """
+    edges = materialize(links.toDF("a", "b"))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        passes.append(_leaders(edges, seed=len(passes)))
+        passes.append(_leaders(edges, len(passes)))
         edges = materialize(_contracted(edges, passes[-1]))
+    if len(passes) > 1:
+        return materialize(reduce(_through, reversed(passes)))
+    return passes[0] if passes else edges.toDF("node", "leader")
 
-    members = memberships.select(member).distinct()
-    if not passes:
-        return members.selectExpr(member, f"{member} AS component")
-    leaders = materialize(reduce(_through, reversed(passes)))
-    smallest = leaders.groupBy("leader").agg(F.expr("min(node) AS smallest"))
-    linked = lookup(leaders, smallest, ["leader"]).selectExpr(f"node AS {member}", "smallest")
-    return members.join(linked, member, "left").selectExpr(member, f"coalesce(smallest, {member}) AS component")
+
+def merge_rank(node: str, pass_no: int = 0) -> Column:
+    """A node's rank in a pass. A star around the node that ranks lowest at first is merged in one pass."""
+    return F.xxhash64(node, F.lit(pass_no))
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one of lowest random rank among itself and its neighbours."""
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the one of lowest rank among itself and its neighbours."""
     both_ways = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
-    other, itself = (f"struct(xxhash64({name}, {seed}) AS rank, {name} AS id)" for name in ("other", "node"))
-    return materialize(both_ways.groupBy("node").agg(F.expr(f"least(min({other}), {itself}).id AS leader")))
+    other, itself = (F.struct(merge_rank(n, pass_no).alias("rank"), F.col(n).alias("id")) for n in ("other", "node"))
+    return materialize(both_ways.groupBy("node").agg(F.least(F.min(other), itself).id.alias("leader")))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bankloom.llm.frames import as_lists, column, sliced_udf, slices, text_of, unused_name
 from bankloom.llm.merge_replay import MergeRanks
 from bankloom.llm.words import cut_bytes, offsets_of, raw_bytes, run_starts
+from bankloom.operators.input_size import spread
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
 
@@ -27,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{
 # The first UTF-8 bytes of all white space characters.
 _SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
-TEXT_SLICE_BYTES = 4 << 20
+TEXT_SLICE_BYTES = 6 << 20
 WORD_SLICE_BYTES = 1 << 18
 LONGEST_SHARED_WORD = 64
 
@@ -75,7 +76,7 @@ class BytePairEncoder:
             .where("frequency > 0")
         )
         frequent = counts.where(F.col("frequency").isin(_frequencies_that_fit(counts, lexicon_bytes)))
-        lexicon = frequent.select("word").mapInArrow(with_ids, "word binary, ids array<int>").toArrow()
+        lexicon = spread(frequent.select("word")).mapInArrow(with_ids, "word binary, ids array<int>").toArrow()
         return cls(MergeRanks(vocabulary.ranks), lexicon.combine_chunks(), pattern)
 
     def encode(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:

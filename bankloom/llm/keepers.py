@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.llm.frames import column, unused_name
-from bankloom.llm.key_filters import attach
+from bankloom.llm.frames import attach, column, unused_name
 from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 

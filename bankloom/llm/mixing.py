@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankloom.llm.frames import column, sliced_udf, text_of, unused_name
-from bankloom.llm.key_filters import attach
+from bankloom.llm.frames import attach, column, sliced_udf, text_of, unused_name
 from bankloom.llm.words import count_words
 from bankloom.scratch import materialize
 from bankloom.session import ship_library

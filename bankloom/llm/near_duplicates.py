@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from bankloom.llm.darts import WeightedSets, signatures
 from bankloom.llm.frames import as_lists, column, digest, sliced_udf, text_of
 from bankloom.llm.keepers import elect, mark_keepers
-from bankloom.llm.key_filters import KeyFilter
 from bankloom.llm.words import offsets_of
-from bankloom.operators.graphs import connected_components
+from bankloom.operators.graphs import component_leaders, merge_rank
+from bankloom.operators.key_filters import KeyFilter
 from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
@@ -119,24 +119,21 @@ def _grouped(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     if crowded.isEmpty():
         return groups
     across = _linked(_blocks_for_strays(_within_reach(crowded, texts, likeness), groups), texts, likeness)
-    bridges = materialize(_between_groups(across, groups))
-    if bridges.isEmpty():
-        return groups
-    merged = _components(bridges)
+    merged = _components(_between_groups(across, groups))
     moved = groups.join(merged.toDF("group", "wider"), "group", "left").selectExpr("key", "coalesce(wider, group)")
     return materialize(merged.union(moved).distinct())
 
 
 def _linked(blocks: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def links(block: pa.Table) -> pa.Table:
-        return likeness.links(block)
+        return likeness.links(block.sort_by("rank"))
 
-    return blocks.join(texts, "key").groupBy("block").applyInArrow(links, "key binary, other binary")
+    ranked = blocks.join(texts, "key").select("block", "key", "text", merge_rank("key").alias("rank"))
+    return ranked.groupBy("block").applyInArrow(links, "key binary, other binary")
 
 
 def _components(links: DataFrame) -> DataFrame:
-    stars = materialize(links).selectExpr("explode(array(key, other)) AS key", "other AS hub")
-    return materialize(connected_components(stars, "key", "hub").toDF("key", "group"))
+    return component_leaders(links).toDF("key", "group")
 
 
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankloom.llm.frames import as_lists, column, sliced_udf
-from bankloom.llm.key_filters import KeyFilter, attach
+from bankloom.llm.frames import as_lists, attach, column, sliced_udf
 from bankloom.llm.stable_hashing import HashTables, rescaled, unit_vectors
 from bankloom.llm.words import run_starts
+from bankloom.operators.key_filters import KeyFilter
 from bankloom.scratch import materialize
 
 # A bucket is searched in tiles of about this many rows by this many queries, and a task takes a cell of tiles.
@@ -65,7 +65,8 @@ class NeighbourIndex:
         exhaustive = cls(rows, HashTables(n_dimensions), k, id_col, vector_col)
         sample = materialize(rows.orderBy(F.xxhash64("id", F.lit(seed)), "id", "vector").limit(sample_size))
         truth = exhaustive._nearest(sample).join(sample.toDF("query_id", "query"), "query_id")
-        pairs = rows.join(F.broadcast(truth), "id").groupBy("query", "id").agg(F.min("vector").alias("vector")).toArrow()
+        by_pair = rows.join(F.broadcast(truth), "id").groupBy("query_id", "query", "id")
+        pairs = by_pair.agg(F.min("vector").alias("vector")).toArrow()
         if not len(pairs):
             return exhaustive
         queries, neighbours = (unit_vectors(_matrix(pairs[name].combine_chunks())) for name in ("query", "vector"))

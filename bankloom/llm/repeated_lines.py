@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.llm.cuckoo import CuckooFilter
-from bankloom.llm.frames import as_lists, column, sliced_udf, text_of, unused_name
-from bankloom.llm.key_filters import KeyFilter, attach
+from bankloom.llm.frames import as_lists, attach, column, sliced_udf, text_of, unused_name
 from bankloom.llm.words import run_starts
+from bankloom.operators.key_filters import KeyFilter
 from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 from bankloom.session import ship_library

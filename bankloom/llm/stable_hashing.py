@@ -10,6 +10,7 @@ import numpy as np
 MAX_HASHES = 40
 # A slot is this many times as wide as the distance to a far neighbour, so neighbours fall at most a slot away.
 WIDTH_IN_RADII = 2.0
+MIN_RADIUS = 1e-3
 ROWS_PER_BUCKET = 16
 _STEPS = np.array([0, -1, 1])
 _QUERIES_AT_ONCE = 128
@@ -79,7 +80,7 @@ class HashTables:
 
     def tuned(self, queries: np.ndarray, neighbours: np.ndarray, n_rows: int, recall: float) -> HashTables:
         """The finest tables that find ``recall`` of these true neighbours in ``n_probes``, and the probes they need."""
-        radius = max(float(np.quantile(np.linalg.norm(queries - neighbours, axis=1), 0.9)), 1e-3)
+        radius = max(float(np.quantile(np.linalg.norm(queries - neighbours, axis=1), recall)), MIN_RADIUS)
         distinct, asker = np.unique(queries, axis=0, return_inverse=True)
         best = HashTables(self.n_dimensions)
         # A projection spares a query at least a third of the far rows, so more would only empty the buckets.

@@ -13,8 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.llm.frames import column, text_of, unused_name
-from bankloom.llm.key_filters import attach
+from bankloom.llm.frames import attach, column, text_of, unused_name
 from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
@@ -84,7 +83,7 @@ class TemplateTree:
 
         Numbers and long hexadecimal ids become wildcards at once. Then, from the root down, a segment
         keeps its branch only if it has ``min_support`` pages and their share of unwanted ones is
-        ``min_contrast`` standard errors from that of its siblings. The others merge, subtrees and all.
+        ``min_contrast`` standard errors from its usual sibling's. The others merge, subtrees and all.
         Segments past ``max_depth`` share one wildcard. A template's share is drawn towards its host's
         by ``smoothing`` imagined pages, and a host's likewise towards that of all pages.
         """
@@ -170,13 +169,22 @@ def _totals(shapes: DataFrame, *key: str) -> DataFrame:
 
 
 def _distinct_branches(shapes: DataFrame, level: int, min_support: int, min_contrast: float) -> DataFrame:
-    """The segments at ``level`` that a two-proportion test tells apart from their siblings."""
+    """The segments at ``level`` that a two-proportion test tells apart from the usual sibling.
+
+    Usual is the pool of rare segments or, if that is too small to tell, the median of the others.
+    """
     deeper = shapes.withColumn("segment", F.get("segments", level)).where("segment IS NOT NULL")
-    families = _totals(deeper, "host", "template").toDF("host", "template", "family_n", "family_unwanted")
-    supported = _totals(deeper, "host", "template", "segment").where(F.col("n") >= min_support)
-    share = "family_unwanted / family_n"
-    contrast = f"try_divide(abs(unwanted - n * ({share})), sqrt({share} * (1 - {share}) * n * (1 - n / family_n)))"
-    tested = lookup(supported, families, ["host", "template"]).where(F.expr(contrast) >= min_contrast)
+    siblings = _totals(deeper, "host", "template", "segment").withColumn("is_rare", F.col("n") < min_support)
+    rare_n, rare_unwanted = (F.sum(F.when(F.col("is_rare"), F.col(name))) for name in ("n", "unwanted"))
+    median = F.expr("percentile_approx(unwanted / n, 0.5) FILTER (WHERE NOT is_rare)")
+    families = siblings.groupBy("host", "template").agg(
+        F.when(rare_n >= min_support, rare_unwanted / rare_n).otherwise(median).alias("usual"),
+        F.expr("sum(unwanted) / sum(n) AS pooled"),
+        F.expr("sum(n) AS family_n"),
+    )
+    standard_error = "sqrt(pooled * (1 - pooled) * (1 / n + try_divide(1, family_n - n)))"
+    contrast = F.expr(f"try_divide(abs(unwanted / n - usual), {standard_error})")
+    tested = lookup(siblings.where("NOT is_rare"), families, ["host", "template"]).where(contrast >= min_contrast)
     return tested.select("host", "template", "segment")
 
 

@@ -1,18 +1,22 @@
-"""Join texts by containment or by similarity, as equi-joins on short pieces of the text."""
+"""Join texts by containment or by similarity, as equi-joins on short pieces of the text or on their hashes."""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import substrings
-from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
 _ANCHOR_LENGTHS = (32, 16, 8, 4, 3, 2, 1)
 
+# MinHash bands are made as long as they can be while this many of them suffice.
+MAX_BANDS = 100
+MAX_BAND_SIZE = 12
+
 
 def containment_join(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """Pair each row of ``texts`` with every row of ``needles`` that occurs literally in it.
@@ -34,41 +38,41 @@ def containment_join(texts: DataFrame, text: str, needles: DataFrame, needle: st
 
 
 def similarity_join(
-    left: DataFrame, right: DataFrame, threshold: float, gram_length: int = 3
+    left: DataFrame, right: DataFrame, threshold: float, gram_length: int = 3, miss_rate: float = 0.001
 ) -> DataFrame:
-    """All pairs of texts whose sets of n-grams have a Jaccard ``similarity`` of at least ``threshold``.
+    """Pairs of texts whose sets of n-grams have a Jaccard ``similarity`` of at least ``threshold``.
 
-    ``left`` and ``right`` have one text column each, named differently. The result is exact. With
-    every set sorted rarest gram first, two similar sets must share a gram near their starts, so
-    common grams never produce candidates (Xiao et al., "Efficient similarity joins for near
-    duplicate detection", 2008).
+    ``left`` and ``right`` have one text column each, named differently. Every pair is checked exactly.
+    Equal texts are always found; a pair right at the threshold is missed at about ``miss_rate``, and a
+    more similar one less often.
     """
     ratio = Fraction(str(threshold))
-    above, below = ratio.numerator, ratio.denominator
-    texts = left.toDF("text").selectExpr("*", "true AS is_left").unionByName(
-        right.toDF("text").selectExpr("*", "false AS is_left")
-    )
-    grams = texts.distinct().withColumn("gram", F.explode(substrings("text", gram_length)))
-    sets = materialize(
-        lookup(grams, grams.groupBy("gram").count(), ["gram"])
-        .groupBy("text", "is_left")
-        .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
-    )
-    starts = sets.selectExpr("*", "size(grams) AS n").selectExpr(
-        "*", f"posexplode(slice(grams, 1, n * {below - above} DIV {below} + 1)) AS (pos, gram)"
-    )
-    can_overlap_enough = f"least(a.n - a.pos, b.n - b.pos) * {above + below} >= (a.n + b.n) * {above}"
-    is_first_shared_gram = "NOT arrays_overlap(slice(a.grams, 1, a.pos), slice(b.grams, 1, b.pos))"
+    names = (*left.columns, *right.columns)
+    grams = [substrings(name, gram_length) for name in names]
     return (
-        starts.where("is_left")
-        .alias("a")
-        .join(starts.where("NOT is_left").alias("b"), "gram")
-        .where(f"{can_overlap_enough} AND {is_first_shared_gram}")
-        .withColumn("shared", F.expr("size(array_intersect(a.grams, b.grams))"))
-        .where(f"shared * {below} >= (a.n + b.n - shared) * {above}")
-        .selectExpr(
-            f"a.text AS {left.columns[0]}",
-            f"b.text AS {right.columns[0]}",
-            "shared / (a.n + b.n - shared) AS similarity",
-        )
+        similarity_candidates(left, right, threshold, gram_length, miss_rate)
+        .select(*names, F.size(F.array_intersect(*grams)).alias("_shared"), F.size(F.array_union(*grams)).alias("_all"))
+        .where(f"_shared * {ratio.denominator}L >= _all * {ratio.numerator}L")
+        .selectExpr(*names, "_shared / _all AS similarity")
     )
+
+
+def similarity_candidates(
+    left: DataFrame, right: DataFrame, threshold: float, gram_length: int = 3, miss_rate: float = 0.001
+) -> DataFrame:
+    """The distinct pairs that agree in a whole band of MinHashes, which unrelated texts practically never do."""
+    n_bands = {
+        size: math.ceil(math.log(miss_rate) / math.log1p(-min(threshold**size, 1 - miss_rate)))
+        for size in range(1, MAX_BAND_SIZE + 1)
+    }
+    size = max((size for size in n_bands if n_bands[size] <= MAX_BANDS), default=1)
+    minima = ", ".join(f"array_min(transform(_grams, gram -> xxhash64(gram, _band, {row})))" for row in range(size))
+
+    def banded(texts: DataFrame) -> DataFrame:
+        (name,) = texts.columns
+        grams = F.transform(substrings(name, gram_length), lambda gram: F.xxhash64(gram))
+        sets = materialize(texts.where(F.length(name) >= gram_length).distinct().withColumn("_grams", grams))
+        bands = sets.selectExpr("*", f"explode(sequence(1, {n_bands[size]})) AS _band")
+        return bands.selectExpr(name, f"xxhash64({minima}) AS _bucket")
+
+    return banded(left).join(banded(right), "_bucket").drop("_bucket").distinct()

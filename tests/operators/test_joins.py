@@ -1,14 +1,16 @@
-"""Text and date joins find exactly what comparing every pair would."""
+"""Text and date joins find what comparing every pair would; the similarity join all but its stated misses."""
 
 import random
+import string
 from datetime import date, timedelta
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from bankloom.operators.date_joins import as_of_join, with_nearby
-from bankloom.operators.text_joins import containment_join, similarity_join
+from bankloom.operators.text_joins import containment_join, similarity_candidates, similarity_join
 from tests.support.frames import tuples
 
 
@@ -34,7 +36,19 @@ def test_similarity(spark, threshold):
     grams = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in left + right}
     pairs = ((a, b, Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b]) or 1)) for a in left for b in right)
     expected = [(a, b, float(share)) for a, b, share in pairs if share >= Fraction(str(threshold))]
-    assert tuples(similarity_join(column_of(spark, "x", left), column_of(spark, "y", right), threshold)) == expected
+    found = tuples(similarity_join(column_of(spark, "x", left), column_of(spark, "y", right), threshold))
+    missed = set(expected) - set(found)
+    assert found == sorted(set(expected) - missed)
+    assert len(missed) <= 0.01 * len(expected) and all(a != b for a, b, _ in missed)
+
+
+def test_similarity_candidates_grow_with_the_texts_and_not_with_their_pairs(spark):
+    generator, counts = random.Random(0), []
+    for n in (10_000, 100_000):
+        names = ["".join(generator.choices(string.ascii_lowercase, k=14)) for _ in range(n)]
+        known = spark.createDataFrame(pa.table({"known": names}))
+        counts.append(similarity_candidates(known.selectExpr("'pos' || known AS seen"), known, 0.6).count())
+    assert 9_900 < counts[0] < 10_500 and counts[1] < 11 * counts[0]
 
 
 def dated_rows(seed, n, first, last):

@@ -10,9 +10,6 @@ from bankloom.functions.text import folded
 from bankloom.learning.voting import VotingModel, description_words, word_pieces
 from bankloom.operators.lookup import lookup
 
-# Every transaction carries this token. Its one faint vote goes to the most frequent category.
-_FALLBACK_TOKEN = "#any"
-
 
 def _category_evidence(transactions: DataFrame) -> DataFrame:
     size_class = "concat_ws(':', '#', payment_channel, int(signum(amount)), floor(log2(abs(amount) + 1)))"
@@ -20,28 +17,31 @@ def _category_evidence(transactions: DataFrame) -> DataFrame:
 
 
 def _with_category_tokens(evidence: DataFrame) -> DataFrame:
-    others = F.expr(f"array(size_class, '{_FALLBACK_TOKEN}')")
-    return evidence.withColumn("tokens", F.concat(word_pieces("words", 5), others))
+    return evidence.withColumn("tokens", F.concat(word_pieces("words", 5), F.array("size_class")))
 
 
 def fit_categories(transactions: DataFrame) -> VotingModel:
-    """Learn the primary category from a transaction's description, amount and payment channel."""
+    """Learn the primary category from a transaction's description, amount and payment channel.
+
+    The model's one vote without a token names the most frequent category, for rows without any evidence.
+    """
     labelled = transactions.withColumnRenamed(PRIMARY_CATEGORY, "label").where("label IS NOT NULL")
     examples = _category_evidence(labelled).groupBy("words", "size_class", "label").count()
     votes = VotingModel.fit(_with_category_tokens(examples), doubt=1.0).votes
     most_frequent = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1)
-    fallback = most_frequent.selectExpr(f"'{_FALLBACK_TOKEN}' AS token", "label", "0.001 AS weight")
-    return VotingModel(votes.where(f"token != '{_FALLBACK_TOKEN}'").unionByName(fallback))
+    fallback = most_frequent.selectExpr("CAST(NULL AS STRING) AS token", "label", "0.0 AS weight")
+    return VotingModel(votes.unionByName(fallback))
 
 
 def predict_categories(model: VotingModel, transactions: DataFrame) -> DataFrame:
     """Each transaction's ``predicted_category`` and ``confidence``, beside its ``actual_category``."""
     predictions = model.predict(_with_category_tokens(_category_evidence(transactions)), ["transaction_id"])
-    return transactions.join(predictions, "transaction_id", "left").selectExpr(
+    fallback = model.votes.where("token IS NULL").select("label").scalar()
+    return transactions.join(predictions, "transaction_id", "left").select(
         "transaction_id",
-        f"{PRIMARY_CATEGORY} AS actual_category",
-        "label AS predicted_category",
-        "coalesce(confidence, 0) AS confidence",
+        F.col(PRIMARY_CATEGORY).alias("actual_category"),
+        F.coalesce("label", fallback).alias("predicted_category"),
+        F.expr("coalesce(confidence, 0) AS confidence"),
     )
 
 

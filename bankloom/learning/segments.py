@@ -1,26 +1,25 @@
-"""Group accounts by their mix of spending categories, with k-means.
+"""Group accounts by their mix of spending categories, with k-means as joins and aggregates.
 
-MLlib's k-means starts from points that depend on how the rows are partitioned. Here the start
-depends on the data alone and means are summed as decimals, so equal input gives equal segments.
+Profiles and centres are rows of one category each, so there can be any number of categories, and
+only a few numbers per segment are collected. MLlib's k-means starts from points that depend on how
+the rows are partitioned. Here the start depends on the data alone and sums are decimals, so equal
+input gives equal segments.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.analytics.transactions import PRIMARY_CATEGORY, purchases
+from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
-MAX_CATEGORIES = 1_000
 MAX_PASSES = 30
 # Refining stops once a pass lowers the sum of squared distances by less than this share.
-TOLERANCE = 0.001
-# Starting centres are the best of this many tries on a sample of this many profiles.
-SEED_TRIES, SEED_SAMPLE = 16, 1_000
+TOLERANCE = 0.002
 
 
 class Segmentation(NamedTuple):
@@ -31,114 +30,90 @@ class Segmentation(NamedTuple):
 
 
 class _Grouping(NamedTuple):
-    """SQL that assigns a segment to a ``profile``, with the resulting means and squared error."""
+    """Each account's segment, each segment's ``mean`` per category and squared length, and the squared error."""
 
-    assignment: str
-    means: dict[int, np.ndarray]
+    assigned: DataFrame
+    centres: DataFrame
+    squared_lengths: dict[int, float]
     error: float
 
 
+def _exact_sum(value: str) -> str:
+    return f"double(sum(CAST({value} AS DECIMAL(28,24))))"
+
+
 def segment_accounts(transactions: DataFrame, n_segments: int = 6) -> Segmentation:
-    """The result is never worse than grouping accounts by their most frequent category."""
-    profiles, categories = _profiles(transactions)
-    best = _fit(profiles, len(categories), n_segments) if categories else _Grouping("0", {0: np.zeros(1)}, 0.0)
-    means = ", ".join(f"{segment}, {_vector(mean)}" for segment, mean in best.means.items())
-    assigned = (
-        profiles.selectExpr("*", f"{best.assignment} AS segment")
-        .selectExpr("*", f"map({means})[segment] AS mean")
-        .selectExpr("*", f"sqrt({_squared_distance('mean')}) AS distance")
-    )
-    mean_profile = F.map_from_arrays(_text_array(categories), F.first("mean")).alias("mean_profile")
-    return Segmentation(
-        assigned.select("account_id", "n_transactions", "segment", "distance"),
-        assigned.groupBy("segment").agg(F.expr("count(*) AS n_accounts"), mean_profile),
-    )
+    """Start from grouping accounts by their most frequent category, and improve on that."""
+    shares = _shares(transactions)
+    squares = shares.agg(F.expr(_exact_sum("share * share"))).first()[0] or 0.0
+    best = _measure(shares, _by_main_category(shares, n_segments), squares)
+    for _ in range(MAX_PASSES if squares else 0):
+        previous = best
+        if free := set(range(n_segments)) - set(best.squared_lengths):
+            best = _measure(shares, _with_farthest_alone(shares, best, min(free)), squares)
+        best = _measure(shares, _nearest(shares, best), squares)
+        if best.error >= previous.error * (1 - TOLERANCE):
+            break
+    mean_profile = F.expr("map_from_entries(sort_array(collect_list((category, mean)))) AS mean_profile")
+    segments = best.centres.groupBy("segment", "n_accounts").agg(mean_profile)
+    return Segmentation(_distances(shares, best), segments)
 
 
-def _profiles(transactions: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each account's share of purchases per category, and the categories in that order."""
-    counts = materialize(
+def _shares(transactions: DataFrame) -> DataFrame:
+    """Each account's ``share`` of purchases in each ``category`` that it has bought in."""
+    counts = (
         purchases(transactions)
         .where(f"{PRIMARY_CATEGORY} IS NOT NULL")
         .groupBy("account_id", F.expr(f"{PRIMARY_CATEGORY} AS category"))
         .count()
     )
-    categories = sorted(row.category for row in counts.select("category").distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"Spending profiles take at most {MAX_CATEGORIES} primary categories.")
-    mixes = counts.groupBy("account_id").agg(
-        F.expr("sum(count) AS n_transactions"), F.expr("map_from_entries(collect_list((category, count))) AS mix")
-    )
-    profiles = mixes.withColumn("categories", _text_array(categories)).selectExpr(
-        "account_id", "n_transactions", "transform(categories, c -> coalesce(mix[c], 0) / n_transactions) AS profile"
-    )
-    return materialize(profiles), categories
-
+    totals = counts.groupBy("account_id").agg(F.expr("sum(count) AS n_transactions"))
+    return materialize(lookup(counts, totals, ["account_id"]).selectExpr("*", "count / n_transactions AS share"))
 
-def _text_array(texts: list[str]) -> Column:
-    return F.lit(texts).cast("ARRAY<STRING>")
 
-
-def _fit(profiles: DataFrame, n_categories: int, n_segments: int) -> _Grouping:
-    starts = (_nearest(_seed_centres(profiles, n_segments)), _by_main_category(profiles, n_segments))
-    best = min((_measure(profiles, n_categories, start) for start in starts), key=lambda grouping: grouping.error)
-    for _ in range(MAX_PASSES):
-        previous, best = best, _measure(profiles, n_categories, _nearest(list(best.means.values())))
-        if best.error >= previous.error * (1 - TOLERANCE):
-            break
-    return best
-
-
-def _measure(profiles: DataFrame, n_categories: int, assignment: str) -> _Grouping:
-    """One pass over all profiles, which returns one row per segment."""
-    exact_sum = "sum(CAST({} AS DECIMAL(18,16)))".format
-    rows = (
-        profiles.groupBy(F.expr(f"{assignment} AS segment"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"array({', '.join(exact_sum(f'profile[{i}]') for i in range(n_categories))}) AS sums"),
-            F.expr(exact_sum("aggregate(profile, 0D, (sum, share) -> sum + share * share)") + " AS squares"),
-        )
-        .collect()
-    )
-    means = {row.segment: np.array(row.sums, dtype=float) / row.n for row in sorted(rows)}
-    error = sum(float(row.squares) - row.n * (means[row.segment] ** 2).sum() for row in sorted(rows))
-    return _Grouping(assignment, means, max(error, 0.0))
-
-
-def _by_main_category(profiles: DataFrame, n_segments: int) -> str:
+def _by_main_category(shares: DataFrame, n_segments: int) -> DataFrame:
     """The largest groups by most frequent category, and segment 0 for all the rest."""
-    main = "array_position(profile, array_max(profile))"
-    sizes = profiles.groupBy(F.expr(f"{main} AS main")).count()
-    largest = [row.main for row in sizes.orderBy(F.desc("count"), "main").take(n_segments - 1)]
-    return f"int(array_position(CAST(array({', '.join(map(str, largest))}) AS ARRAY<BIGINT>), {main}))"
-
-
-def _seed_centres(profiles: DataFrame, n_segments: int) -> list[np.ndarray]:
-    sampled = profiles.orderBy(F.xxhash64("account_id"), "account_id").take(SEED_SAMPLE)
-    points = np.array([row.profile for row in sampled])
-    distinct = np.unique(points, axis=0)
-    random = np.random.default_rng(0)
-
-    def attempt() -> tuple[float, np.ndarray]:
-        centres = random.permutation(distinct)[:n_segments]
-        for _ in range(MAX_PASSES):
-            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            nearest = distances.argmin(axis=1)
-            centres = np.array([points[nearest == index].mean(axis=0) for index in np.unique(nearest)])
-        return distances.min(axis=1).sum(), centres
-
-    return list(min((attempt() for _ in range(SEED_TRIES)), key=lambda outcome: outcome[0])[1])
-
-
-def _nearest(centres: list[np.ndarray]) -> str:
-    ranked = f"(centre, index) -> struct({_squared_distance('centre')}, index)"
-    return f"array_min(transform(array({', '.join(map(_vector, centres))}), {ranked})).index"
+    mains = shares.groupBy("account_id").agg(F.expr("min(struct(-count, category)).category AS main"))
+    largest = [row.main for row in mains.groupBy("main").count().orderBy(F.desc("count"), "main").take(n_segments - 1)]
+    place = F.array_position(F.lit(largest).cast("ARRAY<STRING>"), F.col("main"))
+    return mains.select("account_id", place.cast("INT").alias("segment"))
+
+
+def _measure(shares: DataFrame, assigned: DataFrame, squares: float) -> _Grouping:
+    assigned = materialize(assigned)
+    sizes = assigned.groupBy("segment").agg(F.expr("count(*) AS n_accounts"))
+    sums = shares.join(assigned, "account_id").groupBy("segment", "category").agg(F.expr(f"{_exact_sum('share')} sum"))
+    centres = materialize(lookup(sums, sizes, ["segment"]).selectExpr("* EXCEPT (sum)", "sum / n_accounts AS mean"))
+    lengths = sorted(centres.groupBy("segment", "n_accounts").agg(F.expr(_exact_sum("mean * mean"))).collect())
+    error = max(squares - sum(n_accounts * length for _, n_accounts, length in lengths), 0.0)
+    return _Grouping(assigned, centres, {segment: length for segment, _, length in lengths}, error)
+
+
+def _nearest(shares: DataFrame, grouping: _Grouping) -> DataFrame:
+    """A profile's own length is the same for every centre, so only its dot products decide."""
+    choices = ", ".join(
+        f"struct({length!r}D - 2 * {_exact_sum(f'IF(segment = {segment}, share * mean, 0)')} gap, {segment} segment)"
+        for segment, length in grouping.squared_lengths.items()
+    )
+    by_account = shares.join(grouping.centres, "category").groupBy("account_id")
+    return by_account.agg(F.expr(f"array_min(array({choices})).segment AS segment"))
 
 
-def _squared_distance(centre: str) -> str:
-    return f"aggregate(zip_with(profile, {centre}, (a, b) -> (a - b) * (a - b)), 0D, (sum, part) -> sum + part)"
+def _with_farthest_alone(shares: DataFrame, grouping: _Grouping, segment: int) -> DataFrame:
+    """Seed an unused segment with the account that, of all, lies farthest from its centre."""
+    farthest = _distances(shares, grouping).selectExpr("max(struct(distance, account_id)).account_id").scalar()
+    moved = F.when(F.col("account_id") == farthest, segment).otherwise(F.col("segment"))
+    return grouping.assigned.withColumn("segment", moved)
 
 
-def _vector(values: np.ndarray) -> str:
-    return f"array({', '.join(f'{value!r}D' for value in values.tolist())})"
+def _distances(shares: DataFrame, grouping: _Grouping) -> DataFrame:
+    """Categories that an account lacks add what the centre's length has beyond the account's own categories."""
+    lengths = grouping.centres.groupBy("segment").agg(F.expr(f"{_exact_sum('mean * mean')} AS length"))
+    own = (
+        shares.join(grouping.assigned, "account_id")
+        .join(grouping.centres, ["segment", "category"])
+        .groupBy("account_id", "n_transactions", "segment")
+        .agg(F.expr(f"{_exact_sum('pow(share - mean, 2)')} AS gaps"), F.expr(f"{_exact_sum('mean * mean')} AS met"))
+    )
+    distance = "sqrt(gaps + greatest(length - met, 0)) AS distance"
+    return lookup(own, lengths, ["segment"]).selectExpr("account_id", "n_transactions", "segment", distance)

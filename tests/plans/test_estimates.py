@@ -191,6 +191,13 @@ def test_segments_beat_grouping_by_main_category(spark, data_dir, warehouse, tmp
     assert_same_rows(segment_accounts(read_current(spark, data_dir).repartition(5)).accounts, result)
 
 
+def test_any_number_of_categories_is_segmented(spark):
+    bought = spark.range(1001).selectExpr("string(id % 3) AS account_id", f"string(id) AS {LABEL}")
+    segmentation = segment_accounts(bought.selectExpr("*", "false AS pending", "1 AS amount"))
+    assert [row["distance"] for row in dicts(segmentation.accounts)] == pytest.approx([0, 0, 0], abs=1e-9)
+    assert sorted(len(row["mean_profile"]) for row in dicts(segmentation.segments)) == [333, 334, 334]
+
+
 def test_forecast_beats_both_naive_forecasts(spark, data_dir, is_large, warehouse, tmp_path):
     result = learning.forecast_outflow(spark, data_dir, output=str(tmp_path))
     older, newer = split(purchases(data_dir))

@@ -62,3 +62,28 @@ def snapshot_totals(landed: DataFrame) -> DataFrame:
     )
     name = snapshot_name(F.col("kind"), F.col("bank"), F.col("fetched_at")).alias("snapshot_name")
     return totals.select(*snapshot, name, *totals.drop("kind", "bank", *snapshot).columns)
+
+
+def landed_outcomes(lines: DataFrame, ledger: DataFrame, kept: DataFrame) -> DataFrame:
+    """For each landed snapshot, whether it loaded, its records, and the number and amount of those still ``kept``.
+
+    The records of an asset report are its account entries.
+    """
+    items = "try_variant_get(document, '$.report.items', 'ARRAY<STRUCT<accounts: ARRAY<BOOLEAN>>>')"
+    snapshots = (
+        with_document(lines.withColumn("body", F.expr("IF(kind = 'asset_report', body, NULL)")))
+        .groupBy("import_key", "token_id", "kind", F.expr("fetched_at AS run_at"), F.expr("bank AS bank_name"))
+        .agg(F.expr(f"sum(array_size(flatten({items}.accounts))) AS n_accounts"))
+    )
+    totals = kept.groupBy("import_id").agg(F.expr("count(*) AS n_kept"), total("amount").alias("kept_amount"))
+    loaded = ledger.select("import_key", "import_id", "n_records").join(totals, "import_id", "left")
+    return snapshots.join(loaded, "import_key", "left").selectExpr(
+        "token_id",
+        "kind",
+        "run_at",
+        "bank_name",
+        "IF(import_id IS NULL, 'rejected', 'loaded') AS status",
+        "IF(import_id IS NULL, 0, coalesce(n_accounts, n_records)) AS n_records",
+        "coalesce(n_kept, 0) AS n_kept",
+        "kept_amount",
+    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import FILE_ENDINGS, file_bank, file_kind, file_time
-from bankloom.operators.documents import corruption, document_fault, with_document
+from bankloom.operators.documents import TOO_LARGE, corruption, document_fault, parsed_column, with_document
 from bankloom.operators.input_size import spread
 from bankloom.operators.sequences import Sequences
 from bankloom.operators.validation import record_faults
@@ -20,10 +20,17 @@ ACCOUNTS_METRIC = "Number of Accounts"
 
 
 def parsed_files(files: DataFrame, *kinds: str) -> DataFrame:
-    """The files of those kinds, described, with their ``document``."""
+    """The files of those kinds, described and parsed."""
     return with_document(spread(files_of_kind(files, *kinds)))
 
 
+def report_input(files: DataFrame, kind: str) -> DataFrame:
+    """``parsed_files`` for a report, which must fail rather than leave out a sound file that is too large to parse."""
+    parsed = parsed_column(kind)
+    refusal = F.raise_error(F.concat(F.lit("A JSON value is larger than Spark can parse in "), "file_path"))
+    return parsed_files(files, kind).withColumn(parsed, F.coalesce(parsed, F.when(corruption() == TOO_LARGE, refusal)))
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """Every file with what its name says, its size, and which delivery of that name it is."""
     sizes = files.selectExpr("* EXCEPT (body)", "bigint(octet_length(body)) AS n_bytes")
@@ -41,12 +48,13 @@ def inventory(files: DataFrame) -> DataFrame:
 def unreadable(files: DataFrame) -> DataFrame:
     """The JSON snapshots that are empty, malformed or have the wrong root, with their ``problem``."""
     json_kinds = [kind for kind, ending in FILE_ENDINGS.items() if ending == "json"]
-    return _having(parsed_files(files, *json_kinds), "problem", corruption()).drop("document")
+    problems = _having(parsed_files(files, *json_kinds), "problem", corruption())
+    return problems.where(F.col("problem") != TOO_LARGE).drop("document", "records")
 
 
 def invalid_documents(files: DataFrame) -> DataFrame:
     """The readable documents of any loadable kind that an import would refuse, with their first ``fault``."""
-    fault = F.when(F.isnull(corruption()), document_fault(DOCUMENTS))
+    fault = F.when(F.isnull(corruption()), document_fault(DOCUMENTS)).when(corruption() == TOO_LARGE, "$ is too large")
     return _having(parsed_files(files, *DOCUMENTS), "fault", fault).select("file_path", "kind", "fault")
 
 
@@ -57,9 +65,9 @@ def _having(rows: DataFrame, name: str, finding: Column) -> DataFrame:
 
 def transaction_faults(files: DataFrame) -> DataFrame:
     """Every faulty field of every record in the transaction files that hold a JSON array."""
-    faults = F.inline(record_faults("document", TRANSACTION))
+    faults = F.inline(record_faults("records", TRANSACTION))
     return (
-        parsed_files(files, "transactions")
+        report_input(files, "transactions")
         .select("file_path", faults)
         .withColumn("row_pos", F.expr("bigint(row_pos)"))
     )
@@ -67,9 +75,9 @@ def transaction_faults(files: DataFrame) -> DataFrame:
 
 def weekly_key_profile(files: DataFrame) -> DataFrame:
     """For each week of arrival, how often each key of a transaction is present, null or missing."""
-    records = parsed_files(files, "transactions").selectExpr(
+    records = report_input(files, "transactions").selectExpr(
         "trunc(to_date(landed_at), 'week') AS week_start",
-        "explode(try_cast(document AS ARRAY<MAP<STRING, VARIANT>>)) AS record",
+        "explode(try_cast(records AS ARRAY<MAP<STRING, VARIANT>>)) AS record",
     )
     # A record is counted with its first key, or with the null key if it has none.
     keys = materialize(
@@ -96,10 +104,10 @@ def record_counts(files: DataFrame) -> DataFrame:
 
     Both are null unless the file is an array of objects whose ``account_id`` is a string or null.
     """
-    account_ids = "try_cast(document AS ARRAY<STRUCT<account_id: VARIANT>>).account_id"
+    account_ids = "try_cast(records AS ARRAY<STRUCT<account_id: VARIANT>>).account_id"
     countable = "forall(ids, id -> schema_of_variant(id) IN ('STRING', 'VOID'))"
     return (
-        parsed_files(files, "transactions")
+        report_input(files, "transactions")
         .selectExpr("file_path", f"{account_ids} AS ids")
         .selectExpr("file_path", f"IF({countable}, CAST(ids AS ARRAY<STRING>), NULL) AS ids")
         .selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.analytics.files import parsed_files
+from bankloom.analytics.files import report_input
 from bankloom.functions.json_values import json_number, json_text
 from bankloom.functions.money import total
 from bankloom.operators.documents import array_elements
@@ -25,14 +25,16 @@ def _numbers(sql_type: str, *keys: str) -> list[Column]:
 
 def latest_positions(files: DataFrame) -> DataFrame:
     """Each account's positions in the last file that lists any, so sold positions disappear."""
-    documents = parsed_files(files, "investments_holdings")
-    holdings = materialize(
-        array_elements(documents, "$.holdings").select(
+    entries = materialize(
+        array_elements(report_input(files, "investments_holdings"), "$.holdings", "$.securities").select(
             *FILE_ORDER,
-            *_texts("account_id", "security_id"),
+            "path",
+            "pos",
+            *_texts("account_id", "security_id", "name", "ticker_symbol", "type"),
             *_numbers("DOUBLE", "quantity", "institution_value", "cost_basis"),
         )
-    ).dropna(subset=["account_id", "security_id"])
+    )
+    holdings = entries.where("path = '$.holdings'").dropna(subset=["account_id", "security_id"])
     last_files = latest(holdings, ["account_id"], FILE_ORDER).select("account_id", "file_path")
     positions = (
         holdings.join(last_files, ["account_id", "file_path"])
@@ -43,10 +45,8 @@ def latest_positions(files: DataFrame) -> DataFrame:
             F.expr("sum(cost_basis) AS cost_basis"),
         )
     )
-    securities = array_elements(documents, "$.securities").select(
-        "file_path", "pos", *_texts("security_id", "name", "ticker_symbol", "type")
-    )
     listed = ["file_path", "security_id"]
+    securities = entries.where("path = '$.securities'").select(*listed, "pos", "name", "ticker_symbol", "type")
     return positions.join(earliest(securities, listed, ["pos"]), listed, "left").selectExpr(
         "account_id",
         "security_id",
@@ -63,7 +63,7 @@ def latest_positions(files: DataFrame) -> DataFrame:
 def activity_totals(files: DataFrame) -> DataFrame:
     """Amounts and fees per account, type and currency, counting each trade's last version once."""
     group = ("account_id", "type", "iso_currency_code")
-    trades = array_elements(parsed_files(files, "investments_transactions"), "$.investment_transactions").select(
+    trades = array_elements(report_input(files, "investments_transactions"), "$.investment_transactions").select(
         *FILE_ORDER, "pos", *_texts("investment_transaction_id", *group), *_numbers(MONEY.sql, "amount", "fees")
     )
     identified = trades.where("investment_transaction_id IS NOT NULL")

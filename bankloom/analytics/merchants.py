@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.functions.json_values import json_number, json_text
 from bankloom.functions.text import folded, letters_only, without_numbers
 from bankloom.operators.graphs import connected_components
 from bankloom.operators.labelling import rule_matches
 from bankloom.operators.lookup import lookup
 from bankloom.operators.text_joins import similarity_join
 from bankloom.operators.versions import earliest
+from bankloom.schema.documents import DEGREES
 from bankloom.scratch import materialize
 
 
@@ -81,3 +83,22 @@ def rule_usage(statements: DataFrame, rules: DataFrame) -> DataFrame:
             "n_won",
         )
     )
+
+
+def answer_details(enriched: DataFrame) -> DataFrame:
+    """Each landed request with the merchant, place, category and counterparties in the enricher's ``answer``."""
+    parties = F.try_variant_get("answer", "$.counterparties", "ARRAY<STRUCT<name: STRING>>")
+    names = F.array_compact(parties["name"])
+    return enriched.select(
+        "id",
+        "description",
+        "amount",
+        "direction",
+        json_text("answer", "$.merchant_name").alias("merchant_name"),
+        json_text("answer", "$.website").alias("website"),
+        json_text("answer", "$.location.city").alias("location_city"),
+        json_number("answer", "$.location.lat", DEGREES.sql).alias("location_lat"),
+        json_text("answer", "$.personal_finance_category.primary").alias("personal_finance_category_primary"),
+        F.coalesce(F.array_size(parties), F.lit(0)).cast("BIGINT").alias("n_counterparties"),
+        F.when(F.array_size(names) > 0, F.array_join(names, ", ")).alias("counterparty_names"),
+    )

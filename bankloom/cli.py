@@ -8,6 +8,7 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,19 @@ from pyspark.sql import functions as F
 
 from bankloom.analytics.quality import constraint_violations, table_sizes
 from bankloom.functions.times import utc_now
-from bankloom.jobs import enrichment, refresh, retention
-from bankloom.jobs.exports import write_count_report
+from bankloom.jobs import categories, enrichment, refresh, retention
+from bankloom.jobs.exports import export_tables, write_count_report
 from bankloom.jobs.imports import FILE_KINDS, import_files
-from bankloom.operators.labelling import InBatches, rule_labeller
+from bankloom.operators.labelling import Enricher, InBatches, label_by_join, rule_enricher
 from bankloom.operators.logins import at_bank
 from bankloom.plans.catalog import all_plans
 from bankloom.schema.documents import DOCUMENTS
-from bankloom.schema.tables import LOADED_TABLES
+from bankloom.schema.tables import FAILED_REQUESTS, LOADED_TABLES
 from bankloom.session import build_session
 from bankloom.sources.database import Database
 from bankloom.sources.landing import read_landing_folder, stream_landing_folder
 from bankloom.sources.provider import LiveProvider
+from bankloom.sources.snapshots import BANK_GROUPS, LandingArea
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming.files import start_file_import
 
@@ -44,28 +46,41 @@ def run_plan(spark: SparkSession, args: Namespace) -> None:
     settings = dict(setting.split("=", 1) for setting in args.set)
     if unknown := settings.keys() - parameters.keys():
         raise SystemExit(f"{args.plan} has no setting {', '.join(sorted(unknown))}")
-    result = plan(spark, args.data_dir, **{name: _like(parameters[name].default, settings[name]) for name in settings})
+    result = plan(spark, args.data_dir, **{name: _setting(parameters[name], settings[name]) for name in settings})
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
 
 
-def _like(default: Any, text: str) -> Any:
-    """Read a setting as the type of its default. A function is named as ``module:function``."""
-    if isinstance(default, date):
-        return type(default).fromisoformat(text)
-    if callable(default):
-        return pkgutil.resolve_name(text)
-    return text if default is None else type(default)(text)
+def _setting(parameter: inspect.Parameter, text: str) -> Any:
+    """Read a setting as its declared type. An enricher is named as ``module:function``."""
+    readers = {
+        "int": int,
+        "float": float,
+        "date": date.fromisoformat,
+        "datetime": datetime.fromisoformat,
+        "Enricher": pkgutil.resolve_name,
+    }
+    return readers.get(parameter.annotation.removesuffix(" | None"), str)(text)
 
 
 def refresh_logins(warehouse: Warehouse, args: Namespace) -> None:
     """Fetch every linked login from the provider, land the replies and load the kinds that have tables."""
     provider = LiveProvider(pkgutil.resolve_name(args.client), concurrency=args.concurrency)
     logins = at_bank(warehouse.spark.read.parquet(args.logins), args.bank)
-    schedule = refresh.schedule_all(logins, args.run_at, args.kinds)
-    refresh.refresh_banks(warehouse, provider, logins, schedule, args.landing, args.kinds)
+    landing = LandingArea(warehouse.spark, args.landing, args.bank_groups)
+    if categories.KIND in args.kinds:
+        this_run = f"SELECT {args.run_at:%Y%m%d%H%M%S} AS fetch_id, TIMESTAMP_NTZ '{args.run_at}' AS run_at"
+        categories.fetch_categories(warehouse, provider, warehouse.spark.sql(this_run), landing)
+    if kinds := [kind for kind in args.kinds if kind != categories.KIND]:
+        schedule = refresh.schedule_all(logins, args.run_at, kinds)
+        refresh.refresh_banks(warehouse, provider, logins, schedule, landing, kinds)
+
+
+def import_replies(warehouse: Warehouse, args: Namespace) -> None:
+    """Load what earlier refreshes have landed, without asking the provider."""
+    refresh.import_landed(warehouse, LandingArea(warehouse.spark, args.landing), args.kinds)
 
 
 def import_folder(warehouse: Warehouse, args: Namespace) -> None:
@@ -85,14 +100,24 @@ def enrich_statements(warehouse: Warehouse, args: Namespace) -> None:
         prepared = enrichment.requests_from_table(Database(args.source).read(spark, args.table, args.split_on))
     else:
         prepared = enrichment.requests_from_files(read_landing_folder(spark, args.source, ["statement"]))
-    if args.rules:
-        labeller = rule_labeller(spark.read.parquet(args.rules))
+    if args.join_rules:
+        labeller = partial(label_by_join, rules=spark.read.parquet(args.join_rules))
     else:
-        labeller = InBatches(pkgutil.resolve_name(args.enricher))
-    labelled = enrichment.enrich(warehouse, prepared, labeller, args.landing)
+        labeller = InBatches(_enricher(spark, args))
+    labelled = enrichment.enrich(warehouse, prepared, labeller, LandingArea(spark, args.landing))
     labelled.selectExpr("count(*) - count(error) AS n_enriched", "count(error) AS n_failed").show()
 
 
+def retry_requests(warehouse: Warehouse, args: Namespace) -> None:
+    """Send the requests of failed batches again, so that only the bad lines stay failed."""
+    enrichment.retry_failed(warehouse, _enricher(warehouse.spark, args), LandingArea(warehouse.spark, args.landing))
+    print("Requests still failed:", warehouse.read(FAILED_REQUESTS).count())
+
+
+def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
+    return rule_enricher(spark.read.parquet(args.rules)) if args.rules else pkgutil.resolve_name(args.enricher)
+
+
 def count_files(spark: SparkSession, args: Namespace) -> None:
     """Write the number of transactions and accounts in each file of a folder as CSV."""
     write_count_report(read_landing_folder(spark, args.folder, ["transactions"], args.prefix), args.report)
@@ -129,8 +154,12 @@ def check_tables(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def export_table(warehouse: Warehouse, args: Namespace) -> None:
-    """Copy a stored table to a SQL database, replacing the table of that name there."""
-    Database(args.jdbc_url).write(_stored(warehouse, args.table), args.table)
+    """Copy a stored table, or "all" loaded ones, to a SQL database, replacing the tables of those names there."""
+    database = Database(args.jdbc_url)
+    if loaded := [table for table in LOADED_TABLES if args.table in ("all", table.name)]:
+        export_tables({table: warehouse.read(table) for table in loaded}, database)
+    else:
+        database.write(_stored(warehouse, args.table), args.table)
 
 
 def delete_rows(warehouse: Warehouse, args: Namespace) -> None:
@@ -142,8 +171,8 @@ def delete_rows(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def compact_tables(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite tables that consist of many writes, and print the folders that can now be expired."""
-    retention.compact(warehouse, args.max_parts)
+    """Make every partition one folder, and print the folders that can now be expired."""
+    retention.compact(warehouse)
     print(*warehouse.unused_folders(), sep="\n")
 
 
@@ -172,6 +201,10 @@ def _parser() -> ArgumentParser:
     fetch.add_argument("--bank", default="", help="only logins whose bank name contains this")
     fetch.add_argument("--run-at", type=datetime.fromisoformat, default=utc_now(), help="repeat it to resume a run")
     fetch.add_argument("--concurrency", type=int, default=LiveProvider.concurrency)
+    fetch.add_argument("--bank-groups", type=int, default=BANK_GROUPS, help="landing folders per kind and month")
+
+    reload = command("import-landed", import_replies, "warehouse", "landing")
+    reload.add_argument("--kinds", nargs="+", default=refresh.LOGIN_KINDS, choices=refresh.LOGIN_KINDS)
 
     load = command("import", import_folder, "warehouse", "folder")
     load.add_argument("--kinds", nargs="+", default=FILE_KINDS, choices=DOCUMENTS)
@@ -182,9 +215,12 @@ def _parser() -> ArgumentParser:
     enrich = command("enrich", enrich_statements, "warehouse", "source", "landing")
     enrich.add_argument("--table", help="read this table; the source is then a JDBC address")
     enrich.add_argument("--split-on", metavar="COLUMN", help="read the table in parallel ranges of this column")
-    labels = enrich.add_mutually_exclusive_group(required=True)
-    labels.add_argument("--rules", metavar="PARQUET")
-    labels.add_argument("--enricher", metavar="MODULE:FUNCTION")
+    for subparser in (enrich, command("retry", retry_requests, "warehouse", "landing")):
+        labels = subparser.add_mutually_exclusive_group(required=True)
+        labels.add_argument("--rules", metavar="PARQUET", help="a rule table, used as the enricher")
+        labels.add_argument("--enricher", metavar="MODULE:FUNCTION")
+        if subparser is enrich:
+            labels.add_argument("--join-rules", metavar="PARQUET", help="a rule table of any size, used by a join")
 
     count = command("count", count_files, "folder", "report")
     show = command("show", show_tables, "warehouse")
@@ -192,7 +228,7 @@ def _parser() -> ArgumentParser:
     query = command("sql", query_tables, "warehouse", "query")
     check = command("check", check_tables, "warehouse")
     command("export", export_table, "warehouse", "table", "jdbc_url")
-    command("compact", compact_tables, "warehouse").add_argument("--max-parts", type=int, default=retention.MAX_PARTS)
+    command("compact", compact_tables, "warehouse")
 
     delete = command("delete", delete_rows, "warehouse")
     delete.add_argument("--imports", nargs="+", type=int, metavar="ID")

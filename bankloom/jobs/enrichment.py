@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,16 +12,44 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.money import parse_money, statement_direction
 from bankloom.functions.times import iso_json, time_literal
-from bankloom.operators.labelling import REQUEST_FIELDS, InBatches, Label, Labeller
+from bankloom.operators.labelling import REQUEST_FIELDS, Enricher, InBatches, Label, Labeller
+from bankloom.operators.lookup import lookup
 from bankloom.operators.sequences import with_positions
+from bankloom.operators.versions import latest
 from bankloom.schema import tables
+from bankloom.schema.tables import FAILED_REQUESTS, REQUEST_COLUMNS
 from bankloom.scratch import materialize
-from bankloom.sources.snapshots import land_snapshots
+from bankloom.sources.snapshots import Feed, LandingArea
 from bankloom.sources.statement_files import read_statement_files
-from bankloom.sources.warehouse import Warehouse
+from bankloom.sources.warehouse import Run, Warehouse
 
 STATEMENT_CURRENCY = "CAD"
 MAX_DESCRIPTION_LENGTH = 255
+RETRY_BATCH_SIZE = 25
+
+_LABEL = {"rule_id": "BIGINT", "merchant_name": "STRING", "category_id": "STRING"}
+# A request with its label and the enricher's whole answer. ``failure_id`` is set if it took a retry.
+ENRICHED = Feed(
+    "enriched",
+    {**REQUEST_COLUMNS, "batch_no": "BIGINT", "failure_id": "STRING", **_LABEL, "answer": "VARIANT"},
+    order=("id",),
+    indexed=(*REQUEST_COLUMNS, "failure_id"),
+)
+_OUTCOME = FAILED_REQUESTS.columns | _LABEL
+
+# The fields of a fetched transaction that the provider derives from its description.
+ENRICHED_FIELDS = (
+    "merchant_name",
+    "merchant_entity_id",
+    "website",
+    "logo_url",
+    "payment_channel",
+    "category",
+    "category_id",
+    "personal_finance_category",
+    "location",
+    "counterparties",
+)
 
 
 class Prepared(NamedTuple):
@@ -94,26 +125,93 @@ def in_statement_order(batches: InBatches) -> Labeller:
     return label
 
 
-def check_descriptions(requests: list[dict[str, Any]], account_type: str) -> list[Label]:
-    """An enricher for dry runs: it labels nothing, but refuses a batch with an unusable description."""
+def check_descriptions(
+    requests: list[dict[str, Any]], account_type: str, then: Enricher | None = None
+) -> Sequence[Label | Mapping[str, Any]]:
+    """An enricher that refuses a batch with an unusable description, and passes others on or labels nothing."""
     for request in requests:
         if not 0 < len(request["description"]) <= MAX_DESCRIPTION_LENGTH:
             raise ValueError(f"the description of {request['id']} is empty or too long")
-    return [Label()] * len(requests)
+    return then(requests, account_type) if then else [Label()] * len(requests)
 
 
-def enrich(warehouse: Warehouse, prepared: Prepared, labeller: Labeller, landing: str) -> DataFrame:
-    """Label all requests once and return them, those of failed batches with their ``error``.
+def with_known_answers(fetched: DataFrame, enricher: Enricher) -> Labeller:
+    """Send each request with ``known_answer``: as JSON, what the provider last said about the same description."""
+    known = latest(fetched.where("name IS NOT NULL"), ["name"]).select(
+        F.col("name").alias("description"), iso_json(F.struct(*ENRICHED_FIELDS)).alias("known_answer")
+    )
+    batches = InBatches(enricher, sent_fields=(*REQUEST_FIELDS, "known_answer"))
+    return lambda requests: batches(lookup(requests, known, ["description"], "left")).drop("known_answer")
+
+
+def repeat_known_answers(requests: list[dict[str, Any]], account_type: str) -> list[Mapping[str, Any]]:
+    """An enricher that asks nobody. Where no answer is known, every field is null."""
+    known = (request["known_answer"] for request in requests)
+    return [json.loads(answer) if answer else dict.fromkeys(ENRICHED_FIELDS) for answer in known]
+
+
+def enrich(warehouse: Warehouse, prepared: Prepared, labeller: Labeller, landing: LandingArea) -> DataFrame:
+    """Label the requests that no earlier run has sent, and return the outcome of all, a failure with its ``error``.
+
+    Answers are landed as JSON unless there are none. Rejects and the requests of failed batches are
+    added to their tables, where the latter wait for ``retry_failed``. Equal requests are counted, so a
+    line that comes twice is enriched twice, however often the job is run.
+    """
+    requests = _padded(prepared.requests, REQUEST_COLUMNS).select(*REQUEST_COLUMNS)
+    has_history = landing.deliveries(ENRICHED) or warehouse.manifest().tables.get(FAILED_REQUESTS.name)
+    sent = _stacked(REQUEST_COLUMNS, landing.index(ENRICHED), warehouse.read(FAILED_REQUESTS))
+    labelled = materialize(labeller(requests.exceptAll(sent) if has_history else requests))
+    with warehouse.run() as run:
+        _land(run, labelled, landing)
+        store_failures(run, labelled)
+        rejects = prepared.rejects
+        if run.has_data(tables.REJECTED_STATEMENTS):
+            rejects = rejects.exceptAll(run.read(tables.REJECTED_STATEMENTS))
+        run.append(tables.REJECTED_STATEMENTS, rejects)
+    return outcomes(warehouse, requests, landing) if has_history else _stacked(_OUTCOME, labelled)
+
+
+def store_failures(run: Run, labelled: DataFrame) -> None:
+    """Keep the whole requests of failed batches, each under an id of its own."""
+    failed = labelled.where("error IS NOT NULL").withColumn("failure_id", F.expr("uuid()"))
+    run.append(FAILED_REQUESTS, _padded(failed, FAILED_REQUESTS.columns))
 
-    Enriched rows are landed as JSON unless there are none. The rejects and failed requests replace
-    those of the previous run; the ``failed_requests`` table can be passed back in for a retry.
+
+def retry_failed(
+    warehouse: Warehouse, enricher: Enricher, landing: LandingArea, batch_size: int = RETRY_BATCH_SIZE
+) -> None:
+    """Send the stored failures again in ever smaller batches. Only requests that fail alone stay stored.
+
+    An answer lands under its ``failure_id``, so a run that stopped after landing is not repeated.
     """
-    labelled = materialize(labeller(prepared.requests))
-    enriched = labelled.where("error IS NULL").drop("error")
     with warehouse.run() as run:
-        run.overwrite(tables.REJECTED_STATEMENTS, prepared.rejects)
-        run.overwrite(tables.FAILED_REQUESTS, labelled.where("error IS NOT NULL"))
-        if not enriched.isEmpty():
-            snapshot = enriched.selectExpr("'enriched' AS kind", "CAST(NULL AS STRING) AS bank", "*")
-            land_snapshots(snapshot.withColumn("fetched_at", time_literal(run.clock)), landing, ["id"])
-    return labelled
+        if run.has_data(FAILED_REQUESTS):
+            pending = run.read(FAILED_REQUESTS).join(landing.index(ENRICHED), "failure_id", "left_anti").drop("error")
+            labelled = materialize(InBatches(enricher, batch_size, halve_failures=True)(pending))
+            _land(run, labelled, landing)
+            run.overwrite(FAILED_REQUESTS, labelled.where("error IS NOT NULL"))
+
+
+def outcomes(warehouse: Warehouse, requests: DataFrame, landing: LandingArea) -> DataFrame:
+    """What has become of those requests: the landed ones with their label, the failed ones with their ``error``."""
+    everything = _stacked(_OUTCOME, landing.read(ENRICHED), warehouse.read(FAILED_REQUESTS))
+    request = F.struct(*REQUEST_COLUMNS).alias("request")
+    asked = _padded(requests, REQUEST_COLUMNS).select(request).distinct()
+    return lookup(everything.select("*", request), asked, ["request"], "left_semi").drop("request")
+
+
+def _land(run: Run, labelled: DataFrame, landing: LandingArea) -> None:
+    enriched = labelled.where("error IS NULL")
+    if not enriched.isEmpty():
+        stamps = {"kind": F.lit("enriched"), "fetched_at": time_literal(run.clock), "answer": F.parse_json("answer")}
+        landing.land(ENRICHED, _padded(enriched.withColumns(stamps), ENRICHED.columns))
+
+
+def _padded(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``rows`` with nulls for those of the typed ``columns`` that they lack."""
+    lacking = (f"CAST(NULL AS {sql}) AS {name}" for name, sql in columns.items() if name not in rows.columns)
+    return rows.selectExpr("*", *lacking)
+
+
+def _stacked(columns: dict[str, str], *frames: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (_padded(rows, columns).select(*columns) for rows in frames))

@@ -15,9 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.jobs.ledger import enter_snapshots, not_imported, read_ledger, restart_numbering
+from bankloom.jobs.ledger import enter_snapshots, not_imported, read_ledger, restart_numbering, worth_parsing
 from bankloom.jobs.loaders import LOADERS
-from bankloom.operators.documents import corruption, document_fault, with_document
+from bankloom.operators.documents import corruption, document_fault, parsed_column, with_document
 from bankloom.operators.input_size import spread
 from bankloom.operators.merge import unseen
 from bankloom.operators.validation import typed_document
@@ -31,7 +31,8 @@ from bankloom.sources.warehouse import Run, Warehouse
 
 FILE_KINDS = ("transactions", "liabilities", "recurring_transactions", "asset_report")
 
-_SNAPSHOT = ("import_key", "kind", "bank", "file_name", "file_path", "fetched_at", "landed_at")
+_SNAPSHOT = ("import_key", "kind", "token_id", "bank", "file_name", "file_path", "fetched_at", "landed_at")
+_STRETCH_RECORDS = 256
 # In the ledger, an asset report counts for the transactions nested in it.
 _ASSET_TRANSACTIONS = "flatten(flatten(asset_report[0].report_items.accounts).transactions)"
 
@@ -45,10 +46,18 @@ class Admission:
     counts: dict[str, int]
 
     def records(self, kind: str) -> DataFrame:
-        """The admitted records of one kind, tagged with their import as ``fetch_id``."""
-        import_ids = self.admitted.selectExpr("file_path", "import_id AS fetch_id")
-        tagged = self.checked.where(f"kind = '{kind}' AND row_pos IS NOT NULL").join(import_ids, "file_path")
-        return tagged.selectExpr("fetch_id", "row_pos", "fetched_at", "bank", "file_path", f"{kind}.*")
+        """The admitted records of one kind, tagged with their import as ``fetch_id``.
+
+        A snapshot is joined to its id a stretch at a time, so a huge one does not end up in one task.
+        """
+        stretches = f"explode(sequence(0, n_records DIV {_STRETCH_RECORDS})) AS stretch"
+        import_ids = self.admitted.selectExpr("file_path", "import_id AS fetch_id", stretches)
+        return (
+            self.checked.where(f"kind = '{kind}' AND row_pos IS NOT NULL")
+            .withColumn("stretch", F.expr(f"row_pos DIV {_STRETCH_RECORDS}"))
+            .join(import_ids, ["file_path", "stretch"])
+            .selectExpr("fetch_id", "row_pos", "fetched_at", "token_id", "bank", "file_path", f"{kind}.*")
+        )
 
     def load(self, run: Run) -> None:
         """Merge the records into their tables. Kinds share no table, so they go side by side."""
@@ -82,18 +91,19 @@ def rebuild_tables(warehouse: Warehouse, files: DataFrame, clock: datetime | Non
 def admit_files(run: Run, files: DataFrame, kinds: Sequence[str], order: Sequence[str] = FILE_ORDER) -> Admission:
     """``admit`` for landed files. Asset reports are known by path, all other kinds by name."""
     import_key = "IF(kind = 'asset_report', file_path, file_name)"
-    snapshots = spread(files_of_kind(files, *kinds)).selectExpr("*", f"{import_key} AS import_key", "0 AS first_pos")
-    documents = with_document(not_imported(run, snapshots)).withColumn("problem", corruption())
+    snapshots = spread(files_of_kind(files, *kinds)).selectExpr(
+        "*", f"{import_key} AS import_key", "CAST(NULL AS BIGINT) AS token_id", "0 AS first_pos"
+    )
+    documents = with_document(worth_parsing(run, snapshots)).withColumn("problem", corruption())
     return admit(run, documents, kinds, order)
 
 
 def admit(run: Run, snapshots: DataFrame, kinds: Sequence[str], order: Sequence[str]) -> Admission:
-    """Enter the first valid snapshot of each ``import_key`` in the ledger, and quarantine bad ones.
+    """Enter the first valid snapshot of each new ``import_key`` in the ledger, and quarantine bad ones.
 
-    The keys must be ``not_imported``. A snapshot is all rows of one ``file_path``: a whole file, or
-    the pages of a fetch. Each row has the ledger's descriptive columns, its ``body`` and parsed
-    ``document``, the position of its first record (``first_pos``), and the ``problem`` that kept it
-    from parsing, if any.
+    A snapshot is all rows of one ``file_path``: a whole file, or the pages of a fetch. Each row has
+    the ledger's descriptive columns, its ``body`` as ``with_document`` parses it, the position of its
+    first record (``first_pos``), and the ``problem`` that kept it from parsing, if any.
     """
     identity = list(dict.fromkeys([*_SNAPSHOT, *order]))
     checked = materialize(_one_row_per_record(_check(snapshots, kinds), kinds, identity))
@@ -103,20 +113,16 @@ def admit(run: Run, snapshots: DataFrame, kinds: Sequence[str], order: Sequence[
         .groupBy(*identity, "asset_report_id")
         .agg(F.expr("every(problem IS NULL) AS is_valid"), F.expr("sum(n_records) AS n_records"))
     )
-    admitted, counts = enter_snapshots(run, earliest(verdicts.where("is_valid"), ["import_key"], order), order)
-
-    rejected = _newly_rejected(run, checked, admitted, order)
-    if counts or not rejected.isEmpty():
-        run.append(tables.REJECTED_FILES, rejected)
+    valid = not_imported(run, verdicts.where("is_valid"))
+    admitted, counts = enter_snapshots(run, earliest(valid, ["import_key"], order), order)
+    run.append(tables.REJECTED_FILES, _newly_rejected(run, checked, admitted, order))
     return Admission(checked, admitted, counts)
 
 
 def _check(snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Give each row its ``problem`` and ``detail``, or its typed records in a column named after its kind."""
-    documents = {
-        kind: F.when(F.expr(f"kind = '{kind}' AND problem IS NULL"), typed_document("document", DOCUMENTS[kind]))
-        for kind in kinds
-    }
+    typed = {kind: typed_document(parsed_column(kind), DOCUMENTS[kind]) for kind in kinds}
+    documents = {kind: F.when(F.expr(f"kind = '{kind}' AND problem IS NULL"), typed[kind]) for kind in kinds}
     return (
         snapshots.withColumn("detail", F.when(F.isnull("problem"), document_fault(kinds)))
         .withColumn("problem", F.expr("IF(detail IS NULL, problem, 'invalid')"))
@@ -153,7 +159,7 @@ def _newly_rejected(run: Run, checked: DataFrame, admitted: DataFrame, order: Se
     """Bad snapshots, unless their name had already loaded or they are in quarantine already."""
     place = f"struct({', '.join(order)})"
     rejected = (
-        earliest(checked.where("problem IS NOT NULL"), ["file_path"], ["first_pos"])
+        earliest(not_imported(run, checked.where("problem IS NOT NULL")), ["file_path"], ["first_pos"])
         .join(admitted.selectExpr("import_key", f"{place} AS loaded_at"), "import_key", "left")
         .where(f"loaded_at IS NULL OR {place} < loaded_at")
     )

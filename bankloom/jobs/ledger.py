@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.jobs.loaders import LOADERS, stamped
-from bankloom.operators.input_size import is_small
+from bankloom.operators.key_filters import KeyFilter
 from bankloom.operators.merge import unseen
 from bankloom.operators.sequences import with_increasing_ids
 from bankloom.schema import tables
@@ -27,15 +27,16 @@ def read_ledger(source: Warehouse | Run) -> DataFrame:
 
 
 def not_imported(run: Run, snapshots: DataFrame) -> DataFrame:
-    """The rows whose ``import_key`` is not in the ledger.
+    """The rows whose ``import_key`` is not in the ledger."""
+    return unseen(snapshots, read_ledger(run), ["import_key"])
 
-    A large ledger is compared with the keys alone, so the bodies of known files are not shuffled.
-    """
-    ledger = read_ledger(run)
-    if is_small(ledger):
-        return snapshots.join(ledger, "import_key", "left_anti")
-    new_keys = unseen(snapshots.select("import_key").distinct(), ledger, ["import_key"])
-    return snapshots.join(materialize(new_keys), "import_key", "left_semi")
+
+def worth_parsing(run: Run, snapshots: DataFrame) -> DataFrame:
+    """All rows that are ``not_imported`` and few others, chosen where they lie so that no body is shuffled."""
+    if not run.has_data(tables.IMPORTS) and not run.has_data(tables.ASSET_IMPORTS):
+        return snapshots
+    new_keys = materialize(not_imported(run, snapshots.select("import_key")))
+    return snapshots.where(KeyFilter.of(new_keys, "import_key").passes(F.col("import_key")))
 
 
 def enter_snapshots(run: Run, snapshots: DataFrame, order: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:

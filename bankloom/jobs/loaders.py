@@ -1,8 +1,8 @@
 """How the records of each kind reach their tables.
 
-Records are typed and nested, and carry ``fetch_id`` (their import), ``fetched_at`` and ``row_pos``.
-``order`` names the columns that put their fetches in load order. The same loaders serve landed
-files, provider replies, typed fetches and streams.
+Records are typed and nested, and carry ``fetch_id`` (their import), ``fetched_at`` and ``row_pos``;
+transactions also ``token_id``. ``order`` names the columns that put their fetches in load order.
+The same loaders serve landed files, provider replies, typed fetches and streams.
 """
 
 from __future__ import annotations
@@ -32,16 +32,18 @@ def _replace(run: Run, target: VersionedTables, records: DataFrame, order: Seque
     """
     key, order = target.current.key, [*order, "row_pos"]
     versions = stamped(run, merge.tagged_versions(records, key, order))
-    current, history = run.write_split(target.current, versions, "is_current", target.child_list)
-    run.upsert(target.current, current, {target.children: merge.children_of(current.rows, key, target.child_list)})
+    current, history = run.write_split(versions, "is_current", target.current, target.history, target.child_list)
+    inherited = [name for name in ("account_id", "token_id") if name in target.children.columns and name not in key]
+    children, old_children = (merge.children_of(v.rows, key, target.child_list, *inherited) for v in (current, history))
+    replaced = run.upsert(target.current, current, {target.children: children})
     run.append(target.history, history)
-    run.append(target.children_history, merge.children_of(history.rows, key, target.child_list))
+    run.append(target.children_history, old_children)
 
-    if run.has_data(target.current):
-        stored = {target.history: run.read(target.current), target.children_history: run.read(target.children)}
-        displacing = merge.sized_against(merge.displacing_imports(records, key, order), stored[target.history])
-        for archive, rows in stored.items():
-            run.append(archive, stamped(run, rows.drop("file_import_id").join(displacing, list(key))))
+    if replaced:
+        archives = {target.current: target.history, target.children: target.children_history}
+        displacing = merge.sized_against(merge.displacing_imports(records, key, order), run.read(target.current))
+        for table, rows in replaced.items():
+            run.append(archives[table], stamped(run, rows.drop("file_import_id").join(displacing, list(key))))
 
 
 def _keep_first(run: Run, table: Table, records: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,36 +1,48 @@
-"""Fetch from the provider, land what it sent, and load it."""
+"""Fetch from the provider and land what it sent; then load what has landed, in the same run or a later one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import snapshot_name
 from bankloom.functions.times import time_literal
 from bankloom.jobs.imports import admit
-from bankloom.jobs.ledger import not_imported
+from bankloom.jobs.ledger import read_ledger
 from bankloom.jobs.loaders import LOADERS
-from bankloom.operators.documents import with_document
+from bankloom.operators.documents import TOO_LARGE, corruption, with_document
 from bankloom.operators.logins import linked, without_token
 from bankloom.operators.merge import unseen
 from bankloom.schema import tables
-from bankloom.scratch import materialize
 from bankloom.sources.provider import FETCH_KEY, PAGED_KIND, Provider
-from bankloom.sources.snapshots import land_snapshots
+from bankloom.sources.snapshots import Feed, LandingArea
 from bankloom.sources.warehouse import Run, Warehouse
 
 REFRESHED_KINDS = ("accounts", "transactions", "liabilities")
-
-
-class Fetched(NamedTuple):
-    """Every call that was made, and the successful ones as read back from the landing area."""
-
-    calls: DataFrame
-    landed: DataFrame
+LOGIN_KINDS = (*REFRESHED_KINDS, "recurring_transactions", "asset_report")
+
+# One line for each call. A failed call of a paged fetch closes its snapshot, even an empty one. Other
+# failed calls give no snapshot, and are noted under a kind of their own.
+REPLIES = Feed(
+    "replies",
+    {
+        "token_id": "BIGINT",
+        "asked_kind": "STRING",
+        "page_offset": "INT",
+        "n_waits": "BIGINT",
+        "error_code": "STRING",
+        "body": "STRING",
+    },
+    order=("token_id", "page_offset"),
+    indexed=("token_id", "kind", "fetched_at", "bank", "asked_kind", "page_offset", "error_code"),
+)
+FAILED_CALLS = "failed_calls"
+
+# Two logins at one bank can be fetched in the same second, so a file name would not tell them apart.
+IMPORT_KEY = "concat_ws('/', 'provider', token_id, kind, fetched_at)"
 
 
 def schedule_all(logins: DataFrame, run_at: datetime, kinds: Sequence[str] = REFRESHED_KINDS) -> DataFrame:
@@ -38,26 +50,52 @@ def schedule_all(logins: DataFrame, run_at: datetime, kinds: Sequence[str] = REF
     return logins.select("token_id", F.explode(F.lit(list(kinds))).alias("kind"), time_literal(run_at).alias("run_at"))
 
 
-def fetch_and_land(
-    run: Run, provider: Provider, logins: DataFrame, schedule: DataFrame, landing: str
-) -> Fetched:
+def fetch_and_land(provider: Provider, logins: DataFrame, schedule: DataFrame, landing: LandingArea) -> None:
     """Make the scheduled fetches of logins that have a token, and land each reply unchanged.
 
-    A failed fetch is recorded and stops no other; the pages it received are kept. The calls are
-    materialized before anything reads them, so the provider is not asked again for each use.
+    Replies go from the provider straight into the landing area, which is their only copy. A failed
+    fetch stops no other, and the pages it received are kept. A fetch that has a landed snapshot is not
+    made again; one that failed without any is.
     """
     fetches = schedule.select(*FETCH_KEY).join(linked(logins), "token_id")
-    banks = logins.selectExpr("token_id", "bank_name AS bank")
-    calls = materialize(provider.answer(fetches)).join(banks, "token_id")
+    earlier = _by_fetch(landing.index(REPLIES)).groupBy(*FETCH_KEY).agg(F.expr("any(is_snapshot) AS has_snapshot"))
+    due = fetches.join(earlier, list(FETCH_KEY), "left").where("has_snapshot IS NOT TRUE")
+    calls = provider.answer(due.selectExpr(*FETCH_KEY, "access_token", "bank_name AS bank", "has_snapshot"))
+    lines = calls.where("has_snapshot IS NULL OR error_code IS NULL").selectExpr(
+        "* EXCEPT (kind)",
+        f"IF(error_code IS NULL OR kind = '{PAGED_KIND}', kind, '{FAILED_CALLS}') AS kind",
+        "kind AS asked_kind",
+        "run_at AS fetched_at",
+    )
+    landing.land(REPLIES, lines)
+
 
-    failed = calls.where("error_code IS NOT NULL")
+def report_failures(run: Run, landing: LandingArea, logins: DataFrame | None = None) -> None:
+    """Store the failed calls that the landing area knows of, and the logins that cannot be fetched."""
+    failed = _by_fetch(landing.index(REPLIES)).where("error_code IS NOT NULL")
     run.append(tables.FAILED_FETCHES, unseen(failed, run.read(tables.FAILED_FETCHES), FETCH_KEY))
-    run.overwrite(tables.SKIPPED_LOGINS, without_token(logins))
+    if logins is not None:
+        run.overwrite(tables.SKIPPED_LOGINS, without_token(logins))
 
-    replies = calls.where("error_code IS NULL").selectExpr(
-        "kind", "bank", "run_at AS fetched_at", "token_id", "page_offset", "body"
-    )
-    return Fetched(calls, land_snapshots(replies, landing, ["token_id", "page_offset"]))
+
+def import_landed(
+    warehouse: Warehouse,
+    landing: LandingArea,
+    kinds: Sequence[str] = LOGIN_KINDS,
+    clock: datetime | None = None,
+    logins: DataFrame | None = None,
+) -> None:
+    """Load the landed snapshots of those kinds that are neither loaded nor rejected yet, and report failures.
+
+    Accounts are committed before anything else. Kinds without tables, such as investments, stay landed.
+    """
+    with warehouse.run(clock) as run:
+        report_failures(run, landing, logins)
+        if "accounts" in kinds:
+            _load_landed(run, landing, ["accounts"])
+    if later_kinds := [kind for kind in kinds if kind in LOADERS and kind != "accounts"]:
+        with warehouse.run(clock) as run:
+            _load_landed(run, landing, later_kinds)
 
 
 def refresh_banks(
@@ -65,48 +103,45 @@ def refresh_banks(
     provider: Provider,
     logins: DataFrame,
     schedule: DataFrame,
-    landing: str,
+    landing: LandingArea,
     kinds: Sequence[str] = REFRESHED_KINDS,
     clock: datetime | None = None,
 ) -> None:
-    """Fetch, land and load the scheduled fetches of those kinds.
-
-    Accounts are committed before anything else, and kinds without tables, such as investments, are
-    only landed. Fetches that were loaded or rejected before are not made again.
-    """
-    later_kinds = [kind for kind in kinds if kind in LOADERS and kind != "accounts"]
-    with warehouse.run(clock) as run:
-        wanted = schedule.where(F.col("kind").isin(*kinds)).withColumns(_identity())
-        due = not_imported(run, wanted).join(run.read(tables.REJECTED_FILES), "file_path", "left_anti")
-        snapshots = _as_snapshots(fetch_and_land(run, provider, logins, due, landing).landed)
-        if "accounts" in kinds:
-            _load_snapshots(run, snapshots, ["accounts"])
-    if later_kinds:
-        with warehouse.run(clock) as run:
-            _load_snapshots(run, snapshots, later_kinds)
+    """Fetch, land and load the scheduled fetches of those kinds. After a stop, it goes on from what has landed."""
+    fetch_and_land(provider, logins, schedule.where(F.col("kind").isin(*kinds)), landing)
+    import_landed(warehouse, landing, kinds, clock, logins)
 
 
-def _identity() -> dict[str, Column]:
-    """Two logins at one bank can be fetched in the same second, so a file name would not tell them apart."""
-    return dict.fromkeys(("import_key", "file_path"), F.expr("concat_ws('/', 'provider', token_id, kind, run_at)"))
+def _by_fetch(index: DataFrame) -> DataFrame:
+    return index.selectExpr(
+        "* EXCEPT (kind)", f"kind != '{FAILED_CALLS}' AS is_snapshot", "asked_kind AS kind", "fetched_at AS run_at"
+    )
 
 
-def _load_snapshots(run: Run, snapshots: DataFrame, kinds: Sequence[str]) -> None:
-    """Validate and load fetched snapshots of those kinds, by fetch time and then by login."""
-    chosen = snapshots.where(F.col("kind").isin(*kinds))
-    admit(run, chosen, kinds, ["fetched_at", "token_id", "kind"]).load(run)
+def _load_landed(run: Run, landing: LandingArea, kinds: Sequence[str]) -> None:
+    """Validate and load by fetch time and then by login. Only deliveries with something new are opened."""
+    is_wanted, deliveries = F.col("kind").isin(*kinds), landing.deliveries(REPLIES)
+    if len(deliveries) > 1:
+        settled = read_ledger(run).select("file_path").union(run.read(tables.REJECTED_FILES).select("file_path"))
+        landed = landing.index(REPLIES).where(is_wanted).withColumn("file_path", F.expr(IMPORT_KEY))
+        deliveries = [row[0] for row in unseen(landed, settled, ["file_path"]).select("delivery").distinct().collect()]
+    if deliveries:
+        lines = landing.read(REPLIES, deliveries=deliveries).where(is_wanted)
+        admit(run, _as_snapshots(lines), kinds, ["fetched_at", "token_id", "kind"]).load(run)
 
 
-def _as_snapshots(landed: DataFrame) -> DataFrame:
+def _as_snapshots(lines: DataFrame) -> DataFrame:
     """Landed replies in the form that imports take. The pages of a fetch stay separate rows."""
-    records = f"IF(kind = '{PAGED_KIND}', variant_get(document, '$.transactions'), document)"
-    return with_document(landed.selectExpr("*", "fetched_at AS run_at")).withColumns(
+    is_page = F.col("kind") == PAGED_KIND
+    page = F.expr("IF(body IS NULL, array(), try_variant_get(document, '$.transactions', 'ARRAY<VARIANT>'))")
+    page_problem = F.expr(f"IF(body IS NOT NULL AND document IS NULL, '{TOO_LARGE}', NULL)")
+    return with_document(lines).withColumns(
         {
-            "document": F.expr(records),
-            **_identity(),
+            "records": F.when(is_page, page).otherwise(F.col("records")),
+            **dict.fromkeys(("import_key", "file_path"), F.expr(IMPORT_KEY)),
             "file_name": snapshot_name(F.col("kind"), F.col("bank"), F.col("fetched_at")),
             "landed_at": F.col("fetched_at"),
             "first_pos": F.col("page_offset"),
-            "problem": F.expr("CAST(NULL AS STRING)"),
+            "problem": F.when(is_page, page_problem).otherwise(corruption()),
         }
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
@@ -12,9 +13,7 @@ from bankloom.operators.logins import linked, without_token
 from bankloom.schema import tables
 from bankloom.schema.tables import Reference, Table
 from bankloom.scratch import materialize
-from bankloom.sources.warehouse import Run, Warehouse
-
-MAX_PARTS = 16
+from bankloom.sources.warehouse import Run, Warehouse, partition_name
 
 
 def delete_imports(warehouse: Warehouse, imports: DataFrame) -> None:
@@ -37,22 +36,26 @@ def delete_reports(warehouse: Warehouse, reports: DataFrame) -> None:
 
 
 def _cascade(run: Run, root: Table, keys: DataFrame) -> None:
-    deleted = {root: materialize(keys.select(*root.key).distinct())}
-    run.overwrite(root, run.read(root).join(deleted[root], list(root.key), "left_anti"))
-    for table in filter(run.has_data, tables.LOADED_TABLES):
-        references = [reference for reference in table.references if reference.parent in deleted]
-        if not references:
+    """Write anew only the folders that hold a row to delete or to clear. Without a match, nothing changes."""
+    keys = materialize(keys.select(*root.key).distinct())
+    if run.remove(root, keys) is None:
+        return
+    deleted = {root: keys}
+    for table in (*tables.LOADED_TABLES, tables.LOADED_POSITIONS):
+        gone = {ref: deleted[ref.parent].toDF(*ref.columns) for ref in table.references if ref.parent in deleted}
+        remaining = run.take(table, *gone.values()) if gone else None
+        if remaining is None:
             continue
-        remaining, removed = run.read(table), []
-        for reference in references:
-            gone = deleted[reference.parent].toDF(*reference.columns)
+        removed = []
+        for reference, parents in gone.items():
             if reference.cascades:
-                removed.append(remaining.join(gone, list(reference.columns), "left_semi").select(*table.key))
-                remaining = remaining.join(gone, list(reference.columns), "left_anti")
+                removed.append(remaining.join(parents, list(reference.columns), "left_semi").select(*table.key))
+                remaining = remaining.join(parents, list(reference.columns), "left_anti")
             else:
-                remaining = _cleared(remaining, reference, gone)
-        run.overwrite(table, remaining)
-        deleted[table] = reduce(DataFrame.unionByName, removed)
+                remaining = _cleared(remaining, reference, parents)
+        run.append(table, remaining)
+        if any(reference.parent is table for child in tables.LOADED_TABLES for reference in child.references):
+            deleted[table] = materialize(reduce(DataFrame.unionByName, removed))
 
 
 def _cleared(rows: DataFrame, reference: Reference, gone: DataFrame) -> DataFrame:
@@ -62,19 +65,23 @@ def _cleared(rows: DataFrame, reference: Reference, gone: DataFrame) -> DataFram
 
 
 def purge_unlinked(warehouse: Warehouse, contents: Mapping[Table, DataFrame], logins: DataFrame) -> DataFrame:
-    """Store each table's fetched records anew, without the logins that are gone or have no token.
+    """Store fetched records or loaded transactions anew, without the logins that are gone or have no token.
 
-    Returns what was removed, per table and login. The superseded files stay on storage until they
-    are expired; see ``Warehouse.unused_folders``.
+    Rows that name no login stay. Returns what was removed, per table and login. The superseded files
+    stay on storage until they are expired; see ``Warehouse.unused_folders``.
     """
     kept_logins = linked(logins).select("token_id")
     removed = []
     with warehouse.run() as run:
         for table, rows in contents.items():
             run.overwrite(table, rows.join(kept_logins, "token_id", "left_semi"))
-            removed.append(rows.selectExpr(f"'{table.name}' AS table_name", "token_id", "fetch_id", "fetched_at"))
+            run.append(table, rows.where("token_id IS NULL"))
+            fetch = "fetch_id" if "fetch_id" in rows.columns else "source_fetch_id AS fetch_id"
+            time = "fetched_at" if "fetched_at" in rows.columns else "NULL AS fetched_at"
+            removed.append(rows.selectExpr(f"'{table.name}' AS table_name", "token_id", fetch, time))
     return (
         reduce(DataFrame.unionByName, removed)
+        .where("token_id IS NOT NULL")
         .groupBy("table_name", "token_id")
         .agg(
             F.expr("count(*) AS n_removed"),
@@ -94,10 +101,16 @@ def purge_unlinked(warehouse: Warehouse, contents: Mapping[Table, DataFrame], lo
     )
 
 
-def compact(warehouse: Warehouse, max_parts: int = MAX_PARTS) -> list[str]:
-    """Rewrite, in well-sized files, every table that more than ``max_parts`` writes have added to."""
-    crowded = [name for name, parts in warehouse.manifest().tables.items() if len(parts) > max_parts]
+def compact(warehouse: Warehouse) -> list[str]:
+    """Make every partition one folder, and name the tables that changed.
+
+    Commits already keep small folders from piling up, so this only tidies further.
+    """
+    compacted = []
     with warehouse.run() as run:
-        for table in map(warehouse.tables().get, crowded):
-            run.overwrite(table, run.read(table).hint("rebalance"))
-    return crowded
+        for name, folders in warehouse.manifest().tables.items():
+            n_folders = Counter(map(partition_name, folders))
+            if scattered := [folder for folder in folders if n_folders[partition_name(folder)] > 1]:
+                run.join_folders(warehouse.tables()[name], scattered)
+                compacted.append(name)
+    return compacted

@@ -10,56 +10,78 @@ from pyspark.sql import functions as F
 
 from bankloom.operators.validation import first_fault
 from bankloom.schema.documents import DOCUMENTS
+from bankloom.session import REPEATED_JSON_KEYS
 
 ARRAY_ROOTED_KINDS = ("transactions", "accounts", "enriched")
+TOO_LARGE = "too_large"
 
 _SEAL = uuid.uuid4().hex
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_FIRST_CHARACTER = r"left(ltrim(' \t\r\n', body), 1)"
+# No body of fewer bytes can outgrow the 128 MiB that Spark allows a variant.
+_ALWAYS_FITS = 16 * 1024 * 1024
 
 
 def with_document(rows: DataFrame) -> DataFrame:
-    """Add ``document``: ``body`` as a variant, or null unless it is exactly one JSON value.
+    """Parse ``body`` if it is exactly one JSON value: an array into ``records``, anything else into ``document``.
 
-    Spark's parser stops after the first value and ignores what follows. So the body is parsed as
-    the first element of an array whose second element is a random seal: any trailing text breaks
-    that array or displaces the seal.
+    ``document`` is a variant and ``records`` an array of variants; the other is null. So Spark's size
+    limit for a variant binds each record of an array, not the array.
 
-    A key written twice takes its last value. Spark offers that only as a session setting, which
-    this function therefore turns on.
+    Spark's parsers stop after the first value and ignore what follows. So the body is parsed as the
+    first element of an array whose second element is a random seal: any trailing text breaks that
+    array or displaces the seal.
+
+    A key written twice takes its last value, which Spark offers only as a setting of the session.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = f"""try_parse_json(concat('[', body, ',"{_SEAL}"]'))"""
-    intact = f"try_variant_get(_sealed, '$[1]', 'STRING') = '{_SEAL}'"
-    return (
-        rows.withColumn("_sealed", F.expr(sealed))
-        .withColumn("document", F.expr(f"IF({intact}, variant_get(_sealed, '$[0]'), NULL)"))
-        .drop("_sealed")
+    if rows.sparkSession.conf.get(REPEATED_JSON_KEYS).lower() != "true":
+        raise RuntimeError(f"Reading provider documents needs {REPEATED_JSON_KEYS}=true, as build_session sets it.")
+    is_array = f"{_FIRST_CHARACTER} = '['"
+    as_array = f"""from_json(concat('[', body, ',["{_SEAL}"]]'), 'ARRAY<ARRAY<VARIANT>>', {_STRICT})"""
+    as_value = f"""try_parse_json(concat('[', body, ',"{_SEAL}"]'))"""
+    return rows.selectExpr(
+        "*", f"IF({is_array}, {as_array}, NULL) AS _array", f"IF({is_array}, NULL, {as_value}) AS _value"
+    ).selectExpr(
+        "* EXCEPT (_array, _value)",
+        f"IF(try_cast(get(get(_array, 1), 0) AS STRING) = '{_SEAL}', _array[0], NULL) AS records",
+        f"IF(try_variant_get(_value, '$[1]', 'STRING') = '{_SEAL}', variant_get(_value, '$[0]'), NULL) AS document",
     )
 
 
-def _first_character() -> Column:
-    return F.regexp_extract("body", r"[^ \t\r\n]", 0)
+def parsed_column(kind: str) -> str:
+    """Where ``with_document`` puts a document of this kind."""
+    return "records" if kind in ARRAY_ROOTED_KINDS else "document"
 
 
 def corruption() -> Column:
-    """Why ``body`` is no document of its ``kind``: empty, malformed or wrong_root; else null."""
+    """Why ``body`` gives no document of its ``kind``: empty, malformed, wrong_root or too_large; else null.
+
+    A body is too large if it is well-formed, but it or one of its records does not fit in a variant.
+    """
     root = F.when(F.col("kind").isin(*ARRAY_ROOTED_KINDS), "[").otherwise("{")
+    is_unparsed = F.expr("document IS NULL AND records IS NULL")
+    wrapped = f"""concat('[{{"body":', body, '}},{{"seal":"{_SEAL}"}}]')"""
+    skimmed = f"get(from_json({wrapped}, 'ARRAY<STRUCT<seal: STRING>>', {_STRICT}), 1).seal <=> '{_SEAL}'"
     return (
-        F.when(_first_character() == "", "empty")
-        .when(F.isnull("document"), "malformed")
-        .when(_first_character() != root, "wrong_root")
+        F.when(F.expr(_FIRST_CHARACTER) == "", "empty")
+        .when(is_unparsed & ~F.expr(f"IF(octet_length(body) > {_ALWAYS_FITS}, {skimmed}, false)"), "malformed")
+        .when(F.expr(_FIRST_CHARACTER) != root, "wrong_root")
+        .when(is_unparsed, TOO_LARGE)
     )
 
 
 def document_fault(kinds: Iterable[str]) -> Column:
-    """The first way in which ``document`` breaks the shape of its ``kind``, if that is one of these."""
-    faults = (F.when(F.expr(f"kind = '{kind}'"), first_fault("document", DOCUMENTS[kind])) for kind in kinds)
+    """The first way in which a parsed body breaks the shape of its ``kind``, if that is one of these."""
+    faults = (F.when(F.expr(f"kind = '{kind}'"), first_fault(parsed_column(kind), DOCUMENTS[kind])) for kind in kinds)
     return F.coalesce(*faults)
 
 
-def array_elements(rows: DataFrame, path: str = "$") -> DataFrame:
-    """One row per ``element`` of the array at ``path`` in ``document``, with its ``pos``.
+def array_elements(rows: DataFrame, *paths: str) -> DataFrame:
+    """One row per ``element`` of the arrays at ``paths`` in ``document``, with its ``path`` and ``pos``.
 
     Anything but an array gives no rows.
     """
-    elements = f"posexplode(try_variant_get(document, '{path}', 'ARRAY<VARIANT>'))"
-    return rows.selectExpr("*", f"{elements} AS (pos, element)").drop("body", "document")
+    arrays = ", ".join(f"'{path}', try_variant_get(document, '{path}', 'ARRAY<VARIANT>')" for path in paths)
+    return rows.selectExpr("* EXCEPT (body, document, records)", f"explode(map({arrays})) AS (path, _all)").selectExpr(
+        "* EXCEPT (_all)", "posexplode(_all) AS (pos, element)"
+    )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
+from decimal import Decimal
 from typing import Any, NamedTuple
 
 import ahocorasick
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from bankloom.functions.times import iso_json
 from bankloom.operators.input_size import spread
 from bankloom.operators.lookup import lookup
 from bankloom.operators.text_joins import containment_join
@@ -24,11 +27,11 @@ BATCH_SIZE = 100
 ACCOUNT_TYPE = "credit"
 REQUEST_FIELDS = ("id", "description", "amount", "iso_currency_code", "direction", "city", "region")
 
-# Rule tables up to this size travel with each task. Larger ones are joined instead.
+# An enricher travels with each task, so it can hold this many bytes of rules at most.
 MAX_SHIPPED_RULE_BYTES = 4 * 1024 * 1024
 
 _OUTCOME = pa.schema(
-    {"rule_id": pa.int64(), "merchant_name": pa.string(), "category_id": pa.string(), "error": pa.string()}
+    {"rule_id": pa.int64(), **dict.fromkeys(("merchant_name", "category_id", "answer", "error"), pa.string())}
 )
 
 
@@ -38,9 +41,10 @@ class Label(NamedTuple):
     category_id: str | None = None
 
 
-# Takes a batch of requests (dicts of REQUEST_FIELDS) and the account type; gives one label each.
-Enricher = Callable[[list[dict[str, Any]], str], Sequence[Label]]
-# Adds the fields of Label, and ``error``, to a DataFrame of requests.
+# Takes a batch of requests (dicts of REQUEST_FIELDS) and the account type; gives one answer each. An answer
+# is a Label, or a mapping of any fields, of which those that a Label has are also read as the label.
+Enricher = Callable[[list[dict[str, Any]], str], Sequence[Label | Mapping[str, Any]]]
+# Adds the fields of Label, the whole ``answer`` as JSON text, and ``error`` to a DataFrame of requests.
 Labeller = Callable[[DataFrame], DataFrame]
 
 
@@ -48,13 +52,16 @@ Labeller = Callable[[DataFrame], DataFrame]
 class InBatches:
     """A labeller that calls an enricher on the executors, ``batch_size`` requests at a time.
 
-    If the enricher raises, the rows of that batch get the ``error`` and the others go on. Spark may
-    repeat a task, so the enricher must be safe to ask twice.
+    If the enricher raises, the rows of that batch get the ``error`` and the others go on. With
+    ``halve_failures`` such a batch is instead sent again in halves, until a request fails alone.
+    Spark may repeat a task, so the enricher must be safe to ask twice.
     """
 
     enricher: Enricher
     batch_size: int = BATCH_SIZE
     account_type: str = ACCOUNT_TYPE
+    halve_failures: bool = False
+    sent_fields: tuple[str, ...] = REQUEST_FIELDS
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         """Cut batches wherever the rows happen to lie, which needs no sort."""
@@ -74,15 +81,34 @@ class InBatches:
                 yield from self._label(pa.table(chunk.slice(start, self.batch_size))).to_batches()
 
     def _label(self, batch: pa.Table) -> pa.Table:
-        requests = batch.select(REQUEST_FIELDS).to_pylist()
+        outcome = self._outcome(batch.select(self.sent_fields).to_pylist())
+        return pa.table([*batch.columns, *outcome.columns], [*batch.column_names, *_OUTCOME.names])
+
+    def _outcome(self, requests: list[dict[str, Any]]) -> pa.Table:
         try:
-            labels = self.enricher(requests, self.account_type)
-            if len(labels) != len(requests):
-                raise ValueError(f"{len(labels)} labels for {len(requests)} requests")
-            outcome = pa.Table.from_pylist([label._asdict() for label in labels], _OUTCOME)
+            answers = self.enricher(requests, self.account_type)
+            if len(answers) != len(requests):
+                raise ValueError(f"{len(answers)} labels for {len(requests)} requests")
+            fields = (answer._asdict() if isinstance(answer, Label) else answer for answer in answers)
+            return pa.Table.from_pylist([{**own, "answer": _JSON.encode(own), "error": None} for own in fields], _OUTCOME)
         except Exception as error:
-            outcome = pa.Table.from_pylist([{"error": f"{type(error).__name__}: {error}"}] * len(requests), _OUTCOME)
-        return pa.table([*batch.columns, *outcome.columns], [*batch.column_names, *_OUTCOME.names])
+            if self.halve_failures and (half := len(requests) // 2):
+                return pa.concat_tables([self._outcome(requests[:half]), self._outcome(requests[half:])])
+            return pa.Table.from_pylist([{"error": f"{type(error).__name__}: {error}"}] * len(requests), _OUTCOME)
+
+
+def _as_json(value: Any) -> Any:
+    match value:
+        case Decimal():
+            return float(value)
+        case date():
+            return value.isoformat()
+        case Mapping():
+            return dict(value)
+    raise TypeError(f"{type(value).__name__} has no JSON form")
+
+
+_JSON = json.JSONEncoder(ensure_ascii=False, allow_nan=False, separators=(",", ":"), default=_as_json)
 
 
 def _with_outcome(schema: StructType) -> StructType:
@@ -127,14 +153,15 @@ def label_by_join(requests: DataFrame, rules: DataFrame) -> DataFrame:
     keyed = requests.withColumn("_text", F.lower("description"))
     winners = earliest(rule_matches(keyed.select("_text").distinct(), "_text", rules), ["_text"], ["precedence"])
     labelled = lookup(keyed, winners.select("_text", *Label._fields), ["_text"], "left")
-    return labelled.drop("_text").selectExpr("*", "CAST(NULL AS STRING) AS error")
+    answer = iso_json(F.struct(*Label._fields)).alias("answer")
+    return labelled.drop("_text").select("*", answer, F.expr("CAST(NULL AS STRING) AS error"))
 
 
-def rule_labeller(rules: DataFrame, max_shipped_bytes: int = MAX_SHIPPED_RULE_BYTES) -> Labeller:
-    """Label by a rule table: as a batch enricher if the table is small enough, else by a join."""
+def rule_enricher(rules: DataFrame, max_bytes: int = MAX_SHIPPED_RULE_BYTES) -> RuleEnricher:
+    """A rule table as an enricher. A table too large to travel with the tasks is refused."""
     usable = _usable(rules)
     n_bytes = usable.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0] or 0
-    if n_bytes > max_shipped_bytes:
-        return partial(label_by_join, rules=rules)
+    if n_bytes > max_bytes:
+        raise ValueError(f"{n_bytes} bytes of rules are too many for an enricher. Use label_by_join as the labeller.")
     ranked = sorted(usable.select("precedence", "pattern", *Label._fields).collect())
-    return InBatches(RuleEnricher([(pattern, Label(*label)) for _, pattern, *label in ranked]))
+    return RuleEnricher([(pattern, Label(*label)) for _, pattern, *label in ranked])

@@ -28,12 +28,14 @@ from bankloom.schema.shapes import (
 )
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+_CLOCK = "[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?"
+# ISO 8601 also allows a date and time without their separators.
+_COMPACT_TIME = "^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})"
 _ZONE = "(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?"
 
 
 def first_fault(document: str, shape: Shape) -> Column:
-    """The first fault in the named variant column, or null if the document is valid."""
+    """The first fault in the named column of one variant or an array of them, or null if the document is valid."""
     return F.expr(_fault(document, shape, "$"))
 
 
@@ -131,8 +133,10 @@ def _fits(value: str, shape: Shape) -> str:
 
 
 def _parsed_time(text: str) -> str:
+    for seconds, separated in (("([0-9]{2})", ":$6"), ("(?!:)", "")):
+        text = f"regexp_replace({text}, '{_COMPACT_TIME}{seconds}', '$1-$2-$3T$4:$5{separated}')"
     without_zone = rf"regexp_extract({text}, r'^({_DATE}[T ]{_CLOCK}){_ZONE}\z', 1)"
-    return f"try_cast({without_zone} AS TIMESTAMP_NTZ)"
+    return f"try_cast(replace({without_zone}, ',', '.') AS TIMESTAMP_NTZ)"
 
 
 def _times_as_text(shape: Shape) -> str:

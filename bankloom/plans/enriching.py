@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.analytics import merchants
 from bankloom.functions.money import total
 from bankloom.jobs import enrichment
-from bankloom.operators.labelling import Enricher, InBatches, Label, Labeller, label_by_join, rule_labeller
+from bankloom.operators.labelling import (
+    REQUEST_FIELDS,
+    Enricher,
+    InBatches,
+    Label,
+    Labeller,
+    label_by_join,
+    rule_enricher,
+)
 from bankloom.plans.support import Output, read_current
 from bankloom.scratch import materialize
 from bankloom.sources.raw_tables import read_raw
@@ -18,19 +28,27 @@ def _enrich(prepared: enrichment.Prepared, labeller: Labeller, target: Output) -
     return enrichment.enrich(target.warehouse, prepared, labeller, target.landing)
 
 
-def enrich_statement_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Label every complete row of the statement table by the merchant rules, and land the result."""
+def _rules(spark: SparkSession, data_dir: str) -> Enricher:
+    return rule_enricher(read_raw(spark, data_dir, "merchant_rules"))
+
+
+def enrich_statement_table(
+    spark: SparkSession, data_dir: str, *, enricher: Enricher | None = None, output: str | None = None
+) -> DataFrame:
+    """Label every complete row of the statement table by an enricher or the merchant rules, and land the result."""
     prepared = enrichment.requests_from_table(read_raw(spark, data_dir, "card_statements"))
-    labeller = rule_labeller(read_raw(spark, data_dir, "merchant_rules"))
+    labeller = InBatches(enricher or _rules(spark, data_dir))
     labelled = _enrich(prepared, labeller, Output(spark, output))
     return labelled.select("id", "description", "amount", "iso_currency_code", "direction", *Label._fields)
 
 
-def enrich_statement_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Label every usable row of the landed statement files by the merchant rules, and land the result."""
+def enrich_statement_csv(
+    spark: SparkSession, data_dir: str, *, enricher: Enricher | None = None, output: str | None = None
+) -> DataFrame:
+    """Label every usable row of the landed statement files by an enricher or the merchant rules, and land the result."""
     prepared = enrichment.requests_from_files(read_raw(spark, data_dir, "landed_files"))
-    labeller = rule_labeller(read_raw(spark, data_dir, "merchant_rules"))
-    return _enrich(prepared, labeller, Output(spark, output)).drop("error")
+    labeller = InBatches(enricher or _rules(spark, data_dir))
+    return _enrich(prepared, labeller, Output(spark, output)).select("file_path", *REQUEST_FIELDS, *Label._fields)
 
 
 def enrich_failed_batches(
@@ -53,6 +71,41 @@ def enrich_failed_batches(
     )
 
 
+def retry_failed_batches(
+    spark: SparkSession, data_dir: str, *, enricher: Enricher | None = None, output: str | None = None
+) -> DataFrame:
+    """Enrich the statements in batches of 100, then retry the stored failures until only the bad lines remain."""
+    target = Output(spark, output)
+    enricher = enricher or partial(enrichment.check_descriptions, then=_rules(spark, data_dir))
+    prepared = enrichment.requests_from_table(read_raw(spark, data_dir, "card_statements"))
+    _enrich(prepared, enrichment.in_statement_order(InBatches(enricher)), target)
+    enrichment.retry_failed(target.warehouse, enricher, target.landing)
+    return enrichment.outcomes(target.warehouse, prepared.requests, target.landing).selectExpr(
+        "transaction_id",
+        "description",
+        "amount",
+        "direction",
+        "batch_no",
+        "CASE WHEN error IS NOT NULL THEN 'failed' WHEN failure_id IS NULL THEN 'enriched' ELSE 'recovered' END status",
+        *Label._fields,
+    )
+
+
+def land_enricher_answers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    enricher: Enricher = enrichment.repeat_known_answers,
+    output: str | None = None,
+) -> DataFrame:
+    """Land an enricher's whole answer for every statement line, and read merchant, place and parties back."""
+    target = Output(spark, output)
+    prepared = enrichment.requests_from_table(read_raw(spark, data_dir, "card_statements"))
+    labeller = enrichment.with_known_answers(read_raw(spark, data_dir, "fetched_transactions"), enricher)
+    _enrich(prepared, labeller, target)
+    return merchants.answer_details(target.landing.read(enrichment.ENRICHED))
+
+
 def enrich_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the merchant, by the rules, of the current transactions for which the provider named none."""
     unnamed = read_current(spark, data_dir).where("merchant_name IS NULL AND name IS NOT NULL")

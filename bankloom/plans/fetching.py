@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankloom.analytics.fetches import completeness, page_records
+from bankloom.analytics.fetches import completeness, landed_outcomes, page_records
 from bankloom.analytics.quality import table_sizes, with_row_counts
 from bankloom.functions.money import total
-from bankloom.jobs.refresh import Fetched, fetch_and_land, refresh_banks
+from bankloom.jobs.categories import CATEGORY_RUNS, fetch_categories
+from bankloom.jobs.ledger import read_ledger
+from bankloom.jobs.refresh import (
+    IMPORT_KEY,
+    LOGIN_KINDS,
+    REPLIES,
+    fetch_and_land,
+    import_landed,
+    refresh_banks,
+    report_failures,
+)
 from bankloom.plans.support import Output
 from bankloom.schema import tables
 from bankloom.scratch import materialize
-from bankloom.sources.provider import FETCH_KEY, PAGED_KIND, RecordedProvider
+from bankloom.session import REPEATED_JSON_KEYS
+from bankloom.sources.provider import PAGED_KIND, RecordedCategories, RecordedProvider
 from bankloom.sources.raw_tables import read_raw
 
 
@@ -20,13 +33,14 @@ def _provider(spark: SparkSession, data_dir: str) -> RecordedProvider:
     return RecordedProvider(read_raw(spark, data_dir, "provider_replies"))
 
 
-def _fetch(spark: SparkSession, data_dir: str, which: str, output: str | None) -> Fetched:
+def _fetch(spark: SparkSession, data_dir: str, which: str, output: str | None) -> DataFrame:
+    """Make the recorded fetches that meet a condition, and read the landing area back."""
     provider, target = _provider(spark, data_dir), Output(spark, output)
     logins = read_raw(spark, data_dir, "bank_logins")
-    run = target.warehouse.begin()
-    fetched = fetch_and_land(run, provider, logins, provider.schedule().where(which), target.landing)
-    run.commit()
-    return fetched
+    with target.warehouse.run() as run:
+        fetch_and_land(provider, logins, provider.schedule().where(which), target.landing)
+        report_failures(run, target.landing, logins)
+    return target.landing.read(REPLIES).withColumnRenamed("fetched_at", "run_at")
 
 
 def refresh_all_banks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -61,17 +75,50 @@ def refresh_series_and_reports(spark: SparkSession, data_dir: str, *, output: st
 
 def fetch_transaction_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Page through every login's transactions and land them; list the landed records in order."""
-    landed = _fetch(spark, data_dir, f"kind = '{PAGED_KIND}'", output).landed
-    return page_records(landed.withColumnRenamed("fetched_at", "run_at"))
+    landed = _fetch(spark, data_dir, f"kind = '{PAGED_KIND}'", output)
+    return page_records(landed.where(f"kind = '{PAGED_KIND}'"))
 
 
 def fetch_snapshots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Fetch and land every single-document kind; show each fetch's waits and outcome."""
-    return _fetch(spark, data_dir, f"kind != '{PAGED_KIND}'", output).calls.selectExpr(
-        *FETCH_KEY, "n_waits", "error_code", "error_code IS NULL AS landed", "bigint(length(body)) AS n_chars"
+    calls = _fetch(spark, data_dir, f"kind != '{PAGED_KIND}'", output).where(f"kind != '{PAGED_KIND}'")
+    return calls.selectExpr(
+        "token_id",
+        "asked_kind AS kind",
+        "run_at",
+        "n_waits",
+        "error_code",
+        "error_code IS NULL AS landed",
+        "bigint(length(body)) AS n_chars",
     )
 
 
+def import_fetched_snapshots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Fetch and land in one run, load from the landing area alone in another; show what is kept of each snapshot."""
+    provider, target = _provider(spark, data_dir), Output(spark, output)
+    is_loadable = F.col("kind").isin(*LOGIN_KINDS)
+    logins = read_raw(spark, data_dir, "bank_logins")
+    fetch_and_land(provider, logins, provider.schedule().where(is_loadable), target.landing)
+    import_landed(target.warehouse, target.landing)
+
+    def kept(table: tables.Table, tag: str = "file_import_id", amount: str = "NULL") -> DataFrame:
+        return target.warehouse.read(table).selectExpr(f"{tag} AS import_id", f"{amount} AS amount")
+
+    others = map(kept, (tables.CREDIT, tables.RECURRING_STREAMS, tables.ASSET_ACCOUNT))
+    transactions, accounts = kept(tables.TRANSACTIONS, amount="amount"), kept(tables.ACCOUNTS, tag="fetch_id")
+    all_kept = reduce(DataFrame.union, [transactions, accounts, *others])
+    lines = target.landing.read(REPLIES).where(is_loadable).withColumn("import_key", F.expr(IMPORT_KEY))
+    return landed_outcomes(lines, read_ledger(target.warehouse), all_kept)
+
+
+def fetch_category_list(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Ask for the category list once per run and without a login, land and load it; show what each run changed."""
+    provider, target = RecordedCategories(read_raw(spark, data_dir, "fetched_categories")), Output(spark, output)
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+    fetch_categories(target.warehouse, provider, provider.schedule(), target.landing)
+    return target.warehouse.read(CATEGORY_RUNS)
+
+
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every recorded transaction fetch against the total that the provider declared."""
     provider = _provider(spark, data_dir)

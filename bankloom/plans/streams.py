@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from bankloom.analytics.quality import with_row_counts
 from bankloom.functions.file_names import is_of_kind
 from bankloom.jobs.ledger import read_ledger
 from bankloom.operators.input_size import spread
-from bankloom.operators.labelling import rule_labeller
+from bankloom.operators.labelling import InBatches, rule_enricher
 from bankloom.plans.importing import stored_transactions
 from bankloom.plans.support import Output
 from bankloom.schema import tables
@@ -22,23 +24,34 @@ from bankloom.streaming.backfill import backfill
 from bankloom.streaming.files import start_file_import
 
 
-def _stream_files(spark: SparkSession, data_dir: str, kinds: list[str], deliveries: int) -> Warehouse:
-    warehouse = Output(spark).warehouse
+def _backfill(
+    target: Output, name: str, rows: DataFrame, arrived_at: str, start: Callable[..., StreamingQuery], deliveries: int
+) -> None:
+    backfill(rows, arrived_at, partial(start, warehouse=target.warehouse), deliveries, f"{target.inbox}/{name}")
+
+
+def _stream_files(spark: SparkSession, data_dir: str, kinds: list[str], deliveries: int, target: Output) -> Warehouse:
     files = read_raw(spark, data_dir, "landed_files").where(is_of_kind("file_name", kinds))
-    backfill(spread(files), "landed_at", partial(start_file_import, warehouse=warehouse, kinds=kinds), deliveries)
-    return warehouse
+    _backfill(target, "-".join(kinds), spread(files), "landed_at", partial(start_file_import, kinds=kinds), deliveries)
+    return target.warehouse
 
 
-def stream_import_files(spark: SparkSession, data_dir: str, *, deliveries: int = 3) -> DataFrame:
+def stream_import_files(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 3, output: str | None = None
+) -> DataFrame:
     """Load transaction files in order of arrival; list each current transaction with its file."""
-    return stored_transactions(_stream_files(spark, data_dir, ["transactions"], deliveries)).select(
+    warehouse = _stream_files(spark, data_dir, ["transactions"], deliveries, Output(spark, output))
+    return stored_transactions(warehouse).select(
         "transaction_id", "account_id", "amount", "date", "pending", "file_path", "n_counterparties", "n_history"
     )
 
 
-def stream_import_other_kinds(spark: SparkSession, data_dir: str, *, deliveries: int = 3) -> DataFrame:
+def stream_import_other_kinds(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 3, output: str | None = None
+) -> DataFrame:
     """Load liability, recurring and asset files in order of arrival; show what is kept of each file."""
-    warehouse = _stream_files(spark, data_dir, ["liabilities", "recurring_transactions", "asset_report"], deliveries)
+    kinds = ["liabilities", "recurring_transactions", "asset_report"]
+    warehouse = _stream_files(spark, data_dir, kinds, deliveries, Output(spark, output))
 
     def tags(table: tables.Table) -> DataFrame:
         return warehouse.read(table).selectExpr("file_import_id AS import_id")
@@ -51,47 +64,57 @@ def stream_import_other_kinds(spark: SparkSession, data_dir: str, *, deliveries:
     ).drop("import_id")
 
 
-def stream_account_balances(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+def stream_account_balances(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 2, output: str | None = None
+) -> DataFrame:
     """Each account's latest, lowest and highest balance, from a stream in which old fetches arrive late."""
-    warehouse = Output(spark).warehouse
-    job = partial(balances.start_account_balances, warehouse=warehouse)
-    backfill(read_raw(spark, data_dir, "fetched_accounts"), "received_at", job, deliveries)
-    return warehouse.read(balances.ACCOUNT_BALANCES)
+    target = Output(spark, output)
+    fetched = read_raw(spark, data_dir, "fetched_accounts")
+    _backfill(target, "balances", fetched, "received_at", balances.start_account_balances, deliveries)
+    return target.warehouse.read(balances.ACCOUNT_BALANCES)
 
 
-def stream_daily_spend(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+def stream_daily_spend(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 2, output: str | None = None
+) -> DataFrame:
     """Daily spending by category, kept right while corrections replace earlier versions."""
-    warehouse = Output(spark).warehouse
+    target = Output(spark, output)
     fetched = read_raw(spark, data_dir, "fetched_transactions").select(
-        *FETCH_ORDER, "received_at", "transaction_id", "pending", "date", "amount", "iso_currency_code",
+        *FETCH_ORDER, "received_at", "transaction_id", "account_id", "pending", "date", "amount", "iso_currency_code",
         "personal_finance_category",
     )
-    backfill(fetched, "received_at", partial(transactions.start_daily_spend, warehouse=warehouse), deliveries)
-    return warehouse.read(transactions.DAILY_SPEND)
+    _backfill(target, "spend", fetched, "received_at", transactions.start_daily_spend, deliveries)
+    return target.warehouse.read(transactions.DAILY_SPEND)
 
 
-def stream_settlements(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+def stream_settlements(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 2, output: str | None = None
+) -> DataFrame:
     """Each pair of a hold and its posting, emitted once whichever side arrives first."""
-    warehouse = Output(spark).warehouse
+    target = Output(spark, output)
     fetched = read_raw(spark, data_dir, "fetched_transactions").select(
         "received_at", "account_id", "transaction_id", "pending", "pending_transaction_id"
     )
-    backfill(fetched, "received_at", partial(transactions.start_settlements, warehouse=warehouse), deliveries)
-    return warehouse.read(transactions.SETTLEMENTS)
+    _backfill(target, "settlements", fetched, "received_at", transactions.start_settlements, deliveries)
+    return target.warehouse.read(transactions.SETTLEMENTS)
 
 
-def stream_provider_errors(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+def stream_provider_errors(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 2, output: str | None = None
+) -> DataFrame:
     """The provider's replies, rate limits and failures by hour and kind."""
-    warehouse = Output(spark).warehouse
-    job = partial(replies.start_reply_monitor, warehouse=warehouse)
-    backfill(read_raw(spark, data_dir, "provider_replies").drop("body"), "replied_at", job, deliveries)
-    return warehouse.read(replies.HOURLY_REPLIES)
+    target = Output(spark, output)
+    calls = read_raw(spark, data_dir, "provider_replies").drop("body")
+    _backfill(target, "replies", calls, "replied_at", replies.start_reply_monitor, deliveries)
+    return target.warehouse.read(replies.HOURLY_REPLIES)
 
 
-def stream_enrich_statements(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
+def stream_enrich_statements(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 2, output: str | None = None
+) -> DataFrame:
     """Statement lines labelled as they arrive, a repeated line only once."""
-    warehouse = Output(spark).warehouse
-    labeller = rule_labeller(read_raw(spark, data_dir, "merchant_rules"))
-    job = partial(statements.start_enrichment, warehouse=warehouse, labeller=labeller)
-    backfill(read_raw(spark, data_dir, "card_statements"), "posted_date", job, deliveries)
-    return warehouse.read(statements.ENRICHED_STATEMENTS)
+    target = Output(spark, output)
+    labeller = InBatches(rule_enricher(read_raw(spark, data_dir, "merchant_rules")))
+    job = partial(statements.start_enrichment, labeller=labeller)
+    _backfill(target, "statements", read_raw(spark, data_dir, "card_statements"), "posted_date", job, deliveries)
+    return target.warehouse.read(statements.ENRICHED_STATEMENTS)

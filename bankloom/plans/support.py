@@ -14,6 +14,7 @@ from bankloom.functions.times import utc_now
 from bankloom.schema.tables import Table
 from bankloom.scratch import scratch_folder
 from bankloom.sources.raw_tables import read_raw
+from bankloom.sources.snapshots import LandingArea
 from bankloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,7 +29,8 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.folder = folder or scratch_folder(spark, "output")
-        self.landing = f"{self.folder}/landing"
+        self.landing = LandingArea(spark, f"{self.folder}/landing")
+        self.inbox = f"{self.folder}/inbox"
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
 
     def new_folder(self, purpose: str) -> str:

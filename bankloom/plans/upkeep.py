@@ -17,6 +17,14 @@ from bankloom.plans.support import Output
 from bankloom.schema import tables
 from bankloom.schema.raw import RAW_TABLES
 from bankloom.sources.raw_tables import read_raw
+from bankloom.sources.warehouse import Warehouse
+
+
+def _load_once(warehouse: Warehouse, kind: str, records: DataFrame) -> None:
+    """Load only a warehouse that has never held this kind. Deleted fetches would come back and displace the rest."""
+    own_table = tables.ASSET_REPORT if kind == "asset_report" else tables.TRANSACTIONS
+    if own_table.name not in warehouse.tables():
+        load_fetched(warehouse, kind, records)
 
 
 def cascade_delete_imports(
@@ -25,7 +33,7 @@ def cascade_delete_imports(
     """Load all transaction fetches, delete one month's, and show what is left of each transaction."""
     warehouse = Output(spark, output).warehouse
     records = read_raw(spark, data_dir, "fetched_transactions")
-    load_fetched(warehouse, "transactions", records)
+    _load_once(warehouse, "transactions", records)
     in_month = records.where(f"trunc(to_date(fetched_at), 'month') = DATE '{month:%Y-%m}-01'")
     delete_imports(warehouse, in_month.selectExpr("fetch_id AS import_id"))
 
@@ -51,7 +59,7 @@ def cascade_delete_reports(
 ) -> DataFrame:
     """Load all asset reports, delete the old ones, and count what each remaining report owns."""
     warehouse = Output(spark, output).warehouse
-    load_fetched(warehouse, "asset_report", read_raw(spark, data_dir, "asset_reports"))
+    _load_once(warehouse, "asset_report", read_raw(spark, data_dir, "asset_reports"))
     delete_reports(warehouse, warehouse.read(tables.ASSET_REPORT).where(f"date_generated < DATE '{generated_before}'"))
 
     accounts, balances = warehouse.read(tables.ASSET_ACCOUNT), warehouse.read(tables.ASSET_HISTORICAL_BALANCE)

@@ -11,6 +11,10 @@ MONEY = documents.MONEY.sql
 BALANCE = documents.BALANCE.sql
 TIME = "TIMESTAMP_NTZ"
 
+# A load concerns few accounts, and a deletion few imports, so each touches few partitions.
+BY_ACCOUNT = "hash(account_id)"
+BY_IMPORT = "file_import_id DIV 256"
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -27,10 +31,13 @@ class Reference:
 
 @dataclass(frozen=True, eq=False)
 class Table:
+    """``partition_by`` is SQL for a number; rows with the same number are stored together."""
+
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     references: tuple[Reference, ...] = ()
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -77,6 +84,9 @@ _AUDIT = {"created_at": TIME, "updated_at": TIME}
 _TAGGED = Reference(("file_import_id",), IMPORTS)
 _ARCHIVED = (_TAGGED, Reference(("source_fetch_id",), IMPORTS, cascades=False))
 
+# The records of each typed fetch that have been loaded, since a fetch may arrive in pieces.
+LOADED_POSITIONS = Table("loaded_positions", {"file_import_id": "BIGINT", "row_pos": "INT"}, (), (_TAGGED,))
+
 # Accounts and categories: the newest version overwrites the row.
 
 ACCOUNTS = Table(
@@ -95,6 +105,7 @@ ACCOUNTS = Table(
         "row_pos": "INT",
     },
     key=("account_id",),
+    partition_by=BY_ACCOUNT,
 )
 
 CATEGORIES = Table(
@@ -115,37 +126,43 @@ CATEGORIES = Table(
 # Transactions and credit: a new version replaces the row and the old one is archived.
 
 TRANSACTION_FIELDS = _flat_transaction_columns()
-_TRANSACTION_COLUMNS = {**TRANSACTION_FIELDS, **_LINEAGE, "fetched_at": TIME, **_AUDIT}
+# The login that a row was fetched for. A landed file does not name one.
+_LOGIN = {"token_id": "BIGINT"}
+_TRANSACTION_COLUMNS = {**TRANSACTION_FIELDS, **_LINEAGE, **_LOGIN, "fetched_at": TIME, **_AUDIT}
 _COUNTERPARTY_COLUMNS = {
     "transaction_id": "STRING",
     "child_pos": "INT",
     **documents.COUNTERPARTY.types(),
     **_LINEAGE,
+    **_LOGIN,
+    "account_id": "STRING",
 }
-TRANSACTIONS = Table("transactions", _TRANSACTION_COLUMNS, ("transaction_id",), (_TAGGED,))
-TRANSACTIONS_HISTORY = Table("transactions_history", _TRANSACTION_COLUMNS, (), _ARCHIVED)
+TRANSACTIONS = Table("transactions", _TRANSACTION_COLUMNS, ("transaction_id",), (_TAGGED,), BY_ACCOUNT)
+TRANSACTIONS_HISTORY = Table("transactions_history", _TRANSACTION_COLUMNS, (), _ARCHIVED, BY_IMPORT)
 COUNTERPARTIES = Table(
     "counterparties",
     _COUNTERPARTY_COLUMNS,
     key=("transaction_id", "child_pos"),
     references=(_TAGGED, Reference(("transaction_id",), TRANSACTIONS)),
+    partition_by=BY_ACCOUNT,
 )
-COUNTERPARTIES_HISTORY = Table("counterparties_history", _COUNTERPARTY_COLUMNS, (), _ARCHIVED)
+COUNTERPARTIES_HISTORY = Table("counterparties_history", _COUNTERPARTY_COLUMNS, (), _ARCHIVED, BY_IMPORT)
 TRANSACTION_TABLES = VersionedTables(
     TRANSACTIONS, TRANSACTIONS_HISTORY, "counterparties", COUNTERPARTIES, COUNTERPARTIES_HISTORY
 )
 
 CREDIT_FIELDS = documents.CREDIT.scalar_types()
 _APR_COLUMNS = {"account_id": "STRING", "child_pos": "INT", **documents.APR.types(), **_LINEAGE}
-CREDIT = Table("credit", {**CREDIT_FIELDS, **_LINEAGE}, ("account_id",), (_TAGGED,))
-CREDIT_HISTORY = Table("credit_history", CREDIT.columns, (), _ARCHIVED)
+CREDIT = Table("credit", {**CREDIT_FIELDS, **_LINEAGE}, ("account_id",), (_TAGGED,), BY_ACCOUNT)
+CREDIT_HISTORY = Table("credit_history", CREDIT.columns, (), _ARCHIVED, BY_IMPORT)
 CREDIT_APRS = Table(
     "credit_aprs",
     _APR_COLUMNS,
     key=("account_id", "child_pos"),
     references=(_TAGGED, Reference(("account_id",), CREDIT)),
+    partition_by=BY_ACCOUNT,
 )
-CREDIT_APRS_HISTORY = Table("credit_aprs_history", _APR_COLUMNS, (), _ARCHIVED)
+CREDIT_APRS_HISTORY = Table("credit_aprs_history", _APR_COLUMNS, (), _ARCHIVED, BY_IMPORT)
 CREDIT_TABLES = VersionedTables(CREDIT, CREDIT_HISTORY, "aprs", CREDIT_APRS, CREDIT_APRS_HISTORY)
 
 # Recurring series: the first version is kept.
@@ -175,6 +192,7 @@ RECURRING_STREAMS = Table(
     {**SERIES_FIELDS, "file_import_id": "BIGINT"},
     key=("direction", "stream_id"),
     references=(_TAGGED,),
+    partition_by=BY_IMPORT,
 )
 STREAM_MEMBERS = Table(
     "stream_members",
@@ -186,6 +204,7 @@ STREAM_MEMBERS = Table(
     },
     key=("direction", "transaction_id"),
     references=(Reference(("direction", "stream_id"), RECURRING_STREAMS),),
+    partition_by=BY_IMPORT,
 )
 
 # Asset reports: the first version of each entity is kept, and every balance is appended.
@@ -208,7 +227,7 @@ ASSET_IMPORTS = Table(
     "asset_imports", {**_LEDGER_COLUMNS, "asset_report_id": "STRING"}, ("import_id",), _OF_REPORT
 )
 ASSET_ITEM = Table(
-    "asset_item", {**documents.ASSET_ITEM.scalar_types(), **_IN_REPORT}, ("item_id",), _OF_REPORT
+    "asset_item", {**documents.ASSET_ITEM.scalar_types(), **_IN_REPORT}, ("item_id",), _OF_REPORT, BY_IMPORT
 )
 ASSET_ACCOUNT = Table(
     "asset_account",
@@ -226,12 +245,14 @@ ASSET_ACCOUNT = Table(
     },
     key=("account_id",),
     references=_OF_REPORT,
+    partition_by=BY_IMPORT,
 )
 ASSET_TRANSACTION = Table(
     "asset_transaction",
     {**documents.ASSET_TRANSACTION.types(), **_IN_REPORT},
     key=("transaction_id",),
     references=_OF_REPORT,
+    partition_by=BY_IMPORT,
 )
 ASSET_HISTORICAL_BALANCE = Table(
     "asset_historical_balance",
@@ -244,6 +265,7 @@ ASSET_HISTORICAL_BALANCE = Table(
         "unofficial_currency_code": "STRING",
     },
     references=_OF_REPORT,
+    partition_by=BY_IMPORT,
 )
 ASSET_TABLES = (ASSET_REPORT, ASSET_ITEM, ASSET_ACCOUNT, ASSET_TRANSACTION, ASSET_HISTORICAL_BALANCE)
 
@@ -270,18 +292,23 @@ REJECTED_FETCHES = Table(
 REJECTED_STATEMENTS = Table(
     "rejected_statements", {"file_path": "STRING", "reason": "STRING", "record": "STRING"}
 )
+# An enrichment request: where its statement line came from, and what the enricher is sent.
+REQUEST_COLUMNS = {
+    "file_path": "STRING",
+    "transaction_id": "BIGINT",
+    "signed_amount": MONEY,
+    "id": "STRING",
+    "description": "STRING",
+    "amount": MONEY,
+    "iso_currency_code": "STRING",
+    "direction": "STRING",
+    "city": "STRING",
+    "region": "STRING",
+}
 FAILED_REQUESTS = Table(
     "failed_requests",
-    {
-        "id": "STRING",
-        "description": "STRING",
-        "amount": MONEY,
-        "iso_currency_code": "STRING",
-        "direction": "STRING",
-        "city": "STRING",
-        "region": "STRING",
-        "error": "STRING",
-    },
+    {**REQUEST_COLUMNS, "batch_no": "BIGINT", "failure_id": "STRING", "error": "STRING"},
+    key=("failure_id",),
 )
 FAILED_FETCHES = Table(
     "failed_fetches",

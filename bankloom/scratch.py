@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -17,14 +18,16 @@ _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=N
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only in local mode is one made up if none is set."""
+    """The session's checkpoint folder. Only in local mode is one made up, for this process, if none is set."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bankloom-"))
+    own = tempfile.TemporaryDirectory(prefix="bankloom-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

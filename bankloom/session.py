@@ -21,7 +21,11 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Without this, Spark refuses a JSON object that has a key twice.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -41,7 +45,7 @@ _applications_with_library: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The library also works on any other session."""
+    """A session with the recommended settings. Any other will do if it has ``REPEATED_JSON_KEYS`` set."""
     builder = SparkSession.builder.appName("bankloom")
     if master:
         builder = builder.master(master)

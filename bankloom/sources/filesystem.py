@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -34,6 +34,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._path, name))
 
@@ -65,3 +68,9 @@ class Folder:
             yield own.toString()
         finally:
             self._files.delete(own, True)
+
+
+def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """What reading no folder gives: a typed result that the optimizer knows to be empty."""
+    nulls = ", ".join(f"CAST(NULL AS {sql}) AS `{name}`" for name, sql in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

@@ -10,6 +10,7 @@ import posixpath
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import FILE_ENDINGS, file_bank, file_kind, file_time, is_of_kind
 from bankloom.operators.input_size import input_files
-from bankloom.scratch import materialize
 from bankloom.session import ship_library
 from bankloom.sources.filesystem import Folder
 
@@ -30,11 +30,15 @@ FILES_PER_TASK = 1_000
 FILES_PER_BATCH = 100_000
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_PORTABLE_STEP = "[A-Za-z0-9][A-Za-z0-9 _.+%()-]{0,200}"
-_STORED_AS = rf"""IF(
-    file_path RLIKE r'^({_PORTABLE_STEP}/)+{_PORTABLE_STEP}\z' AND endswith(file_path, '/' || file_name),
-    file_path,
-    concat('renamed/', kind, '_', sha2(file_path, 256), '.', substring_index(file_name, '.', -1))
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
+# An archived file is unpacked under its percent-encoded path, followed by "@", its arrival time and its ending.
+_ENCODED_PATH = "replace(url_encode(file_path), '%2F', '/')"
+_PORTABLE_STEP = "[A-Za-z0-9%][A-Za-z0-9_.+%-]{0,200}"
+_CAN_BE_UNPACKED = rf"""body != '' AND endswith(file_path, '/' || file_name) AND NOT contains(file_name, '/')
+    AND {_ENCODED_PATH} RLIKE r'^({_PORTABLE_STEP}/){{1,12}}{_PORTABLE_STEP}\z'"""
+_STORED_AS = f"""concat(
+    {_ENCODED_PATH}, '@', translate(string(landed_at), ' :', 'T_'), '.', substring_index(file_name, '.', -1)
 )"""
 
 
@@ -60,19 +64,42 @@ def read_landing_folder(
     """The files of those kinds in a folder and its subfolders.
 
     ``prefix`` is any text that the names carry before their kind. ``landed_at`` is the modification
-    time in UTC; files from before ``landed_after`` are not even opened. Spark does not list files
-    of zero bytes.
+    time in UTC; files from before ``landed_after`` are not even opened.
     """
     options = _listing(kinds, prefix)
     if landed_after:
         options |= {"modifiedAfter": landed_after.isoformat(timespec="seconds"), "timeZone": "UTC"}
     files = spark.read.format("binaryFile").options(**options).load(folder)
-    n_tasks = max(spark.sparkContext.defaultParallelism, input_files(files) // FILES_PER_TASK)
-    return _as_landed(files.coalesce(n_tasks), prefix)
+    n_listed = input_files(files)
+    scanned = files.coalesce(max(spark.sparkContext.defaultParallelism, n_listed // FILES_PER_TASK))
+    if scanned.count() < n_listed:
+        scanned = scanned.unionByName(_files_without_bytes(files))
+    return _as_landed(scanned, prefix)
+
+
+def _files_without_bytes(files: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but never scans them. The listing stays in the JVM."""
+    spark = files.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    scanned = files.selectExpr("regexp_replace(_metadata.file_path, ':/(?!/)', ':///')")
+    ship_library(spark)
+    return DataFrame(listed, spark).subtract(scanned).mapInArrow(_describe_empty, _BINARY_FILE)
+
+
+def _describe_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
+        filesystem, path = _opened(uri)
+        found = {"modificationTime": [filesystem.get_file_info(path).mtime], "length": [0], "content": [b""]}
+        yield pa.record_batch({"path": [unquote(uri).replace(":///", ":/", 1)], **found})
+
+
+def _opened(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, kinds: Sequence[str], prefix: str = "") -> DataFrame:
-    """``read_landing_folder`` as a stream, oldest files first. No file is too old to be picked up."""
+    """``read_landing_folder`` as a stream, oldest files first. No file is too old, but empty ones are passed over."""
     options = {**_listing(kinds, prefix), "maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": "36500d"}
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
     return _as_landed(reader.load(folder), prefix)
@@ -87,7 +114,7 @@ def _as_landed(binary_files: DataFrame, prefix: str) -> DataFrame:
     return binary_files.selectExpr(
         "path AS file_path",
         f"substring(substring_index(path, '/', -1), {len(prefix) + 1}) AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at",
+        f"timestampadd(MICROSECOND, unix_micros(modificationTime), {_EPOCH}) AS landed_at",
         "CAST(content AS STRING) AS body",
     )
 
@@ -95,29 +122,30 @@ def _as_landed(binary_files: DataFrame, prefix: str) -> DataFrame:
 def restore_landing_folder(archive: DataFrame, folder: str, kinds: Sequence[str]) -> DataFrame:
     """Unpack archived files of those kinds into a new folder, and read that folder.
 
-    The rows keep the archive's paths and arrival times, which a file system cannot be made to
-    remember. A path that not every file system accepts is stored under a hashed name.
+    A file's new name says what its path and arrival time were, so the rows equal the archive's without
+    a join. Empty files, and paths that would be hidden or lead outside, are taken from the archive.
     """
     spark = archive.sparkSession
     target = Folder(spark, folder)
     target.create()
-    columns = ("file_path", "file_name", "landed_at")
-    files = files_of_kind(archive, *kinds).selectExpr(
-        *columns, "body", "body = '' AS is_empty", f"{_STORED_AS} AS stored_as"
-    )
+    files = archive.where(is_of_kind("file_name", kinds)).select("file_path", "file_name", "landed_at", "body")
     ship_library(spark)
-    index = materialize(files.mapInArrow(partial(_write_files, target.uri), files.drop("body").schema))
-
-    contents = read_landing_folder(spark, folder, kinds).selectExpr(
-        f"substring(file_path, {len(target.qualified_path) + 2}) AS stored_as", "body"
+    unpacked = files.where(_CAN_BE_UNPACKED).selectExpr(f"{_STORED_AS} AS stored_as", "body")
+    n_unpacked = unpacked.mapInArrow(partial(_write_files, target.uri), "stored_as STRING").count()
+
+    stored_as = f"substring(file_path, {len(target.qualified_path) + 2})"
+    restored = read_landing_folder(spark, folder, kinds).selectExpr(
+        f"url_decode(substring_index({stored_as}, '@', 1)) AS file_path",
+        "url_decode(substring_index(file_name, '@', 1)) AS file_name",
+        r"CAST(translate(regexp_extract(file_name, r'@(.*)\.', 1), '_', ':') AS TIMESTAMP_NTZ) AS landed_at",
+        "body",
     )
-    empty_files = index.where("is_empty").selectExpr(*columns, "'' AS body")
-    return contents.join(index, "stored_as").select(*columns, "body").unionByName(empty_files)
+    return restored if n_unpacked == files.count() else restored.unionByName(files.where(f"NOT ({_CAN_BE_UNPACKED})"))
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A repeated task writes the same bytes to the same paths."""
-    filesystem, root = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    filesystem, root = _opened(folder_uri)
     for batch in batches:
         paths = [f"{root}/{path}" for path in batch["stored_as"].to_pylist()]
         for parent in set(map(posixpath.dirname, paths)):

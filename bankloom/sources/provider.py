@@ -1,7 +1,7 @@
 """Ask the bank data provider for documents and pages, live or from recorded replies.
 
 A *fetch* is one login, kind and run time. A *call* asks for one page of a fetch; all kinds but
-transactions have a single page. Both providers follow the same rules, in ``_calls_of_fetch``.
+transactions have a single page. Both providers page by the same rules, in ``_calls_of_fetch``.
 """
 
 from __future__ import annotations
@@ -17,20 +17,24 @@ from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bankloom.functions.json_values import json_integer
-from bankloom.functions.times import LOOK_BACK_DAYS
+from bankloom.functions.times import LOOK_BACK_DAYS, iso_json
 from bankloom.operators.documents import with_document
 from bankloom.operators.input_size import spread
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
 
 FETCH_KEY = ("token_id", "kind", "run_at")
+_REPLY_KEY = (*FETCH_KEY, "page_offset", "attempt")
 PAGED_KIND = "transactions"
 PAGE_SIZE = 500
+# The recorded pages of a fetch are answered together, in stretches of this many records.
+STRETCH_RECORDS = 100_000
 
 RATE_LIMITED = "RATE_LIMIT_EXCEEDED"
 NOT_READY = "PRODUCT_NOT_READY"
@@ -68,8 +72,9 @@ class Provider(Protocol):
     def answer(self, fetches: DataFrame) -> DataFrame:
         """One row of ``CALL_SCHEMA`` for each call that the fetches make.
 
-        ``fetches`` has one row per ``FETCH_KEY``, with the login's ``access_token``. A failed call
-        has an ``error_code`` and no ``body``, and is the last of its fetch.
+        ``fetches`` has one row per fetch, with its ``FETCH_KEY`` and the login's ``access_token``; any
+        other columns are passed on to its calls. A failed call has an ``error_code`` and no ``body``,
+        and is the last of its fetch.
         """
 
 
@@ -125,9 +130,13 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _batches(calls: Iterator[Row], size: int) -> Iterator[pa.RecordBatch]:
+def _batches(calls: Iterator[Row], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(calls, size)):
-        yield pa.RecordBatch.from_pylist(chunk, _CALLS)
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
+def _passed_on(fetches: DataFrame) -> StructType:
+    return fetches.drop(*FETCH_KEY, "access_token").schema
 
 
 @dataclass(frozen=True)
@@ -148,20 +157,20 @@ class LiveProvider:
 
     def answer(self, fetches: DataFrame) -> DataFrame:
         ship_library(fetches.sparkSession)
-        shared_out = fetches.select(*FETCH_KEY, "access_token").repartition(self.concurrency, *FETCH_KEY)
-        return shared_out.mapInArrow(self._fetch_all, CALL_SCHEMA)
+        schema = StructType([*CALL_SCHEMA, *_passed_on(fetches)])
+        shared_out = fetches.repartition(self.concurrency, *FETCH_KEY)
+        return shared_out.mapInArrow(partial(self._fetch_all, to_arrow_schema(schema)), schema)
 
-    def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch_all(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = self.connect()
         for fetch in _rows(batches):
-            yield from _batches(_calls_of_fetch(fetch, partial(self._attempts, client, fetch)), size=16)
+            yield from _batches(_calls_of_fetch(fetch, partial(self._attempts, client, fetch)), schema, size=16)
 
     def _attempts(self, client: Callable[[Request], Reply], fetch: Row, offset: int) -> Iterator[_Attempt]:
         end_date = self.end_date or fetch["run_at"].date()
         start_date = self.start_date or end_date - timedelta(days=LOOK_BACK_DAYS)
-        request = Request(
-            **fetch, start_date=start_date, end_date=end_date, page_offset=offset, page_size=self.page_size
-        )
+        login = fetch["token_id"], fetch["access_token"]
+        request = Request(*login, fetch["kind"], fetch["run_at"], start_date, end_date, offset, self.page_size)
         for attempt in range(1, self.max_attempts + 1):
             if attempt > 1:
                 time.sleep(self.wait_seconds)
@@ -196,7 +205,7 @@ class RecordedProvider:
     """Answers from a table of recorded replies, to repeat or audit past fetches without waiting.
 
     Bodies are examined in parallel and stay in the JVM. Paging walks over a few numbers per reply,
-    in constant memory, and the bodies are joined back to the calls it reached.
+    in constant memory; a single call is an aggregate. One shuffle then brings the bodies to their calls.
     """
 
     replies: DataFrame
@@ -207,26 +216,71 @@ class RecordedProvider:
 
     def answer(self, fetches: DataFrame) -> DataFrame:
         ship_library(fetches.sparkSession)
-        reply_key = [*FETCH_KEY, "page_offset", "attempt"]
-        fetches = materialize(fetches.select(*FETCH_KEY))
+        fetches = materialize(fetches.drop("access_token"))
         kinds, since = fetches.selectExpr("collect_set(kind)", "string(min(run_at))").first()
         replies = self.replies.where(F.col("kind").isin(kinds) & (F.col("run_at") >= since))
-        calls = (
-            fetches.join(_examine_recorded(replies), list(FETCH_KEY), "left")
-            .repartition(*FETCH_KEY)
-            .sortWithinPartitions(*reply_key)
-            .mapInArrow(_replay_all, CALL_SCHEMA)
+        examined = materialize(fetches.select(*FETCH_KEY).join(_examine_recorded(replies), list(FETCH_KEY), "left"))
+        is_paged = F.col("kind") == PAGED_KIND
+        pages = examined.where(is_paged).repartition(*FETCH_KEY).sortWithinPartitions(*_REPLY_KEY)
+        calls = pages.mapInArrow(_replay_all, CALL_SCHEMA).drop("body")
+        calls = calls.unionByName(_single_calls(examined.where(~is_paged)), allowMissingColumns=True)
+        answered = _with_bodies(calls.join(fetches, list(FETCH_KEY)), replies)
+        return answered.select(*CALL_SCHEMA.names, *_passed_on(fetches).names)
+
+
+@dataclass(frozen=True)
+class RecordedCategories:
+    """Answers each call for the category list with the recorded rows of the call's ``fetch_id``."""
+
+    categories: DataFrame
+
+    def schedule(self) -> DataFrame:
+        return self.categories.groupBy("fetch_id").agg(F.expr("min(fetched_at) AS run_at"))
+
+    def answer(self, fetches: DataFrame) -> DataFrame:
+        entry = "struct(category_id, category_group AS group, hierarchy) AS entry"
+        document = F.expr(f"struct(sort_array(collect_list(struct(row_pos, {entry}))).entry AS categories)")
+        entries = self.categories.dropDuplicates(["fetch_id", "row_pos"])
+        lists = entries.groupBy("fetch_id").agg(iso_json(document).alias("body"))
+        calls = fetches.join(lists, "fetch_id", "left").selectExpr(
+            "*", "0 AS page_offset", "0L AS n_waits", f"IF(body IS NULL, '{NO_REPLY}', NULL) AS error_code"
         )
-        bodies = replies.where("error_code IS NULL").select(*reply_key, "body").dropDuplicates(reply_key)
-        # JSON compresses so well that its file size would tempt Spark to broadcast far too much of it.
-        answered = calls.drop("body").join(bodies.hint("merge"), reply_key, "left")
-        return answered.withColumn("body", F.expr("IF(error_code IS NULL, body, NULL)")).to(CALL_SCHEMA)
+        return calls.to(StructType([*CALL_SCHEMA, *_passed_on(fetches)]))
+
+
+def _single_calls(examined: DataFrame) -> DataFrame:
+    """The one call of each fetch: its first attempt that is no wait, and the number of waits before it."""
+    wait_errors = ", ".join(f"'{kind}', '{error}'" for kind, error in WAIT_ERRORS.items())
+    is_wait = f"coalesce(error_code = try_element_at(map({wait_errors}), kind), false)"
+    return (
+        examined.groupBy(*FETCH_KEY)
+        .agg(
+            F.expr(f"min(struct(attempt, error_code)) FILTER (WHERE page_offset = 0 AND NOT {is_wait}) AS answer"),
+            F.expr(f"collect_list(attempt) FILTER (WHERE page_offset = 0 AND {is_wait}) AS waits"),
+        )
+        .selectExpr(
+            *FETCH_KEY,
+            "0 AS page_offset",
+            "bigint(size(filter(waits, wait -> answer IS NULL OR wait < answer.attempt))) AS n_waits",
+            "answer.attempt",
+            f"IF(answer IS NULL, '{NO_REPLY}', answer.error_code) AS error_code",
+        )
+    )
+
+
+def _with_bodies(calls: DataFrame, replies: DataFrame) -> DataFrame:
+    """Sort calls and replies together, which unlike a join on the page leaves a fetch's pages side by side."""
+    bodies = replies.where("error_code IS NULL").selectExpr(*_REPLY_KEY, "body", "false AS is_call")
+    both = calls.withColumn("is_call", F.lit(True)).unionByName(bodies, allowMissingColumns=True)
+    placed = both.withColumn("stretch", F.expr(f"page_offset DIV {STRETCH_RECORDS}")).repartition(*FETCH_KEY, "stretch")
+    recorded = F.lag("body").over(Window.partitionBy(*_REPLY_KEY, "stretch").orderBy("is_call"))
+    return placed.withColumn("body", F.when(F.isnull("error_code"), recorded)).where("is_call")
 
 
 def _examine_recorded(replies: DataFrame) -> DataFrame:
     is_page = f"kind = '{PAGED_KIND}'"
     n_records = "array_size(try_variant_get(document, '$.transactions', 'ARRAY<BOOLEAN>'))"
-    is_bad = f"document IS NULL OR {is_page} AND (n_records IS NULL OR declared_total IS NULL)"
+    is_bad = f"document IS NULL AND records IS NULL OR {is_page} AND (n_records IS NULL OR declared_total IS NULL)"
     return (
         with_document(spread(replies))
         .withColumn("n_records", F.expr(f"IF({is_page}, {n_records}, NULL)"))
@@ -250,7 +304,7 @@ def _replay_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, replies in groupby(_rows(batches), itemgetter(*FETCH_KEY))
         for call in _calls_of_fetch(dict(zip(FETCH_KEY, key)), partial(_recorded_attempts, replies))
     )
-    return _batches(calls, size=10_000)
+    return _batches(calls, _CALLS, size=10_000)
 
 
 def _recorded_attempts(replies: Iterator[Row], offset: int) -> Iterator[_Attempt]:

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.schema.raw import RAW_TABLES
 from bankloom.schema.shapes import ddl_of
+from bankloom.session import REPEATED_JSON_KEYS
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Opening a table of JSON bodies turns on the one setting that parsing them needs, so plans run on any session."""
+    if "body" in RAW_TABLES[name]:
+        spark.conf.set(REPEATED_JSON_KEYS, "true")
     return spark.read.schema(ddl_of(RAW_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")

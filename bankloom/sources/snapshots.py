@@ -1,71 +1,123 @@
 """A landing area of JSON Lines that can be selected by kind, bank and fetch time.
 
-The layout is ``delivery=<id>/kind=<kind>/month=<yyyy-MM>/bank_group=<n>/``. Bank names are typed
-by hand and fetch times are nearly unique, so a folder for each would mean one tiny file per fetch.
-Instead both are fields of every line, lines are sorted by them, and a selection prunes the folders
-by month and by a hash of the bank.
+The layout is ``delivery=<feed>-<id>/kind=<kind>/month=<yyyy-MM>/bank_group=<i>-of-<n>/``. Bank names are
+typed by hand and fetch times are nearly unique, so a folder for each would mean one tiny file per fetch.
+Instead both are fields of every line, lines are sorted by them, and a selection prunes the folders by
+month and by a hash of the bank.
+
+Each delivery has a narrow Parquet index of its lines, from which a job learns what has already landed.
+A delivery counts only once its name stands in ``_committed``, so a stopped run leaves nothing to read.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bankloom.functions.times import ISO_JSON_OPTIONS, time_literal
+from bankloom.schema.shapes import ddl_of
+from bankloom.sources.filesystem import Folder, no_rows
 
 BANK_GROUPS = 4
 _FOLDERS = ("kind", "month", "bank_group")
 
 
-def _bank_group(bank: Column | str) -> Column:
-    return F.pmod(F.hash(bank), F.lit(BANK_GROUPS))
-
-
-def land_snapshots(rows: DataFrame, root: str, order: Sequence[str]) -> DataFrame:
-    """Write rows that have ``kind``, ``bank`` and ``fetched_at`` as a new delivery; read it back.
-
-    Nulls and nesting are kept, and within a fetch the lines follow ``order``.
-    """
-    delivery = f"{root}/delivery={uuid.uuid4().hex}"
-    # Generated columns never count as constants. Spark would drop a constant from the sort, and the
-    # writer would then sort again by the folders alone, losing the order of the lines.
-    folders = F.struct("_kind", F.expr("left(CAST(fetched_at AS STRING), 7)"), _bank_group("bank"))
-    (
-        rows.withColumnRenamed("kind", "_kind")
-        .select("*", F.inline(F.array(folders)).alias(*_FOLDERS))
-        .drop("_kind")
-        .hint("rebalance", *_FOLDERS)
-        .sortWithinPartitions(*_FOLDERS, "bank", "fetched_at", *order)
-        .write.partitionBy(*_FOLDERS)
-        .options(**ISO_JSON_OPTIONS)
-        .json(delivery)
-    )
-    return read_snapshots(rows.sparkSession, delivery, rows.schema)
-
-
-def read_snapshots(
-    spark: SparkSession,
-    root: str,
-    schema: StructType,
-    *,
-    kind: str | None = None,
-    bank: str | None = None,
-    fetched_between: tuple[datetime, datetime] | None = None,
-) -> DataFrame:
-    """Landed rows of a declared schema, optionally of one kind, one bank and one span of time."""
-    layout = StructType(list(schema)).add("month", "string").add("bank_group", "integer")
-    rows = spark.read.schema(layout).option("mode", "FAILFAST").json(root)
-    if kind is not None:
-        rows = rows.where(F.col("kind") == kind)
-    if bank is not None:
-        rows = rows.where((F.col("bank_group") == _bank_group(F.lit(bank))) & (F.col("bank") == bank))
-    if fetched_between is not None:
-        start, end = fetched_between
-        rows = rows.where(F.col("month").between(f"{start:%Y-%m}", f"{end:%Y-%m}"))
-        rows = rows.where(F.col("fetched_at").between(time_literal(start), time_literal(end)))
-    return rows.select(schema.names)
+@dataclass(frozen=True, eq=False)
+class Feed:
+    """One sort of landed lines: their ``fields`` beside kind, bank and time, and their ``order`` within a fetch."""
+
+    name: str
+    fields: dict[str, str]
+    order: tuple[str, ...]
+    indexed: tuple[str, ...]
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return {"kind": "STRING", "bank": "STRING", "fetched_at": "TIMESTAMP_NTZ", **self.fields}
+
+
+class LandingArea:
+    """The deliveries under one root folder. Selecting a bank reads one of a month's ``bank_groups`` folders."""
+
+    def __init__(self, spark: SparkSession, root: str, bank_groups: int = BANK_GROUPS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.bank_groups = bank_groups
+        self._committed = Folder(spark, f"{self.root}/_committed")
+
+    def deliveries(self, feed: Feed) -> list[str]:
+        return [name for name in self._committed.names() if name.rpartition("-")[0] == feed.name]
+
+    def index(self, feed: Feed) -> DataFrame:
+        """The ``indexed`` fields and the ``delivery`` of every landed line."""
+        columns = {name: feed.columns[name] for name in feed.indexed} | {"delivery": "STRING"}
+        folders = [f"{self.root}/_index/{delivery}" for delivery in self.deliveries(feed)]
+        return self.spark.read.schema(ddl_of(columns)).parquet(*folders) if folders else no_rows(self.spark, columns)
+
+    def land(self, feed: Feed, rows: DataFrame) -> None:
+        """Write rows as a new delivery from the tasks that hold them, without a shuffle and reading them once."""
+        self._deliver(feed, self._in_folders(feed, rows))
+
+    def land_new(self, feed: Feed, rows: DataFrame) -> None:
+        """Write the rows whose ``indexed`` fields have not landed yet, each once, and every fetch in one stretch.
+
+        One shuffle into ranges of the order serves both the sort and the removal of copies.
+        """
+        if self.deliveries(feed):
+            rows = rows.join(self.index(feed), list(feed.indexed), "left_anti")
+        place = [*_FOLDERS, "bank", "fetched_at", *feed.order]
+        self._deliver(feed, self._in_folders(feed, rows).repartitionByRange(*place).dropDuplicates(place))
+
+    def read(
+        self,
+        feed: Feed,
+        *,
+        deliveries: Sequence[str] | None = None,
+        kind: str | None = None,
+        bank: str | None = None,
+        fetched_between: tuple[datetime, datetime] | None = None,
+    ) -> DataFrame:
+        """The landed lines, optionally of some deliveries, one kind, one bank and one span of time."""
+        deliveries = self.deliveries(feed) if deliveries is None else deliveries
+        if not deliveries:
+            return no_rows(self.spark, feed.columns)
+        layout = ddl_of(feed.columns | dict.fromkeys(("delivery", *_FOLDERS), "STRING"))
+        reader = self.spark.read.schema(layout).options(mode="FAILFAST", basePath=self.root)
+        rows = reader.json([f"{self.root}/delivery={delivery}" for delivery in deliveries])
+        if kind is not None:
+            rows = rows.where(F.col("kind") == kind)
+        if bank is not None:
+            group = _bank_group(F.lit(bank), F.expr("int(substring_index(bank_group, '-', -1))"))
+            rows = rows.where((F.col("bank_group") == group) & (F.col("bank") == bank))
+        if fetched_between is not None:
+            start, end = fetched_between
+            rows = rows.where(F.col("month").between(f"{start:%Y-%m}", f"{end:%Y-%m}"))
+            rows = rows.where(F.col("fetched_at").between(time_literal(start), time_literal(end)))
+        return rows.select(*feed.columns)
+
+    def _in_folders(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        # Generated columns never count as constants. Spark would drop a constant from the sort, and the
+        # writer would then sort again by the folders alone, losing the order of the lines.
+        month = F.expr("left(CAST(fetched_at AS STRING), 7)")
+        folders = F.struct("_kind", month, _bank_group(F.col("bank"), F.lit(self.bank_groups)))
+        lines = rows.select(*feed.columns).withColumnRenamed("kind", "_kind")
+        return lines.select("*", F.inline(F.array(folders)).alias(*_FOLDERS)).drop("_kind")
+
+    def _deliver(self, feed: Feed, lines: DataFrame) -> None:
+        delivery = f"{feed.name}-{uuid.uuid4().hex}"
+        folder = f"{self.root}/delivery={delivery}"
+        ordered = lines.sortWithinPartitions(*_FOLDERS, "bank", "fetched_at", *feed.order)
+        ordered.write.partitionBy(*_FOLDERS).options(**ISO_JSON_OPTIONS).json(folder)
+        if any(name.startswith("kind=") for name in Folder(self.spark, folder).names()):
+            index = self.read(feed, deliveries=[delivery]).select(*feed.indexed, F.lit(delivery).alias("delivery"))
+            index.write.parquet(f"{self.root}/_index/{delivery}")
+            self._committed.publish(delivery, b"")
+
+
+def _bank_group(bank: Column, n_groups: Column) -> Column:
+    return F.concat_ws("-of-", F.pmod(F.hash(bank), n_groups).cast("STRING"), n_groups.cast("STRING"))

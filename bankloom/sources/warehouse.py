@@ -1,8 +1,9 @@
-"""Parquet tables that several writes change together or not at all.
+"""Partitioned Parquet tables that several writes change together or not at all.
 
-Plain Parquet has neither transactions nor ``MERGE``. So a run only ever writes new folders, and
-then publishes one small manifest that names the folders of every table. Readers follow the newest
-manifest and never see a run that stopped before publishing. There is one writer at a time.
+Plain Parquet has neither transactions nor ``MERGE``. So a run only ever writes new folders, one for
+each partition that it has rows for, and then publishes one small manifest that names the folders of
+every table. To change rows, a run writes anew the folders that hold them. Readers just scan the
+folders of the newest manifest, and never see a run that stopped. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,71 +14,60 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial, reduce
+from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.functions.times import utc_now
-from bankloom.operators.input_size import ROW_GROUP_BYTES, input_bytes
+from bankloom.operators.input_size import ROW_GROUP_BYTES
 from bankloom.schema.shapes import ddl_of
 from bankloom.schema.tables import Table
 from bankloom.scratch import temporary_scratch
 from bankloom.session import run_concurrently
-from bankloom.sources.filesystem import Folder
+from bankloom.sources.filesystem import Folder, no_rows
 
 logger = logging.getLogger(__name__)
 
-# Replaced rows are removed for good after this many upserts, or once upserts make up this share of a table.
-MAX_UPSERTS = 8
-MAX_UPSERTED_SHARE = 0.1
+# Once a partition ends in this many folders smaller than a row group, a commit joins them into one.
+MAX_SMALL_FOLDERS = 8
 
-_DATA_FOLDER = re.compile(r"\d{6,}-[0-9a-f]{12}")
-
-
-@dataclass(frozen=True)
-class Part:
-    """One write to a table.
-
-    An upsert also names a folder (``replaces``) whose ``key`` values hide the rows of all earlier
-    parts, so that it writes the changed rows only.
-    """
-
-    folder: str
-    replaces: str | None = None
-    key: tuple[str, ...] = ()
+_WRITE_FOLDER = re.compile(r"\d{6,}-[0-9a-f]{12}")
+_OWN_FOLDER = rf"regexp_extract(_file, r'.*/({_WRITE_FOLDER.pattern}/.*)/', 1)"
+_OWN_PARTITION = "int(substring_index(substring_index(_metadata.file_path, '/part=', -1), '/', 1))"
 
 
 @dataclass(frozen=True)
 class Written:
     """Rows that a run has already written, and can add to a table without writing them again."""
 
-    folder: str
+    folders: list[str]
     rows: DataFrame
 
 
 @dataclass
 class Manifest:
     version: int = 0
-    tables: dict[str, list[Part]] = field(default_factory=dict)
+    tables: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict[str, str]] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
 
-    @classmethod
-    def from_json(cls, text: str) -> Manifest:
-        stored = json.loads(text)
-        tables = {name: [Part(**part) for part in parts] for name, parts in stored["tables"].items()}
-        return cls(**{**stored, "tables": tables})
-
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    New rows are dealt over ``n_partitions`` by their table's ``partition_by``; the default is the number
+    of cores. Rows are always found by their keys, so that number can change as the tables grow.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, n_partitions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.n_partitions = n_partitions or spark.sparkContext.defaultParallelism
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._seen_version = 0
 
@@ -89,7 +79,7 @@ class Warehouse:
         while self._manifests.has(_manifest_name(version + 1)):
             version += 1
         self._seen_version = version
-        return Manifest.from_json(self._manifests.read_text(_manifest_name(version))) if version else Manifest()
+        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version)))) if version else Manifest()
 
     def tables(self) -> dict[str, Table]:
         """Every stored table by name, with the columns it was written with."""
@@ -97,13 +87,13 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows. A table that was never written is empty."""
-        return self.read_parts(table, self.manifest().tables.get(table.name, []))
+        return self.scan(table.columns, self.manifest().tables.get(table.name, []))
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name, all as of the same commit."""
         manifest = self.manifest()
-        for name, parts in manifest.tables.items():
-            self.read_parts(Table(name, manifest.schemas[name]), parts).createOrReplaceTempView(name)
+        for name, folders in manifest.tables.items():
+            self.scan(manifest.schemas[name], folders).createOrReplaceTempView(name)
 
     def begin(self, clock: datetime | None = None) -> Run:
         """Start a run whose audit time is ``clock``, by default now in UTC."""
@@ -118,52 +108,39 @@ class Warehouse:
             run.commit()
 
     def unused_folders(self) -> list[str]:
-        """Data folders of replaced tables and of stopped runs, which the newest manifest omits.
+        """Folders of replaced partitions and of stopped runs, which the newest manifest omits.
 
         Nothing here deletes them, because an older reader may still be using them. Expire them
         while no run is writing.
         """
-        parts = [part for parts in self.manifest().tables.values() for part in parts]
-        paths = {part.folder for part in parts} | {part.replaces for part in parts if part.replaces}
-        used = {"/".join(path.split("/")[:2]) for path in paths}
-        folders = (
+        used = {folder for folders in self.manifest().tables.values() for folder in folders}
+        partly_used = {folder[: slash.start()] for folder in used for slash in re.finditer("/", folder)}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            if folder in partly_used:
+                for name in self.folder(folder).names():
+                    yield from unused_in(f"{folder}/{name}") if "=" in name else ()
+            elif folder not in used:
+                yield f"{self.root}/{folder}"
+
+        writes = (
             f"{table}/{name}"
-            for table in Folder(self.spark, self.root).names()
-            for name in Folder(self.spark, f"{self.root}/{table}").names()
-            if _DATA_FOLDER.fullmatch(name)
+            for table in self.folder("").names()
+            for name in self.folder(table).names()
+            if _WRITE_FOLDER.fullmatch(name)
         )
-        return sorted(f"{self.root}/{folder}" for folder in folders if folder not in used)
+        return sorted(path for write in writes for path in unused_in(write))
 
     def publish(self, manifest: Manifest) -> None:
         """Make a manifest the newest. Fails if another writer has committed in the meantime."""
         self._manifests.publish(_manifest_name(manifest.version), json.dumps(asdict(manifest)).encode())
 
-    def read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
-        newest = _last_upsert(parts)
-        recent = self.scan(table.columns, [part.folder for part in parts[newest:]])
-        return self.read_survivors(table, parts).unionByName(recent) if newest else recent
-
-    def read_survivors(self, table: Table, parts: list[Part]) -> DataFrame:
-        """The rows from before the last upsert that no upsert has replaced."""
-        newest = _last_upsert(parts)
-        key = {column: table.columns[column] for column in parts[newest].key}
-        older = self._numbered(table.columns, {i: part.folder for i, part in enumerate(parts[:newest])})
-        replaced = self._numbered(key, {i: part.replaces for i, part in enumerate(parts) if part.replaces})
-        is_hidden = " AND ".join(["new._part > old._part", *(f"new.`{c}` <=> old.`{c}`" for c in key)])
-        return older.alias("old").join(replaced.alias("new"), F.expr(is_hidden), "left_anti").drop("_part")
-
-    def _numbered(self, columns: dict[str, str], folders: dict[int, str]) -> DataFrame:
-        scans = (
-            self.scan(columns, [folder]).withColumn("_part", F.lit(number))
-            for number, folder in folders.items()
-        )
-        return reduce(DataFrame.unionByName, scans)
+    def folder(self, path: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{path}")
 
     def scan(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
-        """Every row in those folders, replaced or not."""
         if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {sql}) AS `{name}`" for name, sql in columns.items())
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+            return no_rows(self.spark, columns)
         return self.spark.read.schema(ddl_of(columns)).parquet(*(f"{self.root}/{f}" for f in folders))
 
 
@@ -173,64 +150,88 @@ class Run:
     def __init__(self, warehouse: Warehouse, clock: datetime):
         self.warehouse = warehouse
         self.clock = clock
-        self._next = warehouse.manifest()
-        self._at_start = dict(self._next.tables)
-        self._unwritten: dict[str, DataFrame] = {}
-        self._touched: dict[str, Table] = {}
-        self._changed = False
+        self._committed = warehouse.manifest()
+        self._next = deepcopy(self._committed)
+        self._at_start = dict(self._committed.tables)
+        self._unwritten: dict[str, list[tuple[Table, DataFrame]]] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as it was when the run began."""
-        return self.warehouse.read_parts(table, self._at_start.get(table.name, []))
+        return self.warehouse.scan(table.columns, self._at_start.get(table.name, []))
 
     def has_data(self, table: Table) -> bool:
-        """Whether anything had been written to the table when the run began."""
+        """Whether the table had any row when the run began."""
         return bool(self._at_start.get(table.name))
 
     def create(self, table: Table) -> None:
         """Declare the table, empty, unless it exists."""
-        self._set_parts(table, self._parts(table))
+        self._next.tables.setdefault(table.name, [])
+        self._next.schemas[table.name] = table.columns
 
     def drop(self, table: Table) -> None:
         """Forget the table if it exists. Its files stay until they are expired."""
-        for registry in (self._at_start, self._next.tables, self._next.schemas, self._touched):
+        for registry in (self._at_start, self._next.tables, self._next.schemas, self._unwritten):
             registry.pop(table.name, None)
-        self._changed = True
 
     def append(self, table: Table, rows: DataFrame | Written) -> None:
-        self._set_parts(table, [*self._parts(table), Part(self._plan_write(table, rows))])
+        self.create(table)
+        if isinstance(rows, Written):
+            self._next.tables[table.name] += rows.folders
+        else:
+            self._unwritten.setdefault(table.name, []).append((table, rows))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._set_parts(table, [Part(self._plan_write(table, rows))])
+        self._next.tables[table.name], self._unwritten[table.name] = [], []
+        self.append(table, rows)
+
+    def take(self, table: Table, *wanted: DataFrame) -> DataFrame | None:
+        """Take out of the table the folders with a row that agrees with a ``wanted`` row, if there are any.
+
+        Only the columns of ``wanted`` are scanned. All rows of those folders are returned with their
+        partition as ``_part``, to which they go back when they are appended.
+        """
+        folders = self._next.tables.get(table.name)
+        if not folders:
+            return None
+        located = self.warehouse.scan(table.columns, folders).selectExpr("*", "_metadata.file_path AS _file")
+        files = reduce(DataFrame.union, (agreeing(located, keys, "left_semi").select("_file") for keys in wanted))
+        found = {row[0] for row in files.selectExpr(_OWN_FOLDER).distinct().collect()}
+        return self._take_folders(table, [f for f in folders if f.partition("/")[2] in found]) if found else None
+
+    def remove(self, table: Table, keys: DataFrame) -> DataFrame | None:
+        """Delete the rows that agree with a row of ``keys``, and return them if there are any."""
+        taken = self.take(table, keys)
+        if taken is None:
+            return None
+        self.append(table, agreeing(taken, keys, "left_anti"))
+        return agreeing(taken.drop("_part"), keys, "left_semi")
 
     def upsert(
         self, table: Table, rows: DataFrame | Written, children: Mapping[Table, DataFrame] | None = None
-    ) -> None:
-        """Replace rows by key. In each child table, those keys' rows are replaced as a set."""
-        folder = self._plan_write(table, rows)
-        folders = {table: folder}
-        for child, child_rows in (children or {}).items():
-            folders[child] = self._plan_write(child, child_rows)
-        for target, written in folders.items():
-            parts = self._parts(target)
-            self._set_parts(target, [*parts, Part(written, folder if parts else None, table.key)])
-
-    def write_split(self, table: Table, rows: DataFrame, flag: str, *extra: str) -> tuple[Written, Written]:
-        """Write rows in one pass as two folders: those whose ``flag`` is true, and the others.
-
-        They get the table's columns and the ``extra`` ones, which readers of a table never touch.
+    ) -> dict[Table, DataFrame]:
+        """Replace rows by key, and in each child table those keys' rows as a set. Returns what was replaced."""
+        incoming, replaced = {table: rows, **(children or {})}, {}
+        if self._next.tables.get(table.name):
+            written = incoming[table] = rows if isinstance(rows, Written) else self._write(table, rows)
+            removals = [partial(self.remove, target, written.rows.select(*table.key)) for target in incoming]
+            replaced = dict(zip(incoming, run_concurrently(self.warehouse.spark, removals)))
+        for target, new_rows in incoming.items():
+            self.append(target, new_rows)
+        return {target: old_rows for target, old_rows in replaced.items() if old_rows is not None}
+
+    def write_split(self, rows: DataFrame, flag: str, first: Table, second: Table, *extra: str) -> list[Written]:
+        """Write in one pass the rows whose ``flag`` is true for the ``first`` table, and the others for the second.
+
+        Both tables have the same columns. The files also get the ``extra`` ones, which readers never touch.
         """
-        folder, root = self._new_folder(table), self.warehouse.root
-        typed = rows.selectExpr(*_declared(table), *extra, flag)
-        typed.write.partitionBy(flag).parquet(f"{root}/{folder}")
-        reader = self.warehouse.spark.read.schema(typed.drop(flag).schema)
-
-        def half(value: str) -> Written:
-            subfolder = f"{folder}/{flag}={value}"
-            Folder(self.warehouse.spark, f"{root}/{subfolder}").create()
-            return Written(subfolder, reader.parquet(f"{root}/{subfolder}"))
+        partition = f"IF({flag}, {self._partition_of(first)}, {self._partition_of(second)}) AS part"
+        typed = rows.selectExpr(*_declared(first), *extra, flag, partition)
+        folder, columns = self._save(first, typed, flag, "part"), dict(typed.drop(flag, "part").dtypes)
+        return [self._written(f"{folder}/{flag}={value}", columns) for value in ("true", "false")]
 
-        return half("true"), half("false")
+    def join_folders(self, table: Table, folders: list[str]) -> None:
+        """Write those folders anew as one for each partition."""
+        self.append(table, self._take_folders(table, folders).hint("rebalance", "_part"))
 
     def counter(self, name: str, default: int) -> int:
         return self._next.counters.get(name, default)
@@ -238,68 +239,81 @@ class Run:
     def set_counter(self, name: str, value: int) -> None:
         """Keep a number, such as the last id given out, in the same commit as the data."""
         self._next.counters[name] = value
-        self._changed = True
 
     def write(self) -> None:
         """Write the data files. Readers do not see them before ``commit``."""
-        root = self.warehouse.root
-        writes = [partial(rows.write.parquet, f"{root}/{folder}") for folder, rows in self._unwritten.items()]
-        run_concurrently(self.warehouse.spark, writes)
+        planned = [write for writes in self._unwritten.values() for write in writes]
         self._unwritten.clear()
+        writes = [partial(self._write, table, rows) for table, rows in planned]
+        for (table, _), written in zip(planned, run_concurrently(self.warehouse.spark, writes)):
+            self.append(table, written)
 
     def commit(self) -> None:
-        if not self._changed:
-            return
+        """Publish the changes, unless there are none."""
         self.write()
-        for table in list(self._touched.values()):
-            self._fold_upserts(table)
+        if self._next == self._committed:
+            return
+        changed = [name for name, folders in self._next.tables.items() if folders != self._committed.tables.get(name)]
+        for name in changed:
+            if small := self._crowded_small_folders(name):
+                self.join_folders(Table(name, self._next.schemas[name]), small)
         self.write()
         self._next.version += 1
         self.warehouse.publish(self._next)
-        logger.info("Committed version %d of %s: %s", self._next.version, self.warehouse.root, list(self._touched))
+        logger.info("Committed version %d of %s: %s", self._next.version, self.warehouse.root, changed)
+
+    def _crowded_small_folders(self, name: str) -> list[str]:
+        """Large folders are left alone, so this upkeep costs a commit the same however big the table is."""
+        known, crowded = set(self._committed.tables.get(name, [])), []
+        for _, group in groupby(sorted(reversed(self._next.tables[name]), key=partition_name), partition_name):
+            newest_first = list(group)
+            if len(newest_first) >= MAX_SMALL_FOLDERS and newest_first[0] not in known:
+                small = list(takewhile(lambda f: self.warehouse.folder(f).size() < ROW_GROUP_BYTES, newest_first))
+                crowded += small if len(small) >= MAX_SMALL_FOLDERS else []
+        return crowded
+
+    def _take_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        taken = set(folders)
+        self._next.tables[table.name] = [folder for folder in self._next.tables[table.name] if folder not in taken]
+        return self.warehouse.scan(table.columns, folders).selectExpr("*", f"{_OWN_PARTITION} AS _part")
+
+    def _write(self, table: Table, rows: DataFrame) -> Written:
+        if "_part" in rows.columns or not table.partition_by:
+            partition = "_part" if "_part" in rows.columns else "0"
+            folder = self._save(table, rows.selectExpr(*_declared(table), f"{partition} AS part"))
+        else:
+            typed = rows.selectExpr(*_declared(table), f"{self._partition_of(table)} AS part")
+            folder = self._save(table, typed, "part")
+        return self._written(folder, table.columns)
+
+    def _save(self, table: Table, rows: DataFrame, *dealt_by: str) -> str:
+        """Write to a new folder. Unless ``dealt_by`` names their partition columns, rows are written where they lie."""
+        folder = f"{table.name}/{self._next.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        dealt = rows.hint("rebalance", *dealt_by) if dealt_by else rows
+        dealt.write.partitionBy(*dealt_by or ["part"]).parquet(f"{self.warehouse.root}/{folder}")
+        return folder
 
-    def _fold_upserts(self, table: Table) -> None:
-        """Once hiding replaced rows gets costly for readers, rewrite the older rows without them."""
-        parts = self._parts(table)
-        upserts = [part for part in parts if part.replaces]
-        if not upserts:
-            return
-        upserted_bytes, all_bytes = (
-            input_bytes(self.warehouse.scan(table.columns, [part.folder for part in some])) for some in (upserts, parts)
-        )
-        if len(upserts) >= MAX_UPSERTS or upserted_bytes >= max(ROW_GROUP_BYTES, MAX_UPSERTED_SHARE * all_bytes):
-            survivors = self._plan_write(table, self.warehouse.read_survivors(table, parts))
-            recent = (part.folder for part in parts[_last_upsert(parts) :])
-            self._set_parts(table, [Part(folder) for folder in (survivors, *recent)])
+    def _written(self, folder: str, columns: dict[str, str]) -> Written:
+        folders = sorted(f"{folder}/{name}" for name in self.warehouse.folder(folder).names() if "=" in name)
+        return Written(folders, self.warehouse.scan(columns, folders))
 
-    def _parts(self, table: Table) -> list[Part]:
-        return self._next.tables.get(table.name, [])
+    def _partition_of(self, table: Table) -> str:
+        return f"int(pmod({table.partition_by or 0}, {self.warehouse.n_partitions}))"
 
-    def _set_parts(self, table: Table, parts: list[Part]) -> None:
-        self._next.tables[table.name] = parts
-        self._next.schemas[table.name] = table.columns
-        self._touched[table.name] = table
-        self._changed = True
 
-    def _new_folder(self, table: Table) -> str:
-        return f"{table.name}/{self._next.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+def partition_name(folder: str) -> str:
+    return folder.rpartition("/")[2]
 
-    def _plan_write(self, table: Table, rows: DataFrame | Written) -> str:
-        if isinstance(rows, Written):
-            return rows.folder
-        folder = self._new_folder(table)
-        self._unwritten[folder] = rows.selectExpr(*_declared(table))
-        return folder
+
+def agreeing(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null equals null."""
+    renamed = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    return rows.join(renamed, F.expr(" AND ".join(f"`{name}` <=> `_wanted_{name}`" for name in keys.columns)), how)
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _last_upsert(parts: list[Part]) -> int:
-    """Its index, or 0 if there is none: a first part has nothing to replace."""
-    return max((index for index, part in enumerate(parts) if part.replaces), default=0)
-
-
 def _declared(table: Table) -> list[str]:
     return [f"CAST(`{name}` AS {sql}) AS `{name}`" for name, sql in table.columns.items()]

@@ -6,29 +6,31 @@ from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankloom.scratch import scratch_folder
+from bankloom.sources.filesystem import Folder
 
 
 def backfill(
-    rows: DataFrame, arrived_at: str, start: Callable[[DataFrame], StreamingQuery], n_deliveries: int
+    rows: DataFrame, arrived_at: str, start: Callable[[DataFrame], StreamingQuery], n_deliveries: int, inbox: str
 ) -> None:
-    """Deliver ``rows`` to an inbox in spans of ``arrived_at`` that hold about as many rows each.
+    """Deliver ``rows`` to the folder ``inbox`` in spans of ``arrived_at`` that hold about as many rows each.
 
     After each delivery the job is started, catches up and stops, so every later delivery resumes
-    from the checkpoint. Rows without an arrival time come first.
+    from the checkpoint. Rows without an arrival time come first. A delivery that is complete in the
+    inbox is not made again, so the same backfill can be resumed or repeated.
     """
     spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    day = f"double(unix_date(to_date({arrived_at})))"
+    day = f"unix_date(to_date({arrived_at}))"
     shares = [index / n_deliveries for index in range(1, n_deliveries)]
-    cuts = rows.selectExpr(f"{day} AS day").approxQuantile("day", shares, 0.01) if shares else []
-    for after, until in pairwise([None, *sorted(set(cuts)), None]):
+    cuts = rows.select(F.percentile(F.expr(day), shares)).first()[0] if shares else None
+    for number, (after, until) in enumerate(pairwise([None, *sorted(set(cuts or [])), None])):
         delivery = rows
         if after is not None:
             delivery = delivery.where(f"{day} > {after}")
         if until is not None:
             delivery = delivery.where(f"{day} <= {until} OR {arrived_at} IS NULL")
-        delivery.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        if not Folder(spark, f"{inbox}/{number}").has("_SUCCESS"):
+            delivery.write.mode("append").parquet(f"{inbox}/{number}")
+        start(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)).awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankloom.schema.raw import FETCH_ORDER
-from bankloom.schema.tables import BALANCE, TIME, Table
+from bankloom.schema.tables import BALANCE, BY_ACCOUNT, TIME, Table
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming.runner import start_stream
 
@@ -24,6 +24,7 @@ ACCOUNT_BALANCES = Table(
         "highest_balance": BALANCE,
     },
     key=("account_id",),
+    partition_by=BY_ACCOUNT,
 )
 
 

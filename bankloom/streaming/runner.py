@@ -21,6 +21,7 @@ def start_stream(
     name: str,
     apply_batch: Callable[[Run, DataFrame], None],
     interval: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Apply each batch in one warehouse run, resuming from the checkpoint kept under ``name``.
 
@@ -39,7 +40,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**trigger)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankloom.jobs.enrichment import requests_from_table
+from bankloom.jobs.enrichment import requests_from_table, store_failures
 from bankloom.operators.labelling import Labeller
-from bankloom.schema.tables import FAILED_REQUESTS, MONEY, REJECTED_STATEMENTS, Table
+from bankloom.schema.tables import MONEY, REJECTED_STATEMENTS, Table
 from bankloom.scratch import materialize
 from bankloom.sources.warehouse import Run, Warehouse
 from bankloom.streaming.runner import first_arrivals, start_stream
@@ -42,7 +42,7 @@ def start_enrichment(
         prepared = requests_from_table(materialize(batch))
         labelled = materialize(labeller(prepared.requests))
         run.append(ENRICHED_STATEMENTS, labelled.where("error IS NULL"))
-        run.append(FAILED_REQUESTS, labelled.where("error IS NOT NULL"))
+        store_failures(run, labelled)
         run.append(REJECTED_STATEMENTS, prepared.rejects)
 
     lines = first_arrivals(statements.withColumns(context))

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankloom.functions.money import TOTAL
-from bankloom.operators.lookup import lookup
-from bankloom.operators.merge import narrowed, sized_against, unseen
 from bankloom.operators.versions import latest
 from bankloom.schema.raw import FETCH_ORDER
 from bankloom.schema.shapes import struct_of
-from bankloom.schema.tables import MONEY, TIME, Table
+from bankloom.schema.tables import BY_ACCOUNT, MONEY, TIME, Table
 from bankloom.scratch import materialize
 from bankloom.sources.warehouse import Run, Warehouse
 from bankloom.streaming.runner import start_stream
@@ -27,16 +25,16 @@ SPEND_CONTRIBUTIONS = Table(
     "spend_contributions",
     {
         "transaction_id": "STRING",
+        "account_id": "STRING",
         "version": struct_of({"fetched_at": TIME, "fetch_id": "BIGINT", "row_pos": "INT"}),
         "contribution": struct_of({**_SPEND_GROUP, "amount": MONEY}),
     },
     key=("transaction_id",),
+    partition_by=BY_ACCOUNT,
 )
 
 _HOLD = {"account_id": "STRING", "pending_id": "STRING"}
 _PAIR = {**_HOLD, "posted_id": "STRING"}
-SEEN_HOLDS = Table("seen_holds", _HOLD, key=tuple(_HOLD))
-SEEN_POSTINGS = Table("seen_postings", _PAIR, key=tuple(_PAIR))
 SETTLEMENTS = Table("settlements", _PAIR, key=tuple(_PAIR))
 
 
@@ -45,6 +43,7 @@ def start_daily_spend(fetched: DataFrame, warehouse: Warehouse, interval: str |
     contribution = "struct(date, iso_currency_code, personal_finance_category.primary AS primary_category, amount)"
     versions = fetched.selectExpr(
         "transaction_id",
+        "account_id",
         f"struct({', '.join(FETCH_ORDER)}) AS version",
         f"IF(NOT pending AND date IS NOT NULL AND amount > 0, {contribution}, NULL) AS contribution",
     )
@@ -52,11 +51,16 @@ def start_daily_spend(fetched: DataFrame, warehouse: Warehouse, interval: str |
 
 
 def _update_spend(run: Run, batch: DataFrame) -> None:
+    """Only the partitions that hold one of the batch's transactions are read in full and written anew."""
     key = ["transaction_id"]
-    stored = narrowed(run.read(SPEND_CONTRIBUTIONS), batch, key).toDF(*key, "old_version", "withdrawn")
-    changes = materialize(
-        latest(batch, key, ["version"]).join(stored, key, "left").where("old_version IS NULL OR version > old_version")
-    )
+    changes = materialize(latest(batch, key, ["version"]))
+    stored = run.take(SPEND_CONTRIBUTIONS, changes.select(*key))
+    if stored is None:
+        changes = changes.selectExpr("*", "IF(false, contribution, NULL) AS withdrawn")
+    else:
+        before = stored.selectExpr(*key, "version AS old_version", "contribution AS withdrawn")
+        changes = changes.join(before, key, "left").where("old_version IS NULL OR version > old_version")
+        run.append(SPEND_CONTRIBUTIONS, stored.join(changes, key, "left_anti"))
 
     def signed(column: str, sign: int) -> DataFrame:
         entries = changes.where(f"{column} IS NOT NULL").select(f"{column}.*")
@@ -69,29 +73,22 @@ def _update_spend(run: Run, batch: DataFrame) -> None:
         .groupBy(*_SPEND_GROUP)
         .agg(F.expr("sum(n_transactions) AS n_transactions"), F.expr("sum(spend) AS spend"))
     )
-    run.upsert(SPEND_CONTRIBUTIONS, changes)
+    run.append(SPEND_CONTRIBUTIONS, changes)
     run.overwrite(DAILY_SPEND, totals.where("n_transactions > 0"))
 
 
 def start_settlements(fetched: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append each pair of a hold and its posting to ``settlements`` once, however long the wait."""
-    sides = fetched.where("pending OR NOT pending AND pending_transaction_id IS NOT NULL").selectExpr(
-        "account_id",
-        "IF(pending, transaction_id, pending_transaction_id) AS pending_id",
-        "IF(pending, NULL, transaction_id) AS posted_id",
+    """Append each pair of a hold and its posting to ``settlements`` once, however long the wait.
+
+    Both sides wait in Spark's keyed state, so a batch costs what it brings, not what has been seen.
+    """
+    holds = fetched.where("pending").selectExpr("account_id", "transaction_id AS pending_id")
+    postings = fetched.where("NOT pending AND pending_transaction_id IS NOT NULL").selectExpr(
+        "account_id", "pending_transaction_id AS pending_id", "transaction_id AS posted_id"
     )
-    return start_stream(sides, warehouse, SETTLEMENTS.name, _pair_sides, interval)
-
-
-def _pair_sides(run: Run, batch: DataFrame) -> None:
-    """A pair is new exactly when at least one of its sides is."""
-    sides = materialize(batch.distinct())
-    old_holds, old_postings = run.read(SEEN_HOLDS), run.read(SEEN_POSTINGS)
-    holds = unseen(sides.where("posted_id IS NULL").select(*_HOLD), old_holds, SEEN_HOLDS.key)
-    postings = unseen(sides.where("posted_id IS NOT NULL"), old_postings, SEEN_POSTINGS.key)
-    known_holds = narrowed(old_holds, sides, SEEN_HOLDS.key).unionByName(holds)
-    newly_posted = lookup(postings, known_holds, SEEN_HOLDS.key)
-    newly_held = lookup(old_postings, sized_against(holds, old_postings), SEEN_HOLDS.key)
-    run.append(SEEN_HOLDS, holds)
-    run.append(SEEN_POSTINGS, postings)
-    run.append(SETTLEMENTS, newly_posted.unionByName(newly_held))
+    pairs = holds.dropDuplicates().join(postings.dropDuplicates(), list(_HOLD))
+    return start_stream(pairs, warehouse, SETTLEMENTS.name, _append_pairs, interval, output_mode="append")
+
+
+def _append_pairs(run: Run, batch: DataFrame) -> None:
+    run.append(SETTLEMENTS, batch)

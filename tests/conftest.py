@@ -5,6 +5,7 @@ import pytest
 
 from bankloom.operators import input_size
 from bankloom.session import build_session
+from bankloom.sources.snapshots import LandingArea
 from bankloom.sources.warehouse import Warehouse
 from tests.support.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -30,7 +31,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
     """Folders of raw tables by name: the sample data, and two sets that the tests build."""
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return {
         **{scale: f"{root}/{scale}" for scale in ("sf0.001", "sf0.01", "sf0.1")},
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
@@ -47,3 +50,8 @@ def as_if_large(monkeypatch):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    return LandingArea(spark, str(tmp_path / "landing"))

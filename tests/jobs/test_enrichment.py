@@ -1,9 +1,21 @@
+import json
+from datetime import date
 from decimal import Decimal
 
-from bankloom.jobs.enrichment import Prepared, enrich, in_statement_order, requests_from_files, requests_from_table
-from bankloom.operators.labelling import InBatches, Label, rule_labeller
+import pytest
+
+from bankloom.jobs.enrichment import (
+    ENRICHED,
+    enrich,
+    in_statement_order,
+    requests_from_files,
+    requests_from_table,
+    retry_failed,
+)
+from bankloom.operators.labelling import InBatches, Label, label_by_join, rule_enricher
 from bankloom.schema import tables
 from bankloom.sources.raw_tables import read_raw
+from tests.support.crashes import CrashingWarehouse
 from tests.support.data_sets import on_every_data_set
 from tests.support.frames import assert_same_rows, raw_frame, tuples
 
@@ -13,13 +25,12 @@ def statements(spark, n, *extra):
     return raw_frame(spark, "card_statements", [*rows, *extra])
 
 
-def test_a_failed_batch_costs_only_its_own_rows_and_can_be_retried(spark, warehouse, tmp_path):
+def test_a_failed_batch_costs_only_its_own_rows_and_can_be_retried(spark, warehouse, landing):
     def fails_on_150(requests, account_type):
         if any(request["id"] == "150" for request in requests):
             raise TimeoutError("no answer")
         return [Label(len(requests), account_type)] * len(requests)
 
-    landing = str(tmp_path / "landing")
     prepared = requests_from_table(statements(spark, 250, {"transaction_id": 999, "payeee": "shop"}))
     labelled = enrich(warehouse, prepared, in_statement_order(InBatches(fails_on_150)), landing)
 
@@ -28,13 +39,38 @@ def test_a_failed_batch_costs_only_its_own_rows_and_can_be_retried(spark, wareho
         (1, None, None, "TimeoutError: no answer", 100),
         (2, 50, "credit", None, 50),
     ]
-    assert spark.read.json(landing).count() == 150
+    assert spark.read.json(landing.root).count() == 150
     assert tuples(warehouse.read(tables.REJECTED_STATEMENTS), "reason") == [("amount is missing",)]
 
-    retry = Prepared(warehouse.read(tables.FAILED_REQUESTS).drop("error"), warehouse.read(tables.REJECTED_STATEMENTS))
-    enrich(warehouse, retry, InBatches(fails_on_150, batch_size=1), landing)
-    assert tuples(warehouse.read(tables.FAILED_REQUESTS), "id") == [("150",)]
-    assert spark.read.json(landing).count() == 249
+    unrelated = statements(spark, 0, {"transaction_id": 500, "payeee": "other", "amount": Decimal(1)})
+    enrich(warehouse, requests_from_table(unrelated), InBatches(fails_on_150), landing)
+    assert warehouse.read(tables.FAILED_REQUESTS).count() == 100
+    assert warehouse.read(tables.REJECTED_STATEMENTS).count() == 1
+
+    with pytest.raises(RuntimeError, match="crashed on purpose"):
+        retry_failed(CrashingWarehouse(warehouse, after_commit=False), fails_on_150, landing)
+    for _ in range(2):
+        retry_failed(warehouse, fails_on_150, landing)
+        failed = warehouse.read(tables.FAILED_REQUESTS)
+        assert tuples(failed, "transaction_id", "signed_amount", "error") == [(150, -150, "TimeoutError: no answer")]
+        assert tuples(landing.read(ENRICHED), "transaction_id") == [(n,) for n in (*range(250), 500) if n != 150]
+
+
+def test_a_line_that_comes_twice_lands_twice_and_no_more(spark, warehouse, landing):
+    labeller = InBatches(lambda requests, account_type: [Label()] * len(requests))
+    for n_copies in (1, 2, 2):
+        lines = statements(spark, 0, *[{"transaction_id": 1, "payeee": "shop", "amount": Decimal(1)}] * n_copies)
+        assert enrich(warehouse, requests_from_table(lines), labeller, landing).count() == n_copies
+    assert spark.read.json(landing.root).count() == 2
+
+
+def test_an_answer_lands_whole(spark, warehouse, landing, tmp_path):
+    answer = {"merchant_name": "Shop", "unknown": {"list": [2, None, {"a": None}], "x": Decimal("1.5")}}
+    labeller = InBatches(lambda requests, account_type: [{**answer, "since": date(2020, 2, 29)}])
+    enrich(warehouse, requests_from_table(statements(spark, 1)), labeller, landing)
+    (part,) = tmp_path.rglob("part-*.json")
+    line = json.loads(part.read_text())
+    assert line["merchant_name"] == "Shop" and line["answer"] == {**answer, "since": "2020-02-29"}
 
 
 def test_unordered_batches_hold_at_most_a_hundred(spark):
@@ -45,20 +81,20 @@ def test_unordered_batches_hold_at_most_a_hundred(spark):
     assert tuples(InBatches(report_size)(requests).groupBy("rule_id").count()) == [(50, 50), (100, 200)]
 
 
-def test_a_short_answer_fails_its_batch_and_nothing_lands(spark, warehouse, tmp_path):
+def test_a_short_answer_fails_its_batch_and_nothing_lands(spark, warehouse, landing, tmp_path):
     labeller = InBatches(lambda requests, account_type: [])
-    labelled = enrich(warehouse, requests_from_table(statements(spark, 1)), labeller, str(tmp_path / "landing"))
+    labelled = enrich(warehouse, requests_from_table(statements(spark, 1)), labeller, landing)
     assert tuples(labelled, "error") == [("ValueError: 0 labels for 1 requests",)]
     assert not (tmp_path / "landing").exists()
 
 
 @on_every_data_set
-def test_a_rule_table_too_large_to_ship_gives_the_same_labels(spark, data_dir):
+def test_a_rule_table_too_large_for_an_enricher_is_refused_and_can_be_joined(spark, data_dir):
     requests = requests_from_table(read_raw(spark, data_dir, "card_statements")).requests
     rules = read_raw(spark, data_dir, "merchant_rules")
-    shipped, joined = rule_labeller(rules), rule_labeller(rules, max_shipped_bytes=-1)
-    assert isinstance(shipped, InBatches) and not isinstance(joined, InBatches)
-    assert_same_rows(joined(requests), shipped(requests))
+    with pytest.raises(ValueError, match="label_by_join"):
+        rule_enricher(rules, max_bytes=-1)
+    assert_same_rows(label_by_join(requests, rules), InBatches(rule_enricher(rules))(requests))
 
 
 def test_bad_statement_files_and_rows_have_reasons(spark):

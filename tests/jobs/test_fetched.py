@@ -1,16 +1,17 @@
 """Loads of typed fetches, and deleting them again."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
+from bankloom.analytics.matching import transfer_pairs
 from bankloom.jobs.fetched import load_fetched, sync_accounts
 from bankloom.jobs.imports import import_files
 from bankloom.jobs.retention import purge_unlinked
-from bankloom.plans import merging, upkeep
+from bankloom.plans import upkeep
 from bankloom.schema import tables
 from bankloom.sources.raw_tables import read_raw
-from tests.support.frames import assert_same_rows, contents, raw_frame, raw_rows, tuples
+from tests.support.frames import assert_same_rows, raw_frame, raw_rows, tuples
 from tests.support.samples import files, landed
 
 
@@ -20,12 +21,12 @@ def account(fetch_id, day, current, row_pos=0, **changes):
     return {**header, "account_id": "a", "balances": {"current": current}, **changes}
 
 
-def test_accounts_are_overwritten_by_newer_fetches_only(spark, warehouse, tmp_path):
+def test_accounts_are_overwritten_by_newer_fetches_only(spark, warehouse, landing):
     # The access token is made up.
     logins = raw_frame(spark, "bank_logins", [{"token_id": 1, "access_token": "made-up", "bank_name": "B"}])
 
     def sync(*rows):
-        sync_accounts(warehouse, raw_frame(spark, "fetched_accounts", list(rows)), logins, str(tmp_path / "landing"))
+        sync_accounts(warehouse, raw_frame(spark, "fetched_accounts", list(rows)), logins, landing)
         return tuples(
             warehouse.read(tables.ACCOUNTS).selectExpr("current_balance", "day(created_at)", "day(updated_at)")
         )
@@ -41,15 +42,34 @@ def test_accounts_are_overwritten_by_newer_fetches_only(spark, warehouse, tmp_pa
     ) == [(4, 1, "mask is too long")]
 
 
-@pytest.mark.parametrize(
-    "plan", [merging.sync_accounts, merging.sync_categories, merging.insert_new_streams, merging.asset_balances]
-)
-def test_a_second_run_changes_nothing(spark, data_dirs, warehouse, tmp_path, plan):
-    states = []
-    for _ in range(2):
-        plan(spark, data_dirs["awkward"], output=str(tmp_path))
-        states.append((contents(warehouse), set(tmp_path.glob("landing/**/part-*"))))
-    assert states[0] == states[1] and states[0][0]
+def test_a_fetch_offered_in_pieces_in_any_order_stores_every_row_once(spark, warehouse):
+    def piece(row_pos, received_day):
+        return account(1, 1, 0, row_pos, account_id=f"card {row_pos}", received_at=datetime(2025, 1, received_day))
+
+    pieces = [piece(0, 5), piece(1, 5), piece(2, 3)]
+    for offered in (pieces[:1], pieces[1:2], pieces):
+        load_fetched(warehouse, "liabilities", raw_frame(spark, "fetched_credit", offered))
+    assert tuples(warehouse.read(tables.CREDIT), "row_pos") == [(0,), (1,), (2,)]
+    assert warehouse.read(tables.CREDIT_HISTORY).isEmpty()
+    assert tuples(warehouse.read(tables.IMPORTS), "n_records", "landed_at") == [(3, datetime(2025, 1, 5))]
+
+
+def test_stored_transactions_know_their_login(spark, warehouse):
+    posted = {"pending": False, "date": date(2025, 1, 1), "counterparties": [{"name": "x"}]}
+    legs = [
+        account(1, 1, 0, n, transaction_id=f"t{n}", account_id=f"a{n}", amount=amount, **posted)
+        for n, amount in enumerate((5, -5))
+    ]
+    other = account(2, 1, 0, token_id=2, transaction_id="other", **posted)
+    load_fetched(warehouse, "transactions", raw_frame(spark, "fetched_transactions", [*legs, other]))
+    assert tuples(transfer_pairs(warehouse.read(tables.TRANSACTIONS)), "out_id", "in_id") == [("t0", "t1")]
+
+    # The access token is made up.
+    logins = raw_frame(spark, "bank_logins", [{"token_id": 2, "access_token": "made-up"}])
+    family = (tables.TRANSACTIONS, tables.COUNTERPARTIES)
+    removed = purge_unlinked(warehouse, {table: warehouse.read(table) for table in family}, logins)
+    assert tuples(removed, "table_name", "n_removed") == [("counterparties", 2), ("transactions", 2)]
+    assert all(tuples(warehouse.read(table), "transaction_id") == [("other",)] for table in family)
 
 
 def test_every_version_is_stored_once_however_often_it_is_offered(spark, data_dirs, warehouse):

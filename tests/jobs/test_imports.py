@@ -1,11 +1,15 @@
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from bankloom.analytics.files import invalid_documents, record_counts, unreadable
 from bankloom.analytics.quality import constraint_violations
 from bankloom.jobs.imports import FILE_KINDS, import_files, rebuild_tables
 from bankloom.jobs.retention import delete_imports, delete_reports
 from bankloom.schema import tables
+from bankloom.sources.landing import read_landing_folder
 from bankloom.sources.raw_tables import read_raw
 from bankloom.sources.warehouse import Warehouse
 from tests.support.frames import contents, tuples
@@ -129,8 +133,9 @@ def test_deleting_an_import_cascades_and_restores_nothing(spark, warehouse):
     assert tuples(warehouse.read(tables.TRANSACTIONS_HISTORY), "source_fetch_id", "file_import_id") == [(None, 3)]
     assert violations(warehouse) == []
 
+    stored_files = set(Path(warehouse.root).rglob("*"))
     delete_imports(warehouse, doomed)
-    assert contents(warehouse) == remaining
+    assert set(Path(warehouse.root).rglob("*")) == stored_files
     import_files(warehouse, files(spark, rows[3]), ["transactions"])
     assert tuples(warehouse.read(tables.IMPORTS), "import_id") == [(1,), (3,), (6,)]
 
@@ -144,3 +149,29 @@ def test_a_deleted_report_can_be_loaded_again(spark, warehouse):
     assert import_files(warehouse, reports, ["asset_report"]) == {"asset_report": 1}
     assert tuples(warehouse.read(tables.ASSET_ACCOUNT), "asset_report_id") == [("r1",)]
     assert tuples(warehouse.read(tables.ASSET_HISTORICAL_BALANCE), "asset_report_id") == [("r1",), ("r2",)]
+
+
+def test_deleting_an_import_leaves_the_folders_of_other_runs_alone(spark, warehouse):
+    for day in (1, 2):
+        before = warehouse.manifest().tables
+        document = {"credit": [card(f"card {day}", [1])] * 2}
+        import_files(warehouse, files(spark, landed("liabilities", day, document)), ["liabilities"])
+    delete_imports(warehouse, spark.sql("SELECT 2L AS import_id"))
+    assert warehouse.manifest().tables == before
+
+
+def test_a_huge_array_loads_and_a_huge_record_fails_with_its_true_reason(spark, warehouse, tmp_path):
+    def folder_with(name, records):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"transactions_{name}_20250101000000.json").write_text(json.dumps(records))
+        return read_landing_folder(spark, str(tmp_path / name), ["transactions"])
+
+    padding = "x" * 100_000
+    many = folder_with("many", [transaction(str(number), note=padding) for number in range(1700)])
+    assert import_files(warehouse, many, ["transactions"]) == {"transactions": 1}
+    assert warehouse.read(tables.TRANSACTIONS).count() == record_counts(many).first().n_transactions == 1700
+
+    one = folder_with("one", [transaction("t", notes=[padding] * 1400)])
+    assert tuples(invalid_documents(one), "fault") == [("$ is too large",)] and unreadable(one).isEmpty()
+    with pytest.raises(Exception, match="larger than Spark can parse"):
+        record_counts(one).collect()

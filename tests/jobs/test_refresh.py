@@ -1,15 +1,18 @@
 from dataclasses import replace
 from datetime import datetime
 
-from bankloom.jobs.refresh import fetch_and_land, refresh_banks, schedule_all
+from bankloom.jobs.categories import CATEGORY_LISTS, CATEGORY_RUNS, fetch_categories
+from bankloom.jobs.refresh import LOGIN_KINDS, REPLIES, fetch_and_land, import_landed, refresh_banks, schedule_all
 from bankloom.schema import tables
 from bankloom.sources.provider import LiveProvider, RecordedProvider
 from bankloom.sources.raw_tables import read_raw
-from tests.support.clients import N_TRANSACTIONS, connect
+from bankloom.sources.warehouse import Warehouse
+from tests.support.clients import N_TRANSACTIONS, connect, connect_to_nothing
 from tests.support.frames import contents, raw_frame, tuples
 
 RUN_AT = datetime(2025, 6, 30, 12)
 LIVE = LiveProvider(connect, concurrency=2, max_attempts=4, wait_seconds=0)
+OFFLINE = replace(LIVE, connect=connect_to_nothing)
 
 
 def logins_that(spark, *behaviours):
@@ -32,12 +35,12 @@ def test_live_calls_page_wait_and_fail_independently(spark):
     ]
 
 
-def test_a_worker_lost_between_pages_loses_and_doubles_nothing(spark, warehouse, tmp_path):
+def test_a_worker_lost_between_pages_loses_and_doubles_nothing(spark, landing):
     logins = logins_that(spark, "fine", "loses its worker", "fine")
     schedule = schedule_all(logins, RUN_AT, ["transactions"])
-    fetched = fetch_and_land(warehouse.begin(), replace(LIVE, concurrency=1), logins, schedule, str(tmp_path))
+    fetch_and_land(replace(LIVE, concurrency=1), logins, schedule, landing)
     pages = [(token_id, offset) for token_id in range(3) for offset in (0, 500, 1000)]
-    assert tuples(fetched.landed, "token_id", "page_offset") == pages
+    assert tuples(landing.read(REPLIES), "token_id", "page_offset") == pages
 
 
 def test_only_some_kinds_wait(spark):
@@ -49,9 +52,9 @@ def test_only_some_kinds_wait(spark):
     ]
 
 
-def test_a_live_refresh_keeps_what_arrived_and_reports_the_rest(spark, warehouse, tmp_path):
+def test_a_live_refresh_keeps_what_arrived_and_reports_the_rest(spark, warehouse, landing):
     logins = logins_that(spark, "fine", "breaks", "sloppy", "")
-    refresh_banks(warehouse, LIVE, logins, schedule_all(logins, RUN_AT), str(tmp_path / "landing"))
+    refresh_banks(warehouse, LIVE, logins, schedule_all(logins, RUN_AT), landing)
 
     stored = warehouse.read(tables.TRANSACTIONS)
     assert tuples(stored.groupBy("account_id", "name").count()) == [
@@ -68,11 +71,33 @@ def test_a_live_refresh_keeps_what_arrived_and_reports_the_rest(spark, warehouse
     assert tuples(warehouse.read(tables.SKIPPED_LOGINS), "token_id") == [(3,)]
 
 
-def test_a_rerun_stores_and_lands_nothing_new(spark, data_dirs, warehouse, tmp_path):
+def test_the_landing_area_alone_rebuilds_the_tables_of_a_refresh(spark, data_dirs, warehouse, landing, tmp_path):
     provider = RecordedProvider(read_raw(spark, data_dirs["awkward"], "provider_replies"))
-    logins, landing = read_raw(spark, data_dirs["awkward"], "bank_logins"), tmp_path / "landing"
-    states = []
-    for _ in range(2):
-        refresh_banks(warehouse, provider, logins, provider.schedule(), str(landing))
-        states.append((contents(warehouse), set(landing.rglob("part-*.json"))))
-    assert states[0] == states[1] and all(states[0])
+    logins = read_raw(spark, data_dirs["awkward"], "bank_logins")
+    refresh_banks(warehouse, provider, logins, provider.schedule(), landing, LOGIN_KINDS, RUN_AT)
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
+    import_landed(rebuilt, landing, clock=RUN_AT)
+    expected = contents(warehouse)
+    del expected["skipped_logins"]
+    assert contents(rebuilt) == expected
+
+
+def test_a_restart_asks_only_for_what_has_not_landed(spark, warehouse, landing):
+    logins = logins_that(spark, "fine")
+    schedule = schedule_all(logins, RUN_AT, ["accounts", "transactions"])
+    fetch_and_land(OFFLINE, logins, schedule.where("kind = 'accounts'"), landing)
+    fetch_and_land(LIVE, logins, schedule, landing)
+    refresh_banks(warehouse, OFFLINE, logins, schedule, landing)
+    assert warehouse.read(tables.TRANSACTIONS).count() == N_TRANSACTIONS and len(landing.deliveries(REPLIES)) == 2
+    assert tuples(warehouse.read(tables.ACCOUNTS), "current_balance") == [(5,)]
+    assert tuples(warehouse.read(tables.FAILED_FETCHES), "kind") == [("accounts",)]
+
+
+def test_the_category_list_is_fetched_once_and_a_failed_call_lands_nothing(spark, warehouse, landing):
+    runs = spark.sql(f"SELECT 1L AS fetch_id, TIMESTAMP_NTZ '{RUN_AT}' AS run_at")
+    fetch_categories(warehouse, OFFLINE, runs, landing)
+    assert not landing.deliveries(CATEGORY_LISTS) and set(contents(warehouse)) == {"failed_fetches"}
+    fetch_categories(warehouse, LIVE, runs, landing)
+    assert tuples(landing.read(CATEGORY_LISTS), "kind", "bank", "fetched_at") == [("categories", None, RUN_AT)]
+    assert tuples(warehouse.read(CATEGORY_RUNS)) == [(1, RUN_AT, "loaded", 1, 1, 0, 1)]
+    assert tuples(warehouse.read(tables.CATEGORIES), "category_id", "hierarchy_level1") == [("1", "Food")]

@@ -4,11 +4,13 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from bankloom.operators.documents import corruption, document_fault, with_document
 from bankloom.operators.validation import typed_document
 from bankloom.schema.documents import DOCUMENTS
+from bankloom.session import REPEATED_JSON_KEYS
 from tests.support.awkward_tables import Generator
 from tests.support.model import parse, try_convert
 from tests.support.samples import card, transaction
@@ -29,6 +31,11 @@ def test_a_body_must_be_exactly_one_json_value(spark):
         "[]]": "malformed",
         '["cut': "malformed",
         "[1,]": "malformed",
+        '[],["x"]': "malformed",
+        "[01]": "malformed",
+        '["a\tb"]': "malformed",
+        '[{"a": 1]': "malformed",
+        '[{"a": }, 1]': "malformed",
         "[NaN]": "malformed",
         "['a']": "malformed",
         "null": "wrong_root",
@@ -70,10 +77,45 @@ def test_faults_deep_in_a_document(spark):
 def test_values_are_typed_from_their_written_form(spark):
     record = json.dumps(transaction("t", amount="replaced", datetime="2025-03-09T02:30+05:30"))
     body = f'[{record[:-1]}, "amount": 1005e-3}}]'
-    ((typed,),) = findings(spark, "transactions", [body], typed_document("document", DOCUMENTS["transactions"]))
+    ((typed,),) = findings(spark, "transactions", [body], typed_document("records", DOCUMENTS["transactions"]))
     assert (typed.amount, typed.datetime) == (Decimal("1.01"), datetime(2025, 3, 9, 2, 30))
 
 
+def test_times_take_the_compact_and_comma_forms_of_iso_8601(spark):
+    expected = {
+        "20250101T100005Z": datetime(2025, 1, 1, 10, 0, 5),
+        "20250101T1030-0500": datetime(2025, 1, 1, 10, 30),
+        "2025-01-01T10:00:00,5Z": datetime(2025, 1, 1, 10, 0, 0, 500_000),
+        "20250101T10:00:00": None,
+        "20250230T100000": None,
+    }
+    bodies = [json.dumps([transaction("t", datetime=text)]) for text in expected]
+    moment = typed_document("records", DOCUMENTS["transactions"])[0].datetime
+    assert findings(spark, "transactions", bodies, moment) == list(expected.values())
+
+
+def test_texts_may_be_exactly_as_long_as_their_limits(spark):
+    limits = {"name": 255, "iso_currency_code": 10, "payment_channel": 50, "transaction_type": 50, "account_id": 255}
+    places = {"region": 50, "postal_code": 20, "country": 50, "store_number": 50, "city": 255}
+    parties = {"type": 50, "confidence_level": 50, "phone_number": 50, "entity_id": 255}
+    for excess in (0, 1):
+        records = [
+            *(transaction("t", **{key: "x" * (limit + excess)}) for key, limit in limits.items()),
+            *(transaction("t", location={key: "x" * (limit + excess)}) for key, limit in places.items()),
+            *(transaction("t", counterparties=[{key: "x" * (limit + excess)}]) for key, limit in parties.items()),
+        ]
+        is_refused = F.isnotnull(document_fault(["transactions"]))
+        assert set(findings(spark, "transactions", [json.dumps([r]) for r in records], is_refused)) == {bool(excess)}
+
+
+def test_parsing_leaves_the_settings_of_a_session_to_its_owner(spark):
+    session = spark.newSession()
+    session.conf.set(REPEATED_JSON_KEYS, "false")
+    with pytest.raises(RuntimeError, match=REPEATED_JSON_KEYS):
+        with_document(session.sql("SELECT '[]' AS body"))
+    assert session.conf.get(REPEATED_JSON_KEYS) == "false"
+
+
 def test_validity_of_randomly_spoiled_documents(spark):
     generator = Generator(seed=2)
     for kind, shape in DOCUMENTS.items():

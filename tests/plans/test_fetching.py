@@ -1,5 +1,7 @@
 """Replayed fetches give what making one call after another would."""
 
+from collections import defaultdict
+
 from bankloom.plans import fetching
 from tests.support.data_sets import on_every_data_set
 from tests.support.frames import assert_same_rows, raw_rows
@@ -116,3 +118,61 @@ def test_completeness(spark, data_dir):
                 }
             )
     assert_same_rows(fetching.snapshot_completeness(spark, data_dir), expected)
+
+
+@on_every_data_set
+def test_importing_what_was_landed(spark, data_dir):
+    kinds = ("accounts", "transactions", "liabilities", "recurring_transactions", "asset_report")
+    database, kept = loaded(data_dir, *kinds), defaultdict(list)
+    for records in (*database.current.values(), database.series, database.asset_accounts):
+        for record in records.values():
+            kept[record["file"]["file_path"]].append(record)
+    expected = []
+    for number, fetch in enumerate(linked_fetches(data_dir)):
+        if fetch["kind"] == "transactions" or fetch["kind"] in kinds and fetch["error_code"] is None:
+            is_rejected, n_records = database.statuses.get(number) == "rejected", database.n_records[number]
+            if fetch["kind"] == "asset_report" and not is_rejected:
+                n_records = sum(len(item["accounts"]) for item in fetch["document"]["report"]["items"])
+            amounts = [record["amount"] for record in kept[number] if record.get("amount") is not None]
+            expected.append(
+                {
+                    **pick(fetch, "token_id", "kind", "run_at"),
+                    "bank_name": fetch["bank"],
+                    "status": "rejected" if is_rejected else "loaded",
+                    "n_records": n_records,
+                    "n_kept": len(kept[number]),
+                    "kept_amount": sum(amounts) if amounts else None,
+                }
+            )
+    assert_same_rows(fetching.import_fetched_snapshots(spark, data_dir), expected)
+
+
+@on_every_data_set
+def test_category_runs(spark, data_dir):
+    def state(row):
+        return row["category_group"], *[*row["hierarchy"], None, None, None][:3]
+
+    def fits(row):
+        if None in (row["category_id"], row["category_group"], row["hierarchy"]):
+            return False
+        return all(len(text or "") <= n for text, n in zip((row["category_id"], *state(row)), (8, 50, 255, 255, 255)))
+
+    lists = defaultdict(dict)
+    for row in sorted(raw_rows(data_dir, "fetched_categories"), key=lambda row: row["row_pos"]):
+        lists[row["fetch_id"]][row["row_pos"]] = row
+    stored, expected = {}, []
+    for run_at, fetch_id in sorted((min(row["fetched_at"] for row in own.values()), key) for key, own in lists.items()):
+        rows = lists[fetch_id].values()
+        listed = {row["category_id"]: state(row) for row in rows} if all(map(fits, rows)) else {}
+        expected.append(
+            {
+                "fetch_id": fetch_id,
+                "run_at": run_at,
+                "status": "loaded" if listed else "rejected",
+                "n_records": len(rows),
+                "n_added": len(listed.keys() - stored.keys()),
+                "n_changed": sum(stored.get(key, new) != new for key, new in listed.items()),
+                "n_stored": len(stored := stored | listed),
+            }
+        )
+    assert_same_rows(fetching.fetch_category_list(spark, data_dir), expected)

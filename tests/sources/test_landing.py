@@ -1,16 +1,25 @@
 import json
 import os
 from datetime import datetime, timezone
+from itertools import pairwise
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from bankloom.jobs.exports import land_transactions
+from bankloom.jobs.imports import import_files
 from bankloom.schema.documents import TRANSACTION
+from bankloom.schema.tables import REJECTED_FILES
+from bankloom.sources.filesystem import Folder
 from bankloom.sources.landing import read_landing_folder, restore_landing_folder
 from bankloom.sources.raw_tables import read_raw
-from bankloom.sources.snapshots import land_snapshots, read_snapshots
+from bankloom.sources.snapshots import Feed, LandingArea
 from tests.support.frames import assert_same_rows, tuples
 from tests.support.model import landed_files
 
+POSITIONS = Feed("positions", {"row_pos": "INT"}, ("row_pos",), ("row_pos",))
+
 
 def test_a_folder_gives_plain_names_and_utc_times(spark, tmp_path):
     name = "transactions_My 100%+Bank_20250101000000.json"
@@ -27,6 +36,18 @@ def test_a_folder_gives_plain_names_and_utc_times(spark, tmp_path):
         assert read_landing_folder(spark, str(tmp_path), ["transactions"], "acme_", since).count() == n_files
 
 
+def test_a_file_of_zero_bytes_is_quarantined(spark, warehouse, tmp_path):
+    folder = tmp_path / "a folder"
+    folder.mkdir()
+    (folder / "transactions_100%+Bank_20250101000000.json").touch()
+    (folder / "transactions_Other 5%_20250101000000.json").write_text("[]")
+    for expected in ({"transactions": 1}, {}):
+        files = read_landing_folder(spark, str(folder), ["transactions"])
+        assert import_files(warehouse, files, ["transactions"]) == expected
+    path = f"file:{folder}/transactions_100%+Bank_20250101000000.json"
+    assert tuples(warehouse.read(REJECTED_FILES), "file_path", "problem") == [(path, "empty")]
+
+
 def test_a_restored_folder_equals_its_archive_and_stays_inside(spark, data_dirs, tmp_path):
     archive = read_raw(spark, data_dirs["awkward"], "landed_files")
     restored = restore_landing_folder(archive, str(tmp_path / "a folder"), ["transactions", "statement"])
@@ -37,7 +58,7 @@ def test_a_restored_folder_equals_its_archive_and_stays_inside(spark, data_dirs,
 
 def test_landed_records_come_back_whole_and_in_order(spark, data_dirs, tmp_path):
     fetched, logins = (read_raw(spark, data_dirs["awkward"], name) for name in ("fetched_transactions", "bank_logins"))
-    landed = land_transactions(fetched, logins, str(tmp_path))
+    landed = land_transactions(fetched, logins, LandingArea(spark, str(tmp_path)))
     lineage = ("token_id", "fetch_id", "fetched_at", "row_pos")
     assert_same_rows(landed.select(*lineage, "record.*"), fetched.select(*lineage, *TRANSACTION.fields).distinct())
 
@@ -50,7 +71,7 @@ def test_landed_records_come_back_whole_and_in_order(spark, data_dirs, tmp_path)
         assert places == sorted(places)
 
 
-def test_a_selection_reads_only_its_folders(spark, tmp_path):
+def test_a_selection_reads_only_its_folders(spark, landing, tmp_path):
     fetches = [
         (kind, bank, datetime(2025, month, 5), 0)
         for kind in ("accounts", "liabilities")
@@ -58,13 +79,39 @@ def test_a_selection_reads_only_its_folders(spark, tmp_path):
         for month in (1, 2)
     ]
     rows = spark.createDataFrame(fetches, "kind STRING, bank STRING, fetched_at TIMESTAMP_NTZ, row_pos INT")
-    for _ in range(2):
-        land_snapshots(rows, str(tmp_path), ["row_pos"])
+    for bank_groups in (2, 64):
+        LandingArea(spark, landing.root, bank_groups).land(POSITIONS, rows.coalesce(1))
     # Every file that the selection has no reason to open is corrupted on purpose.
     for part in tmp_path.rglob("part-*.json"):
         if "kind=accounts/month=2025-02" not in str(part) or '"B/1"' not in part.read_text(encoding="utf-8"):
             Path(part).write_text("not JSON")
 
     february = (datetime(2025, 2, 1), datetime(2025, 2, 28))
-    chosen = read_snapshots(spark, str(tmp_path), rows.schema, kind="accounts", bank="B/1", fetched_between=february)
+    chosen = landing.read(POSITIONS, kind="accounts", bank="B/1", fetched_between=february)
     assert tuples(chosen) == [("accounts", "B/1", datetime(2025, 2, 5), 0)] * 2
+
+
+def test_a_snapshot_stays_in_one_stretch_however_small_the_files(spark, data_dirs, tmp_path):
+    session = spark.newSession()
+    for setting in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "16k")
+    fetched, logins = (read_raw(session, data_dirs["sf0.01"], name) for name in ("fetched_transactions", "bank_logins"))
+    n_snapshots = fetched.select("fetch_id").distinct().count()
+    land_transactions(fetched.repartition(6), logins, LandingArea(session, str(tmp_path)))
+
+    lines = spark.read.schema("fetch_id BIGINT, row_pos INT").json(str(tmp_path))
+    by_file = lines.groupBy("fetch_id", "_metadata.file_path").agg(F.min("row_pos"), F.max("row_pos"))
+    stretches = tuples(by_file.drop("file_path"))
+    assert len(stretches) < n_snapshots + int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert all(one[0] != other[0] or one[2] < other[1] for one, other in pairwise(stretches))
+
+
+def test_a_delivery_that_stopped_before_its_commit_is_not_read(spark, landing, monkeypatch):
+    rows = spark.sql("SELECT 'accounts' kind, 'B' bank, TIMESTAMP_NTZ '2025-01-01' fetched_at, 0 row_pos")
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(Folder, "publish")
+        landing.land_new(POSITIONS, rows)
+    assert landing.read(POSITIONS).isEmpty()
+    for _ in range(2):
+        landing.land_new(POSITIONS, rows.union(rows))
+    assert tuples(landing.read(POSITIONS)) == tuples(rows)

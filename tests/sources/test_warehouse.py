@@ -1,14 +1,16 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from bankloom.jobs.retention import compact
 from bankloom.schema.tables import Table
 from bankloom.sources import warehouse as warehouse_module
+from bankloom.sources.warehouse import Warehouse
 from tests.support.frames import tuples
 
-PARENTS = Table("parents", {"id": "BIGINT", "version": "INT"}, key=("id",))
-CHILDREN = Table("children", {"id": "BIGINT", "version": "INT"})
+PARENTS = Table("parents", {"id": "BIGINT", "version": "INT"}, key=("id",), partition_by="id + version")
+CHILDREN = Table("children", {"id": "BIGINT", "version": "INT"}, partition_by="id")
 
 
 def versions(spark, first, last, version):
@@ -46,9 +48,7 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
     assert tuples(warehouse.read(PARENTS)) == [(1, 1)]
 
 
-@pytest.mark.parametrize("limit, value, n_unfolded", [("MAX_UPSERTS", 3, 1), ("ROW_GROUP_BYTES", 0, 0)])
-def test_upserts_replace_rows_and_sets_of_children(spark, warehouse, monkeypatch, limit, value, n_unfolded):
-    monkeypatch.setattr(warehouse_module, limit, value)
+def test_upserts_replace_rows_and_sets_of_children_even_across_partitions(spark, warehouse):
     parents, children = {}, {}
     for version, (first, last) in enumerate([(1, 6), (3, 8), (2, 4), (4, 5), (8, 9)]):
         with warehouse.run() as run:
@@ -60,7 +60,34 @@ def test_upserts_replace_rows_and_sets_of_children(spark, warehouse, monkeypatch
         del children[first]
         assert tuples(warehouse.read(PARENTS)) == sorted(parents.items())
         assert tuples(warehouse.read(CHILDREN)) == sorted(children.items())
-    assert sum(1 for part in warehouse.manifest().tables["parents"] if part.replaces) == n_unfolded
+
+
+def test_an_upsert_of_one_row_writes_only_its_partition(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a 100% root"), n_partitions=20)
+    with warehouse.run() as run:
+        run.upsert(PARENTS, versions(spark, 0, 999, 0), {CHILDREN: versions(spark, 0, 999, 0)})
+    before = set(tmp_path.rglob("*.parquet"))
+    with warehouse.run() as run:
+        replaced = run.upsert(PARENTS, versions(spark, 7, 7, 20), {CHILDREN: versions(spark, 7, 7, 20)})
+    assert tuples(replaced[PARENTS]) == tuples(replaced[CHILDREN]) == [(7, 0)]
+
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert {path.parent.name for path in written} == {"part=7"}
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 2 * 50
+    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["part=7"] * 2
+    assert tuples(warehouse.read(PARENTS).groupBy("version").count()) == [(0, 999), (20, 1)]
+
+
+def test_commits_join_small_folders_and_leave_large_ones_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_SMALL_FOLDERS", 3)
+    monkeypatch.setattr(warehouse_module, "ROW_GROUP_BYTES", 10_000)
+    log, folders = Table("log", CHILDREN.columns), []
+    for version, n_rows in enumerate([20_000, 1, 1, 1, 1, 1, 1]):
+        with warehouse.run() as run:
+            run.append(log, versions(spark, 1, n_rows, version))
+        folders.append(warehouse.manifest().tables["log"])
+    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 2, 3] and folders[-1][0] == folders[0][0]
+    assert warehouse.read(log).count() == 20_006
 
 
 def test_compacting_keeps_the_rows_and_earlier_readers(spark, warehouse):
@@ -68,7 +95,7 @@ def test_compacting_keeps_the_rows_and_earlier_readers(spark, warehouse):
         with warehouse.run() as run:
             run.append(CHILDREN, versions(spark, 1, 1, version))
     earlier = warehouse.read(CHILDREN)
-    assert compact(warehouse, max_parts=2) == ["children"]
+    assert compact(warehouse) == ["children"]
     assert tuples(warehouse.read(CHILDREN)) == tuples(earlier) == [(1, 0), (1, 1), (1, 2)]
     assert len(warehouse.unused_folders()) == 3
 

@@ -35,7 +35,12 @@ def connect():
             "accounts": [{"account_id": account_id, "balances": {"current": 5}}],
             "liabilities": {"credit": [card(account_id, is_overdue=None if behaviour == "sloppy" else False)]},
             "asset_report": asset_report("r", account_id, 5),
+            "categories": {"categories": [{"category_id": "1", "group": "place", "hierarchy": ["Food"]}]},
         }
         return Reply(json.dumps(documents.get(request.kind, {})))
 
     return client
+
+
+def connect_to_nothing():
+    return lambda request: Reply(error_code="UNREACHABLE")

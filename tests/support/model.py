@@ -173,12 +173,12 @@ class Database:
             self.items.setdefault(item["item_id"], item)
             for account in item["accounts"]:
                 parents = {"item_id": item["item_id"], "asset_report_id": report["asset_report_id"]}
-                self.asset_accounts.setdefault(account["account_id"], {**account, **parents})
+                self.asset_accounts.setdefault(account["account_id"], {**account, **parents, "file": file})
                 for transaction in account["transactions"]:
                     self.n_records[file["file_path"]] += 1
                     self.asset_transactions.setdefault(transaction["transaction_id"], {**transaction, "file": file})
-                for _ in account["historical_balances"]:
-                    self.balances.append({"account_id": account["account_id"], "file": file})
+                for balance in account["historical_balances"]:
+                    self.balances.append({**balance, "account_id": account["account_id"], "file": file})
 
 
 def replayed_fetches(data_dir):

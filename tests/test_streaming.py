@@ -8,15 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bankloom.operators.labelling import rule_labeller
+from bankloom.operators.labelling import InBatches, rule_enricher
 from bankloom.plans.support import sql_specifications
 from bankloom.schema import tables
 from bankloom.sources.landing import stream_landing_folder
 from bankloom.sources.raw_tables import read_raw
-from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming import balances, replies, statements, transactions
 from bankloom.streaming.backfill import backfill
 from bankloom.streaming.files import start_file_import
+from tests.support.crashes import CrashingWarehouse
 from tests.support.frames import assert_same_rows, run_sql, tuples
 from tests.support.samples import asset_report, transaction
 
@@ -29,19 +29,6 @@ STREAMS = {
 }
 
 
-class CrashingWarehouse(Warehouse):
-    """Fails just before or just after a commit, so that Spark never records the batch as done."""
-
-    def __init__(self, warehouse, after_commit):
-        super().__init__(warehouse.spark, warehouse.root)
-        self.after_commit = after_commit
-
-    def publish(self, manifest):
-        if self.after_commit:
-            super().publish(manifest)
-        raise RuntimeError("crashed on purpose")
-
-
 def crash_then_restart(start, stream, warehouse, after_commit):
     with pytest.raises(StreamingQueryException, match="crashed on purpose"):
         start(stream, CrashingWarehouse(warehouse, after_commit)).awaitTermination()
@@ -49,18 +36,18 @@ def crash_then_restart(start, stream, warehouse, after_commit):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_any_arrival_order_and_a_crash_in_every_batch(spark, data_dirs, warehouse, name):
+def test_any_arrival_order_and_a_crash_in_every_batch(spark, data_dirs, warehouse, tmp_path, name):
     data_dir = data_dirs["awkward"]
     source, start, table = STREAMS[name]
     if start is statements.start_enrichment:
-        start = partial(start, labeller=rule_labeller(read_raw(spark, data_dir, "merchant_rules")))
+        start = partial(start, labeller=InBatches(rule_enricher(read_raw(spark, data_dir, "merchant_rules"))))
     shuffled = read_raw(spark, data_dir, source).selectExpr("*", "DATE '2025-01-01' + int(rand(1) * 90) AS arrival")
     crashes_after_commit = [True, False, True]
 
     def start_badly(stream):
         return crash_then_restart(start, stream.drop("arrival"), warehouse, crashes_after_commit.pop())
 
-    backfill(shuffled, "arrival", start_badly, n_deliveries=3)
+    backfill(shuffled, "arrival", start_badly, n_deliveries=3, inbox=str(tmp_path / "inbox"))
     assert not crashes_after_commit
     assert_same_rows(warehouse.read(table), run_sql(data_dir, sql_specifications()[name]))
 

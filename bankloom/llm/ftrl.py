@@ -145,7 +145,8 @@ class FtrlTrainer:
             weights = self._weights(own_evidence, root_before)
             gradient = np.float32(_sigmoid(weights @ values) - label) * values
             squares[coordinates] = own_squares = own_squares + gradient * gradient
-            evidence[coordinates] = own_evidence + gradient - (np.sqrt(own_squares) - root_before) / self.alpha * weights
+            slowing = (np.sqrt(own_squares) - root_before) / self.alpha
+            evidence[coordinates] = own_evidence + gradient - slowing * weights
         active = np.flatnonzero(squares).astype(np.int32)
         activity = np.abs(evidence[active]) + np.sqrt(squares[active])
         if len(active) > self.max_coordinates:

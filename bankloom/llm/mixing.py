@@ -129,6 +129,7 @@ def _paired_off(undecided: DataFrame) -> DataFrame:
     def settle(node: pa.Table) -> pa.Table:
         # Long documents go first, so that the one left over, and with it the final error, tends to be short.
         node = node.sort_by([("words", "descending"), ("luck", "ascending")])
+        # The leading bits of a row's luck have served for the order, so the coin is tossed with the others.
         luck = [(value * 2**24) % 1 for value in node["luck"].to_pylist()]
         fractions = pivot(node["fraction"].to_pylist(), node["words"].to_pylist(), luck)
         return node.set_column(node.column_names.index("fraction"), "fraction", pa.array(fractions, pa.float64()))
@@ -150,7 +151,8 @@ def pivot(fractions: Sequence[float], sizes: Sequence[float], luck: Sequence[flo
         held = fractions[holder] * own
         total = held + fraction * other
         most, least = min(own, total), max(total - other, 0.0)
-        winner, loser = (holder, challenger) if luck[challenger] * (most - least) < held - least else (challenger, holder)
+        holder_wins = luck[challenger] * (most - least) < held - least
+        winner, loser = (holder, challenger) if holder_wins else (challenger, holder)
         fractions[winner] = min(total / sizes[winner], 1.0)
         fractions[loser] = min(max(total - sizes[winner], 0.0) / sizes[loser], 1.0)
         holder = next((place for place in (winner, loser) if 0 < fractions[place] < 1), None)

@@ -142,7 +142,8 @@ def _in_cells(entries: DataFrame) -> DataFrame:
     return (
         attach(entries, "split", crowded, F.col("bucket"), is_crowded)
         .where(f"{other_parts} > 0")
-        .selectExpr("*", f"pmod(xxhash64(id, vector), {own_parts}) own", f"explode(sequence(0, {other_parts} - 1)) other")
+        .withColumn("own", F.expr(f"pmod(xxhash64(id, vector), {own_parts})"))
+        .withColumn("other", F.expr(f"explode(sequence(0, {other_parts} - 1))"))
         .selectExpr("*", "IF(is_query, xxhash64(bucket, own, other), xxhash64(bucket, other, own)) AS tile")
         .selectExpr("id", "vector", "is_query", "tile", f"pmod(tile, {n_cells}) AS cell")
     )

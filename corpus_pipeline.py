@@ -16,7 +16,7 @@ from bankloom.llm.exact_duplicates import mark_exact_duplicates
 from bankloom.llm.merge_replay import MergeRanks
 from bankloom.llm.near_duplicates import mark_near_duplicates
 from bankloom.operators.input_size import spread
-from bankloom.scratch import materialize
+from bankloom.scratch import scratch_folder, temporary_scratch
 
 READ_COLUMNS = ("doc_id", "text", "source")
 
@@ -66,8 +66,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = plans.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 

@@ -71,8 +71,9 @@ def _outcomes(checked: DataFrame, valid: DataFrame, stored: DataFrame) -> DataFr
     steps = versions.selectExpr("fetch_id", "fetched_at", "category_id", _STATE).unionByName(
         stored.selectExpr("category_id", _STATE), allowMissingColumns=True
     )
+    in_order = Window.partitionBy("category_id").orderBy("fetched_at", "fetch_id")
     changes = (
-        steps.withColumn("before", F.lag("state").over(Window.partitionBy("category_id").orderBy("fetched_at", "fetch_id")))
+        steps.withColumn("before", F.lag("state").over(in_order))
         .groupBy("fetch_id")
         .agg(F.expr("count_if(before IS NULL) AS n_added"), F.expr("count_if(before != state) AS n_changed"))
     )

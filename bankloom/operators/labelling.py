@@ -90,7 +90,8 @@ class InBatches:
             if len(answers) != len(requests):
                 raise ValueError(f"{len(answers)} labels for {len(requests)} requests")
             fields = (answer._asdict() if isinstance(answer, Label) else answer for answer in answers)
-            return pa.Table.from_pylist([{**own, "answer": _JSON.encode(own), "error": None} for own in fields], _OUTCOME)
+            outcomes = [{**own, "answer": _JSON.encode(own), "error": None} for own in fields]
+            return pa.Table.from_pylist(outcomes, _OUTCOME)
         except Exception as error:
             if self.halve_failures and (half := len(requests) // 2):
                 return pa.concat_tables([self._outcome(requests[:half]), self._outcome(requests[half:])])

@@ -45,7 +45,7 @@ def enrich_statement_table(
 def enrich_statement_csv(
     spark: SparkSession, data_dir: str, *, enricher: Enricher | None = None, output: str | None = None
 ) -> DataFrame:
-    """Label every usable row of the landed statement files by an enricher or the merchant rules, and land the result."""
+    """Label every usable row of the landed statement files by an enricher or the merchant rules, and land it."""
     prepared = enrichment.requests_from_files(read_raw(spark, data_dir, "landed_files"))
     labeller = InBatches(enricher or _rules(spark, data_dir))
     return _enrich(prepared, labeller, Output(spark, output)).select("file_path", *REQUEST_FIELDS, *Label._fields)

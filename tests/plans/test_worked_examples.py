@@ -139,7 +139,8 @@ def test_a_statement_line_takes_the_nearest_opposite_amount(spark, folder_of):
         {"transaction_id": number, "account_id": account_id, "posted_date": march(day), "amount": amount}
         for number, (account_id, day, amount) in enumerate(lines)
     ]
-    folder = folder_of(fetched_transactions=[*known, posted("zero", 10, 0)], card_statements=statements[:1] + statements)
+    known.append(posted("zero", 10, 0))
+    folder = folder_of(fetched_transactions=known, card_statements=statements[:1] + statements)
     matched = transactions.match_statements(spark, folder)
     assert tuples(matched, "statement_id", "n_candidates", "matched_id", "days_apart") == [
         *[(0, 3, "t1", -1)] * 2,

@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.llm.frames import as_lists, column, sliced_udf, slices, text_of, unused_name
 from bankloom.llm.merge_replay import MergeRanks
-from bankloom.llm.words import cut_bytes, offsets_of, raw_bytes, run_starts
+from bankloom.llm.pretokens import split_words
+from bankloom.llm.words import cut_bytes, offsets_of, raw_bytes
 from bankloom.operators.input_size import spread
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
 
-# The pattern that cuts a text into the words within which merges happen.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
-# The first UTF-8 bytes of all white space characters.
-_SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
-
 TEXT_SLICE_BYTES = 6 << 20
 WORD_SLICE_BYTES = 1 << 18
 LONGEST_SHARED_WORD = 64
@@ -43,7 +35,6 @@ class BytePairEncoder:
 
     vocabulary: MergeRanks
     lexicon: pa.Table
-    pattern: str
 
     @classmethod
     def for_corpus(
@@ -54,13 +45,12 @@ class BytePairEncoder:
         The lexicon is sent to every executor. Its words fill ``lexicon_bytes`` at most, and a word has
         no more ids than bytes.
         """
-        pattern = _spelled_out(SPLIT_PATTERN)
         ship_library(docs.sparkSession)
 
         def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for texts in slices(batch[0], TEXT_SLICE_BYTES):
-                    words, places = _split(texts, pattern)
+                    words, places = split_words(texts)
                     yield pa.record_batch({"word": words, "n": np.bincount(places.flatten(), minlength=len(words))})
 
         def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +67,7 @@ class BytePairEncoder:
         )
         frequent = counts.where(F.col("frequency").isin(_frequencies_that_fit(counts, lexicon_bytes)))
         lexicon = spread(frequent.select("word")).mapInArrow(with_ids, "word binary, ids array<int>").toArrow()
-        return cls(MergeRanks(vocabulary.ranks), lexicon.combine_chunks(), pattern)
+        return cls(MergeRanks(vocabulary.ranks), lexicon.combine_chunks())
 
     def encode(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``token_ids``, without a shuffle. Null and empty texts give no ids; every row is encoded for itself."""
@@ -99,7 +89,7 @@ class BytePairEncoder:
         return docs.withColumn(name, both(text_of(text_col))).withColumns(results).drop(name)
 
     def _ids(self, texts: pa.Array) -> pa.Array:
-        words, places = _split(texts, self.pattern)
+        words, places = split_words(texts)
         entries = pc.index_in(words, self.lexicon["word"])
         is_new = entries.is_null()
         known = self.lexicon["ids"].take(entries.drop_null()).cast(pa.list_(pa.int32())).combine_chunks()
@@ -132,44 +122,7 @@ def _frequencies_that_fit(counts: DataFrame, max_bytes: int) -> list[int]:
     return [frequency for (frequency, _), n_bytes in zip(classes, filled) if n_bytes <= max_bytes]
 
 
-def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
-    """The distinct words of ``texts``, and each text as a list of places among them.
-
-    A space before anything but white space always begins a word. Texts are first cut there, so that
-    the pattern runs once for each distinct chunk.
-    """
-    data, offsets = raw_bytes(texts)
-    begins = np.zeros(len(data) + 1, bool)
-    begins[:-2] = (data[:-1] == ord(" ")) & ~np.isin(np.arange(256), list(_SPACE_LEADS))[data[1:]]
-    begins[offsets - 1] = False
-    begins[offsets] = True
-    cuts = np.flatnonzero(begins)
-    chunks = cut_bytes(data, cuts).dictionary_encode()
-    matches = map(re.compile(pattern).findall, chunks.dictionary.cast(pa.large_string()).to_pylist())
-    chunk_words = pa.array(matches, pa.list_(pa.string()))
-    words = chunk_words.flatten().dictionary_encode()
-    text_chunks = as_lists(chunks.indices, np.searchsorted(cuts, offsets))
-    return words.dictionary.cast(pa.binary()), _expanded(text_chunks, as_lists(words.indices, chunk_words.offsets))
-
-
 def _expanded(places: pa.Array, lists: pa.Array) -> pa.Array:
     """Replace every place in each list of ``places`` by the elements of ``lists`` at that place."""
     taken = lists.take(places.values)
     return as_lists(taken.values, taken.offsets.take(places.offsets))
-
-
-@cache
-def _spelled_out(pattern: str) -> str:
-    """``pattern`` with its character classes as ranges, exactly as tiktoken's own matcher understands them.
-
-    Regular expression libraries follow different Unicode versions, and so disagree on thousands of letters.
-    """
-    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    every_character = codes.tobytes().decode("utf-32-le", "ignore")
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    for name in (r"\p{L}", r"\p{N}", r"\s"):
-        matcher = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
-        members = np.frombuffer(matcher.decode(matcher.encode_ordinary(every_character)).encode("utf-32-le"), "<u4")
-        runs = np.split(members, run_starts(members - np.arange(len(members)))[1:])
-        pattern = pattern.replace(name, "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs))
-    return pattern

@@ -1,6 +1,8 @@
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from bankloom.llm import plans
 from bankloom.llm.byte_pairs import BytePairEncoder, decode
 from bankloom.llm.merge_replay import MergeRanks
+from bankloom.llm.pretokens import split_words
 from tests.llm.corpora import ODD_TEXTS, frame, keeps_clashes, prose, scrambled_texts, with_clashes
 from tests.support.frames import dicts, raw_rows, tuples
 
@@ -36,6 +39,13 @@ def test_replay_equals_merging_word_by_word_for_ranks_in_any_order(tokens, words
     assert replayed.to_pylist() == list(map(library(vocabulary).encode_ordinary, words))
 
 
+def test_texts_are_cut_where_the_published_pattern_cuts_them():
+    texts = [*scrambled_texts("''strevmld ", 30_000), *scrambled_texts("a's1.  \n\u00a0\u2003—é٣🙂𝒜", 30_000)]
+    words, places = split_words(pa.array(texts))
+    words = words.cast(pa.string()).to_pylist()
+    assert [[words[place] for place in own] for own in places.to_pylist()] == [regex.findall(PATTERN, t) for t in texts]
+
+
 @pytest.mark.parametrize("lexicon_bytes", [0, 2000, 10**6])
 def test_odd_texts_encode_like_the_library_and_decode_again(spark, vocabulary, lexicon_bytes):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 200_000), *scrambled_texts("ab's1. \n\t\u00a0\u2003—é", 3000)]

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.llm.frames import attach, column, text_of, unused_name
+from bankloom.llm.frames import attach, text_of, unused_name
 from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 

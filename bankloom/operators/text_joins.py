@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +68,19 @@ def similarity_candidates(
         for size in range(1, MAX_BAND_SIZE + 1)
     }
     size = max((size for size in n_bands if n_bands[size] <= MAX_BANDS), default=1)
-    minima = ", ".join(f"array_min(transform(_grams, gram -> xxhash64(gram, _band, {row})))" for row in range(size))
+    multipliers = np.random.default_rng(0).integers(-(2**63), 2**63, (n_bands[size], size)) | 1
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def buckets(sets: pa.Array) -> pa.Array:
+        grams, starts = sets.flatten().to_numpy(), sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+        bands = [sum(np.minimum.reduceat(grams * factor, starts) for factor in band) for band in multipliers]
+        return pa.FixedSizeListArray.from_arrays(np.column_stack(bands).ravel(), len(bands)).cast(pa.list_(pa.int64()))
 
     def banded(texts: DataFrame) -> DataFrame:
         (name,) = texts.columns
         grams = F.transform(substrings(name, gram_length), lambda gram: F.xxhash64(gram))
-        sets = materialize(texts.where(F.length(name) >= gram_length).distinct().withColumn("_grams", grams))
-        bands = sets.selectExpr("*", f"explode(sequence(1, {n_bands[size]})) AS _band")
-        return bands.selectExpr(name, f"xxhash64({minima}) AS _bucket")
+        signed = materialize(texts.where(F.length(name) >= gram_length).distinct().withColumn("_all", buckets(grams)))
+        # A side grows by the number of bands, so its stored size must not tempt Spark to broadcast it.
+        return signed.selectExpr(name, "explode(_all) AS _bucket").hint("merge")
 
     return banded(left).join(banded(right), "_bucket").drop("_bucket").distinct()

@@ -53,7 +53,10 @@ def _keep_first(run: Run, table: Table, records: DataFrame, order: Sequence[str]
 
 
 def _overwrite(run: Run, table: Table, records: DataFrame) -> None:
-    run.upsert(table, merge.overwrite(records, run.read(table), table.key))
+    stored = run.read(table)
+    keys = merge.sized_against(records.select(*table.key).distinct(), stored)
+    rivals = run.remove(table, keys)
+    run.append(table, merge.overwrite(records, stored.limit(0) if rivals is None else rivals, table.key))
 
 
 def _load_accounts(run: Run, records: DataFrame, order: Sequence[str]) -> None:

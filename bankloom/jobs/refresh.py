@@ -17,6 +17,7 @@ from bankloom.operators.documents import TOO_LARGE, corruption, with_document
 from bankloom.operators.logins import linked, without_token
 from bankloom.operators.merge import unseen
 from bankloom.schema import tables
+from bankloom.scratch import temporary_scratch
 from bankloom.sources.provider import FETCH_KEY, PAGED_KIND, Provider
 from bankloom.sources.snapshots import Feed, LandingArea
 from bankloom.sources.warehouse import Run, Warehouse
@@ -60,14 +61,16 @@ def fetch_and_land(provider: Provider, logins: DataFrame, schedule: DataFrame, l
     fetches = schedule.select(*FETCH_KEY).join(linked(logins), "token_id")
     earlier = _by_fetch(landing.index(REPLIES)).groupBy(*FETCH_KEY).agg(F.expr("any(is_snapshot) AS has_snapshot"))
     due = fetches.join(earlier, list(FETCH_KEY), "left").where("has_snapshot IS NOT TRUE")
-    calls = provider.answer(due.selectExpr(*FETCH_KEY, "access_token", "bank_name AS bank", "has_snapshot"))
-    lines = calls.where("has_snapshot IS NULL OR error_code IS NULL").selectExpr(
-        "* EXCEPT (kind)",
-        f"IF(error_code IS NULL OR kind = '{PAGED_KIND}', kind, '{FAILED_CALLS}') AS kind",
-        "kind AS asked_kind",
-        "run_at AS fetched_at",
-    )
-    landing.land(REPLIES, lines)
+    with temporary_scratch(landing.spark):
+        calls = provider.answer(due.selectExpr(*FETCH_KEY, "access_token", "bank_name AS bank", "has_snapshot"))
+        # A fetch that fails again has been noted already.
+        lines = calls.where("has_snapshot IS NULL OR error_code IS NULL").selectExpr(
+            "* EXCEPT (kind)",
+            f"IF(error_code IS NULL OR kind = '{PAGED_KIND}', kind, '{FAILED_CALLS}') AS kind",
+            "kind AS asked_kind",
+            "run_at AS fetched_at",
+        )
+        landing.land(REPLIES, lines)
 
 
 def report_failures(run: Run, landing: LandingArea, logins: DataFrame | None = None) -> None:

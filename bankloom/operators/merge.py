@@ -50,10 +50,10 @@ def keep_first(records: DataFrame, stored: DataFrame, key: Sequence[str], order:
 def overwrite(records: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The most recently fetched version of every incoming key, keeping its earliest ``created_at``.
 
-    The stored row competes like any other version, so neither repeats nor late fetches matter.
+    The ``stored`` rows of those keys compete like any other version, so neither repeats nor late fetches matter.
     """
     incoming = records.selectExpr("*", "fetched_at AS created_at", "fetched_at AS updated_at")
-    versions = incoming.select(stored.columns).unionByName(stored_for(stored, records, key))
+    versions = incoming.select(stored.columns).unionByName(stored)
     values = ", ".join(f"`{name}`" for name in stored.columns if name not in (*key, "created_at"))
     return (
         versions.groupBy(*key)

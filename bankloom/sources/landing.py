@@ -69,12 +69,15 @@ def read_landing_folder(
     options = _listing(kinds, prefix)
     if landed_after:
         options |= {"modifiedAfter": landed_after.isoformat(timespec="seconds"), "timeZone": "UTC"}
+    files = _scan(spark, folder, options)
+    if files.count() < input_files(files):
+        files = files.unionByName(_files_without_bytes(files))
+    return _as_landed(files, prefix)
+
+
+def _scan(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
     files = spark.read.format("binaryFile").options(**options).load(folder)
-    n_listed = input_files(files)
-    scanned = files.coalesce(max(spark.sparkContext.defaultParallelism, n_listed // FILES_PER_TASK))
-    if scanned.count() < n_listed:
-        scanned = scanned.unionByName(_files_without_bytes(files))
-    return _as_landed(scanned, prefix)
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, input_files(files) // FILES_PER_TASK))
 
 
 def _files_without_bytes(files: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def restore_landing_folder(archive: DataFrame, folder: str, kinds: Sequence[str]
     n_unpacked = unpacked.mapInArrow(partial(_write_files, target.uri), "stored_as STRING").count()
 
     stored_as = f"substring(file_path, {len(target.qualified_path) + 2})"
-    restored = read_landing_folder(spark, folder, kinds).selectExpr(
+    restored = _as_landed(_scan(spark, folder, _listing(kinds, "")), "").selectExpr(
         f"url_decode(substring_index({stored_as}, '@', 1)) AS file_path",
         "url_decode(substring_index(file_name, '@', 1)) AS file_name",
         r"CAST(translate(regexp_extract(file_name, r'@(.*)\.', 1), '_', ':') AS TIMESTAMP_NTZ) AS landed_at",

@@ -190,7 +190,7 @@ class Run:
         Only the columns of ``wanted`` are scanned. All rows of those folders are returned with their
         partition as ``_part``, to which they go back when they are appended.
         """
-        folders = self._next.tables.get(table.name)
+        folders = self._folders(table)
         if not folders:
             return None
         located = self.warehouse.scan(table.columns, folders).selectExpr("*", "_metadata.file_path AS _file")
@@ -211,7 +211,7 @@ class Run:
     ) -> dict[Table, DataFrame]:
         """Replace rows by key, and in each child table those keys' rows as a set. Returns what was replaced."""
         incoming, replaced = {table: rows, **(children or {})}, {}
-        if self._next.tables.get(table.name):
+        if self._folders(table):
             written = incoming[table] = rows if isinstance(rows, Written) else self._write(table, rows)
             removals = [partial(self.remove, target, written.rows.select(*table.key)) for target in incoming]
             replaced = dict(zip(incoming, run_concurrently(self.warehouse.spark, removals)))
@@ -272,6 +272,12 @@ class Run:
                 crowded += small if len(small) >= MAX_SMALL_FOLDERS else []
         return crowded
 
+    def _folders(self, table: Table) -> list[str]:
+        """The table's folders, once what this run has added so far is written."""
+        for _, rows in self._unwritten.pop(table.name, []):
+            self.append(table, self._write(table, rows))
+        return self._next.tables.get(table.name, [])
+
     def _take_folders(self, table: Table, folders: list[str]) -> DataFrame:
         taken = set(folders)
         self._next.tables[table.name] = [folder for folder in self._next.tables[table.name] if folder not in taken]

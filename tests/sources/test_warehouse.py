@@ -62,6 +62,13 @@ def test_upserts_replace_rows_and_sets_of_children_even_across_partitions(spark,
         assert tuples(warehouse.read(CHILDREN)) == sorted(children.items())
 
 
+def test_a_second_upsert_in_one_run_sees_the_first(spark, warehouse):
+    with warehouse.run() as run:
+        for version in range(3):
+            run.upsert(PARENTS, versions(spark, version, 2, version))
+    assert tuples(warehouse.read(PARENTS)) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_an_upsert_of_one_row_writes_only_its_partition(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a 100% root"), n_partitions=20)
     with warehouse.run() as run:

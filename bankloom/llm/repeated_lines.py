@@ -152,7 +152,8 @@ class LineIndex:
         suspects = sliced_udf(spark, lambda texts: rule.keys(texts, screen.value), LINE_KEYS)
         row = F.struct(column(id_col).alias("id"), F.xxhash64(text).alias("content"))
         losses = materialize(
-            docs.select(row.alias("key"), F.inline(suspects(text)))
+            docs.select(row.alias("key"), suspects(text).alias("suspects"))
+            .select("key", F.inline("suspects"))
             .join(_repeated(self.counts, rule), KEY)
             .where("NOT key.id <=> keeper")
             .groupBy("key")

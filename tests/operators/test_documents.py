@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from functools import reduce
+from operator import getitem
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from bankloom.schema.documents import DOCUMENTS
 from bankloom.session import REPEATED_JSON_KEYS
 from tests.support.awkward_tables import Generator
 from tests.support.model import parse, try_convert
-from tests.support.samples import card, transaction
+from tests.support.samples import asset_report, card, series, transaction
 
 
 def findings(spark, kind, bodies, column):
@@ -94,18 +96,56 @@ def test_times_take_the_compact_and_comma_forms_of_iso_8601(spark):
     assert findings(spark, "transactions", bodies, moment) == list(expected.values())
 
 
+def with_text(document, path, length):
+    """The document as JSON, with a text of that length at a path such as ``0.location.city``."""
+    changed = json.loads(json.dumps(document))
+    *steps, last = (int(step) if step.isdigit() else step for step in path.split("."))
+    reduce(getitem, steps, changed)[last] = "x" * length
+    return json.dumps(changed)
+
+
 def test_texts_may_be_exactly_as_long_as_their_limits(spark):
-    limits = {"name": 255, "iso_currency_code": 10, "payment_channel": 50, "transaction_type": 50, "account_id": 255}
-    places = {"region": 50, "postal_code": 20, "country": 50, "store_number": 50, "city": 255}
-    parties = {"type": 50, "confidence_level": 50, "phone_number": 50, "entity_id": 255}
-    for excess in (0, 1):
-        records = [
-            *(transaction("t", **{key: "x" * (limit + excess)}) for key, limit in limits.items()),
-            *(transaction("t", location={key: "x" * (limit + excess)}) for key, limit in places.items()),
-            *(transaction("t", counterparties=[{key: "x" * (limit + excess)}]) for key, limit in parties.items()),
-        ]
-        is_refused = F.isnotnull(document_fault(["transactions"]))
-        assert set(findings(spark, "transactions", [json.dumps([r]) for r in records], is_refused)) == {bool(excess)}
+    currencies, account = {"iso_currency_code": 10, "unofficial_currency_code": 10}, "report.items.0.accounts.0"
+    report = asset_report("r", "a", 1)
+    report["report"]["items"][0]["accounts"][0]["transactions"] = [transaction("t", original_description=None)]
+    documents = {
+        "transactions": [transaction("t", counterparties=[{}], personal_finance_category={})],
+        "accounts": [{"account_id": "a", "balances": {}}],
+        "categories": {"categories": [{"category_id": "1", "group": "g", "hierarchy": []}]},
+        "liabilities": {"credit": [card("a", [1])]},
+        "recurring_transactions": {"inflow_streams": [series("s")], "outflow_streams": []},
+        "asset_report": report,
+    }
+    limits = {
+        "transactions": {
+            "0": {"transaction_id": 255, "name": 255, "payment_channel": 50, "transaction_type": 50, **currencies},
+            "0.location": {"city": 255, "region": 50, "postal_code": 20, "country": 50, "store_number": 50},
+            "0.counterparties.0": {"name": 255, "type": 50, "confidence_level": 50, "phone_number": 50},
+            "0.personal_finance_category": {"primary": 255, "confidence_level": 50},
+        },
+        "accounts": {
+            "0": {"account_id": 255, "mask": 10, "name": 255, "type": 50, "subtype": 50},
+            "0.balances": {**currencies, "iso_currency_code": 3},
+        },
+        "categories": {"categories.0": {"category_id": 8, "group": 50}},
+        "liabilities": {"credit.0": {"account_id": 255}, "credit.0.aprs.0": {"apr_type": 255}},
+        "recurring_transactions": {
+            "inflow_streams.0": {"stream_id": 255, "frequency": 50, "status": 50},
+            "inflow_streams.0.personal_finance_category": {"confidence_level": 50},
+        },
+        "asset_report": {
+            "report": {"asset_report_id": 50, "client_report_id": 50},
+            "report.items.0": {"item_id": 50, "institution_name": 100, "institution_id": 50},
+            account: {"account_id": 50, "mask": 10, "name": 50, "official_name": 100, "type": 50, "subtype": 50},
+            f"{account}.balances": currencies,
+            f"{account}.historical_balances.0": currencies,
+            f"{account}.transactions.0": {"transaction_id": 50, "account_id": 50, **currencies},
+        },
+    }
+    for kind, document in documents.items():
+        paths = {f"{parent}.{key}": limit for parent, own in limits[kind].items() for key, limit in own.items()}
+        bodies = [with_text(document, path, limit + excess) for path, limit in paths.items() for excess in (0, 1)]
+        assert findings(spark, kind, bodies, F.isnotnull(document_fault([kind]))) == [False, True] * len(paths)
 
 
 def test_parsing_leaves_the_settings_of_a_session_to_its_owner(spark):

@@ -13,6 +13,8 @@ from bankloom.session import run_concurrently
 from tests.support.frames import bag
 
 STORING_PLANS = {name: plan for name, plan in all_plans().items() if "output" in inspect.signature(plan).parameters}
+# These describe what the run itself did, so their second results rightly differ.
+RUN_REPORTS = ("merge_transactions", "import_new_files_only")
 
 
 def stored_state(output):
@@ -31,7 +33,7 @@ def test_a_second_run_of_every_plan_changes_nothing(spark, data_dirs, tmp_path):
         fixed = {"clock": datetime(2025, 7, 15)} if "clock" in inspect.signature(plan).parameters else {}
         for _ in range(2):
             result = bag(plan(spark, data_dirs["awkward"], output=str(output), **fixed))
-            states.append({"result": result, **stored_state(output)})
+            states.append({"result": None if name in RUN_REPORTS else result, **stored_state(output)})
         first, second = states
         return [(name, part) for part in first | second if first.get(part) != second.get(part)]
 

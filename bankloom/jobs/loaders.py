@@ -26,14 +26,15 @@ def stamped(run: Run, rows: DataFrame) -> DataFrame:
 
 
 def _replace(run: Run, target: VersionedTables, records: DataFrame, order: Sequence[str]) -> None:
-    """One shuffle and one write give current rows and history; their children are read off those files.
+    """One write gives current rows and history. Children are read off those files and stay in their partitions.
 
     Whatever is incoming replaces what is stored, even if it was fetched earlier.
     """
     key, order = target.current.key, [*order, "row_pos"]
     versions = stamped(run, merge.tagged_versions(records, key, order))
     current, history = run.write_split(versions, "is_current", target.current, target.history, target.child_list)
-    inherited = [name for name in ("account_id", "token_id") if name in target.children.columns and name not in key]
+    owners = (name for name in ("account_id", "token_id") if name in target.children.columns and name not in key)
+    inherited = [*owners, "_part"]
     children, old_children = (merge.children_of(v.rows, key, target.child_list, *inherited) for v in (current, history))
     replaced = run.upsert(target.current, current, {target.children: children})
     run.append(target.history, history)

@@ -43,7 +43,7 @@ _OWN_PARTITION = "int(substring_index(substring_index(_metadata.file_path, '/par
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that a run has already written, and can add to a table without writing them again."""
+    """Rows that a run has already written, with their ``_part``. They can join a table without another write."""
 
     folders: list[str]
     rows: DataFrame
@@ -281,7 +281,10 @@ class Run:
     def _take_folders(self, table: Table, folders: list[str]) -> DataFrame:
         taken = set(folders)
         self._next.tables[table.name] = [folder for folder in self._next.tables[table.name] if folder not in taken]
-        return self.warehouse.scan(table.columns, folders).selectExpr("*", f"{_OWN_PARTITION} AS _part")
+        return self._with_partitions(table.columns, folders)
+
+    def _with_partitions(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
+        return self.warehouse.scan(columns, folders).selectExpr("*", f"{_OWN_PARTITION if folders else 0} AS _part")
 
     def _write(self, table: Table, rows: DataFrame) -> Written:
         if "_part" in rows.columns or not table.partition_by:
@@ -301,7 +304,7 @@ class Run:
 
     def _written(self, folder: str, columns: dict[str, str]) -> Written:
         folders = sorted(f"{folder}/{name}" for name in self.warehouse.folder(folder).names() if "=" in name)
-        return Written(folders, self.warehouse.scan(columns, folders))
+        return Written(folders, self._with_partitions(columns, folders))
 
     def _partition_of(self, table: Table) -> str:
         return f"int(pmod({table.partition_by or 0}, {self.warehouse.n_partitions}))"

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from bankloom.llm.frames import as_lists, column, sliced_udf, slices, text_of, unused_name
 from bankloom.llm.merge_replay import MergeRanks
 from bankloom.llm.pretokens import split_words
-from bankloom.llm.words import cut_bytes, offsets_of, raw_bytes
+from bankloom.llm.words import cut_bytes, hash_values, offsets_of, raw_bytes
 from bankloom.operators.input_size import spread
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
 
-TEXT_SLICE_BYTES = 6 << 20
+COUNTED_SLICE_BYTES = 2 << 20
 WORD_SLICE_BYTES = 1 << 18
 LONGEST_SHARED_WORD = 64
 
@@ -29,8 +29,8 @@ LONGEST_SHARED_WORD = 64
 class BytePairEncoder:
     """Encodes texts exactly as the tiktoken library does without special tokens.
 
-    The ``lexicon`` holds ready ``ids`` for some ``word``s. It only saves work: any other word is merged
-    by the task that meets it, together with the other new words of its slice.
+    The ``lexicon`` holds ready ``ids`` for some ``word``s, sorted by their ``hash``. It only saves work:
+    any other word is merged by the task that meets it, together with the other new words of its slice.
     """
 
     vocabulary: MergeRanks
@@ -49,7 +49,7 @@ class BytePairEncoder:
 
         def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for texts in slices(batch[0], TEXT_SLICE_BYTES):
+                for texts in slices(batch[0], COUNTED_SLICE_BYTES):
                     words, places = split_words(texts)
                     yield pa.record_batch({"word": words, "n": np.bincount(places.flatten(), minlength=len(words))})
 
@@ -67,12 +67,12 @@ class BytePairEncoder:
         )
         frequent = counts.where(F.col("frequency").isin(_frequencies_that_fit(counts, lexicon_bytes)))
         lexicon = spread(frequent.select("word")).mapInArrow(with_ids, "word binary, ids array<int>").toArrow()
-        return cls(MergeRanks(vocabulary.ranks), lexicon.combine_chunks())
+        return cls(MergeRanks(vocabulary.ranks), _by_hash(lexicon))
 
     def encode(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``token_ids``, without a shuffle. Null and empty texts give no ids; every row is encoded for itself."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        to_ids = sliced_udf(docs.sparkSession, lambda texts: shared.value._ids(texts), "array<int>", TEXT_SLICE_BYTES)
+        to_ids = sliced_udf(docs.sparkSession, lambda texts: shared.value._ids(texts), "array<int>")
         return docs.withColumn("token_ids", to_ids(text_of(text_col)))
 
     def round_trip(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
@@ -83,20 +83,31 @@ class BytePairEncoder:
             ids = shared.value._ids(texts)
             return pa.StructArray.from_arrays([ids, _decoded(ids, shared.value.vocabulary)], ["ids", "decoded"])
 
-        both = sliced_udf(docs.sparkSession, there_and_back, "ids array<int>, decoded binary", TEXT_SLICE_BYTES)
+        both = sliced_udf(docs.sparkSession, there_and_back, "ids array<int>, decoded binary")
         name = unused_name(docs, "coded")
         results = {"token_ids": F.col(name).ids, "decoded": F.col(name).decoded}
         return docs.withColumn(name, both(text_of(text_col))).withColumns(results).drop(name)
 
     def _ids(self, texts: pa.Array) -> pa.Array:
         words, places = split_words(texts)
-        entries = pc.index_in(words, self.lexicon["word"])
+        entries = self._entries(words)
         is_new = entries.is_null()
         known = self.lexicon["ids"].take(entries.drop_null()).cast(pa.list_(pa.int32())).combine_chunks()
         new = [self.vocabulary.encode_words(w.to_pylist()) for w in slices(words.filter(is_new), WORD_SLICE_BYTES)]
         known_then_new = np.argsort(is_new.to_numpy(zero_copy_only=False), kind="stable")
         return _expanded(places, pa.concat_arrays([known, *new]).take(np.argsort(known_then_new)))
 
+    def _entries(self, words: pa.Array) -> pa.Array:
+        """Each word's row in the lexicon, or null. The hash finds the row and the bytes confirm it."""
+        rows = np.searchsorted(self.lexicon["hash"].to_numpy(), hash_values(words))
+        guesses = pa.array(rows, mask=rows == len(self.lexicon))
+        return pc.if_else(pc.equal(self.lexicon["word"].take(guesses).combine_chunks(), words), guesses, None)
+
+
+def _by_hash(lexicon: pa.Table) -> pa.Table:
+    hashes = pa.array(hash_values(lexicon["word"].combine_chunks()))
+    return lexicon.append_column("hash", hashes).sort_by("hash").combine_chunks()
+
 
 def decode(docs: DataFrame, vocabulary: MergeRanks, *, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes of each list of ids: null for a null list, or one with a null or unknown id."""

@@ -96,8 +96,7 @@ class Words:
     def of(cls, texts: pa.Array, split: bytes = AT_SPACES) -> Words:
         data, offsets = raw_bytes(pc.utf8_lower(texts))
         starts, in_word = _word_starts(data, offsets, split)
-        sums = list(_polynomials((data + np.uint8(1)) * in_word, starts))
-        return cls(scramble(np.concatenate([np.empty(0, np.uint64), *sums])), np.searchsorted(starts, offsets))
+        return cls(_hashes((data + np.uint8(1)) * in_word, starts), np.searchsorted(starts, offsets))
 
     @property
     def lengths(self) -> np.ndarray:
@@ -119,6 +118,16 @@ class Words:
         return text[:n_placements][inside], scramble(combined[inside])
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of these non-empty texts or byte strings."""
+    data, offsets = raw_bytes(values)
+    return _hashes(data + np.uint8(1), offsets[:-1])
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return scramble(np.concatenate([np.empty(0, np.uint64), *_polynomials(data, starts)]))
+
+
 def _polynomials(data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
     """Each word's bytes as a polynomial, a window at a time. Separators are zero and add nothing."""
     bounds = np.append(starts, len(data))

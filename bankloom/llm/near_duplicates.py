@@ -86,7 +86,7 @@ def mark_near_duplicates(
     groups = _grouped(members, texts, likeness)
 
     placed = sketches.join(groups, "key", "left").selectExpr("key", "id", "mark", "coalesce(group, key) AS group")
-    elected = materialize(lookup(placed.drop("id"), elect(placed), ["group"]).distinct())
+    elected = materialize(lookup(placed.drop("id").distinct(), elect(placed), ["group"]))
     has_group = KeyFilter.of(elected, "mark").passes(F.xxhash64(text))
     return mark_keepers(docs, id_col, elected.drop("mark"), digest(text), has_group)
 

@@ -18,6 +18,7 @@ TOO_LARGE = "too_large"
 _SEAL = uuid.uuid4().hex
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _FIRST_CHARACTER = r"left(ltrim(' \t\r\n', body), 1)"
+_IS_UNPARSED = "document IS NULL AND records IS NULL"
 # No body of fewer bytes can outgrow the 128 MiB that Spark allows a variant.
 _ALWAYS_FITS = 16 * 1024 * 1024
 
@@ -53,20 +54,24 @@ def parsed_column(kind: str) -> str:
     return "records" if kind in ARRAY_ROOTED_KINDS else "document"
 
 
+def is_well_formed() -> Column:
+    """Whether ``body`` is exactly one JSON value, even one that was too large for ``with_document``."""
+    wrapped = f"""concat('[{{"body":', body, '}},{{"seal":"{_SEAL}"}}]')"""
+    skimmed = f"get(from_json({wrapped}, 'ARRAY<STRUCT<seal: STRING>>', {_STRICT}), 1).seal <=> '{_SEAL}'"
+    return F.expr(f"NOT ({_IS_UNPARSED}) OR IF(octet_length(body) > {_ALWAYS_FITS}, {skimmed}, false)")
+
+
 def corruption() -> Column:
     """Why ``body`` gives no document of its ``kind``: empty, malformed, wrong_root or too_large; else null.
 
     A body is too large if it is well-formed, but it or one of its records does not fit in a variant.
     """
     root = F.when(F.col("kind").isin(*ARRAY_ROOTED_KINDS), "[").otherwise("{")
-    is_unparsed = F.expr("document IS NULL AND records IS NULL")
-    wrapped = f"""concat('[{{"body":', body, '}},{{"seal":"{_SEAL}"}}]')"""
-    skimmed = f"get(from_json({wrapped}, 'ARRAY<STRUCT<seal: STRING>>', {_STRICT}), 1).seal <=> '{_SEAL}'"
     return (
         F.when(F.expr(_FIRST_CHARACTER) == "", "empty")
-        .when(is_unparsed & ~F.expr(f"IF(octet_length(body) > {_ALWAYS_FITS}, {skimmed}, false)"), "malformed")
+        .when(~is_well_formed(), "malformed")
         .when(F.expr(_FIRST_CHARACTER) != root, "wrong_root")
-        .when(is_unparsed, TOO_LARGE)
+        .when(F.expr(_IS_UNPARSED), TOO_LARGE)
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from bankloom.functions.json_values import json_integer
 from bankloom.functions.times import LOOK_BACK_DAYS, iso_json
-from bankloom.operators.documents import with_document
+from bankloom.operators.documents import is_well_formed, with_document
 from bankloom.operators.input_size import spread
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
@@ -40,6 +40,8 @@ RATE_LIMITED = "RATE_LIMIT_EXCEEDED"
 NOT_READY = "PRODUCT_NOT_READY"
 NO_REPLY = "NO_REPLY"
 BAD_REPLY = "BAD_REPLY"
+# A well-formed recorded page whose records cannot be counted, because it exceeds the size of a variant.
+PAGE_TOO_LARGE = "PAGE_TOO_LARGE"
 
 # The error that means "ask again later", by kind. For other kinds every error is final.
 WAIT_ERRORS = {
@@ -280,12 +282,16 @@ def _with_bodies(calls: DataFrame, replies: DataFrame) -> DataFrame:
 def _examine_recorded(replies: DataFrame) -> DataFrame:
     is_page = f"kind = '{PAGED_KIND}'"
     n_records = "array_size(try_variant_get(document, '$.transactions', 'ARRAY<BOOLEAN>'))"
-    is_bad = f"document IS NULL AND records IS NULL OR {is_page} AND (n_records IS NULL OR declared_total IS NULL)"
+    fault = (
+        F.when(~is_well_formed(), BAD_REPLY)
+        .when(F.expr(f"{is_page} AND document IS NULL AND records IS NULL"), PAGE_TOO_LARGE)
+        .when(F.expr(f"{is_page} AND (n_records IS NULL OR declared_total IS NULL)"), BAD_REPLY)
+    )
     return (
         with_document(spread(replies))
         .withColumn("n_records", F.expr(f"IF({is_page}, {n_records}, NULL)"))
         .withColumn("declared_total", json_integer("document", "$.total_transactions"))
-        .withColumn("error_code", F.expr(f"coalesce(error_code, IF({is_bad}, '{BAD_REPLY}', NULL))"))
+        .withColumn("error_code", F.coalesce("error_code", fault))
         .selectExpr(
             *FETCH_KEY,
             "page_offset",

@@ -4,6 +4,7 @@ from datetime import datetime
 from bankloom.jobs.categories import CATEGORY_LISTS, CATEGORY_RUNS, fetch_categories
 from bankloom.jobs.refresh import LOGIN_KINDS, REPLIES, fetch_and_land, import_landed, refresh_banks, schedule_all
 from bankloom.schema import tables
+from bankloom.scratch import materialize
 from bankloom.sources.provider import LiveProvider, RecordedProvider
 from bankloom.sources.raw_tables import read_raw
 from bankloom.sources.warehouse import Warehouse
@@ -101,3 +102,17 @@ def test_the_category_list_is_fetched_once_and_a_failed_call_lands_nothing(spark
     assert tuples(landing.read(CATEGORY_LISTS), "kind", "bank", "fetched_at") == [("categories", None, RUN_AT)]
     assert tuples(warehouse.read(CATEGORY_RUNS)) == [(1, RUN_AT, "loaded", 1, 1, 0, 1)]
     assert tuples(warehouse.read(tables.CATEGORIES), "category_id", "hierarchy_level1") == [("1", "Food")]
+
+
+def test_a_sound_reply_too_large_to_parse_is_not_called_bad(spark):
+    kinds = ["liabilities", "transactions", "liabilities"]
+    calls = [
+        {"token_id": n, "kind": kind, "run_at": RUN_AT, "page_offset": 0, "attempt": 1} for n, kind in enumerate(kinds)
+    ]
+    # Made-up bodies of 140 MB, of which the last is cut off.
+    notes = "to_json(array_repeat(repeat(string(token_id), 100000), 1400))"
+    body = f"""concat('{{"notes":', {notes}, IF(token_id < 2, '}}', '')) AS body"""
+    replies = raw_frame(spark, "provider_replies", calls).repartition(1).selectExpr("* EXCEPT (body)", body)
+    provider = RecordedProvider(materialize(replies))
+    answers = provider.answer(provider.schedule())
+    assert tuples(answers, "token_id", "error_code") == [(0, None), (1, "PAGE_TOO_LARGE"), (2, "BAD_REPLY")]

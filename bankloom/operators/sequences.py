@@ -137,7 +137,7 @@ def _slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFr
     return materialize(ranged.withColumns({"_key": F.struct(*key), "_slice": F.spark_partition_id()}))
 
 
-def with_increasing_ids(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
+def with_increasing_ids(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:
     """Add ids from ``first`` that increase along ``order``, with a gap at each partition border.
 
     The borders come from a sample, so materialize the result before reading it twice.
@@ -145,7 +145,7 @@ def with_increasing_ids(rows: DataFrame, order: Sequence[str], name: str, first:
     return rows.orderBy(*order).withColumn(name, F.expr(f"monotonically_increasing_id() + {first}"))
 
 
-def with_positions(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in ``order``, from 0 without gaps. Ties take any order.
 
     Only the size of each sorted partition is collected.

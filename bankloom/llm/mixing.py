@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.llm.frames import attach, column, sliced_udf, text_of, unused_name
 from bankloom.llm.words import count_words
+from bankloom.operators.sequences import with_positions
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
 
@@ -37,27 +38,34 @@ def source_sizes(docs: DataFrame, *, source_col: str = "source", size_col: str =
 
 def with_cycled_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Deal ``weights`` out in turn as the ``weight`` of the sources, in order of their names with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.get(F.lit(list(map(float, weights))), place % len(weights)))
+    placed = with_positions(sources, [F.asc_nulls_last("source")], "weight")
+    turn = (F.col("weight") % len(weights)).cast("int")
+    return placed.withColumn("weight", F.get(F.lit(list(map(float, weights))), turn))
 
 
 def with_targets(sources: DataFrame, *, scale: float = 1.0, max_copies: float = 2.0) -> DataFrame:
     """Add each source's ``target``: its share, by ``weight``, of ``scale`` times the size of all sources.
 
     No target exceeds ``max_copies`` times its source; the excess goes to the others by weight, and is
-    left unused once all are full. A source whose weight is null or not positive gets nothing. The
-    windows here see one row for each source.
+    left unused once all are full. A source whose weight is null or not positive gets nothing.
+
+    Each resharing is one aggregate, so there may be as many sources as documents. It repeats until no
+    further source fills up, so ``sources`` should be cheap to read again.
     """
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    ceiling = F.when(weight > 0, F.col("source_size") * float(max_copies)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(ceiling, weight), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.coalesce(F.sum(ceiling).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
-    # Supposing that too few or too many sources are full can only lower the size per unit of weight.
-    level = F.try_divide(F.sum("source_size").over(everything) * float(scale) - full, open_weight)
-    levels = sources.withColumn("target", F.coalesce(level, F.lit(0.0)))
-    return levels.withColumn("target", F.least(F.max("target").over(everything) * weight, ceiling))
+    size = F.when(weight > 0, F.col("source_size")).otherwise(0)
+    ceiling = size * float(max_copies)
+    per_weight = 0.0
+    while True:
+        is_full = ceiling <= weight * per_weight
+        budget = F.sum("source_size") * float(scale)
+        used = F.sum(F.when(is_full, size).otherwise(0)) * float(max_copies)
+        # Decimals add up alike in any order, which keeps reruns equal to the last digit.
+        open_weight = F.sum(F.when(~is_full, weight).cast("decimal(38, 18)")).cast("double")
+        raised = sources.agg(F.try_divide(budget - used, open_weight)).first()[0]
+        if raised is None or raised <= per_weight:
+            return sources.withColumn("target", F.least(weight * per_weight, ceiling))
+        per_weight = raised
 
 
 def assign_copies(

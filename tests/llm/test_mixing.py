@@ -52,6 +52,16 @@ def test_a_deep_tree_over_a_hot_source_meets_its_target_on_every_run(spark, monk
     assert tuples(mixing.assign_copies(docs.repartition(7), plans.mix_targets(docs))) == tuples(mixed)
 
 
+def test_thousands_of_sources_get_their_targets_without_meeting_in_one_task(spark):
+    chance = random.Random(2)
+    sizes = {f"site{number:04d}": int(chance.paretovariate(1.2) * 20) for number in range(3000)} | {None: 77}
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sizes)}
+    docs = frame(spark, ((place, *source) for place, source in enumerate(sizes.items())), SIZED)
+    targets = plans.mix_targets(docs)
+    assert {row["source"]: row["target"] for row in dicts(targets)} == pytest.approx(reshared(sizes, weights))
+    assert "SinglePartition" not in targets._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_source_without_weight_gets_nothing_and_full_sources_leave_the_rest_unused(spark):
     rows = [("a", 10, 1.0), ("b", 100, 0.0), ("c", 100, None), ("d", 0, 3.0), (None, 20, 0.1)]
     sources = frame(spark, rows, "source string, source_size long, weight double")

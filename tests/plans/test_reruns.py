@@ -3,13 +3,15 @@
 import inspect
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark import inheritable_thread_target
 
 from bankloom.plans.catalog import all_plans
-from bankloom.session import run_concurrently
+from bankloom.session import MAX_CONCURRENT_ACTIONS
 from tests.support.frames import bag
 
 STORING_PLANS = {name: plan for name, plan in all_plans().items() if "output" in inspect.signature(plan).parameters}
@@ -27,15 +29,30 @@ def stored_state(output):
     return state
 
 
-def test_a_second_run_of_every_plan_changes_nothing(spark, data_dirs, tmp_path):
-    def changes(name):
-        plan, output, states = STORING_PLANS[name], tmp_path / name, []
-        fixed = {"clock": datetime(2025, 7, 15)} if "clock" in inspect.signature(plan).parameters else {}
-        for _ in range(2):
-            result = bag(plan(spark, data_dirs["awkward"], output=str(output), **fixed))
-            states.append({"result": None if name in RUN_REPORTS else result, **stored_state(output)})
-        first, second = states
-        return [(name, part) for part in first | second if first.get(part) != second.get(part)]
+def changed_by_second_run(spark, name, data_dir, output):
+    plan, states = STORING_PLANS[name], []
+    fixed = {"clock": datetime(2025, 7, 15)} if "clock" in inspect.signature(plan).parameters else {}
+    for _ in range(2):
+        result = bag(plan(spark, data_dir, output=str(output), **fixed))
+        states.append({"result": None if name in RUN_REPORTS else result, **stored_state(output)})
+    first, second = states
+    return [part for part in first | second if first.get(part) != second.get(part)]
 
-    found = run_concurrently(spark, [partial(changes, name) for name in STORING_PLANS])
-    assert len(found) > 40 and [change for own in found for change in own] == []
+
+@pytest.fixture(scope="module")
+def second_runs(request, spark, data_dirs, tmp_path_factory):
+    """The selected plans run side by side, since on small data a plan mostly waits for Spark to schedule it."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "second_runs" in item.fixturenames]
+    run_twice, outputs = inheritable_thread_target(spark)(changed_by_second_run), tmp_path_factory.mktemp("reruns")
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    yield {name: pool.submit(run_twice, spark, name, data_dirs["awkward"], outputs / name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_the_storing_plans_are_found():
+    assert len(STORING_PLANS) > 40
+
+
+@pytest.mark.parametrize("name", STORING_PLANS)
+def test_a_second_run_changes_nothing(second_runs, name):
+    assert second_runs[name].result() == []

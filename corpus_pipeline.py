@@ -7,6 +7,9 @@ give no rows out.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from bankloom.llm.merge_replay import MergeRanks
 from bankloom.llm.near_duplicates import mark_near_duplicates
 from bankloom.operators.input_size import spread
 from bankloom.scratch import scratch_folder, temporary_scratch
+from bankloom.sources.filesystem import Folder
 
 READ_COLUMNS = ("doc_id", "text", "source")
 
@@ -63,14 +67,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    Once a stage is written whole, ``<output>/<stage>.json`` names its folder. A run with the same ``output``
+    goes on after the last such stage, and never reads what a stopped one left behind. Changed tables
+    need a new ``output``; one that was begun from another folder of tables is refused.
+    """
+    output = output or scratch_folder(spark, "corpus")
+    records, tables = Folder(spark, output), sf_dir.rstrip("/")
     docs = plans.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with temporary_scratch(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        if not records.has(f"{name}.json"):
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            with temporary_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+            records.publish(f"{name}.json", json.dumps({"tables": tables, "folder": attempt}).encode())
+        record = json.loads(records.read_text(f"{name}.json"))
+        if record["tables"] != tables:
+            raise ValueError(f"{output} holds the results for {record['tables']}, not for {tables}.")
+        docs = spark.read.parquet(f"{output}/{record['folder']}")
     return docs
 
 

@@ -1,12 +1,13 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bankloom.llm import plans
 from bankloom.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, edited, frame, keeps_clashes, with_clashes
-from tests.support.frames import dicts, raw_rows
+from tests.support.frames import dicts, raw_rows, tuples
 
 CLASHES = ("score", "predicted", "kept", "size", "copies", "target", "token_ids", "carried_2")
 
@@ -42,3 +43,33 @@ def test_empty_tables_run_through(spark, data_dirs, tmp_path):
     for table in ("documents", "labels"):
         plans.read_table(spark, data_dirs["sf0.001"], table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    frame(spark, enumerate("abcd")).write.parquet(f"{tmp_path}/documents.parquet")
+    started = []
+
+    def run_keeping(*conditions):
+        def stage_of(condition):
+            def stage(spark, docs, sf_dir):
+                started.append(condition)
+                return docs.where(condition)
+
+            return stage
+
+        stages = [(f"stage_{place}", stage_of(condition)) for place, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        started.clear()
+        return tuples(corpus_pipeline.run(spark, str(tmp_path), output=f"{tmp_path}/corpus"), "doc_id")
+
+    with pytest.raises(Exception, match="stopped midway"):
+        run_keeping("doc_id > 0", "IF(doc_id = 3, raise_error('stopped midway'), true)")
+    assert run_keeping("doc_id > 0", "doc_id < 3") == [(1,), (2,)] and started == ["doc_id < 3"]
+    assert run_keeping("doc_id > 0", "doc_id < 3") == [(1,), (2,)] and started == []
+
+
+def test_results_for_other_tables_are_not_reused(spark, data_dirs, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    corpus_pipeline.run(spark, data_dirs["sf0.001"], output=str(tmp_path))
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, data_dirs["sf0.01"], output=str(tmp_path))

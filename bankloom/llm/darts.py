@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from bankloom.llm.words import GOLDEN, Words, offsets_of, run_starts, scramble
+from bankloom.llm.words import GOLDEN, Words, offsets_of, scramble
 
 
 @dataclass(frozen=True)
@@ -30,16 +30,7 @@ class WeightedSets:
     @classmethod
     def of_shingles(cls, texts: pa.Array, n_words: int) -> WeightedSets:
         """Each text's runs of ``n_words`` words, weighted by their counts. A shorter text is one shingle."""
-        words = Words.of(texts)
-        padded_offsets = offsets_of(np.maximum(words.lengths, n_words))
-        padded = np.zeros(padded_offsets[-1], np.uint64)
-        shifts = np.repeat((padded_offsets - words.offsets)[:-1], words.lengths)
-        padded[np.arange(len(words.hashes)) + shifts] = words.hashes
-        owner, shingles = Words(padded, padded_offsets).grams(tuple(range(n_words)))
-        for own in np.split(shingles, run_starts(owner)[1:]):
-            own.sort()
-        starts = run_starts(owner, shingles)
-        return cls(len(texts), owner[starts], shingles[starts], np.diff(starts, append=len(shingles)))
+        return cls(len(texts), *Words.of(texts).shingles(n_words))
 
     @property
     def totals(self) -> np.ndarray:

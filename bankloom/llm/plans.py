@@ -20,6 +20,7 @@ from bankloom.llm.byte_pairs import BytePairEncoder
 from bankloom.llm.exact_duplicates import collapse_spaces, mark_exact_duplicates
 from bankloom.llm.frames import text_of
 from bankloom.llm.ftrl import FtrlTrainer, TextClassifier
+from bankloom.llm.jaccard_join import jaccard_components
 from bankloom.llm.merge_replay import MergeRanks
 from bankloom.llm.near_duplicates import mark_near_duplicates
 from bankloom.llm.neighbours import NeighbourIndex
@@ -81,6 +82,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.selectExpr("doc_id", "keep_id AS class_id", "group_size AS class_size", "kept")
 
 
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those that share at least 85% of their four-word shingles."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings for every one whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,8 +93,8 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, split: bytes = AT_SPACES) -> Words:
-        data, offsets = raw_bytes(pc.utf8_lower(texts))
+    def of(cls, texts: pa.Array, split: bytes = AT_SPACES, lower: Callable[..., pa.Array] = pc.utf8_lower) -> Words:
+        data, offsets = raw_bytes(lower(texts))
         starts, in_word = _word_starts(data, offsets, split)
         return cls(_hashes((data + np.uint8(1)) * in_word, starts), np.searchsorted(starts, offsets))
 
@@ -117,6 +117,34 @@ class Words:
         inside = text[:n_placements] == text[positions[-1] :]
         return text[:n_placements][inside], scramble(combined[inside])
 
+    def shingles(self, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct runs of ``n_words`` words: their text number, hash and count.
+
+        A shorter text, even one without words, is one shingle.
+        """
+        padded_offsets = offsets_of(np.maximum(self.lengths, n_words))
+        padded = np.zeros(padded_offsets[-1], np.uint64)
+        shifts = np.repeat((padded_offsets - self.offsets)[:-1], self.lengths)
+        padded[np.arange(len(self.hashes)) + shifts] = self.hashes
+        text, shingles = Words(padded, padded_offsets).grams(tuple(range(n_words)))
+        for own in np.split(shingles, run_starts(text)[1:]):
+            own.sort()
+        starts = run_starts(text, shingles)
+        return text[starts], shingles[starts], np.diff(starts, append=len(shingles))
+
+
+def fingerprints(sets: pa.Array) -> np.ndarray:
+    """Two 64-bit words for each list of distinct hashes, whatever their order."""
+    elements, offsets = sets.flatten().to_numpy().view(np.uint64), offsets_of(sets.value_lengths().to_numpy())
+    sums = np.zeros((2, len(elements) + 1), np.uint64)
+    np.cumsum([elements, scramble(elements)], axis=1, out=sums[:, 1:])
+    return np.ascontiguousarray(np.diff(sums[:, offsets]).T)
+
+
+def as_keys(words: np.ndarray) -> pa.Array:
+    """Each row of ``fingerprints`` as one binary value."""
+    return cut_bytes(words.ravel().view(np.uint8), np.arange(len(words) + 1) * 16).cast(pa.binary())
+
 
 def hash_values(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each of these non-empty texts or byte strings."""

@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_TEXTS
 from tests.support.frames import assert_same_rows, raw_rows
 
 
-@pytest.mark.parametrize("plan", [plans.exact_duplicates, plans.repeated_lines])
+@pytest.mark.parametrize("plan", [plans.exact_duplicates, plans.repeated_lines, plans.shingle_components])
 def test_a_plan_equals_its_sql(spark, data_dirs, tmp_path, plan):
     sample = raw_rows(data_dirs["sf0.01"], "documents")
     odd = [{"doc_id": -place, "text": text} for place, text in enumerate(ODD_TEXTS)]

@@ -11,9 +11,20 @@ MONEY = documents.MONEY.sql
 BALANCE = documents.BALANCE.sql
 TIME = "TIMESTAMP_NTZ"
 
-# A load concerns few accounts, and a deletion few imports, so each touches few partitions.
-BY_ACCOUNT = "hash(account_id)"
-BY_IMPORT = "file_import_id DIV 256"
+
+@dataclass(frozen=True)
+class Clustering:
+    """Files are cut from rows sorted by ``columns``. If ``is_gathered``, rows are first shuffled by the first."""
+
+    columns: tuple[str, ...] = ()
+    is_gathered: bool = False
+
+
+# A load concerns few accounts, and mostly their recent days, so it touches few files.
+BY_ACCOUNT = Clustering(("account_id",), is_gathered=True)
+BY_ACCOUNT_AND_DATE = Clustering(("account_id", "date"), is_gathered=True)
+# These rows are written once, by the run of their import, and only a deletion comes back to them.
+BY_IMPORT = Clustering(("file_import_id",))
 
 
 @dataclass(frozen=True)
@@ -31,13 +42,11 @@ class Reference:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """``partition_by`` is SQL for a number; rows with the same number are stored together."""
-
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     references: tuple[Reference, ...] = ()
-    partition_by: str | None = None
+    clustering: Clustering = Clustering()
 
 
 @dataclass(frozen=True)
@@ -76,6 +85,12 @@ _LEDGER_COLUMNS = {
     "created_at": TIME,
 }
 IMPORTS = Table("imports", _LEDGER_COLUMNS, key=("import_id",))
+# Imports that were ``deleted`` or ``undone``. Their snapshots are not loaded again unless someone asks for that.
+WITHDRAWN_IMPORTS = Table(
+    "withdrawn_imports", {**_LEDGER_COLUMNS, "withdrawal": "STRING", "withdrawn_at": TIME}, key=("import_id",)
+)
+# The versions that an undo has brought back from history.
+RESTORED_VERSIONS = Table("restored_versions", {"source_fetch_id": "BIGINT", "row_pos": "INT", "restored_at": TIME})
 
 # ``source_fetch_id`` and ``row_pos`` say where a version came from. ``file_import_id`` is that
 # same import on a current row, and the import that displaced it on a history row.
@@ -84,8 +99,10 @@ _AUDIT = {"created_at": TIME, "updated_at": TIME}
 _TAGGED = Reference(("file_import_id",), IMPORTS)
 _ARCHIVED = (_TAGGED, Reference(("source_fetch_id",), IMPORTS, cascades=False))
 
-# The records of each typed fetch that have been loaded, since a fetch may arrive in pieces.
-LOADED_POSITIONS = Table("loaded_positions", {"file_import_id": "BIGINT", "row_pos": "INT"}, (), (_TAGGED,))
+# The stretches of each typed fetch that have been loaded, since a fetch may arrive in pieces.
+LOADED_POSITIONS = Table(
+    "loaded_positions", {"file_import_id": "BIGINT", "first": "INT", "last": "INT"}, (), (_TAGGED,), BY_IMPORT
+)
 
 # Accounts and categories: the newest version overwrites the row.
 
@@ -105,7 +122,7 @@ ACCOUNTS = Table(
         "row_pos": "INT",
     },
     key=("account_id",),
-    partition_by=BY_ACCOUNT,
+    clustering=BY_ACCOUNT,
 )
 
 CATEGORIES = Table(
@@ -137,14 +154,14 @@ _COUNTERPARTY_COLUMNS = {
     **_LOGIN,
     "account_id": "STRING",
 }
-TRANSACTIONS = Table("transactions", _TRANSACTION_COLUMNS, ("transaction_id",), (_TAGGED,), BY_ACCOUNT)
+TRANSACTIONS = Table("transactions", _TRANSACTION_COLUMNS, ("transaction_id",), (_TAGGED,), BY_ACCOUNT_AND_DATE)
 TRANSACTIONS_HISTORY = Table("transactions_history", _TRANSACTION_COLUMNS, (), _ARCHIVED, BY_IMPORT)
 COUNTERPARTIES = Table(
     "counterparties",
     _COUNTERPARTY_COLUMNS,
     key=("transaction_id", "child_pos"),
     references=(_TAGGED, Reference(("transaction_id",), TRANSACTIONS)),
-    partition_by=BY_ACCOUNT,
+    clustering=BY_ACCOUNT,
 )
 COUNTERPARTIES_HISTORY = Table("counterparties_history", _COUNTERPARTY_COLUMNS, (), _ARCHIVED, BY_IMPORT)
 TRANSACTION_TABLES = VersionedTables(
@@ -160,7 +177,7 @@ CREDIT_APRS = Table(
     _APR_COLUMNS,
     key=("account_id", "child_pos"),
     references=(_TAGGED, Reference(("account_id",), CREDIT)),
-    partition_by=BY_ACCOUNT,
+    clustering=BY_ACCOUNT,
 )
 CREDIT_APRS_HISTORY = Table("credit_aprs_history", _APR_COLUMNS, (), _ARCHIVED, BY_IMPORT)
 CREDIT_TABLES = VersionedTables(CREDIT, CREDIT_HISTORY, "aprs", CREDIT_APRS, CREDIT_APRS_HISTORY)
@@ -192,7 +209,7 @@ RECURRING_STREAMS = Table(
     {**SERIES_FIELDS, "file_import_id": "BIGINT"},
     key=("direction", "stream_id"),
     references=(_TAGGED,),
-    partition_by=BY_IMPORT,
+    clustering=BY_IMPORT,
 )
 STREAM_MEMBERS = Table(
     "stream_members",
@@ -204,7 +221,7 @@ STREAM_MEMBERS = Table(
     },
     key=("direction", "transaction_id"),
     references=(Reference(("direction", "stream_id"), RECURRING_STREAMS),),
-    partition_by=BY_IMPORT,
+    clustering=BY_IMPORT,
 )
 
 # Asset reports: the first version of each entity is kept, and every balance is appended.
@@ -245,14 +262,14 @@ ASSET_ACCOUNT = Table(
     },
     key=("account_id",),
     references=_OF_REPORT,
-    partition_by=BY_IMPORT,
+    clustering=BY_IMPORT,
 )
 ASSET_TRANSACTION = Table(
     "asset_transaction",
     {**documents.ASSET_TRANSACTION.types(), **_IN_REPORT},
     key=("transaction_id",),
     references=_OF_REPORT,
-    partition_by=BY_IMPORT,
+    clustering=BY_IMPORT,
 )
 ASSET_HISTORICAL_BALANCE = Table(
     "asset_historical_balance",
@@ -265,7 +282,7 @@ ASSET_HISTORICAL_BALANCE = Table(
         "unofficial_currency_code": "STRING",
     },
     references=_OF_REPORT,
-    partition_by=BY_IMPORT,
+    clustering=BY_IMPORT,
 )
 ASSET_TABLES = (ASSET_REPORT, ASSET_ITEM, ASSET_ACCOUNT, ASSET_TRANSACTION, ASSET_HISTORICAL_BALANCE)
 
@@ -305,10 +322,12 @@ REQUEST_COLUMNS = {
     "city": "STRING",
     "region": "STRING",
 }
+SENT_REQUEST_COLUMNS = {"enricher": "STRING", "request_id": "STRING", **REQUEST_COLUMNS, "batch_no": "BIGINT"}
+# ``is_passing`` marks an outage, as opposed to a refusal of the batch.
 FAILED_REQUESTS = Table(
     "failed_requests",
-    {**REQUEST_COLUMNS, "batch_no": "BIGINT", "failure_id": "STRING", "error": "STRING"},
-    key=("failure_id",),
+    {**SENT_REQUEST_COLUMNS, "error": "STRING", "is_passing": "BOOLEAN"},
+    key=("enricher", "request_id"),
 )
 FAILED_FETCHES = Table(
     "failed_fetches",

@@ -13,7 +13,8 @@ class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,8 +35,20 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def size(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+    def parquet_files(self) -> list[str]:
+        """The files with rows that one write left here. Only Spark's first task writes a file without any."""
+        names = sorted(name for name in self.names() if name.endswith(".parquet"))
+        if not names or self._n_rows(names[0]):
+            return names
+        return names[1:]
+
+    def _n_rows(self, name: str) -> int:
+        footer = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = footer.open(self._files.getConf(), self._hadoop_path(self._path, name))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._path, name))
@@ -49,12 +62,18 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
+        with self.drafting(name) as draft:
+            stream = self._files.create(self._hadoop_path(self._path, draft), False)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A new, hidden name to write a file under. If the block succeeds, that file is published as ``name``."""
         draft = self._hadoop_path(self._path, f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        yield draft.getName()
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self._path, name)):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")

@@ -1,73 +1,70 @@
-"""Partitioned Parquet tables that several writes change together or not at all.
+"""Parquet tables that several writes change together or not at all.
 
-Plain Parquet has neither transactions nor ``MERGE``. So a run only ever writes new folders, one for
-each partition that it has rows for, and then publishes one small manifest that names the folders of
-every table. To change rows, a run writes anew the folders that hold them. Readers just scan the
-folders of the newest manifest, and never see a run that stopped. There is one writer at a time.
+Plain Parquet has neither transactions nor ``MERGE``. So a run only ever writes new files, and then
+publishes one small manifest that names the files of every table. Files have a bounded number of rows
+and keep related rows together, and to change rows a run writes anew just the files that hold them.
+Readers scan the files of the newest manifest, and never see a run that stopped. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial, reduce
-from itertools import groupby, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.functions.times import utc_now
-from bankloom.operators.input_size import ROW_GROUP_BYTES
 from bankloom.schema.shapes import ddl_of
-from bankloom.schema.tables import Table
+from bankloom.schema.tables import Clustering, Table
 from bankloom.scratch import temporary_scratch
 from bankloom.session import run_concurrently
 from bankloom.sources.filesystem import Folder, no_rows
 
 logger = logging.getLogger(__name__)
 
-# Once a partition ends in this many folders smaller than a row group, a commit joins them into one.
-MAX_SMALL_FOLDERS = 8
+ROWS_PER_FILE = 100_000
 
 _WRITE_FOLDER = re.compile(r"\d{6,}-[0-9a-f]{12}")
-_OWN_FOLDER = rf"regexp_extract(_file, r'.*/({_WRITE_FOLDER.pattern}/.*)/', 1)"
-_OWN_PARTITION = "int(substring_index(substring_index(_metadata.file_path, '/part=', -1), '/', 1))"
 
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that a run has already written, with their ``_part``. They can join a table without another write."""
+    """Rows that a run has already written. They can join a table without another write."""
 
-    folders: list[str]
+    files: list[str]
     rows: DataFrame
 
 
 @dataclass
 class Manifest:
     version: int = 0
-    tables: dict[str, list[str]] = field(default_factory=dict)
+    files: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict[str, str]] = field(default_factory=dict)
+    clustered_by: dict[str, list[str]] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    New rows are dealt over ``n_partitions`` by their table's ``partition_by``; the default is the number
-    of cores. Rows are always found by their keys, so that number can change as the tables grow.
+    A changed row costs at most ``rows_per_file`` rewritten rows, however large its table is. Larger files make
+    for a shorter manifest, so raise that number once tables reach billions of rows; it can change at any time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, n_partitions: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.n_partitions = n_partitions or spark.sparkContext.defaultParallelism
+        self.rows_per_file = rows_per_file
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._seen_version = 0
 
@@ -82,18 +79,22 @@ class Warehouse:
         return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version)))) if version else Manifest()
 
     def tables(self) -> dict[str, Table]:
-        """Every stored table by name, with the columns it was written with."""
-        return {name: Table(name, columns) for name, columns in self.manifest().schemas.items()}
+        """Every stored table by name, with the columns and the clustering that it was written with."""
+        manifest = self.manifest()
+        return {
+            name: Table(name, columns, clustering=Clustering(tuple(manifest.clustered_by[name])))
+            for name, columns in manifest.schemas.items()
+        }
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows. A table that was never written is empty."""
-        return self.scan(table.columns, self.manifest().tables.get(table.name, []))
+        return self.scan(table.columns, self.manifest().files.get(table.name, []))
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name, all as of the same commit."""
         manifest = self.manifest()
-        for name, folders in manifest.tables.items():
-            self.scan(manifest.schemas[name], folders).createOrReplaceTempView(name)
+        for name, files in manifest.files.items():
+            self.scan(manifest.schemas[name], files).createOrReplaceTempView(name)
 
     def begin(self, clock: datetime | None = None) -> Run:
         """Start a run whose audit time is ``clock``, by default now in UTC."""
@@ -107,21 +108,21 @@ class Warehouse:
             yield run
             run.commit()
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and of stopped runs, which the newest manifest omits.
+    def unused_paths(self) -> list[str]:
+        """The replaced files, and the folders of stopped runs, which the newest manifest omits.
 
         Nothing here deletes them, because an older reader may still be using them. Expire them
         while no run is writing.
         """
-        used = {folder for folders in self.manifest().tables.values() for folder in folders}
-        partly_used = {folder[: slash.start()] for folder in used for slash in re.finditer("/", folder)}
+        used = {file for files in self.manifest().files.values() for file in files}
+        partly_used = {file[: slash.start()] for file in used for slash in re.finditer("/", file)}
 
-        def unused_in(folder: str) -> Iterator[str]:
-            if folder in partly_used:
-                for name in self.folder(folder).names():
-                    yield from unused_in(f"{folder}/{name}") if "=" in name else ()
-            elif folder not in used:
-                yield f"{self.root}/{folder}"
+        def unused_in(path: str) -> Iterator[str]:
+            if path in partly_used:
+                for name in self.folder(path).names():
+                    yield from () if name.startswith(("_", ".")) else unused_in(f"{path}/{name}")
+            elif path not in used:
+                yield f"{self.root}/{path}"
 
         writes = (
             f"{table}/{name}"
@@ -138,10 +139,10 @@ class Warehouse:
     def folder(self, path: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{path}")
 
-    def scan(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
-        if not folders:
+    def scan(self, columns: dict[str, str], files: list[str]) -> DataFrame:
+        if not files:
             return no_rows(self.spark, columns)
-        return self.spark.read.schema(ddl_of(columns)).parquet(*(f"{self.root}/{f}" for f in folders))
+        return self.spark.read.schema(ddl_of(columns)).parquet(*(f"{self.root}/{file}" for file in files))
 
 
 class Run:
@@ -152,87 +153,89 @@ class Run:
         self.clock = clock
         self._committed = warehouse.manifest()
         self._next = deepcopy(self._committed)
-        self._at_start = dict(self._committed.tables)
-        self._unwritten: dict[str, list[tuple[Table, DataFrame]]] = {}
+        self._at_start = dict(self._committed.files)
+        self._unwritten: dict[str, list[partial[Written]]] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as it was when the run began."""
         return self.warehouse.scan(table.columns, self._at_start.get(table.name, []))
 
+    def read_changed(self, table: Table) -> DataFrame:
+        """The table with this run's changes so far."""
+        return self.warehouse.scan(table.columns, self._files(table))
+
     def has_data(self, table: Table) -> bool:
         """Whether the table had any row when the run began."""
         return bool(self._at_start.get(table.name))
 
     def create(self, table: Table) -> None:
         """Declare the table, empty, unless it exists."""
-        self._next.tables.setdefault(table.name, [])
+        self._next.files.setdefault(table.name, [])
         self._next.schemas[table.name] = table.columns
+        self._next.clustered_by[table.name] = list(table.clustering.columns)
 
     def drop(self, table: Table) -> None:
         """Forget the table if it exists. Its files stay until they are expired."""
-        for registry in (self._at_start, self._next.tables, self._next.schemas, self._unwritten):
+        manifest = self._next
+        for registry in (self._at_start, self._unwritten, manifest.files, manifest.schemas, manifest.clustered_by):
             registry.pop(table.name, None)
 
-    def append(self, table: Table, rows: DataFrame | Written) -> None:
+    def append(self, table: Table, rows: DataFrame | Written, are_clustered: bool = False) -> None:
+        """Add rows. Those that come from files which ``are_clustered`` like the table's need no shuffle."""
         self.create(table)
         if isinstance(rows, Written):
-            self._next.tables[table.name] += rows.folders
+            self._next.files[table.name] += rows.files
         else:
-            self._unwritten.setdefault(table.name, []).append((table, rows))
+            self._unwritten.setdefault(table.name, []).append(partial(self._write, table, rows, are_clustered))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._next.tables[table.name], self._unwritten[table.name] = [], []
+        self._next.files[table.name], self._unwritten[table.name] = [], []
         self.append(table, rows)
 
     def take(self, table: Table, *wanted: DataFrame) -> DataFrame | None:
-        """Take out of the table the folders with a row that agrees with a ``wanted`` row, if there are any.
+        """Take out of the table the files with a row that agrees with a ``wanted`` row, if there are any.
 
-        Only the columns of ``wanted`` are scanned. All rows of those folders are returned with their
-        partition as ``_part``, to which they go back when they are appended.
+        Only the columns of ``wanted`` are scanned. All rows of those files are returned.
         """
-        folders = self._folders(table)
-        if not folders:
+        if not self._files(table):
             return None
-        located = self.warehouse.scan(table.columns, folders).selectExpr("*", "_metadata.file_path AS _file")
-        files = reduce(DataFrame.union, (agreeing(located, keys, "left_semi").select("_file") for keys in wanted))
-        found = {row[0] for row in files.selectExpr(_OWN_FOLDER).distinct().collect()}
-        return self._take_folders(table, [f for f in folders if f.partition("/")[2] in found]) if found else None
+        located = self.read_changed(table).selectExpr("*", "_metadata.file_name AS _file")
+        hits = reduce(DataFrame.union, (agreeing(located, keys, "left_semi").select("_file") for keys in wanted))
+        names = {row._file for row in hits.distinct().collect()}
+        return self.take_files(table, names) if names else None
+
+    def take_files(self, table: Table, names: Collection[str]) -> DataFrame:
+        """Take the files of those names out of the table, and return their rows."""
+        files = self._files(table)
+        self._next.files[table.name] = [file for file in files if posixpath.basename(file) not in names]
+        return self.warehouse.scan(table.columns, [file for file in files if posixpath.basename(file) in names])
 
     def remove(self, table: Table, keys: DataFrame) -> DataFrame | None:
         """Delete the rows that agree with a row of ``keys``, and return them if there are any."""
         taken = self.take(table, keys)
         if taken is None:
             return None
-        self.append(table, agreeing(taken, keys, "left_anti"))
-        return agreeing(taken.drop("_part"), keys, "left_semi")
-
-    def upsert(
-        self, table: Table, rows: DataFrame | Written, children: Mapping[Table, DataFrame] | None = None
-    ) -> dict[Table, DataFrame]:
-        """Replace rows by key, and in each child table those keys' rows as a set. Returns what was replaced."""
-        incoming, replaced = {table: rows, **(children or {})}, {}
-        if self._folders(table):
-            written = incoming[table] = rows if isinstance(rows, Written) else self._write(table, rows)
-            removals = [partial(self.remove, target, written.rows.select(*table.key)) for target in incoming]
-            replaced = dict(zip(incoming, run_concurrently(self.warehouse.spark, removals)))
-        for target, new_rows in incoming.items():
-            self.append(target, new_rows)
-        return {target: old_rows for target, old_rows in replaced.items() if old_rows is not None}
+        self.append(table, agreeing(taken, keys, "left_anti"), are_clustered=True)
+        return agreeing(taken, keys, "left_semi")
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Replace rows by key. ``rows`` are read once."""
+        if self._files(table):
+            rows = self._write(table, rows)
+            self.remove(table, rows.rows.select(*table.key))
+        self.append(table, rows)
 
     def write_split(self, rows: DataFrame, flag: str, first: Table, second: Table, *extra: str) -> list[Written]:
-        """Write in one pass the rows whose ``flag`` is true for the ``first`` table, and the others for the second.
+        """Write in one job the rows whose ``flag`` is true for the ``first`` table, and the others for the second.
 
         Both tables have the same columns. The files also get the ``extra`` ones, which readers never touch.
         """
-        partition = f"IF({flag}, {self._partition_of(first)}, {self._partition_of(second)}) AS part"
-        typed = rows.selectExpr(*_declared(first), *extra, flag, partition)
-        folder, columns = self._save(first, typed, flag, "part"), dict(typed.drop(flag, "part").dtypes)
+        typed, sides = rows.selectExpr(*_declared(first), *extra, flag), {first: F.col(flag), second: ~F.col(flag)}
+        both = reduce(DataFrame.union, (_gathered(table, typed.where(side)) for table, side in sides.items()))
+        order = (F.when(side, F.col(name)) for table, side in sides.items() for name in table.clustering.columns)
+        folder, columns = self._save(first, both, [flag, *order], flag), dict(typed.drop(flag).dtypes)
         return [self._written(f"{folder}/{flag}={value}", columns) for value in ("true", "false")]
 
-    def join_folders(self, table: Table, folders: list[str]) -> None:
-        """Write those folders anew as one for each partition."""
-        self.append(table, self._take_folders(table, folders).hint("rebalance", "_part"))
-
     def counter(self, name: str, default: int) -> int:
         return self._next.counters.get(name, default)
 
@@ -242,76 +245,46 @@ class Run:
 
     def write(self) -> None:
         """Write the data files. Readers do not see them before ``commit``."""
-        planned = [write for writes in self._unwritten.values() for write in writes]
+        planned = [(name, write) for name, writes in self._unwritten.items() for write in writes]
         self._unwritten.clear()
-        writes = [partial(self._write, table, rows) for table, rows in planned]
-        for (table, _), written in zip(planned, run_concurrently(self.warehouse.spark, writes)):
-            self.append(table, written)
+        for (name, _), written in zip(planned, run_concurrently(self.warehouse.spark, [write for _, write in planned])):
+            self._next.files[name] += written.files
 
     def commit(self) -> None:
         """Publish the changes, unless there are none."""
         self.write()
         if self._next == self._committed:
             return
-        changed = [name for name, folders in self._next.tables.items() if folders != self._committed.tables.get(name)]
-        for name in changed:
-            if small := self._crowded_small_folders(name):
-                self.join_folders(Table(name, self._next.schemas[name]), small)
-        self.write()
+        changed = [name for name, files in self._next.files.items() if files != self._committed.files.get(name)]
         self._next.version += 1
         self.warehouse.publish(self._next)
         logger.info("Committed version %d of %s: %s", self._next.version, self.warehouse.root, changed)
 
-    def _crowded_small_folders(self, name: str) -> list[str]:
-        """Large folders are left alone, so this upkeep costs a commit the same however big the table is."""
-        known, crowded = set(self._committed.tables.get(name, [])), []
-        for _, group in groupby(sorted(reversed(self._next.tables[name]), key=partition_name), partition_name):
-            newest_first = list(group)
-            if len(newest_first) >= MAX_SMALL_FOLDERS and newest_first[0] not in known:
-                small = list(takewhile(lambda f: self.warehouse.folder(f).size() < ROW_GROUP_BYTES, newest_first))
-                crowded += small if len(small) >= MAX_SMALL_FOLDERS else []
-        return crowded
-
-    def _folders(self, table: Table) -> list[str]:
-        """The table's folders, once what this run has added so far is written."""
-        for _, rows in self._unwritten.pop(table.name, []):
-            self.append(table, self._write(table, rows))
-        return self._next.tables.get(table.name, [])
-
-    def _take_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        taken = set(folders)
-        self._next.tables[table.name] = [folder for folder in self._next.tables[table.name] if folder not in taken]
-        return self._with_partitions(table.columns, folders)
-
-    def _with_partitions(self, columns: dict[str, str], folders: list[str]) -> DataFrame:
-        return self.warehouse.scan(columns, folders).selectExpr("*", f"{_OWN_PARTITION if folders else 0} AS _part")
-
-    def _write(self, table: Table, rows: DataFrame) -> Written:
-        if "_part" in rows.columns or not table.partition_by:
-            partition = "_part" if "_part" in rows.columns else "0"
-            folder = self._save(table, rows.selectExpr(*_declared(table), f"{partition} AS part"))
-        else:
-            typed = rows.selectExpr(*_declared(table), f"{self._partition_of(table)} AS part")
-            folder = self._save(table, typed, "part")
+    def _files(self, table: Table) -> list[str]:
+        """The table's files, once what this run has added so far is written."""
+        for write in self._unwritten.pop(table.name, []):
+            self.append(table, write())
+        return self._next.files.get(table.name, [])
+
+    def _write(self, table: Table, rows: DataFrame, are_clustered: bool = False) -> Written:
+        typed = rows.selectExpr(*_declared(table))
+        folder = self._save(table, typed if are_clustered else _gathered(table, typed), table.clustering.columns)
         return self._written(folder, table.columns)
 
-    def _save(self, table: Table, rows: DataFrame, *dealt_by: str) -> str:
-        """Write to a new folder. Unless ``dealt_by`` names their partition columns, rows are written where they lie."""
+    def _save(self, table: Table, rows: DataFrame, order: Collection[Column | str], *subfolders: str) -> str:
         folder = f"{table.name}/{self._next.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        dealt = rows.hint("rebalance", *dealt_by) if dealt_by else rows
-        dealt.write.partitionBy(*dealt_by or ["part"]).parquet(f"{self.warehouse.root}/{folder}")
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*subfolders)
+        writer.option("maxRecordsPerFile", self.warehouse.rows_per_file).parquet(f"{self.warehouse.root}/{folder}")
         return folder
 
     def _written(self, folder: str, columns: dict[str, str]) -> Written:
-        folders = sorted(f"{folder}/{name}" for name in self.warehouse.folder(folder).names() if "=" in name)
-        return Written(folders, self._with_partitions(columns, folders))
-
-    def _partition_of(self, table: Table) -> str:
-        return f"int(pmod({table.partition_by or 0}, {self.warehouse.n_partitions}))"
+        files = [f"{folder}/{name}" for name in self.warehouse.folder(folder).parquet_files()]
+        return Written(files, self.warehouse.scan(columns, files))
 
 
-def partition_name(folder: str) -> str:
-    return folder.rpartition("/")[2]
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Unlike a range partitioning, this reads the rows once. Adaptive execution still splits a hot value."""
+    return rows.hint("rebalance", table.clustering.columns[0]) if table.clustering.is_gathered else rows
 
 
 def agreeing(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

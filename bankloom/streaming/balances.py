@@ -24,7 +24,7 @@ ACCOUNT_BALANCES = Table(
         "highest_balance": BALANCE,
     },
     key=("account_id",),
-    partition_by=BY_ACCOUNT,
+    clustering=BY_ACCOUNT,
 )
 
 

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bankloom.jobs.compaction import compact
 from bankloom.sources.warehouse import Run, Warehouse
 
+# Every batch adds small files, so a stream runs the compaction job after this many.
+COMPACT_EVERY = 32
+
 
 def start_stream(
     stream: DataFrame,
@@ -21,7 +25,6 @@ def start_stream(
     name: str,
     apply_batch: Callable[[Run, DataFrame], None],
     interval: str | None = None,
-    output_mode: str = "update",
 ) -> StreamingQuery:
     """Apply each batch in one warehouse run, resuming from the checkpoint kept under ``name``.
 
@@ -38,9 +41,22 @@ def start_stream(
                 # The tables are up to date, but Spark only saves its own state for a batch that is read.
                 batch.write.format("noop").mode("append").save()
 
+    return for_each_batch(stream, warehouse, name, on_batch, interval)
+
+
+def for_each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, action: Callable[[DataFrame, int], None], interval: str | None
+) -> StreamingQuery:
+    """Start a query whose ``action`` itself makes sure that a replayed batch changes nothing."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        action(batch, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(warehouse, min_files=COMPACT_EVERY // 2)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**trigger)

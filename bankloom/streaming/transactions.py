@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankloom.functions.money import TOTAL
+from bankloom.operators.merge import unseen
 from bankloom.operators.versions import latest
 from bankloom.schema.raw import FETCH_ORDER
 from bankloom.schema.shapes import struct_of
@@ -30,7 +31,7 @@ SPEND_CONTRIBUTIONS = Table(
         "contribution": struct_of({**_SPEND_GROUP, "amount": MONEY}),
     },
     key=("transaction_id",),
-    partition_by=BY_ACCOUNT,
+    clustering=BY_ACCOUNT,
 )
 
 _HOLD = {"account_id": "STRING", "pending_id": "STRING"}
@@ -51,7 +52,7 @@ def start_daily_spend(fetched: DataFrame, warehouse: Warehouse, interval: str |
 
 
 def _update_spend(run: Run, batch: DataFrame) -> None:
-    """Only the partitions that hold one of the batch's transactions are read in full and written anew."""
+    """Only the files that hold one of the batch's transactions are read in full and written anew."""
     key = ["transaction_id"]
     changes = materialize(latest(batch, key, ["version"]))
     stored = run.take(SPEND_CONTRIBUTIONS, changes.select(*key))
@@ -60,7 +61,7 @@ def _update_spend(run: Run, batch: DataFrame) -> None:
     else:
         before = stored.selectExpr(*key, "version AS old_version", "contribution AS withdrawn")
         changes = changes.join(before, key, "left").where("old_version IS NULL OR version > old_version")
-        run.append(SPEND_CONTRIBUTIONS, stored.join(changes, key, "left_anti"))
+        run.append(SPEND_CONTRIBUTIONS, stored.join(changes, key, "left_anti"), are_clustered=True)
 
     def signed(column: str, sign: int) -> DataFrame:
         entries = changes.where(f"{column} IS NOT NULL").select(f"{column}.*")
@@ -80,15 +81,22 @@ def _update_spend(run: Run, batch: DataFrame) -> None:
 def start_settlements(fetched: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each pair of a hold and its posting to ``settlements`` once, however long the wait.
 
-    Both sides wait in Spark's keyed state, so a batch costs what it brings, not what has been seen.
+    Each hold waits in Spark's keyed state with the ids of its postings. That is an aggregation, so the copies
+    which re-fetching brings are combined before the shuffle.
     """
-    holds = fetched.where("pending").selectExpr("account_id", "transaction_id AS pending_id")
-    postings = fetched.where("NOT pending AND pending_transaction_id IS NOT NULL").selectExpr(
-        "account_id", "pending_transaction_id AS pending_id", "transaction_id AS posted_id"
+    sides = fetched.where("pending OR NOT pending AND pending_transaction_id IS NOT NULL").selectExpr(
+        "account_id",
+        "IF(pending, transaction_id, pending_transaction_id) AS pending_id",
+        "IF(pending, NULL, transaction_id) AS posted_id",
+        "pending",
     )
-    pairs = holds.dropDuplicates().join(postings.dropDuplicates(), list(_HOLD))
-    return start_stream(pairs, warehouse, SETTLEMENTS.name, _append_pairs, interval, output_mode="append")
+    holds = sides.groupBy(*_HOLD).agg(F.expr("any(pending) AS has_arrived"), F.collect_set("posted_id").alias("posted"))
+    pairs = holds.where("has_arrived").selectExpr(*_HOLD, "explode(posted) AS posted_id")
+    return start_stream(pairs, warehouse, SETTLEMENTS.name, _append_pairs, interval)
 
 
 def _append_pairs(run: Run, batch: DataFrame) -> None:
+    """A batch has all pairs of the holds that it touched, so those that are stored are left out."""
+    if run.has_data(SETTLEMENTS):
+        batch = unseen(materialize(batch), run.read(SETTLEMENTS), SETTLEMENTS.key)
     run.append(SETTLEMENTS, batch)

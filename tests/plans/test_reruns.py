@@ -23,8 +23,8 @@ def stored_state(output):
     """Every table of every warehouse, and every landed line, read without Spark."""
     state = {"landed": Counter(line for part in output.rglob("part-*.json") for line in part.read_bytes().splitlines())}
     for manifests in output.glob("*/_manifests"):
-        for table, folders in json.loads(max(manifests.glob("*.json")).read_text())["tables"].items():
-            files = (file for folder in folders for file in (manifests.parent / folder).glob("*.parquet"))
+        for table, names in json.loads(max(manifests.glob("*.json")).read_text())["files"].items():
+            files = (manifests.parent / name for name in names)
             state[manifests.parent.name, table] = bag(r for f in files for r in pq.ParquetFile(f).read().to_pylist())
     return state
 

@@ -2,15 +2,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from bankloom.jobs.retention import compact
-from bankloom.schema.tables import Table
-from bankloom.sources import warehouse as warehouse_module
+from bankloom.jobs.compaction import compact
+from bankloom.schema.tables import Clustering, Table
 from bankloom.sources.warehouse import Warehouse
 from tests.support.frames import tuples
 
-PARENTS = Table("parents", {"id": "BIGINT", "version": "INT"}, key=("id",), partition_by="id + version")
-CHILDREN = Table("children", {"id": "BIGINT", "version": "INT"}, partition_by="id")
+BY_ID = Clustering(("id",), is_gathered=True)
+PARENTS = Table("parents", {"id": "BIGINT", "version": "INT"}, key=("id",), clustering=BY_ID)
+CHILDREN = Table("children", {"id": "BIGINT", "version": "INT"}, clustering=BY_ID)
 
 
 def versions(spark, first, last, version):
@@ -26,9 +27,9 @@ def test_a_run_is_invisible_until_it_commits(spark, warehouse):
     run = warehouse.begin()
     run.append(PARENTS, versions(spark, 1, 1, 1))
     run.write()
-    assert warehouse.read(PARENTS).isEmpty() and len(warehouse.unused_folders()) == 1
+    assert warehouse.read(PARENTS).isEmpty() and len(warehouse.unused_paths()) == 1
     run.commit()
-    assert tuples(warehouse.read(PARENTS)) == [(1, 1)] and not warehouse.unused_folders()
+    assert tuples(warehouse.read(PARENTS)) == [(1, 1)] and not warehouse.unused_paths()
 
 
 def test_one_failed_write_undoes_the_whole_run(spark, warehouse):
@@ -48,13 +49,13 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
     assert tuples(warehouse.read(PARENTS)) == [(1, 1)]
 
 
-def test_upserts_replace_rows_and_sets_of_children_even_across_partitions(spark, warehouse):
+def test_upserts_replace_rows_and_sets_of_children(spark, warehouse):
     parents, children = {}, {}
     for version, (first, last) in enumerate([(1, 6), (3, 8), (2, 4), (4, 5), (8, 9)]):
         with warehouse.run() as run:
-            run.upsert(
-                PARENTS, versions(spark, first, last, version), {CHILDREN: versions(spark, first + 1, last, version)}
-            )
+            run.upsert(PARENTS, versions(spark, first, last, version))
+            run.remove(CHILDREN, versions(spark, first, last, version).select("id"))
+            run.append(CHILDREN, versions(spark, first + 1, last, version))
         parents |= dict.fromkeys(range(first, last + 1), version)
         children |= dict.fromkeys(range(first, last + 1), version)
         del children[first]
@@ -69,32 +70,28 @@ def test_a_second_upsert_in_one_run_sees_the_first(spark, warehouse):
     assert tuples(warehouse.read(PARENTS)) == [(0, 0), (1, 1), (2, 2)]
 
 
-def test_an_upsert_of_one_row_writes_only_its_partition(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "a 100% root"), n_partitions=20)
+def test_an_upsert_of_one_row_writes_only_its_file(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a 100% root"), rows_per_file=50)
     with warehouse.run() as run:
-        run.upsert(PARENTS, versions(spark, 0, 999, 0), {CHILDREN: versions(spark, 0, 999, 0)})
+        run.upsert(PARENTS, versions(spark, 0, 999, 0).orderBy(F.hash("id")))
     before = set(tmp_path.rglob("*.parquet"))
     with warehouse.run() as run:
-        replaced = run.upsert(PARENTS, versions(spark, 7, 7, 20), {CHILDREN: versions(spark, 7, 7, 20)})
-    assert tuples(replaced[PARENTS]) == tuples(replaced[CHILDREN]) == [(7, 0)]
+        run.upsert(PARENTS, versions(spark, 7, 7, 20))
 
     written = set(tmp_path.rglob("*.parquet")) - before
-    assert {path.parent.name for path in written} == {"part=7"}
-    assert sum(pq.read_metadata(path).num_rows for path in written) == 2 * 50
-    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["part=7"] * 2
+    assert sorted(n for path in written for n in pq.read_table(path)["id"].to_pylist()) == list(range(50))
+    assert [Path(path) in before for path in warehouse.unused_paths()] == [True]
     assert tuples(warehouse.read(PARENTS).groupBy("version").count()) == [(0, 999), (20, 1)]
 
 
-def test_commits_join_small_folders_and_leave_large_ones_alone(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_SMALL_FOLDERS", 3)
-    monkeypatch.setattr(warehouse_module, "ROW_GROUP_BYTES", 10_000)
-    log, folders = Table("log", CHILDREN.columns), []
-    for version, n_rows in enumerate([20_000, 1, 1, 1, 1, 1, 1]):
+def test_compacting_joins_small_files_and_leaves_full_ones_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), rows_per_file=100)
+    for version, n_rows in enumerate([200, 1, 1, 1]):
         with warehouse.run() as run:
-            run.append(log, versions(spark, 1, n_rows, version))
-        folders.append(warehouse.manifest().tables["log"])
-    assert list(map(len, folders)) == [1, 2, 3, 2, 3, 2, 3] and folders[-1][0] == folders[0][0]
-    assert warehouse.read(log).count() == 20_006
+            run.append(CHILDREN, versions(spark, 1, n_rows, version))
+    full_files = warehouse.manifest().files["children"][:2]
+    assert compact(warehouse, min_files=4) == [] and compact(warehouse) == ["children"] and compact(warehouse) == []
+    assert warehouse.manifest().files["children"][:-1] == full_files and warehouse.read(CHILDREN).count() == 203
 
 
 def test_compacting_keeps_the_rows_and_earlier_readers(spark, warehouse):
@@ -104,12 +101,12 @@ def test_compacting_keeps_the_rows_and_earlier_readers(spark, warehouse):
     earlier = warehouse.read(CHILDREN)
     assert compact(warehouse) == ["children"]
     assert tuples(warehouse.read(CHILDREN)) == tuples(earlier) == [(1, 0), (1, 1), (1, 2)]
-    assert len(warehouse.unused_folders()) == 3
+    assert len(warehouse.unused_paths()) == 3
 
 
 def test_other_folders_under_the_root_are_never_offered_for_expiry(warehouse):
     Path(warehouse.root, "landing", "2025-01-01").mkdir(parents=True)
-    assert warehouse.unused_folders() == []
+    assert warehouse.unused_paths() == []
 
 
 def test_drop_and_create(spark, warehouse):

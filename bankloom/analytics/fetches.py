@@ -69,12 +69,11 @@ def landed_outcomes(lines: DataFrame, ledger: DataFrame, kept: DataFrame) -> Dat
 
     The records of an asset report are its account entries.
     """
-    items = "try_variant_get(document, '$.report.items', 'ARRAY<STRUCT<accounts: ARRAY<BOOLEAN>>>')"
-    snapshots = (
-        with_document(lines.withColumn("body", F.expr("IF(kind = 'asset_report', body, NULL)")))
-        .groupBy("import_key", "token_id", "kind", F.expr("fetched_at AS run_at"), F.expr("bank AS bank_name"))
-        .agg(F.expr(f"sum(array_size(flatten({items}.accounts))) AS n_accounts"))
-    )
+    outline = "report STRUCT<items: ARRAY<STRUCT<accounts: ARRAY<STRUCT<account_id: STRING>>>>>"
+    items = f"from_json(IF(kind = 'asset_report', body, NULL), '{outline}').report.items"
+    snapshots = lines.groupBy(
+        "import_key", "token_id", "kind", F.expr("fetched_at AS run_at"), F.expr("bank AS bank_name")
+    ).agg(F.expr(f"sum(array_size(flatten({items}.accounts))) AS n_accounts"))
     totals = kept.groupBy("import_id").agg(F.expr("count(*) AS n_kept"), total("amount").alias("kept_amount"))
     loaded = ledger.select("import_key", "import_id", "n_records").join(totals, "import_id", "left")
     return snapshots.join(loaded, "import_key", "left").selectExpr(

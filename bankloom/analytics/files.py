@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import FILE_ENDINGS, file_bank, file_kind, file_time
-from bankloom.operators.documents import TOO_LARGE, corruption, document_fault, parsed_column, with_document
+from bankloom.operators.documents import TOO_LARGE, corruption, document_fault, parsed_or_refused, with_document
 from bankloom.operators.input_size import spread
 from bankloom.operators.sequences import Sequences
 from bankloom.operators.validation import record_faults
@@ -25,10 +25,7 @@ def parsed_files(files: DataFrame, *kinds: str) -> DataFrame:
 
 
 def report_input(files: DataFrame, kind: str) -> DataFrame:
-    """``parsed_files`` for a report, which must fail rather than leave out a sound file that is too large to parse."""
-    parsed = parsed_column(kind)
-    refusal = F.raise_error(F.concat(F.lit("A JSON value is larger than Spark can parse in "), "file_path"))
-    return parsed_files(files, kind).withColumn(parsed, F.coalesce(parsed, F.when(corruption() == TOO_LARGE, refusal)))
+    return parsed_or_refused(spread(files_of_kind(files, kind)), kind)
 
 
 def inventory(files: DataFrame) -> DataFrame:

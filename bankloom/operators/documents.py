@@ -61,12 +61,14 @@ def is_well_formed() -> Column:
     return F.expr(f"NOT ({_IS_UNPARSED}) OR IF(octet_length(body) > {_ALWAYS_FITS}, {skimmed}, false)")
 
 
-def corruption() -> Column:
+def corruption(is_array_rooted: Column | None = None) -> Column:
     """Why ``body`` gives no document of its ``kind``: empty, malformed, wrong_root or too_large; else null.
 
     A body is too large if it is well-formed, but it or one of its records does not fit in a variant.
     """
-    root = F.when(F.col("kind").isin(*ARRAY_ROOTED_KINDS), "[").otherwise("{")
+    if is_array_rooted is None:
+        is_array_rooted = F.col("kind").isin(*ARRAY_ROOTED_KINDS)
+    root = F.when(is_array_rooted, "[").otherwise("{")
     return (
         F.when(F.expr(_FIRST_CHARACTER) == "", "empty")
         .when(~is_well_formed(), "malformed")
@@ -75,6 +77,13 @@ def corruption() -> Column:
     )
 
 
+def parsed_or_refused(rows: DataFrame, kind: str) -> DataFrame:
+    """``with_document`` for a report, which must fail rather than leave out a sound file that is too large to parse."""
+    parsed = parsed_column(kind)
+    refusal = F.raise_error(F.concat(F.lit("A JSON value is larger than Spark can parse in "), "file_path"))
+    return with_document(rows).withColumn(parsed, F.coalesce(parsed, F.when(corruption() == TOO_LARGE, refusal)))
+
+
 def document_fault(kinds: Iterable[str]) -> Column:
     """The first way in which a parsed body breaks the shape of its ``kind``, if that is one of these."""
     faults = (F.when(F.expr(f"kind = '{kind}'"), first_fault(parsed_column(kind), DOCUMENTS[kind])) for kind in kinds)

@@ -6,10 +6,13 @@ of them shuffles.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import category_path
+from bankloom.operators.nested_documents import ROOT, NestedDocuments
 from bankloom.schema.documents import TRANSACTION
 from bankloom.schema.shapes import Record
 
@@ -19,6 +22,8 @@ _REPORT = ("fetch_id", "fetched_at", "asset_report_id")
 ITEM_POSITION = ("item_pos",)
 ACCOUNT_POSITION = (*ITEM_POSITION, "account_pos")
 ENTRY_POSITION = (*ACCOUNT_POSITION, "entry_pos")
+# In a report that is read element by element, the ids that the elements below each level inherit.
+REPORT_IDS = {ROOT: "report.asset_report_id", "items": "item_id", "accounts": "account_id"}
 
 _BALANCES = (
     "balances.available AS available_balance",
@@ -91,8 +96,12 @@ def _nested_accounts(reports: DataFrame) -> DataFrame:
 
 def asset_accounts(reports: DataFrame) -> DataFrame:
     """One row per account in each asset report, with its balances lifted."""
-    accounts = _nested_accounts(reports).selectExpr("*", *_BALANCES, "balances.margin_loan_amount")
-    return accounts.drop("balances", "transactions", "historical_balances")
+    return _with_lifted_balances(_nested_accounts(reports))
+
+
+def _with_lifted_balances(accounts: DataFrame) -> DataFrame:
+    lifted = accounts.selectExpr("*", *_BALANCES, "balances.margin_loan_amount")
+    return lifted.drop("balances", "transactions", "historical_balances")
 
 
 def asset_transactions(reports: DataFrame) -> DataFrame:
@@ -105,3 +114,39 @@ def asset_balances(reports: DataFrame) -> DataFrame:
     kept = (*_REPORT, *ACCOUNT_POSITION, "account_id")
     balances = unnest(_nested_accounts(reports), "historical_balances", "entry_pos", *kept)
     return balances.withColumnRenamed("current", "balance")
+
+
+class ReportParts(NamedTuple):
+    """The flat rows of asset reports. Within one report, ``position`` ascends in document order."""
+
+    reports: DataFrame
+    items: DataFrame
+    accounts: DataFrame
+    transactions: DataFrame
+    balances: DataFrame
+
+    @classmethod
+    def of_rows(cls, reports: DataFrame) -> ReportParts:
+        """From reports that are one typed, nested row each."""
+        return cls(
+            reports.withColumn("position", F.col("fetch_id")),
+            asset_items(reports).withColumn("position", F.struct(*ITEM_POSITION)),
+            asset_accounts(reports).withColumn("position", F.struct(*ACCOUNT_POSITION)),
+            asset_transactions(reports).withColumn("position", F.struct(*ENTRY_POSITION)),
+            asset_balances(reports),
+        )
+
+    @classmethod
+    def of_documents(cls, documents: NestedDocuments) -> ReportParts:
+        """From reports that were read element by element with ``REPORT_IDS``."""
+
+        def fields(name: str, *inherited: str) -> DataFrame:
+            return documents.records(name).select("file_path", "position", "asset_report_id", *inherited, f"{name}.*")
+
+        return cls(
+            documents.records(ROOT).select("file_path", "position", f"{ROOT}.report.*"),
+            fields("items"),
+            _with_lifted_balances(fields("accounts", "item_id")),
+            fields("transactions"),
+            fields("historical_balances", "account_id").withColumnRenamed("current", "balance"),
+        )

@@ -19,7 +19,7 @@ MAX_HOT_KEYS = 1_000
 _SAMPLE_HITS = 50
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -153,9 +153,19 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     # The extra sort column lets a large group of equal rows span several partitions.
     untied = rows.withColumn("_tie", F.monotonically_increasing_id())
     numbered = materialize(with_increasing_ids(untied, [*order, "_tie"], "_id"))
-    partition = f"CAST(shiftright(_id, {_ROW_BITS}) AS INT)"
+    partition = f"CAST(shiftright(_id, {ROW_BITS}) AS INT)"
     sizes = dict(numbered.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = f"array({', '.join(f'{start}L' for start in starts)})[{partition}]"
-    position = F.expr(f"{start} + (_id & {2**_ROW_BITS - 1})")
+    position = F.expr(f"{start} + (_id & {2**ROW_BITS - 1})")
     return numbered.withColumn(name, position).drop("_tie", "_id")
+
+
+def with_copy_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Number equal rows from 0. They are counted before the shuffle, and a large group is rebuilt by many tasks."""
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _n"))
+    stretches = counted.withColumn("_first", F.expr(f"explode(sequence(0L, _n - 1, {HOT_KEY_ROWS}L))"))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {HOT_KEY_ROWS}, _n) - 1))")
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = stretches.where("_first = 0").union(stretches.where("_first > 0").repartition(n_tasks, "_n", "_first"))
+    return dealt.select(*rows.columns, numbers.alias(name))

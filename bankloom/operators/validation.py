@@ -34,9 +34,9 @@ _COMPACT_TIME = "^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})"
 _ZONE = "(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?"
 
 
-def first_fault(document: str, shape: Shape) -> Column:
+def first_fault(document: str, shape: Shape, path: str = "$") -> Column:
     """The first fault in the named column of one variant or an array of them, or null if the document is valid."""
-    return F.expr(_fault(document, shape, "$"))
+    return F.expr(_fault(document, shape, path))
 
 
 def record_faults(document: str, record: Record) -> Column:
@@ -66,6 +66,32 @@ def typed_fault(record: Record) -> Column:
     return F.expr(_first(_typed_faults(record, "")))
 
 
+def fits_when_written(record: Record) -> Column:
+    """Whether columns that are already typed would be a valid ``record`` if written as JSON with every field."""
+    return F.expr(_written_fields(record, ""))
+
+
+def _written_fields(record: Record, prefix: str) -> str:
+    values = {f"{prefix}`{name}`": field for name, field in record.fields.items()}
+    return " AND ".join(
+        f"IF({value} IS NULL, {field.may_be_null}, {_written(value, field.shape)})" for value, field in values.items()
+    )
+
+
+def _written(value: str, shape: Shape) -> str:
+    match shape:
+        case Record():
+            return _written_fields(shape, f"{value}.")
+        case ListOf(element=element, max_joined_length=limit):
+            joined = f" AND length(array_join({value}, '{CATEGORY_SEPARATOR}')) <= {limit}" if limit else ""
+            return f"forall({value}, e -> e IS NOT NULL AND {_written('e', element)}){joined}"
+        case Text(max_length=int(limit)):
+            return f"length({value}) <= {limit}"
+        case Date() | Time():
+            return f"year({value}) BETWEEN 1 AND 9999"
+    return "true"
+
+
 def _first(faults: Iterable[str]) -> str:
     return f"coalesce({', '.join(faults)})"
 

@@ -13,7 +13,6 @@ from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +20,13 @@ from bankloom.functions.file_names import FILE_ENDINGS, file_bank, file_kind, fi
 from bankloom.operators.input_size import input_files
 from bankloom.session import ship_library
 from bankloom.sources.filesystem import Folder
+from bankloom.sources.stored_files import list_files, opened, path_of
 
 FILE_ORDER = ("fetched_at", "file_name", "landed_at", "file_path")
 ARRIVAL_ORDER = ("landed_at", "file_path")
 
 # Spark would give a task only 32 files, however small they are.
 FILES_PER_TASK = 1_000
-FILES_PER_BATCH = 100_000
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
@@ -92,20 +91,22 @@ def _files_without_bytes(files: DataFrame) -> DataFrame:
 
 def _describe_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
-        filesystem, path = _opened(uri)
+        filesystem, path = opened(uri)
         found = {"modificationTime": [filesystem.get_file_info(path).mtime], "length": [0], "content": [b""]}
         yield pa.record_batch({"path": [unquote(uri).replace(":///", ":/", 1)], **found})
 
 
-def _opened(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
+def list_landing_folder(
+    spark: SparkSession, folder: str, kinds: Sequence[str] | None = None, prefix: str = ""
+) -> DataFrame:
+    """Like ``read_landing_folder``, but listed on the executors and with ``stored_at`` and ``n_bytes`` for a body.
 
-def stream_landing_folder(spark: SparkSession, folder: str, kinds: Sequence[str], prefix: str = "") -> DataFrame:
-    """``read_landing_folder`` as a stream, oldest files first. No file is too old, but empty ones are passed over."""
-    options = {**_listing(kinds, prefix), "maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": "36500d"}
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
-    return _as_landed(reader.load(folder), prefix)
+    An import opens only those listed files that are new, and reads an asset report in ranges, whatever its size.
+    """
+    name = F.substring_index("file_path", "/", -1)
+    listed = list_files(spark, folder).withColumn("file_path", F.expr(path_of("stored_at")))
+    named = listed.where(name.startswith(prefix)).withColumn("file_name", F.substr(name, F.lit(len(prefix) + 1)))
+    return named if kinds is None else named.where(is_of_kind("file_name", kinds))
 
 
 def _listing(kinds: Sequence[str], prefix: str) -> dict[str, str]:
@@ -134,7 +135,7 @@ def restore_landing_folder(archive: DataFrame, folder: str, kinds: Sequence[str]
     files = archive.where(is_of_kind("file_name", kinds)).select("file_path", "file_name", "landed_at", "body")
     ship_library(spark)
     unpacked = files.where(_CAN_BE_UNPACKED).selectExpr(f"{_STORED_AS} AS stored_as", "body")
-    n_unpacked = unpacked.mapInArrow(partial(_write_files, target.uri), "stored_as STRING").count()
+    n_unpacked = unpacked.mapInArrow(partial(write_files, target.uri), "stored_as STRING").count()
 
     stored_as = f"substring(file_path, {len(target.qualified_path) + 2})"
     restored = _as_landed(_scan(spark, folder, _listing(kinds, "")), "").selectExpr(
@@ -146,9 +147,9 @@ def restore_landing_folder(archive: DataFrame, folder: str, kinds: Sequence[str]
     return restored if n_unpacked == files.count() else restored.unionByName(files.where(f"NOT ({_CAN_BE_UNPACKED})"))
 
 
-def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A repeated task writes the same bytes to the same paths."""
-    filesystem, root = _opened(folder_uri)
+def write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each ``body`` to its path ``stored_as``. A repeated task writes the same bytes to the same paths."""
+    filesystem, root = opened(folder_uri)
     for batch in batches:
         paths = [f"{root}/{path}" for path in batch["stored_as"].to_pylist()]
         for parent in set(map(posixpath.dirname, paths)):

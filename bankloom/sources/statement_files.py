@@ -1,22 +1,45 @@
 """Read statement CSV files whose headers differ from file to file.
 
-Spark's CSV source assumes one column order for all the files it reads. Here each file is split
-into records and fields by pattern, and its own header says which field is which.
+Spark's CSV source assumes one column order for all the files it reads. Here fields are read by
+position, and each file's own header says which is which. Files in a folder are streamed through
+that source; files that are already values in a table are split by pattern.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bankloom.scratch import materialize
 from bankloom.sources.landing import files_of_kind
+from bankloom.sources.stored_files import path_of, with_content
 
 STATEMENT_COLUMNS = ("id", "description", "amount", "iso_currency_code", "direction", "city", "region")
 
+# A file's header is looked for in this many of its first bytes.
+HEADER_BYTES = 64 * 1024
+
+# A fixed line separator keeps Spark from changing the line breaks inside quoted fields.
+_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "recursiveFileLookup": True}
+
 _QUOTED = '"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
+class StatementRows(NamedTuple):
+    """Rows of text fields, and the files that lack a column.
+
+    Rows have ``file_path``, the ``record`` as CSV and ``STATEMENT_COLUMNS``. Unusable files have
+    ``file_path``, ``reason`` and their header as ``record``.
+    """
+
+    rows: DataFrame
+    unusable_files: DataFrame
+
+
 def _fields(record: str) -> str:
     """SQL for a record's fields, unquoted, with empty ones as null."""
     inside = f"""replace(regexp_extract(field, r'^{_QUOTED}', 1), '""', '"')"""
@@ -24,36 +47,68 @@ def _fields(record: str) -> str:
     return f"transform(regexp_extract_all(',' || {record}, r',({_FIELD})', 1), field -> nullif({unquoted}, ''))"
 
 
-def read_statement_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed statement files into rows of text fields, and files that lack a column.
+def read_statement_files(files: DataFrame) -> StatementRows:
+    """Split the statement files among landed files, each of which is one value in memory."""
+    split = _with_layout(files_of_kind(files, "statement"))
+    records = "explode(IF(size(lacking) = 0, slice(records, 2, size(records)), NULL)) AS record"
+    rows = split.selectExpr("file_path", "places", records).selectExpr("*", f"{_fields('record')} AS fields")
+    return StatementRows(_by_name(rows), _unusable(split))
 
-    Rows have ``file_path``, the raw ``record`` and ``STATEMENT_COLUMNS``. Unusable files have
-    ``file_path``, ``reason`` and their header as ``record``.
+
+def scan_statement_files(listed: DataFrame, folder: str, names: str = "*statement_*.csv") -> StatementRows:
+    """Read the ``listed`` statement files, which lie in ``folder`` under ``names``, one record at a time.
+
+    Only their first bytes are read beforehand, for the header. So a file can be far larger than a task's
+    memory, and one scan serves any number of layouts. Lines end in LF or CRLF.
     """
+    heads = with_content(files_of_kind(listed, "statement"), length=f"least(n_bytes, {HEADER_BYTES})")
+    headed = _with_layout(heads.withColumn("body", F.col("content").cast("STRING")))
+    layouts = materialize(
+        headed.selectExpr(
+            *("file_path", "places", "lacking"),
+            "slice(records, 1, 1) AS records",
+            f"{path_of('stored_at')} AS stored_path",
+        )
+    )
+    usable = layouts.where("size(lacking) = 0").drop("lacking", "records")
+    # One more field than any layout needs tells whether a needed field was the last of its line.
+    width = (usable.agg(F.max(F.array_max("places"))).first()[0] or 0) + 1
+    schema = ", ".join(f"field_{place} STRING" for place in range(width))
+    scanned = listed.sparkSession.read.schema(schema).options(**_CSV_OPTIONS, pathGlobFilter=names).csv(folder)
+
+    is_last = "size(array_compact(slice(raw, place + 2, size(raw)))) = 0"
+    trimmed = rf"IF(endswith(field, '\r') AND {is_last}, left(field, length(field) - 1), field)"
+    rows = (
+        scanned.selectExpr(f"{path_of('_metadata.file_path')} AS stored_path", "array(*) AS raw")
+        .where(r"NOT (raw[0] <=> '\r' AND size(array_compact(raw)) = 1)")
+        .selectExpr("stored_path", f"transform(raw, (field, place) -> nullif({trimmed}, '')) AS fields")
+        .join(usable, "stored_path")
+    )
+    record = F.to_csv(F.struct(*(F.col("fields")[place] for place in range(width))), {"escape": '"'})
+    return StatementRows(_by_name(rows.withColumn("record", record)), _unusable(layouts))
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add the ``records`` of each ``body``, the ``places`` of the columns in its header, and those ``lacking``."""
     names = ", ".join(f"'{name}'" for name in STATEMENT_COLUMNS)
     text = r"regexp_replace(body, r'^\x{FEFF}', '')"
-    split = (
-        files_of_kind(files, "statement")
-        .selectExpr("file_path", f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
+    return (
+        files.selectExpr("*", f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
         .selectExpr("*", f"coalesce({_fields('get(records, 0)')}, array()) AS header")
-        .selectExpr("*", f"array_except(array({names}), header) AS lacking")
-    )
-    rows = (
-        split.selectExpr(
-            "file_path",
-            f"transform(array({names}), name -> CAST(array_position(header, name) AS INT)) AS places",
-            "explode(IF(size(lacking) = 0, slice(records, 2, size(records)), NULL)) AS record",
-        )
-        .selectExpr("*", f"{_fields('record')} AS fields")
         .selectExpr(
-            "file_path",
-            "record",
-            *(f"try_element_at(fields, places[{i}]) AS {name}" for i, name in enumerate(STATEMENT_COLUMNS)),
+            "*",
+            f"array_except(array({names}), header) AS lacking",
+            f"transform(array({names}), name -> CAST(array_position(header, name) AS INT)) AS places",
         )
     )
-    unusable = split.where("size(lacking) > 0").selectExpr(
-        "file_path",
-        "'header lacks ' || array_join(lacking, ', ') AS reason",
-        "get(records, 0) AS record",
+
+
+def _by_name(rows: DataFrame) -> DataFrame:
+    named = (f"try_element_at(fields, places[{place}]) AS {name}" for place, name in enumerate(STATEMENT_COLUMNS))
+    return rows.selectExpr("file_path", "record", *named)
+
+
+def _unusable(layouts: DataFrame) -> DataFrame:
+    return layouts.where("size(lacking) > 0").selectExpr(
+        "file_path", "'header lacks ' || array_join(lacking, ', ') AS reason", "get(records, 0) AS record"
     )
-    return rows, unusable

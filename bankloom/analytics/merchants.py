@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bankloom.functions.json_values import json_number, json_text
 from bankloom.functions.text import folded, letters_only, without_numbers
 from bankloom.operators.graphs import connected_components
-from bankloom.operators.labelling import rule_matches
+from bankloom.operators.labelling import LABEL_COLUMNS, rule_matches
 from bankloom.operators.lookup import lookup
 from bankloom.operators.text_joins import similarity_join
 from bankloom.operators.versions import earliest
@@ -102,3 +102,15 @@ def answer_details(enriched: DataFrame) -> DataFrame:
         F.coalesce(F.array_size(parties), F.lit(0)).cast("BIGINT").alias("n_counterparties"),
         F.when(F.array_size(names) > 0, F.array_join(names, ", ")).alias("counterparty_names"),
     )
+
+
+def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each request's labels from two enrichers, and whether its rule is the same, gained, lost or changed."""
+    before = old.selectExpr("request_id", *(f"{name} AS old_{name}" for name in LABEL_COLUMNS))
+    return new.join(before, "request_id", "left").selectExpr(
+        *("id", "description", "amount", "direction"),
+        *before.drop("request_id").columns,
+        *LABEL_COLUMNS,
+        """CASE WHEN rule_id <=> old_rule_id THEN 'same' WHEN old_rule_id IS NULL THEN 'gained'
+                WHEN rule_id IS NULL THEN 'lost' ELSE 'changed' END AS change""",
+    )

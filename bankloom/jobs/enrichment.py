@@ -1,41 +1,49 @@
-"""Turn statement lines into enrichment requests, label them, and land the results."""
+"""Turn statement lines into enrichment requests, label them, and land the results.
+
+An answer or a failure belongs to one request and one enricher. The request is known by its ``request_id``
+and the enricher by its labeller's name, so any number of enrichers and rule sets can share one output.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from dataclasses import replace
+from decimal import Decimal
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.money import parse_money, statement_direction
 from bankloom.functions.times import iso_json, time_literal
-from bankloom.operators.labelling import REQUEST_FIELDS, Enricher, InBatches, Label, Labeller
-from bankloom.operators.lookup import lookup
-from bankloom.operators.sequences import with_positions
+from bankloom.operators.enrichers import Answer, Enricher, Label, Request
+from bankloom.operators.labelling import LABEL_COLUMNS, REQUEST_FIELDS, InBatches, Labeller, WithContext, with_labels
+from bankloom.operators.merge import narrowed, unseen
+from bankloom.operators.sequences import with_copy_numbers
 from bankloom.operators.versions import latest
 from bankloom.schema import tables
-from bankloom.schema.tables import FAILED_REQUESTS, REQUEST_COLUMNS
+from bankloom.schema.tables import FAILED_REQUESTS, REQUEST_COLUMNS, SENT_REQUEST_COLUMNS
 from bankloom.scratch import materialize
+from bankloom.session import run_concurrently
 from bankloom.sources.snapshots import Feed, LandingArea
-from bankloom.sources.statement_files import read_statement_files
+from bankloom.sources.statement_files import StatementRows, read_statement_files
 from bankloom.sources.warehouse import Run, Warehouse
 
 STATEMENT_CURRENCY = "CAD"
+STATEMENT_ORDER = ("transaction_id", "description", "signed_amount", "request_id")
 MAX_DESCRIPTION_LENGTH = 255
 RETRY_BATCH_SIZE = 25
 
-_LABEL = {"rule_id": "BIGINT", "merchant_name": "STRING", "category_id": "STRING"}
-# A request with its label and the enricher's whole answer. ``failure_id`` is set if it took a retry.
+# A request with its label and the enricher's whole answer.
 ENRICHED = Feed(
-    "enriched",
-    {**REQUEST_COLUMNS, "batch_no": "BIGINT", "failure_id": "STRING", **_LABEL, "answer": "VARIANT"},
+    "answers",
+    {**SENT_REQUEST_COLUMNS, "was_retried": "BOOLEAN", **LABEL_COLUMNS, "answer": "VARIANT"},
     order=("id",),
-    indexed=(*REQUEST_COLUMNS, "failure_id"),
+    indexed=FAILED_REQUESTS.key,
 )
-_OUTCOME = FAILED_REQUESTS.columns | _LABEL
+_OUTCOME = FAILED_REQUESTS.columns | ENRICHED.fields
 
 # The fields of a fetched transaction that the provider derives from its description.
 ENRICHED_FIELDS = (
@@ -93,8 +101,13 @@ def requests_from_table(statements: DataFrame, currency: str = STATEMENT_CURRENC
 
 
 def requests_from_files(files: DataFrame) -> Prepared:
+    """``requests_from_rows`` for the statement files among landed files."""
+    return requests_from_rows(read_statement_files(files))
+
+
+def requests_from_rows(statements: StatementRows) -> Prepared:
     """Rows of statement CSV files as requests. A location needs both its city and its region."""
-    rows, unusable_files = read_statement_files(files)
+    rows, unusable_files = statements
     checked = materialize(
         rows.withColumn("amount", F.abs(parse_money(F.col("amount")))).selectExpr(
             "*",
@@ -115,19 +128,12 @@ def requests_from_files(files: DataFrame) -> Prepared:
     return Prepared(requests, bad_rows.unionByName(unusable_files))
 
 
-def in_statement_order(batches: InBatches) -> Labeller:
+def in_statement_order(batches: InBatches) -> InBatches:
     """Label table requests in consecutive batches (``batch_no``), which are the same on every run."""
-
-    def label(requests: DataFrame) -> DataFrame:
-        placed = with_positions(requests, ["transaction_id", "description", "signed_amount"], "position")
-        return batches.by_batch(placed.selectExpr("*", f"position DIV {batches.batch_size} AS batch_no"), "batch_no")
-
-    return label
+    return replace(batches, order=STATEMENT_ORDER)
 
 
-def check_descriptions(
-    requests: list[dict[str, Any]], account_type: str, then: Enricher | None = None
-) -> Sequence[Label | Mapping[str, Any]]:
+def check_descriptions(requests: list[Request], account_type: str, then: Enricher | None = None) -> Sequence[Answer]:
     """An enricher that refuses a batch with an unusable description, and passes others on or labels nothing."""
     for request in requests:
         if not 0 < len(request["description"]) <= MAX_DESCRIPTION_LENGTH:
@@ -135,76 +141,111 @@ def check_descriptions(
     return then(requests, account_type) if then else [Label()] * len(requests)
 
 
-def with_known_answers(fetched: DataFrame, enricher: Enricher) -> Labeller:
+def with_known_answers(fetched: DataFrame, enricher: Enricher) -> WithContext:
     """Send each request with ``known_answer``: as JSON, what the provider last said about the same description."""
     known = latest(fetched.where("name IS NOT NULL"), ["name"]).select(
         F.col("name").alias("description"), iso_json(F.struct(*ENRICHED_FIELDS)).alias("known_answer")
     )
-    batches = InBatches(enricher, sent_fields=(*REQUEST_FIELDS, "known_answer"))
-    return lambda requests: batches(lookup(requests, known, ["description"], "left")).drop("known_answer")
+    return WithContext(materialize(known), InBatches(enricher, sent_fields=(*REQUEST_FIELDS, "known_answer")))
 
 
-def repeat_known_answers(requests: list[dict[str, Any]], account_type: str) -> list[Mapping[str, Any]]:
+def repeat_known_answers(requests: list[Request], account_type: str) -> list[Answer]:
     """An enricher that asks nobody. Where no answer is known, every field is null."""
-    known = (request["known_answer"] for request in requests)
-    return [json.loads(answer) if answer else dict.fromkeys(ENRICHED_FIELDS) for answer in known]
+    known, reader = (request["known_answer"] for request in requests), json.JSONDecoder(parse_float=Decimal)
+    return [reader.decode(answer) if answer else dict.fromkeys(ENRICHED_FIELDS) for answer in known]
+
+
+def with_request_ids(requests: DataFrame, are_distinct: bool = False) -> DataFrame:
+    """Name each request by a digest of its content and by which copy of that content it is."""
+    content = _padded(requests, REQUEST_COLUMNS).select(*REQUEST_COLUMNS)
+    numbered = content.withColumn("_copy", F.lit(0)) if are_distinct else with_copy_numbers(content, "_copy")
+    digest = F.substring(F.sha2(iso_json(F.struct(*REQUEST_COLUMNS)), 256), 1, 32)
+    return numbered.select(*REQUEST_COLUMNS, F.concat_ws("-", digest, "_copy").alias("request_id"))
 
 
 def enrich(warehouse: Warehouse, prepared: Prepared, labeller: Labeller, landing: LandingArea) -> DataFrame:
-    """Label the requests that no earlier run has sent, and return the outcome of all, a failure with its ``error``.
+    """Send the requests that this labeller has neither answered nor refused, and return the ``outcomes`` of all.
 
-    Answers are landed as JSON unless there are none. Rejects and the requests of failed batches are
-    added to their tables, where the latter wait for ``retry_failed``. Equal requests are counted, so a
-    line that comes twice is enriched twice, however often the job is run.
+    Answers are landed as JSON unless there are none. Rejects and the requests of failed batches are added to
+    their tables. After an outage the same call makes up for what was missed, whereas refused requests wait for
+    ``retry_failed``. A line that comes twice is enriched twice, however often the job is run.
     """
-    requests = _padded(prepared.requests, REQUEST_COLUMNS).select(*REQUEST_COLUMNS)
-    has_history = landing.deliveries(ENRICHED) or warehouse.manifest().tables.get(FAILED_REQUESTS.name)
-    sent = _stacked(REQUEST_COLUMNS, landing.index(ENRICHED), warehouse.read(FAILED_REQUESTS))
-    labelled = materialize(labeller(requests.exceptAll(sent) if has_history else requests))
     with warehouse.run() as run:
-        _land(run, labelled, landing)
-        store_failures(run, labelled)
+        due = labeller.arranged(with_request_ids(prepared.requests))
+        if has_history := landing.deliveries(ENRICHED) or run.has_data(FAILED_REQUESTS):
+            refused = run.read(FAILED_REQUESTS).where("NOT is_passing")
+            settled = _stacked(dict.fromkeys(ENRICHED.indexed, "STRING"), landing.index(ENRICHED), refused)
+            due = unseen(materialize(due), settled.where(F.col("enricher") == labeller.name), ["request_id"])
         rejects = prepared.rejects
         if run.has_data(tables.REJECTED_STATEMENTS):
             rejects = rejects.exceptAll(run.read(tables.REJECTED_STATEMENTS))
         run.append(tables.REJECTED_STATEMENTS, rejects)
-    return outcomes(warehouse, requests, landing) if has_history else _stacked(_OUTCOME, labelled)
-
-
-def store_failures(run: Run, labelled: DataFrame) -> None:
-    """Keep the whole requests of failed batches, each under an id of its own."""
-    failed = labelled.where("error IS NOT NULL").withColumn("failure_id", F.expr("uuid()"))
-    run.append(FAILED_REQUESTS, _padded(failed, FAILED_REQUESTS.columns))
+        _store(run, labeller.answered(due).withColumn("enricher", F.lit(labeller.name)), landing, was_retried=False)
+    return outcomes(warehouse, labeller, landing, prepared.requests if has_history else None)
 
 
 def retry_failed(
-    warehouse: Warehouse, enricher: Enricher, landing: LandingArea, batch_size: int = RETRY_BATCH_SIZE
+    warehouse: Warehouse, labeller: InBatches | WithContext, landing: LandingArea, batch_size: int = RETRY_BATCH_SIZE
 ) -> None:
-    """Send the stored failures again in ever smaller batches. Only requests that fail alone stay stored.
+    """Send an enricher's stored failures again. Those of other enrichers stay as they are.
 
-    An answer lands under its ``failure_id``, so a run that stopped after landing is not repeated.
+    Requests that met an outage go in whole batches. Refused ones go in ever smaller batches, from
+    ``batch_size`` down, so that only those which fail alone stay stored. A request whose answer landed
+    in a run that then stopped is not sent again.
     """
+    batches = labeller.batches if isinstance(labeller, WithContext) else labeller
+
+    def sending(**settings: object) -> Labeller:
+        changed = replace(batches, **{"order": (), "halve_failures": True, **settings})
+        return replace(labeller, batches=changed) if isinstance(labeller, WithContext) else changed
+
     with warehouse.run() as run:
         if run.has_data(FAILED_REQUESTS):
-            pending = run.read(FAILED_REQUESTS).join(landing.index(ENRICHED), "failure_id", "left_anti").drop("error")
-            labelled = materialize(InBatches(enricher, batch_size, halve_failures=True)(pending))
-            _land(run, labelled, landing)
-            run.overwrite(FAILED_REQUESTS, labelled.where("error IS NOT NULL"))
+            is_own = F.col("enricher").isin(sending().name, sending(order=STATEMENT_ORDER).name)
+            failed = run.read(FAILED_REQUESTS).where(is_own)
+            due = materialize(unseen(failed, landing.index(ENRICHED), ENRICHED.indexed)).drop("error")
+            missed, refused = (due.where(which).drop("is_passing") for which in ("is_passing", "NOT is_passing"))
+            answered = sending().answered(missed).unionByName(sending(batch_size=batch_size).answered(refused))
+            _store(run, answered, landing, was_retried=True)
+
 
+def outcomes(
+    warehouse: Warehouse, labeller: Labeller, landing: LandingArea, requests: DataFrame | None = None
+) -> DataFrame:
+    """What a labeller has made of ``requests``, by default of all that it was sent: one row for each.
+
+    A landed request has its label, its whole ``answer`` and ``was_retried``; a failed one has its ``error``.
+    """
+    is_own = F.col("enricher") == labeller.name
+    landed = landing.read(ENRICHED, deliveries=landing.deliveries_with(ENRICHED, is_own))
+    own = _stacked(_OUTCOME, landed, warehouse.read(FAILED_REQUESTS)).where(is_own)
+    return own if requests is None else own.join(with_request_ids(requests), "request_id", "left_semi")
 
-def outcomes(warehouse: Warehouse, requests: DataFrame, landing: LandingArea) -> DataFrame:
-    """What has become of those requests: the landed ones with their label, the failed ones with their ``error``."""
-    everything = _stacked(_OUTCOME, landing.read(ENRICHED), warehouse.read(FAILED_REQUESTS))
-    request = F.struct(*REQUEST_COLUMNS).alias("request")
-    asked = _padded(requests, REQUEST_COLUMNS).select(request).distinct()
-    return lookup(everything.select("*", request), asked, ["request"], "left_semi").drop("request")
 
+def store_failures(run: Run, answered: DataFrame) -> None:
+    """Keep the whole requests of failed batches with their errors."""
+    run.upsert(FAILED_REQUESTS, _padded(answered.where("error IS NOT NULL"), FAILED_REQUESTS.columns))
+
+
+def _store(run: Run, answered: DataFrame, landing: LandingArea, was_retried: bool) -> None:
+    """Land the answers and store the failures. A stored failure goes only once its answer has landed."""
+    answered = materialize(answered)
+    stamps = {
+        "kind": F.lit("enriched"),
+        "fetched_at": time_literal(run.clock),
+        "was_retried": F.lit(was_retried),
+        "answer": F.parse_json("answer"),
+    }
+    lines = _padded(with_labels(answered.where("error IS NULL")).withColumns(stamps), ENRICHED.columns)
+
+    def land() -> None:
+        if not lines.isEmpty():
+            landing.land(ENRICHED, lines, are_stored=True)
 
-def _land(run: Run, labelled: DataFrame, landing: LandingArea) -> None:
-    enriched = labelled.where("error IS NULL")
-    if not enriched.isEmpty():
-        stamps = {"kind": F.lit("enriched"), "fetched_at": time_literal(run.clock), "answer": F.parse_json("answer")}
-        landing.land(ENRICHED, _padded(enriched.withColumns(stamps), ENRICHED.columns))
+    run_concurrently(landing.spark, [land, partial(store_failures, run, answered)])
+    if run.has_data(FAILED_REQUESTS):
+        landed = landing.index(ENRICHED).select(*ENRICHED.indexed)
+        run.remove(FAILED_REQUESTS, narrowed(landed, run.read(FAILED_REQUESTS), ENRICHED.indexed))
 
 
 def _padded(rows: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
-from decimal import Decimal
-from typing import Any, NamedTuple
+from functools import cached_property, partial
 
 import ahocorasick
 import pyarrow as pa
@@ -17,8 +15,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from bankloom.functions.times import iso_json
+from bankloom.operators.enrichers import Caller, Enricher, Label, Patience, Request, enricher_name, short_digest
 from bankloom.operators.input_size import spread
 from bankloom.operators.lookup import lookup
+from bankloom.operators.sequences import with_positions
 from bankloom.operators.text_joins import containment_join
 from bankloom.operators.versions import earliest
 from bankloom.session import ship_library
@@ -26,35 +26,48 @@ from bankloom.session import ship_library
 BATCH_SIZE = 100
 ACCOUNT_TYPE = "credit"
 REQUEST_FIELDS = ("id", "description", "amount", "iso_currency_code", "direction", "city", "region")
+LABEL_COLUMNS = {"rule_id": "BIGINT", "merchant_name": "STRING", "category_id": "STRING"}
 
 # An enricher travels with each task, so it can hold this many bytes of rules at most.
 MAX_SHIPPED_RULE_BYTES = 4 * 1024 * 1024
 
-_OUTCOME = pa.schema(
-    {"rule_id": pa.int64(), **dict.fromkeys(("merchant_name", "category_id", "answer", "error"), pa.string())}
-)
+_OUTCOME = pa.schema({"answer": pa.string(), "error": pa.string(), "is_passing": pa.bool_()})
 
 
-class Label(NamedTuple):
-    rule_id: int | None = None
-    merchant_name: str | None = None
-    category_id: str | None = None
+class Labeller(ABC):
+    """A way of answering a DataFrame of requests."""
 
+    @property
+    @abstractmethod
+    def name(self) -> str:
+        """What its answers are stored under. It changes whenever the answers might."""
 
-# Takes a batch of requests (dicts of REQUEST_FIELDS) and the account type; gives one answer each. An answer
-# is a Label, or a mapping of any fields, of which those that a Label has are also read as the label.
-Enricher = Callable[[list[dict[str, Any]], str], Sequence[Label | Mapping[str, Any]]]
-# Adds the fields of Label, the whole ``answer`` as JSON text, and ``error`` to a DataFrame of requests.
-Labeller = Callable[[DataFrame], DataFrame]
+    def arranged(self, requests: DataFrame) -> DataFrame:
+        """Whatever has to be decided over all requests, before those that were answered earlier are left out."""
+        return requests
+
+    @abstractmethod
+    def answered(self, requests: DataFrame) -> DataFrame:
+        """Add to arranged requests the whole ``answer`` as JSON text, or an ``error`` and whether it ``is_passing``."""
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        return with_labels(self.answered(self.arranged(requests)))
+
+
+def with_labels(answered: DataFrame) -> DataFrame:
+    """Read ``LABEL_COLUMNS`` from each ``answer``. A value that cannot take its column's type gives null."""
+    parsed = answered.withColumn("_parsed", F.try_parse_json("answer"))
+    labels = {name: F.try_variant_get("_parsed", f"$.{name}", sql) for name, sql in LABEL_COLUMNS.items()}
+    return parsed.withColumns(labels).drop("_parsed")
 
 
 @dataclass(frozen=True)
-class InBatches:
-    """A labeller that calls an enricher on the executors, ``batch_size`` requests at a time.
+class InBatches(Labeller):
+    """Calls an enricher on the executors, ``batch_size`` requests at a time. A failed batch stops no other.
 
-    If the enricher raises, the rows of that batch get the ``error`` and the others go on. With
-    ``halve_failures`` such a batch is instead sent again in halves, until a request fails alone.
-    Spark may repeat a task, so the enricher must be safe to ask twice.
+    Batches are cut wherever the rows happen to lie. With an ``order`` they are consecutive in it instead,
+    numbered as ``batch_no``, and the same on every run. Spark may repeat a task, so the enricher must be
+    safe to ask twice.
     """
 
     enricher: Enricher
@@ -62,64 +75,76 @@ class InBatches:
     account_type: str = ACCOUNT_TYPE
     halve_failures: bool = False
     sent_fields: tuple[str, ...] = REQUEST_FIELDS
+    order: tuple[str, ...] = ()
+    patience: Patience = Patience()
 
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        """Cut batches wherever the rows happen to lie, which needs no sort."""
-        ship_library(requests.sparkSession)
-        return spread(requests).mapInArrow(self._label_partition, _with_outcome(requests.schema))
+    @cached_property
+    def name(self) -> str:
+        return enricher_name(self.enricher) + (" in order" if self.order else "")
+
+    def arranged(self, requests: DataFrame) -> DataFrame:
+        if not self.order:
+            return requests
+        placed = with_positions(requests, self.order, "batch_no")
+        return placed.withColumn("batch_no", F.expr(f"batch_no DIV {self.batch_size}"))
 
-    def by_batch(self, requests: DataFrame, batch_no: str) -> DataFrame:
-        """Send the batches that the caller has numbered in the column ``batch_no``."""
+    def answered(self, requests: DataFrame) -> DataFrame:
         ship_library(requests.sparkSession)
-        return requests.groupBy(batch_no).applyInArrow(
-            lambda batch: self._label(batch), _with_outcome(requests.schema)
-        )
+        caller = Caller(self.enricher, self.account_type, self.patience, self.halve_failures)
+        schema = StructType([*requests.schema, *from_arrow_schema(_OUTCOME)])
+        if self.order:
+            return requests.groupBy("batch_no").applyInArrow(lambda batch: self._send(caller, batch), schema)
+        return spread(requests).mapInArrow(partial(self._send_partition, caller), schema)
 
-    def _label_partition(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _send_partition(self, caller: Caller, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
             for start in range(0, chunk.num_rows, self.batch_size):
-                yield from self._label(pa.table(chunk.slice(start, self.batch_size))).to_batches()
+                yield from self._send(caller, pa.table(chunk.slice(start, self.batch_size))).to_batches()
 
-    def _label(self, batch: pa.Table) -> pa.Table:
-        outcome = self._outcome(batch.select(self.sent_fields).to_pylist())
-        return pa.table([*batch.columns, *outcome.columns], [*batch.column_names, *_OUTCOME.names])
+    def _send(self, caller: Caller, batch: pa.Table) -> pa.Table:
+        outcomes = pa.array(caller.outcomes(batch.select(self.sent_fields).to_pylist()), pa.struct(_OUTCOME))
+        return pa.table([*batch.columns, *outcomes.flatten()], [*batch.column_names, *_OUTCOME.names])
 
-    def _outcome(self, requests: list[dict[str, Any]]) -> pa.Table:
-        try:
-            answers = self.enricher(requests, self.account_type)
-            if len(answers) != len(requests):
-                raise ValueError(f"{len(answers)} labels for {len(requests)} requests")
-            fields = (answer._asdict() if isinstance(answer, Label) else answer for answer in answers)
-            outcomes = [{**own, "answer": _JSON.encode(own), "error": None} for own in fields]
-            return pa.Table.from_pylist(outcomes, _OUTCOME)
-        except Exception as error:
-            if self.halve_failures and (half := len(requests) // 2):
-                return pa.concat_tables([self._outcome(requests[:half]), self._outcome(requests[half:])])
-            return pa.Table.from_pylist([{"error": f"{type(error).__name__}: {error}"}] * len(requests), _OUTCOME)
 
+@dataclass(frozen=True)
+class WithContext(Labeller):
+    """Sends each request with the other columns of the stored ``context`` row that has its description, if any."""
 
-def _as_json(value: Any) -> Any:
-    match value:
-        case Decimal():
-            return float(value)
-        case date():
-            return value.isoformat()
-        case Mapping():
-            return dict(value)
-    raise TypeError(f"{type(value).__name__} has no JSON form")
+    context: DataFrame
+    batches: InBatches
 
+    @cached_property
+    def name(self) -> str:
+        return f"{self.batches.name} given {content_digest(self.context)}"
 
-_JSON = json.JSONEncoder(ensure_ascii=False, allow_nan=False, separators=(",", ":"), default=_as_json)
+    def answered(self, requests: DataFrame) -> DataFrame:
+        answered = self.batches.answered(lookup(requests, self.context, ["description"], "left"))
+        return answered.drop(*self.context.drop("description").columns)
 
 
-def _with_outcome(schema: StructType) -> StructType:
-    return StructType([*schema, *from_arrow_schema(_OUTCOME)])
+@dataclass(frozen=True)
+class ByJoin(Labeller):
+    """Labels with a rule table of any size, as ``rule_enricher`` would. Each distinct description is matched once."""
+
+    rules: DataFrame
+
+    @cached_property
+    def name(self) -> str:
+        return f"rules-{content_digest(_usable(self.rules))}"
+
+    def answered(self, requests: DataFrame) -> DataFrame:
+        keyed = requests.withColumn("_text", F.lower("description"))
+        matches = rule_matches(keyed.select("_text").distinct(), "_text", self.rules)
+        winners = earliest(matches, ["_text"], ["precedence"]).select("_text", *Label._fields)
+        answered = lookup(keyed, winners, ["_text"], "left").withColumn("answer", iso_json(F.struct(*Label._fields)))
+        return answered.drop(*winners.columns).selectExpr("*", "string(NULL) AS error", "boolean(NULL) AS is_passing")
 
 
 class RuleEnricher:
     """An enricher that finds all patterns in one pass over a description; the earliest rule wins."""
 
-    def __init__(self, ranked_rules: Sequence[tuple[str, Label]]):
+    def __init__(self, name: str, ranked_rules: Sequence[tuple[str, Label]]):
+        self.name = name
         self._labels = [*(label for _, label in ranked_rules), Label()]
         self._patterns = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for rank, (pattern, _) in enumerate(ranked_rules):
@@ -127,7 +152,7 @@ class RuleEnricher:
                 self._patterns.add_word(pattern.lower(), rank)
         self._patterns.make_automaton()
 
-    def __call__(self, requests: list[dict[str, Any]], account_type: str) -> list[Label]:
+    def __call__(self, requests: list[Request], account_type: str) -> list[Label]:
         return [self._label(request["description"]) for request in requests]
 
     def _label(self, description: str) -> Label:
@@ -149,20 +174,22 @@ def rule_matches(texts: DataFrame, text: str, rules: DataFrame) -> DataFrame:
     return containment_join(texts, text, _usable(rules), "pattern")
 
 
-def label_by_join(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """Label with a rule table of any size. Each distinct description is matched once."""
-    keyed = requests.withColumn("_text", F.lower("description"))
-    winners = earliest(rule_matches(keyed.select("_text").distinct(), "_text", rules), ["_text"], ["precedence"])
-    labelled = lookup(keyed, winners.select("_text", *Label._fields), ["_text"], "left")
-    answer = iso_json(F.struct(*Label._fields)).alias("answer")
-    return labelled.drop("_text").select("*", answer, F.expr("CAST(NULL AS STRING) AS error"))
-
-
 def rule_enricher(rules: DataFrame, max_bytes: int = MAX_SHIPPED_RULE_BYTES) -> RuleEnricher:
-    """A rule table as an enricher. A table too large to travel with the tasks is refused."""
+    """A rule table as an enricher named after its content. A table too large to travel with the tasks is refused."""
     usable = _usable(rules)
-    n_bytes = usable.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0] or 0
+    n_bytes, digest = _size_and_digest(usable)
     if n_bytes > max_bytes:
-        raise ValueError(f"{n_bytes} bytes of rules are too many for an enricher. Use label_by_join as the labeller.")
+        raise ValueError(f"{n_bytes} bytes of rules are too many for an enricher. Use ByJoin, or join_rules in a plan.")
     ranked = sorted(usable.select("precedence", "pattern", *Label._fields).collect())
-    return RuleEnricher([(pattern, Label(*label)) for _, pattern, *label in ranked])
+    return RuleEnricher(f"rules-{digest}", [(pattern, Label(*label)) for _, pattern, *label in ranked])
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short name for these rows, whatever their order."""
+    return _size_and_digest(rows)[1]
+
+
+def _size_and_digest(rows: DataFrame) -> tuple[int, str]:
+    lines = rows.selectExpr("to_json(struct(*)) AS line")
+    n_bytes, checksum = lines.selectExpr("sum(octet_length(line))", "sum(CAST(xxhash64(line) AS DECIMAL(38)))").first()
+    return n_bytes or 0, short_digest(f"{n_bytes} {checksum}".encode())

@@ -10,47 +10,92 @@ from pyspark.sql import functions as F
 from bankloom.analytics import merchants
 from bankloom.functions.money import total
 from bankloom.jobs import enrichment
-from bankloom.operators.labelling import (
-    REQUEST_FIELDS,
-    Enricher,
-    InBatches,
-    Label,
-    Labeller,
-    label_by_join,
-    rule_enricher,
-)
+from bankloom.operators.enrichers import Enricher, Label
+from bankloom.operators.labelling import REQUEST_FIELDS, ByJoin, InBatches, Labeller, rule_enricher
 from bankloom.plans.support import Output, read_current
-from bankloom.scratch import materialize
+from bankloom.scratch import materialize, scratch_folder
+from bankloom.sources.inbox import Inbox
+from bankloom.sources.landing import files_of_kind
 from bankloom.sources.raw_tables import read_raw
+from bankloom.sources.statement_files import scan_statement_files
 
 
 def _enrich(prepared: enrichment.Prepared, labeller: Labeller, target: Output) -> DataFrame:
     return enrichment.enrich(target.warehouse, prepared, labeller, target.landing)
 
 
-def _rules(spark: SparkSession, data_dir: str) -> Enricher:
-    return rule_enricher(read_raw(spark, data_dir, "merchant_rules"))
+def _labeller(enricher: Enricher | None, rules: DataFrame, join_rules: bool) -> Labeller:
+    """The caller's enricher, or else the rules: as an enricher, or by a join if they may be too many for that."""
+    return ByJoin(rules) if join_rules and not enricher else InBatches(enricher or rule_enricher(rules))
 
 
 def enrich_statement_table(
-    spark: SparkSession, data_dir: str, *, enricher: Enricher | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    enricher: Enricher | None = None,
+    join_rules: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Label every complete row of the statement table by an enricher or the merchant rules, and land the result."""
     prepared = enrichment.requests_from_table(read_raw(spark, data_dir, "card_statements"))
-    labeller = InBatches(enricher or _rules(spark, data_dir))
+    labeller = _labeller(enricher, read_raw(spark, data_dir, "merchant_rules"), join_rules)
     labelled = _enrich(prepared, labeller, Output(spark, output))
     return labelled.select("id", "description", "amount", "iso_currency_code", "direction", *Label._fields)
 
 
 def enrich_statement_csv(
-    spark: SparkSession, data_dir: str, *, enricher: Enricher | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    enricher: Enricher | None = None,
+    join_rules: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Label every usable row of the landed statement files by an enricher or the merchant rules, and land it."""
     prepared = enrichment.requests_from_files(read_raw(spark, data_dir, "landed_files"))
-    labeller = InBatches(enricher or _rules(spark, data_dir))
+    labeller = _labeller(enricher, read_raw(spark, data_dir, "merchant_rules"), join_rules)
+    return _enrich(prepared, labeller, Output(spark, output)).select("file_path", *REQUEST_FIELDS, *Label._fields)
+
+
+def enrich_statement_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    enricher: Enricher | None = None,
+    join_rules: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Label statement files that lie in a folder, reading each as a stream of rows so that it can have any size."""
+    inbox = Inbox(spark, scratch_folder(spark, "statements"))
+    inbox.deliver(files_of_kind(read_raw(spark, data_dir, "landed_files"), "statement"))
+    prepared = enrichment.requests_from_rows(scan_statement_files(inbox.files(), inbox.root, names="*"))
+    labeller = _labeller(enricher, read_raw(spark, data_dir, "merchant_rules"), join_rules)
     return _enrich(prepared, labeller, Output(spark, output)).select("file_path", *REQUEST_FIELDS, *Label._fields)
 
 
+def relabel_statements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    old_rules: str = "merchant_name IS NOT NULL",
+    new_rules: str = "category_id IS NOT NULL",
+    old_enricher: Enricher | None = None,
+    enricher: Enricher | None = None,
+    join_rules: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Label the statements by one set of rules and again by another, keeping both answers; show what changed.
+
+    Each set is given as an SQL condition on the merchant rules, or replaced by an enricher.
+    """
+    target, rules = Output(spark, output), read_raw(spark, data_dir, "merchant_rules")
+    prepared = enrichment.requests_from_table(read_raw(spark, data_dir, "card_statements"))
+    old = _enrich(prepared, _labeller(old_enricher, rules.where(old_rules), join_rules), target)
+    new = _enrich(prepared, _labeller(enricher, rules.where(new_rules), join_rules), target)
+    return merchants.label_changes(old, new)
+
+
 def enrich_failed_batches(
     spark: SparkSession,
     data_dir: str,
@@ -66,8 +111,8 @@ def enrich_failed_batches(
         F.expr("min(transaction_id) AS first_id"),
         F.expr("max(transaction_id) AS last_id"),
         total("amount").alias("total_amount"),
-        F.expr("any(error IS NOT NULL) AS failed"),
-        F.expr("count_if(error IS NULL) AS n_enriched"),
+        F.expr("any(error IS NOT NULL OR was_retried) AS failed"),
+        F.expr("count_if(NOT was_retried) AS n_enriched"),
     )
 
 
@@ -76,17 +121,19 @@ def retry_failed_batches(
 ) -> DataFrame:
     """Enrich the statements in batches of 100, then retry the stored failures until only the bad lines remain."""
     target = Output(spark, output)
-    enricher = enricher or partial(enrichment.check_descriptions, then=_rules(spark, data_dir))
+    rules = read_raw(spark, data_dir, "merchant_rules")
+    enricher = enricher or partial(enrichment.check_descriptions, then=rule_enricher(rules))
+    labeller = enrichment.in_statement_order(InBatches(enricher))
     prepared = enrichment.requests_from_table(read_raw(spark, data_dir, "card_statements"))
-    _enrich(prepared, enrichment.in_statement_order(InBatches(enricher)), target)
-    enrichment.retry_failed(target.warehouse, enricher, target.landing)
-    return enrichment.outcomes(target.warehouse, prepared.requests, target.landing).selectExpr(
+    _enrich(prepared, labeller, target)
+    enrichment.retry_failed(target.warehouse, labeller, target.landing)
+    return enrichment.outcomes(target.warehouse, labeller, target.landing, prepared.requests).selectExpr(
         "transaction_id",
         "description",
         "amount",
         "direction",
         "batch_no",
-        "CASE WHEN error IS NOT NULL THEN 'failed' WHEN failure_id IS NULL THEN 'enriched' ELSE 'recovered' END status",
+        "CASE WHEN error IS NOT NULL THEN 'failed' WHEN was_retried THEN 'recovered' ELSE 'enriched' END AS status",
         *Label._fields,
     )
 
@@ -99,18 +146,16 @@ def land_enricher_answers(
     output: str | None = None,
 ) -> DataFrame:
     """Land an enricher's whole answer for every statement line, and read merchant, place and parties back."""
-    target = Output(spark, output)
     prepared = enrichment.requests_from_table(read_raw(spark, data_dir, "card_statements"))
     labeller = enrichment.with_known_answers(read_raw(spark, data_dir, "fetched_transactions"), enricher)
-    _enrich(prepared, labeller, target)
-    return merchants.answer_details(target.landing.read(enrichment.ENRICHED))
+    return merchants.answer_details(_enrich(prepared, labeller, Output(spark, output)))
 
 
 def enrich_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the merchant, by the rules, of the current transactions for which the provider named none."""
     unnamed = read_current(spark, data_dir).where("merchant_name IS NULL AND name IS NOT NULL")
     requests = materialize(unnamed.selectExpr("transaction_id", "name AS description"))
-    labelled = label_by_join(requests, read_raw(spark, data_dir, "merchant_rules"))
+    labelled = ByJoin(read_raw(spark, data_dir, "merchant_rules"))(requests)
     return labelled.select("transaction_id", "description", *Label._fields)
 
 

@@ -59,9 +59,18 @@ class LandingArea:
         folders = [f"{self.root}/_index/{delivery}" for delivery in self.deliveries(feed)]
         return self.spark.read.schema(ddl_of(columns)).parquet(*folders) if folders else no_rows(self.spark, columns)
 
-    def land(self, feed: Feed, rows: DataFrame) -> None:
-        """Write rows as a new delivery from the tasks that hold them, without a shuffle and reading them once."""
-        self._deliver(feed, self._in_folders(feed, rows))
+    def deliveries_with(self, feed: Feed, condition: Column) -> list[str]:
+        """The deliveries worth opening for lines that meet a condition on their ``indexed`` fields."""
+        if len(deliveries := self.deliveries(feed)) < 2:
+            return deliveries
+        return [row.delivery for row in self.index(feed).where(condition).select("delivery").distinct().collect()]
+
+    def land(self, feed: Feed, rows: DataFrame, are_stored: bool = False) -> None:
+        """Write rows as a new delivery from the tasks that hold them, without a shuffle.
+
+        The index is read off the written JSON, unless the rows ``are_stored`` and so the same when read again.
+        """
+        self._deliver(feed, self._in_folders(feed, rows), rows if are_stored else None)
 
     def land_new(self, feed: Feed, rows: DataFrame) -> None:
         """Write the rows whose ``indexed`` fields have not landed yet, each once, and every fetch in one stretch.
@@ -108,13 +117,14 @@ class LandingArea:
         lines = rows.select(*feed.columns).withColumnRenamed("kind", "_kind")
         return lines.select("*", F.inline(F.array(folders)).alias(*_FOLDERS)).drop("_kind")
 
-    def _deliver(self, feed: Feed, lines: DataFrame) -> None:
+    def _deliver(self, feed: Feed, lines: DataFrame, indexed: DataFrame | None = None) -> None:
         delivery = f"{feed.name}-{uuid.uuid4().hex}"
         folder = f"{self.root}/delivery={delivery}"
         ordered = lines.sortWithinPartitions(*_FOLDERS, "bank", "fetched_at", *feed.order)
         ordered.write.partitionBy(*_FOLDERS).options(**ISO_JSON_OPTIONS).json(folder)
         if any(name.startswith("kind=") for name in Folder(self.spark, folder).names()):
-            index = self.read(feed, deliveries=[delivery]).select(*feed.indexed, F.lit(delivery).alias("delivery"))
+            indexed = self.read(feed, deliveries=[delivery]) if indexed is None else indexed
+            index = indexed.select(*feed.indexed, F.lit(delivery).alias("delivery"))
             index.write.parquet(f"{self.root}/_index/{delivery}")
             self._committed.publish(delivery, b"")
 

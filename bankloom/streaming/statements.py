@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankloom.jobs.enrichment import requests_from_table, store_failures
+from bankloom.jobs.enrichment import requests_from_table, store_failures, with_request_ids
 from bankloom.operators.labelling import Labeller
 from bankloom.schema.tables import MONEY, REJECTED_STATEMENTS, Table
 from bankloom.scratch import materialize
@@ -40,7 +40,8 @@ def start_enrichment(
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
         prepared = requests_from_table(materialize(batch))
-        labelled = materialize(labeller(prepared.requests))
+        requests = with_request_ids(prepared.requests, are_distinct=True)
+        labelled = materialize(labeller(requests)).withColumn("enricher", F.lit(labeller.name))
         run.append(ENRICHED_STATEMENTS, labelled.where("error IS NULL"))
         store_failures(run, labelled)
         run.append(REJECTED_STATEMENTS, prepared.rejects)

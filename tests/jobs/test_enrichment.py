@@ -1,18 +1,22 @@
 import json
+import time
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from bankloom.jobs.enrichment import (
     ENRICHED,
+    check_descriptions,
     enrich,
     in_statement_order,
     requests_from_files,
     requests_from_table,
     retry_failed,
 )
-from bankloom.operators.labelling import InBatches, Label, label_by_join, rule_enricher
+from bankloom.operators.enrichers import Caller, Label, Named, Patience, Unavailable, enricher_name
+from bankloom.operators.labelling import ByJoin, InBatches, rule_enricher
 from bankloom.schema import tables
 from bankloom.sources.raw_tables import read_raw
 from tests.support.crashes import CrashingWarehouse
@@ -28,7 +32,7 @@ def statements(spark, n, *extra):
 def test_a_failed_batch_costs_only_its_own_rows_and_can_be_retried(spark, warehouse, landing):
     def fails_on_150(requests, account_type):
         if any(request["id"] == "150" for request in requests):
-            raise TimeoutError("no answer")
+            raise ValueError("no answer")
         return [Label(len(requests), account_type)] * len(requests)
 
     prepared = requests_from_table(statements(spark, 250, {"transaction_id": 999, "payeee": "shop"}))
@@ -36,7 +40,7 @@ def test_a_failed_batch_costs_only_its_own_rows_and_can_be_retried(spark, wareho
 
     assert tuples(labelled.groupBy("batch_no", "rule_id", "merchant_name", "error").count()) == [
         (0, 100, "credit", None, 100),
-        (1, None, None, "TimeoutError: no answer", 100),
+        (1, None, None, "ValueError: no answer", 100),
         (2, 50, "credit", None, 50),
     ]
     assert spark.read.json(landing.root).count() == 150
@@ -48,17 +52,17 @@ def test_a_failed_batch_costs_only_its_own_rows_and_can_be_retried(spark, wareho
     assert warehouse.read(tables.REJECTED_STATEMENTS).count() == 1
 
     with pytest.raises(RuntimeError, match="crashed on purpose"):
-        retry_failed(CrashingWarehouse(warehouse, after_commit=False), fails_on_150, landing)
+        retry_failed(CrashingWarehouse(warehouse, after_commit=False), InBatches(fails_on_150), landing)
     for _ in range(2):
-        retry_failed(warehouse, fails_on_150, landing)
+        retry_failed(warehouse, InBatches(fails_on_150), landing)
         failed = warehouse.read(tables.FAILED_REQUESTS)
-        assert tuples(failed, "transaction_id", "signed_amount", "error") == [(150, -150, "TimeoutError: no answer")]
+        assert tuples(failed, "transaction_id", "signed_amount", "error") == [(150, -150, "ValueError: no answer")]
         assert tuples(landing.read(ENRICHED), "transaction_id") == [(n,) for n in (*range(250), 500) if n != 150]
 
 
 def test_a_line_that_comes_twice_lands_twice_and_no_more(spark, warehouse, landing):
     labeller = InBatches(lambda requests, account_type: [Label()] * len(requests))
-    for n_copies in (1, 2, 2):
+    for n_copies in (1, 2, 2, 1):
         lines = statements(spark, 0, *[{"transaction_id": 1, "payeee": "shop", "amount": Decimal(1)}] * n_copies)
         assert enrich(warehouse, requests_from_table(lines), labeller, landing).count() == n_copies
     assert spark.read.json(landing.root).count() == 2
@@ -73,6 +77,64 @@ def test_an_answer_lands_whole(spark, warehouse, landing, tmp_path):
     assert line["merchant_name"] == "Shop" and line["answer"] == {**answer, "since": "2020-02-29"}
 
 
+def test_an_answer_of_unexpected_types_keeps_every_digit_and_costs_no_other(spark, warehouse, landing, tmp_path):
+    odd = {"rule_id": "none", "merchant_name": ["A"], "category_id": 13005, "score": Decimal("1234567890.01234567891")}
+    answers = {"0": odd, "1": {"score": float("nan")}, "2": Label(7)}
+    labeller = InBatches(lambda requests, account_type: [answers[request["id"]] for request in requests])
+    labelled = enrich(warehouse, requests_from_table(statements(spark, 3)), labeller, landing)
+    found = tuples(labelled.selectExpr("id", "rule_id", "category_id", "error IS NULL"))
+    assert found == [("0", None, "13005", True), ("1", None, None, False), ("2", 7, None, True)]
+    lines = (line for part in tmp_path.rglob("part-*.json") for line in part.read_text().splitlines())
+    assert odd in [json.loads(line, parse_float=Decimal)["answer"] for line in lines]
+
+
+def test_an_outage_is_waited_for_once_and_its_batches_are_sent_whole(monkeypatch):
+    waits, sizes = [], []
+    monkeypatch.setattr(time, "sleep", waits.append)
+    errors = [Unavailable(retry_after=900), None, *[ConnectionError()] * 5, None, TimeoutError(), None]
+
+    def unsteady(requests, account_type):
+        sizes.append(len(requests))
+        if error := errors.pop(0):
+            raise error
+        return [Label()] * len(requests)
+
+    caller = Caller(unsteady, "credit", Patience(), halve_failures=True)
+    passing = [{outcome.is_passing for outcome in caller.outcomes([{}] * 25)} for _ in range(5)]
+    assert passing == [{None}, {True}, {True}, {None}, {None}] and sizes == [25] * 10 and waits == [60, 1, 2, 4, 1]
+
+
+def test_the_next_run_makes_up_for_an_outage_but_leaves_refusals_to_the_retry(spark, warehouse, landing):
+    def run(enricher):
+        labeller = in_statement_order(InBatches(Named("service", enricher), patience=Patience(first_wait=0)))
+        labelled = enrich(warehouse, requests_from_table(statements(spark, 300)), labeller, landing)
+        return tuples(labelled.groupBy("batch_no", "rule_id", "is_passing").count())
+
+    def troubled(requests, account_type):
+        if error := {1: ConnectionError, 2: ValueError}.get(int(requests[0]["id"]) // 100):
+            raise error
+        return [Label(1)] * len(requests)
+
+    def recovered(requests, account_type):
+        return [Label(len(requests))] * len(requests)
+
+    assert run(troubled) == [(0, 1, None, 100), (1, None, True, 100), (2, None, False, 100)]
+    retry_failed(warehouse, InBatches(Named("another service", recovered)), landing)
+    assert run(recovered) == [(0, 1, None, 100), (1, 100, None, 100), (2, None, False, 100)]
+
+
+def test_an_enricher_is_known_by_its_code_and_its_settings():
+    def giving(label):
+        return lambda requests, account_type: [label] * len(requests)
+
+    def enrichers():
+        plain = [check_descriptions, giving(Label(1)), giving(Label(2))]
+        return [*plain, *(partial(check_descriptions, then=enricher) for enricher in plain)]
+
+    names = list(map(enricher_name, enrichers()))
+    assert len(set(names)) == len(names) and names == list(map(enricher_name, enrichers()))
+
+
 def test_unordered_batches_hold_at_most_a_hundred(spark):
     def report_size(requests, account_type):
         return [Label(len(requests))] * len(requests)
@@ -92,9 +154,11 @@ def test_a_short_answer_fails_its_batch_and_nothing_lands(spark, warehouse, land
 def test_a_rule_table_too_large_for_an_enricher_is_refused_and_can_be_joined(spark, data_dir):
     requests = requests_from_table(read_raw(spark, data_dir, "card_statements")).requests
     rules = read_raw(spark, data_dir, "merchant_rules")
-    with pytest.raises(ValueError, match="label_by_join"):
+    with pytest.raises(ValueError, match="ByJoin"):
         rule_enricher(rules, max_bytes=-1)
-    assert_same_rows(label_by_join(requests, rules), InBatches(rule_enricher(rules))(requests))
+    joined, batched = ByJoin(rules), InBatches(rule_enricher(rules))
+    assert_same_rows(joined(requests), batched(requests))
+    assert joined.name == batched.name
 
 
 def test_bad_statement_files_and_rows_have_reasons(spark):

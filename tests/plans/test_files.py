@@ -198,3 +198,4 @@ def test_statement_files(spark, data_dir):
             winner = next((rule for rule in rules if rule["pattern"].lower() in request["description"].lower()), {})
             expected.append(request | {name: winner.get(name) for name in ("rule_id", "merchant_name", "category_id")})
     assert_same_rows(enriching.enrich_statement_csv(spark, data_dir), expected)
+    assert_same_rows(enriching.enrich_statement_folder(spark, data_dir), expected)

@@ -3,6 +3,9 @@
 Snapshots that the ledger knows are dropped before they are parsed. The others are parsed and
 checked in one pass, whose result is kept as typed Parquet with a row per record. Deciding what
 loads then takes one narrow row per snapshot, and each table reads only the columns it stores.
+
+An asset report is one object that grows with the number of logins. Whatever its size, it is cut into
+the elements of its lists first, and those are parsed and checked one by one.
 """
 
 from __future__ import annotations
@@ -10,16 +13,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.jobs.ledger import enter_snapshots, not_imported, read_ledger, restart_numbering, worth_parsing
-from bankloom.jobs.loaders import LOADERS
+from bankloom.jobs.loaders import LOADERS, load_report_parts
 from bankloom.operators.documents import corruption, document_fault, parsed_column, with_document
 from bankloom.operators.input_size import spread
+from bankloom.operators.json_chunks import in_chunks
 from bankloom.operators.merge import unseen
+from bankloom.operators.nested_documents import read_nested
+from bankloom.operators.normalize import REPORT_IDS, ReportParts
 from bankloom.operators.validation import typed_document
 from bankloom.operators.versions import earliest
 from bankloom.schema import tables
@@ -27,23 +33,47 @@ from bankloom.schema.documents import DOCUMENTS
 from bankloom.scratch import materialize
 from bankloom.session import run_concurrently
 from bankloom.sources.landing import FILE_ORDER, files_of_kind
+from bankloom.sources.stored_files import with_content
 from bankloom.sources.warehouse import Run, Warehouse
 
-FILE_KINDS = ("transactions", "liabilities", "recurring_transactions", "asset_report")
+REPORT = "asset_report"
+FILE_KINDS = ("transactions", "liabilities", "recurring_transactions", REPORT)
 
 _SNAPSHOT = ("import_key", "kind", "token_id", "bank", "file_name", "file_path", "fetched_at", "landed_at")
+_VERDICT = {
+    "first_pos": "INT",
+    "problem": "STRING",
+    "detail": "STRING",
+    "body": "STRING",
+    "n_records": "BIGINT",
+    "asset_report_id": "STRING",
+}
 _STRETCH_RECORDS = 256
-# In the ledger, an asset report counts for the transactions nested in it.
-_ASSET_TRANSACTIONS = "flatten(flatten(asset_report[0].report_items.accounts).transactions)"
+
+
+@dataclass(frozen=True)
+class Checked:
+    """Parsed snapshots. ``verdicts`` has a row for each file or page, with its ``n_records`` or its ``problem``."""
+
+    verdicts: DataFrame
+    records: DataFrame | None
+    reports: ReportParts | None
+
+    def valid(self) -> DataFrame:
+        """One row for each snapshot that has no problem on any page."""
+        snapshots = self.verdicts.groupBy(*_SNAPSHOT, "asset_report_id")
+        judged = snapshots.agg(F.expr("every(problem IS NULL) AS is_valid"), F.expr("sum(n_records) AS n_records"))
+        return judged.where("is_valid")
 
 
 @dataclass(frozen=True)
 class Admission:
-    """The snapshots that a run has entered in the ledger, and how many there are of each kind."""
+    """The snapshots that a run has entered in the ledger, how many there are of each kind, and those it rejected."""
 
-    checked: DataFrame
+    checked: Checked
     admitted: DataFrame
     counts: dict[str, int]
+    rejected: DataFrame | None = None
 
     def records(self, kind: str) -> DataFrame:
         """The admitted records of one kind, tagged with their import as ``fetch_id``.
@@ -51,9 +81,9 @@ class Admission:
         A snapshot is joined to its id a stretch at a time, so a huge one does not end up in one task.
         """
         stretches = f"explode(sequence(0, n_records DIV {_STRETCH_RECORDS})) AS stretch"
-        import_ids = self.admitted.selectExpr("file_path", "import_id AS fetch_id", stretches)
+        import_ids = self.admitted.where(f"kind = '{kind}'").selectExpr("file_path", "import_id AS fetch_id", stretches)
         return (
-            self.checked.where(f"kind = '{kind}' AND row_pos IS NOT NULL")
+            self.checked.records.where(f"kind = '{kind}' AND row_pos IS NOT NULL")
             .withColumn("stretch", F.expr(f"row_pos DIV {_STRETCH_RECORDS}"))
             .join(import_ids, ["file_path", "stretch"])
             .selectExpr("fetch_id", "row_pos", "fetched_at", "token_id", "bank", "file_path", f"{kind}.*")
@@ -61,8 +91,14 @@ class Admission:
 
     def load(self, run: Run) -> None:
         """Merge the records into their tables. Kinds share no table, so they go side by side."""
-        loads = [partial(LOADERS[kind].load, run, self.records(kind), ["fetch_id"]) for kind in self.counts]
-        run_concurrently(run.warehouse.spark, loads)
+        run_concurrently(run.warehouse.spark, [partial(self._load, run, kind) for kind in self.counts])
+
+    def _load(self, run: Run, kind: str) -> None:
+        if kind != REPORT:
+            return LOADERS[kind].load(run, self.records(kind), ["fetch_id"])
+        import_ids = self.admitted.selectExpr("file_path", "import_id AS fetch_id")
+        parts = ReportParts(*(rows.join(import_ids, "file_path") for rows in self.checked.reports))
+        return load_report_parts(run, parts, ["fetch_id"])
 
 
 def import_files(
@@ -79,7 +115,7 @@ def import_files(
 
 
 def rebuild_tables(warehouse: Warehouse, files: DataFrame, clock: datetime | None = None) -> None:
-    """Drop and recreate the file tables and load all files. Readers switch over in one step."""
+    """Drop and recreate the file tables and load all files but withdrawn ones. Readers switch over in one step."""
     with warehouse.run(clock) as run:
         for table in (*tables.FILE_TABLES, tables.ASSET_IMPORTS, tables.REJECTED_FILES):
             run.drop(table)
@@ -89,34 +125,78 @@ def rebuild_tables(warehouse: Warehouse, files: DataFrame, clock: datetime | Non
 
 
 def admit_files(run: Run, files: DataFrame, kinds: Sequence[str], order: Sequence[str] = FILE_ORDER) -> Admission:
-    """``admit`` for landed files. Asset reports are known by path, all other kinds by name."""
-    import_key = "IF(kind = 'asset_report', file_path, file_name)"
-    snapshots = spread(files_of_kind(files, *kinds)).selectExpr(
-        "*", f"{import_key} AS import_key", "CAST(NULL AS BIGINT) AS token_id", "0 AS first_pos"
-    )
-    documents = with_document(worth_parsing(run, snapshots)).withColumn("problem", corruption())
-    return admit(run, documents, kinds, order)
+    """``admit`` for landed files, read or only listed. Asset reports are known by path, all other kinds by name."""
+    snapshots = _as_snapshots(files, kinds)
+    new = worth_parsing(run, spread(snapshots)) if "body" in files.columns else not_imported(run, snapshots)
+    return admit(run, _check_snapshots(new, kinds), order)
+
+
+def check_files(files: DataFrame, kinds: Sequence[str]) -> Checked:
+    """``check`` for landed files, whether they were imported before or not."""
+    return _check_snapshots(_as_snapshots(files, kinds), kinds)
+
 
+def _as_snapshots(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    import_key = f"IF(kind = '{REPORT}', file_path, file_name) AS import_key"
+    return files_of_kind(files, *kinds).selectExpr("*", import_key, "bigint(NULL) AS token_id", "0 AS first_pos")
 
-def admit(run: Run, snapshots: DataFrame, kinds: Sequence[str], order: Sequence[str]) -> Admission:
-    """Enter the first valid snapshot of each new ``import_key`` in the ledger, and quarantine bad ones.
 
-    A snapshot is all rows of one ``file_path``: a whole file, or the pages of a fetch. Each row has
-    the ledger's descriptive columns, its ``body`` as ``with_document`` parses it, the position of its
-    first record (``first_pos``), and the ``problem`` that kept it from parsing, if any.
+def _check_snapshots(snapshots: DataFrame, kinds: Sequence[str]) -> Checked:
+    others = snapshots.where(f"kind != '{REPORT}'") if REPORT in kinds else snapshots
+    if "body" not in others.columns:
+        others = with_content(others).withColumn("body", F.col("content").cast("STRING"))
+    documents = with_document(others).withColumn("problem", corruption())
+    return check(documents, snapshots.where(f"kind = '{REPORT}'"), kinds)
+
+
+def check(documents: DataFrame, reports: DataFrame, kinds: Sequence[str]) -> Checked:
+    """Parse and validate snapshots, which have the ledger's descriptive columns.
+
+    A snapshot is all rows of one ``file_path``: a whole file, or the pages of a fetch. ``reports`` are the asset
+    reports, unparsed. Each row of ``documents`` has its ``body`` as ``with_document`` parses it, the position of
+    its first record (``first_pos``), and the ``problem`` that kept it from parsing, if any.
     """
-    identity = list(dict.fromkeys([*_SNAPSHOT, *order]))
-    checked = materialize(_one_row_per_record(_check(snapshots, kinds), kinds, identity))
+    other_kinds = [kind for kind in kinds if kind != REPORT]
+    verdicts = [reports.selectExpr(*_SNAPSHOT, *(f"CAST(NULL AS {sql}) {n}" for n, sql in _VERDICT.items())).limit(0)]
+
+    def check_documents() -> DataFrame | None:
+        if not other_kinds:
+            return None
+        records = materialize(_one_row_per_record(_check(documents, other_kinds), other_kinds))
+        verdicts.append(records.where("n_records IS NOT NULL OR problem IS NOT NULL"))
+        return records
+
+    def check_reports() -> ReportParts | None:
+        if REPORT not in kinds or (chunks := materialize(in_chunks(reports))).isEmpty():
+            return None
+        nested = read_nested(chunks, DOCUMENTS[REPORT], REPORT_IDS)
+        parts = ReportParts.of_documents(nested)
+        verdicts.append(materialize(_report_verdicts(chunks, nested.problems(), parts)))
+        return parts
+
+    records, parts = run_concurrently(documents.sparkSession, [check_documents, check_reports])
+    return Checked(reduce(DataFrame.union, (rows.select(*_SNAPSHOT, *_VERDICT) for rows in verdicts)), records, parts)
 
-    verdicts = (
-        checked.where("n_records IS NOT NULL OR problem IS NOT NULL")
-        .groupBy(*identity, "asset_report_id")
-        .agg(F.expr("every(problem IS NULL) AS is_valid"), F.expr("sum(n_records) AS n_records"))
+
+def admit(run: Run, checked: Checked, order: Sequence[str]) -> Admission:
+    """Enter the first valid snapshot of each new ``import_key`` in the ledger, and quarantine bad ones."""
+    admitted, counts = enter_snapshots(run, earliest(not_imported(run, checked.valid()), ["import_key"], order), order)
+    rejected = _rejected(run, checked.verdicts, admitted, order)
+    run.append(tables.REJECTED_FILES, unseen(rejected, run.read(tables.REJECTED_FILES), tables.REJECTED_FILES.key))
+    return Admission(checked, admitted, counts, rejected)
+
+
+def _report_verdicts(chunks: DataFrame, problems: DataFrame, parts: ReportParts) -> DataFrame:
+    """In the ledger a report counts for its transactions. The quarantine keeps a body only if it is one chunk."""
+    return (
+        chunks.where("start = 0")
+        .join(problems, "file_path", "left")
+        .withColumn("body", F.expr("IF(is_last AND problem IS NOT NULL, string(content), NULL)"))
+        .join(parts.reports.select("file_path", "asset_report_id"), "file_path", "left")
+        .join(parts.transactions.groupBy("file_path").count(), "file_path", "left")
+        .withColumns({"first_pos": F.lit(0), "n_records": F.expr("coalesce(count, 0)")})
+        .select(*_SNAPSHOT, *_VERDICT)
     )
-    valid = not_imported(run, verdicts.where("is_valid"))
-    admitted, counts = enter_snapshots(run, earliest(valid, ["import_key"], order), order)
-    run.append(tables.REJECTED_FILES, _newly_rejected(run, checked, admitted, order))
-    return Admission(checked, admitted, counts)
 
 
 def _check(snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -131,39 +211,36 @@ def _check(snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:
     )
 
 
-def _one_row_per_record(checked: DataFrame, kinds: Sequence[str], identity: Sequence[str]) -> DataFrame:
+def _one_row_per_record(checked: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """A file or page without records keeps one row. Its first row alone carries ``n_records``."""
-    counted = (_ASSET_TRANSACTIONS if kind == "asset_report" else kind for kind in kinds)
     rows = checked.selectExpr(
-        *identity,
+        *_SNAPSHOT,
         *kinds,
         "first_pos",
         "problem",
         "detail",
         "IF(problem IS NULL, NULL, body) AS body",
-        f"coalesce({', '.join(f'array_size({records})' for records in counted)}) AS n_records",
+        f"coalesce({', '.join(f'array_size({kind})' for kind in kinds)}) AS n_records",
         "CAST(NULL AS INT) AS row_pos",
     )
     for kind in kinds:
         rows = rows.selectExpr(f"* EXCEPT ({kind})", f"posexplode_outer({kind}) AS (pos, {kind})")
         rows = rows.selectExpr("* EXCEPT (pos, row_pos)", "coalesce(first_pos + pos, row_pos) AS row_pos")
-    report_id = "asset_report.asset_report_id" if "asset_report" in kinds else "CAST(NULL AS STRING)"
     return rows.selectExpr(
         "* EXCEPT (n_records)",
         "IF(row_pos > first_pos, NULL, n_records) AS n_records",
-        f"{report_id} AS asset_report_id",
+        "CAST(NULL AS STRING) AS asset_report_id",
     )
 
 
-def _newly_rejected(run: Run, checked: DataFrame, admitted: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Bad snapshots, unless their name had already loaded or they are in quarantine already."""
+def _rejected(run: Run, verdicts: DataFrame, admitted: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Bad snapshots, unless their name had already loaded."""
     place = f"struct({', '.join(order)})"
-    rejected = (
-        earliest(not_imported(run, checked.where("problem IS NOT NULL")), ["file_path"], ["first_pos"])
+    return (
+        earliest(not_imported(run, verdicts.where("problem IS NOT NULL")), ["file_path"], ["first_pos"])
         .join(admitted.selectExpr("import_key", f"{place} AS loaded_at"), "import_key", "left")
         .where(f"loaded_at IS NULL OR {place} < loaded_at")
     )
-    return unseen(rejected, run.read(tables.REJECTED_FILES), tables.REJECTED_FILES.key)
 
 
 def file_statuses(warehouse: Warehouse, files: DataFrame, kinds: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.functions.times import time_literal
 from bankloom.jobs.loaders import LOADERS, stamped
 from bankloom.operators.key_filters import KeyFilter
 from bankloom.operators.merge import unseen
@@ -26,14 +27,40 @@ def read_ledger(source: Warehouse | Run) -> DataFrame:
     return source.read(tables.IMPORTS).unionByName(source.read(tables.ASSET_IMPORTS), allowMissingColumns=True)
 
 
+def ever_imported(run: Run) -> DataFrame:
+    """The ledger together with the imports that were withdrawn from it."""
+    return read_ledger(run).unionByName(run.read(tables.WITHDRAWN_IMPORTS), allowMissingColumns=True)
+
+
 def not_imported(run: Run, snapshots: DataFrame) -> DataFrame:
-    """The rows whose ``import_key`` is not in the ledger."""
-    return unseen(snapshots, read_ledger(run), ["import_key"])
+    """The rows whose ``import_key`` has never been in the ledger."""
+    return unseen(snapshots, ever_imported(run), ["import_key"]) if _has_imported(run) else snapshots
+
+
+def _has_imported(run: Run) -> bool:
+    return any(map(run.has_data, (tables.IMPORTS, tables.ASSET_IMPORTS, tables.WITHDRAWN_IMPORTS)))
+
+
+def withdraw(run: Run, imports: DataFrame, how: str) -> None:
+    """Keep the rows that this run has removed from a ledger, so that their snapshots do not count as new."""
+    stamps = {"withdrawal": F.lit(how), "withdrawn_at": time_literal(run.clock)}
+    run.append(tables.WITHDRAWN_IMPORTS, imports.withColumns(stamps))
+
+
+def append_to_ledgers(run: Run, imports: DataFrame, kinds: Sequence[str]) -> None:
+    """Append complete ledger rows, each to the ledger of its kind."""
+    for ledger in (tables.IMPORTS, tables.ASSET_IMPORTS):
+        if own_kinds := [kind for kind in kinds if LOADERS[kind].ledger is ledger]:
+            run.append(ledger, imports.where(F.col("kind").isin(own_kinds)))
+
+
+def has_typed_fetches(run: Run) -> bool:
+    return bool(run.counter(_HAS_OWN_IDS, default=0))
 
 
 def worth_parsing(run: Run, snapshots: DataFrame) -> DataFrame:
     """All rows that are ``not_imported`` and few others, chosen where they lie so that no body is shuffled."""
-    if not run.has_data(tables.IMPORTS) and not run.has_data(tables.ASSET_IMPORTS):
+    if not _has_imported(run):
         return snapshots
     new_keys = materialize(not_imported(run, snapshots.select("import_key")))
     return snapshots.where(KeyFilter.of(new_keys, "import_key").passes(F.col("import_key")))
@@ -44,30 +71,30 @@ def enter_snapshots(run: Run, snapshots: DataFrame, order: Sequence[str]) -> tup
 
     Returns the snapshots with their ``import_id``, and how many there are of each kind.
     """
-    if run.counter(_HAS_OWN_IDS, default=0):
+    if has_typed_fetches(run):
         raise ValueError(_MIXED)
     first_id = run.counter(_LAST_IMPORT_ID, default=0) + 1
     numbered = materialize(with_increasing_ids(snapshots, order, "import_id", first_id))
     by_kind = numbered.groupBy("kind").agg(F.expr("count(*) AS n"), F.expr("max(import_id) AS last_id")).collect()
     if by_kind:
         run.set_counter(_LAST_IMPORT_ID, max(row.last_id for row in by_kind))
-    for ledger in (tables.IMPORTS, tables.ASSET_IMPORTS):
-        if kinds := [row.kind for row in by_kind if LOADERS[row.kind].ledger is ledger]:
-            run.append(ledger, _described(run, numbered.where(F.col("kind").isin(kinds))))
+    append_to_ledgers(run, _described(run, numbered), [row.kind for row in by_kind])
     return numbered, {row.kind: row.n for row in by_kind}
 
 
-def enter_fetches(run: Run, kind: str, fetches: DataFrame) -> None:
+def enter_fetches(run: Run, kind: str, fetches: DataFrame, any_known: bool) -> None:
     """Add or update typed fetches, which already have their ``import_id``."""
     if run.counter(_LAST_IMPORT_ID, default=0):
         raise ValueError(_MIXED)
     run.set_counter(_HAS_OWN_IDS, 1)
-    run.upsert(LOADERS[kind].ledger, _described(run, fetches))
+    store = run.upsert if any_known else run.append
+    store(LOADERS[kind].ledger, _described(run, fetches))
 
 
 def restart_numbering(run: Run) -> None:
-    """For a run that has dropped the ledgers and every table that refers to them."""
-    run.set_counter(_LAST_IMPORT_ID, 0)
+    """For a run that has dropped the ledgers and every table that refers to them. Withdrawn imports keep their ids."""
+    withdrawn = run.read(tables.WITHDRAWN_IMPORTS)
+    run.set_counter(_LAST_IMPORT_ID, withdrawn.agg(F.max("import_id")).first()[0] or 0)
     run.set_counter(_HAS_OWN_IDS, 0)
 
 

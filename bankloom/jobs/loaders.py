@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,12 @@ from bankloom.functions.times import time_literal
 from bankloom.operators import merge, normalize
 from bankloom.schema import tables
 from bankloom.schema.tables import Table, VersionedTables
-from bankloom.sources.warehouse import Run
+from bankloom.scratch import materialize
+from bankloom.session import run_concurrently
+from bankloom.sources.warehouse import Run, Written
+
+# The kinds whose displaced versions are kept.
+VERSIONED_KINDS = {"transactions": tables.TRANSACTION_TABLES, "liabilities": tables.CREDIT_TABLES}
 
 
 def stamped(run: Run, rows: DataFrame) -> DataFrame:
@@ -26,25 +32,58 @@ def stamped(run: Run, rows: DataFrame) -> DataFrame:
 
 
 def _replace(run: Run, target: VersionedTables, records: DataFrame, order: Sequence[str]) -> None:
-    """One write gives current rows and history. Children are read off those files and stay in their partitions.
+    """One write gives current rows and history, while the stored versions of their keys are archived.
 
-    Whatever is incoming replaces what is stored, even if it was fetched earlier.
+    Whatever is incoming replaces what is stored, even if it was fetched earlier. Children are read off
+    the written files, so they lie together as their parents do.
     """
     key, order = target.current.key, [*order, "row_pos"]
-    versions = stamped(run, merge.tagged_versions(records, key, order))
-    current, history = run.write_split(versions, "is_current", target.current, target.history, target.child_list)
+
+    def write_versions() -> list[Written]:
+        versions = stamped(run, merge.tagged_versions(records, key, order))
+        return run.write_split(versions, "is_current", target.current, target.history, target.child_list)
+
+    steps = [write_versions, partial(_archive_stored, run, target, records, order)]
+    written, _ = run_concurrently(run.warehouse.spark, steps)
+    pairs = ((target.current, target.children), (target.history, target.children_history))
+    for (parents, children), versions in zip(pairs, written):
+        run.append(parents, versions)
+        run.append(children, _children(target, versions.rows), are_clustered=True)
+
+
+def _archive_stored(run: Run, target: VersionedTables, records: DataFrame, order: Sequence[str]) -> None:
+    if not run.has_data(target.current):
+        return
+    key = list(target.current.key)
+    displacing = materialize(merge.displacing_imports(records, key, order))
+
+    def archive(table: Table, history: Table) -> None:
+        if (taken := run.take(table, displacing.select(*key))) is not None:
+            run.append(table, taken.join(displacing, key, "left_anti"), are_clustered=True)
+            run.append(history, stamped(run, taken.drop("file_import_id").join(displacing, key)))
+
+    pairs = ((target.current, target.history), (target.children, target.children_history))
+    run_concurrently(run.warehouse.spark, [partial(archive, *pair) for pair in pairs])
+
+
+def _children(target: VersionedTables, versions: DataFrame) -> DataFrame:
+    key = target.current.key
     owners = (name for name in ("account_id", "token_id") if name in target.children.columns and name not in key)
-    inherited = [*owners, "_part"]
-    children, old_children = (merge.children_of(v.rows, key, target.child_list, *inherited) for v in (current, history))
-    replaced = run.upsert(target.current, current, {target.children: children})
-    run.append(target.history, history)
-    run.append(target.children_history, old_children)
+    return merge.children_of(versions, key, target.child_list, *owners)
 
-    if replaced:
-        archives = {target.current: target.history, target.children: target.children_history}
-        displacing = merge.sized_against(merge.displacing_imports(records, key, order), run.read(target.current))
-        for table, rows in replaced.items():
-            run.append(archives[table], stamped(run, rows.drop("file_import_id").join(displacing, list(key))))
+
+def append_to_history(run: Run, kind: str, records: DataFrame) -> None:
+    """Store versions as history under their own import, for the caller to give them their place.
+
+    Where a deleted import has left such a version behind, without its origin, that one is replaced.
+    """
+    target = VERSIONED_KINDS[kind]
+    flat = normalize.flatten_transactions(records) if kind == "transactions" else records
+    versions = stamped(run, flat.selectExpr("*", "fetch_id AS source_fetch_id", "fetch_id AS file_import_id"))
+    left_behind = materialize(versions.selectExpr(*target.current.key, "row_pos", "bigint(NULL) AS source_fetch_id"))
+    for table, rows in ((target.history, versions), (target.children_history, _children(target, versions))):
+        run.remove(table, left_behind)
+        run.append(table, rows)
 
 
 def _keep_first(run: Run, table: Table, records: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -84,17 +123,20 @@ def _load_series(run: Run, records: DataFrame, order: Sequence[str]) -> None:
 
 
 def _load_asset_reports(run: Run, reports: DataFrame, order: Sequence[str]) -> None:
+    load_report_parts(run, normalize.ReportParts.of_rows(reports), order)
+
+
+def load_report_parts(run: Run, parts: normalize.ReportParts, order: Sequence[str]) -> None:
     """Each level keeps its own first version, so children of a known parent still load."""
-    levels = (
-        (tables.ASSET_REPORT, stamped(run, reports), ()),
-        (tables.ASSET_ITEM, normalize.asset_items(reports), normalize.ITEM_POSITION),
-        (tables.ASSET_ACCOUNT, normalize.asset_accounts(reports), normalize.ACCOUNT_POSITION),
-        (tables.ASSET_TRANSACTION, normalize.asset_transactions(reports), normalize.ENTRY_POSITION),
-    )
-    for table, records, position in levels:
-        _keep_first(run, table, records, [*order, *position])
-    balances = normalize.asset_balances(reports).withColumnRenamed("fetch_id", "file_import_id")
-    run.append(tables.ASSET_HISTORICAL_BALANCE, balances)
+    levels = {
+        tables.ASSET_REPORT: stamped(run, parts.reports),
+        tables.ASSET_ITEM: parts.items,
+        tables.ASSET_ACCOUNT: parts.accounts,
+        tables.ASSET_TRANSACTION: parts.transactions,
+    }
+    for table, records in levels.items():
+        _keep_first(run, table, records, [*order, "position"])
+    run.append(tables.ASSET_HISTORICAL_BALANCE, parts.balances.withColumnRenamed("fetch_id", "file_import_id"))
 
 
 def _category_records(document: Column) -> Column:
@@ -110,11 +152,6 @@ def _series_records(document: Column) -> Column:
     )
 
 
-def _report_records(document: Column) -> Column:
-    report = document["report"]
-    return F.array(report.withField("report_items", report["items"]).dropFields("items"))
-
-
 @dataclass(frozen=True)
 class Loader:
     """``records`` finds the array of records in a typed document; ``label`` describes its imports."""
@@ -131,5 +168,5 @@ LOADERS = {
     "transactions": Loader(_load_transactions, "Transactions"),
     "liabilities": Loader(_load_credit, "Liabilities", lambda document: document["credit"]),
     "recurring_transactions": Loader(_load_series, "Transactions", _series_records),
-    "asset_report": Loader(_load_asset_reports, "Asset report", _report_records, tables.ASSET_IMPORTS),
+    "asset_report": Loader(_load_asset_reports, "Asset report", ledger=tables.ASSET_IMPORTS),
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.file_names import snapshot_name
 from bankloom.functions.times import time_literal
-from bankloom.jobs.imports import admit
-from bankloom.jobs.ledger import read_ledger
+from bankloom.jobs.imports import REPORT, Checked, admit, check
+from bankloom.jobs.ledger import ever_imported
 from bankloom.jobs.loaders import LOADERS
 from bankloom.operators.documents import TOO_LARGE, corruption, with_document
 from bankloom.operators.logins import linked, without_token
-from bankloom.operators.merge import unseen
+from bankloom.operators.merge import stored_for, unseen
 from bankloom.schema import tables
 from bankloom.scratch import temporary_scratch
 from bankloom.sources.provider import FETCH_KEY, PAGED_KIND, Provider
@@ -25,9 +26,17 @@ from bankloom.sources.warehouse import Run, Warehouse
 REFRESHED_KINDS = ("accounts", "transactions", "liabilities")
 LOGIN_KINDS = (*REFRESHED_KINDS, "recurring_transactions", "asset_report")
 
+
+@dataclass(frozen=True, eq=False)
+class ReplyFeed(Feed):
+    """A feed of the provider's replies, and the kinds that are fetched for it page by page."""
+
+    paged_kinds: tuple[str, ...]
+
+
 # One line for each call. A failed call of a paged fetch closes its snapshot, even an empty one. Other
 # failed calls give no snapshot, and are noted under a kind of their own.
-REPLIES = Feed(
+REPLIES = ReplyFeed(
     "replies",
     {
         "token_id": "BIGINT",
@@ -39,11 +48,14 @@ REPLIES = Feed(
     },
     order=("token_id", "page_offset"),
     indexed=("token_id", "kind", "fetched_at", "bank", "asked_kind", "page_offset", "error_code"),
+    paged_kinds=(PAGED_KIND,),
 )
 FAILED_CALLS = "failed_calls"
 
 # Two logins at one bank can be fetched in the same second, so a file name would not tell them apart.
 IMPORT_KEY = "concat_ws('/', 'provider', token_id, kind, fetched_at)"
+# The login of an import that was fetched, and null for any other.
+FETCHED_FOR = r"try_cast(regexp_extract(import_key, r'^provider/(-?[0-9]+)/[a-z_]+/[0-9 :.-]+\z', 1) AS BIGINT)"
 
 
 def schedule_all(logins: DataFrame, run_at: datetime, kinds: Sequence[str] = REFRESHED_KINDS) -> DataFrame:
@@ -51,7 +63,9 @@ def schedule_all(logins: DataFrame, run_at: datetime, kinds: Sequence[str] = REF
     return logins.select("token_id", F.explode(F.lit(list(kinds))).alias("kind"), time_literal(run_at).alias("run_at"))
 
 
-def fetch_and_land(provider: Provider, logins: DataFrame, schedule: DataFrame, landing: LandingArea) -> None:
+def fetch_and_land(
+    provider: Provider, logins: DataFrame, schedule: DataFrame, landing: LandingArea, feed: ReplyFeed = REPLIES
+) -> None:
     """Make the scheduled fetches of logins that have a token, and land each reply unchanged.
 
     Replies go from the provider straight into the landing area, which is their only copy. A failed
@@ -59,23 +73,24 @@ def fetch_and_land(provider: Provider, logins: DataFrame, schedule: DataFrame, l
     made again; one that failed without any is.
     """
     fetches = schedule.select(*FETCH_KEY).join(linked(logins), "token_id")
-    earlier = _by_fetch(landing.index(REPLIES)).groupBy(*FETCH_KEY).agg(F.expr("any(is_snapshot) AS has_snapshot"))
+    earlier = _by_fetch(landing.index(feed)).groupBy(*FETCH_KEY).agg(F.expr("any(is_snapshot) AS has_snapshot"))
     due = fetches.join(earlier, list(FETCH_KEY), "left").where("has_snapshot IS NOT TRUE")
     with temporary_scratch(landing.spark):
-        calls = provider.answer(due.selectExpr(*FETCH_KEY, "access_token", "bank_name AS bank", "has_snapshot"))
+        asked = due.selectExpr(*FETCH_KEY, "access_token", "bank_name AS bank", "has_snapshot")
+        calls = provider.answer(asked, feed.paged_kinds).withColumn("is_paged", F.col("kind").isin(*feed.paged_kinds))
         # A fetch that fails again has been noted already.
         lines = calls.where("has_snapshot IS NULL OR error_code IS NULL").selectExpr(
             "* EXCEPT (kind)",
-            f"IF(error_code IS NULL OR kind = '{PAGED_KIND}', kind, '{FAILED_CALLS}') AS kind",
+            f"IF(error_code IS NULL OR is_paged, kind, '{FAILED_CALLS}') AS kind",
             "kind AS asked_kind",
             "run_at AS fetched_at",
         )
-        landing.land(REPLIES, lines)
+        landing.land(feed, lines)
 
 
-def report_failures(run: Run, landing: LandingArea, logins: DataFrame | None = None) -> None:
+def report_failures(run: Run, landing: LandingArea, logins: DataFrame | None = None, feed: Feed = REPLIES) -> None:
     """Store the failed calls that the landing area knows of, and the logins that cannot be fetched."""
-    failed = _by_fetch(landing.index(REPLIES)).where("error_code IS NOT NULL")
+    failed = _by_fetch(landing.index(feed)).where("error_code IS NOT NULL")
     run.append(tables.FAILED_FETCHES, unseen(failed, run.read(tables.FAILED_FETCHES), FETCH_KEY))
     if logins is not None:
         run.overwrite(tables.SKIPPED_LOGINS, without_token(logins))
@@ -88,9 +103,10 @@ def import_landed(
     clock: datetime | None = None,
     logins: DataFrame | None = None,
 ) -> None:
-    """Load the landed snapshots of those kinds that are neither loaded nor rejected yet, and report failures.
+    """Load the landed snapshots of those kinds that were never loaded or rejected, and report failures.
 
     Accounts are committed before anything else. Kinds without tables, such as investments, stay landed.
+    An import that was deleted or undone does not come back.
     """
     with warehouse.run(clock) as run:
         report_failures(run, landing, logins)
@@ -125,26 +141,39 @@ def _load_landed(run: Run, landing: LandingArea, kinds: Sequence[str]) -> None:
     """Validate and load by fetch time and then by login. Only deliveries with something new are opened."""
     is_wanted, deliveries = F.col("kind").isin(*kinds), landing.deliveries(REPLIES)
     if len(deliveries) > 1:
-        settled = read_ledger(run).select("file_path").union(run.read(tables.REJECTED_FILES).select("file_path"))
+        settled = ever_imported(run).select("file_path").union(run.read(tables.REJECTED_FILES).select("file_path"))
         landed = landing.index(REPLIES).where(is_wanted).withColumn("file_path", F.expr(IMPORT_KEY))
         deliveries = [row[0] for row in unseen(landed, settled, ["file_path"]).select("delivery").distinct().collect()]
     if deliveries:
         lines = landing.read(REPLIES, deliveries=deliveries).where(is_wanted)
-        admit(run, _as_snapshots(lines), kinds, ["fetched_at", "token_id", "kind"]).load(run)
+        admit(run, _check_lines(lines, kinds), ["fetched_at", "token_id", "kind"]).load(run)
 
 
-def _as_snapshots(lines: DataFrame) -> DataFrame:
-    """Landed replies in the form that imports take. The pages of a fetch stay separate rows."""
-    is_page = F.col("kind") == PAGED_KIND
-    page = F.expr("IF(body IS NULL, array(), try_variant_get(document, '$.transactions', 'ARRAY<VARIANT>'))")
-    page_problem = F.expr(f"IF(body IS NOT NULL AND document IS NULL, '{TOO_LARGE}', NULL)")
-    return with_document(lines).withColumns(
+def check_landed(landing: LandingArea, wanted: DataFrame, kinds: Sequence[str]) -> Checked:
+    """Parse and validate the landed snapshots that have a ``wanted`` row's ``file_path``."""
+    indexed = landing.index(REPLIES).withColumn("file_path", F.expr(IMPORT_KEY))
+    deliveries = [row[0] for row in stored_for(indexed, wanted, ["file_path"]).select("delivery").distinct().collect()]
+    lines = landing.read(REPLIES, deliveries=deliveries).withColumn("file_path", F.expr(IMPORT_KEY))
+    return _check_lines(stored_for(lines.where(F.col("kind").isin(*kinds)), wanted, ["file_path"]), kinds)
+
+
+def _check_lines(lines: DataFrame, kinds: Sequence[str]) -> Checked:
+    """``check`` for landed replies. The pages of a fetch stay separate rows."""
+    snapshots = lines.withColumns(
         {
-            "records": F.when(is_page, page).otherwise(F.col("records")),
             **dict.fromkeys(("import_key", "file_path"), F.expr(IMPORT_KEY)),
             "file_name": snapshot_name(F.col("kind"), F.col("bank"), F.col("fetched_at")),
             "landed_at": F.col("fetched_at"),
             "first_pos": F.col("page_offset"),
+        }
+    )
+    is_page, is_report = F.col("kind") == PAGED_KIND, F.col("kind") == REPORT
+    page = F.expr("IF(body IS NULL, array(), try_variant_get(document, '$.transactions', 'ARRAY<VARIANT>'))")
+    page_problem = F.expr(f"IF(body IS NOT NULL AND document IS NULL, '{TOO_LARGE}', NULL)")
+    documents = with_document(snapshots.where(~is_report)).withColumns(
+        {
+            "records": F.when(is_page, page).otherwise(F.col("records")),
             "problem": F.when(is_page, page_problem).otherwise(corruption()),
         }
     )
+    return check(documents, snapshots.where(is_report), kinds)

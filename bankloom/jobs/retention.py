@@ -1,45 +1,51 @@
-"""Delete imports, reports and the data of unlinked logins, and compact what remains."""
+"""Delete imports, reports and the data of unlinked logins."""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.jobs.ledger import withdraw
+from bankloom.jobs.refresh import FETCHED_FOR
 from bankloom.operators.logins import linked
 from bankloom.schema import tables
 from bankloom.schema.tables import Reference, Table
 from bankloom.scratch import materialize
-from bankloom.sources.warehouse import Run, Warehouse, partition_name
+from bankloom.sources.warehouse import Run, Warehouse
 
 
 def delete_imports(warehouse: Warehouse, imports: DataFrame) -> None:
     """Remove imports (``import_id``), the rows tagged with them, and those rows' children.
 
-    Versions that these imports displaced are not restored.
+    Versions that these imports displaced are not restored; ``undo_imports`` does that. The same commit
+    moves the imports to ``withdrawn_imports``, so no later run loads them again unasked.
     """
     with warehouse.run() as run:
-        _cascade(run, tables.IMPORTS, imports)
+        if (deleted := _cascade(run, tables.IMPORTS, imports)) is not None:
+            withdraw(run, deleted, "deleted")
 
 
 def delete_reports(warehouse: Warehouse, reports: DataFrame) -> None:
     """Remove asset reports (``asset_report_id``) and all that belongs to them.
 
     That includes accounts which later reports also name, and the ledger rows, so that a deleted
-    report can be loaded again.
+    report's file can be imported again. A report that was fetched stays withdrawn, or the next refresh
+    would bring it back from the landing area.
     """
     with warehouse.run() as run:
-        _cascade(run, tables.ASSET_REPORT, reports)
+        if (deleted := _cascade(run, tables.ASSET_REPORT, reports)) is not None:
+            fetched = run.read(tables.ASSET_IMPORTS).where(f"{FETCHED_FOR} IS NOT NULL OR file_path IS NULL")
+            withdraw(run, fetched.join(deleted, "asset_report_id", "left_semi"), "deleted")
 
 
-def _cascade(run: Run, root: Table, keys: DataFrame) -> None:
-    """Write anew only the folders that hold a row to delete or to clear. Without a match, nothing changes."""
+def _cascade(run: Run, root: Table, keys: DataFrame) -> DataFrame | None:
+    """Write anew only the files that hold a row to delete or to clear. Returns the rows deleted from ``root``."""
     keys = materialize(keys.select(*root.key).distinct())
-    if run.remove(root, keys) is None:
-        return
+    if (roots := run.remove(root, keys)) is None:
+        return None
     deleted = {root: keys}
     for table in (*tables.LOADED_TABLES, tables.LOADED_POSITIONS):
         gone = {ref: deleted[ref.parent].toDF(*ref.columns) for ref in table.references if ref.parent in deleted}
@@ -53,9 +59,10 @@ def _cascade(run: Run, root: Table, keys: DataFrame) -> None:
                 remaining = remaining.join(parents, list(reference.columns), "left_anti")
             else:
                 remaining = _cleared(remaining, reference, parents)
-        run.append(table, remaining)
+        run.append(table, remaining, are_clustered=True)
         if any(reference.parent is table for child in tables.LOADED_TABLES for reference in child.references):
             deleted[table] = materialize(reduce(DataFrame.unionByName, removed))
+    return roots
 
 
 def _cleared(rows: DataFrame, reference: Reference, gone: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def purge_unlinked(warehouse: Warehouse, contents: Mapping[Table, DataFrame], lo
     """Store fetched records or loaded transactions anew, without the logins that are gone or have no token.
 
     Rows that name no login stay. Returns what was removed, per table and login. The superseded files
-    stay on storage until they are expired; see ``Warehouse.unused_folders``.
+    stay on storage until they are expired; see ``Warehouse.unused_paths``.
     """
     kept_logins = linked(logins).select("token_id")
     removed = []
@@ -99,18 +106,3 @@ def purge_unlinked(warehouse: Warehouse, contents: Mapping[Table, DataFrame], lo
             "last_fetched_at",
         )
     )
-
-
-def compact(warehouse: Warehouse) -> list[str]:
-    """Make every partition one folder, and name the tables that changed.
-
-    Commits already keep small folders from piling up, so this only tidies further.
-    """
-    compacted = []
-    with warehouse.run() as run:
-        for name, folders in warehouse.manifest().tables.items():
-            n_folders = Counter(map(partition_name, folders))
-            if scattered := [folder for folder in folders if n_folders[partition_name(folder)] > 1]:
-                run.join_folders(warehouse.tables()[name], scattered)
-                compacted.append(name)
-    return compacted

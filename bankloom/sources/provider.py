@@ -1,14 +1,14 @@
 """Ask the bank data provider for documents and pages, live or from recorded replies.
 
-A *fetch* is one login, kind and run time. A *call* asks for one page of a fetch; all kinds but
-transactions have a single page. Both providers page by the same rules, in ``_calls_of_fetch``.
+A *fetch* is one login, kind and run time. A *call* asks for one page of a fetch; a kind that
+is not paged has a single page. Both providers page by the same rules, in ``_calls_of_fetch``.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -33,6 +33,11 @@ FETCH_KEY = ("token_id", "kind", "run_at")
 _REPLY_KEY = (*FETCH_KEY, "page_offset", "attempt")
 PAGED_KIND = "transactions"
 PAGE_SIZE = 500
+# The kinds that can be paged: the keys under which a page has its records, and the number of all records.
+PAGE_KEYS = {
+    "transactions": ("transactions", "total_transactions"),
+    "investments_transactions": ("investment_transactions", "total_investment_transactions"),
+}
 # The recorded pages of a fetch are answered together, in stretches of this many records.
 STRETCH_RECORDS = 100_000
 
@@ -71,12 +76,12 @@ Row = dict[str, Any]
 
 
 class Provider(Protocol):
-    def answer(self, fetches: DataFrame) -> DataFrame:
+    def answer(self, fetches: DataFrame, paged_kinds: Sequence[str] = (PAGED_KIND,)) -> DataFrame:
         """One row of ``CALL_SCHEMA`` for each call that the fetches make.
 
         ``fetches`` has one row per fetch, with its ``FETCH_KEY`` and the login's ``access_token``; any
         other columns are passed on to its calls. A failed call has an ``error_code`` and no ``body``,
-        and is the last of its fetch.
+        and is the last of its fetch. ``paged_kinds`` are asked page by page, as ``PAGE_KEYS`` describes.
         """
 
 
@@ -157,18 +162,23 @@ class LiveProvider:
     max_attempts: int = 30
     wait_seconds: float = 60.0
 
-    def answer(self, fetches: DataFrame) -> DataFrame:
+    def answer(self, fetches: DataFrame, paged_kinds: Sequence[str] = (PAGED_KIND,)) -> DataFrame:
         ship_library(fetches.sparkSession)
         schema = StructType([*CALL_SCHEMA, *_passed_on(fetches)])
         shared_out = fetches.repartition(self.concurrency, *FETCH_KEY)
-        return shared_out.mapInArrow(partial(self._fetch_all, to_arrow_schema(schema)), schema)
+        return shared_out.mapInArrow(partial(self._fetch_all, to_arrow_schema(schema), paged_kinds), schema)
 
-    def _fetch_all(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch_all(
+        self, schema: pa.Schema, paged_kinds: Sequence[str], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         client = self.connect()
         for fetch in _rows(batches):
-            yield from _batches(_calls_of_fetch(fetch, partial(self._attempts, client, fetch)), schema, size=16)
+            attempts_at = partial(self._attempts, client, fetch, fetch["kind"] in paged_kinds)
+            yield from _batches(_calls_of_fetch(fetch, attempts_at), schema, size=16)
 
-    def _attempts(self, client: Callable[[Request], Reply], fetch: Row, offset: int) -> Iterator[_Attempt]:
+    def _attempts(
+        self, client: Callable[[Request], Reply], fetch: Row, is_paged: bool, offset: int
+    ) -> Iterator[_Attempt]:
         end_date = self.end_date or fetch["run_at"].date()
         start_date = self.start_date or end_date - timedelta(days=LOOK_BACK_DAYS)
         login = fetch["token_id"], fetch["access_token"]
@@ -180,24 +190,24 @@ class LiveProvider:
                 reply = client(request)
             except Exception as error:
                 reply = Reply(error_code=f"CLIENT_ERROR:{type(error).__name__}")
-            yield _examine(request.kind, attempt, reply)
+            yield _examine(PAGE_KEYS[request.kind] if is_paged else None, attempt, reply)
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _examine(kind: str, attempt: int, reply: Reply) -> _Attempt:
+def _examine(page_keys: tuple[str, str] | None, attempt: int, reply: Reply) -> _Attempt:
     if reply.error_code is not None:
         return _Attempt(attempt, reply.error_code)
     try:
         document = json.loads(reply.body or "", parse_constant=_refuse_constant)
     except ValueError:
         return _Attempt(attempt, BAD_REPLY)
-    if kind != PAGED_KIND:
+    if page_keys is None:
         return _Attempt(attempt, None, body=reply.body)
-    match document:
-        case {"transactions": list(records), "total_transactions": total} if type(total) is int:
+    match isinstance(document, dict) and [document.get(key) for key in page_keys]:
+        case [list(records), total] if type(total) is int:
             return _Attempt(attempt, None, len(records), total, reply.body)
     return _Attempt(attempt, BAD_REPLY)
 
@@ -216,13 +226,14 @@ class RecordedProvider:
         """Every fetch that has a recorded reply."""
         return self.replies.select(*FETCH_KEY).distinct()
 
-    def answer(self, fetches: DataFrame) -> DataFrame:
+    def answer(self, fetches: DataFrame, paged_kinds: Sequence[str] = (PAGED_KIND,)) -> DataFrame:
         ship_library(fetches.sparkSession)
         fetches = materialize(fetches.drop("access_token"))
         kinds, since = fetches.selectExpr("collect_set(kind)", "string(min(run_at))").first()
         replies = self.replies.where(F.col("kind").isin(kinds) & (F.col("run_at") >= since))
-        examined = materialize(fetches.select(*FETCH_KEY).join(_examine_recorded(replies), list(FETCH_KEY), "left"))
-        is_paged = F.col("kind") == PAGED_KIND
+        examined = _examine_recorded(replies, paged_kinds)
+        examined = materialize(fetches.select(*FETCH_KEY).join(examined, list(FETCH_KEY), "left"))
+        is_paged = F.col("kind").isin(list(paged_kinds))
         pages = examined.where(is_paged).repartition(*FETCH_KEY).sortWithinPartitions(*_REPLY_KEY)
         calls = pages.mapInArrow(_replay_all, CALL_SCHEMA).drop("body")
         calls = calls.unionByName(_single_calls(examined.where(~is_paged)), allowMissingColumns=True)
@@ -239,7 +250,7 @@ class RecordedCategories:
     def schedule(self) -> DataFrame:
         return self.categories.groupBy("fetch_id").agg(F.expr("min(fetched_at) AS run_at"))
 
-    def answer(self, fetches: DataFrame) -> DataFrame:
+    def answer(self, fetches: DataFrame, paged_kinds: Sequence[str] = ()) -> DataFrame:
         entry = "struct(category_id, category_group AS group, hierarchy) AS entry"
         document = F.expr(f"struct(sort_array(collect_list(struct(row_pos, {entry}))).entry AS categories)")
         entries = self.categories.dropDuplicates(["fetch_id", "row_pos"])
@@ -279,18 +290,21 @@ def _with_bodies(calls: DataFrame, replies: DataFrame) -> DataFrame:
     return placed.withColumn("body", F.when(F.isnull("error_code"), recorded)).where("is_call")
 
 
-def _examine_recorded(replies: DataFrame) -> DataFrame:
-    is_page = f"kind = '{PAGED_KIND}'"
-    n_records = "array_size(try_variant_get(document, '$.transactions', 'ARRAY<BOOLEAN>'))"
+def _examine_recorded(replies: DataFrame, paged_kinds: Sequence[str]) -> DataFrame:
+    is_page, n_records, declared_total = F.col("kind").isin(list(paged_kinds)), F.expr("int(NULL)"), F.lit(None)
+    for kind in paged_kinds:
+        records, total = (f"$.{key}" for key in PAGE_KEYS[kind])
+        is_kind, size = F.col("kind") == kind, F.array_size(F.try_variant_get("document", records, "ARRAY<BOOLEAN>"))
+        n_records = F.when(is_kind, size).otherwise(n_records)
+        declared_total = F.when(is_kind, json_integer("document", total)).otherwise(declared_total)
     fault = (
         F.when(~is_well_formed(), BAD_REPLY)
-        .when(F.expr(f"{is_page} AND document IS NULL AND records IS NULL"), PAGE_TOO_LARGE)
-        .when(F.expr(f"{is_page} AND (n_records IS NULL OR declared_total IS NULL)"), BAD_REPLY)
+        .when(is_page & F.expr("document IS NULL AND records IS NULL"), PAGE_TOO_LARGE)
+        .when(is_page & F.expr("n_records IS NULL OR declared_total IS NULL"), BAD_REPLY)
     )
     return (
         with_document(spread(replies))
-        .withColumn("n_records", F.expr(f"IF({is_page}, {n_records}, NULL)"))
-        .withColumn("declared_total", json_integer("document", "$.total_transactions"))
+        .withColumns({"n_records": n_records, "declared_total": declared_total.cast("BIGINT")})
         .withColumn("error_code", F.coalesce("error_code", fault))
         .selectExpr(
             *FETCH_KEY,
@@ -298,7 +312,7 @@ def _examine_recorded(replies: DataFrame) -> DataFrame:
             "attempt",
             "error_code",
             "IF(error_code IS NULL, n_records, NULL) AS n_records",
-            f"IF(error_code IS NULL AND {is_page}, declared_total, NULL) AS declared_total",
+            "IF(error_code IS NULL, declared_total, NULL) AS declared_total",
         )
         .distinct()
     )

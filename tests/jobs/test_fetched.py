@@ -2,15 +2,18 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bankloom.analytics.matching import transfer_pairs
 from bankloom.jobs.fetched import load_fetched, sync_accounts
 from bankloom.jobs.imports import import_files
-from bankloom.jobs.retention import purge_unlinked
+from bankloom.jobs.retention import delete_imports, purge_unlinked
 from bankloom.plans import upkeep
 from bankloom.schema import tables
 from bankloom.sources.raw_tables import read_raw
+from bankloom.sources.warehouse import Warehouse
 from tests.support.frames import assert_same_rows, raw_frame, raw_rows, tuples
 from tests.support.samples import files, landed
 
@@ -54,6 +57,45 @@ def test_a_fetch_offered_in_pieces_in_any_order_stores_every_row_once(spark, war
     assert tuples(warehouse.read(tables.IMPORTS), "n_records", "landed_at") == [(3, datetime(2025, 1, 5))]
 
 
+def test_loaded_positions_join_up_into_one_row_and_a_deleted_fetch_stays_out(spark, warehouse):
+    def offer(*positions, **options):
+        cards = [account(1, 1, 0, row_pos, account_id=f"card {row_pos}") for row_pos in positions]
+        load_fetched(warehouse, "liabilities", raw_frame(spark, "fetched_credit", cards), **options)
+        return tuples(warehouse.read(tables.LOADED_POSITIONS), "first", "last")
+
+    assert offer(4094, 4094, 4095, 4098) == [(4094, 4095), (4098, 4098)]
+    assert offer(*range(4093, 4099)) == [(4093, 4098)] and warehouse.read(tables.CREDIT_HISTORY).isEmpty()
+    delete_imports(warehouse, spark.sql("SELECT 1L AS import_id"))
+    assert offer(0) == [] and offer(0, reload=True) == [(0, 0)]
+
+
+def test_a_small_merge_rewrites_as_much_of_a_table_as_of_one_ten_times_its_size(spark, tmp_path):
+    template = raw_frame(spark, "fetched_transactions", [account(1, 1, 0, counterparties=[{"name": "x"}])])
+
+    def fetch(fetch_id, numbers):
+        # One account holds a third of all rows.
+        changes = {
+            "fetch_id": f"{fetch_id}L",
+            "transaction_id": "string(row_pos)",
+            "account_id": "IF(row_pos % 3 = 0, 'hot', string(row_pos DIV 100))",
+            "date": "DATE '2020-01-01' + int(row_pos DIV 50)",
+        }
+        rows = template.withColumn("row_pos", F.expr(f"explode({numbers})"))
+        return rows.withColumns({name: F.expr(sql) for name, sql in changes.items()})
+
+    def rows_written(n_stored):
+        warehouse = Warehouse(spark, str(tmp_path / str(n_stored)), rows_per_file=1000)
+        load_fetched(warehouse, "transactions", fetch(1, f"sequence(1, {n_stored})"))
+        before = set(tmp_path.rglob("*.parquet"))
+        load_fetched(warehouse, "transactions", fetch(2, "sequence(2510, 2529)"))
+        assert warehouse.read(tables.COUNTERPARTIES).count() == n_stored
+        assert warehouse.read(tables.TRANSACTIONS_HISTORY).count() == 20
+        return sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before)
+
+    # Two accounts, in two tables, each of which may straddle two files.
+    assert max(rows_written(6_000), rows_written(60_000)) <= 8 * 1000 + 100
+
+
 def test_stored_transactions_know_their_login(spark, warehouse):
     posted = {"pending": False, "date": date(2025, 1, 1), "counterparties": [{"name": "x"}]}
     legs = [

@@ -8,6 +8,7 @@ from bankloom.analytics.files import invalid_documents, record_counts, unreadabl
 from bankloom.analytics.quality import constraint_violations
 from bankloom.jobs.imports import FILE_KINDS, import_files, rebuild_tables
 from bankloom.jobs.retention import delete_imports, delete_reports
+from bankloom.jobs.undo import reload_files
 from bankloom.schema import tables
 from bankloom.sources.landing import read_landing_folder
 from bankloom.sources.raw_tables import read_raw
@@ -129,15 +130,21 @@ def test_deleting_an_import_cascades_and_restores_nothing(spark, warehouse):
 
     delete_imports(warehouse, doomed)
     remaining = contents(warehouse)
-    assert set(remaining) == {"imports", "transactions_history", "counterparties_history"}
+    assert set(remaining) == {"imports", "withdrawn_imports", "transactions_history", "counterparties_history"}
     assert tuples(warehouse.read(tables.TRANSACTIONS_HISTORY), "source_fetch_id", "file_import_id") == [(None, 3)]
     assert violations(warehouse) == []
 
     stored_files = set(Path(warehouse.root).rglob("*"))
     delete_imports(warehouse, doomed)
     assert set(Path(warehouse.root).rglob("*")) == stored_files
-    import_files(warehouse, files(spark, rows[3]), ["transactions"])
-    assert tuples(warehouse.read(tables.IMPORTS), "import_id") == [(1,), (3,), (6,)]
+    import_files(warehouse, files(spark, rows[3], landed("transactions", 6, [])), ["transactions"])
+    assert tuples(warehouse.read(tables.IMPORTS), "import_id", "n_records") == [(1, 1), (3, 1), (6, 0)]
+
+    reload_files(warehouse, doomed, files(spark, *rows))
+    lineage = ("source_fetch_id", "file_import_id")
+    assert tuples(warehouse.read(tables.TRANSACTIONS), *lineage) == [(4, 4)] and violations(warehouse) == []
+    assert tuples(warehouse.read(tables.COUNTERPARTIES_HISTORY), *lineage) == [(2, 4)]
+    assert tuples(warehouse.read(tables.STREAM_MEMBERS)) == [("INFLOW", "t", "s", 5)]
 
 
 def test_a_deleted_report_can_be_loaded_again(spark, warehouse):
@@ -151,13 +158,13 @@ def test_a_deleted_report_can_be_loaded_again(spark, warehouse):
     assert tuples(warehouse.read(tables.ASSET_HISTORICAL_BALANCE), "asset_report_id") == [("r1",), ("r2",)]
 
 
-def test_deleting_an_import_leaves_the_folders_of_other_runs_alone(spark, warehouse):
+def test_deleting_an_import_leaves_the_files_of_other_runs_alone(spark, warehouse):
     for day in (1, 2):
-        before = warehouse.manifest().tables
+        before = warehouse.manifest().files
         document = {"credit": [card(f"card {day}", [1])] * 2}
         import_files(warehouse, files(spark, landed("liabilities", day, document)), ["liabilities"])
     delete_imports(warehouse, spark.sql("SELECT 2L AS import_id"))
-    assert warehouse.manifest().tables == before
+    assert warehouse.manifest().files == before
 
 
 def test_a_huge_array_loads_and_a_huge_record_fails_with_its_true_reason(spark, warehouse, tmp_path):

@@ -2,17 +2,41 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.analytics.files import report_input
 from bankloom.functions.json_values import json_number, json_text
 from bankloom.functions.money import total
-from bankloom.operators.documents import array_elements
+from bankloom.operators.documents import array_elements, parsed_or_refused
+from bankloom.operators.input_size import spread
+from bankloom.operators.lookup import lookup
 from bankloom.operators.versions import earliest, latest
 from bankloom.schema.documents import MONEY
 from bankloom.scratch import materialize
-from bankloom.sources.landing import FILE_ORDER
+from bankloom.sources.landing import FILE_ORDER, files_of_kind
+
+HOLDINGS, TRADES = "investments_holdings", "investments_transactions"
+
+
+class Documents(NamedTuple):
+    """Documents of one ``kind``, landed or fetched, and the columns that put them in ``order``.
+
+    A document is all ``pages`` of one ``file_path``. A page has its ``body``, and the ``first_pos`` of its records.
+    """
+
+    pages: DataFrame
+    order: tuple[str, ...]
+
+    @classmethod
+    def of_files(cls, files: DataFrame, kind: str) -> Documents:
+        return cls(spread(files_of_kind(files, kind)).withColumn("first_pos", F.lit(0)), FILE_ORDER)
+
+    def elements(self, kind: str, *paths: str) -> DataFrame:
+        """Each ``element`` of the arrays at ``paths``, with its ``pos`` in the whole document."""
+        found = array_elements(parsed_or_refused(self.pages, kind), *paths)
+        return found.withColumn("pos", F.expr("bigint(first_pos) + pos"))
 
 
 def _texts(*keys: str) -> list[Column]:
@@ -23,11 +47,11 @@ def _numbers(sql_type: str, *keys: str) -> list[Column]:
     return [json_number("element", f"$.{key}", sql_type).alias(key) for key in keys]
 
 
-def latest_positions(files: DataFrame) -> DataFrame:
-    """Each account's positions in the last file that lists any, so sold positions disappear."""
+def latest_positions(documents: Documents) -> DataFrame:
+    """Each account's positions in the last document that lists any, so sold positions disappear."""
     entries = materialize(
-        array_elements(report_input(files, "investments_holdings"), "$.holdings", "$.securities").select(
-            *FILE_ORDER,
+        documents.elements(HOLDINGS, "$.holdings", "$.securities").select(
+            *documents.order,
             "path",
             "pos",
             *_texts("account_id", "security_id", "name", "ticker_symbol", "type"),
@@ -35,9 +59,9 @@ def latest_positions(files: DataFrame) -> DataFrame:
         )
     )
     holdings = entries.where("path = '$.holdings'").dropna(subset=["account_id", "security_id"])
-    last_files = latest(holdings, ["account_id"], FILE_ORDER).select("account_id", "file_path")
+    last_files = latest(holdings, ["account_id"], documents.order).select("account_id", "file_path")
     positions = (
-        holdings.join(last_files, ["account_id", "file_path"])
+        lookup(holdings, last_files, ["account_id", "file_path"])
         .groupBy("account_id", "security_id", "file_path")
         .agg(
             F.expr("sum(quantity) AS quantity"),
@@ -60,15 +84,14 @@ def latest_positions(files: DataFrame) -> DataFrame:
     )
 
 
-def activity_totals(files: DataFrame) -> DataFrame:
-    """Amounts and fees per account, type and currency, counting each trade's last version once."""
-    group = ("account_id", "type", "iso_currency_code")
-    trades = array_elements(report_input(files, "investments_transactions"), "$.investment_transactions").select(
-        *FILE_ORDER, "pos", *_texts("investment_transaction_id", *group), *_numbers(MONEY.sql, "amount", "fees")
+def activity_totals(documents: Documents, *group: str) -> DataFrame:
+    """Amounts and fees by the text fields in ``group``, counting each trade's last version once."""
+    trades = documents.elements(TRADES, "$.investment_transactions").select(
+        *documents.order, "pos", *_texts("investment_transaction_id", *group), *_numbers(MONEY.sql, "amount", "fees")
     )
     identified = trades.where("investment_transaction_id IS NOT NULL")
     return (
-        latest(identified, ["investment_transaction_id"], [*FILE_ORDER, "pos"])
+        latest(identified, ["investment_transaction_id"], [*documents.order, "pos"])
         .groupBy(*group)
         .agg(
             F.expr("count(*) AS n_transactions"),
@@ -76,3 +99,15 @@ def activity_totals(files: DataFrame) -> DataFrame:
             total("fees").alias("total_fees"),
         )
     )
+
+
+def positions_and_trading(holdings: Documents, trades: Documents) -> DataFrame:
+    """One row for each account and security that is held or was traded. Null ids form groups of their own."""
+    key = ("account_id", "security_id")
+    held = latest_positions(holdings).withColumn("key", F.struct(*key))
+    traded = activity_totals(trades, *key).withColumn("key", F.struct(*key))
+    return held.join(traded, "key", "full").selectExpr(
+        *("key.*", "security_name", "quantity", "market_value"),
+        "coalesce(n_transactions, 0) AS n_trades",
+        *("total_amount", "total_fees"),
+    )

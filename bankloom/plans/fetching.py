@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.analytics.fetches import completeness, landed_outcomes, page_records
+from bankloom.analytics.investments import HOLDINGS, TRADES, positions_and_trading
 from bankloom.analytics.quality import table_sizes, with_row_counts
 from bankloom.functions.money import total
+from bankloom.jobs import investments, undo
 from bankloom.jobs.categories import CATEGORY_RUNS, fetch_categories
 from bankloom.jobs.ledger import read_ledger
+from bankloom.jobs.loaders import VERSIONED_KINDS
 from bankloom.jobs.refresh import (
+    FETCHED_FOR,
     IMPORT_KEY,
     LOGIN_KINDS,
     REPLIES,
@@ -25,8 +30,9 @@ from bankloom.plans.support import Output
 from bankloom.schema import tables
 from bankloom.scratch import materialize
 from bankloom.session import REPEATED_JSON_KEYS
-from bankloom.sources.provider import PAGED_KIND, RecordedCategories, RecordedProvider
+from bankloom.sources.provider import PAGED_KIND, Provider, RecordedCategories, RecordedProvider
 from bankloom.sources.raw_tables import read_raw
+from bankloom.sources.warehouse import Warehouse
 
 
 def _provider(spark: SparkSession, data_dir: str) -> RecordedProvider:
@@ -73,6 +79,66 @@ def refresh_series_and_reports(spark: SparkSession, data_dir: str, *, output: st
     return table_sizes({table: target.warehouse.read(table) for table in filled})
 
 
+def refresh_investments(
+    spark: SparkSession, data_dir: str, *, provider: Provider | None = None, output: str | None = None
+) -> DataFrame:
+    """Fetch and land holdings and pages of trades; give each account's positions and trading from what has landed."""
+    recorded, target = _provider(spark, data_dir), Output(spark, output)
+    logins = read_raw(spark, data_dir, "bank_logins")
+    investments.refresh_investments(target.warehouse, provider or recorded, logins, recorded.schedule(), target.landing)
+    return positions_and_trading(*(investments.landed_documents(target.landing, kind) for kind in (HOLDINGS, TRADES)))
+
+
+def undo_imports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_bad_day: date = date(2025, 6, 19),
+    last_bad_day: date = date(2025, 6, 23),
+    noticed_on: date = date(2025, 6, 27),
+    provider: Provider | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Refresh, take back the imports of some bad days, and refresh again; show each record and if it was restored."""
+    recorded, target = _provider(spark, data_dir), Output(spark, output)
+    warehouse, logins = target.warehouse, read_raw(spark, data_dir, "bank_logins")
+
+    def refresh(schedule: DataFrame) -> None:
+        refresh_banks(warehouse, provider or recorded, logins, schedule, target.landing, list(VERSIONED_KINDS))
+
+    refresh(recorded.schedule().where(f"run_at < DATE '{noticed_on}'"))
+    is_bad = f"to_date(fetched_at) BETWEEN DATE '{first_bad_day}' AND DATE '{last_bad_day}'"
+    undo.undo_imports(warehouse, _fetched_imports(warehouse).where(is_bad))
+    refresh(recorded.schedule())
+    transactions = _stored_records(warehouse, "transactions", "amount")
+    return transactions.union(_stored_records(warehouse, "liabilities", "last_statement_balance"))
+
+
+def _fetched_imports(warehouse: Warehouse) -> DataFrame:
+    imports = warehouse.read(tables.IMPORTS).where(F.col("kind").isin(*VERSIONED_KINDS))
+    return imports.selectExpr("import_id", "kind", f"{FETCHED_FOR} AS token_id", "fetched_at").dropna()
+
+
+def _stored_records(warehouse: Warehouse, kind: str, amount: str) -> DataFrame:
+    family, version = VERSIONED_KINDS[kind], ["source_fetch_id", "row_pos"]
+    (key,) = family.current.key
+    records = with_row_counts(
+        warehouse.read(family.current).select(key, amount, *version),
+        [key],
+        n_children=warehouse.read(family.children),
+        n_history=warehouse.read(family.history),
+    )
+    restored = warehouse.read(tables.RESTORED_VERSIONS).selectExpr(*version, "true AS restored").distinct()
+    return (
+        records.join(restored, version, "left")
+        .join(_fetched_imports(warehouse), F.expr("import_id = source_fetch_id"))
+        .selectExpr(
+            *("kind", f"{key} AS record_id", "token_id", "fetched_at AS run_at", f"{amount} AS amount"),
+            *("n_children", "restored IS NOT NULL AS restored", "n_history"),
+        )
+    )
+
+
 def fetch_transaction_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Page through every login's transactions and land them; list the landed records in order."""
     landed = _fetch(spark, data_dir, f"kind = '{PAGED_KIND}'", output)

@@ -1,20 +1,22 @@
 """Replayed fetches give what making one call after another would."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import date
 
 from bankloom.plans import fetching
+from bankloom.schema.documents import MONEY
 from tests.support.data_sets import on_every_data_set
 from tests.support.frames import assert_same_rows, raw_rows
-from tests.support.model import Database, replayed_fetches, text_at
+from tests.support.model import Database, is_number, replayed_fetches, text_at, try_convert
 
 
-def linked_fetches(data_dir):
+def linked_fetches(data_dir, *paging):
     banks = {
         login["token_id"]: login["bank_name"] for login in raw_rows(data_dir, "bank_logins") if login["access_token"]
     }
     return [
         {**fetch, "bank": banks[fetch["token_id"]]}
-        for fetch in replayed_fetches(data_dir) if fetch["token_id"] in banks
+        for fetch in replayed_fetches(data_dir, *paging) if fetch["token_id"] in banks
     ]
 
 
@@ -22,12 +24,13 @@ def pick(fetch, *names):
     return {name: fetch[name] for name in names}
 
 
-def loaded(data_dir, *kinds):
+def loaded(data_dir, *kinds, on_day=lambda day: True):
     """A failed fetch has no document, unless it is paged: then the pages received count."""
     return Database(
         {**fetch, "file_name": number, "file_path": number}
         for number, fetch in enumerate(linked_fetches(data_dir))
-        if fetch["kind"] in kinds and (fetch["error_code"] is None or fetch["pages"])
+        if fetch["kind"] in kinds and on_day(fetch["run_at"].date())
+        if fetch["error_code"] is None or fetch["pages"]
     )
 
 
@@ -176,3 +179,67 @@ def test_category_runs(spark, data_dir):
             }
         )
     assert_same_rows(fetching.fetch_category_list(spark, data_dir), expected)
+
+
+@on_every_data_set
+def test_undone_imports_are_as_if_never_loaded(spark, data_dir):
+    days = sorted({fetch["run_at"].date() for fetch in linked_fetches(data_dir)}) or [date(2025, 1, 1)]
+    first, last, noticed = (days[len(days) * tenths // 10] for tenths in (5, 7, 9))
+    keys = {"transactions": ("transaction_id", "amount", "counterparties")}
+    keys["liabilities"] = ("account_id", "last_statement_balance", "aprs")
+    before = loaded(data_dir, *keys, on_day=lambda day: day < noticed)
+    after = loaded(data_dir, *keys, on_day=lambda day: not first <= day <= last or day >= noticed)
+    expected = []
+    for kind, (key, amount, children) in keys.items():
+        n_history = Counter(record[key] for record in after.history[kind])
+        for record_id, record in after.current[kind].items():
+            displacer = before.current[kind].get(record_id, record)
+            expected.append(
+                {
+                    **pick(record["file"], "kind", "token_id", "run_at"),
+                    **{"record_id": record_id, "amount": record[amount], "n_children": len(record[children] or ())},
+                    "restored": displacer["file"]["file_path"] > record["file"]["file_path"],
+                    "n_history": n_history[record_id],
+                }
+            )
+    stored = fetching.undo_imports(spark, data_dir, first_bad_day=first, last_bad_day=last, noticed_on=noticed)
+    assert_same_rows(stored, expected)
+
+
+@on_every_data_set
+def test_fetched_investments(spark, data_dir):
+    def listed(document, key):
+        return document[key] if isinstance(document, dict) and isinstance(document.get(key), list) else []
+
+    def total(values):
+        return sum(known) if (known := [value for value in values if value is not None]) else None
+
+    last_fetches, trades = {}, {}
+    for fetch in linked_fetches(data_dir, "investments_transactions", "investment_transactions"):
+        if fetch["kind"] == "investments_transactions":
+            trades |= {text_at(trade, "investment_transaction_id"): trade for trade in fetch["document"]}
+        elif fetch["kind"] == "investments_holdings":
+            named = [entry for entry in listed(fetch["document"], "holdings") if text_at(entry, "security_id")]
+            last_fetches |= {text_at(entry, "account_id"): (named, fetch["document"]) for entry in named}
+    held, traded, names = defaultdict(list), defaultdict(list), {}
+    for account_id in last_fetches.keys() - {None}:
+        holdings, document = last_fetches[account_id]
+        for entry in (entry for entry in holdings if text_at(entry, "account_id") == account_id):
+            held[key := (account_id, entry["security_id"])].append(entry)
+            matching = (own for own in listed(document, "securities") if text_at(own, "security_id") == key[1])
+            names[key] = text_at(next(matching, None), "name")
+    for trade in map(trades.get, trades.keys() - {None}):
+        traded[text_at(trade, "account_id"), text_at(trade, "security_id")].append(trade)
+    expected = [
+        {
+            **{"account_id": key[0], "security_id": key[1], "security_name": names.get(key)},
+            **{
+                name: total(float(entry[field]) for entry in held[key] if is_number(entry.get(field)))
+                for name, field in (("quantity", "quantity"), ("market_value", "institution_value"))
+            },
+            "n_trades": len(traded[key]),
+            **{f"total_{f}": total(try_convert(own.get(f), MONEY) for own in traded[key]) for f in ("amount", "fees")},
+        }
+        for key in {*held, *traded}
+    ]
+    assert_same_rows(fetching.refresh_investments(spark, data_dir), expected)

@@ -35,6 +35,11 @@ def connect():
             "accounts": [{"account_id": account_id, "balances": {"current": 5}}],
             "liabilities": {"credit": [card(account_id, is_overdue=None if behaviour == "sloppy" else False)]},
             "asset_report": asset_report("r", account_id, 5),
+            "investments_holdings": {"holdings": [{"account_id": account_id, "security_id": "s", "quantity": 2}]},
+            "investments_transactions": {
+                "investment_transactions": [{**r, "investment_transaction_id": r["transaction_id"]} for r in page],
+                "total_investment_transactions": N_TRANSACTIONS,
+            },
             "categories": {"categories": [{"category_id": "1", "group": "place", "hierarchy": ["Food"]}]},
         }
         return Reply(json.dumps(documents.get(request.kind, {})))

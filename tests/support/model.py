@@ -181,18 +181,18 @@ class Database:
                     self.balances.append({**balance, "account_id": account["account_id"], "file": file})
 
 
-def replayed_fetches(data_dir):
+def replayed_fetches(data_dir, paged_kind="transactions", records="transactions"):
     """Every recorded fetch in run order, with its waits, error, pages and document."""
     recorded = defaultdict(lambda: defaultdict(dict))
     for reply in raw_rows(data_dir, "provider_replies"):
         recorded[reply["run_at"], reply["token_id"], reply["kind"]][reply["page_offset"]][reply["attempt"]] = reply
     return [
-        {"run_at": run_at, "token_id": token_id, "kind": kind, **_replay(kind, calls)}
+        {"run_at": run_at, "token_id": token_id, "kind": kind, **_replay(kind, calls, kind == paged_kind and records)}
         for (run_at, token_id, kind), calls in sorted(recorded.items())
     ]
 
 
-def _replay(kind, calls):
+def _replay(kind, calls, records):
     fetch = {"n_waits": 0, "error_code": None, "pages": [], "document": [], "body": None}
     while True:
         offset = len(fetch["document"])
@@ -203,12 +203,12 @@ def _replay(kind, calls):
         if not replies or replies[0]["error_code"] is not None:
             return {**fetch, "error_code": replies[0]["error_code"] if replies else "NO_REPLY"}
         page = parse(replies[0]["body"])
-        if kind != "transactions" and page is not MALFORMED:
+        if not records and page is not MALFORMED:
             return {**fetch, "document": page, "body": replies[0]["body"]}
-        is_page = isinstance(page, dict) and isinstance(page.get("transactions"), list)
-        if not is_page or type(page.get("total_transactions")) is not int:
+        is_page = isinstance(page, dict) and isinstance(page.get(records), list)
+        if not is_page or type(page.get(f"total_{records}")) is not int:
             return {**fetch, "error_code": "BAD_REPLY"}
         fetch["pages"].append({**page, "offset": offset})
-        fetch["document"] += page["transactions"]
-        if not page["transactions"] or len(fetch["document"]) >= page["total_transactions"]:
+        fetch["document"] += page[records]
+        if not page[records] or len(fetch["document"]) >= page[f"total_{records}"]:
             return fetch

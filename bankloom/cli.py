@@ -8,29 +8,34 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankloom.analytics.investments import positions_and_trading
 from bankloom.analytics.quality import constraint_violations, table_sizes
-from bankloom.functions.times import utc_now
-from bankloom.jobs import categories, enrichment, refresh, retention
+from bankloom.functions.times import time_literal, utc_now
+from bankloom.jobs import archive, categories, enrichment, investments, refresh, retention, undo
+from bankloom.jobs.compaction import compact
 from bankloom.jobs.exports import export_tables, write_count_report
 from bankloom.jobs.imports import FILE_KINDS, import_files
-from bankloom.operators.labelling import Enricher, InBatches, label_by_join, rule_enricher
+from bankloom.operators.enrichers import Enricher, Named
+from bankloom.operators.labelling import ByJoin, InBatches, rule_enricher
 from bankloom.operators.logins import at_bank
 from bankloom.plans.catalog import all_plans
 from bankloom.schema.documents import DOCUMENTS
 from bankloom.schema.tables import FAILED_REQUESTS, LOADED_TABLES
+from bankloom.scratch import temporary_scratch
 from bankloom.session import build_session
 from bankloom.sources.database import Database
-from bankloom.sources.landing import read_landing_folder, stream_landing_folder
+from bankloom.sources.inbox import Inbox
+from bankloom.sources.landing import list_landing_folder, read_landing_folder
 from bankloom.sources.provider import LiveProvider
 from bankloom.sources.snapshots import BANK_GROUPS, LandingArea
-from bankloom.sources.warehouse import Warehouse
-from bankloom.streaming.files import start_file_import
+from bankloom.sources.statement_files import scan_statement_files
+from bankloom.sources.warehouse import ROWS_PER_FILE, Warehouse
+from bankloom.streaming.files import watch_folder
 
 
 def list_plans() -> None:
@@ -54,8 +59,10 @@ def run_plan(spark: SparkSession, args: Namespace) -> None:
 
 
 def _setting(parameter: inspect.Parameter, text: str) -> Any:
-    """Read a setting as its declared type. An enricher is named as ``module:function``."""
+    """Read a setting as its declared type. An enricher or a provider's client is named as ``module:function``."""
     readers = {
+        "bool": lambda flag: {"true": True, "false": False}[flag.lower()],
+        "Provider": lambda client: LiveProvider(pkgutil.resolve_name(client)),
         "int": int,
         "float": float,
         "date": date.fromisoformat,
@@ -73,8 +80,10 @@ def refresh_logins(warehouse: Warehouse, args: Namespace) -> None:
     if categories.KIND in args.kinds:
         this_run = f"SELECT {args.run_at:%Y%m%d%H%M%S} AS fetch_id, TIMESTAMP_NTZ '{args.run_at}' AS run_at"
         categories.fetch_categories(warehouse, provider, warehouse.spark.sql(this_run), landing)
-    if kinds := [kind for kind in args.kinds if kind != categories.KIND]:
-        schedule = refresh.schedule_all(logins, args.run_at, kinds)
+    schedule = refresh.schedule_all(logins, args.run_at, args.kinds)
+    if set(args.kinds) & set(investments.INVESTMENT_KINDS):
+        investments.refresh_investments(warehouse, provider, logins, schedule, landing)
+    if kinds := [kind for kind in args.kinds if kind not in (categories.KIND, *investments.INVESTMENT_KINDS)]:
         refresh.refresh_banks(warehouse, provider, logins, schedule, landing, kinds)
 
 
@@ -86,11 +95,24 @@ def import_replies(warehouse: Warehouse, args: Namespace) -> None:
 def import_folder(warehouse: Warehouse, args: Namespace) -> None:
     """Load the new JSON files of a landing folder, once or continuously."""
     if args.every:
-        files = stream_landing_folder(warehouse.spark, args.folder, args.kinds, args.prefix)
-        start_file_import(files, warehouse, args.kinds, args.every).awaitTermination()
+        watch_folder(args.folder, warehouse, args.kinds, args.every, args.prefix).awaitTermination()
     else:
-        files = read_landing_folder(warehouse.spark, args.folder, args.kinds, args.prefix, args.since)
-        print("Files imported:", import_files(warehouse, files, args.kinds) or "none")
+        files = list_landing_folder(warehouse.spark, args.folder, args.kinds, args.prefix)
+        recent = files.where(F.col("landed_at") > time_literal(args.since)) if args.since else files
+        print("Files imported:", import_files(warehouse, recent, args.kinds) or "none")
+
+
+def archive_folder(warehouse: Warehouse, args: Namespace) -> None:
+    """Import a landing folder, copy the finished files to the archive, and list them for you to remove."""
+    finished = archive.import_and_archive(warehouse, Inbox(warehouse.spark, args.folder))
+    finished.select("stored_at").write.text(args.finished)
+
+
+def show_positions(spark: SparkSession, args: Namespace) -> None:
+    """Show each account's positions and trading from the investments that refreshes have landed."""
+    landing = LandingArea(spark, args.landing)
+    holdings, trades = (investments.landed_documents(landing, kind) for kind in investments.INVESTMENT_KINDS)
+    positions_and_trading(holdings, trades).orderBy("account_id", "security_id").show(args.rows, truncate=False)
 
 
 def enrich_statements(warehouse: Warehouse, args: Namespace) -> None:
@@ -99,23 +121,23 @@ def enrich_statements(warehouse: Warehouse, args: Namespace) -> None:
     if args.table:
         prepared = enrichment.requests_from_table(Database(args.source).read(spark, args.table, args.split_on))
     else:
-        prepared = enrichment.requests_from_files(read_landing_folder(spark, args.source, ["statement"]))
-    if args.join_rules:
-        labeller = partial(label_by_join, rules=spark.read.parquet(args.join_rules))
-    else:
-        labeller = InBatches(_enricher(spark, args))
+        statements = scan_statement_files(list_landing_folder(spark, args.source), args.source)
+        prepared = enrichment.requests_from_rows(statements)
+    labeller = ByJoin(spark.read.parquet(args.join_rules)) if args.join_rules else InBatches(_enricher(spark, args))
     labelled = enrichment.enrich(warehouse, prepared, labeller, LandingArea(spark, args.landing))
     labelled.selectExpr("count(*) - count(error) AS n_enriched", "count(error) AS n_failed").show()
 
 
 def retry_requests(warehouse: Warehouse, args: Namespace) -> None:
     """Send the requests of failed batches again, so that only the bad lines stay failed."""
-    enrichment.retry_failed(warehouse, _enricher(warehouse.spark, args), LandingArea(warehouse.spark, args.landing))
+    labeller = InBatches(_enricher(warehouse.spark, args))
+    enrichment.retry_failed(warehouse, labeller, LandingArea(warehouse.spark, args.landing))
     print("Requests still failed:", warehouse.read(FAILED_REQUESTS).count())
 
 
 def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
-    return rule_enricher(spark.read.parquet(args.rules)) if args.rules else pkgutil.resolve_name(args.enricher)
+    enricher = rule_enricher(spark.read.parquet(args.rules)) if args.rules else pkgutil.resolve_name(args.enricher)
+    return Named(args.name, enricher) if args.name else enricher
 
 
 def count_files(spark: SparkSession, args: Namespace) -> None:
@@ -165,15 +187,33 @@ def export_table(warehouse: Warehouse, args: Namespace) -> None:
 def delete_rows(warehouse: Warehouse, args: Namespace) -> None:
     """Delete imports or asset reports with everything that belongs to them."""
     if args.imports:
-        retention.delete_imports(warehouse, warehouse.spark.tvf.explode(F.lit(args.imports)).toDF("import_id"))
+        retention.delete_imports(warehouse, _imports(warehouse, args))
     if args.reports:
         retention.delete_reports(warehouse, warehouse.spark.tvf.explode(F.lit(args.reports)).toDF("asset_report_id"))
 
 
+def undo_rows(warehouse: Warehouse, args: Namespace) -> None:
+    """Take imports back, restore what they displaced, and keep them out of later runs."""
+    undo.undo_imports(warehouse, _imports(warehouse, args))
+
+
+def reload_rows(warehouse: Warehouse, args: Namespace) -> None:
+    """Load deleted or undone imports again, from their landing folder or from a refresh's landing area."""
+    if args.landing:
+        undo.reload_landed(warehouse, _imports(warehouse, args), LandingArea(warehouse.spark, args.landing))
+    else:
+        files = list_landing_folder(warehouse.spark, args.folder, prefix=args.prefix)
+        undo.reload_files(warehouse, _imports(warehouse, args), files)
+
+
+def _imports(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    return warehouse.spark.tvf.explode(F.lit(args.imports)).toDF("import_id")
+
+
 def compact_tables(warehouse: Warehouse, args: Namespace) -> None:
-    """Make every partition one folder, and print the folders that can now be expired."""
-    retention.compact(warehouse)
-    print(*warehouse.unused_folders(), sep="\n")
+    """Join small files, and print the paths that can now be expired."""
+    compact(warehouse)
+    print(*warehouse.unused_paths(), sep="\n")
 
 
 def _parser() -> ArgumentParser:
@@ -185,6 +225,8 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(action=action)
         for positional in positionals:
             subparser.add_argument(positional)
+        if "warehouse" in positionals:
+            subparser.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="for tables it writes")
         return subparser
 
     command("plans", list_plans)
@@ -219,6 +261,7 @@ def _parser() -> ArgumentParser:
         labels = subparser.add_mutually_exclusive_group(required=True)
         labels.add_argument("--rules", metavar="PARQUET", help="a rule table, used as the enricher")
         labels.add_argument("--enricher", metavar="MODULE:FUNCTION")
+        subparser.add_argument("--name", help="store the enricher's answers under this name; a new name asks anew")
         if subparser is enrich:
             labels.add_argument("--join-rules", metavar="PARQUET", help="a rule table of any size, used by a join")
 
@@ -234,9 +277,20 @@ def _parser() -> ArgumentParser:
     delete.add_argument("--imports", nargs="+", type=int, metavar="ID")
     delete.add_argument("--reports", nargs="+", metavar="ID")
 
-    for subparser in (load, count):
+    again = command("reload", reload_rows, "warehouse")
+    origin = again.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--folder", help="the landing folder that holds their files")
+    origin.add_argument("--landing", help="the landing area of the refresh that fetched them")
+    for subparser in (command("undo", undo_rows, "warehouse"), again):
+        subparser.add_argument("--imports", nargs="+", type=int, metavar="ID", required=True)
+
+    store = command("archive", archive_folder, "warehouse", "folder")
+    store.add_argument("finished", help="a new folder for the list of files that are safely archived")
+    positions = command("positions", show_positions, "landing")
+
+    for subparser in (load, count, again):
         subparser.add_argument("--prefix", default="", help="text that file names carry before their kind")
-    for subparser in (run, show, query, check):
+    for subparser in (run, show, query, check, positions):
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 
@@ -248,4 +302,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    return args.action(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
+    with temporary_scratch(spark):
+        return args.action(Warehouse(spark, args.warehouse, args.rows_per_file) if "warehouse" in args else spark, args)

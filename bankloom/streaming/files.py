@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bankloom.jobs.imports import FILE_KINDS, admit_files
-from bankloom.sources.landing import ARRIVAL_ORDER
+from bankloom.operators.merge import unseen
+from bankloom.schema.tables import TIME, Table
+from bankloom.scratch import materialize
+from bankloom.sources.landing import ARRIVAL_ORDER, list_landing_folder
 from bankloom.sources.warehouse import Run, Warehouse
-from bankloom.streaming.runner import start_stream
+from bankloom.streaming.runner import for_each_batch, start_stream
+
+_SIGHTING = {"file_path": "STRING", "landed_at": TIME, "n_bytes": "BIGINT"}
+SEEN_FILES = Table("seen_files", _SIGHTING, key=tuple(_SIGHTING))
 
 
 def start_file_import(
@@ -22,3 +28,25 @@ def start_file_import(
         admit_files(run, batch, kinds, ARRIVAL_ORDER).load(run)
 
     return start_stream(files, warehouse, "-".join(["import", *sorted(kinds)]), apply_batch, interval)
+
+
+def watch_folder(
+    folder: str, warehouse: Warehouse, kinds: Sequence[str] = FILE_KINDS, interval: str | None = None, prefix: str = ""
+) -> StreamingQuery:
+    """Import the loose files of a folder in order of arrival, looking once or after every ``interval``.
+
+    Spark's file source either remembers every path on the driver or ignores files beyond some age. Here the
+    stream only keeps time: executors list the folder, and what was seen is a table that is committed with the
+    data. So the driver's state is one offset, no file is too old, and one that is repaired in place is seen anew.
+    """
+
+    def look(ticks: DataFrame, batch_id: int) -> None:
+        with warehouse.run() as run:
+            listed = list_landing_folder(warehouse.spark, folder, kinds, prefix)
+            new = materialize(unseen(listed, run.read(SEEN_FILES), SEEN_FILES.key))
+            if not new.isEmpty():
+                admit_files(run, new, kinds, ARRIVAL_ORDER).load(run)
+                run.append(SEEN_FILES, new)
+
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, warehouse, "-".join(["watch", *sorted(kinds)]), look, interval)

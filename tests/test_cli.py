@@ -48,6 +48,11 @@ def test_the_life_of_an_imported_file(spark, command, warehouse, tmp_path):
         command("export", warehouse.root, "transactions", database.url)
         assert tuples(database.read(spark, "transactions"), "transaction_id") == [("only one",)]
 
+    command("undo", warehouse.root, "--imports", 1)
+    assert "none" in command("import", warehouse.root, folder) and warehouse.read(tables.TRANSACTIONS).isEmpty()
+    command("reload", warehouse.root, "--folder", folder, "--imports", 1)
+    assert tuples(warehouse.read(tables.TRANSACTIONS), "file_import_id") == [(1,)]
+
     command("delete", warehouse.root, "--imports", 1)
     assert warehouse.read(tables.TRANSACTIONS).isEmpty()
     assert f"{warehouse.root}/transactions/" in command("compact", warehouse.root)
@@ -64,6 +69,7 @@ def test_refresh_with_a_named_client(spark, command, warehouse, tmp_path):
     )
     assert warehouse.read(tables.TRANSACTIONS).count() == N_TRANSACTIONS
     assert list(tmp_path.glob("landing/*/kind=investments_holdings"))
+    assert "account 0" in command("positions", tmp_path / "landing")
 
 
 def test_enrich_a_database_table(spark, command, data_dirs, warehouse, tmp_path):

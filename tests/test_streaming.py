@@ -11,11 +11,10 @@ from pyspark.errors import StreamingQueryException
 from bankloom.operators.labelling import InBatches, rule_enricher
 from bankloom.plans.support import sql_specifications
 from bankloom.schema import tables
-from bankloom.sources.landing import stream_landing_folder
 from bankloom.sources.raw_tables import read_raw
-from bankloom.streaming import balances, replies, statements, transactions
+from bankloom.streaming import balances, replies, runner, statements, transactions
 from bankloom.streaming.backfill import backfill
-from bankloom.streaming.files import start_file_import
+from bankloom.streaming.files import watch_folder
 from tests.support.crashes import CrashingWarehouse
 from tests.support.frames import assert_same_rows, run_sql, tuples
 from tests.support.samples import asset_report, transaction
@@ -61,8 +60,7 @@ def test_a_watched_folder_loads_each_file_once_in_order_of_arrival(spark, wareho
         os.utime(folder / name, (modified, modified))
 
     def catch_up(after_commit):
-        stream = stream_landing_folder(spark, str(folder), kinds)
-        crash_then_restart(partial(start_file_import, kinds=kinds), stream, warehouse, after_commit).awaitTermination()
+        crash_then_restart(partial(watch_folder, kinds=kinds), str(folder), warehouse, after_commit).awaitTermination()
 
     deliver("transactions_B_20250109000000.json", [transaction("t", amount=1)], modified=1_700_000_000)
     deliver("asset_report_20250101000000.json", asset_report("r", "a", 5), modified=1_700_000_000)
@@ -73,3 +71,26 @@ def test_a_watched_folder_loads_each_file_once_in_order_of_arrival(spark, wareho
     assert tuples(warehouse.read(tables.TRANSACTIONS), "amount") == [(2,)]
     assert tuples(warehouse.read(tables.TRANSACTIONS_HISTORY), "amount") == [(1,)]
     assert tuples(warehouse.read(tables.ASSET_HISTORICAL_BALANCE), "balance") == [(5,)]
+
+
+def test_a_long_watch_checkpoints_no_path_and_loads_late_and_repaired_files(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 4)
+    folder = tmp_path / "landing"
+
+    def deliver_and_look(day, body, modified):
+        path = folder / str(day) / f"transactions_B_2025010{day}000000.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+        os.utime(path, (modified, modified))
+        watch_folder(str(folder), warehouse, ["transactions"]).awaitTermination()
+
+    deliver_and_look(1, "", modified=1_700_000_000)
+    deliver_and_look(2, "[]", modified=1_700_000_001)
+    deliver_and_look(3, "[]", modified=1)
+    deliver_and_look(1, json.dumps([transaction("repaired")]), modified=1_700_000_002)
+
+    assert tuples(warehouse.read(tables.IMPORTS).selectExpr("import_id", "day(fetched_at)")) == [(1, 2), (2, 3), (3, 1)]
+    assert tuples(warehouse.read(tables.REJECTED_FILES), "problem") == [("empty",)]
+    checkpoint = (path for path in Path(warehouse.root, "_checkpoints").rglob("*") if path.is_file())
+    assert not any(b"transactions_B" in path.read_bytes() for path in checkpoint)
+    assert len(warehouse.manifest().files["seen_files"]) == 1

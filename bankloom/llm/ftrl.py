@@ -1,7 +1,8 @@
 """Logistic regression on texts by FTRL-Proximal (McMahan et al., "Ad Click Prediction", 2013).
 
-Shards of the examples each follow the regularised leader from a common state, and Spark averages
-their states after every pass (McDonald et al., "Distributed Training Strategies", 2010).
+Shards of the examples each follow the regularised leader from a common state, and Spark merges
+their states after every pass (after McDonald et al., "Distributed Training Strategies", 2010). A state
+travels as one packed array for each range of coordinates, and no coordinate is ever left out.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,21 @@ from pyspark.sql import functions as F
 
 from bankloom.llm.frames import column, sliced_udf, slices, text_of
 from bankloom.llm.text_features import Gram, HashedGrams
+from bankloom.llm.words import raw_bytes
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
 from bankloom.sources.filesystem import Folder
 
 MODEL_FILE = "model.json"
 
+# A coordinate in use: its place in its range, its adjusted sum of gradients and its sum of squared gradients.
+_COORDINATE = np.dtype([("place", np.uint16), ("evidence", np.float32), ("squares", np.float32)])
+_RANGE = 1 << 16
+_PACKED = "first long, coordinates binary"
+
+# By the first coordinate of each range, its packed coordinates. The hash space bounds its size.
+State = dict[int, bytes]
+
 
 @dataclass(frozen=True)
 class TextClassifier:
@@ -67,8 +77,8 @@ class FtrlTrainer:
     """How to fit a ``TextClassifier``.
 
     A coordinate learns at the rate ``alpha / (beta + root of its summed squared gradients)``, and keeps
-    weight zero until its evidence exceeds ``l1``. At most ``max_examples`` labelled documents are used,
-    picked by a hash of their ids. After a pass, a shard hands on its ``max_coordinates`` most active ones.
+    weight zero until its evidence from all shards together exceeds ``l1``. At most ``max_examples`` labelled
+    documents are used, picked by a hash of their ids, in shards of about ``shard_examples``.
     """
 
     features: HashedGrams
@@ -78,8 +88,7 @@ class FtrlTrainer:
     l2: float = 0.0
     n_passes: int = 4
     max_examples: int = 50_000
-    shard_examples: int = 4200
-    max_coordinates: int = 100_000
+    shard_examples: int = 12_500
 
     def fit(
         self, docs: DataFrame, labels: DataFrame, label_col: str, *, id_col: str = "doc_id", text_col: str = "text"
@@ -97,48 +106,55 @@ class FtrlTrainer:
         n_shards = max(math.ceil(sample.count() / self.shard_examples), 1)
         examples = (
             texts.join(F.broadcast(sample), "id")
-            .groupBy("id", "label")
+            .withColumn("shard", F.pmod(F.hash("id"), n_shards))
+            .repartitionById(n_shards, "shard")
+            .groupBy("shard", "id", "label")
             .agg(F.min("text").alias("text"))
-            .repartitionById(n_shards, F.pmod(F.hash("id"), n_shards))
             .sortWithinPartitions(F.xxhash64("id"), "id")
             .select("text", "label")
             .persist()
         )
-        # Averaging over shards shrinks chance evidence by the root of their number, so the bar is lowered alike.
-        learner = replace(self, l1=self.l1 / math.sqrt(n_shards))
-        state = _State(np.empty(0, np.int32), np.empty(0, np.float32), np.empty(0, np.float32))
+        state: State = {}
         try:
             for _ in range(self.n_passes):
-                state = learner._after_pass(state, examples, n_shards)
+                state |= self._after_pass(state, examples)
         finally:
             examples.unpersist()
-        weights = learner._weights(state.evidence, np.sqrt(state.squares))
-        return TextClassifier(self.features, state.coordinates[weights != 0], weights[weights != 0])
+        evidence, squares = _unpacked(state, self.features.n_coordinates)
+        in_use = np.flatnonzero(np.abs(evidence) > self.l1).astype(np.int32)
+        return TextClassifier(self.features, in_use, self._weights(evidence[in_use], np.sqrt(squares[in_use])))
+
+    def _held_back(self, evidence: np.ndarray) -> np.ndarray:
+        return np.clip(evidence, -self.l1, self.l1)
+
+    def _inertia(self, root_squares: np.ndarray) -> np.ndarray:
+        return (self.beta + root_squares) / self.alpha + self.l2
 
     def _weights(self, evidence: np.ndarray, root_squares: np.ndarray) -> np.ndarray:
-        beyond_l1 = np.clip(evidence, -self.l1, self.l1) - evidence
-        return beyond_l1 / ((self.beta + root_squares) / self.alpha + self.l2)
+        return (self._held_back(evidence) - evidence) / self._inertia(root_squares)
 
-    def _after_pass(self, state: _State, examples: DataFrame, n_shards: int) -> _State:
+    def _after_pass(self, state: State, examples: DataFrame) -> State:
+        """The ranges that a pass over all shards changes."""
         ship_library(examples.sparkSession)
         shared = examples.sparkSession.sparkContext.broadcast(state)
 
         def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield self._followed(shared.value, batches)
+            for first, packed in self._followed(shared.value, batches):
+                yield pa.record_batch({"first": [first], "coordinates": [packed]})
 
-        averaged = (
-            examples.mapInArrow(follow, "coordinate int, evidence float, squares float")
-            .groupBy("coordinate")
-            .agg(*((F.sum(name) / n_shards).cast("float").alias(name) for name in ("evidence", "squares")))
-            .toArrow()
-        )
+        def merge(shards: pa.Table) -> pa.Table:
+            first, reported = shards["first"][0].as_py(), raw_bytes(shards["coordinates"].combine_chunks())[0]
+            merged = self._merged(shared.value.get(first, b""), reported.view(_COORDINATE))
+            return pa.table({"first": [first], "coordinates": [merged]})
+
+        ranges = examples.mapInArrow(follow, _PACKED).groupBy("first").applyInArrow(merge, _PACKED).collect()
         shared.destroy()
-        return _State(*(values.to_numpy() for values in averaged.sort_by("coordinate").columns))
+        return dict(ranges)
 
-    def _followed(self, start: _State, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-        """The state after one update for each example of a shard."""
-        evidence, squares = np.zeros((2, self.features.n_coordinates), np.float32)
-        evidence[start.coordinates], squares[start.coordinates] = start.evidence, start.squares
+    def _followed(self, start: State, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        """Every coordinate that a shard touches, after one update for each of its examples."""
+        evidence, squares = _unpacked(start, self.features.n_coordinates)
+        is_touched = np.zeros(len(evidence), bool)
         for coordinates, values, label in self._examples(batches):
             own_evidence, own_squares = evidence[coordinates], squares[coordinates]
             root_before = np.sqrt(own_squares)
@@ -147,11 +163,30 @@ class FtrlTrainer:
             squares[coordinates] = own_squares = own_squares + gradient * gradient
             slowing = (np.sqrt(own_squares) - root_before) / self.alpha
             evidence[coordinates] = own_evidence + gradient - slowing * weights
-        active = np.flatnonzero(squares).astype(np.int32)
-        activity = np.abs(evidence[active]) + np.sqrt(squares[active])
-        if len(active) > self.max_coordinates:
-            active = active[np.argpartition(-activity, self.max_coordinates)[: self.max_coordinates]]
-        return pa.record_batch({"coordinate": active, "evidence": evidence[active], "squares": squares[active]})
+            is_touched[coordinates] = True
+        for first in range(0, len(evidence), _RANGE):
+            yield first, _packed(*(values[first : first + _RANGE] for values in (is_touched, evidence, squares)))
+
+    def _merged(self, start: bytes, reported: np.ndarray) -> bytes:
+        """One range after a pass, from what the shards made of it.
+
+        Squared gradients add up, and so does the evidence that L1 holds back: reaching ``l1`` takes the same
+        examples however they are sharded, though a coordinate that reaches it only here learns from the next pass
+        on. What lies beyond is a weight. Each shard has fitted that on its own, so weights are averaged, by how
+        much each shard learned. What only one shard touched stays as it is.
+        """
+        evidence, squares = _unpacked({0: start}, _RANGE)
+        place, held = reported["place"], self._held_back(evidence)
+
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(place, values, _RANGE)
+
+        learned = np.maximum(reported["squares"] - squares[place], np.finfo(np.float32).tiny, dtype=np.float64)
+        weights = self._weights(reported["evidence"], np.sqrt(reported["squares"]))
+        mean_weight, squares = summed(weights * learned / summed(learned)[place]), squares + summed(learned)
+        held = self._held_back(held + summed(self._held_back(reported["evidence"]) - held[place]))
+        evidence[place] = (held - mean_weight * self._inertia(np.sqrt(squares)))[place]
+        return _packed(squares > 0, evidence, squares)
 
     def _examples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         for batch in batches:
@@ -162,13 +197,17 @@ class FtrlTrainer:
                 yield from zip(np.split(coordinate, cuts), np.split(value, cuts), labels)
 
 
-@dataclass(frozen=True)
-class _State:
-    """For each coordinate in use, its adjusted sum of gradients and its sum of squared gradients."""
+def _packed(is_wanted: np.ndarray, evidence: np.ndarray, squares: np.ndarray) -> bytes:
+    places = np.flatnonzero(is_wanted)
+    return np.rec.fromarrays([places, evidence[places], squares[places]], dtype=_COORDINATE).tobytes()
 
-    coordinates: np.ndarray
-    evidence: np.ndarray
-    squares: np.ndarray
+
+def _unpacked(state: State, n_coordinates: int) -> np.ndarray:
+    dense = np.zeros((2, n_coordinates), np.float32)
+    for first, packed in state.items():
+        own = np.frombuffer(packed, _COORDINATE)
+        dense[:, first + own["place"].astype(np.int64)] = own["evidence"], own["squares"]
+    return dense
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

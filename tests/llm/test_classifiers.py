@@ -1,6 +1,9 @@
 import math
-from collections import defaultdict
+import random
+import re
+from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import pairwise
 from zlib import crc32
 
 import pyarrow as pa
@@ -35,6 +38,73 @@ def test_one_example_follows_the_published_update(spark):
     assert dict(zip(model.coordinates, model.weights)) == pytest.approx(expected, rel=1e-3)
 
 
+def plain_features(text, grams):
+    """The features by their words instead of by hashes."""
+    words = re.findall(r"[a-z0-9]+|[^a-z0-9\s]+", text.lower())
+    counts = Counter((1, "stutter") for first, second in pairwise(words) if first == second)
+    for gram in grams:
+        for start in range(len(words) - gram.positions[-1]):
+            counts[gram.scale, gram.positions, *(words[start + step] for step in gram.positions)] += 1
+    return {"bias": 3.0} | {key: key[0] * math.sqrt(n * 100 / max(len(words), 100)) for key, n in counts.items()}
+
+
+def plain_ftrl(trainer, shards):
+    """The weights after each shard has followed the leader one example at a time, merging after every pass."""
+
+    def clip(z):
+        return max(-trainer.l1, min(trainer.l1, z))
+
+    def weight(z, n):
+        return (clip(z) - z) * trainer.alpha / (trainer.beta + math.sqrt(n))
+
+    state = {}
+    for _ in range(trainer.n_passes):
+        reports = defaultdict(list)
+        for shard in shards:
+            own = {}
+            for features, label in shard:
+                before = {key: own.get(key) or state.get(key, (0, 0)) for key in features}
+                error = 1 / (1 + math.exp(-sum(weight(*before[key]) * x for key, x in features.items()))) - label
+                for key, (z, n) in before.items():
+                    g = error * features[key]
+                    own[key] = z + g - (math.sqrt(n + g * g) - math.sqrt(n)) / trainer.alpha * weight(z, n), n + g * g
+            for key, reached in own.items():
+                reports[key].append(reached)
+        for key, reached in reports.items():
+            z0, n0 = state.get(key, (0, 0))
+            learned = sum(n - n0 for _, n in reached)
+            mean_weight = sum(weight(z, n) * (n - n0) for z, n in reached) / learned
+            held = clip(clip(z0) + sum(clip(z) - clip(z0) for z, _ in reached))
+            state[key] = held - mean_weight * (trainer.beta + math.sqrt(n0 + learned)) / trainer.alpha, n0 + learned
+    return {key: weight(*own) for key, own in state.items()}
+
+
+@pytest.mark.parametrize("preset, n_shards", [(TOXICITY, 3), (QUALITY, 1)])
+def test_training_equals_a_plain_ftrl_that_builds_its_own_grams(spark, preset, n_shards):
+    chance, trainer = random.Random(0), replace(preset, shard_examples=120 // n_shards)
+    vocabulary = ["You", "you", "turnip", "a", "good", "day,", "!?", "x-1"]
+    texts = [" ".join(chance.choices(vocabulary, k=chance.choice([0, 1, 4, 6, 9, 130]))) for _ in range(120)]
+    labels = [int(text.count("turnip") > text.count("good")) for text in texts]
+    docs, features = frame(spark, enumerate(texts)), [plain_features(text, trainer.features.grams) for text in texts]
+    dealt = tuples(docs.selectExpr(f"pmod(hash(doc_id), {n_shards})", "xxhash64(doc_id)", "doc_id"))
+    shards = [[(features[n], labels[n]) for own, _, n in dealt if own == shard] for shard in range(n_shards)]
+    weights = plain_ftrl(trainer, shards)
+    expected = [1 / (1 + math.exp(-sum(weights[key] * x for key, x in own.items()))) for own in features]
+    scored = trainer.fit(docs, frame(spark, enumerate(labels), LABEL), "label").score(docs)
+    assert [score for _, score in tuples(scored, "doc_id", "score")] == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_word_needs_the_same_evidence_on_one_shard_as_on_eight(spark):
+    # At so slow a rate, each example is worth an evidence of a half in each of the two passes.
+    trainer = replace(TOXICITY, alpha=1e-4, l1=7.2, n_passes=2)
+    texts = [f"word{n}" for n in (1, 3, 5, 7, 15, 19, 30) for _ in range(n)]
+    docs, labels = frame(spark, enumerate(texts)), frame(spark, ((n, 1) for n in range(len(texts))), LABEL)
+    expected = set(trainer.features.vectors(pa.array(["word15", "word19", "word30"])).coordinate)
+    for shard_examples in (80, 10):
+        model = replace(trainer, shard_examples=shard_examples).fit(docs, labels, "label")
+        assert set(model.coordinates) == expected
+
+
 def test_a_skip_gram_is_learned_by_several_shards_into_few_weights(spark, tmp_path):
     def text(doc_id):
         first, last = ("you", "turnip") if doc_id % 2 else ("turnip", "you")

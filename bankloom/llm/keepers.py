@@ -21,6 +21,24 @@ def elect(members: DataFrame) -> DataFrame:
     )
 
 
+def elect_across(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``elect`` for ``members`` that have a ``key``, where ``groups`` joins some keys into a ``group``: a row per key.
+
+    Each key first elects on its own, so its members are never shuffled together, however many they are.
+    """
+
+    def tally(rows: DataFrame, by: str) -> DataFrame:
+        by_id = rows.groupBy(by, "keep_id").agg(*(F.sum(name).alias(name) for name in ("n_tied", "group_size")))
+        first = F.expr("min((keep_id IS NULL AS is_null, keep_id, n_tied)) AS first")
+        totals = by_id.groupBy(by).agg(first, F.sum("group_size").alias("group_size"))
+        return totals.select(by, "first.keep_id", "group_size", "first.n_tied")
+
+    keys = tally(members.selectExpr("key", "id AS keep_id", "1L AS n_tied", "1L AS group_size"), "key")
+    plural = keys.join(groups, "key", "left").where("group IS NOT NULL OR group_size > 1")
+    placed = materialize(plural.withColumn("group", F.coalesce("group", "key")))
+    return lookup(placed.select("key", "group"), tally(placed, "group"), ["group"])
+
+
 def mark_keepers(docs: DataFrame, id_col: str, elected: DataFrame, key: Column, may_match: Column) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` from the stored ``elected`` groups, found by their ``key``.
 

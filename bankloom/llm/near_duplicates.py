@@ -6,23 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.llm.darts import WeightedSets, signatures
 from bankloom.llm.frames import as_lists, column, digest, sliced_udf, text_of
-from bankloom.llm.keepers import elect, mark_keepers
-from bankloom.llm.words import offsets_of
-from bankloom.operators.graphs import component_leaders, merge_rank
+from bankloom.llm.keepers import elect_across, mark_keepers
+from bankloom.llm.linking import Number, linked_groups, text_labels
+from bankloom.llm.words import as_keys, fingerprints, offsets_of
+from bankloom.operators.input_size import spread
 from bankloom.operators.key_filters import KeyFilter
 from bankloom.operators.lookup import lookup
 from bankloom.scratch import materialize
 
-# A bucket is compared in blocks of about this many texts, or fewer if they are long.
-BLOCK_TEXTS = 256
-BLOCK_SHINGLES = 500_000
-MATRIX_COLUMNS = 4096
-
 
 @dataclass(frozen=True)
 class Likeness:
@@ -38,36 +34,29 @@ class Likeness:
     band_size: int = 5
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """Each text's total weight, and its bucket in every band."""
+        """Each text's key, which depends on its shingles alone, its total weight, and its bucket in every band."""
         sets = WeightedSets.of_shingles(texts, self.shingle_words)
         bands = signatures(sets, self.n_bands * self.band_size).reshape(-1, self.band_size).sum(axis=1)
         buckets = as_lists(bands.view(np.int64), np.arange(len(texts) + 1) * self.n_bands)
-        return pa.StructArray.from_arrays([sets.totals.astype(np.int64), buckets], ["weight", "buckets"])
+        counted = as_lists(sets.element + sets.weight.astype(np.uint64), offsets_of(np.bincount(sets.owner)))
+        fields = [as_keys(fingerprints(counted)), sets.totals.astype(np.int64), buckets]
+        return pa.StructArray.from_arrays(fields, ["key", "weight", "buckets"])
 
     def units(self, texts: pa.Array) -> pa.Array:
         """Each text's shingles with repeats told apart, which makes weighted overlap a plain set overlap."""
         regions = WeightedSets.of_shingles(texts, self.shingle_words).regions()
         return as_lists(regions.element.view(np.int64), offsets_of(regions.totals))
 
-    def reached(self, overlap: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
+    def reached(self, overlap: Number, union: Number) -> Number:
         return overlap / union >= self.threshold
 
-    def links(self, block: pa.Table) -> pa.Table:
-        """Compare the texts of one block exactly, and link each to the first text of its group."""
-        keys = block["key"].combine_chunks()
-        units = self.units(block["text"].combine_chunks())
-        overlaps, weights = _overlaps(units), units.value_lengths().to_numpy()
-        first = _first_connected(self.reached(overlaps, weights[:, None] + weights - overlaps))
-        linked = np.flatnonzero(first != np.arange(len(first)))
-        return pa.table({"key": keys.take(linked), "other": keys.take(first[linked])})
-
 
 def mark_near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", likeness: Likeness = Likeness()
 ) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept``. Chains of near copies form a group, and its smallest id stays.
 
-    Equal texts are reduced to one before banding, and buckets with the same members to one bucket.
+    Texts with the same shingles, whatever their case and spacing, are reduced to one before banding.
     Any two texts that share a bucket and reach the threshold end up in one group; no bucket is capped.
     Pairs are never rows: a block of texts is compared as a matrix and gives one link per text at most.
 
@@ -75,149 +64,23 @@ def mark_near_duplicates(
     form one group. A null id ranks last. Repeated rows all count, and only one of them is kept.
     """
     text = text_of(text_col)
-    keyed = docs.select(digest(text).alias("key"), column(id_col).alias("id"), text.alias("text"))
-    sketch = sliced_udf(docs.sparkSession, likeness.sketch, "weight long, buckets array<long>")
-    sketched = keyed.select("key", "id", F.xxhash64("text").alias("mark"), sketch("text").alias("sketch"))
-    sketches = materialize(sketched.select("key", "id", "mark", "sketch.*"))
-
-    members = materialize(_shared_buckets(materialize(sketches.drop("id").dropDuplicates(["key"]))))
-    is_candidate = KeyFilter.of(members, "mark").passes(F.xxhash64("text"))
-    texts = materialize(keyed.where(is_candidate).drop("id").dropDuplicates(["key"]))
-    groups = _grouped(members, texts, likeness)
-
-    placed = sketches.join(groups, "key", "left").selectExpr("key", "id", "mark", "coalesce(group, key) AS group")
-    elected = materialize(lookup(placed.drop("id").distinct(), elect(placed), ["group"]))
-    has_group = KeyFilter.of(elected, "mark").passes(F.xxhash64(text))
-    return mark_keepers(docs, id_col, elected.drop("mark"), digest(text), has_group)
+    rows = docs.select(column(id_col).alias("id"), text.alias("text"))
+    sketch = sliced_udf(docs.sparkSession, likeness.sketch, "key binary, weight long, buckets array<long>")
+    sketched = spread(rows).select("id", *text_labels(F.col("text")), sketch("text").alias("sketch"))
+    sketches = materialize(sketched.select("id", "digest", "mark", "sketch.*"))
 
+    distinct = materialize(sketches.select("key", "weight", "buckets").dropDuplicates(["key"]))
+    groups = linked_groups(_in_shared_buckets(distinct), sketches, rows, likeness)
 
-def _n_blocks(n_texts: str, weight: str) -> Column:
-    blocks = F.expr(f"ceil(greatest({n_texts} / {BLOCK_TEXTS}, {weight} / {BLOCK_SHINGLES}))")
-    return F.least(blocks, F.expr(n_texts))
+    by_key = materialize(elect_across(sketches, groups))
+    spellings = sketches.select("digest", "mark", "key").distinct()
+    elected = materialize(lookup(spellings, by_key, ["key"]).drop("key").withColumnRenamed("digest", "key"))
+    has_group = KeyFilter.of(elected, "mark").passes(F.xxhash64(text))
+    return mark_keepers(docs, id_col, elected.drop("mark"), digest(text), has_group)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of buckets that hold several texts, with the number of blocks their bucket needs."""
-    members = sketches.selectExpr("key", "mark", "weight", "explode(buckets) AS bucket")
+def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Every member of a bucket that holds several texts, and few others."""
+    members = sketches.selectExpr("key", "weight", "explode(buckets) AS bucket")
     shared = materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = members.where(KeyFilter.of(shared, "bucket").passes(F.col("bucket")))
-    buckets = (
-        members.groupBy("bucket")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(weight) AS total"), F.expr("bit_xor(xxhash64(key)) AS content"))
-        .where("n > 1")
-        .groupBy("content", "n", "total")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    return lookup(members, buckets.select("bucket", _n_blocks("n", "total").alias("n_blocks")), ["bucket"])
-
-
-def _grouped(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``group`` of every ``key`` that has a near copy."""
-    blocks = members.selectExpr("key", "(bucket, pmod(xxhash64(key, bucket), n_blocks) AS part) AS block")
-    groups = _components(_linked(blocks, texts, likeness))
-    crowded = members.where("n_blocks > 1")
-    if crowded.isEmpty():
-        return groups
-    across = _linked(_blocks_for_strays(_within_reach(crowded, texts, likeness), groups), texts, likeness)
-    merged = _components(_between_groups(across, groups))
-    moved = groups.join(merged.toDF("group", "wider"), "group", "left").selectExpr("key", "coalesce(wider, group)")
-    return materialize(merged.union(moved).distinct())
-
-
-def _linked(blocks: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def links(block: pa.Table) -> pa.Table:
-        return likeness.links(block.sort_by("rank"))
-
-    ranked = blocks.join(texts, "key").select("block", "key", "text", merge_rank("key").alias("rank"))
-    return ranked.groupBy("block").applyInArrow(links, "key binary, other binary")
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return component_leaders(links).toDF("key", "group")
-
-
-def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
-    for end in ("key", "other"):
-        joined = links.join(groups.toDF(end, "group"), end, "left")
-        links = joined.withColumn(end, F.coalesce("group", end)).drop("group")
-    return links.where("key != other").distinct()
-
-
-def _within_reach(crowded: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of split buckets that could reach the threshold with another member at all.
-
-    A shingle that only one of these texts holds is in no overlap. That rules out, in linear time,
-    the crowd of unrelated texts that a common passage draws into one bucket.
-    """
-    units = sliced_udf(texts.sparkSession, likeness.units, "array<long>")
-    private = (
-        texts.join(crowded, "key", "left_semi")
-        .select("key", F.explode(units("text")).alias("unit"))
-        .groupBy("unit")
-        .agg(F.expr("count(*) AS n"), F.expr("first(key) AS key"))
-        .where("n = 1")
-        .groupBy("key")
-        .agg(F.expr("count(*) AS private"))
-    )
-    lightest = crowded.groupBy("bucket").agg(F.min("weight").alias("lightest"))
-    overlap = F.expr("weight - coalesce(private, 0)")
-    union = F.col("weight") + F.greatest(F.col("lightest") - overlap, F.lit(0))
-    return lookup(crowded.join(private, "key", "left"), lightest, ["bucket"]).where(likeness.reached(overlap, union))
-
-
-def _blocks_for_strays(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Blocks in which every member outside its bucket's largest group meets every other member.
-
-    Strays fill the first parts of a bucket and the largest group the rest. A block is a part of
-    strays with one later part, so a bucket whose members are already connected gives none.
-    """
-    members = materialize(
-        members.join(groups, "key", "left").selectExpr("bucket", "key", "weight", "coalesce(group, key) AS group")
-    )
-    layouts = (
-        members.groupBy("bucket", "group")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(weight) AS total"))
-        .groupBy("bucket")
-        .agg(F.expr("max((n, total, group)) AS main"), F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
-        .where("n > main.n")
-        .select(
-            "bucket",
-            F.col("main.group").alias("main_group"),
-            _n_blocks("(n - main.n)", "(total - main.total)").alias("stray_parts"),
-            _n_blocks("main.n", "main.total").alias("main_parts"),
-        )
-    )
-    part = "IF(group = main_group, stray_parts + pmod(xxhash64(key), main_parts), pmod(xxhash64(key), stray_parts))"
-    partners = "sequence(0, stray_parts - 1 + IF(group = main_group, 0, main_parts))"
-    return (
-        lookup(members, layouts, ["bucket"])
-        .selectExpr("bucket", "key", f"{part} AS part", f"explode({partners}) AS partner")
-        .selectExpr("key", "(bucket, least(part, partner) AS low, greatest(part, partner) AS high) AS block")
-    )
-
-
-def _overlaps(units: pa.Array) -> np.ndarray:
-    """How many units every two lists share, as a product of 0/1 matrices over the units that occur twice."""
-    owner = units.value_parent_indices().to_numpy()
-    _, unit, n_holders = np.unique(units.values.to_numpy(), return_inverse=True, return_counts=True)
-    is_shared = n_holders > 1
-    owner, place = owner[is_shared[unit]], (np.cumsum(is_shared) - 1)[unit[is_shared[unit]]]
-    n_shared = int(is_shared.sum())
-    overlaps = np.zeros((len(units), len(units)))
-    for first in range(0, n_shared, MATRIX_COLUMNS):
-        inside = (first <= place) & (place < first + MATRIX_COLUMNS)
-        holds = np.zeros((len(units), min(MATRIX_COLUMNS, n_shared - first)), np.float32)
-        holds[owner[inside], place[inside] - first] = 1
-        overlaps += holds @ holds.T
-    return overlaps
-
-
-def _first_connected(adjacent: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the first node of its component."""
-    first = np.arange(len(adjacent))
-    while True:
-        lowest = np.where(adjacent, first, first[:, None]).min(axis=1)
-        lowest = first[np.minimum(lowest, first)]
-        if np.array_equal(lowest, first):
-            return first
-        first = lowest
+    return members.where(KeyFilter.of(shared, "bucket").passes(F.col("bucket")))

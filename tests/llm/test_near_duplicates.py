@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bankloom.llm import near_duplicates, plans
+from bankloom.llm import linking, plans
 from bankloom.llm.darts import WeightedSets, signatures
 from bankloom.llm.near_duplicates import mark_near_duplicates
 from tests.llm.corpora import edited, frame, keeps_clashes, prose, with_clashes
@@ -67,7 +67,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 
 
 def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 3)
+    monkeypatch.setattr(linking, "TILE_TEXTS", 3)
+    monkeypatch.setattr(linking, "CROWD", 3)
     chance, base, passage = random.Random(0), prose(3, 120), prose(4, 70)
     cloud = [edited(base, chance.sample(range(120), chance.randint(1, 4)), copy) for copy in range(70)]
     sharers = [f"{passage} {prose(seed, 25)}" for seed in range(100, 140)]
@@ -76,6 +77,23 @@ def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch):
     assert tuples(marked, "doc_id", "keep_id") == brute_force_classes(texts)
 
 
+def test_four_times_as_many_variants_ship_four_times_as_many_texts(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_TEXTS", 16)
+    shipped, compared, words = [], linking._compared, prose(5, 300).split()
+    monkeypatch.setattr(linking, "_compared", lambda *given: shipped.append(given[0].count()) or compared(*given))
+
+    def respelled(seed):
+        chance = random.Random(seed)
+        return "".join(chance.choice([word, word.upper()]) + chance.choice([" ", "  ", "\n"]) for word in words)
+
+    for n in (200, 800):
+        shipped.clear()
+        texts = [*map(respelled, range(n)), *(edited(respelled(copy), {copy % 300}, copy) for copy in range(n))]
+        marked = mark_near_duplicates(frame(spark, enumerate(texts)))
+        assert tuples(marked.groupBy("keep_id", "group_size").count()) == [(0, 2 * n, 2 * n)]
+        assert n < sum(shipped) < 1.1 * n
+
+
 def test_no_rows_give_no_rows(spark):
     assert mark_near_duplicates(frame(spark, [])).collect() == []
 

@@ -26,7 +26,8 @@ from bankloom.llm.near_duplicates import mark_near_duplicates
 from bankloom.llm.neighbours import NeighbourIndex
 from bankloom.llm.repeated_lines import LineIndex
 from bankloom.llm.token_counts import UnigramVocabulary, count_tokens
-from bankloom.llm.url_filters import ALLOW, BLOCK, TemplateTree, UrlRule, judge_urls, looks_unwanted
+from bankloom.llm.url_filters import ALLOW, BLOCK, TemplateTree, UrlRule, judge_urls
+from bankloom.llm.word_odds import WordOdds, main_text
 from bankloom.operators.input_size import spread
 from bankloom.scratch import materialize
 
@@ -65,6 +66,12 @@ def train(spark: SparkSession, data_dir: str, trainer: FtrlTrainer, label: str)
     return trainer.fit(read_table(spark, data_dir, "documents"), labels, label)
 
 
+def unwanted_words(spark: SparkSession, data_dir: str) -> WordOdds:
+    """Learn which words mark poor or toxic documents, leaving out the held-out fifth of the folder's labels."""
+    labels = read_table(spark, data_dir, "labels").where(~classifiers.is_held_out())
+    return WordOdds.fit(spread(read_table(spark, data_dir, "documents")), labels, F.expr("quality = 0 OR toxic = 1"))
+
+
 def mix_targets(sized: DataFrame, size_col: str = "size") -> DataFrame:
     sources = mixing.with_cycled_weights(mixing.source_sizes(sized, size_col=size_col), SOURCE_WEIGHTS)
     return mixing.with_targets(sources, scale=MIX_SCALE, max_copies=MAX_COPIES)
@@ -136,10 +143,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", text_digest.alias("text_sha256"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, by the rules or else by what the pages of its template look like."""
+def url_verdicts(spark: SparkSession, data_dir: str, *, labelled_urls: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page's URL, by the rules or else by how many pages of its template are unwanted.
+
+    ``labelled_urls`` has ``url`` and ``is_unwanted``. By default, every page's main text is labelled by the
+    words that mark the folder's poor and toxic documents.
+    """
     pages = read_table(spark, data_dir, "pages")
-    tree = TemplateTree.fit(pages, looks_unwanted(F.col("html")))
+    if labelled_urls is None:
+        labelled_urls = unwanted_words(spark, data_dir).label(spread(pages), "url", main_text(F.col("html")))
+    tree = TemplateTree.fit(labelled_urls, F.col("is_unwanted"))
     judged = judge_urls(pages.select("page_id", "url"), tree, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 

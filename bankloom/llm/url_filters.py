@@ -8,6 +8,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,9 @@ from bankloom.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # A path cannot hold "#" or "?", so these wildcards are never real segments.
-NUMBER, ANY_SEGMENT, ANY_REST = "#", "?", "??"
+NUMBER, ANY_SEGMENT = "#", "?"
 
-# Words that give away gambling, pornography, pill selling and link spam.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "jackpot", "payday", "pills", "porn", "spam", "viagra", "xxx")
-MAX_SYMBOL_SHARE = 0.08
+_NODE = ["host", "template"]
 
 
 class UrlRule(NamedTuple):
@@ -44,28 +43,17 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
 
 
-def looks_unwanted(html: Column) -> Column:
-    """A rough label from a page's visible text: it has a spam word, many symbols or no letter. Null for null."""
-    visible = F.lower(F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&#?\w+;", " "))
-    symbols = F.regexp_count(visible, F.lit(r"[|#$%*!^~]"))
-    is_spam = F.lit(False)
-    for word in SPAM_WORDS:
-        is_spam |= visible.contains(word) & visible.rlike(rf"\b{word}\b")
-    return (symbols > MAX_SYMBOL_SHARE * F.octet_length(visible)) | ~visible.rlike(r"\p{L}") | is_spam
-
-
 @dataclass(frozen=True)
 class TemplateTree:
     """For each host, a tree whose edges are path segments or wildcards and whose nodes are templates.
 
-    ``branches`` lists, level by level, the segments that keep a branch of their own; every other
-    segment, seen before or not, follows the wildcard. ``purities`` gives a template's smoothed share
-    of unwanted pages, and under a null template that of the whole host.
+    ``forks`` lists, from the root down, the ``level`` at which each node first forks and the segments that
+    keep a branch of their own there; every other segment, seen before or not, follows the wildcard.
+    ``purities`` gives a template's smoothed share of unwanted pages, and under a null template that of the host.
     """
 
-    branches: tuple[DataFrame, ...]
+    forks: tuple[DataFrame, ...]
     purities: DataFrame
-    max_depth: int
 
     @classmethod
     def fit(
@@ -77,29 +65,29 @@ class TemplateTree:
         min_support: int = 5,
         min_contrast: float = 3.0,
         smoothing: float = 4.0,
-        max_depth: int = 6,
     ) -> TemplateTree:
         """Grow the trees from all pages for which ``is_unwanted`` is not null.
 
         Numbers and long hexadecimal ids become wildcards at once. Then, from the root down, a segment
         keeps its branch only if it has ``min_support`` pages and their share of unwanted ones is
         ``min_contrast`` standard errors from its usual sibling's. The others merge, subtrees and all.
-        Segments past ``max_depth`` share one wildcard. A template's share is drawn towards its host's
-        by ``smoothing`` imagined pages, and a host's likewise towards that of all pages.
+        All remaining levels are tested in one pass, so the passes follow the forks and paths may be of any
+        depth. A template's share is drawn towards its host's by ``smoothing`` imagined pages, and a host's
+        likewise towards that of all pages.
         """
         url = text_of(url_col)
-        labelled = pages.select(_shape(url, max_depth).alias("shape"), is_unwanted.cast("int").alias("label"))
+        labelled = pages.select(_shape(url).alias("shape"), is_unwanted.cast("int").alias("label"))
         shapes = materialize(
             labelled.groupBy("shape")
             .agg(F.count("label").alias("n"), F.sum("label").alias("unwanted"))
             .where("n > 0")
-            .selectExpr("shape.*", "'' AS template", "n", "unwanted")
+            .selectExpr("shape.*", "'' AS template", "0 AS depth", "n", "unwanted")
         )
-        depth, overall = shapes.agg(F.max(F.size("segments")), F.expr("try_divide(sum(unwanted), sum(n))")).first()
-        branches = []
-        for level in range(depth or 0):
-            branches.append(materialize(_distinct_branches(shapes, level, min_support, min_contrast)))
-            shapes = materialize(_descend(shapes, level, branches[-1]))
+        overall, forks = shapes.agg(F.expr("try_divide(sum(unwanted), sum(n))")).first()[0], []
+        while not (fork := materialize(_next_forks(shapes, min_support, min_contrast))).isEmpty():
+            forks.append(fork)
+            shapes = materialize(_descend(shapes, fork))
+        shapes = _to_the_leaves(shapes)
 
         def smoothed(towards: Column) -> Column:
             return (F.col("unwanted") + smoothing * towards) / (F.col("n") + smoothing)
@@ -107,18 +95,15 @@ class TemplateTree:
         hosts = _totals(shapes, "host").select("host", smoothed(F.lit(overall or 0.0)).alias("prior"))
         templates = lookup(_totals(shapes, "host", "template"), hosts, ["host"])
         purities = templates.select("host", "template", smoothed(F.col("prior")).alias("purity"))
-        return cls(tuple(branches), materialize(purities.union(hosts.select("host", F.lit(None), "prior"))), max_depth)
+        return cls(tuple(forks), materialize(purities.union(hosts.select("host", F.lit(None), "prior"))))
 
     def match(self, pages: DataFrame, *, url_col: str = "url") -> DataFrame:
         """Add each URL's ``template`` and its ``purity``: the host's for a new template, and null for a new host."""
-        shape = _shape(text_of(url_col), self.max_depth)
-        shapes = pages.select(shape.alias("key")).distinct().selectExpr("key", "key.*", "'' AS template")
-        for level, branches in enumerate(self.branches):
-            shapes = _descend(shapes, level, branches)
-        unseen_rest = F.when(F.size("segments") > len(self.branches), f"/{ANY_REST}").otherwise("")
+        shape = _shape(text_of(url_col))
+        shapes = pages.select(shape.alias("key")).distinct().selectExpr("key", "key.*", "'' AS template", "0 AS depth")
         hosts = self.purities.where("template IS NULL").selectExpr("host", "purity AS prior")
         matches = (
-            shapes.withColumn("template", F.concat("template", unseen_rest))
+            _to_the_leaves(reduce(_descend, self.forks, shapes))
             .join(self.purities, ["host", "template"], "left")
             .join(hosts, "host", "left")
             .selectExpr("key", "template", "coalesce(purity, prior) AS purity")
@@ -156,41 +141,50 @@ def judge_urls(
     return parsed.withColumns(results)
 
 
-def _shape(url: Column, max_depth: int) -> Column:
+def _shape(url: Column) -> Column:
     """A URL's host, and its path segments with ids and numbers blanked out."""
     blanked = F.regexp_replace(path_of(url), r"\b(?=[A-Fa-f-]{0,8}[0-9])[0-9A-Fa-f-]{16,}|[0-9]+", NUMBER)
-    parts = F.slice(F.split(blanked, "/", max_depth + 2), 2, max_depth + 1)
-    segments = F.transform(parts, lambda part, depth: F.when(depth < max_depth, part).otherwise(ANY_REST))
-    return F.struct(host_of(url).alias("host"), segments.alias("segments"))
+    parts = F.split(blanked, "/")
+    return F.struct(host_of(url).alias("host"), F.slice(parts, 2, F.size(parts)).alias("segments"))
 
 
 def _totals(shapes: DataFrame, *key: str) -> DataFrame:
     return shapes.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("unwanted").alias("unwanted"))
 
 
-def _distinct_branches(shapes: DataFrame, level: int, min_support: int, min_contrast: float) -> DataFrame:
-    """The segments at ``level`` that a two-proportion test tells apart from the usual sibling.
+def _next_forks(shapes: DataFrame, min_support: int, min_contrast: float) -> DataFrame:
+    """Below each node, the first segments that a two-proportion test tells apart from their usual sibling.
 
     Usual is the pool of rare segments or, if that is too small to tell, the median of the others.
     """
-    deeper = shapes.withColumn("segment", F.get("segments", level)).where("segment IS NOT NULL")
-    siblings = _totals(deeper, "host", "template", "segment").withColumn("is_rare", F.col("n") < min_support)
+    family = [*_NODE, "level"]
+    deeper = shapes.selectExpr("* EXCEPT (segments)", "posexplode(segments) AS (level, segment)")
+    siblings = _totals(deeper.where("level >= depth"), *family, "segment")
+    siblings = siblings.withColumn("is_rare", F.col("n") < min_support)
     rare_n, rare_unwanted = (F.sum(F.when(F.col("is_rare"), F.col(name))) for name in ("n", "unwanted"))
     median = F.expr("percentile_approx(unwanted / n, 0.5) FILTER (WHERE NOT is_rare)")
-    families = siblings.groupBy("host", "template").agg(
+    families = siblings.groupBy(*family).agg(
         F.when(rare_n >= min_support, rare_unwanted / rare_n).otherwise(median).alias("usual"),
         F.expr("sum(unwanted) / sum(n) AS pooled"),
         F.expr("sum(n) AS family_n"),
     )
     standard_error = "sqrt(pooled * (1 - pooled) * (1 / n + try_divide(1, family_n - n)))"
     contrast = F.expr(f"try_divide(abs(unwanted / n - usual), {standard_error})")
-    tested = lookup(siblings.where("NOT is_rare"), families, ["host", "template"]).where(contrast >= min_contrast)
-    return tested.select("host", "template", "segment")
+    distinct = lookup(siblings.where("NOT is_rare"), families, family).where(contrast >= min_contrast)
+    first_levels = distinct.groupBy(*_NODE).agg(F.min("level").alias("level"))
+    return lookup(distinct, first_levels, family).select(*family, "segment")
+
+
+def _descend(shapes: DataFrame, forks: DataFrame) -> DataFrame:
+    """Take each path past its node's fork, by its segment's branch or else the wildcard; without a fork, to its end."""
+    placed = lookup(shapes, forks.select(*_NODE, "level").distinct(), _NODE, "left")
+    own = forks.selectExpr(*_NODE, "segment", "segment AS edge")
+    stepped = placed.withColumn("segment", F.get("segments", "level")).join(own, [*_NODE, "segment"], "left")
+    reached = "IF(segment IS NULL, size(segments), level + 1)"
+    wildcards = f"repeat('/{ANY_SEGMENT}', {reached} - depth - int(edge IS NOT NULL))"
+    steps = {"template": F.expr(f"concat_ws('/', template || {wildcards}, edge)"), "depth": F.expr(reached)}
+    return stepped.withColumns(steps).drop("level", "segment", "edge")
 
 
-def _descend(shapes: DataFrame, level: int, branches: DataFrame) -> DataFrame:
-    """Extend each template by its segment at ``level`` if that has a branch, and else by the wildcard."""
-    own = branches.withColumn("edge", F.col("segment"))
-    stepped = shapes.withColumn("segment", F.get("segments", level)).join(own, ["host", "template", "segment"], "left")
-    longer = F.concat_ws("/", "template", F.when(F.col("segment").isNotNull(), F.coalesce("edge", F.lit(ANY_SEGMENT))))
-    return stepped.withColumn("template", longer).drop("segment", "edge")
+def _to_the_leaves(shapes: DataFrame) -> DataFrame:
+    return shapes.withColumn("template", F.expr(f"template || repeat('/{ANY_SEGMENT}', size(segments) - depth)"))

@@ -1,9 +1,16 @@
+import math
+import random
+import re
+from collections import defaultdict
+from statistics import fmean, median_low
+
 import pytest
 from pyspark.sql import functions as F
 
-from bankloom.llm import plans
-from bankloom.llm.url_filters import TemplateTree, judge_urls, looks_unwanted
-from tests.llm.corpora import frame, keeps_clashes, with_clashes
+from bankloom.llm import classifiers, plans
+from bankloom.llm.url_filters import TemplateTree, judge_urls
+from bankloom.llm.word_odds import WordOdds, main_text
+from tests.llm.corpora import frame, keeps_clashes, prose, with_clashes
 from tests.support.frames import dicts, raw_rows
 
 PAGE = "url string, unwanted boolean"
@@ -50,7 +57,7 @@ def test_similar_branches_merge_and_pure_templates_are_rejected(spark):
         "http://site.com/travel/anything": ("/?/?", "allow"),
         "http://site.com/travel/print": ("/?/print", "block"),
         "http://site.com/tag/unseen": ("/tag/?", "block"),
-        "http://site.com/tag/a/b/c": ("/tag/?/??", "allow"),
+        "http://site.com/tag/a/b/c": ("/tag/?/?/?", "allow"),
         "http://other.com/tag/unseen": ("/?/?", "allow"),
         "http://junk.com/new/shape": ("/?/?", "block"),
         "http://once.com/page": ("/?", "allow"),
@@ -62,17 +69,71 @@ def test_similar_branches_merge_and_pure_templates_are_rejected(spark):
     assert by_url(judged, "purity")["http://site.com/tag/unseen"] == (pytest.approx((12 + 4 * host_share) / 16),)
 
 
-def test_pages_look_unwanted_by_their_visible_text(spark):
+def plain_templates(pages, template="", level=0):
+    """(url, template, label) for one host's (url, segments, label), going down one level at a time."""
+    yield from ((url, template, label) for url, segments, label in pages if len(segments) == level)
+    deeper, labels = [page for page in pages if len(page[1]) > level], defaultdict(list)
+    for _, segments, label in deeper:
+        labels[segments[level]].append(label)
+    common = {segment: own for segment, own in labels.items() if len(own) >= 5}
+    rare = [label for segment, own in labels.items() if segment not in common for label in own]
+    children = defaultdict(list)
+    for page in deeper:
+        edge = "?"
+        if (own := common.get(page[1][level])) and len(own) < len(deeper):
+            usual = fmean(rare) if len(rare) >= 5 else median_low(map(fmean, common.values()))
+            pooled = fmean(label for _, _, label in deeper)
+            error = math.sqrt(pooled * (1 - pooled) * (1 / len(own) + 1 / (len(deeper) - len(own))))
+            edge = page[1][level] if error and abs(fmean(own) - usual) / error >= 3 else "?"
+        children[edge].append(page)
+    for edge, own_pages in children.items():
+        yield from plain_templates(own_pages, f"{template}/{edge}", level + 1)
+
+
+def test_the_tree_equals_a_plain_one_on_random_urls_of_any_depth(spark):
+    chance, hosts = random.Random(0), defaultdict(list)
+    for _ in range(1500):
+        names = [*["a", "b", "ads", "", f"p{chance.randrange(99)}"] * 3, "".join(chance.choices("klmn", k=3))]
+        host, path = f"h{int(chance.expovariate(0.8))}.com", chance.choices(names, k=chance.choice([0, 1, 2, 3, 9, 10]))
+        is_unwanted = chance.random() < (0.95 if "ads" in path[1:2] + path[8:9] or host == "h3.com" else 0.1)
+        hosts[host].append(("/".join([f"http://{host}", *path]), [re.sub(r"\d+", "#", s) for s in path], is_unwanted))
+    rows = [(url, label) for pages in hosts.values() for url, _, label in pages]
+    expected = {}
+    for pages in hosts.values():
+        placed = list(plain_templates(pages))
+        prior = (sum(label for _, _, label in pages) + 4 * fmean(label for _, label in rows)) / (len(pages) + 4)
+        for url, template, _ in placed:
+            labels = [label for _, own, label in placed if own == template]
+            purity = (sum(labels) + 4 * prior) / (len(labels) + 4)
+            expected[url] = (template, pytest.approx(purity), "block" if purity >= 0.7 else "allow")
+    pages = frame(spark, rows, PAGE)
+    judged = judge_urls(pages, TemplateTree.fit(pages, F.col("unwanted")))
+    assert by_url(judged, "template", "purity", "verdict") == expected
+    assert any(template.split("/")[9:] == ["ads"] for template, _, verdict in expected.values() if verdict == "block")
+
+
+def test_pages_are_labelled_by_the_words_of_their_main_text(spark):
+    docs = frame(spark, ((n, prose(n, 30, vocabulary=50) + " Turnip." * (n % 3 == 0)) for n in range(900)))
+    odds = WordOdds.fit(docs, docs, F.col("doc_id") % 3 == 0)
     # The pages are made up for the test.
     expected = {
-        "<p>An ordinary story about alphabets.</p><script>casino('</p>|||||')</script>": False,
-        "<p>Best CASINO-bonus in town</p>": True,
-        "<p>home | shop | news | more</p>": True,
-        "<img alt='nothing to read'>&nbsp;": True,
-        None: None,
+        "<p>w1 w2</p><script>var a = '</p> turnip';</script><!-- turnip --><nav>turnip</nav>": False,
+        "<div>turnip</div><article><p>w1 w2</p></article>": False,
+        "<article><p>w1<b>TURNIP</b>&nbsp;w2</p></article>": True,
+        "w1 turnip": True,
+        "": False,
     }
-    pages = frame(spark, zip(expected), "html string")
-    assert dict(pages.select("html", looks_unwanted(F.col("html"))).collect()) == expected
+    pages = with_clashes(frame(spark, zip([*expected, *expected, None]), "html string"), "text", "slot")
+    assert sorted(odds.label(pages, "html", main_text(F.col("html"))).collect()) == sorted(expected.items())
+
+
+def test_the_default_labels_are_right_on_held_out_documents(spark, data_dirs):
+    docs, labels = (plans.read_table(spark, data_dirs["sf0.1"], name) for name in ("documents", "labels"))
+    held_out = docs.join(labels.where(classifiers.is_held_out()), "doc_id")
+    guessed = plans.unwanted_words(spark, data_dirs["sf0.1"]).label(held_out, "doc_id", F.col("text"))
+    share = F.expr("avg(int(is_unwanted))")
+    flagged = dict(guessed.join(labels, "doc_id").groupBy(F.expr("quality = 0 OR toxic = 1")).agg(share).collect())
+    assert flagged[False] < 0.02 and flagged[True] > 0.5, flagged
 
 
 def test_no_rows_give_no_rows(spark):
@@ -83,5 +144,13 @@ def test_no_rows_give_no_rows(spark):
 def test_the_plan_judges_every_page_and_blocks_few_without_a_rule(spark, data_dirs):
     rows = dicts(plans.url_verdicts(spark, data_dirs["sf0.1"]))
     assert sorted(row["page_id"] for row in rows) == sorted(r["page_id"] for r in raw_rows(data_dirs["sf0.1"], "pages"))
-    is_blocked = [row["verdict"] == "block" for row in rows if row["rule"] is None]
-    assert 0 < sum(is_blocked) < 0.1 * len(is_blocked)
+    assert fmean(row["verdict"] == "block" for row in rows if row["rule"] is None) < 0.1
+    assert all(0 < row["purity"] < 1 for row in rows)
+
+
+def test_the_plan_blocks_what_given_labels_single_out(spark, data_dirs):
+    pages = plans.read_table(spark, data_dirs["sf0.1"], "pages")
+    busiest = pages.groupBy(F.expr("parse_url(url, 'HOST')")).count().orderBy(F.desc("count")).first()[0]
+    labelled = pages.select("url", F.col("url").contains(f"//{busiest}/fr/").alias("is_unwanted"))
+    unruled = dicts(plans.url_verdicts(spark, data_dirs["sf0.1"], labelled_urls=labelled).where("rule IS NULL"))
+    assert {(row["host"], row["path"][:4]) for row in unruled if row["verdict"] == "block"} == {(busiest, "/fr/")}

@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but
-the last return rows of ``docs`` with exactly their columns; null texts count as empty, and no rows in
-give no rows out.
+the last return rows of ``docs`` with exactly their columns. In every stage a null text counts as empty, a
+text of any length is read whole, other columns are left alone whatever their names, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -16,40 +16,60 @@ from pyspark.sql import functions as F
 from bankloom.llm import classifiers, mixing, plans
 from bankloom.llm.byte_pairs import BytePairEncoder
 from bankloom.llm.exact_duplicates import mark_exact_duplicates
+from bankloom.llm.frames import attach
 from bankloom.llm.merge_replay import MergeRanks
 from bankloom.llm.near_duplicates import mark_near_duplicates
 from bankloom.operators.input_size import spread
-from bankloom.scratch import scratch_folder, temporary_scratch
+from bankloom.scratch import materialize, scratch_folder, temporary_scratch
 from bankloom.sources.filesystem import Folder
 
 READ_COLUMNS = ("doc_id", "text", "source")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier, trained on the folder's labelled documents, rejects. Repeats fare alike."""
+    """Drop what the quality classifier, trained on the folder's labelled documents, rejects.
+
+    Only the whole text counts, so repeats fare alike, and so do null and empty texts. A column named ``score`` is kept.
+    """
     model = plans.train(spark, sf_dir, classifiers.QUALITY, "quality")
     scored = model.score(_shielded(spread(docs)), threshold=classifiers.QUALITY_THRESHOLD)
     return _restored(scored.where("predicted = 1"), docs)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep one row with the smallest id."""
+    """Of texts that differ in white space at most, keep one row with the smallest id.
+
+    Texts are compared whole. Null and empty ones are equal, and a null id ranks last. A column named ``kept`` is kept.
+    """
     return _restored(mark_exact_duplicates(_shielded(docs)).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep one row with the smallest id."""
+    """Of each group of near copies, keep one row with the smallest id.
+
+    Texts are compared whole. Null and blank ones are equal, and a null id ranks last. A column named ``kept`` is kept.
+    """
     return _restored(mark_near_duplicates(_shielded(docs)).where("kept"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: never, once or twice. Texts without words are not taken."""
-    sized = mixing.with_word_counts(_shielded(docs))
-    return _restored(mixing.repeat_rows(mixing.assign_copies(sized, plans.mix_targets(sized))), docs)
+    """Give each document as often as the mix takes it: never, once or twice. Texts without words are not taken.
+
+    Words are counted once, over whole texts. Repeated rows fare alike, a null source is a source, and a column
+    named ``size`` or ``copies`` is kept.
+    """
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("content"))
+    sized = materialize(mixing.with_word_counts(docs).select("doc_id", "source", "size", key.alias("key")))
+    decisions = materialize(mixing.assign_copies(sized, plans.mix_targets(sized)).select("key", "copies").distinct())
+    decided = attach(_shielded(docs), "mix", decisions, key, F.lit(True))
+    return _restored(mixing.repeat_rows(decided.withColumn("copies", F.col("mix.copies"))), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids and their number, and whether decoding them gives back its text."""
+    """Each row's token ids and their number, and whether decoding them gives back its whole text.
+
+    A null or empty text has no tokens. Repeated rows stay, and of the other columns only id and source.
+    """
     docs = spread(docs.select(*READ_COLUMNS))
     encoder = BytePairEncoder.for_corpus(docs, MergeRanks.from_file(plans.tokenizer_file(plans.BYTE_RANKS)))
     is_intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")

@@ -1,6 +1,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import ANY
 
 import pytest
 
@@ -164,7 +165,7 @@ def test_deleting_an_import_leaves_the_files_of_other_runs_alone(spark, warehous
         document = {"credit": [card(f"card {day}", [1])] * 2}
         import_files(warehouse, files(spark, landed("liabilities", day, document)), ["liabilities"])
     delete_imports(warehouse, spark.sql("SELECT 2L AS import_id"))
-    assert warehouse.manifest().files == before
+    assert warehouse.manifest().files == {**before, "withdrawn_imports": [ANY]}
 
 
 def test_a_huge_array_loads_and_a_huge_record_fails_with_its_true_reason(spark, warehouse, tmp_path):

@@ -27,6 +27,7 @@ HOT_IN_SAMPLE = 8
 MAX_HOT_SIGNATURES = 1 << 20
 
 _COUNTLESS = np.iinfo(np.int32).max
+_SHARED = "entry long, bucket long, crowd int"
 _OUTLINE = """key binary, weight long, entries array<struct<entry: long, guaranteed: long>>,
               n_signatures long, sample array<long>"""
 
@@ -136,8 +137,8 @@ def _shared_signatures(corpus: DataFrame, outlines: DataFrame, shingling: Shingl
         if pending:
             yield _packed(*np.concatenate(pending, axis=1), hot.value, n_ranges)
 
-    packs = corpus.mapInArrow(pack, "range long, signatures binary, entries binary").groupBy("range")
-    return packs.applyInArrow(lambda own: _shared(own, hot.value), "entry long, bucket long, crowd int")
+    packs = corpus.mapInArrow(pack, "range int, signatures binary, entries binary").repartitionById(n_ranges, "range")
+    return packs.groupBy("range").applyInArrow(lambda own: _shared(own, hot.value), _SHARED)
 
 
 def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
@@ -152,7 +153,7 @@ def _packed(signatures: np.ndarray, entries: np.ndarray, hot: np.ndarray, n_rang
     starts = run_starts(ranges[order])
     cuts = np.append(starts, len(order)) * signatures.itemsize
     packs = (cut_bytes(values[order].view(np.uint8), cuts).cast(pa.binary()) for values in (signatures, entries))
-    return pa.record_batch([pa.array(ranges[order[starts]]), *packs], ["range", "signatures", "entries"])
+    return pa.record_batch([pa.array(ranges[order[starts]], pa.int32()), *packs], ["range", "signatures", "entries"])
 
 
 def _shared(packs: pa.Table, hot: np.ndarray) -> pa.Table:

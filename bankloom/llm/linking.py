@@ -2,20 +2,18 @@
 
 Texts are compared a block at a time, as a matrix, and a block gives one link per text at most.
 
-1. A text's home is the bucket leader that it meets most often, so near copies share a home. Each text is
-   shipped once, to a block of its home.
-2. Where a home fills several blocks, the best connected text of each group goes on to meet the others.
-3. That settles every bucket whose texts are now in one group, or were in one block. In the remaining buckets,
-   each text outside the largest group meets all the others, and two tiles of texts meet once however many
-   buckets they share.
-
-Only the last step can take quadratic work, and only for a large family of texts that are just short of
-the threshold with each other although they have hardly anything to themselves.
+1. A bucket's leader is its best connected text, and a text's home is the leader that it meets most often. Each
+   text is shipped once, to a block with its home. So a family of near copies is linked through its centre.
+2. That settles every bucket whose texts are now in one group, or were in one block. Crowded buckets that remain
+   are split by the rarest units of their texts, which leaves few of them within reach of each other.
+3. In each remaining bucket, every text outside the largest group meets all the others.
+
+Only the last step can take quadratic work, and only where many texts share even their rarest units
+and still stay short of the threshold.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -32,7 +30,7 @@ from bankloom.scratch import materialize
 # A tile holds about this many texts, or fewer if they are long. A block is one tile or two.
 TILE_TEXTS = 256
 TILE_UNITS = 500_000
-# An unsettled bucket with more texts than this is first rid of those that cannot reach the threshold.
+# An unsettled bucket with more texts than this is split by their rarest units.
 CROWD = 32
 MATRIX_COLUMNS = 4096
 
@@ -60,22 +58,18 @@ def linked_groups(members: DataFrame, outlines: DataFrame, corpus: DataFrame, me
     """
     members = materialize(_shared_buckets(materialize(members)))
     texts = _texts_of(members, outlines, corpus)
-    tiles = first_tiles = _tiled(_homes(members))
-    links = []
-    while True:
-        links.append(materialize(_compared(tiles.withColumnRenamed("tile", "block"), texts, measure)))
-        if tiles.where("n_tiles > 1").isEmpty():
-            break
-        centres = tiles.where("n_tiles > 1").join(links[-1].where("is_centre"), "key", "left_semi")
-        tiles = _tiled(centres.select("key", "weight", "home"))
-    groups = _components(reduce(DataFrame.union, links))
-
-    unsettled = _unsettled(members, first_tiles, groups)
+    tiles = materialize(_tiles(members))
+    with_homes = tiles.selectExpr("tile AS block", "explode(array(key, tile.home)) AS key").distinct()
+    groups = _components(_compared(with_homes, texts, measure))
+
+    places = materialize(tiles.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")))
+    unsettled = materialize(_spanning(members.join(places, "key"), "group", "tile"))
     if unsettled.isEmpty():
         return groups
     crowded = unsettled.where(f"n_texts > {CROWD}")
     if not crowded.isEmpty():
-        unsettled = materialize(unsettled.where(f"n_texts <= {CROWD}").union(_within_reach(crowded, texts, measure)))
+        refined = _spanning(_by_rarest_units(crowded, texts, measure), "group")
+        unsettled = unsettled.where(f"n_texts <= {CROWD}").union(refined)
     across = _compared(_blocks_for_strays(unsettled), texts, measure)
     merged = _components(_between_groups(across, groups))
     moved = groups.join(merged.toDF("group", "wider"), "group", "left").selectExpr("key", "coalesce(wider, group)")
@@ -83,16 +77,15 @@ def linked_groups(members: DataFrame, outlines: DataFrame, corpus: DataFrame, me
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The members of shared buckets. Equal buckets become one, with a ``leader`` and that many ``votes``."""
-    rank = merge_rank("key")
+    """The members of buckets with ``n`` > 1 texts. Equal buckets become one, with that many ``votes``."""
     buckets = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.bit_xor(rank).alias("content"), F.min(rank).alias("leader"))
+        .agg(F.expr("count(*) AS n"), F.expr("sum(weight) AS total"), F.expr("bit_xor(xxhash64(key)) AS content"))
         .where("n > 1")
-        .groupBy("content", "n", "leader")
+        .groupBy("content", "n", "total")
         .agg(F.min("bucket").alias("bucket"), F.count("*").alias("votes"))
     )
-    return lookup(members, buckets.select("bucket", "leader", "votes"), ["bucket"])
+    return lookup(members, buckets.select("bucket", "n", "votes"), ["bucket"])
 
 
 def _texts_of(members: DataFrame, outlines: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -104,90 +97,109 @@ def _texts_of(members: DataFrame, outlines: DataFrame, corpus: DataFrame) -> Dat
     return materialize(distinct.join(wanted, "digest").select("key", "text"))
 
 
-def _homes(members: DataFrame) -> DataFrame:
-    ballots = members.groupBy("key", "weight", "leader").agg(F.sum("votes").alias("votes"))
-    return ballots.groupBy("key", "weight").agg(F.expr("min((-votes AS rank, leader)).leader AS home"))
+def _n_tiles(n_texts: str, weight: str) -> str:
+    return f"least(ceil(greatest({n_texts} / {TILE_TEXTS}, {weight} / {TILE_UNITS})), {n_texts})"
 
 
-def _tiled(placed: DataFrame) -> DataFrame:
-    """Deal the texts of each ``home`` over ``n_tiles`` tiles of bounded size."""
-    needed = f"least(ceil(greatest(count(*) / {TILE_TEXTS}, sum(weight) / {TILE_UNITS})), count(*)) AS n_tiles"
-    dealt = lookup(placed, placed.groupBy("home").agg(F.expr(needed)), ["home"])
-    return materialize(dealt.selectExpr("*", "(home, pmod(xxhash64(key, n_tiles), n_tiles) AS part) AS tile"))
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each key's ``tile``: its ``home``, and which part of that home's texts it is in."""
+    contacts = members.groupBy("key").agg(F.expr("sum(votes * n) AS contacts"))
+    leaders = members.join(contacts, "key").groupBy("bucket").agg(F.expr("max((contacts, key)) AS leader"))
+    ballots = lookup(members, leaders, ["bucket"]).groupBy("key", "weight", "leader").agg(F.sum("votes").alias("votes"))
+    homes = materialize(ballots.groupBy("key", "weight").agg(F.expr("max((votes, leader)).leader.key AS home")))
+    sizes = homes.groupBy("home").agg(F.expr(f"{_n_tiles('count(*)', 'sum(weight)')} AS n_tiles"))
+    return lookup(homes, sizes, ["home"]).selectExpr("key", "(home, pmod(xxhash64(key), n_tiles) AS part) AS tile")
 
 
 def _compared(blocks: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """For each ``key`` with a similar one in its ``block``: its group's first key there, and if it ``is_centre``."""
+    """Compare the texts of each ``block`` exactly, and link each ``key`` to the first of its group there."""
 
     def links(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
         units = measure.units(block["text"].combine_chunks())
         overlaps, weights = _overlaps(units), units.value_lengths().to_numpy()
-        is_similar = measure.reached(overlaps, weights[:, None] + weights - overlaps)
-        np.fill_diagonal(is_similar, False)
-        first, degrees = _first_connected(is_similar), is_similar.sum(axis=1)
-        linked = np.argsort(-degrees, kind="stable")[: np.count_nonzero(degrees)]
-        is_centre = np.zeros(len(linked), bool)
-        is_centre[np.unique(first[linked], return_index=True)[1]] = True
-        keys = block["key"]
-        return pa.table({"key": keys.take(linked), "other": keys.take(first[linked]), "is_centre": is_centre})
+        first = _first_connected(measure.reached(overlaps, weights[:, None] + weights - overlaps))
+        linked = np.flatnonzero(first != np.arange(len(first)))
+        return pa.table({"key": block["key"].take(linked), "other": block["key"].take(first[linked])})
 
     ranked = blocks.join(texts, "key").select("block", "key", "text", merge_rank("key").alias("rank"))
-    return ranked.groupBy("block").applyInArrow(links, "key binary, other binary, is_centre boolean")
+    return ranked.groupBy("block").applyInArrow(links, "key binary, other binary")
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return component_leaders(links.where("key != other").select("key", "other")).toDF("key", "group")
+    return component_leaders(links).toDF("key", "group")
 
 
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
-    links = links.select("key", "other").distinct()
     for end in ("key", "other"):
         joined = links.join(groups.toDF(end, "group"), end, "left")
         links = joined.withColumn(end, F.coalesce("group", end)).drop("group")
-    return links.distinct()
+    return links.where("key != other").distinct()
 
 
-def _unsettled(members: DataFrame, tiles: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, with their ``group``, of buckets that span several groups and several tiles."""
-    places = tiles.join(groups, "key", "left").selectExpr("key", "tile", "coalesce(group, key) AS group")
-    placed = members.join(materialize(places), "key")
-    spans = (f"min(xxhash64({name})) != max(xxhash64({name}))" for name in ("group", "tile"))
-    buckets = placed.groupBy("bucket").agg(F.count("*").alias("n_texts"), F.expr(" AND ".join(spans)).alias("is_open"))
-    unsettled = lookup(placed, buckets.where("is_open"), ["bucket"])
-    return materialize(unsettled.select("bucket", "key", "weight", "group", "leader", "n_texts"))
+def _spanning(members: DataFrame, *kinds: str) -> DataFrame:
+    """The members of buckets that hold several of each of ``kinds``, with the bucket's size and first text."""
+    spans = " AND ".join(f"min(xxhash64({name})) != max(xxhash64({name}))" for name in kinds)
+    first_text = F.min(merge_rank("key")).alias("first_text")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_texts"), first_text, F.expr(spans).alias("spans"))
+    spanning = lookup(members, buckets.where("spans"), ["bucket"])
+    return spanning.select("bucket", "key", "weight", "group", "n_texts", "first_text")
 
 
-def _within_reach(crowded: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """The members that could reach the threshold with a member of another group at all.
+def _by_rarest_units(crowded: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """New buckets for these members: each unit that could be the rarest one which it shares with a similar text.
 
-    A unit that only one group holds is in no overlap between groups. That rules out, in linear time,
-    the unrelated texts that a common passage draws into one bucket, and copies with too many edits of their own.
+    That unit and the commoner ones after it must be enough to reach the threshold with the lightest text around.
+    So neither a common passage nor a common original keeps texts together that have too much of their own.
     """
-    units = sliced_udf(texts.sparkSession, measure.units, "array<long>")
-    holders = materialize(texts.join(crowded.select("key", "group").distinct(), "key"))
-    held = holders.select("key", F.xxhash64("group").alias("group"), F.explode(units("text")).alias("unit"))
-    shared = held.groupBy("unit").agg(F.expr("min(group) != max(group) AS is_shared")).where("is_shared")
-    reach = held.join(materialize(shared), "unit").groupBy("key").agg(F.count("*").alias("overlap"))
-    lightest = crowded.groupBy("bucket").agg(F.min("weight").alias("lightest"))
-    is_possible = measure.reached(F.col("overlap"), F.expr("weight + greatest(lightest - overlap, 0)"))
-    return lookup(crowded.join(reach, "key"), lightest, ["bucket"]).where(is_possible).select(crowded.columns)
 
+    def with_lightest(rows: DataFrame) -> DataFrame:
+        return lookup(rows, rows.groupBy("bucket").agg(F.min("weight").alias("lightest")), ["bucket"])
 
-def _with_main_group(rows: DataFrame, within: str) -> DataFrame:
-    sizes = rows.groupBy(within, "group").count()
-    return lookup(rows, sizes.groupBy(within).agg(F.expr("max((count, group)).group AS main_group")), [within])
+    is_enough = measure.reached(F.col("overlap"), F.expr("weight + greatest(lightest - overlap, 0)"))
+    units = sliced_udf(texts.sparkSession, measure.units, "array<long>")
+    keys = with_lightest(crowded).groupBy("key", "weight", "group").agg(F.min("lightest").alias("lightest"))
+    holders = materialize(texts.join(keys, "key").withColumn("units", units("text")).drop("text"))
+    held = holders.selectExpr("key", "xxhash64(group) AS group", "explode(units) AS unit")
+    counts = held.groupBy("unit").agg(F.expr("count(*) AS n"), F.expr("min(group) != max(group) AS is_shared"))
+    rarest_first = (
+        lookup(held, counts.where("is_shared"), ["unit"])
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_list((n, unit))).unit AS shared"))
+        .join(holders.drop("units"), "key")
+        .selectExpr("* EXCEPT (shared)", "bigint(size(shared)) AS n_shared", "posexplode(shared) AS (place, bucket)")
+        .withColumn("overlap", F.expr("n_shared - place"))
+    )
+    candidates = materialize(rarest_first.where(is_enough).select("bucket", "key", "weight", "group", "overlap"))
+    return materialize(with_lightest(candidates).where(is_enough))
 
 
 def _blocks_for_strays(unsettled: DataFrame) -> DataFrame:
-    """Blocks in which every text outside its bucket's largest group meets every other text of that bucket."""
-    homes = unsettled.groupBy("key", "weight", "group").agg(F.min("leader").alias("leader"))
-    tiles = _tiled(_with_main_group(homes, "leader").selectExpr("*", "(leader, group = main_group AS is_main) AS home"))
-    spots = materialize(unsettled.drop("group").join(tiles, "key").select("bucket", "tile", "group").distinct())
-    strays = _with_main_group(spots, "bucket").where("group != main_group").selectExpr("bucket", "tile AS stray_tile")
-    meetings = lookup(spots, strays.distinct(), ["bucket"])
-    blocks = meetings.selectExpr("array_distinct(sort_array(array(tile, stray_tile))) AS block").distinct()
-    return blocks.selectExpr("block", "explode(block) AS tile").join(tiles, "tile")
+    """Blocks in which every text outside its bucket's largest group meets every other text of that bucket.
+
+    Buckets with the same first text are pooled, since they mostly hold the same texts. A small pool is one block.
+    In a larger one, strays fill the first tiles and the largest group the rest, and each tile meets those of strays.
+    """
+    members = materialize(unsettled.selectExpr("first_text AS pool", "key", "weight", "group").distinct())
+    layouts = (
+        members.groupBy("pool", "group")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(weight) AS total"))
+        .groupBy("pool")
+        .agg(F.expr("max((n, total, group)) AS main"), F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
+        .selectExpr(
+            "pool",
+            f"IF({_n_tiles('n', 'total')} > 1, main.group, NULL) AS main_group",
+            f"{_n_tiles('(n - main.n)', '(total - main.total)')} AS stray_tiles",
+            f"IF(main_group IS NULL, 0, {_n_tiles('main.n', 'main.total')}) AS main_tiles",
+        )
+    )
+    tile = "IF(group = main_group, stray_tiles + pmod(xxhash64(key), main_tiles), pmod(xxhash64(key), stray_tiles))"
+    partners = "sequence(0, stray_tiles - 1 + IF(group = main_group, 0, main_tiles))"
+    return (
+        lookup(members, layouts, ["pool"])
+        .selectExpr("pool", "key", f"{tile} AS tile", f"explode({partners}) AS partner")
+        .selectExpr("key", "(pool, least(tile, partner) AS low, greatest(tile, partner) AS high) AS block")
+    )
 
 
 def _overlaps(units: pa.Array) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bankloom.plans import accounts, merging, transactions
+from bankloom.plans import accounts, enriching, merging, transactions
 from tests.support.frames import arrow_schema, dicts, tuples
 
 FETCHED_AT = datetime(2025, 3, 20)
@@ -188,3 +188,122 @@ def test_due_dates_are_counted_from_the_last_payment(spark, folder_of):
         ("month end", date(2025, 8, 31), -9),
         ("month end", date(2025, 9, 30), -9),
     ]
+
+
+def test_members_come_from_first_versions_and_the_first_link_wins(spark, folder_of):
+    def series(stream_id, members, direction="INFLOW", **fetch):
+        return {"direction": direction, "stream_id": stream_id, "transaction_ids": members, **fetch}
+
+    rows = [
+        series("tied", ["t1", "t4"], fetch_id=2),
+        series("s", ["t1", None, "t1", "t2"]),
+        series("s", ["gained"]),
+        series("empty", None),
+        series("empty", ["gained"], fetch_id=2),
+        series("s", ["t1"], "OUTFLOW"),
+        series("earlier", ["t2"], fetch_id=9, fetched_at=FETCHED_AT - timedelta(1)),
+    ]
+    assert tuples(merging.series_members(spark, folder_of(fetched_series=rows))) == [
+        *[("INFLOW", "t1", "s", 1), ("INFLOW", "t2", "earlier", 9), ("INFLOW", "t4", "tied", 2)],
+        ("OUTFLOW", "t1", "s", 1),
+    ]
+
+
+def test_an_item_keeps_its_first_entry_and_its_reports_first_header(spark, folder_of):
+    def report(fetch_id, report_id, *items):
+        entries = [item and {"item_id": item[0], "institution_name": item[1]} for item in items]
+        return {"fetch_id": fetch_id, "asset_report_id": report_id, "days_requested": fetch_id, "report_items": entries}
+
+    rows = [
+        report(3, "r2", ("i", "late"), ("j", "only")),
+        report(2, "r1", None, ("i", None), ("i", "second"), (None, "no id")),
+        report(1, "r1"),
+    ]
+    items = merging.asset_items(spark, folder_of(asset_reports=rows))
+    found = tuples(items, "item_id", "institution_name", "asset_report_id", "days_requested", "n_reports")
+    assert found == [("i", None, "r1", 1, 2), ("j", "only", "r2", 3, 1)]
+
+
+def test_net_worth_carries_the_last_known_balance_to_each_month_end(spark, folder_of):
+    def balance(account_id, kind, current, fetched_at, token_id=1):
+        fetch = {"fetched_at": fetched_at, "token_id": token_id}
+        return {"account_id": account_id, "type": kind, "balances": {"current": current}, **fetch}
+
+    rows = [
+        balance("joint", None, 100, datetime(2025, 4, 30, 23, 59, 59)),
+        balance("joint", None, None, datetime(2025, 5, 9)),
+        balance("joint", None, 70, datetime(2025, 6, 1), token_id=2),
+        balance("card", "credit", -5, datetime(2025, 5, 1)),
+        balance("odd", "Loan", 1, datetime(2025, 5, 1)),
+        balance("card", "credit", 999, datetime(2025, 7, 1)),
+    ]
+    worth = accounts.monthly_net_worth(spark, folder_of(fetched_accounts=rows))
+    assert tuples(worth.selectExpr("month(month_end)", "token_id", "n_accounts", "assets", "debts", "net_worth")) == [
+        *[(4, 1, 1, 100, 0, 100), (5, 1, 3, 101, -5, 106), (6, 1, 2, 1, -5, 6), (6, 2, 1, 70, 0, 70)]
+    ]
+
+
+def test_rolling_windows_hold_exactly_seven_and_thirty_days(spark, folder_of):
+    rows = [posted(f"t{day}", day, amount) for day, amount in ((1, 100), (7, 20), (8, 3), (30, 0.4), (31, 0.05))]
+    rows += [posted("refund", 8, -1), posted("zero", 9, 0), posted("held", 8, 7), posted("held", 8, 7, pending=True)]
+    spend = transactions.rolling_spend(spark, folder_of(fetched_transactions=rows))
+    assert tuples(spend.selectExpr("day(date)", "double(spend_7d)", "double(spend_30d)", "n_30d", "largest_30d")) == [
+        *[(1, 100, 100, 1, 100), (7, 120, 120, 2, 100), (8, 23, 123, 3, 100)],
+        *[(30, 0.4, 123.4, 4, 100), (31, 0.45, 23.45, 4, 20)],
+    ]
+
+
+def test_utilisation_needs_a_positive_limit_and_rates_a_positive_balance(spark, folder_of):
+    fields = ("apr_percentage", "balance_subject_to_apr", "interest_charge_amount")
+    rates = [dict(zip(fields, rate)) for rate in ((10, 300, 1), (30, 100, None), (99, -50, 2), (None, 500, 4))]
+    cards = [{"account_id": "over", "aprs": rates}, {"account_id": "zero", "aprs": rates}, {"account_id": "zero"}]
+    limits = [{"account_id": key, "balances": {"current": 150, "limit": n}} for key, n in (("over", 100), ("zero", 0))]
+    folder = folder_of(fetched_credit=[*cards, {"account_id": "unknown"}, {}], fetched_accounts=limits)
+    used = accounts.credit_utilisation(spark, folder)
+    assert tuples(used, "account_id", "utilisation", "weighted_apr", "interest_charged") == [
+        *[("over", 1.5, 15, 7), ("unknown", None, None, None), ("zero", None, None, None)]
+    ]
+
+
+def line(transaction_id, payeee, amount=-1):
+    return {"transaction_id": transaction_id, "payeee": payeee, "amount": Decimal(amount)}
+
+
+def rule(rule_id, pattern, priority, merchant_name="M", category_id="C"):
+    labels = {"merchant_name": merchant_name, "category_id": category_id}
+    return {"rule_id": rule_id, "pattern": pattern, "priority": priority, **labels}
+
+
+def test_a_bad_line_fails_alone_and_the_rest_of_its_batch_is_recovered(spark, folder_of):
+    lines = [*(line(n, "Shop") for n in range(99)), line(99, "x" * 255), line(99, "x" * 256), *[line(100, "SHOP")] * 2]
+    rules = [rule(1, "shop", None), rule(2, "sho", 5), rule(4, "Shop", 5), rule(3, "shoP", 5), rule(0, "", 0)]
+    retried = enriching.retry_failed_batches(spark, folder_of(card_statements=lines, merchant_rules=rules))
+    assert tuples(retried.groupBy("batch_no", "status", "rule_id").count()) == [
+        *[(0, "enriched", 3, 99), (0, "enriched", None, 1), (1, "failed", None, 1), (1, "recovered", 3, 2)]
+    ]
+
+
+@pytest.mark.parametrize("join_rules", [False, True])
+def test_changed_rules_relabel_every_copy_of_a_line(spark, folder_of, join_rules):
+    rules = [rule(1, "a", 1, category_id=None), rule(2, "b", 2, merchant_name=None), rule(3, "c", 3)]
+    lines = [line(1, text) for text in ("a", "ab", "ab", "b", "c", "d")]
+    folder = folder_of(card_statements=lines, merchant_rules=rules)
+    changes = enriching.relabel_statements(spark, folder, join_rules=join_rules)
+    assert tuples(changes, "description", "old_rule_id", "rule_id", "change") == [
+        *[("a", 1, None, "lost"), ("ab", 1, 2, "changed"), ("ab", 1, 2, "changed"), ("b", None, 2, "gained")],
+        *[("c", 3, 3, "same"), ("d", None, None, "same")],
+    ]
+
+
+def test_the_landed_answer_is_that_of_the_last_equal_description(spark, folder_of):
+    parties, place = [{"name": "B"}, None, {"name": None}, {"name": "A"}], {"lat": Decimal("0.0000001")}
+    fetched = [
+        posted("t1", 1, 1, name="Shop", website="old.example"),
+        posted("t2", 1, 1, name="Shop", counterparties=parties, location=place),
+    ]
+    lines = [line(1, "Shop"), line(2, "shop", 0), line(3, None)]
+    folder = folder_of(card_statements=lines, fetched_transactions=fetched)
+    answers = enriching.land_enricher_answers(spark, folder)
+    assert tuples(answers, "id", "direction", "website", "location_lat", "n_counterparties", "counterparty_names") == [
+        *[("1", "OUTFLOW", None, place["lat"], 4, "B, A"), ("2", "INFLOW", None, None, 0, None)]
+    ]

@@ -1,9 +1,11 @@
+import re
+
 from pyspark.sql import functions as F
 
 from bankloom.llm import exact_duplicates
 from bankloom.llm.exact_duplicates import mark_exact_duplicates
 from bankloom.llm.frames import digest
-from tests.llm.corpora import frame, keeps_clashes, prose, with_clashes
+from tests.llm.corpora import frame, keeps_clashes, prose, scrambled_texts, with_clashes
 from tests.support.frames import dicts, tuples
 
 RESULT = ("doc_id", "keep_id", "group_size", "kept")
@@ -44,3 +46,10 @@ def test_texts_that_length_or_prefix_tell_apart_are_never_hashed_in_full(spark,
 
 def test_no_rows_give_no_rows(spark):
     assert mark_exact_duplicates(frame(spark, [])).collect() == []
+
+
+def test_groups_equal_those_of_comparing_all_texts(spark):
+    texts = [start + text for start in ("", "same start " * 20) for text in scrambled_texts("aé \n\u00a0", 400)]
+    plain = [re.sub(r"[\x20\x09-\x0D]+", " ", text) for text in texts]
+    expected = [(n, plain.index(text), plain.count(text), plain.index(text) == n) for n, text in enumerate(plain)]
+    assert tuples(mark_exact_duplicates(frame(spark, enumerate(texts))), *RESULT) == expected

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from bankloom.llm import plans
 from bankloom.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, edited, frame, keeps_clashes, with_clashes
+from tests.llm.corpora import ODD_TEXTS, edited, frame, keeps_clashes, prose, with_clashes
 from tests.support.frames import dicts, raw_rows, tuples
 
-CLASHES = ("score", "predicted", "kept", "size", "copies", "target", "token_ids", "carried_2")
+CLASHES = ("score", "predicted", "kept", "size", "copies", "target", "token_ids", "carried_2", "mix")
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dirs):
@@ -39,6 +39,27 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dirs):
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in encoded)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows(spark, data_dirs, name, stage):
+    rows = [*enumerate(ODD_TEXTS), (50, prose(0, 100_000)), *[(51, "said twice")] * 2, (None, "said twice")]
+    docs = with_clashes(frame(spark, rows).selectExpr("*", "IF(doc_id % 2 = 0, 'even', NULL) AS source"), *CLASHES)
+    found = dicts(stage(spark, docs, data_dirs["sf0.001"]))
+    copies = Counter(row["doc_id"] for row in found)
+    if name == "byte_pair_encoding":
+        assert copies == Counter(doc_id for doc_id, _ in rows) and all(row["round_trips"] for row in found)
+        assert sorted(row["doc_id"] for row in found if not row["token_ids"]) == [0, 1]
+        return
+    assert keeps_clashes(found, *CLASHES) and {(row["doc_id"], row["text"]) for row in found} <= set(rows)
+    null, empty, space, line_breaks, long, twice, unnamed = (copies[doc_id] for doc_id in (0, 1, 2, 3, 50, 51, None))
+    match name:
+        case "quality_filter":
+            assert null == empty == space == line_breaks and twice == 2 * unnamed
+        case "source_mixing":
+            assert null == empty == space == line_breaks == 0 and long in (1, 2) and twice in (2, 4)
+        case _:
+            assert (null, empty, space, line_breaks, long, twice, unnamed) == (1, 0, name == "exact_dedup", 0, 1, 1, 0)
+
+
 def test_empty_tables_run_through(spark, data_dirs, tmp_path):
     for table in ("documents", "labels"):
         plans.read_table(spark, data_dirs["sf0.001"], table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")

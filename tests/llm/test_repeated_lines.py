@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -77,3 +80,22 @@ def test_an_empty_index_grows_more_shards_as_needed(spark, monkeypatch):
     assert empty.deduplicate(nothing).collect() == []
     grown = empty.insert(docs)
     assert grown.n_shards > empty.n_shards and tuples(grown.deduplicate(docs), "n_dropped") == [(0,), (100,)]
+
+
+def test_the_result_equals_counting_every_line_by_hand(spark):
+    def key_of(line):
+        return line.encode().strip().lower().decode()
+
+    chance, holders = random.Random(0), defaultdict(set)
+    stems = [f"{letter}{n}".ljust(length, "x") for letter in "aéÉ" for n in range(8) for length in (39, 40)]
+    spellings = [str, lambda line: f" {line}\r", lambda line: line.replace("x", "X")]
+    docs = [[chance.choice(spellings)(chance.choice(stems)) for _ in range(chance.randint(1, 6))] for _ in range(70)]
+    for doc_id, lines in enumerate(docs):
+        for line in lines:
+            holders[key_of(line)].add(doc_id)
+    keepers = {key: max(ids) for key, ids in holders.items() if len(key) >= 40 and len(ids) >= 5}
+    kept = [[line for line in lines if keepers.get(key_of(line), n) == n] for n, lines in enumerate(docs)]
+    rows = frame(spark, enumerate(map("\n".join, docs)))
+    expected = [(n, "\n".join(own), len(docs[n]) - len(own)) for n, own in enumerate(kept)]
+    assert tuples(LineIndex.of(rows).deduplicate(rows), "doc_id", "text", "n_dropped") == expected
+    assert {4, 5} <= set(map(len, holders.values()))

@@ -22,6 +22,9 @@ from bankloom.scratch import materialize
 
 # Signatures are shuffled as packed arrays, and a task sorts about this many of them at a time.
 RANGE_SIGNATURES = 1 << 20
+# Within so small a range, five bytes tell signatures apart. Those that agree by chance only add candidates.
+SIGNATURE_BYTES = 5
+ENTRY_BYTES = 6
 # A signature is hot if this many of the sampled sets have it. The hottest, 8 MB at most, are sent to all tasks.
 HOT_IN_SAMPLE = 8
 MAX_HOT_SIGNATURES = 1 << 20
@@ -110,8 +113,12 @@ def jaccard_components(
 
 
 def _names(keys: np.ndarray, entries: Entries) -> np.ndarray:
-    """A 64-bit name for each entry. Should two agree, both sets get more candidates, and none is lost."""
-    return scramble(keys[entries.owner, 0] + entries.band.astype(np.uint64)).view(np.int64)
+    """A short name for each entry. Unrelated sets whose names agree by chance just get each other's candidates."""
+    return _leading(scramble(keys[entries.owner, 0] + entries.band.astype(np.uint64)), ENTRY_BYTES)
+
+
+def _leading(hashes: np.ndarray, n_bytes: int) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - 8 * n_bytes)).view(np.int64)
 
 
 def _shared_signatures(corpus: DataFrame, outlines: DataFrame, shingling: Shingling) -> DataFrame:
@@ -124,8 +131,8 @@ def _shared_signatures(corpus: DataFrame, outlines: DataFrame, shingling: Shingl
     n_ranges += corpus.sparkSession.sparkContext.defaultParallelism
     sampled = outlines.where("size(sample) > 0").dropDuplicates(["key"]).select(F.explode("sample").alias("signature"))
     hottest = sampled.groupBy("signature").count().where(f"count >= {HOT_IN_SAMPLE}").orderBy(F.desc("count"))
-    hot_signatures = np.sort(hottest.limit(MAX_HOT_SIGNATURES).toArrow()["signature"].to_numpy())
-    hot, batch_size = corpus.sparkSession.sparkContext.broadcast(hot_signatures), RANGE_SIGNATURES
+    hot_signatures = _leading(hottest.limit(MAX_HOT_SIGNATURES).toArrow()["signature"].to_numpy(), SIGNATURE_BYTES)
+    hot, batch_size = corpus.sparkSession.sparkContext.broadcast(np.sort(hot_signatures)), RANGE_SIGNATURES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -148,23 +155,34 @@ def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
 
 
 def _packed(signatures: np.ndarray, entries: np.ndarray, hot: np.ndarray, n_ranges: int) -> pa.RecordBatch:
-    ranges = (signatures + entries * _is_among(signatures, hot)) % n_ranges
+    short = _leading(signatures, SIGNATURE_BYTES)
+    ranges = (signatures + entries * _is_among(short, hot)) % n_ranges
     order = np.argsort(ranges.astype(np.min_scalar_type(n_ranges)), kind="stable")
     starts = run_starts(ranges[order])
-    cuts = np.append(starts, len(order)) * signatures.itemsize
-    packs = (cut_bytes(values[order].view(np.uint8), cuts).cast(pa.binary()) for values in (signatures, entries))
-    return pa.record_batch([pa.array(ranges[order[starts]], pa.int32()), *packs], ["range", "signatures", "entries"])
+
+    def packs(values: np.ndarray, n_bytes: int) -> pa.Array:
+        narrowed = values[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :n_bytes].ravel()
+        return cut_bytes(narrowed, np.append(starts, len(order)) * n_bytes).cast(pa.binary())
+
+    columns = [pa.array(ranges[order[starts]], pa.int32()), packs(short, SIGNATURE_BYTES), packs(entries, ENTRY_BYTES)]
+    return pa.record_batch(columns, ["range", "signatures", "entries"])
+
+
+def _unpacked(packs: pa.ChunkedArray, n_bytes: int) -> np.ndarray:
+    narrowed = raw_bytes(packs.combine_chunks())[0].reshape(-1, n_bytes)
+    return np.pad(narrowed, ((0, 0), (0, 8 - n_bytes))).view("<i8").ravel()
 
 
 def _shared(packs: pa.Table, hot: np.ndarray) -> pa.Table:
-    signatures, entries = (raw_bytes(values.combine_chunks())[0].view(np.int64) for values in packs.columns[1:])
+    signatures, entries = _unpacked(packs["signatures"], SIGNATURE_BYTES), _unpacked(packs["entries"], ENTRY_BYTES)
     order = np.argsort(signatures)
     repeated = order[_crowds(signatures[order], hot) > 1]
     # Copies of a text bring the same entry several times.
     repeated = repeated[np.lexsort((entries[repeated], signatures[repeated]))]
     distinct = repeated[run_starts(signatures[repeated], entries[repeated])]
     crowds = _crowds(signatures[distinct], hot)
-    return pa.table({"entry": entries[distinct], "bucket": signatures[distinct], "crowd": crowds}).filter(crowds > 1)
+    buckets = signatures[distinct] + ((crowds < _COUNTLESS) * packs["range"][0].as_py() << 8 * SIGNATURE_BYTES)
+    return pa.table({"entry": entries[distinct], "bucket": buckets, "crowd": crowds}).filter(crowds > 1)
 
 
 def _crowds(ascending: np.ndarray, hot: np.ndarray) -> np.ndarray:

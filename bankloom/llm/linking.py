@@ -147,31 +147,41 @@ def _spanning(members: DataFrame, *kinds: str) -> DataFrame:
 
 
 def _by_rarest_units(crowded: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """New buckets for these members: each unit that could be the rarest one which it shares with a similar text.
+    """Smaller buckets in which any two similar members still meet.
 
-    That unit and the commoner ones after it must be enough to reach the threshold with the lightest text around.
-    So neither a common passage nor a common original keeps texts together that have too much of their own.
+    A unit is rare if under a quarter as many texts hold it as crowd a bucket. Texts that share rare units meet in
+    a new bucket for the rarest, provided that it and the commoner ones are enough to reach the threshold with the
+    lightest text around. Only texts whose common units alone are enough stay where they were. So neither a common
+    passage nor a common original keeps texts together that have too much of their own, and hot units are not joined.
     """
 
     def with_lightest(rows: DataFrame) -> DataFrame:
         return lookup(rows, rows.groupBy("bucket").agg(F.min("weight").alias("lightest")), ["bucket"])
 
     is_enough = measure.reached(F.col("overlap"), F.expr("weight + greatest(lightest - overlap, 0)"))
-    units = sliced_udf(texts.sparkSession, measure.units, "array<long>")
-    keys = with_lightest(crowded).groupBy("key", "weight", "group").agg(F.min("lightest").alias("lightest"))
-    holders = materialize(texts.join(keys, "key").withColumn("units", units("text")).drop("text"))
-    held = holders.selectExpr("key", "xxhash64(group) AS group", "explode(units) AS unit")
-    counts = held.groupBy("unit").agg(F.expr("count(*) AS n"), F.expr("min(group) != max(group) AS is_shared"))
-    rarest_first = (
-        lookup(held, counts.where("is_shared"), ["unit"])
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_list((n, unit))).unit AS shared"))
-        .join(holders.drop("units"), "key")
-        .selectExpr("* EXCEPT (shared)", "bigint(size(shared)) AS n_shared", "posexplode(shared) AS (place, bucket)")
-        .withColumn("overlap", F.expr("n_shared - place"))
+    units, placed = sliced_udf(texts.sparkSession, measure.units, "array<long>"), with_lightest(crowded)
+    keys = placed.groupBy("key", "weight", "group").agg(F.expr("min(lightest) lightest"), F.expr("max(n_texts) crowd"))
+    numbered = {"units": units("text"), "holder": F.monotonically_increasing_id()}
+    holders = materialize(texts.join(keys, "key").withColumns(numbered).drop("text"))
+    held = holders.selectExpr("holder", "crowd", "explode(units) AS unit")
+    counts = materialize(
+        held.groupBy("unit")
+        .agg(F.expr("count(*) AS n"), F.expr("max(crowd) AS crowd"), F.expr("max(holder) AS holder"))
+        .where("n = 1 OR n * 4 < crowd")
+        .groupBy(F.expr("IF(n = 1, holder, NULL) AS sole_holder"), F.expr("IF(n = 1, NULL, unit) AS unit"))
+        .agg(F.sum("n").alias("n"))
     )
-    candidates = materialize(rarest_first.where(is_enough).select("bucket", "key", "weight", "group", "overlap"))
-    return materialize(with_lightest(candidates).where(is_enough))
+    private = counts.where("unit IS NULL").selectExpr("sole_holder AS holder", "n AS n_private")
+    rare_units = counts.where("unit IS NOT NULL")
+    rare = held.where(KeyFilter.of(rare_units, "unit").passes(F.col("unit"))).join(rare_units, "unit")
+    rarest_first = rare.groupBy("holder").agg(F.expr("sort_array(collect_list((n, unit))).unit AS rare"))
+    described = holders.drop("units").join(rarest_first, "holder", "left").join(private, "holder", "left")
+    ranked = materialize(described.withColumn("shared", F.expr("weight - coalesce(n_private, 0)")))
+
+    common = ranked.selectExpr("key", "shared - coalesce(array_size(rare), 0) AS overlap")
+    moved = ranked.selectExpr("*", "posexplode(rare) AS (rank, bucket)").withColumn("overlap", F.expr("shared - rank"))
+    staying, member = placed.join(common, "key").where(is_enough), ("bucket", "key", "weight", "group")
+    return materialize(staying.select(*member).union(moved.where(is_enough).select(*member)))
 
 
 def _blocks_for_strays(unsettled: DataFrame) -> DataFrame:

@@ -1,3 +1,3 @@
 """Fetch, land, load, enrich and analyse bank data with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -11,17 +11,20 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.llm.frames import attach, column, sliced_udf, text_of, unused_name
 from bankloom.llm.words import count_words
+from bankloom.operators.key_filters import KeyFilter
 from bankloom.operators.sequences import with_positions
 from bankloom.scratch import materialize
 from bankloom.session import ship_library
 
 # About this many documents, or leftovers of lower nodes, meet in one node of the tree.
 FAN_IN = 1024
+# With more distinct numbers of copies than this, a filter for each would cost more than joining every row.
+MAX_OUTCOMES = 4
 
 
 def with_word_counts(docs: DataFrame, *, text_col: str = "text", size_col: str = "size") -> DataFrame:
@@ -133,6 +136,24 @@ def repeat_rows(docs: DataFrame, copies_col: str = "copies") -> DataFrame:
     return docs.withColumn(name, F.explode(F.array_repeat(F.lit(True), column(copies_col)))).drop(name)
 
 
+def repeat_as_decided(docs: DataFrame, decisions: DataFrame, key: Column, *, id_col: str = "doc_id") -> DataFrame:
+    """Each row as often as the stored ``decisions`` say. They must have one row for every ``key`` of ``docs``.
+
+    ``decisions`` hold ``key``, the id and ``copies``. The ids of each number of copies make a Bloom filter, which
+    never refuses its own. So a row that passes just one has its answer, and only the others are shuffled to ask.
+    """
+    outcomes = [row.copies for row in decisions.select("copies").distinct().limit(MAX_OUTCOMES + 1).collect()]
+    is_unsure, guess = F.lit(True), F.lit(0)
+    if 0 < len(outcomes) <= MAX_OUTCOMES:
+        ids = decisions.select("copies", column(id_col).alias("id"))
+        passed = {n: KeyFilter.of(ids.where(f"copies = {n}"), "id").passes(column(id_col)) for n in outcomes}
+        is_unsure = sum(passes.cast("int") for passes in passed.values()) != 1
+        guess = sum(passes.cast("int") * n for n, passes in passed.items())
+    name = unused_name(docs, "decision")
+    decided = attach(docs, name, decisions.select("key", "copies"), key, is_unsure)
+    return repeat_rows(decided.withColumn(name, F.coalesce(F.col(name).copies, guess)), name).drop(name)
+
+
 def _paired_off(undecided: DataFrame) -> DataFrame:
     def settle(node: pa.Table) -> pa.Table:
         # Long documents go first, so that the one left over, and with it the final error, tends to be short.

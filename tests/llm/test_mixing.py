@@ -99,3 +99,20 @@ def test_the_plan_shares_by_cycled_weights_up_to_twice_a_source(spark, data_dirs
     assert {row["source"]: row["target"] for row in rows} == pytest.approx(reshared(sizes, weights))
     assert all(row["taken"] == row["size"] * row["copies"] <= 2 * row["size"] for row in rows)
     assert_near_targets(rows)
+
+
+@pytest.mark.parametrize("n_outcomes, most_shuffled", [(3, 200), (7, 5003)])
+def test_decisions_reach_every_row_though_few_rows_are_shuffled(spark, monkeypatch, n_outcomes, most_shuffled):
+    shuffled, attach = [], mixing.attach
+
+    def counting(rows, name, details, key, may_match):
+        shuffled.append(rows.where(may_match).count())
+        return attach(rows, name, details, key, may_match)
+
+    monkeypatch.setattr(mixing, "attach", counting)
+    rows = [*((n, n) for n in range(5000)), (0, 5000), (None, 5001), (None, 5002)]
+    docs = frame(spark, rows, "doc_id long, key long")
+    decisions = docs.selectExpr("*", f"int(key % {n_outcomes}) AS copies")
+    mixed = mixing.repeat_as_decided(docs, decisions, docs["key"])
+    expected = [row for row in rows for _ in range(row[1] % n_outcomes)]
+    assert sorted(map(tuple, mixed.collect()), key=lambda row: row[1]) == expected and shuffled[0] <= most_shuffled

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from bankloom.llm import classifiers, mixing, plans
 from bankloom.llm.byte_pairs import BytePairEncoder
 from bankloom.llm.exact_duplicates import mark_exact_duplicates
-from bankloom.llm.frames import attach
 from bankloom.llm.merge_replay import MergeRanks
 from bankloom.llm.near_duplicates import mark_near_duplicates
 from bankloom.operators.input_size import spread
@@ -60,9 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     key = F.struct("doc_id", "source", F.xxhash64("text").alias("content"))
     sized = materialize(mixing.with_word_counts(docs).select("doc_id", "source", "size", key.alias("key")))
-    decisions = materialize(mixing.assign_copies(sized, plans.mix_targets(sized)).select("key", "copies").distinct())
-    decided = attach(_shielded(docs), "mix", decisions, key, F.lit(True))
-    return _restored(mixing.repeat_rows(decided.withColumn("copies", F.col("mix.copies"))), docs)
+    decisions = mixing.assign_copies(sized, plans.mix_targets(sized)).select("key", "doc_id", "copies").distinct()
+    return _restored(mixing.repeat_as_decided(_shielded(docs), materialize(decisions), key), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -194,7 +194,9 @@ def delete_rows(warehouse: Warehouse, args: Namespace) -> None:
 
 def undo_rows(warehouse: Warehouse, args: Namespace) -> None:
     """Take imports back, restore what they displaced, and keep them out of later runs."""
-    undo.undo_imports(warehouse, _imports(warehouse, args))
+    files = list_landing_folder(warehouse.spark, args.folder, prefix=args.prefix) if args.folder else None
+    landing = LandingArea(warehouse.spark, args.landing) if args.landing else None
+    undo.undo_imports(warehouse, _imports(warehouse, args), files=files, landing=landing)
 
 
 def reload_rows(warehouse: Warehouse, args: Namespace) -> None:
@@ -277,18 +279,18 @@ def _parser() -> ArgumentParser:
     delete.add_argument("--imports", nargs="+", type=int, metavar="ID")
     delete.add_argument("--reports", nargs="+", metavar="ID")
 
-    again = command("reload", reload_rows, "warehouse")
-    origin = again.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--folder", help="the landing folder that holds their files")
-    origin.add_argument("--landing", help="the landing area of the refresh that fetched them")
-    for subparser in (command("undo", undo_rows, "warehouse"), again):
+    back, again = command("undo", undo_rows, "warehouse"), command("reload", reload_rows, "warehouse")
+    for subparser in (back, again):
+        origin = subparser.add_mutually_exclusive_group(required=subparser is again)
+        origin.add_argument("--folder", help="the landing folder that holds their files")
+        origin.add_argument("--landing", help="the landing area of the refresh that fetched them")
         subparser.add_argument("--imports", nargs="+", type=int, metavar="ID", required=True)
 
     store = command("archive", archive_folder, "warehouse", "folder")
     store.add_argument("finished", help="a new folder for the list of files that are safely archived")
     positions = command("positions", show_positions, "landing")
 
-    for subparser in (load, count, again):
+    for subparser in (load, count, back, again):
         subparser.add_argument("--prefix", default="", help="text that file names carry before their kind")
     for subparser in (run, show, query, check, positions):
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")

@@ -3,11 +3,13 @@
 Import ids ascend in load order, so the versions of a key are in order by ``source_fetch_id`` and ``row_pos``.
 The last is current and each other is tagged with the import of the next. Undoing takes versions out of that
 chain and reloading puts them back; either way only their neighbours need a new tag or another table.
+Kinds that keep no such chain are replayed from their snapshots instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.times import time_literal
 from bankloom.jobs.imports import Admission, Checked, check_files
-from bankloom.jobs.ledger import append_to_ledgers, has_typed_fetches, withdraw
+from bankloom.jobs.ledger import append_to_ledgers, has_typed_fetches, read_ledger, withdraw
 from bankloom.jobs.loaders import VERSIONED_KINDS, append_to_history
 from bankloom.jobs.refresh import check_landed
+from bankloom.jobs.replay import REPLAYED_KINDS, replay
 from bankloom.operators.merge import stored_for
 from bankloom.operators.sequences import Sequences
 from bankloom.operators.versions import latest
@@ -31,36 +34,51 @@ from bankloom.sources.warehouse import Run, Warehouse
 
 _VERSION = ["source_fetch_id", "row_pos"]
 
+# Finds and parses the snapshots of some ledger rows, which are of the given kinds.
+Checker = Callable[[DataFrame, Sequence[str]], Checked]
 
-def undo_imports(warehouse: Warehouse, imports: DataFrame, clock: datetime | None = None) -> None:
+
+def undo_imports(
+    warehouse: Warehouse,
+    imports: DataFrame,
+    clock: datetime | None = None,
+    *,
+    files: DataFrame | None = None,
+    landing: LandingArea | None = None,
+) -> None:
     """Remove what these imports (``import_id``) brought, and restore what they displaced, all in one commit.
 
-    Restored versions return from history with their children and are noted in ``restored_versions``. The imports
-    move to ``withdrawn_imports``, which keeps them out of later runs. Ids that are not in the ledger are passed
-    over. Only transactions and liabilities have a history, so for any other kind nothing at all is undone.
+    The imports move to ``withdrawn_imports``, which keeps them out of later runs. Ids that are not in the ledger
+    are passed over. Transactions and liabilities return from history with their children, and are noted in
+    ``restored_versions``. Any other kind is replayed, so the landed ``files`` or the ``landing`` area must hold
+    all its remaining snapshots. If they do not, nothing at all is undone.
     """
     with warehouse.run(clock) as run:
         if has_typed_fetches(run):
             raise ValueError("The ids of typed fetches do not say in which order they loaded. Delete them instead.")
-        undone = run.remove(tables.IMPORTS, materialize(imports.select("import_id").distinct()))
-        if undone is None:
+        ids = materialize(imports.select("import_id").distinct())
+        removed = [run.remove(ledger, ids) for ledger in (tables.IMPORTS, tables.ASSET_IMPORTS)]
+        if all(rows is None for rows in removed):
             return
-        kinds = _kinds_of(undone := materialize(undone))
-        if others := sorted(set(kinds) - set(VERSIONED_KINDS)):
-            raise ValueError(f"Imports of {', '.join(others)} leave no history to restore. Delete them instead.")
+        kinds = _kinds_of(undone := materialize(read_ledger(run).join(ids, "import_id", "left_semi")))
         withdraw(run, undone, "undone")
-        chains = [partial(_relink, run, VERSIONED_KINDS[kind], undone, keep_own=False) for kind in kinds]
-        restored = reduce(DataFrame.union, run_concurrently(warehouse.spark, chains)).where("displaced_by IS NULL")
-        run.append(tables.RESTORED_VERSIONS, restored.withColumn("restored_at", time_literal(run.clock)))
+        if replayed := [kind for kind in kinds if kind in REPLAYED_KINDS]:
+            if files is None and landing is None:
+                raise ValueError(f"Imports of {', '.join(replayed)} leave no history. Say where their snapshots are.")
+            _replay_ledger(run, replayed, partial(check_landed, landing) if files is None else _checker_of(files))
+        versioned = [VERSIONED_KINDS[kind] for kind in kinds if kind in VERSIONED_KINDS]
+        if chains := [partial(_relink, run, family, undone, keep_own=False) for family in versioned]:
+            restored = reduce(DataFrame.union, run_concurrently(warehouse.spark, chains)).where("displaced_by IS NULL")
+            run.append(tables.RESTORED_VERSIONS, restored.withColumn("restored_at", time_literal(run.clock)))
 
 
 def reload_files(warehouse: Warehouse, imports: DataFrame, files: DataFrame) -> None:
     """Load deleted or undone imports (``import_id``) again from the landed files that have their paths.
 
-    An import returns under its old id and to its old place in history, so it never displaces newer data.
-    Unless all of them are found and valid, none is loaded.
+    An import returns under its old id and to its old place in history, so it never displaces newer data. One that
+    was undone by a replay returns by a replay. Unless all snapshots needed are found and valid, none is loaded.
     """
-    _reload(warehouse, imports, lambda wanted, kinds: check_files(stored_for(files, wanted, ["file_path"]), kinds))
+    _reload(warehouse, imports, _checker_of(files))
 
 
 def reload_landed(warehouse: Warehouse, imports: DataFrame, landing: LandingArea) -> None:
@@ -68,25 +86,43 @@ def reload_landed(warehouse: Warehouse, imports: DataFrame, landing: LandingArea
     _reload(warehouse, imports, partial(check_landed, landing))
 
 
-def _reload(warehouse: Warehouse, imports: DataFrame, check: Callable[[DataFrame, Sequence[str]], Checked]) -> None:
+def _checker_of(files: DataFrame) -> Checker:
+    return lambda wanted, kinds: check_files(stored_for(files, wanted, ["file_path"]), kinds)
+
+
+def _reload(warehouse: Warehouse, imports: DataFrame, check: Checker) -> None:
     with warehouse.run() as run:
         wanted = run.remove(tables.WITHDRAWN_IMPORTS, materialize(imports.select("import_id").distinct()))
         if wanted is None:
             return
         kinds = _kinds_of(wanted := materialize(wanted))
-        checked = check(wanted, kinds)
-        valid = latest(checked.valid(), ["file_path"], ["landed_at"])
-        found = valid.select("file_path", "landed_at", "n_records", "asset_report_id")
-        admitted = materialize(wanted.drop("landed_at", "n_records").join(found, "file_path", "left"))
-        if lost := admitted.where("n_records IS NULL").first():
-            raise ValueError(f"Import {lost.import_id} cannot be loaded: {lost.file_path} is missing or invalid.")
-        append_to_ledgers(run, admitted, kinds)
-
-        admission = Admission(checked, admitted, {kind: 1 for kind in kinds if kind not in VERSIONED_KINDS})
-        admission.load(run)
+        admission = _readmitted(wanted, kinds, check)
+        append_to_ledgers(run, admission.admitted, kinds)
+
+        replayed = [kind for kind in _kinds_of(wanted.where("withdrawal = 'undone'")) if kind in REPLAYED_KINDS]
+        if replayed:
+            _replay_ledger(run, replayed, check)
+        replace(admission, counts=dict.fromkeys(set(kinds) - {*VERSIONED_KINDS, *replayed}, 1)).load(run)
         for kind in set(kinds) & set(VERSIONED_KINDS):
             append_to_history(run, kind, admission.records(kind))
-            _relink(run, VERSIONED_KINDS[kind], admitted, keep_own=True)
+            _relink(run, VERSIONED_KINDS[kind], admission.admitted, keep_own=True)
+
+
+def _readmitted(imports: DataFrame, kinds: Sequence[str], check: Checker) -> Admission:
+    """The snapshots of earlier imports, parsed again and under their old ids."""
+    checked = check(imports, kinds)
+    valid = latest(checked.valid(), ["file_path"], ["landed_at"])
+    found = valid.select("file_path", "landed_at", "n_records", "asset_report_id")
+    admitted = materialize(imports.drop(*found.columns[1:]).join(found, "file_path", "left"))
+    if lost := admitted.where("n_records IS NULL").first():
+        raise ValueError(f"Import {lost.import_id} cannot be loaded: {lost.file_path} is missing or invalid.")
+    return Admission(checked, admitted, dict(admitted.groupBy("kind").count().collect()))
+
+
+def _replay_ledger(run: Run, kinds: list[str], check: Checker) -> None:
+    imports, reports = map(run.read_changed, (tables.IMPORTS, tables.ASSET_IMPORTS))
+    standing = imports.unionByName(reports, allowMissingColumns=True).where(F.col("kind").isin(kinds))
+    replay(run, kinds, _readmitted(standing, kinds, check))
 
 
 def _kinds_of(imports: DataFrame) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.analytics.fetches import completeness, landed_outcomes, page_records
@@ -107,9 +107,57 @@ def undo_imports(
         refresh_banks(warehouse, provider or recorded, logins, schedule, target.landing, list(VERSIONED_KINDS))
 
     refresh(recorded.schedule().where(f"run_at < DATE '{noticed_on}'"))
-    is_bad = f"to_date(fetched_at) BETWEEN DATE '{first_bad_day}' AND DATE '{last_bad_day}'"
-    undo.undo_imports(warehouse, _fetched_imports(warehouse).where(is_bad))
+    undo.undo_imports(warehouse, _fetched_imports(warehouse).where(_fetched_between(first_bad_day, last_bad_day)))
     refresh(recorded.schedule())
+    return _versioned_records(warehouse)
+
+
+def reload_undone_imports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_bad_day: date = date(2025, 6, 19),
+    last_bad_day: date = date(2025, 6, 23),
+    output: str | None = None,
+) -> DataFrame:
+    """Load again, from the landing area and at their old place in history, the days that were undone by mistake.
+
+    In a warehouse that has never withdrawn an import, those days are undone first. Shows each current record.
+    """
+    provider, target = _provider(spark, data_dir), Output(spark, output)
+    warehouse, logins = target.warehouse, read_raw(spark, data_dir, "bank_logins")
+    refresh_banks(warehouse, provider, logins, provider.schedule(), target.landing, list(VERSIONED_KINDS))
+    was_suspected = _fetched_between(first_bad_day, last_bad_day) & F.col("kind").isin(*VERSIONED_KINDS)
+    if tables.WITHDRAWN_IMPORTS.name not in warehouse.tables():
+        undo.undo_imports(warehouse, _fetched_imports(warehouse).where(was_suspected))
+    undone = warehouse.read(tables.WITHDRAWN_IMPORTS).where("withdrawal = 'undone'")
+    undo.reload_landed(warehouse, undone.where(was_suspected), target.landing)
+    return _versioned_records(warehouse).drop("restored")
+
+
+def undo_account_imports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_bad_day: date = date(2025, 6, 19),
+    last_bad_day: date = date(2025, 6, 30),
+    output: str | None = None,
+) -> DataFrame:
+    """Refresh the accounts, then take back the fetches of some bad days and recover the balances they overwrote."""
+    provider, target = _provider(spark, data_dir), Output(spark, output)
+    warehouse, logins = target.warehouse, read_raw(spark, data_dir, "bank_logins")
+    refresh_banks(warehouse, provider, logins, provider.schedule(), target.landing, ["accounts"])
+    bad = warehouse.read(tables.IMPORTS).where("kind = 'accounts'").where(_fetched_between(first_bad_day, last_bad_day))
+    undo.undo_imports(warehouse, bad, landing=target.landing)
+    accounts = warehouse.read(tables.ACCOUNTS)
+    return accounts.select("account_id", "bank_name", "current_balance", "created_at", "updated_at")
+
+
+def _fetched_between(first_day: date, last_day: date) -> Column:
+    return F.to_date("fetched_at").between(first_day, last_day)
+
+
+def _versioned_records(warehouse: Warehouse) -> DataFrame:
     transactions = _stored_records(warehouse, "transactions", "amount")
     return transactions.union(_stored_records(warehouse, "liabilities", "last_statement_balance"))
 

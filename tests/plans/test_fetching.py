@@ -206,6 +206,40 @@ def test_undone_imports_are_as_if_never_loaded(spark, data_dir):
     assert_same_rows(stored, expected)
 
 
+def days_at(data_dir, *tenths):
+    days = sorted({fetch["run_at"].date() for fetch in linked_fetches(data_dir)}) or [date(2025, 1, 1)]
+    return [days[(len(days) - 1) * place // 10] for place in tenths]
+
+
+@on_every_data_set
+def test_reloaded_imports_are_as_if_never_undone(spark, data_dir):
+    fields = {"transactions": ("transaction_id", "amount", "counterparties")}
+    fields["liabilities"] = ("account_id", "last_statement_balance", "aprs")
+    database, (first, last), expected = loaded(data_dir, *fields), days_at(data_dir, 4, 8), []
+    for kind, (key, amount, children) in fields.items():
+        n_history = Counter(record[key] for record in database.history[kind])
+        for record_id, record in database.current[kind].items():
+            counts = {"n_children": len(record[children] or ()), "n_history": n_history[record_id]}
+            origin = pick(record["file"], "kind", "token_id", "run_at")
+            expected.append({**origin, "record_id": record_id, "amount": record[amount], **counts})
+    assert_same_rows(fetching.reload_undone_imports(spark, data_dir, first_bad_day=first, last_bad_day=last), expected)
+
+
+@on_every_data_set
+def test_undone_account_fetches_are_as_if_never_loaded(spark, data_dir):
+    first, last = days_at(data_dir, 6, 10)
+    accounts = loaded(data_dir, "accounts", on_day=lambda day: day < first).current["accounts"]
+    expected = [
+        {
+            **{"account_id": account_id, "bank_name": account["file"]["bank"]},
+            **{"current_balance": account["balances"]["current"], "updated_at": account["file"]["run_at"]},
+        }
+        for account_id, account in accounts.items()
+    ]
+    stored = fetching.undo_account_imports(spark, data_dir, first_bad_day=first, last_bad_day=last)
+    assert_same_rows(stored.drop("created_at"), expected)
+
+
 @on_every_data_set
 def test_fetched_investments(spark, data_dir):
     def listed(document, key):

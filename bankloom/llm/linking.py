@@ -14,7 +14,6 @@ and still stay short of the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -22,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.llm.frames import digest, sliced_udf, slices
+from bankloom.llm.frames import digest, sliced_udf
+from bankloom.llm.unit_counts import uncommon_units
 from bankloom.operators.graphs import component_leaders, merge_rank
 from bankloom.operators.key_filters import KeyFilter
 from bankloom.operators.lookup import lookup
@@ -164,38 +164,14 @@ def _by_rarest_units(crowded: DataFrame, texts: DataFrame, measure: Measure) ->
     keys = placed.groupBy("key", "weight", "group").agg(F.expr("min(lightest) lightest"), F.expr("max(n_texts) crowd"))
     numbered = {"units": units("text"), "holder": F.monotonically_increasing_id()}
     holders = materialize(texts.join(keys, "key").withColumns(numbered).drop("text"))
-    held = holders.select("holder", "crowd", "units").mapInArrow(_by_unit, "unit long, crowd long, holders array<long>")
-    counts = materialize(
-        held.groupBy("unit")
-        .agg(F.expr("sum(size(holders)) AS n"), F.expr("max(crowd) AS crowd"), F.expr("max(holders[0]) AS holder"))
-        .where("n = 1 OR n * 4 < crowd")
-        .groupBy(F.expr("IF(n = 1, holder, NULL) AS sole_holder"), F.expr("IF(n = 1, NULL, unit) AS unit"))
-        .agg(F.sum("n").alias("n"))
-    )
-    private = counts.where("unit IS NULL").selectExpr("sole_holder AS holder", "n AS n_private")
-    rare_units = counts.where("unit IS NOT NULL")
-    rare = held.where(KeyFilter.of(rare_units, "unit").passes(F.col("unit"))).join(rare_units, "unit")
-    rare = rare.selectExpr("unit", "n", "explode(holders) AS holder")
-    rarest_first = rare.groupBy("holder").agg(F.expr("sort_array(collect_list((n, unit))).unit AS rare"))
-    described = holders.drop("units").join(rarest_first, "holder", "left").join(private, "holder", "left")
-    ranked = materialize(described.withColumn("shared", F.expr("weight - coalesce(n_private, 0)")))
-
-    common = ranked.selectExpr("key", "shared - coalesce(array_size(rare), 0) AS overlap")
+    ranked = materialize(uncommon_units(holders).withColumn("shared", F.expr("weight - n_private")))
+
+    common = ranked.selectExpr("key", "shared - size(rare) AS overlap")
     moved = ranked.selectExpr("*", "posexplode(rare) AS (rank, bucket)").withColumn("overlap", F.expr("shared - rank"))
     staying, member = placed.join(common, "key").where(is_enough), ("bucket", "key", "weight", "group")
     return materialize(staying.select(*member).union(moved.where(is_enough).select(*member)))
 
 
-def _by_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct unit in a slice of texts. Near copies hold mostly the same ones."""
-    for batch in batches:
-        for units in slices(batch["units"]):
-            owners, batch = batch[: len(units)].drop_columns("units"), batch[len(units) :]
-            held = pa.table(owners.take(units.value_parent_indices())).append_column("unit", units.flatten())
-            grouped = held.group_by("unit", use_threads=False).aggregate([("crowd", "max"), ("holder", "list")])
-            yield from grouped.rename_columns({"crowd_max": "crowd", "holder_list": "holders"}).to_batches()
-
-
 def _blocks_for_strays(unsettled: DataFrame) -> DataFrame:
     """Blocks in which every text outside its bucket's largest group meets every other text of that bucket.
 

@@ -2,7 +2,6 @@ import random
 import re
 import string
 from fractions import Fraction
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +9,6 @@ import pyarrow as pa
 import pytest
 
 from bankloom.llm import jaccard_join, linking
-from bankloom.llm.frames import slices
 from bankloom.llm.jaccard_join import Shingling, jaccard_components
 from bankloom.llm.part_enum import PartEnum
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, with_clashes
@@ -101,10 +99,3 @@ def test_texts_that_only_share_a_passage_are_not_even_compared(spark, monkeypatc
 
 def test_no_rows_give_no_rows(spark):
     assert jaccard_components(frame(spark, [])).collect() == []
-
-
-def test_units_keep_their_holders_across_slices(monkeypatch):
-    monkeypatch.setattr(linking, "slices", partial(slices, max_size=4))
-    batch = pa.record_batch({"holder": [1, 2, 3, 4], "crowd": [5, 6, 7, 8], "units": [[9, 8], [9], [9, 7], [7, 6]]})
-    found = [tuple(row.values()) for rows in linking._by_unit([batch]) for row in rows.to_pylist()]
-    assert sorted(found) == [(6, 8, [4]), (7, 8, [3, 4]), (8, 5, [1]), (9, 6, [1, 2]), (9, 7, [3])]

@@ -138,9 +138,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ in white space at most, and whether it is the one that stays."""
-    marked = mark_exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    text_digest = F.sha2(collapse_spaces(text_of("text")), 256)
-    return marked.select("doc_id", "keep_id", "group_size", "kept", text_digest.alias("text_sha256"))
+    # Hashing ahead of the join to the groups lets Spark drop the text before it shuffles a row.
+    text_digest = F.sha2(collapse_spaces(text_of("text")), 256).alias("text_sha256")
+    marked = mark_exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text", text_digest))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, *, labelled_urls: DataFrame | None = None) -> DataFrame:

@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from bankloom.llm import exact_duplicates
+from bankloom.llm import exact_duplicates, plans
 from bankloom.llm.exact_duplicates import mark_exact_duplicates
 from bankloom.llm.frames import digest
 from tests.llm.corpora import frame, keeps_clashes, prose, scrambled_texts, with_clashes
@@ -53,3 +53,11 @@ def test_groups_equal_those_of_comparing_all_texts(spark):
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", text) for text in texts]
     expected = [(n, plain.index(text), plain.count(text), plain.index(text) == n) for n, text in enumerate(plain)]
     assert tuples(mark_exact_duplicates(frame(spark, enumerate(texts))), *RESULT) == expected
+
+
+def test_the_plan_shuffles_no_text(spark, data_dirs, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans.exact_duplicates(session, data_dirs["sf0.001"]).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "text#" in columns]

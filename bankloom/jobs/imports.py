@@ -5,7 +5,8 @@ checked in one pass, whose result is kept as typed Parquet with a row per record
 loads then takes one narrow row per snapshot, and each table reads only the columns it stores.
 
 An asset report is one object that grows with the number of logins. Whatever its size, it is cut into
-the elements of its lists first, and those are parsed and checked one by one.
+the elements of its lists first, and those are parsed and checked one by one. A large file of any
+other kind is cut into pages of records, which then go the way of the pages of a fetch.
 """
 
 from __future__ import annotations
@@ -20,9 +21,18 @@ from pyspark.sql import functions as F
 
 from bankloom.jobs.ledger import enter_snapshots, not_imported, read_ledger, restart_numbering, worth_parsing
 from bankloom.jobs.loaders import LOADERS, load_report_parts
-from bankloom.operators.documents import corruption, document_fault, parsed_column, with_document
+from bankloom.operators.documents import (
+    ARRAY_ROOTED_KINDS,
+    PROBLEM_RANK,
+    TOO_LARGE,
+    corruption,
+    document_fault,
+    parsed_column,
+    with_document,
+)
 from bankloom.operators.input_size import spread
 from bankloom.operators.json_chunks import in_chunks
+from bankloom.operators.json_pages import parsed_pages
 from bankloom.operators.merge import unseen
 from bankloom.operators.nested_documents import read_nested
 from bankloom.operators.normalize import REPORT_IDS, ReportParts
@@ -38,6 +48,8 @@ from bankloom.sources.warehouse import Run, Warehouse
 
 REPORT = "asset_report"
 FILE_KINDS = ("transactions", "liabilities", "recurring_transactions", REPORT)
+# A listed file with more bytes than this is never read by one task.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _SNAPSHOT = ("import_key", "kind", "token_id", "bank", "file_name", "file_path", "fetched_at", "landed_at")
 _VERDICT = {
@@ -143,12 +155,23 @@ def _as_snapshots(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 def _check_snapshots(snapshots: DataFrame, kinds: Sequence[str]) -> Checked:
     others = snapshots.where(f"kind != '{REPORT}'") if REPORT in kinds else snapshots
-    if "body" not in others.columns:
-        others = with_content(others).withColumn("body", F.col("content").cast("STRING"))
-    documents = with_document(others).withColumn("problem", corruption())
+    documents = _parsed(others) if "body" in others.columns else _read_and_parsed(others, kinds)
     return check(documents, snapshots.where(f"kind = '{REPORT}'"), kinds)
 
 
+def _parsed(files: DataFrame) -> DataFrame:
+    return with_document(files).withColumn("problem", corruption())
+
+
+def _read_and_parsed(listed: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    is_large = F.col("n_bytes") > WHOLE_FILE_BYTES
+    whole = _parsed(with_content(listed.where(~is_large)).withColumn("body", F.col("content").cast("STRING")))
+    if (large := listed.where(is_large)).isEmpty():
+        return whole
+    pages = parsed_pages(large, [kind for kind in kinds if kind != REPORT])
+    return whole.select(pages.columns).union(pages)
+
+
 def check(documents: DataFrame, reports: DataFrame, kinds: Sequence[str]) -> Checked:
     """Parse and validate snapshots, which have the ledger's descriptive columns.
 
@@ -162,7 +185,7 @@ def check(documents: DataFrame, reports: DataFrame, kinds: Sequence[str]) -> Che
     def check_documents() -> DataFrame | None:
         if not other_kinds:
             return None
-        records = materialize(_one_row_per_record(_check(documents, other_kinds), other_kinds))
+        records = _checked_records(documents, other_kinds)
         verdicts.append(records.where("n_records IS NOT NULL OR problem IS NOT NULL"))
         return records
 
@@ -199,6 +222,19 @@ def _report_verdicts(chunks: DataFrame, problems: DataFrame, parts: ReportParts)
     )
 
 
+def _checked_records(documents: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The stored records and verdicts of ``documents``. An object too large to parse is tried again in pages."""
+
+    def stored(parsed: DataFrame) -> DataFrame:
+        return materialize(_one_row_per_record(_check(parsed, kinds), kinds))
+
+    records, object_kinds = stored(documents), [kind for kind in kinds if kind not in ARRAY_ROOTED_KINDS]
+    is_oversized = F.col("kind").isin(object_kinds) & F.col("problem").eqNullSafe(TOO_LARGE)
+    if not object_kinds or (oversized := records.where(is_oversized)).isEmpty():
+        return records
+    return records.where(~is_oversized).union(stored(parsed_pages(oversized.select(*_SNAPSHOT, "body"), object_kinds)))
+
+
 def _check(snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Give each row its ``problem`` and ``detail``, or its typed records in a column named after its kind."""
     typed = {kind: typed_document(parsed_column(kind), DOCUMENTS[kind]) for kind in kinds}
@@ -236,8 +272,10 @@ def _one_row_per_record(checked: DataFrame, kinds: Sequence[str]) -> DataFrame:
 def _rejected(run: Run, verdicts: DataFrame, admitted: DataFrame, order: Sequence[str]) -> DataFrame:
     """Bad snapshots, unless their name had already loaded."""
     place = f"struct({', '.join(order)})"
+    faulty = not_imported(run, verdicts.where("problem IS NOT NULL")).withColumn("problem_rank", F.expr(PROBLEM_RANK))
     return (
-        earliest(not_imported(run, verdicts.where("problem IS NOT NULL")), ["file_path"], ["first_pos"])
+        earliest(faulty, ["file_path"], ["problem_rank", "first_pos"])
+        .drop("problem_rank")
         .join(admitted.selectExpr("import_key", f"{place} AS loaded_at"), "import_key", "left")
         .where(f"loaded_at IS NULL OR {place} < loaded_at")
     )

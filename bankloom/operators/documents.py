@@ -14,6 +14,8 @@ from bankloom.session import REPEATED_JSON_KEYS
 
 ARRAY_ROOTED_KINDS = ("transactions", "accounts", "enriched")
 TOO_LARGE = "too_large"
+# Of the problems in the parts of a document, the one of lowest rank is reported.
+PROBLEM_RANK = f"array_position(array('empty', 'malformed', 'wrong_root', '{TOO_LARGE}', 'invalid'), problem)"
 
 _SEAL = uuid.uuid4().hex
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"

@@ -11,6 +11,7 @@ An element is known by its byte offset. Where it held a list, it now holds ``[<o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -60,11 +61,12 @@ def in_chunks(files: DataFrame) -> DataFrame:
     return ranges.selectExpr("* EXCEPT (bytes, n_bytes)", is_last, content)
 
 
-def list_elements(chunks: DataFrame) -> DataFrame:
+def list_elements(chunks: DataFrame, max_nesting: int = MAX_DEPTH) -> DataFrame:
     """The root of each ``file_path`` and every element of every list in it, as ``body``. ``chunks`` are read twice.
 
     ``nesting`` counts the lists around an element, ``list_at`` names the innermost, and ``element_at`` ascends in
-    document order. The body is null if the element is too large even without its lists.
+    document order. The body is null if the element is too large even without its lists. Elements at
+    ``max_nesting`` are not cut further, and keep their lists.
     """
     ship_library(chunks.sparkSession)
     chunks = chunks.select(*_CHUNK, "is_last", "content")
@@ -73,7 +75,8 @@ def list_elements(chunks: DataFrame) -> DataFrame:
     later = chunks.where("start > 0").join(in_order.mapInArrow(_settle_all, from_arrow_schema(_BEGINNINGS)), [*_CHUNK])
     begun = later.unionByName(chunks.where("start = 0"), allowMissingColumns=True)
     text = F.expr("concat_ws('', string(text), nullif(child_at, -1))")
-    pieces = materialize(begun.mapInArrow(_cut_all, _PIECES).withColumn("text", text).drop("child_at"))
+    cut = begun.mapInArrow(partial(_cut_all, max_nesting=max_nesting), _PIECES)
+    pieces = materialize(cut.withColumn("text", text).drop("child_at"))
 
     parts = pieces.where("NOT is_whole")
     sizes = parts.groupBy(*_ELEMENT).agg(F.expr(f"sum(octet_length(text)) > {MAX_ELEMENT_BYTES} AS is_too_large"))
@@ -144,14 +147,16 @@ def _settle(outlines: Iterator[dict[str, Any]]) -> Iterator[dict[str, Any]]:
         yield {"file_path": chunk["file_path"], "start": chunk["end"], "mode": mode, "open_marks": stack}
 
 
-def _cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_all(batches: Iterator[pa.RecordBatch], max_nesting: int = MAX_DEPTH) -> Iterator[pa.RecordBatch]:
     for chunk in _rows(batches):
         data = np.frombuffer(chunk["content"], np.uint8).copy()
-        pieces = _cut(data, chunk["start"], chunk["mode"] or _OUTSIDE, chunk["open_marks"] or [])
+        pieces = _cut(data, chunk["start"], chunk["mode"] or _OUTSIDE, chunk["open_marks"] or [], max_nesting)
         yield pa.record_batch({"file_path": pa.repeat(chunk["file_path"], len(pieces["at"])), **pieces})
 
 
-def _cut(data: np.ndarray, start: int, mode: int, open_marks: list[dict[str, int]]) -> dict[str, Any]:
+def _cut(
+    data: np.ndarray, start: int, mode: int, open_marks: list[dict[str, int]], max_nesting: int = MAX_DEPTH
+) -> dict[str, Any]:
     """A piece of text after each bracket and comma of a list, with the element that it belongs to."""
     places, _ = _marks(data, mode)
     marks = np.append(np.array([entry["mark"] for entry in open_marks], np.uint8), data[places])
@@ -163,6 +168,7 @@ def _cut(data: np.ndarray, start: int, mode: int, open_marks: list[dict[str, int
         return _cut(np.zeros(1, np.uint8), start, _OUTSIDE, [])
     opener = _latest_on_level(depth, steps > 0)
     of_list = marks[opener] == _LIST
+    of_list &= np.cumsum(steps * of_list) + (steps < 0) <= max_nesting
     data[at[of_list & (steps == 0) & (at >= start)] - start] = ord(" ")
 
     # The root begins like an element, before the first byte.

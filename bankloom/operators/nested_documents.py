@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.operators.documents import TOO_LARGE, corruption, with_document
+from bankloom.operators.documents import PROBLEM_RANK, TOO_LARGE, corruption, with_document
 from bankloom.operators.json_chunks import list_elements
 from bankloom.operators.validation import first_fault, typed_document
 from bankloom.schema.shapes import ListOf, Number, Record, Shape
@@ -18,9 +18,6 @@ from bankloom.scratch import materialize
 
 ROOT = "root"
 
-# Of a document's problems, the first of these is reported.
-_PRECEDENCE = f"array_position(array('empty', 'malformed', 'wrong_root', '{TOO_LARGE}', 'invalid'), problem)"
-
 
 class _Part(NamedTuple):
     """The root, or the elements of one of the shape's lists, with the JSON path that a fault is reported under."""
@@ -44,7 +41,7 @@ class NestedDocuments:
         """The ``problem`` and ``detail`` of each ``file_path`` that is not a valid document."""
         distinct_levels = {id(level): level for level in self.levels.values()}.values()
         found = (level.select("file_path", "position", "problem", "detail") for level in distinct_levels)
-        worst = F.expr(f"min(({_PRECEDENCE} AS rank, position, problem, detail)) AS worst")
+        worst = F.expr(f"min(({PROBLEM_RANK} AS rank, position, problem, detail)) AS worst")
         by_file = reduce(DataFrame.union, found).where("problem IS NOT NULL").groupBy("file_path").agg(worst)
         return by_file.select("file_path", "worst.problem", "worst.detail")
 

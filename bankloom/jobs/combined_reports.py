@@ -6,16 +6,12 @@ import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bankloom.functions.times import iso_json
 from bankloom.operators.normalize import asset_items
 from bankloom.operators.validation import fits_when_written
 from bankloom.operators.versions import latest
 from bankloom.schema.documents import ASSET_ITEM
-from bankloom.scratch import materialize, temporary_scratch
-from bankloom.sources.filesystem import Folder
-from bankloom.sources.stored_files import write_one_file
+from bankloom.sources.stored_files import write_json_list
 
 DAYS_REQUESTED = 731
 
@@ -33,15 +29,8 @@ def land_report(
 
     A report that has landed under that time is left as it is.
     """
-    spark, name = items.sparkSession, f"asset_report_{generated_at:%Y%m%d%H%M%S}.json"
-    if Folder(spark, folder).has(name):
-        return name
+    name = f"asset_report_{generated_at:%Y%m%d%H%M%S}.json"
     header = dict(asset_report_id=report_id, date_generated=generated_at.isoformat(), days_requested=days_requested)
     head, _, tail = json.dumps({"report": {**header, "items": [None]}}).rpartition("null")
-    frame = spark.sql("SELECT * FROM VALUES (0, '', :head), (2, '', :tail)", {"head": head, "tail": tail})
-    with temporary_scratch(spark):
-        written = materialize(items.select("item_id", iso_json(F.struct(*ASSET_ITEM.fields)).alias("text")))
-        separator = F.when(F.col("item_id") > written.agg(F.min("item_id")).scalar(), ",\n")
-        listed = written.select(F.lit(1).alias("section"), "item_id", F.concat_ws("", separator, "text").alias("text"))
-        write_one_file(listed.union(frame), ["section", "item_id"], folder, name)
+    write_json_list(items.select(*ASSET_ITEM.fields), "item_id", folder, name, head, tail)
     return name

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from bankloom.functions.times import iso_json
 from bankloom.operators.sequences import ROW_BITS, with_increasing_ids
-from bankloom.scratch import materialize
+from bankloom.scratch import materialize, temporary_scratch
 from bankloom.session import ship_library
 from bankloom.sources.filesystem import Folder
 
@@ -96,6 +97,22 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents, n_bytes = [], 0
 
 
+def write_json_list(records: DataFrame, key: str, folder: str, name: str, head: str = "[", tail: str = "]") -> None:
+    """Write rows as JSON objects between ``head`` and ``tail``, sorted by a distinct text ``key``.
+
+    A file that exists under that name is left as it is.
+    """
+    spark = records.sparkSession
+    if Folder(spark, folder).has(name):
+        return
+    frame = spark.sql("SELECT * FROM VALUES (0, '', :head), (2, '', :tail)", {"head": head, "tail": tail})
+    with temporary_scratch(spark):
+        written = materialize(records.select(key, iso_json(F.struct(*records.columns)).alias("text")))
+        separator = F.when(F.col(key) > written.agg(F.min(key)).scalar(), ",\n")
+        listed = written.select(F.lit(1).alias("section"), key, F.concat_ws("", separator, "text").alias("text"))
+        write_one_file(listed.union(frame), ["section", key], folder, name)
+
+
 def write_one_file(pieces: DataFrame, order: list[str], folder: str, name: str) -> None:
     """Write the ``text`` of all pieces, in ``order``, as one new file that appears whole or not at all.
 

@@ -7,11 +7,15 @@ import pytest
 from bankloom.jobs import imports
 from bankloom.jobs.imports import admit_files, import_files
 from bankloom.operators import json_chunks
+from bankloom.plans.importing import migrate_transactions
+from bankloom.plans.merging import flatten_transactions
 from bankloom.schema import tables
 from bankloom.sources.landing import list_landing_folder, read_landing_folder
 from tests.support.frames import tuples
 from tests.support.samples import card, series, transaction
 
+ID_AND_FIELDS = list(dict.fromkeys(["transaction_id", *tables.TRANSACTION_FIELDS]))
+
 RECORDS = json.dumps(
     [transaction(f"t{n % 4}", amount=n, name='é😀 "],[7] \\', category=["a", "[1]"]) for n in range(9)],
     ensure_ascii=False,
@@ -92,3 +96,13 @@ def test_liabilities_too_large_for_one_value_load_in_order(spark, warehouse, tmp
     assert sorted(current_rates) == sorted((str(n), int(n < 400)) for n in range(1000))
     assert tuples(warehouse.read(tables.CREDIT_TABLES.history), "row_pos") == [(n,) for n in range(400)]
     assert warehouse.read(tables.REJECTED_FILES).isEmpty()
+
+
+@pytest.mark.parametrize(("data_set", "least_share"), [("sf0.01", 0.95), ("awkward", 0.01), ("empty", 1)])
+def test_a_dump_read_in_pages_gives_back_every_field(spark, data_dirs, monkeypatch, data_set, least_share):
+    monkeypatch.setattr(imports, "WHOLE_FILE_BYTES", 1000)
+    originals = {row[0]: row for row in tuples(flatten_transactions(spark, data_dirs[data_set]), *ID_AND_FIELDS)}
+    migrated = tuples(migrate_transactions(spark, data_dirs[data_set]), *ID_AND_FIELDS, "is_migrated")
+    assert [row[0] for row in migrated] == list(originals)
+    arrived = [row[:-1] for row in migrated if row[-1]]
+    assert arrived == [originals[row[0]] for row in arrived] and len(arrived) >= least_share * len(originals)

@@ -5,6 +5,9 @@ typed by hand and fetch times are nearly unique, so a folder for each would mean
 Instead both are fields of every line, lines are sorted by them, and a selection prunes the folders by
 month and by a hash of the bank.
 
+Every line spells out every field, so JSON is some thirty times as large as the same rows in Parquet. A delivery
+from large files is therefore gzipped. Others stay plain text, and readers take both alike.
+
 Each delivery has a narrow Parquet index of its lines, from which a job learns what has already landed.
 A delivery counts only once its name stands in ``_committed``, so a stopped run leaves nothing to read.
 """
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.functions.times import ISO_JSON_OPTIONS, time_literal
+from bankloom.operators.input_size import input_files, is_small
 from bankloom.schema.shapes import ddl_of
 from bankloom.sources.filesystem import Folder, no_rows
 
@@ -121,7 +125,8 @@ class LandingArea:
         delivery = f"{feed.name}-{uuid.uuid4().hex}"
         folder = f"{self.root}/delivery={delivery}"
         ordered = lines.sortWithinPartitions(*_FOLDERS, "bank", "fetched_at", *feed.order)
-        ordered.write.partitionBy(*_FOLDERS).options(**ISO_JSON_OPTIONS).json(folder)
+        compression = "gzip" if input_files(lines) and not is_small(lines) else "none"
+        ordered.write.partitionBy(*_FOLDERS).options(**ISO_JSON_OPTIONS).json(folder, compression=compression)
         if any(name.startswith("kind=") for name in Folder(self.spark, folder).names()):
             indexed = self.read(feed, deliveries=[delivery]) if indexed is None else indexed
             index = indexed.select(*feed.indexed, F.lit(delivery).alias("delivery"))

@@ -1,3 +1,4 @@
+import gzip
 import json
 import os
 from datetime import datetime, timezone
@@ -115,3 +116,17 @@ def test_a_delivery_that_stopped_before_its_commit_is_not_read(spark, landing, m
     for _ in range(2):
         landing.land_new(POSITIONS, rows.union(rows))
     assert tuples(landing.read(POSITIONS)) == tuples(rows)
+
+
+def test_a_large_delivery_takes_a_fraction_of_its_text_and_reads_like_a_plain_one(spark, data_dirs, tmp_path, request):
+    fetched, logins = (read_raw(spark, data_dirs["sf0.01"], name) for name in ("fetched_transactions", "bank_logins"))
+    landing = LandingArea(spark, str(tmp_path))
+    land_transactions(fetched.where("row_pos = 0"), logins, landing)
+    request.getfixturevalue("as_if_large")
+    landed = land_transactions(fetched, logins, landing)
+
+    lineage = ("token_id", "fetch_id", "fetched_at", "row_pos")
+    assert_same_rows(landed.select(*lineage, "record.*"), fetched.select(*lineage, *TRANSACTION.fields).distinct())
+    packed = b"".join(part.read_bytes() for part in tmp_path.rglob("part-*.json.gz"))
+    text = gzip.decompress(packed)
+    assert text.count(b"\n") == landed.where("row_pos != 0").count() and 5 * len(packed) < len(text)

@@ -40,7 +40,7 @@ def _replace(run: Run, target: VersionedTables, records: DataFrame, order: Seque
     key, order = target.current.key, [*order, "row_pos"]
 
     def write_versions() -> list[Written]:
-        versions = stamped(run, merge.tagged_versions(records, key, order))
+        versions = stamped(run, merge.tagged_wide_versions(records, key, order))
         return run.write_split(versions, "is_current", target.current, target.history, target.child_list)
 
     steps = [write_versions, partial(_archive_stored, run, target, records, order)]
@@ -59,8 +59,9 @@ def _archive_stored(run: Run, target: VersionedTables, records: DataFrame, order
 
     def archive(table: Table, history: Table) -> None:
         if (taken := run.take(table, displacing.select(*key))) is not None:
-            run.append(table, taken.join(displacing, key, "left_anti"), are_clustered=True)
-            run.append(history, stamped(run, taken.drop("file_import_id").join(displacing, key)))
+            kept, displaced = merge.kept_and_displaced(taken, displacing, key)
+            run.append(table, kept, are_clustered=True)
+            run.append(history, stamped(run, displaced))
 
     pairs = ((target.current, target.history), (target.children, target.children_history))
     run_concurrently(run.warehouse.spark, [partial(archive, *pair) for pair in pairs])

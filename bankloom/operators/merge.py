@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.operators.input_size import is_small
+from bankloom.operators.key_filters import KeyFilter
 from bankloom.operators.normalize import unnest
 from bankloom.operators.sequences import Sequences
 from bankloom.operators.versions import earliest
@@ -80,6 +81,18 @@ def tagged_versions(records: DataFrame, key: Sequence[str], order: Sequence[str]
     )
 
 
+def tagged_wide_versions(records: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``tagged_versions`` for rows that are costly to shuffle: a key's only version is tagged where it lies."""
+    if is_small(records):
+        return tagged_versions(records, key, order)
+    hashed = F.xxhash64(*key)
+    repeated = materialize(records.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash"))
+    may_repeat = KeyFilter.of(repeated, "hash").passes(hashed)
+    tags = ("true AS is_current", "fetch_id AS source_fetch_id", "fetch_id AS file_import_id")
+    alone = records.where(~may_repeat).selectExpr("*", *tags)
+    return tagged_versions(records.where(may_repeat), key, order).unionByName(alone)
+
+
 def children_of(versions: DataFrame, key: Sequence[str], child_list: str, *kept: str) -> DataFrame:
     """The children of tagged versions, sharing their tags.
 
@@ -91,3 +104,20 @@ def children_of(versions: DataFrame, key: Sequence[str], child_list: str, *kept:
 def displacing_imports(records: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each incoming key, the import that displaces the stored row: that of its first version."""
     return earliest(records, key, order).selectExpr(*key, "fetch_id AS file_import_id")
+
+
+def kept_and_displaced(stored: DataFrame, displacing: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that stay, and the others under the ``file_import_id`` that the written ``displacing`` gives.
+
+    Of many rows, only those that may be displaced are shuffled, and only once. The others keep their clustering.
+    """
+    key = list(key)
+    if is_small(stored):
+        return stored.join(displacing, key, "left_anti"), stored.drop("file_import_id").join(displacing, key)
+    hashed = F.xxhash64(*key)
+    may_go = KeyFilter.of(displacing.select(hashed.alias("hash")), "hash").passes(hashed)
+    successors = displacing.selectExpr(*key, "struct(file_import_id) AS _next")
+    met = materialize(stored.where(may_go).join(successors, key, "left"))
+    kept = stored.where(~may_go).unionByName(met.where("_next IS NULL").drop("_next"))
+    displaced = met.where("_next IS NOT NULL").withColumn("file_import_id", F.col("_next.file_import_id"))
+    return kept, displaced.drop("_next")

@@ -10,11 +10,13 @@ from bankloom.analytics.matching import transfer_pairs
 from bankloom.jobs.fetched import load_fetched, sync_accounts
 from bankloom.jobs.imports import import_files
 from bankloom.jobs.retention import delete_imports, purge_unlinked
+from bankloom.operators import input_size, key_filters, merge
 from bankloom.plans import upkeep
 from bankloom.schema import tables
+from bankloom.scratch import materialize
 from bankloom.sources.raw_tables import read_raw
 from bankloom.sources.warehouse import Warehouse
-from tests.support.frames import assert_same_rows, raw_frame, raw_rows, tuples
+from tests.support.frames import assert_same_rows, contents, raw_frame, raw_rows, tuples
 from tests.support.samples import files, landed
 
 
@@ -150,3 +152,35 @@ def test_purging_keeps_all_other_rows_and_is_final(spark, data_dirs, warehouse,
     for table, rows in stored.items():
         assert_same_rows(rows, [row for row in raw_rows(data_dir, table.name) if row["token_id"] in linked])
     assert purge_unlinked(warehouse, stored, read_raw(spark, data_dir, "bank_logins")).isEmpty()
+
+
+def test_a_large_merge_stores_the_same_rows_without_ordering_those_that_are_alone(spark, tmp_path, monkeypatch):
+    def fetch(fetch_id, ids):
+        parties = [{"name": str(fetch_id)}]
+        return [account(fetch_id, 1, 0, n, transaction_id=own, counterparties=parties) for n, own in enumerate(ids)]
+
+    first = [*fetch(1, [None, *map(str, range(1000))]), *fetch(2, ["1", None]), *fetch(3, ["copied"]) * 2]
+    second = [*fetch(4, [None, *map(str, range(990, 2000))]), *fetch(5, ["1", "995"])]
+
+    def merged(name):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        for batch in (first, second):
+            records = materialize(raw_frame(spark, "fetched_transactions", batch))
+            load_fetched(warehouse, "transactions", records, clock=datetime(2025, 2, 1))
+        return contents(warehouse)
+
+    expected, ordered, tagged = merged("small"), [], merge.tagged_versions
+    monkeypatch.setattr(input_size, "SMALL_INPUT_BYTES", 100)
+    monkeypatch.setattr(merge, "tagged_versions", lambda *given: ordered.append(given[0].count()) or tagged(*given))
+    assert merged("large") == expected and 0 < sum(ordered) < 50
+    monkeypatch.setattr(key_filters, "USELESS_KEYS_PER_WORD", 0)
+    assert merged("beyond the filters") == expected
+
+
+def test_stored_rows_that_stay_are_not_shuffled(spark, as_if_large, monkeypatch):
+    stored = materialize(spark.range(5000).selectExpr("id", "1L AS file_import_id"))
+    displacing, joined = materialize(spark.range(4900, 5100).selectExpr("id", "2L AS file_import_id")), []
+    monkeypatch.setattr(merge, "materialize", lambda rows: joined.append(rows.count()) or materialize(rows))
+    kept, displaced = merge.kept_and_displaced(stored, displacing, ["id"])
+    assert tuples(kept) == [(n, 1) for n in range(4900)] and tuples(displaced) == [(n, 2) for n in range(4900, 5000)]
+    assert 100 <= sum(joined) < 250

@@ -35,6 +35,8 @@ TILE_UNITS = 500_000
 CROWD = 32
 MATRIX_COLUMNS = 4096
 
+_MEMBER = ("bucket", "key", "weight", "group")
+
 Number = TypeVar("Number", np.ndarray, Column)
 
 
@@ -64,29 +66,36 @@ def linked_groups(members: DataFrame, outlines: DataFrame, corpus: DataFrame, me
     groups = _components(_compared(with_homes, texts, measure))
 
     places = materialize(tiles.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")))
-    unsettled = materialize(_spanning(members.join(places, "key"), "group", "tile"))
-    if unsettled.isEmpty():
+    open_buckets = materialize(_spanning(members.join(places, "key"), "group", "tile").select("bucket"))
+    if open_buckets.isEmpty():
         return groups
-    crowded = unsettled.where(f"n_texts > {CROWD}")
+    # Members already know their bucket's figures, so they are sifted where they lie. A settled one may slip through.
+    may_be_open = KeyFilter.of(open_buckets, "bucket").passes(F.col("bucket"))
+    unsettled = materialize(members.where(may_be_open).join(places, "key").select(*_MEMBER, "n", "lightest"))
+    crowded = unsettled.where(f"n > {CROWD}")
     if not crowded.isEmpty():
-        refined = _spanning(_by_rarest_units(crowded, texts, measure), "group")
-        unsettled = unsettled.where(f"n_texts <= {CROWD}").union(refined)
-    across = _compared(_blocks_for_strays(unsettled), texts, measure)
+        unsettled = unsettled.where(f"n <= {CROWD}").select(*_MEMBER).union(_by_rarest_units(crowded, texts, measure))
+    pooled = lookup(unsettled, _spanning(unsettled, "group"), ["bucket"])
+    across = _compared(_blocks_for_strays(pooled), texts, measure)
     merged = _components(_between_groups(across, groups))
     moved = groups.join(merged.toDF("group", "wider"), "group", "left").selectExpr("key", "coalesce(wider, group)")
     return materialize(merged.union(moved).distinct())
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with ``n`` > 1 texts. Equal buckets become one, with that many ``votes``."""
+    """The members of buckets with ``n`` > 1 texts, and the ``lightest`` weight there.
+
+    Equal buckets become one, with that many ``votes``.
+    """
+    figures = ("count(*) AS n", "sum(weight) AS total", "min(weight) AS lightest", "bit_xor(xxhash64(key)) AS content")
     buckets = (
         members.groupBy("bucket")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(weight) AS total"), F.expr("bit_xor(xxhash64(key)) AS content"))
+        .agg(*map(F.expr, figures))
         .where("n > 1")
-        .groupBy("content", "n", "total")
+        .groupBy("content", "n", "total", "lightest")
         .agg(F.min("bucket").alias("bucket"), F.count("*").alias("votes"))
     )
-    return lookup(members, buckets.select("bucket", "n", "votes"), ["bucket"])
+    return lookup(members, buckets.select("bucket", "n", "lightest", "votes"), ["bucket"])
 
 
 def _texts_of(members: DataFrame, outlines: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -139,12 +148,10 @@ def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _spanning(members: DataFrame, *kinds: str) -> DataFrame:
-    """The members of buckets that hold several of each of ``kinds``, with the bucket's size and first text."""
+    """Each ``bucket`` that holds several of each of ``kinds``, with its ``first_text``."""
     spans = " AND ".join(f"min(xxhash64({name})) != max(xxhash64({name}))" for name in kinds)
     first_text = F.min(merge_rank("key")).alias("first_text")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_texts"), first_text, F.expr(spans).alias("spans"))
-    spanning = lookup(members, buckets.where("spans"), ["bucket"])
-    return spanning.select("bucket", "key", "weight", "group", "n_texts", "first_text")
+    return members.groupBy("bucket").agg(first_text, F.expr(spans).alias("spans")).where("spans").drop("spans")
 
 
 def _by_rarest_units(crowded: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
@@ -155,21 +162,17 @@ def _by_rarest_units(crowded: DataFrame, texts: DataFrame, measure: Measure) ->
     lightest text around. Only texts whose common units alone are enough stay where they were. So neither a common
     passage nor a common original keeps texts together that have too much of their own, and hot units are not joined.
     """
-
-    def with_lightest(rows: DataFrame) -> DataFrame:
-        return lookup(rows, rows.groupBy("bucket").agg(F.min("weight").alias("lightest")), ["bucket"])
-
     is_enough = measure.reached(F.col("overlap"), F.expr("weight + greatest(lightest - overlap, 0)"))
-    units, placed = sliced_udf(texts.sparkSession, measure.units, "array<long>"), with_lightest(crowded)
-    keys = placed.groupBy("key", "weight", "group").agg(F.expr("min(lightest) lightest"), F.expr("max(n_texts) crowd"))
+    units = sliced_udf(texts.sparkSession, measure.units, "array<long>")
+    keys = crowded.groupBy("key", "weight", "group").agg(F.expr("min(lightest) lightest"), F.expr("max(n) crowd"))
     numbered = {"units": units("text"), "holder": F.monotonically_increasing_id()}
     holders = materialize(texts.join(keys, "key").withColumns(numbered).drop("text"))
     ranked = materialize(uncommon_units(holders).withColumn("shared", F.expr("weight - n_private")))
 
     common = ranked.selectExpr("key", "shared - size(rare) AS overlap")
     moved = ranked.selectExpr("*", "posexplode(rare) AS (rank, bucket)").withColumn("overlap", F.expr("shared - rank"))
-    staying, member = placed.join(common, "key").where(is_enough), ("bucket", "key", "weight", "group")
-    return materialize(staying.select(*member).union(moved.where(is_enough).select(*member)))
+    staying = crowded.join(common, "key").where(is_enough)
+    return materialize(staying.select(*_MEMBER).union(moved.where(is_enough).select(*_MEMBER)))
 
 
 def _blocks_for_strays(unsettled: DataFrame) -> DataFrame:

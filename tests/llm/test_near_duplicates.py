@@ -94,6 +94,23 @@ def test_four_times_as_many_variants_ship_four_times_as_many_texts(spark, monkey
         assert n < sum(shipped) < 1.1 * n
 
 
+def test_a_family_with_strays_meets_its_buckets_three_times_at_most(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_TEXTS", 16)
+    joined, lookup = [], linking.lookup
+
+    def counting(rows, summary, key):
+        found = lookup(rows, summary, key)
+        if key == ["bucket"]:
+            joined.append((rows.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(linking, "lookup", counting)
+    chance, base = random.Random(0), prose(6, 120)
+    texts = {copy: edited(base, chance.sample(range(120), chance.randint(1, 4)), copy) for copy in range(200)}
+    assert tuples(mark_near_duplicates(frame(spark, texts.items())), "doc_id", "keep_id") == brute_force_classes(texts)
+    assert len(joined) == 3 and all(n_out <= n_in for n_in, n_out in joined)
+
+
 def test_no_rows_give_no_rows(spark):
     assert mark_near_duplicates(frame(spark, [])).collect() == []
 

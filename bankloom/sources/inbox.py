@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import partial
 
@@ -18,6 +19,8 @@ from bankloom.sources.landing import list_landing_folder, write_files
 from bankloom.sources.stored_files import opened
 
 FILE_KEY = ("file_path", "landed_at")
+# Removing a file is mostly waiting for the store, so a task keeps this many removals under way.
+REMOVALS_AT_ONCE = 16
 
 _NAMES = "file_path STRING, file_name STRING, landed_at TIMESTAMP_NTZ, stored_as STRING"
 _STORED_AS = r"nullif(regexp_extract(stored_at, r'/(delivery-[0-9a-f]{32}/[0-9a-f]/[0-9a-f]{63})\z', 1), '')"
@@ -73,8 +76,12 @@ class Inbox:
 
 def _remove_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = opened(folder_uri)
-    for batch in batches:
-        for stored_as in batch["stored_as"].to_pylist():
-            with suppress(FileNotFoundError):
-                filesystem.delete_file(f"{root}/{stored_as}")
-        yield batch
+
+    def remove(stored_as: str) -> None:
+        with suppress(FileNotFoundError):
+            filesystem.delete_file(f"{root}/{stored_as}")
+
+    with ThreadPoolExecutor(REMOVALS_AT_ONCE) as pool:
+        for batch in batches:
+            list(pool.map(remove, batch["stored_as"].to_pylist()))
+            yield batch

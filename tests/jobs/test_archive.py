@@ -1,12 +1,15 @@
 from datetime import datetime
 from hashlib import sha256
+from threading import Barrier
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from bankloom.jobs.archive import import_and_archive, read_archive
 from bankloom.jobs.imports import FILE_KINDS
 from bankloom.plans.importing import archive_landed_files
-from bankloom.sources.inbox import Inbox
+from bankloom.sources.inbox import Inbox, _remove_files
 from tests.support.crashes import CrashingWarehouse
 from tests.support.data_sets import on_every_data_set
 from tests.support.frames import assert_same_rows, raw_rows, tuples
@@ -48,3 +51,20 @@ def test_a_file_leaves_only_after_its_commit_and_only_if_the_job_delivered_it(sp
     assert tuples(left_for_their_owner, "file_name") == tuples(inbox.files(), "file_name") == [(foreign.name,)]
     archived = [(own["file_path"], own["body"]), (f"file:{foreign}", foreign.read_text())]
     assert tuples(read_archive(warehouse), "file_path", "body") == sorted(archived)
+
+
+def test_removals_wait_for_the_store_together_and_only_a_missing_file_is_no_error(monkeypatch):
+    together, errors = Barrier(3, timeout=30), {"root/gone": FileNotFoundError, "root/locked": PermissionError}
+
+    def delete_file(path):
+        together.wait()
+        if path in errors:
+            raise errors[path]
+
+    def remove(*names):
+        return sum(map(len, _remove_files("store://", [pa.record_batch({"stored_as": names})])))
+
+    monkeypatch.setattr("bankloom.sources.inbox.opened", lambda uri: (SimpleNamespace(delete_file=delete_file), "root"))
+    assert remove("a", "gone", "b") == 3
+    with pytest.raises(PermissionError):
+        remove("a", "locked", "b")
